@@ -4,14 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from cashward.functions.documents import IS_INVOICE, NAMES_A_RECEIPT_LOOSELY, RECEIPT_NOTE
+from cashward.functions.documents import (
+    IS_INVOICE,
+    NAMES_A_RECEIPT_LOOSELY,
+    RECEIPT_NOTE,
+    UNAPPLIED_PREFIX,
+)
 from cashward.functions.expressions import ascii_upper, each_match, named
 from cashward.functions.money import or_zero
 from cashward.ledger import BOOK, ITEM, YEAR
 from cashward.operators.applications import with_applied_date, with_item
 from cashward.operators.fiscal import within
-from cashward.operators.receipts import open_customer_memos, unapplied_receipt_memos
+from cashward.operators.receipts import MATCH_KEY, open_customer_memos, unapplied_receipt_memos
 from cashward.plans.frames import stack
+from cashward.plans.scratch import reusable
+from cashward.plans.sieve import sieve
 from cashward.plans.skew import lookup_join
 from cashward.sources.schemas import export_name
 
@@ -77,31 +84,29 @@ def near_miss_receipt_memos(items: DataFrame, receipts: DataFrame) -> DataFrame:
     Loosely means apart from outer white space and the case of ASCII letters.
     """
 
-    def loosely(text: str) -> str:
-        return ascii_upper(rf"btrim({text}, ' \t\r\n')")
+    def loose_name(note: str) -> str:
+        name = rf"substring(btrim({note}, ' \t\r\n'), {len(UNAPPLIED_PREFIX) + 1})"
+        return f"{ascii_upper(name)} AS receipt_name"
 
-    exact = unapplied_receipt_memos(items, receipts)
-    memos = (
+    name = [*BOOK, "receipt_name"]
+    memos = reusable(
         open_customer_memos(items)
         .where(NAMES_A_RECEIPT_LOOSELY)
-        .join(exact, [*BOOK, "item_id"], "left_anti")
-        .selectExpr("*", f"{loosely('notes')} AS loose_text")
+        .join(unapplied_receipt_memos(items, receipts), [*BOOK, "item_id"], "left_anti")
+        .selectExpr(*MATCH_KEY, "item_id", loose_name("notes"))
     )
-    candidates = (
-        receipts.where("is_void IS NOT TRUE")
-        .selectExpr(
-            *BOOK,
-            "receipt_id",
-            "is_void",
-            "party_id AS receipt_party_id",
-            "dist_date AS receipt_date",
-            "amount AS receipt_amount",
-            f"{RECEIPT_NOTE} AS receipt_text",
-        )
-        .distinct()
-        .selectExpr("*", f"{loosely('receipt_text')} AS loose_text")
+    not_void = receipts.where("is_void IS NOT TRUE").selectExpr(
+        *BOOK,
+        "receipt_id",
+        "is_void",
+        "party_id AS receipt_party_id",
+        "dist_date AS receipt_date",
+        "amount AS receipt_amount",
+        f"{RECEIPT_NOTE} AS receipt_text",
+        loose_name(RECEIPT_NOTE),
     )
-    return memos.join(candidates, [*BOOK, "loose_text"]).selectExpr(
+    candidates = reusable(sieve(not_void, memos, name).distinct())
+    return memos.join(candidates, name).selectExpr(
         *BOOK,
         "item_id",
         "receipt_id",
@@ -124,13 +129,13 @@ def duplicate_documents(items: DataFrame) -> DataFrame:
         .where("trim(doc_number) != ''")
         .selectExpr("*", f"{ascii_upper('trim(doc_number)')} AS match_number")
     )
-    originals = (
+    originals = reusable(
         invoices.groupBy(*same)
         .agg(*named(original_item_id="min(item_id)", copies="count(*)"))
         .where("copies > 1")
     )
     return (
-        lookup_join(invoices, originals, same, "item_id")
+        lookup_join(sieve(invoices, originals, same), originals, same, "item_id")
         .where("item_id != original_item_id")
         .selectExpr(
             *ITEM,

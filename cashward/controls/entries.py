@@ -17,6 +17,7 @@ from cashward.operators.numbering import COUNTER, active_adjustment
 from cashward.operators.policy import stored_policy
 from cashward.plans.frames import stack
 from cashward.plans.scratch import materialize
+from cashward.plans.sieve import sieve
 
 _NUMBER = [*BOOK, "doc_number"]
 
@@ -80,14 +81,13 @@ def year_entry_consistency(ledger: Ledger) -> DataFrame:
 def adjustment_drift(ledger: Ledger) -> DataFrame:
     """Per account, how far each standing entry is from the one that today's documents give."""
     years = cash_years(ledger)
-    # Stored, the entries have a known size, and the ledger need not be shuffled to meet a few.
     active = materialize(active_adjustment(ledger.gl_lines, years.selectExpr(*YEAR, "end_date")))
-    posted = ledger.gl_lines.selectExpr(*SERIES, "account_id", "amount AS posted")
+    posted = _lines_of(active, ledger.gl_lines, "account_id", "amount AS posted")
     current = journal_lines(
         year_amounts(ledger.items, ledger.applications, years), active, stored_policy(ledger.settings)
     ).selectExpr(*YEAR, "account_id", "amount AS current")
     return (
-        stack(posted.join(active, SERIES), current.join(active, YEAR))
+        stack(posted, current.join(active, YEAR))
         .fillna({"account_id": UNSET_ACCOUNT})
         .groupBy(*YEAR, "account_id", "doc_number")
         .agg(*named(posted_amount=total("posted"), current_amount=total("current")))
@@ -99,8 +99,7 @@ def late_postings(ledger: Ledger) -> DataFrame:
     """The postings that entered a year after its standing entry was made, and their income."""
     active = materialize(active_adjustment(ledger.gl_lines, cash_years(ledger)))
     adjusted_years = materialize(
-        ledger.gl_lines.selectExpr(*SERIES, "created_at")
-        .join(active, SERIES)
+        _lines_of(active, ledger.gl_lines, "created_at")
         .groupBy(*YEAR, "start_date", "end_date", "doc_number")
         .agg(*named(adjusted_at="max(created_at)"))
     )
@@ -117,3 +116,8 @@ def late_postings(ledger: Ledger) -> DataFrame:
             )
         )
     )
+
+
+def _lines_of(entries: DataFrame, gl_lines: DataFrame, *columns: str) -> DataFrame:
+    """Each entry with some columns of all the lines of its series, whatever their own number."""
+    return sieve(gl_lines.selectExpr(*SERIES, *columns), entries, SERIES).join(entries, SERIES)

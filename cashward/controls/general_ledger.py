@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from cashward.functions.bitsets import below, bit_of, highest, holds, word_of
 from cashward.functions.documents import is_unset
 from cashward.functions.expressions import named
 from cashward.ledger import BOOK, SERIES
 from cashward.operators.accounts import with_accounts
 from cashward.operators.journal import SERIES_MEASURES
 from cashward.plans.frames import stack
-from cashward.plans.running import previous, with_running
+from cashward.plans.running import previous, running_sum, with_running
 from cashward.plans.scratch import reusable
 
 
@@ -29,30 +30,42 @@ def unbalanced_series(gl_lines: DataFrame, accounts: DataFrame) -> DataFrame:
 def sequence_gaps(gl_lines: DataFrame, staged_lines: DataFrame) -> DataFrame:
     """Runs of unused sequences between posted ones, and how many of them wait in staging.
 
-    Every known sequence looks back to the posted one before it. Those that share that
-    predecessor are the staged sequences inside one gap and the posted one that ends it, so the
-    missing numbers, of which there may be billions, are never listed.
+    Sequences are packed 64 to a word before the shuffle, and missing ones, of which there may be
+    billions, are never listed. Each posted sequence that follows an unused one ends a gap, which
+    began at the highest posted sequence below it, in the same word or an earlier one.
     """
-    known = (
+    words = (
         stack(
-            gl_lines.selectExpr(*SERIES, "true AS is_posted"),
-            staged_lines.selectExpr(*SERIES, "false AS is_posted"),
+            gl_lines.selectExpr(*SERIES, f"{bit_of('sequence')} AS posted"),
+            staged_lines.selectExpr(*SERIES, f"{bit_of('sequence')} AS staged"),
         )
-        .groupBy(*SERIES)
-        .agg(*named(is_posted="bool_or(is_posted)"))
+        .selectExpr("*", f"{word_of('sequence')} AS word")
+        .groupBy(*BOOK, "word")
+        .agg(*named(posted="nvl(bit_or(posted), 0)", staged="nvl(bit_or(staged), 0)"))
+        .selectExpr(*BOOK, "word", "posted", "staged & ~posted AS waiting")
+    )
+
+    def mark(position: str) -> str:
+        """The sequence at a position of the word, and how many lower ones wait in staging."""
+        waiting = f"waiting_so_far - bit_count(waiting) + bit_count({below('waiting', position)})"
+        point = f"struct(word * 64 + {position} AS sequence, {waiting} AS waiting)"
+        return f"if({position} IS NULL, NULL, {point})"
+
+    counted = with_running(
+        reusable(words), BOOK, ["word"], waiting_so_far=running_sum("bit_count(waiting)")
     )
-    posted = "if(is_posted, sequence, NULL)"
     return (
-        with_running(reusable(known), BOOK, ["sequence"], before=previous(posted))
-        .where("before IS NOT NULL AND NOT (is_posted AND sequence = before + 1)")
-        .groupBy(*BOOK, "before")
-        .agg(*named(after=f"max({posted})", staged_count="count_if(NOT is_posted)"))
-        .where("after IS NOT NULL")
+        with_running(reusable(counted), BOOK, ["word"], earlier=previous(mark(highest("posted"))))
+        .selectExpr("*", "explode(sequence(0, 63)) AS position")
+        .where(holds("posted & ~shiftleft(posted, 1)", "position"))
+        .selectExpr("*", f"{highest(below('posted', 'position'))} AS lower")
+        .selectExpr(*BOOK, f"nvl({mark('lower')}, earlier) AS low", f"{mark('position')} AS high")
+        .where("high.sequence > low.sequence + 1")
         .selectExpr(
             *BOOK,
-            "before + 1 AS first_missing",
-            "after - 1 AS last_missing",
-            "after - 1 - before AS missing_count",
-            "staged_count",
+            "low.sequence + 1 AS first_missing",
+            "high.sequence - 1 AS last_missing",
+            "last_missing - low.sequence AS missing_count",
+            "high.waiting - low.waiting AS staged_count",
         )
     )

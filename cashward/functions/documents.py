@@ -33,7 +33,7 @@ IS_CASH_SOURCE = "(source_doc_type = 'K' OR source_doc_type = 'R' AND side = 'AR
 # The note that the accounting system writes on an item made from a cash receipt.
 UNAPPLIED_PREFIX = "Unapplied from "
 RECEIPT_NOTE = f"concat('{UNAPPLIED_PREFIX}', funds_type, '-', doc_number)"
-NAMES_A_RECEIPT_LOOSELY = rf"(notes RLIKE r'(?is)^\s*{UNAPPLIED_PREFIX}.*-')"
+NAMES_A_RECEIPT_LOOSELY = rf"(notes RLIKE r'(?is)^[ \t\r\n]*{UNAPPLIED_PREFIX}.*-')"
 
 # The account id that stands for "not chosen yet".
 UNSET_ACCOUNT = -1

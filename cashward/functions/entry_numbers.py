@@ -10,7 +10,10 @@ PREFIX = "CSHACC-"
 COUNTER_SIZE = 1000
 
 # Java folds only ASCII letters under (?i), so look-alike letters do not pass for the prefix.
-HAS_PREFIX_IN_ANY_CASE = f"(doc_number RLIKE '(?i)^{PREFIX}')"
+# Testing the first letter beforehand spares most lines the pattern, and reaches the file scan.
+HAS_PREFIX_IN_ANY_CASE = (
+    f"((doc_number LIKE 'C%' OR doc_number LIKE 'c%') AND doc_number RLIKE '(?i)^{PREFIX}')"
+)
 HAS_EXACT_PREFIX = f"startswith(doc_number, '{PREFIX}')"
 IS_ADJUSTMENT = f"({HAS_PREFIX_IN_ANY_CASE} IS TRUE)"
 IS_WELL_FORMED = rf"(doc_number RLIKE r'^{PREFIX}[0-9]{{4}}-[0-9]{{3}}\z')"

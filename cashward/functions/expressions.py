@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,4 +35,5 @@ def each_match(rules: Mapping[str, str]) -> str:
 
 def ascii_upper(text: str) -> str:
     """Upper-case a to z and nothing else; ``upper`` would also fold letters such as ß."""
-    return f"translate({text}, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"
+    translated = f"translate({text}, '{ascii_lowercase}', '{ascii_uppercase}')"
+    return f"if({text} RLIKE '[a-z]', {translated}, {text})"

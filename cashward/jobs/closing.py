@@ -138,7 +138,7 @@ def carry_out_queue(
         return decide_requests(current, new)
 
     def build_lines() -> DataFrame:
-        from_ledger = reversal_lines(decisions.where("lines IS NULL"), current.gl_lines)
+        from_ledger = reversal_lines(decisions.where("entry IS NULL"), current.gl_lines)
         return stack(require_sound(entry_lines(decisions)), from_ledger)
 
     def final_flags() -> DataFrame:

@@ -68,7 +68,6 @@ def unusual_journal_entries(
             *YEAR,
             "position",
             "sequence",
-            "doc_number",
             "entry_date",
             "debit_account_id",
             "credit_account_id",
@@ -84,15 +83,16 @@ def _entries(ledger: Ledger) -> DataFrame:
     """One row per ordinary series. Unknown accounts count as one, which bounds a book's pairs."""
     account = f"if(is_known_account, account_id, {UNSET_ACCOUNT})"
 
-    def main_account(weight: str) -> str:
-        return f"max_by({account}, struct({weight}, {account}))"
+    def main_account(amount: str) -> str:
+        # A fraction of a cent breaks ties between accounts. Plain numbers keep this aggregation,
+        # which sees the whole ledger, hashed and compiled; a struct would force a sort.
+        return f"max_by({account}, nvl(double({amount}), 0) + hash({account}) * 1e-12)"
 
     return (
         with_accounts(ledger.gl_lines.where(f"NOT {IS_ADJUSTMENT}"), ledger.accounts, "left")
         .groupBy(*SERIES)
         .agg(
             *named(
-                doc_number="min(doc_number)",
                 entry_date="min(dist_date)",
                 debit_account_id=main_account("-amount"),
                 credit_account_id=main_account("amount"),

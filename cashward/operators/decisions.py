@@ -5,20 +5,18 @@ be handled is reported and holds up no other. ``targets`` has ``book_id`` and ``
 stands for every year of the ledger.
 
 The year's ``is_closed`` flag and ``closed_after`` say whether it changes state. A CREATED row
-carries its entry in ``lines``, a REVERSED row the ``reversed_sequence``, and both a
-``doc_number``.
+carries its ``entry``, a REVERSED row the ``reversed_sequence``, and both a ``doc_number``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from cashward.functions.documents import is_unset
 from cashward.functions.expressions import first_match
 from cashward.ledger import BOOK, YEAR, Ledger
 from cashward.operators.components import year_amounts
 from cashward.operators.fiscal import with_period_flag
-from cashward.operators.journal import ENTRY
+from cashward.operators.journal import ENTRY, LINE_COUNT, LINES_WITHOUT_ACCOUNT
 from cashward.operators.numbering import IS_ACTIVE, NEXT_NUMBER, TOP_NUMBER, with_counters
 from cashward.operators.policy import stored_policy, year_policies
 from cashward.operators.receipts import blocked_books
@@ -30,9 +28,9 @@ _UNKNOWN = {"UNKNOWN_YEAR": "is_eligible IS NULL"}
 _ADJUST_RULES = {
     "NOT_ELIGIBLE": "is_eligible IS NOT TRUE",
     "BLOCKED": "blocking_memos > 0",
-    "NO_ADJUSTMENT": "size(lines) = 0",
+    "NO_ADJUSTMENT": f"{LINE_COUNT} = 0",
     "PERIOD_ERROR": "is_closed OR has_period IS NULL",
-    "ACCOUNT_ERROR": f"exists(lines, line -> {is_unset('line.account_id')})",
+    "ACCOUNT_ERROR": f"{LINES_WITHOUT_ACCOUNT} > 0",
 }
 _REVERSE_RULES = {
     "NOT_ELIGIBLE": "is_eligible IS NOT TRUE",
@@ -98,29 +96,24 @@ def target_years(ledger: Ledger, targets: DataFrame | None) -> DataFrame:
 
 
 def with_entries(years: DataFrame, ledger: Ledger, needed: str = "true") -> DataFrame:
-    """Add all that adjusting depends on: ``lines``, the period, the counter and blocking memos.
+    """Add all that adjusting depends on: the ``entry``, period, counter and blocking memos.
 
     Documents are summed only for the eligible years that meet the condition ``needed``.
     """
     spans = years.where(f"is_eligible AND {needed}").selectExpr(*YEAR, "start_date", "end_date")
-    with_lines = (
+    with_amounts = (
         with_period_flag(years, ledger.periods)
         .join(year_amounts(ledger.items, ledger.applications, spans), YEAR, "left")
         .join(blocked_books(ledger.items, ledger.receipts), BOOK, "left")
     )
-    return with_counters(with_lines, ledger.gl_lines).selectExpr("*", f"{ENTRY} AS lines")
+    return with_counters(with_amounts, ledger.gl_lines).selectExpr("*", f"{ENTRY} AS entry")
 
 
 def _decide_entries(
     ledger: Ledger, years: DataFrame, needed: str, status: str, closed_after: str
 ) -> DataFrame:
-    return _settle(
-        with_entries(years, ledger, needed),
-        status,
-        closed_after,
-        doc_number=NEXT_NUMBER,
-        lines="lines",
-    )
+    prepared = with_entries(years, ledger, needed)
+    return _settle(prepared, status, closed_after, doc_number=NEXT_NUMBER, entry="entry")
 
 
 def _decide_reversals(ledger: Ledger, years: DataFrame, status: str, closed_after: str) -> DataFrame:

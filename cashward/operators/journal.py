@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from cashward.functions.bitsets import bit_of, holds, word_of
 from cashward.functions.documents import is_unset
 from cashward.functions.expressions import first_match, named
 from cashward.functions.money import CREDIT_TOTAL, money, total
 from cashward.ledger import BOOK, SERIES, YEAR
-from cashward.operators.components import COMPONENT
+from cashward.operators.components import COMPONENT, COMPONENT_TOTALS
+from cashward.operators.policy import ACCOUNT_SETTINGS
+from cashward.plans.sieve import sieve
 
 
 class LineRule(NamedTuple):
@@ -51,9 +55,22 @@ def _line(rule: LineRule) -> str:
     )
 
 
-# A year's entry as an array of lines, from its four amounts, its accounts and its end date.
-# Components are never netted against each other, and a negative one posts like any other.
-ENTRY = f"filter(array({', '.join(map(_line, LINE_RULES))}), line -> line.amount != 0)"
+_LINES = f"inline(array({', '.join(map(_line, LINE_RULES))}))"
+
+# All that a year's lines are made from: its four amounts and its book's four accounts.
+ENTRY = f"struct({', '.join([*COMPONENT_TOTALS, *ACCOUNT_SETTINGS])})"
+
+
+def _count_lines(condition: Callable[[LineRule], str]) -> str:
+    """How many of the lines of ``entry`` that have an amount meet a condition."""
+    return " + ".join(
+        f"int((entry.{rule.component.lower()} != 0 AND {condition(rule)}) IS TRUE)"
+        for rule in LINE_RULES
+    )
+
+
+LINE_COUNT = _count_lines(lambda rule: "true")
+LINES_WITHOUT_ACCOUNT = _count_lines(lambda rule: is_unset(f"entry.{rule.account}"))
 
 _HEADER = (*YEAR, "sequence", "doc_number", "end_date AS dist_date", "last_line_id")
 
@@ -73,21 +90,27 @@ SERIES_FAULTS = {
 
 
 def journal_lines(amounts: DataFrame, years: DataFrame, policy: DataFrame) -> DataFrame:
-    """Expand each nonzero amount of ``year_amounts`` into two opposite lines at year end."""
+    """Expand each nonzero amount of ``year_amounts`` into two opposite lines at year end.
+
+    Components are never netted against each other, and a negative one counts like any other.
+    """
     return (
         amounts.join(years.selectExpr(*YEAR, "end_date"), YEAR)
         .join(policy, BOOK)
-        .selectExpr(*YEAR, "end_date AS dist_date", f"inline({ENTRY})")
+        .selectExpr(*YEAR, "end_date AS dist_date", _LINES)
+        .where("amount != 0")
         .selectExpr(*YEAR, "line_no", "component", "account_id", "amount", "dist_date", "notes")
     )
 
 
 def entry_lines(decisions: DataFrame) -> DataFrame:
-    """The lines to post for decisions that carry them in ``lines``, negated for a reversal."""
+    """The lines to post for decisions that carry an ``entry``, negated for a reversal."""
     is_reversal = "status = 'REVERSED'"
     return (
         decisions.where("sequence IS NOT NULL")
-        .selectExpr("*", "inline(lines)")
+        .selectExpr("*", "entry.*")
+        .selectExpr("*", _LINES)
+        .where("amount != 0")
         .selectExpr(
             *_HEADER,
             "bigint(line_no) AS position",
@@ -107,10 +130,10 @@ def reversal_lines(decisions: DataFrame, gl_lines: DataFrame) -> DataFrame:
 
     A faulty series is mirrored as it stands, since only that cancels it on every account.
     """
-    posted = gl_lines.selectExpr(
-        *BOOK, "sequence AS reversed_sequence", "line_id", "source", "doc_type", "account_id", "amount"
-    )
-    return decisions.join(posted, [*BOOK, "reversed_sequence"]).selectExpr(
+    series = [*BOOK, "reversed_sequence"]
+    posted = gl_lines.selectExpr(*SERIES, "line_id", "source", "doc_type", "account_id", "amount")
+    posted = sieve(posted.withColumnRenamed("sequence", "reversed_sequence"), decisions, series)
+    return decisions.join(posted, series).selectExpr(
         *_HEADER,
         "line_id AS position",
         "line_id AS reversed_line_id",
@@ -141,6 +164,15 @@ def distinct_postings(staged_lines: DataFrame) -> DataFrame:
 
 def judge_series(series: DataFrame, gl_lines: DataFrame, sound: str) -> DataFrame:
     """Give measured series a ``status``: ALREADY_POSTED, their first fault, or ``sound``."""
-    posted = gl_lines.selectExpr(*SERIES).distinct().selectExpr("*", "true AS is_posted")
-    status = first_match({"ALREADY_POSTED": "is_posted", **SERIES_FAULTS}, otherwise=sound)
-    return series.join(posted, SERIES, "left").selectExpr("*", f"{status} AS status")
+    word = f"{word_of('sequence')} AS word"
+    posted = (
+        gl_lines.selectExpr(*SERIES, word)
+        .groupBy(*BOOK, "word")
+        .agg(*named(posted=f"bit_or({bit_of('sequence')})"))
+    )
+    rules = {"ALREADY_POSTED": holds("posted", "sequence"), **SERIES_FAULTS}
+    return (
+        series.selectExpr("*", word)
+        .join(posted, [*BOOK, "word"], "left")
+        .selectExpr(*series.columns, f"{first_match(rules, otherwise=sound)} AS status")
+    )

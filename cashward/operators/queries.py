@@ -151,7 +151,7 @@ def journal_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def cash_adjustment_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the adjustment: what each year would post, or why it would not."""
     return decisions.decide_adjustments(open_export(spark, data_dir)).selectExpr(
-        *YEAR, "status", "doc_number", "bigint(coalesce(array_size(lines), 0)) AS line_count"
+        *YEAR, "status", "doc_number", f"bigint({journal.LINE_COUNT}) AS line_count"
     )
 
 

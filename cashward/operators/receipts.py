@@ -13,6 +13,7 @@ from cashward.functions.expressions import named
 from cashward.ledger import BOOK
 from cashward.operators.applications import in_effect, with_item
 from cashward.plans.frames import stack
+from cashward.plans.sieve import sieve
 from cashward.plans.skew import lookup_join
 
 # What a memo and a receipt must have in common. A null in any of these never matches.
@@ -49,11 +50,9 @@ def valid_receipts(receipts: DataFrame) -> DataFrame:
 
 def unapplied_receipt_memos(items: DataFrame, receipts: DataFrame) -> DataFrame:
     """The open memos that match a receipt, each with the lowest matching receipt id."""
-    first_receipts = (
-        valid_receipts(receipts).groupBy(*MATCH_KEY).agg(*named(receipt_id="min(receipt_id)"))
-    )
-    matches = lookup_join(memos_naming_a_receipt(items), first_receipts, MATCH_KEY, "item_id")
-    return matches.selectExpr(
+    memos, candidates = _memos_and_candidates(items, receipts)
+    first_receipts = candidates.groupBy(*MATCH_KEY).agg(*named(receipt_id="min(receipt_id)"))
+    return lookup_join(memos, first_receipts, MATCH_KEY, "item_id").selectExpr(
         *BOOK, "item_id", "party_id", "doc_number", "dist_date", "amount", "receipt_id"
     )
 
@@ -61,7 +60,7 @@ def unapplied_receipt_memos(items: DataFrame, receipts: DataFrame) -> DataFrame:
 def blocked_books(items: DataFrame, receipts: DataFrame) -> DataFrame:
     """The books that have such memos, in whatever year, and how many: ``blocking_memos``."""
     return (
-        stack(memos_naming_a_receipt(items), valid_receipts(receipts))
+        stack(*_memos_and_candidates(items, receipts))
         .groupBy(*MATCH_KEY)
         .agg(*named(memos="count(item_id)", receipts="count(receipt_id)"))
         .where("memos > 0 AND receipts > 0")
@@ -89,3 +88,9 @@ def cash_by_payment(receipts: DataFrame, applications: DataFrame, items: DataFra
         .groupBy(*PAYMENT)
         .agg(*named(received="sum(received)", applied="sum(applied)"))
     )
+
+
+def _memos_and_candidates(items: DataFrame, receipts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Few receipts share day and amount with an open memo, so most need not be shuffled."""
+    candidates = sieve(receipts, open_customer_memos(items), [*BOOK, "dist_date", "amount"])
+    return memos_naming_a_receipt(items), valid_receipts(candidates)

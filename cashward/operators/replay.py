@@ -55,7 +55,7 @@ def _queue(ledger: Ledger, requests: DataFrame) -> DataFrame:
             "was_closed",
             "is_eligible",
             "has_period",
-            "lines",
+            "entry",
             f"{decisions.CLOSE_STATUS} AS status_if_open",
             f"{NEXT_COUNTER} AS first_counter",
             # A hand-typed number that sorts above the next one keeps the counter where it is.
@@ -132,15 +132,15 @@ def _with_status(queue: DataFrame) -> DataFrame:
 def _with_postings(queue: DataFrame) -> DataFrame:
     """Give postings their sequence, and point each reversal at the entry that it undoes.
 
-    An entry made earlier in the same queue is not in the ledger yet, so its reversal carries the
-    entry's ``lines``.
+    An entry made earlier in the same queue is not in the ledger yet, so its reversal carries a
+    copy of the ``entry``.
     """
     posts = decisions.POSTS
     counted = with_running(queue, BOOK, QUEUE_ORDER, postings=running_sum(f"int({posts})"))
     numbered = counted.selectExpr(
         "*", f"if({posts}, coalesce(last_sequence, 0) + postings, NULL) AS sequence"
     )
-    new_top = previous("if(new_suffix = suffix, struct(sequence, lines), NULL)")
+    new_top = previous("if(new_suffix = suffix, struct(sequence, entry), NULL)")
     number = entry_number("end_year", "coalesce(new_suffix, suffix)")
     return with_running(numbered, COUNTER, QUEUE_ORDER, new_top=new_top).selectExpr(
         *QUEUE_ORDER,
@@ -152,7 +152,7 @@ def _with_postings(queue: DataFrame) -> DataFrame:
         "is_closed",
         "closed_after",
         f"if({posts}, {number}, NULL) AS doc_number",
-        "CASE status WHEN 'CREATED' THEN lines WHEN 'REVERSED' THEN new_top.lines END AS lines",
+        "CASE status WHEN 'CREATED' THEN entry WHEN 'REVERSED' THEN new_top.entry END AS entry",
         "if(status = 'REVERSED', coalesce(new_top.sequence, top_sequence), NULL)"
         " AS reversed_sequence",
         "last_line_id",

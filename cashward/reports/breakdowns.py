@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from cashward.functions.documents import UNSET_ACCOUNT
+from cashward.functions.documents import IS_INCOME_ACCOUNT, UNSET_ACCOUNT
 from cashward.functions.expressions import first_match, named
 from cashward.functions.money import money, total
 from cashward.ledger import BOOK, YEAR, Ledger
@@ -20,6 +20,7 @@ from cashward.operators.components import (
 from cashward.operators.fiscal import cash_years
 from cashward.plans.running import group_sum, running_sum, with_running
 from cashward.plans.scratch import reusable
+from cashward.plans.sieve import sieve
 
 # 2^14 registers give a standard error of 0.8%; a sketch of few parties stays small and exact.
 _SKETCH_BITS = 14
@@ -54,18 +55,23 @@ def adjustment_by_account(ledger: Ledger) -> DataFrame:
     side = first_match(
         {"AR": "source = 'A/R' AND account_type = 'R'", "AP": "source = 'A/P' AND account_type = 'E'"}
     )
-    booked_on = (
-        with_accounts(ledger.gl_lines.where("source IN ('A/R', 'A/P')"), ledger.accounts)
+    documents = reusable(
+        _trail(ledger)
+        .groupBy(*document, "year_id")
+        .agg(*named(records="count(*)", removed=OPEN_TOTAL, added=SETTLED_TOTAL))
+    )
+    income_lines = (
+        with_accounts(ledger.gl_lines, ledger.accounts.where(IS_INCOME_ACCOUNT))
         .selectExpr("*", f"{side} AS side")
         .where("side IS NOT NULL AND amount IS NOT NULL")
+    )
+    booked_on = (
+        sieve(income_lines, documents, document)
         .groupBy(*document)
         .agg(*named(booked_on="min_by(account_id, struct(-abs(amount), line_id))"))
     )
     return (
-        _trail(ledger)
-        .groupBy(*document, "year_id")
-        .agg(*named(records="count(*)", removed=OPEN_TOTAL, added=SETTLED_TOTAL))
-        .join(booked_on, document, "left")
+        documents.join(booked_on, document, "left")
         .selectExpr("*", f"coalesce(booked_on, {UNSET_ACCOUNT}) AS account_id")
         .groupBy(*YEAR, "side", "account_id")
         .agg(*named(record_count="sum(records)", removed=total("removed"), added=total("added")))

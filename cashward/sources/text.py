@@ -34,8 +34,13 @@ _UNROUNDED_MONEY = DecimalType(38, 18)
 
 def write_text(export: DataFrame, path: str, file_format: str) -> None:
     """Write a table to a new folder as ``csv`` or ``json``."""
-    options = _CSV_DIALECT if file_format == "csv" else {}
-    export.write.save(path, file_format, maxRecordsPerFile=_RECORDS_PER_FILE, **options)
+    export.write.save(
+        path,
+        file_format,
+        maxRecordsPerFile=_RECORDS_PER_FILE,
+        timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
+        **(_CSV_DIALECT if file_format == "csv" else {}),
+    )
 
 
 def parse_text(spark: SparkSession, path: str, layout: Layout, file_format: str) -> DataFrame:
