@@ -18,11 +18,23 @@ from cashward.reports import queries as reports
 from cashward.session import build_session
 from cashward.streaming import queries as streaming
 
+
+def _book_and_year(text: str) -> tuple[int, int]:
+    book_id, year_id = text.split(":")
+    return int(book_id), int(year_id)
+
+
 # A command offers those of these options that its function has as parameters.
 _OPTIONS = {
     "output": {"help": "the folder that keeps the job's changes; without it, a trial run"},
     "run_id": {"help": "the name of this run; submit a stopped run again under the same name"},
     "as_of": {"type": date.fromisoformat, "help": "the day of the export, as YYYY-MM-DD"},
+    "years": {
+        "type": _book_and_year,
+        "nargs": "+",
+        "metavar": "BOOK_ID:YEAR_ID",
+        "help": "handle just these fiscal years",
+    },
     "notes": {"action": "store_true", "help": "list the documents behind each posted line"},
 }
 

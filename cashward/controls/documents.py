@@ -39,7 +39,7 @@ def application_exceptions(applications: DataFrame, items: DataFrame) -> DataFra
     """One row for each application that is not reversed and each fault in its data."""
     checked = with_applied_date(applications.where("is_reversed IS NOT TRUE"))
     for role in ("target", "source"):
-        checked = with_item(checked, items, role, "left")
+        checked = with_item(checked, items, role, "left", origin=applications)
     return checked.selectExpr(
         *BOOK,
         "side",

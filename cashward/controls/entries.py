@@ -8,16 +8,15 @@ from cashward.functions import entry_numbers as numbers
 from cashward.functions.documents import IS_INCOME_ACCOUNT, UNSET_ACCOUNT
 from cashward.functions.expressions import first_match, named
 from cashward.functions.money import total
-from cashward.ledger import BOOK, SERIES, YEAR, Ledger
+from cashward.ledger import BOOK, YEAR, Ledger
 from cashward.operators.accounts import with_accounts
 from cashward.operators.components import COMPONENT_TOTALS, year_amounts
 from cashward.operators.fiscal import cash_years, within
-from cashward.operators.journal import journal_lines
+from cashward.operators.journal import journal_lines, lines_of
 from cashward.operators.numbering import COUNTER, active_adjustment
 from cashward.operators.policy import stored_policy
 from cashward.plans.frames import stack
 from cashward.plans.scratch import materialize
-from cashward.plans.sieve import sieve
 
 _NUMBER = [*BOOK, "doc_number"]
 
@@ -80,12 +79,11 @@ def year_entry_consistency(ledger: Ledger) -> DataFrame:
 
 def adjustment_drift(ledger: Ledger) -> DataFrame:
     """Per account, how far each standing entry is from the one that today's documents give."""
-    years = cash_years(ledger)
-    active = materialize(active_adjustment(ledger.gl_lines, years.selectExpr(*YEAR, "end_date")))
-    posted = _lines_of(active, ledger.gl_lines, "account_id", "amount AS posted")
-    current = journal_lines(
-        year_amounts(ledger.items, ledger.applications, years), active, stored_policy(ledger.settings)
-    ).selectExpr(*YEAR, "account_id", "amount AS current")
+    active = _active_entries(ledger)
+    posted = lines_of(active, ledger.gl_lines, "account_id", "amount AS posted")
+    amounts = year_amounts(ledger.items, ledger.applications, active.drop("doc_number"))
+    lines = journal_lines(amounts, active, stored_policy(ledger.settings))
+    current = lines.selectExpr(*YEAR, "account_id", "amount AS current")
     return (
         stack(posted, current.join(active, YEAR))
         .fillna({"account_id": UNSET_ACCOUNT})
@@ -97,16 +95,15 @@ def adjustment_drift(ledger: Ledger) -> DataFrame:
 
 def late_postings(ledger: Ledger) -> DataFrame:
     """The postings that entered a year after its standing entry was made, and their income."""
-    active = materialize(active_adjustment(ledger.gl_lines, cash_years(ledger)))
     adjusted_years = materialize(
-        _lines_of(active, ledger.gl_lines, "created_at")
+        lines_of(_active_entries(ledger), ledger.gl_lines, "created_at")
         .groupBy(*YEAR, "start_date", "end_date", "doc_number")
         .agg(*named(adjusted_at="max(created_at)"))
     )
     ordinary = ledger.gl_lines.where(f"NOT {numbers.IS_ADJUSTMENT}").drop("doc_number")
-    late = within(ordinary, adjusted_years, "dist_date", "line_id").where("created_at > adjusted_at")
+    in_year = within(ordinary, adjusted_years, "dist_date", "line_id")
     return (
-        with_accounts(late, ledger.accounts, "left")
+        with_accounts(in_year.where("created_at > adjusted_at"), ledger.accounts, "left")
         .groupBy(*YEAR, "doc_number")
         .agg(
             *named(
@@ -118,6 +115,6 @@ def late_postings(ledger: Ledger) -> DataFrame:
     )
 
 
-def _lines_of(entries: DataFrame, gl_lines: DataFrame, *columns: str) -> DataFrame:
-    """Each entry with some columns of all the lines of its series, whatever their own number."""
-    return sieve(gl_lines.selectExpr(*SERIES, *columns), entries, SERIES).join(entries, SERIES)
+def _active_entries(ledger: Ledger) -> DataFrame:
+    """The cash years with a standing entry, stored so that Spark knows how few they are."""
+    return materialize(active_adjustment(ledger.gl_lines, cash_years(ledger)))

@@ -17,7 +17,7 @@ from cashward.plans.frames import stack
 
 
 def close_readiness(ledger: Ledger, as_of: date) -> DataFrame:
-    """Count what stands in the way of each book's close. It is ready with years due and no fault."""
+    """Count what is in the way of each book's close. It is ready with years due and no fault."""
     chosen_accounts = (
         stored_policy(ledger.settings)
         .selectExpr(*BOOK, f"explode(array({', '.join(ACCOUNT_SETTINGS)})) AS account_id")

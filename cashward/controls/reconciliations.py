@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 from cashward.functions.documents import IS_CASH_SOURCE, IS_CREDIT, OPEN_BALANCE, signed
 from cashward.functions.expressions import first_match, named
 from cashward.functions.money import or_zero, total
-from cashward.ledger import BOOK, ITEM, YEAR, Ledger
+from cashward.ledger import BOOK, ITEM, SIDE, YEAR, Ledger
 from cashward.operators.accounts import with_accounts
 from cashward.operators.applications import claims, in_effect
 from cashward.operators.components import OPEN_TOTAL, SETTLED_TOTAL, audit_trail
 from cashward.operators.fiscal import both_sides, cash_years, within
 from cashward.operators.receipts import PAYMENT, cash_by_payment
 from cashward.plans.frames import stack
+from cashward.plans.skew import lookup_join
 
 _YEAR_SIDE = [*YEAR, "side"]
 
@@ -23,11 +24,8 @@ def item_paid_reconciliation(items: DataFrame, applications: DataFrame) -> DataF
 
     A credit memo or deposit is used up as the source of applications, any other item as target.
     """
-    applied = (
-        claims(applications)
-        .groupBy(*ITEM)
-        .agg(*named(used=total("target_paid", "as_source"), got=total("target_paid", "NOT as_source")))
-    )
+    sums = named(used=total("target_paid", "as_source"), got=total("target_paid", "NOT as_source"))
+    applied = claims(applications).groupBy(*ITEM).agg(*sums)
     return (
         items.join(applied, ITEM, "left")
         .selectExpr(
@@ -67,7 +65,7 @@ def receipt_reconciliation(ledger: Ledger) -> DataFrame:
 
 def subledger_gl_reconciliation(ledger: Ledger) -> DataFrame:
     """Each book's open receivables and payables against their control accounts in the ledger."""
-    balances = ledger.items.selectExpr(*BOOK, "side", f"if(is_open, {OPEN_BALANCE}, NULL) AS balance")
+    balances = ledger.items.selectExpr(*SIDE, f"if(is_open, {OPEN_BALANCE}, NULL) AS balance")
     postings = with_accounts(ledger.gl_lines, ledger.accounts, "left")
     return (
         stack(balances, postings.selectExpr(*BOOK, "account_role", "amount"))
@@ -98,10 +96,8 @@ def year_end_open_balances(ledger: Ledger) -> DataFrame:
     years = cash_years(ledger)
     counted = ledger.items.where(f"{signed('amount')} IS NOT NULL")
     booked = within(counted, years, "dist_date", "item_id")
-    paid_in_time = (
-        claims(ledger.applications)
-        .join(booked, ITEM)
-        .where("as_source = (doc_type = 'C') AND applied_date <= end_date")
+    paid_in_time = lookup_join(claims(ledger.applications), booked, ITEM, "application_id").where(
+        "as_source = (doc_type = 'C') AND applied_date <= end_date"
     )
     return (
         stack(
@@ -123,12 +119,12 @@ def direct_cash_crosscheck(ledger: Ledger) -> DataFrame:
     """Each year's billings after the adjustment, against the cash really applied in the year."""
     years = cash_years(ledger)
     billings = ledger.items.selectExpr(
-        *BOOK, "side", "item_id AS record_id", "dist_date AS day", f"{signed('amount')} AS billed"
+        *SIDE, "item_id AS record_id", "dist_date AS day", f"{signed('amount')} AS billed"
     )
     cash = (
         in_effect(ledger.applications)
         .where(IS_CASH_SOURCE)
-        .selectExpr(*BOOK, "side", "application_id AS record_id", "applied_date AS day", "target_paid")
+        .selectExpr(*SIDE, "application_id AS record_id", "applied_date AS day", "target_paid")
     )
     flows = within(stack(billings, cash), years, "day", "record_id")
     trail = audit_trail(ledger.items, ledger.applications, years)

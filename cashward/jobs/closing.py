@@ -29,9 +29,10 @@ from cashward.operators.decisions import (
 )
 from cashward.operators.journal import entry_lines, reversal_lines, with_details
 from cashward.operators.notes import detail_lines, whole_notes
-from cashward.operators.numbering import assign_series
+from cashward.operators.numbering import assign_line_ids, assign_series
 from cashward.operators.replay import QUEUE_PLACE, decide_requests
 from cashward.plans.frames import stack
+from cashward.plans.scratch import reusable
 from cashward.plans.skew import lookup_join
 from cashward.sources.store import LedgerStore
 
@@ -139,7 +140,7 @@ def carry_out_queue(
 
     def build_lines() -> DataFrame:
         from_ledger = reversal_lines(decisions.where("entry IS NULL"), current.gl_lines)
-        return stack(require_sound(entry_lines(decisions)), from_ledger)
+        return assign_line_ids(stack(require_sound(entry_lines(decisions)), reusable(from_ledger)))
 
     def final_flags() -> DataFrame:
         last_flag = f"max_by(closed_after, {QUEUE_PLACE})"
@@ -219,7 +220,7 @@ def _decide(
 
 def _post_entries(store: LedgerStore, run: str, decisions: DataFrame, notes: bool) -> DataFrame:
     def build() -> DataFrame:
-        lines = require_sound(entry_lines(decisions))
+        lines = assign_line_ids(require_sound(entry_lines(decisions)))
         if not notes:
             return lines
         years = decisions.where(POSTS).selectExpr(*YEAR, "start_date", "end_date")
@@ -230,7 +231,10 @@ def _post_entries(store: LedgerStore, run: str, decisions: DataFrame, notes: boo
 
 
 def _post_reversals(store: LedgerStore, run: str, decisions: DataFrame) -> DataFrame:
-    return append_lines(store, run, lambda: reversal_lines(decisions, store.ledger().gl_lines))
+    def build() -> DataFrame:
+        return assign_line_ids(reusable(reversal_lines(decisions, store.ledger().gl_lines)))
+
+    return append_lines(store, run, build)
 
 
 def _store_flags(store: LedgerStore, run: str, decisions: DataFrame) -> None:

@@ -55,16 +55,15 @@ def load_ledger(ledger: Ledger, folder: str, tables: Sequence[str] = CLOSING_TAB
     # Opening a table checks its layout, so a faulty export fails before anything is written.
     frames = {name: ledger.table(name) for name in tables}
 
-    def store(name: str) -> None:
+    def store(name: str) -> DataFrame:
         rows = frames[name].distinct() if name in _REPEATING_TABLES else frames[name]
-        _loaded_table(spark, folder, name).append_once("load", lambda: rows)
+        return _loaded_table(spark, folder, name).append_once("load", lambda: rows)
 
     # Side by side, the small tables fill the cores that the large ones leave idle.
     with ThreadPoolExecutor(len(frames)) as pool:
         writes = [pool.submit(inheritable_thread_target(spark)(store), name) for name in frames]
-    for write in writes:
-        write.result()
-    return open_loaded(spark, folder)
+    stored = {name: write.result() for name, write in zip(frames, writes, strict=True)}
+    return open_loaded(spark, folder).replace(**stored)
 
 
 def open_loaded(spark: SparkSession, folder: str) -> Ledger:

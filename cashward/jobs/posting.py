@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame
 
@@ -65,13 +66,12 @@ def require_sound(lines: DataFrame) -> DataFrame:
 
 
 def append_lines(store: LedgerStore, run: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """Number the lines that ``build`` gives and add them to the ledger, all or none, once."""
+    """Add the numbered lines that ``build`` gives to the ledger: all or none, and only once."""
 
-    def numbered() -> DataFrame:
-        lines = assign_line_ids(reusable(build()))
-        return conform(lines, _POSTED_COLUMNS).selectExpr("*", "localtimestamp() AS created_at")
+    def stamped() -> DataFrame:
+        return conform(build(), _POSTED_COLUMNS).selectExpr("*", "localtimestamp() AS created_at")
 
-    return store.table("gl_lines").append_once(run, numbered)
+    return store.table("gl_lines").append_once(run, stamped)
 
 
 def post_staged_series(ledger: Ledger, output: str, run_id: str) -> JournalRun:
@@ -84,18 +84,11 @@ def post_staged_series(ledger: Ledger, output: str, run_id: str) -> JournalRun:
     with store.run("post", run_id) as run:
         current = store.ledger()
         verdicts = store.decisions("post").append_once(run, lambda: _verdicts(current))
-        judged = lookup_join(
-            reusable(current.staged_lines.distinct()),
-            verdicts.selectExpr(*SERIES, "status", "last_line_id"),
-            SERIES,
-            "line_id",
+        judged = cache(lambda: _judged_lines(current, verdicts))
+        rejected_lines = store.table("rejected_lines").append_once(
+            run, lambda: judged().where("status != 'POSTED'").drop("last_line_id")
         )
-        sound = judged.where("status = 'POSTED'").selectExpr(
-            "* EXCEPT (line_id)", "line_id AS position", "line_id AS staged_line_id"
-        )
-        refused = judged.where("status != 'POSTED'").drop("last_line_id")
-        rejected_lines = store.table("rejected_lines").append_once(run, lambda: refused)
-        lines = append_lines(store, run, lambda: sound)
+        lines = append_lines(store, run, lambda: _numbered(judged().where("status = 'POSTED'")))
     return JournalRun(verdicts.drop("last_line_id"), lines, rejected_lines, store.ledger())
 
 
@@ -106,3 +99,17 @@ def _verdicts(ledger: Ledger) -> DataFrame:
     return judge_series(placed, ledger.gl_lines, sound="POSTED").selectExpr(
         *SERIES, "status", "line_count", "imbalance", "credit_total", "last_line_id"
     )
+
+
+def _judged_lines(ledger: Ledger, verdicts: DataFrame) -> DataFrame:
+    """Each staged line once, with the verdict on its series."""
+    staged, statuses = ledger.staged_lines, verdicts.selectExpr(*SERIES, "status", "last_line_id")
+    return reusable(lookup_join(staged.distinct(), statuses, SERIES, "line_id", origin=staged))
+
+
+def _numbered(staged_lines: DataFrame) -> DataFrame:
+    return assign_line_ids(
+        staged_lines.selectExpr(
+            "* EXCEPT (line_id)", "line_id AS position", "line_id AS staged_line_id"
+        )
+    )

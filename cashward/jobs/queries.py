@@ -1,22 +1,27 @@
 """The jobs, run over a folder of exported tables.
 
 Each stores its changes in ``output`` and returns a report read back from there. Without an
-``output`` it is a trial run into a new folder under ``spark.checkpoint.dir``.
+``output`` it is a trial run into a new folder under ``spark.checkpoint.dir``. ``years`` names
+(book id, year id) pairs to handle in place of the job's usual targets.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cashward.jobs import closing, installation, loading, posting, recovery
-from cashward.ledger import DEFAULT_AS_OF, YEAR
+from cashward.ledger import DEFAULT_AS_OF, YEAR, Ledger
 from cashward.plans.scratch import output_folder
 from cashward.sources.exports import open_export
 from cashward.sources.store import LedgerStore
 
-FIRST_RUN = "1"
+Years = Sequence[tuple[int, int]]
+
+_FIRST_RUN = "1"
+_POSTED = ("line_count", "credit_total", "closed_after")
 
 
 def read_ledger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -29,16 +34,16 @@ def install_settings(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    run_id: str = FIRST_RUN,
+    run_id: str = _FIRST_RUN,
     as_of: date = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Add the default cash-basis settings to every book that meets the prerequisites."""
-    ledger = open_export(spark, data_dir)
-    return installation.install_defaults(ledger, as_of, output_folder(spark, output), run_id).outcomes
+    ledger, folder = open_export(spark, data_dir), output_folder(spark, output)
+    return installation.install_defaults(ledger, as_of, folder, run_id).outcomes
 
 
 def post_journal(
-    spark: SparkSession, data_dir: str, output: str | None = None, run_id: str = FIRST_RUN
+    spark: SparkSession, data_dir: str, output: str | None = None, run_id: str = _FIRST_RUN
 ) -> DataFrame:
     """Post the sound staged series exactly once, and say what became of each series."""
     ledger = open_export(spark, data_dir)
@@ -46,49 +51,47 @@ def post_journal(
 
 
 def cash_adjustment(
-    spark: SparkSession, data_dir: str, output: str | None = None, run_id: str = FIRST_RUN
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_id: str = _FIRST_RUN,
+    years: Years | None = None,
 ) -> DataFrame:
     """Post the cash-basis entry of every year that can take one, and list the posted lines."""
-    ledger = open_export(spark, data_dir)
-    run = closing.adjust_years(ledger, None, output_folder(spark, output), run_id)
+    ledger, targets = _ledger_and_targets(spark, data_dir, years)
+    run = closing.adjust_years(ledger, targets, output_folder(spark, output), run_id)
+    header = ("sequence", "doc_number", "source", "doc_type")
     return run.lines.selectExpr(
-        *YEAR,
-        "line_no",
-        "component",
-        "sequence",
-        "doc_number",
-        "source",
-        "doc_type",
-        "account_id",
-        "amount",
-        "dist_date",
+        *YEAR, "line_no", "component", *header, "account_id", "amount", "dist_date"
     )
 
 
 def cash_adjustment_with_notes(
-    spark: SparkSession, data_dir: str, output: str | None = None, run_id: str = FIRST_RUN
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_id: str = _FIRST_RUN,
+    years: Years | None = None,
 ) -> DataFrame:
-    """Post the same entries with notes that list every document behind each line."""
-    ledger = open_export(spark, data_dir)
-    run = closing.adjust_years(ledger, None, output_folder(spark, output), run_id, notes=True)
+    """Post the cash-basis entries with notes that list every document behind each line."""
+    ledger, targets = _ledger_and_targets(spark, data_dir, years)
+    run = closing.adjust_years(ledger, targets, output_folder(spark, output), run_id, notes=True)
     return run.lines.selectExpr(*YEAR, "line_no", "doc_number", "account_id", "amount", "notes")
 
 
 def reverse_adjustment(
-    spark: SparkSession, data_dir: str, output: str | None = None, run_id: str = FIRST_RUN
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_id: str = _FIRST_RUN,
+    years: Years | None = None,
 ) -> DataFrame:
     """Back out the standing entry of every open year, and list the posted lines."""
-    ledger = open_export(spark, data_dir)
-    run = closing.reverse_adjustments(ledger, None, output_folder(spark, output), run_id)
+    ledger, targets = _ledger_and_targets(spark, data_dir, years)
+    run = closing.reverse_adjustments(ledger, targets, output_folder(spark, output), run_id)
+    header = ("sequence", "doc_number")
     return run.lines.selectExpr(
-        *YEAR,
-        "reversed_line_id",
-        "sequence",
-        "doc_number",
-        "account_id",
-        "amount",
-        "dist_date",
-        "notes",
+        *YEAR, "reversed_line_id", *header, "account_id", "amount", "dist_date", "notes"
     )
 
 
@@ -96,52 +99,47 @@ def close_year(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    run_id: str = FIRST_RUN,
+    run_id: str = _FIRST_RUN,
+    years: Years | None = None,
     notes: bool = False,
 ) -> DataFrame:
     """Adjust and close every year for which a close was requested."""
-    ledger = open_export(spark, data_dir)
-    targets = ledger.requests.where("action = 'close'")
+    ledger, targets = _ledger_and_targets(spark, data_dir, years, requested="close")
     run = closing.close_years(ledger, targets, output_folder(spark, output), run_id, notes)
-    return run.outcomes.selectExpr(
-        *YEAR, "status", "doc_number", "sequence", "line_count", "credit_total", "closed_after"
-    )
+    return run.outcomes.selectExpr(*YEAR, "status", "doc_number", "sequence", *_POSTED)
 
 
 def reopen_year(
-    spark: SparkSession, data_dir: str, output: str | None = None, run_id: str = FIRST_RUN
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_id: str = _FIRST_RUN,
+    years: Years | None = None,
 ) -> DataFrame:
     """Reopen every year for which that was requested, and reverse its entry."""
-    ledger = open_export(spark, data_dir)
-    targets = ledger.requests.where("action = 'reopen'")
+    ledger, targets = _ledger_and_targets(spark, data_dir, years, requested="reopen")
     run = closing.reopen_years(ledger, targets, output_folder(spark, output), run_id)
-    return run.outcomes.selectExpr(
-        *YEAR,
-        "status",
-        "doc_number",
-        "reversed_sequence",
-        "line_count",
-        "credit_total",
-        "closed_after",
-    )
+    return run.outcomes.selectExpr(*YEAR, "status", "doc_number", "reversed_sequence", *_POSTED)
 
 
 def reclose_years(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    run_id: str = FIRST_RUN,
+    run_id: str = _FIRST_RUN,
+    years: Years | None = None,
     notes: bool = False,
 ) -> DataFrame:
     """Replace the entry of every closed year by one that reflects today's documents."""
+    ledger, targets = _ledger_and_targets(spark, data_dir, years)
     folder = output_folder(spark, output)
-    ledger = LedgerStore(open_export(spark, data_dir), folder).ledger()
-    targets = ledger.years.where("is_closed")
+    if targets is None:
+        targets = LedgerStore(ledger, folder).ledger().years.where("is_closed")
     return closing.reclose_summary(*closing.reclose_years(ledger, targets, folder, run_id, notes))
 
 
 def replay_year_requests(
-    spark: SparkSession, data_dir: str, output: str | None = None, run_id: str = FIRST_RUN
+    spark: SparkSession, data_dir: str, output: str | None = None, run_id: str = _FIRST_RUN
 ) -> DataFrame:
     """Carry out each book's close and reopen requests one after another."""
     ledger = open_export(spark, data_dir)
@@ -152,11 +150,20 @@ def replay_year_requests(
 
 
 def resume_interrupted_close(
-    spark: SparkSession, data_dir: str, output: str | None = None, run_id: str = FIRST_RUN
+    spark: SparkSession, data_dir: str, output: str | None = None, run_id: str = _FIRST_RUN
 ) -> DataFrame:
     """Stop the requested close halfway, finish it from the store, and show that nothing doubled."""
+    ledger, targets = _ledger_and_targets(spark, data_dir, None, requested="close")
+    folder = output_folder(spark, output)
+    return recovery.rehearse_interrupted_close(ledger, targets, folder, run_id)
+
+
+def _ledger_and_targets(
+    spark: SparkSession, data_dir: str, years: Years | None, requested: str | None = None
+) -> tuple[Ledger, DataFrame | None]:
+    """The named ``years``; failing that, those ``requested`` for an action; failing that, all."""
     ledger = open_export(spark, data_dir)
-    targets = ledger.requests.where("action = 'close'")
-    return recovery.rehearse_interrupted_close(
-        ledger, targets, output_folder(spark, output), run_id
-    )
+    if years is not None:
+        targets = spark.createDataFrame(years, "book_id BIGINT, year_id BIGINT")
+        return ledger.for_books(book_id for book_id, _ in years), targets
+    return ledger, ledger.requests.where(f"action = '{requested}'") if requested else None

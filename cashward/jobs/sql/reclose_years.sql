@@ -34,7 +34,8 @@ WITH reopened AS (
 SELECT book_id, year_id, reopen_status,
        if(reopen_status = 'REVERSED', old_number, NULL) AS reversed_doc_number, close_status,
        if(close_status = 'CREATED', doc_number, NULL) AS doc_number,
-       close_status IN ('CREATED', 'NOT_ELIGIBLE', 'NO_ADJUSTMENT', 'ALREADY_CLOSED') AS closed_after,
+       close_status IN ('CREATED', 'NOT_ELIGIBLE', 'NO_ADJUSTMENT', 'ALREADY_CLOSED')
+           AS closed_after,
        if(close_status = 'CREATED', new_income, 0) - if(reopen_status = 'REVERSED', old_income, 0)
            AS income_change
 FROM judged

@@ -15,5 +15,6 @@ SELECT j.book_id, year_id, status, if(status = 'REVERSED', j.doc_number, NULL) A
        coalesce(sum(-amount) FILTER (amount < 0), 0) AS credit_total,
        nullif(status, 'UNKNOWN_YEAR') IN ('PERIOD_ERROR', 'NUMBER_CONFLICT') AS closed_after
 FROM judged j
-LEFT JOIN gl_lines g ON g.book_id = j.book_id AND g.sequence = if(status = 'REVERSED', j.sequence, NULL)
+LEFT JOIN gl_lines g
+    ON g.book_id = j.book_id AND g.sequence = if(status = 'REVERSED', j.sequence, NULL)
 GROUP BY ALL

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 BOOK = ["book_id"]
 YEAR = ["book_id", "year_id"]
 SERIES = ["book_id", "sequence"]
+SIDE = ["book_id", "side"]
 ITEM = ["book_id", "side", "item_id"]
 
 # The day that stands for "today" unless the caller names another. It is a fixed date rather
@@ -46,6 +47,10 @@ class Ledger:
         self.spark = spark
         self.table = cache(open_table)
 
+    def replace(self, **tables: DataFrame) -> Ledger:
+        """The same ledger with some of its tables swapped for others."""
+        return Ledger(self.spark, lambda name: tables[name] if name in tables else self.table(name))
+
     def for_books(self, book_ids: Iterable[int]) -> Ledger:
         """Narrow the ledger to some books, with a filter that reaches the file scans."""
         wanted = F.col("book_id").isin(list(book_ids))

@@ -23,6 +23,11 @@ def years_before(day: date, years: int) -> date:
     return day.replace(year=day.year - years, day=28 if is_leap_day else day.day)
 
 
+def share_of(part: str, whole: str) -> str:
+    """SQL for a payment as a share from 0 to 1, with refunds and overpayments cut off."""
+    return f"least(greatest(double({part}) / double({whole}), 0), 1)"
+
+
 def invoices_with_payments(items: DataFrame, applications: DataFrame, **paid_by: str) -> DataFrame:
     """Each dated invoice or voucher with a positive amount, and what had been applied to it.
 

@@ -44,7 +44,8 @@ def classify_cash_memos(
 ) -> DataFrame:
     """The chance that each open credit memo without a receipt note really holds cash."""
     ledger = open_export(spark, data_dir, sides=["AR"])
-    return _reported("cash memo model", cash_memos.classify_cash_memos(ledger, years_before(as_of, 1)))
+    scored = cash_memos.classify_cash_memos(ledger, cutoff=years_before(as_of, 1))
+    return _reported("cash memo model", scored)
 
 
 def unusual_journal_entries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from cashward.functions.expressions import date_literal, named
 from cashward.functions.money import total
-from cashward.ledger import BOOK
-from cashward.models.invoices import invoices_with_payments, years_before
+from cashward.ledger import SIDE
+from cashward.models.invoices import invoices_with_payments, share_of, years_before
 from cashward.models.logistic import Scored, fit_probability
 from cashward.plans.scratch import materialize
 
@@ -25,14 +25,14 @@ _HIGHEST_SHARE = 0.999999
 
 
 def forecast_settlement(items: DataFrame, applications: DataFrame, cutoff: date) -> Scored:
-    """Per book and side: ``outstanding`` at ``cutoff``, and its ``forecast`` and ``actual`` payment.
+    """Per book and side, what was ``outstanding`` at ``cutoff``: its ``forecast`` and ``actual``.
 
     The model replays earlier anniversaries of the cut-off, whose following years are history, to
     learn an invoice's chance of settlement from its age and whether it was paid in part.
     """
     unpaid = materialize(_unpaid_at_anniversaries(items, applications, cutoff))
-    share_settled = "least(greatest(double(settled) / double(remainder), 0), 1)"
-    chance = fit_probability(unpaid.where("years_back > 0"), _FEATURES, share_settled)
+    history = unpaid.where("years_back > 0")
+    chance = fit_probability(history, _FEATURES, label=share_of("settled", "remainder"))
 
     # Invoices are mostly settled in full or not at all, so a book's total is a lopsided sum of a
     # few coin tosses. Its median misses by least, and lies at mean - third moment / (6 variance).
@@ -40,7 +40,7 @@ def forecast_settlement(items: DataFrame, applications: DataFrame, cutoff: date)
     rows = materialize(
         unpaid.where("years_back = 0")
         .selectExpr("*", f"{chance} AS chance", "double(remainder) AS stake")
-        .groupBy(*BOOK, "side")
+        .groupBy(*SIDE)
         .agg(
             *named(
                 outstanding=total("remainder"),
@@ -51,8 +51,7 @@ def forecast_settlement(items: DataFrame, applications: DataFrame, cutoff: date)
             )
         )
         .selectExpr(
-            *BOOK,
-            "side",
+            *SIDE,
             "outstanding",
             "actual",
             f"least(greatest({median}, 0), double(outstanding) * {_HIGHEST_SHARE}D) AS forecast",
@@ -62,7 +61,7 @@ def forecast_settlement(items: DataFrame, applications: DataFrame, cutoff: date)
 
 
 def _unpaid_at_anniversaries(items: DataFrame, applications: DataFrame, cutoff: date) -> DataFrame:
-    """Each invoice at each anniversary on which it had a ``remainder``, and what ``settled`` next."""
+    """Each invoice at each anniversary with a ``remainder``, and what was ``settled`` next."""
     # Day 0 is a year after the cut-off, day 1 the cut-off, and so on into the past.
     days = [date_literal(years_before(cutoff, back)) for back in range(-1, _TRAINING_YEARS + 1)]
     invoices = invoices_with_payments(
@@ -73,7 +72,7 @@ def _unpaid_at_anniversaries(items: DataFrame, applications: DataFrame, cutoff:
         f" amount - paid_{index} AS remainder, paid_{index - 1} - paid_{index} AS settled)"
         for index, day in enumerate(days[1:], start=1)
     )
-    return invoices.selectExpr(*BOOK, "side", "amount", f"inline(array({snapshots}))").where(
+    return invoices.selectExpr(*SIDE, "amount", f"inline(array({snapshots}))").where(
         "age >= 0 AND remainder > 0"
     )
 
@@ -81,9 +80,10 @@ def _unpaid_at_anniversaries(items: DataFrame, applications: DataFrame, cutoff:
 def _errors(rows: DataFrame) -> dict[str, float | None]:
     """The mean error as a share of what was outstanding, beside that of the best fixed share."""
     shares = rows.selectExpr(
-        "double(actual) / double(outstanding) AS actual", "forecast / double(outstanding) AS forecast"
+        "double(actual) / double(outstanding) AS actual",
+        "forecast / double(outstanding) AS forecast",
     )
-    best_fixed = shares.agg(*named(share="coalesce(percentile_approx(actual, 0.5), 0)")).first().share
+    [best_fixed] = shares.selectExpr("coalesce(percentile_approx(actual, 0.5), 0)").first()
     errors = named(
         mean_error="avg(abs(forecast - actual))",
         fixed_share_error=f"avg(abs({best_fixed!r}D - actual))",

@@ -7,55 +7,57 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from cashward.functions.expressions import date_literal
-from cashward.ledger import BOOK, ITEM
-from cashward.models.invoices import invoices_with_payments
+from cashward.ledger import ITEM, SIDE
+from cashward.models.invoices import invoices_with_payments, share_of
 from cashward.models.logistic import Scored, area_under_roc, fit_probability
-from cashward.plans.running import running_sum, with_running
+from cashward.plans.running import RunningColumn, running_sum, with_running
 from cashward.plans.scratch import materialize, reusable
 
-# A short record says little, so a book's rate of slow invoices is drawn towards one half and a
-# party's towards its book's, as if by this many further invoices.
+# What is remembered of a past invoice, each from 0 to 1: whether it was slow, and how much of it
+# had been paid when half of the time was up.
+_HABITS = ("slow", "early")
+
+# A short record says little, so a book's mean is drawn towards one half and a party's towards its
+# book's, as if by this many further invoices.
 _BOOK_PRIOR = 10
 _PARTY_PRIOR = 4
 
-_FEATURES = [
-    "ln(party_rate / (1 - party_rate))",
-    "ln(book_rate / (1 - book_rate))",
-    "log10(amount)",
-    "int(side = 'AR')",
-]
+_MEANS = [f"{whose}_{habit}_mean" for habit in _HABITS for whose in ("book", "party")]
+_FEATURES = ["log10(amount)", *(f"ln({mean} / (1 - {mean}))" for mean in _MEANS)]
 
 
 def predict_slow_payment(
     items: DataFrame, applications: DataFrame, cutoff: date, as_of: date, days: int = 90
 ) -> Scored:
-    """For each invoice after ``cutoff``, the ``probability`` that it is unpaid after ``days`` days.
+    """The ``probability`` that each invoice after ``cutoff`` is still unpaid ``days`` days on.
 
     The model learns from outcomes that were known by ``cutoff``. It judges an invoice by its
     amount and by the record of its party and its book up to the day before. ``is_slow`` is the
     real outcome, null if the time has not run out by ``as_of``.
     """
-    outcomes = invoices_with_payments(items, applications, in_time=f"dist_date + {days}").selectExpr(
-        "* EXCEPT (in_time)", "in_time < amount AS is_slow", f"dist_date + {days} AS known_on"
+    due, halfway = f"dist_date + {days}", f"dist_date + {days // 2}"
+    outcomes = invoices_with_payments(items, applications, in_time=due, soon=halfway).selectExpr(
+        "* EXCEPT (in_time, soon)",
+        "int(in_time < amount) AS slow",
+        f"{share_of('soon', 'amount')} AS early",
+        f"{due} AS known_on",
     )
     invoices = materialize(_with_track_records(reusable(outcomes)))
     history = invoices.where(f"known_on <= {date_literal(cutoff)}")
-    probability = fit_probability(history, _FEATURES, label="int(is_slow)")
+    probability = fit_probability(history, _FEATURES, label="slow")
     rows = invoices.where(f"dist_date > {date_literal(cutoff)}").selectExpr(
         *ITEM,
-        f"if(known_on <= {date_literal(as_of)}, is_slow, NULL) AS is_slow",
+        f"if(known_on <= {date_literal(as_of)}, slow = 1, NULL) AS is_slow",
         f"{probability} AS probability",
     )
     return Scored(rows, {"area_under_roc": area_under_roc(rows, "is_slow")})
 
 
 def _with_track_records(invoices: DataFrame) -> DataFrame:
-    """Add the shares of slow invoices among the outcomes known before each invoice's day.
+    """Add the book's and the party's mean habits over the outcomes known before each invoice.
 
     An invoice stands on the timeline twice: when it is booked, and when its outcome is known.
     """
-    side, order = [*BOOK, "side"], ["day", "is_outcome", "item_id"]
-    known, slow = running_sum("int(is_outcome)"), running_sum("int(is_outcome AND is_slow)")
     timeline = invoices.selectExpr(
         "*",
         # An invoice without a party stands alone, and falls back on its book's record.
@@ -63,12 +65,21 @@ def _with_track_records(invoices: DataFrame) -> DataFrame:
         "coalesce(party_id, item_id) AS payer",
         "stack(2, dist_date, false, known_on, true) AS (day, is_outcome)",
     )
-    by_party = with_running(
-        timeline, [*side, "is_anonymous", "payer"], order, party_known=known, party_slow=slow
-    )
-    by_book = with_running(reusable(by_party), side, order, book_known=known, book_slow=slow)
-    return by_book.where("NOT is_outcome").selectExpr(
-        *invoices.columns,
-        f"(book_slow + {_BOOK_PRIOR} * 0.5D) / (book_known + {_BOOK_PRIOR}) AS book_rate",
-        f"(party_slow + {_PARTY_PRIOR} * book_rate) / (party_known + {_PARTY_PRIOR}) AS party_rate",
-    )
+    order = ["day", "is_outcome", "item_id"]
+    by_party = with_running(timeline, [*SIDE, "is_anonymous", "payer"], order, **_record("party"))
+    by_book = with_running(reusable(by_party), SIDE, order, **_record("book"))
+    means = []
+    for habit in _HABITS:
+        means.append(_drawn_mean("book", habit, towards="0.5D", weight=_BOOK_PRIOR))
+        means.append(_drawn_mean("party", habit, f"book_{habit}_mean", weight=_PARTY_PRIOR))
+    return by_book.where("NOT is_outcome").selectExpr(*invoices.columns, *means)
+
+
+def _record(whose: str) -> dict[str, RunningColumn]:
+    sums = {f"{whose}_{habit}": running_sum(f"if(is_outcome, {habit}, 0)") for habit in _HABITS}
+    return {f"{whose}_known": running_sum("int(is_outcome)"), **sums}
+
+
+def _drawn_mean(whose: str, habit: str, towards: str, weight: int) -> str:
+    mean = f"({whose}_{habit} + {weight} * {towards}) / ({whose}_known + {weight})"
+    return f"{mean} AS {whose}_{habit}_mean"

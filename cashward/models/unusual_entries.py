@@ -107,7 +107,7 @@ def _entries(ledger: Ledger) -> DataFrame:
 
 
 def _habits(entries: DataFrame) -> DataFrame:
-    """Per book and pair of accounts: how often it is used and for what sizes, and the book's own."""
+    """How often, and for what sizes, each book posts to each pair of accounts and overall."""
 
     def book_mean(pair_sum: str) -> str:
         return f"sum({pair_sum}) OVER {by_book} / sum(pair_entries) OVER {by_book}"

@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from cashward.functions.documents import APPLIED_DATE
-from cashward.plans.sizing import shuffle_width
-
-# Cash has no source item, which the accounting system writes as null or as this id.
-_NO_ITEM = -1
+from cashward.ledger import SIDE
+from cashward.plans.skew import lookup_join
 
 _ITEM_DETAILS = ("party_id", "doc_type", "doc_number", "doc_date", "dist_date")
 
@@ -23,30 +21,27 @@ def in_effect(applications: DataFrame) -> DataFrame:
     return with_applied_date(applications.where("NOT is_reversed"))
 
 
-def with_item(applications: DataFrame, items: DataFrame, role: str, how: str) -> DataFrame:
+def with_item(
+    applications: DataFrame, items: DataFrame, role: str, how: str, origin: DataFrame | None = None
+) -> DataFrame:
     """Join each application to its ``source`` or ``target`` item; ``how`` is inner or left.
 
-    Adds ``<role>_found`` and the item's details as ``<role>_item_<column>``. Most applications
-    of a book share a placeholder for an id, so those rows are dealt out over all tasks; an item
-    that really has that id is copied to meet them. Should one ordinary item draw a large share
-    of the rows, adaptive execution splits its partition.
+    Adds ``<role>_found`` and the item's details as ``<role>_item_<column>``. The join is skewed
+    by nature, since all of a book's cash has null or -1 for a source; see ``lookup_join``, also
+    for ``origin``.
     """
     item_id = f"{role}_item_id"
-    tasks = shuffle_width(items.sparkSession)
-    dealt = applications.selectExpr(
-        "*",
-        f"if(coalesce({item_id}, {_NO_ITEM}) = {_NO_ITEM},"
-        f" pmod(xxhash64(application_id), {tasks}), 0) AS _salt",
-    )
     details = items.selectExpr(
-        "book_id",
-        "side",
+        *SIDE,
         f"item_id AS {item_id}",
         f"true AS {role}_found",
         *(f"{column} AS {role}_item_{column}" for column in _ITEM_DETAILS),
-        f"explode(if(item_id = {_NO_ITEM}, sequence(0L, {tasks - 1}L), array(0L))) AS _salt",
     )
-    return dealt.join(details, ["book_id", "side", item_id, "_salt"], how).drop("_salt")
+    # One list of hot items for both roles lets two lookups share one shuffle of the items.
+    named_items = (applications if origin is None else origin).selectExpr(
+        *SIDE, "application_id", f"explode(array(source_item_id, target_item_id)) AS {item_id}"
+    )
+    return lookup_join(applications, details, [*SIDE, item_id], "application_id", how, named_items)
 
 
 def claims(applications: DataFrame) -> DataFrame:
@@ -54,8 +49,8 @@ def claims(applications: DataFrame) -> DataFrame:
     return (
         in_effect(applications)
         .selectExpr(
-            "book_id",
-            "side",
+            *SIDE,
+            "application_id",
             "applied_date",
             "target_paid",
             "stack(2, source_item_id, true, target_item_id, false) AS (item_id, as_source)",

@@ -51,10 +51,9 @@ def settlements(applications: DataFrame, items: DataFrame, spans: DataFrame) ->
     """
     dated_items = items.where("dist_date IS NOT NULL")
     in_span = within(in_effect(applications), spans, "applied_date", "application_id")
-    to_older_items = with_item(in_span, dated_items, "target", "inner").where(
-        "target_item_dist_date < start_date"
-    )
-    return with_item(to_older_items, dated_items, "source", "left").selectExpr(
+    targeted = with_item(in_span, dated_items, "target", "inner", origin=applications)
+    to_older_items = targeted.where("target_item_dist_date < start_date")
+    return with_item(to_older_items, dated_items, "source", "left", origin=applications).selectExpr(
         "*",
         "(source_item_dist_date BETWEEN start_date AND end_date) IS TRUE AS source_in_span",
         "concat(side, '_SETTLED') AS component",

@@ -116,7 +116,9 @@ def _decide_entries(
     return _settle(prepared, status, closed_after, doc_number=NEXT_NUMBER, entry="entry")
 
 
-def _decide_reversals(ledger: Ledger, years: DataFrame, status: str, closed_after: str) -> DataFrame:
+def _decide_reversals(
+    ledger: Ledger, years: DataFrame, status: str, closed_after: str
+) -> DataFrame:
     counted = with_counters(with_period_flag(years, ledger.periods), ledger.gl_lines)
     return _settle(
         counted.selectExpr("*", f"{IS_ACTIVE} AS is_active"),
@@ -134,11 +136,10 @@ def _settle(years: DataFrame, status: str, closed_after: str, **if_posted: str)
     their order, so none of them does.
     """
     rivals = f"count_if({POSTS}) OVER (PARTITION BY book_id, end_year)"
+    final_status = f"if({POSTS} AND {rivals} > 1, 'NUMBER_CONFLICT', status)"
     return (
         years.selectExpr("*", f"{status} AS status")
-        .selectExpr(
-            "* EXCEPT (status)", f"if({POSTS} AND {rivals} > 1, 'NUMBER_CONFLICT', status) AS status"
-        )
+        .selectExpr("* EXCEPT (status)", f"{final_status} AS status")
         .selectExpr(
             *YEAR,
             "start_date",

@@ -14,7 +14,9 @@ from cashward.functions.money import CREDIT_TOTAL, money, total
 from cashward.ledger import BOOK, SERIES, YEAR
 from cashward.operators.components import COMPONENT, COMPONENT_TOTALS
 from cashward.operators.policy import ACCOUNT_SETTINGS
+from cashward.plans.scratch import reusable
 from cashward.plans.sieve import sieve
+from cashward.plans.skew import lookup_join
 
 
 class LineRule(NamedTuple):
@@ -41,8 +43,8 @@ LINE_RULES = (
     LineRule(7, "AP_SETTLED", "ap_account_id", True, "AP", _SETTLED),
     LineRule(8, "AP_SETTLED", "expense_account_id", False, "Exp.", _SETTLED),
 )
-_ENTRY_NOTE = "concat('Year Ending ', string(end_date), ' {label} Cash Accounting Adjustment; {reason}')"
-_REVERSAL_NOTE = "concat('Reversing Cash Accounting Entries: ', doc_number)"
+_ENTRY_NOTE = "'Year Ending ' || end_date || ' {label} Cash Accounting Adjustment; {reason}'"
+_REVERSAL_NOTE = "'Reversing Cash Accounting Entries: ' || doc_number"
 _ENTRY_SOURCE, _ENTRY_DOC_TYPE = "G/L", "JE"
 
 
@@ -72,7 +74,7 @@ def _count_lines(condition: Callable[[LineRule], str]) -> str:
 LINE_COUNT = _count_lines(lambda rule: "true")
 LINES_WITHOUT_ACCOUNT = _count_lines(lambda rule: is_unset(f"entry.{rule.account}"))
 
-_HEADER = (*YEAR, "sequence", "doc_number", "end_date AS dist_date", "last_line_id")
+_HEADER = (*YEAR, "doc_number", "end_date AS dist_date", "last_line_id")
 
 SERIES_MEASURES = {
     "line_count": "count(*)",
@@ -113,6 +115,7 @@ def entry_lines(decisions: DataFrame) -> DataFrame:
         .where("amount != 0")
         .selectExpr(
             *_HEADER,
+            "sequence",
             "bigint(line_no) AS position",
             "line_no",
             "component",
@@ -125,21 +128,26 @@ def entry_lines(decisions: DataFrame) -> DataFrame:
     )
 
 
+def lines_of(series: DataFrame, gl_lines: DataFrame, *columns: str) -> DataFrame:
+    """Join a few stored ``series`` to all of their ledger lines: ``line_id`` and ``columns``."""
+    lines = gl_lines.selectExpr(*SERIES, "line_id", *columns)
+    return lookup_join(reusable(sieve(lines, series, SERIES)), series, SERIES, "line_id")
+
+
 def reversal_lines(decisions: DataFrame, gl_lines: DataFrame) -> DataFrame:
     """The opposite of every posted line of the series that the decisions reverse.
 
     A faulty series is mirrored as it stands, since only that cancels it on every account.
     """
-    series = [*BOOK, "reversed_sequence"]
-    posted = gl_lines.selectExpr(*SERIES, "line_id", "source", "doc_type", "account_id", "amount")
-    posted = sieve(posted.withColumnRenamed("sequence", "reversed_sequence"), decisions, series)
-    return decisions.join(posted, series).selectExpr(
-        *_HEADER,
+    reversed_series = decisions.where("reversed_sequence IS NOT NULL").selectExpr(
+        *_HEADER, "sequence AS new_sequence", "reversed_sequence AS sequence"
+    )
+    posted = lines_of(reversed_series, gl_lines, "source", "doc_type", "account_id", "amount")
+    return posted.selectExpr(
+        "* EXCEPT (sequence, new_sequence, line_id, amount)",
+        "new_sequence AS sequence",
         "line_id AS position",
         "line_id AS reversed_line_id",
-        "source",
-        "doc_type",
-        "account_id",
         f"{money('-amount')} AS amount",
         f"{_REVERSAL_NOTE} AS notes",
     )

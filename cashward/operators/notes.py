@@ -10,8 +10,8 @@ from cashward.functions.money import formatted
 from cashward.operators.components import COMPONENT, IS_CURRENT_MEMO, open_items, settlements
 
 # The wording of the text, which readers of posted entries rely on.
+_HEADING = r"\n\nDocument Details:\n---------------------------------------------\n"
 _TITLE = "Document Details:"
-_HEADING = rf"\n\n{_TITLE}\n{'-' * 45}\n"
 _APPLIED_TO = " applied to "
 
 # A page covers this many consecutive record ids, so it never has more lines than that.

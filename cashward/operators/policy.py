@@ -139,7 +139,9 @@ def eligible_years(years: DataFrame, policy: DataFrame) -> DataFrame:
     )
 
 
-def _resolve(settings: DataFrame, years: DataFrame, as_of: date, extra: dict[str, str]) -> DataFrame:
+def _resolve(
+    settings: DataFrame, years: DataFrame, as_of: date, extra: dict[str, str]
+) -> DataFrame:
     """The resolved policy, with ``extra`` aggregates over each book's settings beside it."""
     is_current = f"NOT is_closed AND {date_literal(as_of)} BETWEEN start_date AND end_date"
     current = years.selectExpr(*BOOK, f"if({is_current}, year_id, NULL) AS current_year_id")

@@ -8,6 +8,6 @@ WITH greatest_numbers AS (
 )
 SELECT book_id, year_id, last_doc_number,
        format('CSHACC-{}-{:03d}', end_year,
-              (right('0' || coalesce(regexp_extract(last_doc_number, '-(\d+)$', 1), ''), 3)::INT + 1)
-                  % 1000) AS doc_number
+              (right('0' || coalesce(regexp_extract(last_doc_number, '-(\d+)$', 1), ''), 3)::INT
+                  + 1) % 1000) AS doc_number
 FROM greatest_numbers

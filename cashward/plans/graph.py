@@ -21,7 +21,7 @@ def connected_components(links: DataFrame, scope: list[str]) -> DataFrame:
     ``links`` has the ``scope`` columns and two different nodes, ``one`` and ``other``. Nodes of
     different scopes are unrelated.
     """
-    links = materialize(links)
+    links = materialize(links.distinct())
     passes = [_leaders(links, scope, seed=0)]
     while True:
         links = materialize(_contract(links, passes[-1], scope))
@@ -50,15 +50,13 @@ def _leaders(links: DataFrame, scope: list[str], seed: int) -> DataFrame:
 
 
 def _contract(links: DataFrame, leaders: DataFrame, scope: list[str]) -> DataFrame:
-    """Replace both ends by their leaders, and keep the links that still join different nodes.
-
-    Both sides of each join are stored tables, which lets adaptive execution split a hub's rows.
-    """
-    for end in ("one", "other"):
+    """Replace both ends by their leaders, and keep the links that still join different nodes."""
+    led = links
+    for end, far_end in (("one", "other"), ("other", "one")):
         renamed = leaders.selectExpr(*scope, f"node AS {end}", f"leader AS {end}_leader")
-        links = links.join(renamed, [*scope, end])
+        led = lookup_join(led, renamed, [*scope, end], far_end, origin=links)
     return (
-        links.where("one_leader != other_leader")
+        led.where("one_leader != other_leader")
         .selectExpr(
             *scope,
             "least(one_leader, other_leader) AS one",

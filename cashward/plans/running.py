@@ -24,48 +24,50 @@ _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 @dataclass(frozen=True)
 class RunningColumn:
-    """How to compute one column by blocks. All but ``value`` are SQL templates."""
+    """The sum of ``value``, or else its latest non-null, over a ``frame`` of the group's rows."""
 
     value: str
-    in_block: str
-    block_summary: str
-    across_blocks: str
-    combined: str
+    frame: str
+    is_sum: bool
+
+    def in_block(self, window: str) -> str:
+        """The column as far as the rows of one block can tell."""
+        return self._over(self.value, window, self.frame)
+
+    def block_summary(self, order: str) -> str:
+        """What a whole block comes to."""
+        if self.is_sum:
+            return f"sum({self.value})"
+        return f"max_by({self.value}, if(({self.value}) IS NULL, NULL, struct({order})))"
+
+    def from_other_blocks(self, summary: str, window: str) -> str:
+        """What a block takes in from the summaries of its group's other blocks."""
+        if self.frame == _ALL_ROWS:
+            return f"{self._over(summary, window, _ALL_ROWS)} - coalesce({summary}, 0)"
+        return self._over(summary, window, _BEFORE_ROW)
+
+    def combine(self, own: str, carried: str) -> str:
+        """The column over the whole group. ``carried`` is null in a group that was not cut."""
+        return f"{own} + coalesce({carried}, 0)" if self.is_sum else f"coalesce({own}, {carried})"
+
+    def _over(self, value: str, window: str, frame: str) -> str:
+        rows = f"OVER ({window} {frame})"
+        return f"coalesce(sum({value}) {rows}, 0)" if self.is_sum else f"last({value}, true) {rows}"
 
 
 def running_sum(value: str) -> RunningColumn:
     """The sum of ``value`` up to and including the row; nulls count as zero."""
-    return RunningColumn(
-        value,
-        in_block=f"coalesce(sum({{value}}) OVER ({{window}} {_THROUGH_ROW}), 0)",
-        block_summary="sum({value})",
-        across_blocks=f"sum({{value}}) OVER ({{window}} {_BEFORE_ROW})",
-        combined="{own} + coalesce({carried}, 0)",
-    )
+    return RunningColumn(value, _THROUGH_ROW, is_sum=True)
 
 
 def group_sum(value: str) -> RunningColumn:
-    """The sum of ``value`` over the row's whole group."""
-    over_all = f"sum({{value}}) OVER ({{window}} {_ALL_ROWS})"
-    return RunningColumn(
-        value,
-        in_block=over_all,
-        block_summary="sum({value})",
-        across_blocks=over_all,
-        combined="coalesce({carried}, {own})",
-    )
+    """The sum of ``value`` over the row's whole group; nulls count as zero."""
+    return RunningColumn(value, _ALL_ROWS, is_sum=True)
 
 
 def previous(value: str) -> RunningColumn:
     """The latest non-null ``value`` before the row; null if there is none."""
-    latest = f"last({{value}}, true) OVER ({{window}} {_BEFORE_ROW})"
-    return RunningColumn(
-        value,
-        in_block=latest,
-        block_summary="max_by({value}, if(({value}) IS NULL, NULL, struct({order})))",
-        across_blocks=latest,
-        combined="coalesce({own}, {carried})",
-    )
+    return RunningColumn(value, _BEFORE_ROW, is_sum=False)
 
 
 def with_running(
@@ -73,15 +75,22 @@ def with_running(
 ) -> DataFrame:
     """Add running columns. ``order`` must leave no ties, and ``group`` hold no nulls.
 
-    Unless the input is small, this counts the groups straight away and reads ``rows`` more than
+    Unless the input is small, this sizes the groups straight away and reads ``rows`` more than
     once, so pass a scan or a stored frame.
     """
     if not is_small(rows):
-        hot = materialize(hot_keys(rows, group))
+        hot = materialize(hot_keys(rows, group, ", ".join(order)))
         if not hot.isEmpty():
             return _run_in_blocks(rows, F.broadcast(hot), group, order, columns)
-    in_group = _in_block(columns, group, order)
-    return rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in in_group.items()))
+    return _run_in_window(rows, group, order, columns)
+
+
+def _run_in_window(
+    rows: DataFrame, group: list[str], order: list[str], columns: dict[str, RunningColumn]
+) -> DataFrame:
+    window = _window(group, order)
+    added = (f"{column.in_block(window)} AS {name}" for name, column in columns.items())
+    return rows.selectExpr("*", *added)
 
 
 def _run_in_blocks(
@@ -91,7 +100,7 @@ def _run_in_blocks(
     order: list[str],
     columns: dict[str, RunningColumn],
 ) -> DataFrame:
-    # Range bounds come from a sample. Storing the blocks makes both readers see the same cut.
+    # Spark picks the range bounds at random. Once stored, both readers see the same cut.
     blocks = materialize(
         rows.join(hot, group, "left_semi")
         .repartitionByRange(shuffle_width(rows.sparkSession), *group, *order)
@@ -102,14 +111,11 @@ def _run_in_blocks(
 
     # A cut splits at most one group, so there are no more rows than hot keys plus partitions.
     carried = F.broadcast(_carried(blocks, group, order, columns))
-    own = _in_block(columns, block_key, order)
     results = (
-        f"{column.combined.format(own=f'_own_{name}', carried=f'_carried_{name}')} AS {name}"
-        for name, column in columns.items()
+        f"{column.combine(name, f'_carried_{name}')} AS {name}" for name, column in columns.items()
     )
     return (
-        whole_groups.unionByName(blocks)
-        .selectExpr("*", *(f"{sql} AS _own_{name}" for name, sql in own.items()))
+        _run_in_window(whole_groups.unionByName(blocks), block_key, order, columns)
         .join(carried, block_key, "left")
         .selectExpr(*rows.columns, *results)
     )
@@ -118,29 +124,16 @@ def _run_in_blocks(
 def _carried(
     blocks: DataFrame, group: list[str], order: list[str], columns: dict[str, RunningColumn]
 ) -> DataFrame:
-    """What each block takes in from the other blocks of its group."""
-    summaries = {
-        name: column.block_summary.format(value=column.value, order=", ".join(order))
-        for name, column in columns.items()
-    }
+    """One row per block, with what it takes in from the other blocks of its group."""
+    summaries = {name: column.block_summary(", ".join(order)) for name, column in columns.items()}
     window = _window(group, ["_block"])
     carried = (
-        f"{column.across_blocks.format(value=name, window=window)} AS _carried_{name}"
+        f"{column.from_other_blocks(name, window)} AS _carried_{name}"
         for name, column in columns.items()
     )
     summarised = blocks.groupBy(*group, "_block").agg(*named(**summaries))
     return summarised.selectExpr(*group, "_block", *carried)
 
 
-def _in_block(
-    columns: dict[str, RunningColumn], block_key: list[str], order: list[str]
-) -> dict[str, str]:
-    window = _window(block_key, order)
-    return {
-        name: column.in_block.format(value=column.value, window=window)
-        for name, column in columns.items()
-    }
-
-
 def _window(group: list[str], order: list[str]) -> str:
     return f"PARTITION BY {', '.join(group)} ORDER BY {', '.join(order)}"

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cashward.plans.sizing import is_small
 from cashward.sources.files import locate
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path under ``spark.checkpoint.dir`` that nothing has used before."""
@@ -22,12 +27,18 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into a new Parquet folder, which goes away with the application."""
+    """Compute ``frame`` once into a new Parquet folder, and read it from there.
+
+    The folder made here is removed when its ``scratch_scope`` ends, or else with the application.
+    """
     spark = frame.sparkSession
     folder = new_folder(spark, "scratch")
     frame.write.parquet(folder)
     file_system, made = locate(spark, folder)
-    file_system.deleteOnExit(made)
+    if scope := _scope.get():
+        scope.callback(file_system.delete, made, True)
+    else:
+        file_system.deleteOnExit(made)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
@@ -36,6 +47,14 @@ def reusable(frame: DataFrame) -> DataFrame:
     return frame if is_small(frame) else materialize(frame)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the intermediate tables of a block once it has stored its results elsewhere."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

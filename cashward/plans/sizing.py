@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 ROWS_PER_TASK = "spark.cashward.rowsPerTask"
 SMALL_INPUT_BYTES = "spark.cashward.smallInputBytes"
 
-_DEFAULTS = {ROWS_PER_TASK: 100_000, SMALL_INPUT_BYTES: 16 * 1024 * 1024}
+_DEFAULTS = {ROWS_PER_TASK: 100_000, SMALL_INPUT_BYTES: 8 * 1024 * 1024}
 
 # Files are compressed, so they must undercut Spark's broadcast threshold by this factor.
 _BROADCAST_MARGIN = 4

@@ -1,4 +1,4 @@
-"""Joins in which one key, usually one book, may hold a large share of all rows."""
+"""Joins in which one key, such as one book or one item, may hold a large share of all rows."""
 
 from __future__ import annotations
 
@@ -12,14 +12,23 @@ from cashward.plans.sizing import fits_broadcast, is_small, rows_per_task, shuff
 # has fewer rows than 10,000 other keys, so less than a 10,000th of the table lands in its task.
 MAX_HOT_KEYS = 10_000
 
+# Sizes are estimated from this many rows per task's worth, which is right to about a tenth.
+_PROBES_PER_TASK = 100
 
-def hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys with too many rows for one task, and in ``_tasks`` how many each should get."""
+
+def hot_keys(rows: DataFrame, keys: list[str], row_id: str) -> DataFrame:
+    """The keys with too many rows for one task, and in ``_tasks`` how many each should get.
+
+    The list decides only where rows go, never which rows count, so an estimate will do and the
+    table need not be shuffled for it. Rows are probed by hash, so a retry finds the same list.
+    """
     spark = rows.sparkSession
     limit = rows_per_task(spark)
+    rows_per_probe = max(1, limit // _PROBES_PER_TASK)
     return (
-        rows.groupBy(*keys)
-        .agg(*named(_rows="count(*)"))
+        rows.where(f"pmod(hash({', '.join(keys)}, {row_id}), {rows_per_probe}) = 0")
+        .groupBy(*keys)
+        .agg(*named(_rows=f"count(*) * {rows_per_probe}"))
         .where(f"_rows > {limit}")
         .orderBy(F.desc("_rows"), *keys)
         .limit(MAX_HOT_KEYS)
@@ -28,21 +37,27 @@ def hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], row_id: str, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    row_id: str,
+    how: str = "inner",
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has few rows per key; ``how`` is inner or left.
 
     The lookup is broadcast if its size allows. Beyond that, the rows of each hot key are dealt
     out by a hash of ``row_id``, and only the lookup rows of those keys are copied to match.
-    Finding the hot keys reads the key columns of ``rows`` a second time, so pass a scan or a
-    stored frame rather than the result of a large join.
+
+    Finding the hot keys reads the key columns a second time. If ``rows`` come out of a large
+    join, pass the scan that they stem from as ``origin``, and that is read instead.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     if is_small(rows):
         return rows.join(lookup, keys, how)
 
-    hot = F.broadcast(hot_keys(rows, keys))
+    hot = F.broadcast(hot_keys(rows if origin is None else origin, keys, row_id))
 
     def salted(frame: DataFrame, salt: str) -> DataFrame:
         return frame.join(hot, keys, "left").selectExpr("*", f"{salt} AS _salt").drop("_tasks")

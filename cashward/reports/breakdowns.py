@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cashward.functions.documents import IS_INCOME_ACCOUNT, UNSET_ACCOUNT
 from cashward.functions.expressions import first_match, named
 from cashward.functions.money import money, total
-from cashward.ledger import BOOK, YEAR, Ledger
+from cashward.ledger import BOOK, SIDE, YEAR, Ledger
 from cashward.operators.accounts import with_accounts
 from cashward.operators.components import (
     COMPONENT,
@@ -53,7 +54,10 @@ def adjustment_by_account(ledger: Ledger) -> DataFrame:
     """
     document = [*BOOK, "side", "doc_number", "dist_date"]
     side = first_match(
-        {"AR": "source = 'A/R' AND account_type = 'R'", "AP": "source = 'A/P' AND account_type = 'E'"}
+        {
+            "AR": "source = 'A/R' AND account_type = 'R'",
+            "AP": "source = 'A/P' AND account_type = 'E'",
+        }
     )
     documents = reusable(
         _trail(ledger)
@@ -126,12 +130,14 @@ def settlement_vintages(ledger: Ledger) -> DataFrame:
         .groupBy(*day)
         .agg(*named(applications="count(*)", amount="sum(value)"))
     )
-    origins = ledger.years.selectExpr(*BOOK, "year_id AS origin_id", "start_date", "end_date")
-    candidate = "if(booked_on BETWEEN start_date AND end_date, struct(start_date, origin_id), NULL)"
+    origins = ledger.years.selectExpr(
+        "book_id AS origin_book_id", "year_id AS origin_id", "start_date", "end_date"
+    )
+    holds_day = F.expr("book_id = origin_book_id AND booked_on BETWEEN start_date AND end_date")
     return (
-        by_day.join(origins, BOOK)
+        by_day.join(origins, holds_day, "left")
         .groupBy(*by_day.columns)
-        .agg(*named(origin_year_id=f"max_by(origin_id, {candidate})"))
+        .agg(*named(origin_year_id="max_by(origin_id, struct(start_date, origin_id))"))
         .groupBy(*COMPONENT, "origin_year_id", "before_first_year")
         .agg(*named(application_count="sum(applications)", amount=total("amount")))
     )
@@ -185,13 +191,12 @@ def approx_affected_parties(ledger: Ledger) -> DataFrame:
 
     Each year gets a HyperLogLog sketch, and the sketches merge into the figure for the book.
     """
-    side = [*BOOK, "side"]
     return (
         _trail(ledger)
         .where("party_id IS NOT NULL")
-        .groupBy(*side, "year_id")
+        .groupBy(*SIDE, "year_id")
         .agg(*named(records="count(*)", parties=f"hll_sketch_agg(party_id, {_SKETCH_BITS})"))
-        .groupingSets([[*side, "year_id"], side], *side, "year_id")
+        .groupingSets([[*SIDE, "year_id"], SIDE], *SIDE, "year_id")
         .agg(
             *named(
                 record_count="sum(records)",

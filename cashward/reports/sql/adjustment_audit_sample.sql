@@ -1,6 +1,7 @@
 -- uses: adjustment_audit_trail
 WITH units AS (
-    SELECT *, sum(cents) OVER (PARTITION BY book_id, year_id ORDER BY component, record_id) AS last_unit,
+    SELECT *, sum(cents) OVER (PARTITION BY book_id, year_id ORDER BY component, record_id)
+               AS last_unit,
            sum(cents) OVER (PARTITION BY book_id, year_id) AS all_units
     FROM (SELECT *, (abs(amount) * 100)::HUGEINT AS cents FROM adjustment_audit_trail)
 ), draws AS (

@@ -8,4 +8,5 @@ WITH queued AS (
 SELECT book_id, side, c.item_id AS credit_item_id, b.item_id AS bill_item_id, party_id,
        least(c.upto, b.upto) - greatest(c.upto - c.balance, b.upto - b.balance) AS amount
 FROM queued c JOIN queued b USING (book_id, side, party_id)
-WHERE c.is_credit AND NOT b.is_credit AND c.upto - c.balance < b.upto AND b.upto - b.balance < c.upto
+WHERE c.is_credit AND NOT b.is_credit
+  AND c.upto - c.balance < b.upto AND b.upto - b.balance < c.upto

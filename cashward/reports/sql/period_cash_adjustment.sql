@@ -1,7 +1,8 @@
 -- uses: eligible_years, weighted_items, dated_applications, items
 WITH periods AS (
     SELECT p.*, year_id
-    FROM acctperiod p JOIN eligible_years y ON y.book_id = p.book_id AND year_id = period_yearperiod_id
+    FROM acctperiod p
+    JOIN eligible_years y ON y.book_id = p.book_id AND year_id = period_yearperiod_id
     WHERE period_start IS NOT NULL AND period_end IS NOT NULL
 ), amounts AS (
     SELECT book_id, period_id, side || '_OPEN' AS component, weight * balance AS amount

@@ -10,7 +10,8 @@ WITH RECURSIVE links AS (
     SELECT * FROM links
     UNION
     SELECT r.book_id, r.side, r.item_id, l.other_id
-    FROM reached r JOIN links l ON l.book_id = r.book_id AND l.side = r.side AND l.item_id = r.other_id
+    FROM reached r
+    JOIN links l ON l.book_id = r.book_id AND l.side = r.side AND l.item_id = r.other_id
 )
 SELECT r.book_id, r.side, r.item_id, min(other_id) AS cluster_id, count(*) AS cluster_size,
        min(dist_date) AS first_date, max(dist_date) AS last_date

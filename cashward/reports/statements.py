@@ -21,6 +21,8 @@ from cashward.operators.fiscal import both_sides, cash_years, within
 from cashward.plans.frames import stack
 from cashward.plans.running import running_sum, with_running
 
+_FIRST_DAY_EVER = f"date_from_unix_date({-(2**31)})"
+
 
 def accrual_to_cash_income(ledger: Ledger) -> DataFrame:
     """Bridge each year's revenue and expense from the accrual to the cash basis.
@@ -85,12 +87,12 @@ def contra_account_rollforward(ledger: Ledger) -> DataFrame:
     years = cash_years(ledger)
     row = [*YEAR, "side", "start_date"]
     trail = audit_trail(ledger.items, ledger.applications, years)
-    balance = "sum(removed - added_back) OVER (PARTITION BY book_id, side ORDER BY start_date, year_id)"
+    so_far = "OVER (PARTITION BY book_id, side ORDER BY start_date, year_id)"
     return (
         stack(both_sides(years).selectExpr(*row), trail.selectExpr(*row, "component", "amount"))
         .groupBy(*row)
         .agg(*named(removed=OPEN_TOTAL, added_back=SETTLED_TOTAL))
-        .selectExpr("*", f"{balance} AS closing_balance")
+        .selectExpr("*", f"sum(removed - added_back) {so_far} AS closing_balance")
         .selectExpr(
             *YEAR,
             "side",
@@ -179,4 +181,4 @@ def _stretches(years: DataFrame) -> DataFrame:
     previous_end = "lag(end_date) OVER (PARTITION BY book_id ORDER BY end_date)"
     ends = years.selectExpr(*BOOK, "explode(array(start_date - 1, end_date)) AS end_date")
     # A boundary that occurs twice gives a span that ends before it starts, which holds no day.
-    return ends.selectExpr("*", f"coalesce({previous_end} + 1, DATE '0001-01-01') AS start_date")
+    return ends.selectExpr("*", f"coalesce({previous_end} + 1, {_FIRST_DAY_EVER}) AS start_date")

@@ -9,15 +9,14 @@ from pyspark.sql import DataFrame
 from cashward.functions.documents import IS_BILL, IS_CREDIT, OPEN_BALANCE
 from cashward.functions.expressions import date_literal, named
 from cashward.functions.money import money, total
-from cashward.ledger import BOOK, ITEM
+from cashward.ledger import ITEM, SIDE
 from cashward.operators.applications import in_effect, with_item
 from cashward.plans.graph import connected_components
 from cashward.plans.running import previous, running_sum, with_running
 from cashward.plans.scratch import reusable
 from cashward.plans.skew import lookup_join
 
-_SIDE = [*BOOK, "side"]
-_PARTY = [*_SIDE, "party_id"]
+_PARTY = [*SIDE, "party_id"]
 
 _AGE_BUCKETS = {
     "up_to_30": "age <= 30",
@@ -33,12 +32,11 @@ _QUANTILE_ACCURACY = 1000
 
 def open_item_aging(items: DataFrame, as_of: date) -> DataFrame:
     """Each party's unpaid balance, split by the age of its documents on ``as_of``."""
+    age = f"datediff({date_literal(as_of)}, doc_date)"
     buckets = {name: total("balance", ages) for name, ages in _AGE_BUCKETS.items()}
     return (
         items.where("is_open")
-        .selectExpr(
-            *_PARTY, f"{OPEN_BALANCE} AS balance", f"datediff({date_literal(as_of)}, doc_date) AS age"
-        )
+        .selectExpr(*_PARTY, f"{OPEN_BALANCE} AS balance", f"{age} AS age")
         .where("balance != 0")
         .groupBy(*_PARTY)
         .agg(*named(item_count="count(*)", **buckets, total=total("balance")))
@@ -82,7 +80,7 @@ def credit_application_plan(items: DataFrame) -> DataFrame:
         met.selectExpr("*", "if(is_credit, bill, credit) AS other")
         .where("other.ends_at > begins_at")
         .selectExpr(
-            *_SIDE,
+            *SIDE,
             "if(is_credit, item_id, other.item_id) AS credit_item_id",
             "if(is_credit, other.item_id, item_id) AS bill_item_id",
             "party_id",
@@ -95,14 +93,14 @@ def settlement_clusters(items: DataFrame, applications: DataFrame) -> DataFrame:
     """Group the items that chains of applications tie together, named by their lowest item id."""
     between_items = in_effect(applications).where("source_item_id != target_item_id")
     for role in ("source", "target"):
-        between_items = with_item(between_items, items, role, "inner")
-    links = between_items.selectExpr(*_SIDE, "source_item_id AS one", "target_item_id AS other")
+        between_items = with_item(between_items, items, role, "inner", origin=applications)
+    links = between_items.selectExpr(*SIDE, "source_item_id AS one", "target_item_id AS other")
     members = reusable(
-        connected_components(links, _SIDE)
+        connected_components(links, SIDE)
         .withColumnRenamed("node", "item_id")
         .join(items.selectExpr(*ITEM, "dist_date"), ITEM)
     )
-    cluster = [*_SIDE, "component"]
+    cluster = [*SIDE, "component"]
     clusters = members.groupBy(*cluster).agg(
         *named(
             cluster_id="min(item_id)",
@@ -120,11 +118,11 @@ def approx_days_to_settle(items: DataFrame, applications: DataFrame) -> DataFram
     quantiles = f"percentile_approx(days, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY})"
     return (
         with_item(payments, items, "target", "inner")
-        .selectExpr(*_SIDE, "datediff(applied_date, target_item_dist_date) AS days")
+        .selectExpr(*SIDE, "datediff(applied_date, target_item_dist_date) AS days")
         .where("days IS NOT NULL")
-        .groupBy(*_SIDE)
+        .groupBy(*SIDE)
         .agg(*named(payment_count="count(*)", days=quantiles))
         .selectExpr(
-            *_SIDE, "payment_count", "days[0] AS p50_days", "days[1] AS p90_days", "days[2] AS p99_days"
+            "* EXCEPT (days)", "days[0] AS p50_days", "days[1] AS p90_days", "days[2] AS p99_days"
         )
     )

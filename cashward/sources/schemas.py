@@ -15,6 +15,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
+    TimestampType,
 )
 
 ID = LongType()
@@ -50,7 +51,11 @@ class Layout:
 
     def check(self, found: StructType) -> None:
         """Name every declared column that ``found`` lacks or mistypes. Extra columns are fine."""
-        types = {field.name.lower(): field.dataType for field in found}
+        # Writers disagree on whether to mark a timestamp as UTC; either kind holds the same clock.
+        types = {
+            field.name.lower(): TIME if field.dataType == TimestampType() else field.dataType
+            for field in found
+        }
         faults = []
         for exported, _, kind in self.columns:
             if exported not in types:

@@ -5,7 +5,7 @@ Posting an entry therefore costs as much as the entry, however large the general
     gl_lines/     lines appended to the general ledger
     year_flags/   changed closed flags; the latest wins
     settings/     changed settings; the latest wins
-    decisions/    per job, what each run decided about each of its targets
+    decisions/    per job, the outcome that each run decided for each of its targets
     runs/         which runs have started, and which have finished
 """
 
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashward.ledger import YEAR, Ledger
+from cashward.plans.scratch import scratch_scope
 from cashward.sources import files
 from cashward.sources.run_table import RunTable, check_run_id, latest
 
@@ -69,7 +70,8 @@ class LedgerStore:
         if waiting:
             raise UnfinishedRunError(f"Submit {min(waiting)} again before starting {name}.")
         files.touch(self.spark, f"{self.path}/runs/started/{name}")
-        yield name
+        with scratch_scope():
+            yield name
         files.touch(self.spark, f"{self.path}/runs/finished/{name}")
 
     def _runs(self, state: str) -> set[str]:

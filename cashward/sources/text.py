@@ -63,14 +63,14 @@ def parse_text(spark: SparkSession, path: str, layout: Layout, file_format: str)
             "nullValue": uuid.uuid4().hex,
         }
     schema = StructType([*fields, StructField("unparsed", TEXT)])
-    names = layout.schema.fieldNames()
+    declared = {field.name: field.dataType.simpleString() for field in layout.schema}
     return (
         spark.read.load(path, file_format, schema, dateFormat="yyyy-MM-dd", **options)
         .selectExpr("*", f"{_fault(layout)} AS fault", "_metadata.file_path AS file")
         .selectExpr(
-            *(f"try_cast({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in layout.schema),
+            *(f"try_cast({name} AS {kind}) AS {name}" for name, kind in declared.items()),
             "fault",
-            f"if(fault IS NULL, NULL, coalesce(unparsed, to_json(struct({', '.join(names)}))))"
+            f"if(fault IS NULL, NULL, coalesce(unparsed, to_json(struct({', '.join(declared)}))))"
             " AS record",
             "if(fault IS NULL, NULL, file) AS file",
         )

@@ -1,6 +1,6 @@
 """Stateful watches on arriving rows: blocking memos, staged series and standing entries.
 
-Their state holds a small row per key and never expires, so run them on the RocksDB state store.
+Their state holds a small row per key and never expires; ``build_session`` keeps it in RocksDB.
 """
 
 from __future__ import annotations
@@ -67,7 +67,8 @@ def follow_adjustments(gl_lines: DataFrame, output: str) -> StreamJob:
         table.merge(batch_id, changed, **greatest)
 
     entries = (
-        gl_lines.where(f"{numbers.HAS_EXACT_PREFIX} AND {numbers.YEAR_IN_NUMBER} RLIKE '[0-9]{{4}}'")
+        gl_lines.where(numbers.HAS_EXACT_PREFIX)
+        .where(f"{numbers.YEAR_IN_NUMBER} RLIKE '[0-9]{{4}}'")
         .selectExpr(
             *BOOK,
             f"{numbers.YEAR_IN_NUMBER} AS end_year",

@@ -15,7 +15,9 @@ from cashward.sources.exports import open_export, stream_export
 from cashward.streaming import monitors, requests, totals
 
 
-def stream_open_balances(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_open_balances(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each year's unpaid receivables and payables, updated as items arrive."""
     items = stream_export(spark, data_dir, "items")
     years = reusable(cash_years(open_export(spark, data_dir)))
@@ -43,7 +45,9 @@ def stream_backdated_postings(
     return job.catch_up().select(*YEAR, "entry_day", "line_count", "credit_total", "days_late")
 
 
-def stream_receipt_guard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_receipt_guard(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Alerts for credit memos and cash receipts that together will block a close."""
     items = stream_export(spark, data_dir, "items", sides=["AR"])
     receipts = stream_export(spark, data_dir, "receipts")
@@ -67,7 +71,9 @@ def stream_active_adjustment(
     return monitors.follow_adjustments(gl_lines, output_folder(spark, output)).catch_up()
 
 
-def stream_year_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_year_requests(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The closing or reopening that each year still needs, given its latest request."""
     arriving = stream_export(spark, data_dir, "requests")
     years = open_export(spark, data_dir).years

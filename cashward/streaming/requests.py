@@ -88,7 +88,8 @@ def close_on_request(requests: DataFrame, ledger: Ledger, output: str) -> Stream
         decisions = store.finished_decisions(_CLOSING_JOB)
         if decisions is None:
             return no_rows(store.spark, _CLOSE_OUTCOME)
-        return conform(with_posted_totals(decisions, store.table("gl_lines").read()), _CLOSE_OUTCOME)
+        posted = store.table("gl_lines").read()
+        return conform(with_posted_totals(decisions, posted), _CLOSE_OUTCOME)
 
     writer = requests.where("action = 'close'").writeStream.foreachBatch(close)
     return StreamJob(writer, f"{store.path}/checkpoints/{_CLOSING_JOB}", outcomes)

@@ -1,6 +1,7 @@
 -- uses: gl_lines
 WITH latest AS (
-    SELECT book_id, stem[8:]::INT AS end_year, stem || '-' || max(right(doc_number, 3)) AS doc_number
+    SELECT book_id, stem[8:]::INT AS end_year,
+           stem || '-' || max(right(doc_number, 3)) AS doc_number
     FROM (SELECT *, left(doc_number, 11) AS stem FROM gl_lines)
     WHERE regexp_matches(doc_number, '^CSHACC-\d{4}')
     GROUP BY book_id, stem

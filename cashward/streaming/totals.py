@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from cashward.functions.entry_numbers import IS_ADJUSTMENT
 from cashward.functions.expressions import named
 from cashward.functions.money import CREDIT_TOTAL
-from cashward.ledger import YEAR
 from cashward.operators.components import component_totals, open_items, settlements
 from cashward.operators.fiscal import within
 from cashward.streaming.job import StreamJob

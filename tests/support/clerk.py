@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from decimal import Decimal
+from operator import attrgetter
 from typing import NamedTuple
 
 from tests.support.books import Books
@@ -36,7 +37,7 @@ class Clerk:
         self.items = {(row.side, row.item_id): row for row in own("items")}
         self.applications, self.receipts = own("applications"), own("receipts")
         self.closed = {year_id: year.is_closed for year_id, year in self.years.items()}
-        self.lines = [Line(*(getattr(row, name) for name in Line._fields)) for row in own("gl_lines")]
+        self.lines = [Line(*attrgetter(*Line._fields)(row)) for row in own("gl_lines")]
 
     def close(self, year_id: int) -> Outcome:
         if year_id not in self.years:

@@ -32,7 +32,7 @@ _AMOUNTS = ["10.00", "25.50", "100.00", "1234.50"]
 _ODD_AMOUNTS = ["0.00", "0.01", "-40.00", "-0.05", "9999999999999999.99", None]
 _NUMBERS = ["1", "2", "A-1", "b-2"]
 _ODD_NUMBERS = [" a-1 ", "", " ", "straße", "STRASSE", "1\t", "a\nb", "請求書", "x / 2020-01-01", None]
-_ODD_SUFFIXES = ["-998", "-999", "-000", "-ABC", "", "-9", "-1001", "-002 ", "-005\n", "1-003", "-📦01"]
+_ODD_SUFFIXES = "-998,-999,-000,-ABC,,-9,-1001,-002 ,-005\n,1-003,-📦01".split(",")
 _ODD_PREFIXES = ["cshacc-", "CSHacc-", " CSHACC-", "CſHACC-"]
 _DETAILS = [
     "I-1 / 2020-01-01 / 1,234.50",
@@ -194,7 +194,8 @@ class _Maker:
 
     def _ledger_lines(self) -> None:
         line_ids = count(self.random.randrange(-5, 5))
-        sequences = self.random.sample([*range(-3, 60), 10**10, 10**12], self._pick([35], [0], 0.05))
+        series_count = self._pick([35], [0], odds=0.05)
+        sequences = self.random.sample([*range(-3, 60), 10**10, 10**12], series_count)
         items = self.books.find("items", book_id=self.book_id)
         for sequence in sequences:
             item = self.random.choice(items)

@@ -6,16 +6,19 @@ import pytest
 
 from cashward import LedgerStore, open_export
 from cashward.cli import main
-from tests.support.example import add_series, example_books
+from tests.support.compare import rows_of
+from tests.support.example import Y2018, add_series, example_books
 
 
-def test_a_job_keeps_its_changes_and_saves_its_report(spark, tmp_path, output):
-    books = example_books(1)
+def test_a_job_on_one_year_keeps_its_changes_and_saves_its_report(spark, tmp_path, output):
+    books = example_books(1, 2)
     add_series(books, 1, 7, "CSHACC-2018-001")
+    add_series(books, 2, 7, "CSHACC-2018-001")
     data_dir, report = books.write(tmp_path), str(tmp_path / "report")
-    main(["reverse_adjustment", data_dir, "--output", output, "--run-id", "a", "--save", report])
-    assert spark.read.parquet(report).count() == 2
-    assert LedgerStore(open_export(spark, data_dir), output).ledger().gl_lines.count() == 4
+    options = ["--years", f"2:{Y2018}", "--output", output, "--run-id", "a", "--save", report]
+    main(["reverse_adjustment", data_dir, *options])
+    assert rows_of(spark.read.parquet(report), "book_id") == {(2,): 2}
+    assert LedgerStore(open_export(spark, data_dir), output).ledger().gl_lines.count() == 6
 
 
 @pytest.mark.usefixtures("spark")

@@ -11,7 +11,7 @@ from statistics import mean, median
 import pytest
 from pyspark.sql import functions as F
 
-from cashward import Ledger, open_export
+from cashward import open_export
 from cashward.cli import commands
 from cashward.models.cash_memos import classify_cash_memos
 from cashward.models.settlement_forecast import forecast_settlement
@@ -33,8 +33,7 @@ def _as_known_on(ledger, day):
 
 def _without_recent_notes(ledger):
     notes = F.when(F.col("dist_date") <= CUTOFF, F.col("notes"))
-    items = ledger.items.withColumn("notes", notes)
-    return Ledger(ledger.spark, lambda name: items if name == "items" else ledger.table(name))
+    return ledger.replace(items=ledger.items.withColumn("notes", notes))
 
 
 @pytest.fixture(scope="module")
@@ -160,8 +159,8 @@ def crowded_dir(tmp_path_factory):
 def test_party_counts_are_close(request, spark, data):
     folder = request.getfixturevalue(data)
     exact = {row[:4]: row[4] for row in defined("exact_affected_parties", folder)[1]}
-    found = {row[:4]: row[4] for row in rows_of(commands()["approx_affected_parties"](spark, folder))}
-    assert found == pytest.approx(exact, rel=0.03)
+    rows = rows_of(commands()["approx_affected_parties"](spark, folder))
+    assert {row[:4]: row[4] for row in rows} == pytest.approx(exact, rel=0.03)
 
 
 @pytest.mark.parametrize("data", ["messy_dir", "crowded_dir"])
@@ -174,4 +173,5 @@ def test_quantiles_are_close(request, spark, data):
         delays = exact[row[:2]]
         for quantile, days in zip((0.5, 0.9, 0.99), row[3:], strict=True):
             places = (place for place, delay in enumerate(delays, start=1) if delay == days)
-            assert min(abs(place - quantile * len(delays)) for place in places) <= len(delays) / 100 + 1
+            miss = min(abs(place - quantile * len(delays)) for place in places)
+            assert miss <= len(delays) / 100 + 1

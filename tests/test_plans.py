@@ -1,11 +1,13 @@
-"""Hot keys are spread over tasks without changing any result, and scans read only what they need."""
+"""Hot keys are spread over tasks without changing any result, and scans stay narrow."""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from pathlib import Path
 from random import Random
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -14,7 +16,7 @@ from cashward.cli import commands
 from cashward.operators.applications import with_item
 from cashward.plans.graph import connected_components
 from cashward.plans.running import group_sum, previous, running_sum, with_running
-from cashward.plans.scratch import new_folder
+from cashward.plans.scratch import materialize, new_folder, scratch_scope
 from cashward.plans.sieve import sieve
 from cashward.plans.sizing import fits_broadcast
 from cashward.plans.skew import lookup_join
@@ -81,7 +83,11 @@ def test_running_columns_spread_a_hot_group(spark, wide):
 def test_applications_without_a_source_are_spread(wide, messy_dir, placeholder):
     items = open_export(wide, messy_dir).items
     cash = wide.range(ROWS).selectExpr(
-        "1L AS book_id", "'AR' AS side", "id AS application_id", f"bigint({placeholder}) AS source_item_id"
+        "1L AS book_id",
+        "'AR' AS side",
+        "id AS application_id",
+        "id AS target_item_id",
+        f"bigint({placeholder}) AS source_item_id",
     )
     joined = with_item(cash, items, "source", "left")
     assert rows_of(joined, "source_found") == {(placeholder == "-1" or None,): ROWS}
@@ -122,6 +128,17 @@ def test_scratch_tables_go_to_the_shared_folder_and_never_to_a_local_one_on_a_cl
         new_folder(cluster({}), "x")
 
 
+def test_a_scope_frees_its_own_scratch_tables_and_no_others(spark):
+    def stored_file():
+        return Path(urlparse(materialize(spark.range(1)).inputFiles()[0]).path)
+
+    before = stored_file()
+    with scratch_scope():
+        inside = stored_file()
+        assert inside.exists()
+    assert [file.exists() for file in (before, inside, stored_file())] == [True, False, True]
+
+
 @pytest.mark.parametrize(
     "query", ["cash_adjustment_outcomes", "period_cash_adjustment", "cash_basis_trial_balance"]
 )

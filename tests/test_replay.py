@@ -4,23 +4,73 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
 
 from cashward import open_export, replay_requests
 from tests.support.clerk import Clerk, Line, Outcome
-from tests.support.compare import rows_of
+from tests.support.compare import rows_of, side_by_side
 from tests.support.example import Y2018, add_series, example_books
 from tests.support.messy import messy_books
 
+# Made-up numbers after which the counter wraps or sticks.
+HISTORIES = ["CSHACC-2018-997", "CSHACC-2018-ABC", "cshacc-2018-004", "CSHACC-2018-0999"]
+FRESH_BOOK = len(HISTORIES)
 
-def _assert_like_clerk(books, *runs):
+
+def _back_and_forth():
+    """Books whose 2018 is closed and reopened six times, one of them with no earlier entry."""
+    books = example_books(*range(FRESH_BOOK + 1))
+    for book_id, number in enumerate(HISTORIES):
+        add_series(books, book_id, 7, number)
+    for book_id in range(FRESH_BOOK + 1):
+        for action in ["close", "reopen"] * 6:
+            request_id = len(books.tables["requests"])
+            when = datetime(2025, 7, 1) + timedelta(minutes=request_id)
+            key = {"request_id": request_id, "book_id": book_id, "year_id": Y2018}
+            books.add("requests", **key, action=action, requested_at=when)
+    return books
+
+
+def _replay_at_once(spark, books, folder):
+    ledger = open_export(spark, books.write(folder))
+    return books, [replay_requests(ledger, ledger.requests, f"{folder}/output", "july")]
+
+
+def _replay_as_it_grows(spark, books, folder):
+    ledger, output = open_export(spark, books.write(folder)), f"{folder}/output"
+    first_day = ledger.requests.where("requested_at < '2025-07-02'")
+    first = replay_requests(ledger, first_day, output, "day-1")
+    replay_requests(ledger, ledger.requests, output, "day-2")
+    return books, [first, replay_requests(ledger, ledger.requests, output, "day-2")]
+
+
+@pytest.fixture(scope="module")
+def replays(spark, spark_at_scale, messy, tmp_path_factory):
+    plans = {
+        "every key split": (_replay_at_once, spark_at_scale, messy_books(2, book_count=120)),
+        "random": (_replay_at_once, spark, messy_books(1, book_count=120)),
+        "growing and retried": (_replay_as_it_grows, spark, messy),
+        "back and forth": (_replay_at_once, spark, _back_and_forth()),
+    }
+    return side_by_side(
+        {name: partial(*plan, tmp_path_factory.mktemp("replay")) for name, plan in plans.items()}
+    )
+
+
+@pytest.mark.parametrize(
+    "queue", ["random", "every key split", "growing and retried", "back and forth"]
+)
+def test_outcomes_lines_and_flags_are_the_clerks(replays, queue):
+    books, runs = replays[queue].result()
     book_ids = {row.book_id for row in books.tables["settings"]}
     clerks = {book_id: Clerk(books, book_id) for book_id in book_ids}
-    requests = {r.request_id: r for r in books.tables["requests"] if r.action in ("close", "reopen")}
+    distinct = {request.request_id: request for request in books.tables["requests"]}
     expected = Counter(
-        (r.request_id, *getattr(clerks[r.book_id], r.action)(r.year_id))
-        for r in sorted(requests.values(), key=lambda r: (r.requested_at, r.request_id))
+        (request.request_id, *getattr(clerks[request.book_id], request.action)(request.year_id))
+        for request in sorted(distinct.values(), key=lambda row: (row.requested_at, row.request_id))
+        if request.action in ("close", "reopen")
     )
     outcomes = (rows_of(run.outcomes, "request_id", *Outcome._fields) for run in runs)
     assert sum(outcomes, Counter()) == expected
@@ -35,49 +85,18 @@ def _assert_like_clerk(books, *runs):
     assert max(rows_of(ledger.gl_lines, "book_id", "line_id").values()) == 1
 
 
-def _add_requests(books, book_id, actions):
-    for action in actions:
-        request_id = len(books.tables["requests"])
-        when = datetime(2025, 7, 1) + timedelta(minutes=request_id)
-        key = {"request_id": request_id, "book_id": book_id, "year_id": Y2018}
-        books.add("requests", **key, action=action, requested_at=when)
-
-
-@pytest.mark.parametrize(("session", "seed"), [("spark", 1), ("spark_at_scale", 2)])
-def test_random_queues(request, tmp_path, output, session, seed):
-    books = messy_books(seed, book_count=120)
-    ledger = open_export(request.getfixturevalue(session), books.write(tmp_path))
-    run = replay_requests(ledger, ledger.requests, output, "july")
-    _assert_like_clerk(books, run)
+@pytest.mark.parametrize("queue", ["random", "every key split"])
+def test_the_random_queues_reach_every_status(replays, queue):
+    _, [run] = replays[queue].result()
     assert len(rows_of(run.decisions, "status")) == 11
 
 
-def test_close_reopen_close_gives_001_001_002(spark, tmp_path, output):
-    books = example_books(1)
-    _add_requests(books, 1, ["close", "reopen", "close"])
-    ledger = open_export(spark, books.write(tmp_path))
-    outcomes = replay_requests(ledger, ledger.requests, output, "july").outcomes
-    assert sorted(rows_of(outcomes, "sequence", "status", "doc_number", "reversed_sequence")) == [
+def test_close_reopen_close_gives_001_001_002(replays):
+    _, [run] = replays["back and forth"].result()
+    first_three = run.decisions.where(f"book_id = {FRESH_BOOK} AND sequence <= 3")
+    columns = "sequence", "status", "doc_number", "reversed_sequence"
+    assert sorted(rows_of(first_three, *columns)) == [
         (1, "CREATED", "CSHACC-2018-001", None),
         (2, "REVERSED", "CSHACC-2018-001", 1),
         (3, "CREATED", "CSHACC-2018-002", None),
     ]
-
-
-def test_counters_that_wrap_or_stick(spark, tmp_path, output):
-    histories = ["CSHACC-2018-997", "CSHACC-2018-ABC", "cshacc-2018-004", "CSHACC-2018-0999"]
-    books = example_books(*range(len(histories)))
-    for book_id, number in enumerate(histories):
-        add_series(books, book_id, 7, number)
-        _add_requests(books, book_id, ["close", "reopen"] * 6)
-    ledger = open_export(spark, books.write(tmp_path))
-    _assert_like_clerk(books, replay_requests(ledger, ledger.requests, output, "july"))
-
-
-def test_a_growing_queue_carries_out_no_request_twice(spark, messy, messy_dir, output):
-    ledger = open_export(spark, messy_dir)
-    first_day = ledger.requests.where("requested_at < '2025-07-02'")
-    first = replay_requests(ledger, first_day, output, "day-1")
-    replay_requests(ledger, ledger.requests, output, "day-2")
-    retried = replay_requests(ledger, ledger.requests, output, "day-2")
-    _assert_like_clerk(messy, first, retried)

@@ -140,7 +140,8 @@ def test_a_missing_or_mistyped_column_stops_the_load(spark, tmp_path, output):
 
 def test_tables_of_any_source_may_have_extra_columns(spark, messy_dir):
     def read(name):
-        return spark.read.parquet(f"{messy_dir}/{name}.parquet").selectExpr("*", "'EUR' AS currency")
+        table = spark.read.parquet(f"{messy_dir}/{name}.parquet")
+        return table.selectExpr("*", "'EUR' AS currency")
 
     assert rows_of(open_tables(spark, read).items) == rows_of(open_export(spark, messy_dir).items)
 

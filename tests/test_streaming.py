@@ -78,7 +78,7 @@ def runs(spark, messy, tmp_path_factory):
     )
 
 
-@pytest.mark.parametrize("query", [name for name in STREAMED_TABLES if name != "stream_close_years"])
+@pytest.mark.parametrize("query", sorted(STREAMED_TABLES.keys() - {"stream_close_years"}))
 def test_shuffled_deliveries_and_a_repeated_batch(runs, messy_dir, query):
     result, _ = runs[query].result()
     assert rows_of(result) == Counter(defined(query, messy_dir)[1])
@@ -111,7 +111,8 @@ def test_each_requested_year_is_closed_once(spark, runs, messy, messy_dir):
 
 def test_requests_for_other_actions_are_set_aside_once(spark, runs, messy):
     _, output = runs["stream_year_requests"].result()
-    others = {(r.request_id,) for r in messy.tables["requests"] if r.action not in ("close", "reopen")}
+    requests = messy.tables["requests"]
+    others = {(row.request_id,) for row in requests if row.action not in ("close", "reopen")}
     assert rows_of(rejected_requests(spark, output).read(), "request_id") == Counter(others)
 
 
