@@ -28,7 +28,12 @@ def _book_and_year(text: str) -> tuple[int, int]:
 _OPTIONS = {
     "output": {"help": "the folder that keeps the job's changes; without it, a trial run"},
     "run_id": {"help": "the name of this run; submit a stopped run again under the same name"},
-    "as_of": {"type": date.fromisoformat, "help": "the day of the export, as YYYY-MM-DD"},
+    "as_of": {
+        "type": date.fromisoformat,
+        "default": date.today(),
+        "metavar": "YYYY-MM-DD",
+        "help": "the day of the export; by default, today",
+    },
     "years": {
         "type": _book_and_year,
         "nargs": "+",

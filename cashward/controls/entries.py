@@ -12,9 +12,10 @@ from cashward.ledger import BOOK, YEAR, Ledger
 from cashward.operators.accounts import with_accounts
 from cashward.operators.components import COMPONENT_TOTALS, year_amounts
 from cashward.operators.fiscal import cash_years, within
-from cashward.operators.journal import journal_lines, lines_of
+from cashward.operators.journal import journal_lines
 from cashward.operators.numbering import COUNTER, active_adjustment
 from cashward.operators.policy import stored_policy
+from cashward.operators.series import lines_of
 from cashward.plans.frames import stack
 from cashward.plans.scratch import materialize
 
@@ -64,8 +65,9 @@ def year_entry_consistency(ledger: Ledger) -> DataFrame:
         otherwise="OK",
     )
     years = cash_years(ledger)
+    amounts = year_amounts(ledger.items, ledger.applications, years.where("is_closed"))
     return (
-        years.join(year_amounts(ledger.items, ledger.applications, years), YEAR, "left")
+        years.join(amounts, YEAR, "left")
         .selectExpr("*", f"{numbers.END_YEAR} AS end_year")
         .join(standing, COUNTER, "left")
         .selectExpr(

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from cashward.functions.bitsets import below, bit_of, highest, holds, word_of
+from cashward.functions.bitsets import below, highest, holds
 from cashward.functions.documents import is_unset
 from cashward.functions.expressions import named
 from cashward.ledger import BOOK, SERIES
 from cashward.operators.accounts import with_accounts
-from cashward.operators.journal import SERIES_MEASURES
-from cashward.plans.frames import stack
+from cashward.operators.series import SERIES_MEASURES, packed_sequences
 from cashward.plans.running import previous, running_sum, with_running
 from cashward.plans.scratch import reusable
 
@@ -34,15 +33,8 @@ def sequence_gaps(gl_lines: DataFrame, staged_lines: DataFrame) -> DataFrame:
     billions, are never listed. Each posted sequence that follows an unused one ends a gap, which
     began at the highest posted sequence below it, in the same word or an earlier one.
     """
-    words = (
-        stack(
-            gl_lines.selectExpr(*SERIES, f"{bit_of('sequence')} AS posted"),
-            staged_lines.selectExpr(*SERIES, f"{bit_of('sequence')} AS staged"),
-        )
-        .selectExpr("*", f"{word_of('sequence')} AS word")
-        .groupBy(*BOOK, "word")
-        .agg(*named(posted="nvl(bit_or(posted), 0)", staged="nvl(bit_or(staged), 0)"))
-        .selectExpr(*BOOK, "word", "posted", "staged & ~posted AS waiting")
+    words = packed_sequences(posted=gl_lines, staged=staged_lines).selectExpr(
+        *BOOK, "word", "posted", "staged & ~posted AS waiting"
     )
 
     def mark(position: str) -> str:
@@ -59,7 +51,8 @@ def sequence_gaps(gl_lines: DataFrame, staged_lines: DataFrame) -> DataFrame:
         .selectExpr("*", "explode(sequence(0, 63)) AS position")
         .where(holds("posted & ~shiftleft(posted, 1)", "position"))
         .selectExpr("*", f"{highest(below('posted', 'position'))} AS lower")
-        .selectExpr(*BOOK, f"nvl({mark('lower')}, earlier) AS low", f"{mark('position')} AS high")
+        .selectExpr("*", f"coalesce({mark('lower')}, earlier) AS low")
+        .selectExpr("*", f"{mark('position')} AS high")
         .where("high.sequence > low.sequence + 1")
         .selectExpr(
             *BOOK,

@@ -10,11 +10,10 @@ from cashward.functions.money import or_zero, total
 from cashward.ledger import BOOK, ITEM, SIDE, YEAR, Ledger
 from cashward.operators.accounts import with_accounts
 from cashward.operators.applications import claims, in_effect
-from cashward.operators.components import OPEN_TOTAL, SETTLED_TOTAL, audit_trail
+from cashward.operators.components import OPEN_TOTAL, SETTLED_TOTAL, audit_trail, year_end_movements
 from cashward.operators.fiscal import both_sides, cash_years, within
 from cashward.operators.receipts import PAYMENT, cash_by_payment
 from cashward.plans.frames import stack
-from cashward.plans.skew import lookup_join
 
 _YEAR_SIDE = [*YEAR, "side"]
 
@@ -94,21 +93,9 @@ def year_end_open_balances(ledger: Ledger) -> DataFrame:
     the year but still adds to the next.
     """
     years = cash_years(ledger)
-    counted = ledger.items.where(f"{signed('amount')} IS NOT NULL")
-    booked = within(counted, years, "dist_date", "item_id")
-    paid_in_time = lookup_join(claims(ledger.applications), booked, ITEM, "application_id").where(
-        "as_source = (doc_type = 'C') AND applied_date <= end_date"
-    )
+    movements = year_end_movements(ledger.items, ledger.applications, years)
     return (
-        stack(
-            both_sides(years).selectExpr(*_YEAR_SIDE),
-            booked.selectExpr(
-                *_YEAR_SIDE,
-                f"{signed('amount')} AS at_year_end",
-                f"if(is_open, {OPEN_BALANCE}, NULL) AS at_export",
-            ),
-            paid_in_time.selectExpr(*_YEAR_SIDE, f"{signed('-target_paid')} AS at_year_end"),
-        )
+        stack(both_sides(years).selectExpr(*_YEAR_SIDE), movements)
         .groupBy(*_YEAR_SIDE)
         .agg(*named(year_end_amount=total("at_year_end"), snapshot_amount=total("at_export")))
         .selectExpr("*", "year_end_amount - snapshot_amount AS difference")

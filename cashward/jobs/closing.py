@@ -131,16 +131,15 @@ def carry_out_queue(
 ) -> YearRun:
     """Carry out the requests whose ``once_per`` columns ``job`` has not met before."""
     table = store.decisions(job)
-    current = store.ledger()
 
     def decide() -> DataFrame:
         done = table.read()
-        new = requests if done is None else requests.join(done, once_per, "left_anti")
-        return decide_requests(current, new)
+        new = requests if done is None else reusable(requests.join(done, once_per, "left_anti"))
+        return decide_requests(store.ledger().around(new), new)
 
     def build_lines() -> DataFrame:
-        from_ledger = reversal_lines(decisions.where("entry IS NULL"), current.gl_lines)
-        return assign_line_ids(stack(require_sound(entry_lines(decisions)), reusable(from_ledger)))
+        from_ledger = _mirrored_lines(store, decisions.where("entry IS NULL"))
+        return assign_line_ids(stack(require_sound(entry_lines(decisions)), from_ledger))
 
     def final_flags() -> DataFrame:
         last_flag = f"max_by(closed_after, {QUEUE_PLACE})"
@@ -212,7 +211,7 @@ def _decide(
     """Store the run's decisions with their sequences. A resumed run reads them back instead."""
 
     def build() -> DataFrame:
-        current = store.ledger()
+        current = store.ledger().around(targets)
         return assign_series(decide(current, targets), current.gl_lines, POSTS)
 
     return store.decisions(job).append_once(run, build)
@@ -224,17 +223,20 @@ def _post_entries(store: LedgerStore, run: str, decisions: DataFrame, notes: boo
         if not notes:
             return lines
         years = decisions.where(POSTS).selectExpr(*YEAR, "start_date", "end_date")
-        details = detail_lines(store.base.items, store.base.applications, years)
+        ledger = store.base.around(years)
+        details = detail_lines(ledger.items, ledger.applications, years)
         return with_details(lines, whole_notes(details))
 
     return append_lines(store, run, build)
 
 
 def _post_reversals(store: LedgerStore, run: str, decisions: DataFrame) -> DataFrame:
-    def build() -> DataFrame:
-        return assign_line_ids(reusable(reversal_lines(decisions, store.ledger().gl_lines)))
+    return append_lines(store, run, lambda: assign_line_ids(_mirrored_lines(store, decisions)))
 
-    return append_lines(store, run, build)
+
+def _mirrored_lines(store: LedgerStore, decisions: DataFrame) -> DataFrame:
+    reversals = decisions.where("status = 'REVERSED'")
+    return reusable(reversal_lines(reversals, store.ledger().around(reversals).gl_lines))
 
 
 def _store_flags(store: LedgerStore, run: str, decisions: DataFrame) -> None:

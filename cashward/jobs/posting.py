@@ -10,13 +10,8 @@ from pyspark.sql import DataFrame
 
 from cashward.functions.expressions import first_match
 from cashward.ledger import BOOK, SERIES, Ledger
-from cashward.operators.journal import (
-    SERIES_FAULTS,
-    distinct_postings,
-    judge_series,
-    measure_series,
-)
 from cashward.operators.numbering import assign_line_ids, ledger_ends
+from cashward.operators.series import SERIES_FAULTS, distinct_postings, judge_series, measure_series
 from cashward.plans.frames import conform
 from cashward.plans.scratch import reusable
 from cashward.plans.skew import lookup_join

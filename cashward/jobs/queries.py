@@ -164,6 +164,5 @@ def _ledger_and_targets(
     """The named ``years``; failing that, those ``requested`` for an action; failing that, all."""
     ledger = open_export(spark, data_dir)
     if years is not None:
-        targets = spark.createDataFrame(years, "book_id BIGINT, year_id BIGINT")
-        return ledger.for_books(book_id for book_id, _ in years), targets
+        return ledger, spark.createDataFrame(years, "book_id BIGINT, year_id BIGINT")
     return ledger, ledger.requests.where(f"action = '{requested}'") if requested else None

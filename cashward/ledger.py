@@ -9,6 +9,8 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cashward.plans.sizing import is_small
+
 # Ids repeat across books, so every key starts with the book.
 BOOK = ["book_id"]
 YEAR = ["book_id", "year_id"]
@@ -20,6 +22,9 @@ ITEM = ["book_id", "side", "item_id"]
 # than the clock so that a rerun over the same export gives the same answer.
 DEFAULT_AS_OF = date(2025, 6, 30)
 
+# A longer list of ids would bloat every plan, and hardly let a scan skip a file.
+_MAX_LISTED_BOOKS = 1000
+
 
 def _table(name: str, description: str) -> property:
     return property(lambda ledger: ledger.table(name), doc=description)
@@ -29,7 +34,8 @@ class Ledger:
     """The accounting tables of any number of independent books, each opened on first use.
 
     ``open_table`` maps a table name to a DataFrame with the columns that
-    ``cashward.sources.schemas`` declares for it.
+    ``cashward.sources.schemas`` declares for it. ``stores`` names the output folders whose
+    changes the tables include.
     """
 
     accounts = _table("accounts", "The chart of accounts, shared by all books.")
@@ -43,13 +49,23 @@ class Ledger:
     staged_lines = _table("staged_lines", "Lines waiting to be posted. A row may be repeated.")
     requests = _table("requests", "Calls to close or reopen a year. A row may be repeated.")
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        open_table: Callable[[str], DataFrame],
+        stores: frozenset[str] = frozenset(),
+    ):
         self.spark = spark
         self.table = cache(open_table)
+        self.stores = stores
 
     def replace(self, **tables: DataFrame) -> Ledger:
         """The same ledger with some of its tables swapped for others."""
-        return Ledger(self.spark, lambda name: tables[name] if name in tables else self.table(name))
+
+        def swapped(name: str) -> DataFrame:
+            return tables[name] if name in tables else self.table(name)
+
+        return Ledger(self.spark, swapped, self.stores)
 
     def for_books(self, book_ids: Iterable[int]) -> Ledger:
         """Narrow the ledger to some books, with a filter that reaches the file scans."""
@@ -59,4 +75,16 @@ class Ledger:
             table = self.table(name)
             return table.where(wanted) if "book_id" in table.columns else table
 
-        return Ledger(self.spark, narrowed)
+        return Ledger(self.spark, narrowed, self.stores)
+
+    def around(self, targets: DataFrame | None) -> Ledger:
+        """A ledger that holds at least the books of ``targets``, and only those if they are few.
+
+        Books never affect each other, so a job on a few of them can skip the files of the rest.
+        """
+        if targets is None or is_small(self.gl_lines):
+            return self
+        books = targets.select(*BOOK).distinct().take(_MAX_LISTED_BOOKS + 1)
+        if len(books) > _MAX_LISTED_BOOKS:
+            return self
+        return self.for_books(row.book_id for row in books)

@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from cashward.functions.documents import IS_CASH_SOURCE, OPEN_BALANCE
+from cashward.functions.documents import IS_CASH_SOURCE, OPEN_BALANCE, signed
 from cashward.functions.expressions import named
 from cashward.functions.money import money, total
-from cashward.ledger import YEAR
-from cashward.operators.applications import in_effect, with_item
+from cashward.ledger import ITEM, YEAR
+from cashward.operators.applications import claims, in_effect, with_item
 from cashward.operators.fiscal import within
+from cashward.plans.frames import stack
+from cashward.plans.skew import lookup_join
 
 COMPONENTS = ("AR_OPEN", "AR_SETTLED", "AP_OPEN", "AP_SETTLED")
 COMPONENT = [*YEAR, "component"]
@@ -94,6 +96,28 @@ def prior_year_settled(applications: DataFrame, items: DataFrame, years: DataFra
     return component_totals(settlements(applications, items, years))
 
 
+def year_end_movements(items: DataFrame, applications: DataFrame, years: DataFrame) -> DataFrame:
+    """Rows that sum, per year and side, to what was unpaid ``at_year_end`` and is ``at_export``.
+
+    Each bill or credit memo of the year adds its full amount, and each application to it that is
+    dated by the year's end takes its share off again.
+    """
+    counted = items.where(f"{signed('amount')} IS NOT NULL")
+    booked = within(counted, years, "dist_date", "item_id")
+    paid_in_time = lookup_join(claims(applications), booked, ITEM, "application_id").where(
+        "as_source = (doc_type = 'C') AND applied_date <= end_date"
+    )
+    return stack(
+        booked.selectExpr(
+            *YEAR,
+            "side",
+            f"{signed('amount')} AS at_year_end",
+            f"if(is_open, {OPEN_BALANCE}, NULL) AS at_export",
+        ),
+        paid_in_time.selectExpr(*YEAR, "side", f"{signed('-target_paid')} AS at_year_end"),
+    )
+
+
 def audit_trail(items: DataFrame, applications: DataFrame, spans: DataFrame) -> DataFrame:
     """One row for each item or application that adds a nonzero ``amount`` to a span's component.
 

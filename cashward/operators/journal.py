@@ -1,4 +1,4 @@
-"""Journal lines: laying out an adjustment entry, mirroring one, and checking a series."""
+"""Journal lines: laying out an adjustment entry, and mirroring one to reverse it."""
 
 from __future__ import annotations
 
@@ -7,16 +7,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from cashward.functions.bitsets import bit_of, holds, word_of
 from cashward.functions.documents import is_unset
-from cashward.functions.expressions import first_match, named
-from cashward.functions.money import CREDIT_TOTAL, money, total
-from cashward.ledger import BOOK, SERIES, YEAR
+from cashward.functions.money import money
+from cashward.ledger import BOOK, YEAR
 from cashward.operators.components import COMPONENT, COMPONENT_TOTALS
 from cashward.operators.policy import ACCOUNT_SETTINGS
-from cashward.plans.scratch import reusable
-from cashward.plans.sieve import sieve
-from cashward.plans.skew import lookup_join
+from cashward.operators.series import lines_of
 
 
 class LineRule(NamedTuple):
@@ -76,20 +72,6 @@ LINES_WITHOUT_ACCOUNT = _count_lines(lambda rule: is_unset(f"entry.{rule.account
 
 _HEADER = (*YEAR, "doc_number", "end_date AS dist_date", "last_line_id")
 
-SERIES_MEASURES = {
-    "line_count": "count(*)",
-    "imbalance": total("amount"),
-    "credit_total": CREDIT_TOTAL,
-    "unset_accounts": f"count_if({is_unset('account_id')})",
-    "null_amounts": "count_if(amount IS NULL)",
-}
-
-# Why a series with those measures must not be posted; the first that applies is reported.
-SERIES_FAULTS = {
-    "BAD_ACCOUNT": "unset_accounts > 0",
-    "UNBALANCED": "null_amounts > 0 OR imbalance != 0",
-}
-
 
 def journal_lines(amounts: DataFrame, years: DataFrame, policy: DataFrame) -> DataFrame:
     """Expand each nonzero amount of ``year_amounts`` into two opposite lines at year end.
@@ -128,18 +110,12 @@ def entry_lines(decisions: DataFrame) -> DataFrame:
     )
 
 
-def lines_of(series: DataFrame, gl_lines: DataFrame, *columns: str) -> DataFrame:
-    """Join a few stored ``series`` to all of their ledger lines: ``line_id`` and ``columns``."""
-    lines = gl_lines.selectExpr(*SERIES, "line_id", *columns)
-    return lookup_join(reusable(sieve(lines, series, SERIES)), series, SERIES, "line_id")
-
-
 def reversal_lines(decisions: DataFrame, gl_lines: DataFrame) -> DataFrame:
     """The opposite of every posted line of the series that the decisions reverse.
 
     A faulty series is mirrored as it stands, since only that cancels it on every account.
     """
-    reversed_series = decisions.where("reversed_sequence IS NOT NULL").selectExpr(
+    reversed_series = decisions.selectExpr(
         *_HEADER, "sequence AS new_sequence", "reversed_sequence AS sequence"
     )
     posted = lines_of(reversed_series, gl_lines, "source", "doc_type", "account_id", "amount")
@@ -158,29 +134,3 @@ def with_details(lines: DataFrame, notes: DataFrame) -> DataFrame:
     return lines.join(notes.selectExpr(*COMPONENT, "details"), COMPONENT, "left").selectExpr(
         "* EXCEPT (notes, details)", "concat(notes, details) AS notes"
     )
-
-
-def measure_series(lines: DataFrame) -> DataFrame:
-    """Count and sum the lines of every series, in batch or on a stream."""
-    return lines.groupBy(*SERIES).agg(*named(**SERIES_MEASURES))
-
-
-def distinct_postings(staged_lines: DataFrame) -> DataFrame:
-    """What ``measure_series`` needs of each staged line, with lines sent twice counted once."""
-    return staged_lines.selectExpr(*SERIES, "line_id", "account_id", "amount").distinct()
-
-
-def judge_series(series: DataFrame, gl_lines: DataFrame, sound: str) -> DataFrame:
-    """Give measured series a ``status``: ALREADY_POSTED, their first fault, or ``sound``."""
-    word = f"{word_of('sequence')} AS word"
-    posted = (
-        gl_lines.selectExpr(*SERIES, word)
-        .groupBy(*BOOK, "word")
-        .agg(*named(posted=f"bit_or({bit_of('sequence')})"))
-    )
-    rules = {"ALREADY_POSTED": holds("posted", "sequence"), **SERIES_FAULTS}
-    return (
-        series.selectExpr("*", word)
-        .join(posted, [*BOOK, "word"], "left")
-        .selectExpr(*series.columns, f"{first_match(rules, otherwise=sound)} AS status")
-    )

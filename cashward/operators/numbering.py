@@ -32,7 +32,8 @@ def with_counters(years: DataFrame, gl_lines: DataFrame) -> DataFrame:
     could be reversed; ``top_series`` says if that has no series, one or (2) several, and
     ``top_sequence`` is the highest of them.
     """
-    # Maxima by suffix first give both ends of the top suffix's sequences in a single pass.
+    # Structs compare by suffix first, and ~ reverses the order of the sequences. So one pass
+    # finds the highest and the lowest sequence of the greatest suffix.
     ends = named(
         last_doc_number="max(doc_number)",
         highest="max(struct(suffix, sequence))",

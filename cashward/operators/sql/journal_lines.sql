@@ -1,17 +1,5 @@
--- uses: component_amounts, years
-WITH layout (line_no, component, account, direction, label) AS (
-    VALUES (1, 'AR_OPEN', 'ar', 1, 'AR'), (2, 'AR_OPEN', 'rev', -1, 'Rev.'),
-           (3, 'AR_SETTLED', 'ar', -1, 'AR'), (4, 'AR_SETTLED', 'rev', 1, 'Rev.'),
-           (5, 'AP_OPEN', 'ap', -1, 'AP'), (6, 'AP_OPEN', 'exp', 1, 'Exp.'),
-           (7, 'AP_SETTLED', 'ap', 1, 'AP'), (8, 'AP_SETTLED', 'exp', -1, 'Exp.')
-)
-SELECT c.book_id, year_id, line_no, component, metric_number AS account_id,
-       direction * amount AS amount, end_date AS dist_date,
-       format('Year Ending {} {} Cash Accounting Adjustment; {}', end_date, label,
-              CASE WHEN component LIKE '%OPEN' THEN left(component, 2) || ' reversal'
-                   ELSE 'Open Last Year/Closed This Year' END) AS notes
-FROM component_amounts c
-JOIN layout USING (component)
-JOIN years USING (book_id, year_id)
-LEFT JOIN metric m ON m.book_id = c.book_id AND metric_name = account || 'CashAdjAccntId'
+-- uses: component_amounts, entry_layout
+SELECT book_id, year_id, line_no, component, account_id, direction * amount AS amount, dist_date,
+       notes
+FROM component_amounts JOIN entry_layout USING (book_id, year_id, component)
 WHERE amount <> 0

@@ -14,7 +14,7 @@ WITH parts AS (
            ' applied to ' || target_doc_type || '-' || target_doc_number || ' / ' || t.doc_date
                || ' on ' || post_date
     FROM valued_settlements s
-    JOIN applications USING (book_id, side, application_id)
+    JOIN applications USING (book_id, side, application_id, target_item_id)
     JOIN items t ON t.book_id = s.book_id AND t.side = s.side AND t.item_id = s.target_item_id
 )
 SELECT book_id, year_id, component, record_id,

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cashward.ledger import DEFAULT_AS_OF
-from cashward.reports import breakdowns, statements, subledger
+from cashward.reports import alternatives, breakdowns, statements, subledger
 from cashward.sources.exports import open_export
 
 
@@ -71,6 +71,16 @@ def account_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.account_running_balance(open_export(spark, data_dir).gl_lines)
 
 
+def year_end_journal_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's entry computed from the balances of its last day, not those of the export."""
+    return alternatives.year_end_journal_lines(open_export(spark, data_dir))
+
+
+def unblocking_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How income moves, year by year, if the memos that block a book are rebooked as deposits."""
+    return alternatives.unblocking_effect(open_export(spark, data_dir, sides=["AR"]))
+
+
 def open_item_aging(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Each party's unpaid balance by age."""
     return subledger.open_item_aging(open_export(spark, data_dir).items, as_of)

@@ -37,6 +37,8 @@ class LedgerStore:
         # A view of this very store already holds its changes, which must not be added twice.
         is_own_view = isinstance(base, _StoredLedger) and base.store.path == self.path
         self.base = base.store.base if is_own_view else base
+        if self.path in self.base.stores:
+            raise ValueError(f"This ledger includes {self.path} already; pass the export instead.")
         self.spark = base.spark
         self._tables: dict[str, RunTable] = {}
 
@@ -81,7 +83,7 @@ class LedgerStore:
 
 class _StoredLedger(Ledger):
     def __init__(self, store: LedgerStore):
-        super().__init__(store.spark, self._open)
+        super().__init__(store.spark, self._open, store.base.stores | {store.path})
         self.store = store
 
     def _open(self, name: str) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from cashward.functions import entry_numbers as numbers
 from cashward.functions.expressions import named
 from cashward.ledger import BOOK
-from cashward.operators.journal import distinct_postings, judge_series, measure_series
 from cashward.operators.numbering import COUNTER
 from cashward.operators.receipts import MATCH_KEY, memos_naming_a_receipt, valid_receipts
+from cashward.operators.series import distinct_postings, judge_series, measure_series
 from cashward.streaming.job import StreamJob, for_each_stateful_batch
 from cashward.streaming.upserts import UpsertTable
 

@@ -23,6 +23,15 @@ class Books:
     def __init__(self):
         self.tables: dict[str, list[SimpleNamespace]] = defaultdict(list)
 
+    @classmethod
+    def read(cls, folder: str) -> Books:
+        books = cls()
+        for name, layout in LAYOUTS.items():
+            for row in pq.read_table(f"{folder}/{name}.parquet").to_pylist():
+                values = {column: row[exported] for exported, column, _ in layout.columns}
+                books.add(layout.table, side=layout.side, **values)
+        return books
+
     def add(self, table: str, **values) -> SimpleNamespace:
         row = SimpleNamespace(side=values.pop("side", None))
         for _, name, kind in layouts_of(table)[0].columns:

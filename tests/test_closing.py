@@ -63,6 +63,12 @@ def test_closing_again_reverses_and_replaces_the_entry(ledger, target, output):
     assert rows_of(after.periods) == rows_of(ledger.periods)
 
 
+def test_a_ledger_derived_from_the_store_cannot_be_its_base(ledger, output):
+    narrowed = LedgerStore(ledger, output).ledger().for_books([1])
+    with pytest.raises(ValueError, match="pass the export"):
+        LedgerStore(narrowed, output)
+
+
 def test_a_second_reversal_posts_nothing(spark, tmp_path, output):
     books = example_books(1)
     add_series(books, 1, 7, FIRST)

@@ -154,6 +154,8 @@ def test_an_open_balance_scans_one_side_with_its_filter_and_without_notes(spark,
     assert "apopen" not in plan
 
 
-def test_narrowing_to_some_books_reaches_the_scans(spark, messy_dir, capsys):
-    items = open_export(spark, messy_dir).for_books([3]).items
+def test_a_few_target_books_reach_the_scans_and_many_do_not(spark_at_scale, messy_dir, capsys):
+    ledger = open_export(spark_at_scale, messy_dir)
+    items = ledger.around(ledger.years.where("book_id = 3")).items
     assert _plan(items, capsys, "formatted").count("EqualTo(book_id,3)") == 2
+    assert ledger.around(spark_at_scale.range(5000).toDF("book_id")) is ledger

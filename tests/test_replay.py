@@ -9,6 +9,8 @@ from functools import partial
 import pytest
 
 from cashward import open_export, replay_requests
+from cashward.jobs.queries import replay_year_requests
+from tests.support.books import Books
 from tests.support.clerk import Clerk, Line, Outcome
 from tests.support.compare import rows_of, side_by_side
 from tests.support.example import Y2018, add_series, example_books
@@ -33,6 +35,18 @@ def _back_and_forth():
     return books
 
 
+def _work_through(books):
+    """Each book's clerk after the whole queue, and the outcome of every request."""
+    rows = books.tables["settings"] + books.tables["requests"]
+    clerks = {book_id: Clerk(books, book_id) for book_id in {row.book_id for row in rows}}
+    distinct = {request.request_id: request for request in books.tables["requests"]}
+    return clerks, Counter(
+        (request.request_id, *getattr(clerks[request.book_id], request.action)(request.year_id))
+        for request in sorted(distinct.values(), key=lambda row: (row.requested_at, row.request_id))
+        if request.action in ("close", "reopen")
+    )
+
+
 def _replay_at_once(spark, books, folder):
     ledger = open_export(spark, books.write(folder))
     return books, [replay_requests(ledger, ledger.requests, f"{folder}/output", "july")]
@@ -47,16 +61,20 @@ def _replay_as_it_grows(spark, books, folder):
 
 
 @pytest.fixture(scope="module")
-def replays(spark, spark_at_scale, messy, tmp_path_factory):
+def replays(spark, spark_at_scale, messy, sample_dir, tmp_path_factory):
     plans = {
         "every key split": (_replay_at_once, spark_at_scale, messy_books(2, book_count=120)),
         "random": (_replay_at_once, spark, messy_books(1, book_count=120)),
         "growing and retried": (_replay_as_it_grows, spark, messy),
         "back and forth": (_replay_at_once, spark, _back_and_forth()),
     }
-    return side_by_side(
-        {name: partial(*plan, tmp_path_factory.mktemp("replay")) for name, plan in plans.items()}
-    )
+    runs = {name: partial(*plan, tmp_path_factory.mktemp("replay")) for name, plan in plans.items()}
+    return side_by_side(runs | {"sample": partial(replay_year_requests, spark, sample_dir)})
+
+
+def test_the_sample_queue(replays, sample_dir):
+    _, expected = _work_through(Books.read(sample_dir))
+    assert rows_of(replays["sample"].result(), "request_id", *Outcome._fields) == expected
 
 
 @pytest.mark.parametrize(
@@ -64,14 +82,7 @@ def replays(spark, spark_at_scale, messy, tmp_path_factory):
 )
 def test_outcomes_lines_and_flags_are_the_clerks(replays, queue):
     books, runs = replays[queue].result()
-    book_ids = {row.book_id for row in books.tables["settings"]}
-    clerks = {book_id: Clerk(books, book_id) for book_id in book_ids}
-    distinct = {request.request_id: request for request in books.tables["requests"]}
-    expected = Counter(
-        (request.request_id, *getattr(clerks[request.book_id], request.action)(request.year_id))
-        for request in sorted(distinct.values(), key=lambda row: (row.requested_at, row.request_id))
-        if request.action in ("close", "reopen")
-    )
+    clerks, expected = _work_through(books)
     outcomes = (rows_of(run.outcomes, "request_id", *Outcome._fields) for run in runs)
     assert sum(outcomes, Counter()) == expected
 
