@@ -1,9 +1,9 @@
 """The journal entries around each year end that look least like their book's usual postings.
 
-An entry is described by its main debit and credit account, its size, and two traits: whether it
-was entered long after its date, and whether it is faulty. Each book's own ledger says how common
-all of these are. The score adds up how unlikely the entry is in each respect, as negative log
-probabilities, so that the parts are comparable and the largest can be given as the reason.
+An entry has a pattern (its main debit and credit account, and whether it was made by hand), a
+size and a few traits. Each book's own ledger says how common all of these are. The score adds up
+how unlikely the entry is in each respect, as negative log probabilities, so that the parts are
+comparable and the largest can be given as the reason.
 """
 
 from __future__ import annotations
@@ -17,28 +17,33 @@ from cashward.functions.money import CREDIT_TOTAL, total
 from cashward.ledger import BOOK, SERIES, YEAR, Ledger
 from cashward.operators.accounts import with_accounts
 from cashward.operators.fiscal import within
-from cashward.plans.scratch import materialize, reusable
+from cashward.plans.scratch import materialize
 from cashward.plans.skew import lookup_join
 
-_PAIR = [*BOOK, "debit_account_id", "credit_account_id"]
-_LATE_AFTER_DAYS = 30
+_PATTERN = ["debit_account_id", "credit_account_id", "is_manual"]
 
-# A pair of accounts with few entries borrows its book's usual size, as if from this many entries.
+# Aggregates over an entry's lines. A trait adds to the score by how rare it is in the book.
+_TRAITS = {
+    "entered_late": "max(datediff(created_at, dist_date)) > 30",
+    "entered_at_night": "bool_or(hour(created_at) NOT BETWEEN 6 AND 21)",
+    "faulty": "bool_or(amount IS NULL OR is_known_account IS NULL) OR sum(amount) != 0",
+}
+
+# A pattern with few entries borrows its book's usual size, as if from this many entries.
 _PRIOR_ENTRIES = 3
 # Keeps a book whose entries are all of one size from making every other size infinitely unusual.
 _LEAST_VARIANCE = 0.05
 
-# The entry itself is left out of its pair's statistics, or a huge one would excuse itself.
-_OTHERS = f"(pair_entries - 1 + {_PRIOR_ENTRIES})"
-_USUAL_SIZE = f"(pair_sizes - size + {_PRIOR_ENTRIES} * book_size) / {_OTHERS}"
-_USUAL_SQUARE = f"(pair_squares - size * size + {_PRIOR_ENTRIES} * book_square) / {_OTHERS}"
+# The entry itself is left out of its pattern's statistics, or a huge one would excuse itself.
+_OTHERS = f"(entries - 1 + {_PRIOR_ENTRIES})"
+_USUAL_SIZE = f"(size_sum - size + {_PRIOR_ENTRIES} * size_mean) / {_OTHERS}"
+_USUAL_SQUARE = f"(square_sum - square + {_PRIOR_ENTRIES} * square_mean) / {_OTHERS}"
 _VARIANCE = f"greatest({_USUAL_SQUARE} - pow({_USUAL_SIZE}, 2), {_LEAST_VARIANCE}D)"
 
 _SURPRISES = {
-    "RARE_ACCOUNTS": "ln(commonest_pair / pair_entries)",
+    "RARE_ACCOUNTS": "ln(commonest_pattern / entries)",
     "UNUSUAL_AMOUNT": f"pow(size - {_USUAL_SIZE}, 2) / (2 * {_VARIANCE})",
-    "ENTERED_LATE": "if(is_late, -ln(late_share), 0)",
-    "FAULTY": "if(is_faulty, -ln(faulty_share), 0)",
+    **{trait.upper(): f"if({trait}, -ln({trait}_mean), 0)" for trait in _TRAITS},
 }
 
 
@@ -53,40 +58,30 @@ def unusual_journal_entries(
     around_year_end = ledger.years.selectExpr(
         *YEAR, f"end_date - {days_before} AS start_date", f"end_date + {days_after} AS end_date"
     )
-    candidates = reusable(within(entries, around_year_end, "entry_date", "sequence"))
-    parts = {reason.lower(): surprise for reason, surprise in _SURPRISES.items()}
-    largest = f"greatest({', '.join(parts)})"
-    reason = first_match({reason: f"{reason.lower()} = {largest}" for reason in _SURPRISES})
+    candidates = within(entries, around_year_end, "entry_date", "sequence")
+    parts = {reason: f"{reason.lower()}_score" for reason in _SURPRISES}
+    largest = f"greatest({', '.join(parts.values())})"
+    main_reason = first_match({reason: f"{part} = {largest}" for reason, part in parts.items()})
+    score = f"round({' + '.join(parts.values())}, 6)"
     rank = "row_number() OVER (PARTITION BY book_id, year_id ORDER BY score DESC, sequence)"
+    described = ("sequence", "entry_date", *_PATTERN, "amount", "income_effect")
     return (
-        lookup_join(candidates, _habits(entries), _PAIR, "sequence")
-        .selectExpr("*", *(f"{surprise} AS {name}" for name, surprise in parts.items()))
-        .selectExpr("*", f"round({' + '.join(parts)}, 6) AS score", f"{reason} AS reason")
-        .selectExpr("*", f"{rank} AS position")
+        lookup_join(candidates, _habits(entries), [*BOOK, *_PATTERN], "sequence", origin=entries)
+        .selectExpr("*", *(f"{_SURPRISES[reason]} AS {part}" for reason, part in parts.items()))
+        .selectExpr(*YEAR, *described, f"{score} AS score", f"{main_reason} AS reason")
+        .selectExpr(*YEAR, f"{rank} AS position", *described, "score", "reason")
         .where(f"position <= {count}")
-        .selectExpr(
-            *YEAR,
-            "position",
-            "sequence",
-            "entry_date",
-            "debit_account_id",
-            "credit_account_id",
-            "amount",
-            "income_effect",
-            "score",
-            "reason",
-        )
     )
 
 
 def _entries(ledger: Ledger) -> DataFrame:
-    """One row per ordinary series. Unknown accounts count as one, which bounds a book's pairs."""
+    """One row per ordinary series. Unknown accounts count as one, which bounds the patterns."""
     account = f"if(is_known_account, account_id, {UNSET_ACCOUNT})"
 
     def main_account(amount: str) -> str:
         # A fraction of a cent breaks ties between accounts. Plain numbers keep this aggregation,
         # which sees the whole ledger, hashed and compiled; a struct would force a sort.
-        return f"max_by({account}, nvl(double({amount}), 0) + hash({account}) * 1e-12)"
+        return f"max_by({account}, coalesce(double({amount}), 0) + hash({account}) * 1e-12)"
 
     return (
         with_accounts(ledger.gl_lines.where(f"NOT {IS_ADJUSTMENT}"), ledger.accounts, "left")
@@ -96,40 +91,24 @@ def _entries(ledger: Ledger) -> DataFrame:
                 entry_date="min(dist_date)",
                 debit_account_id=main_account("-amount"),
                 credit_account_id=main_account("amount"),
+                is_manual="bool_or(source <=> 'G/L')",
                 amount=f"greatest({CREDIT_TOTAL}, {total('-amount', 'amount < 0')})",
                 income_effect=total("amount", IS_INCOME_ACCOUNT),
-                is_late=f"(max(datediff(created_at, dist_date)) > {_LATE_AFTER_DAYS}) IS TRUE",
-                is_faulty="bool_or(amount IS NULL OR is_known_account IS NULL) OR sum(amount) != 0",
+                **{trait: f"({test}) IS TRUE" for trait, test in _TRAITS.items()},
             )
         )
-        .selectExpr("*", "log1p(amount) AS size")
+        .selectExpr("*", "log1p(amount) AS size", "size * size AS square")
     )
 
 
 def _habits(entries: DataFrame) -> DataFrame:
-    """How often, and for what sizes, each book posts to each pair of accounts and overall."""
-
-    def book_mean(pair_sum: str) -> str:
-        return f"sum({pair_sum}) OVER {by_book} / sum(pair_entries) OVER {by_book}"
-
-    by_book = "(PARTITION BY book_id)"
+    """Per book and pattern: its ``entries``, their ``<x>_sum`` and the book's ``<x>_mean``."""
+    measures = ["size", "square", *_TRAITS]
+    sums = {f"{measure}_sum": f"sum(double({measure}))" for measure in measures}
+    in_book = "OVER (PARTITION BY book_id)"
+    means = (f"sum({x}_sum) {in_book} / sum(entries) {in_book} AS {x}_mean" for x in measures)
     return (
-        entries.groupBy(*_PAIR)
-        .agg(
-            *named(
-                pair_entries="count(*)",
-                pair_sizes="sum(size)",
-                pair_squares="sum(size * size)",
-                pair_late="count_if(is_late)",
-                pair_faulty="count_if(is_faulty)",
-            )
-        )
-        .selectExpr(
-            "*",
-            f"max(pair_entries) OVER {by_book} AS commonest_pair",
-            f"{book_mean('pair_sizes')} AS book_size",
-            f"{book_mean('pair_squares')} AS book_square",
-            f"{book_mean('pair_late')} AS late_share",
-            f"{book_mean('pair_faulty')} AS faulty_share",
-        )
+        entries.groupBy(*BOOK, *_PATTERN)
+        .agg(*named(entries="count(*)", **sums))
+        .selectExpr("*", f"max(entries) {in_book} AS commonest_pattern", *means)
     )

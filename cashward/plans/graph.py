@@ -18,10 +18,10 @@ from cashward.plans.skew import lookup_join
 def connected_components(links: DataFrame, scope: list[str]) -> DataFrame:
     """Label each linked ``node`` with a ``component``, which is one of the nodes connected to it.
 
-    ``links`` has the ``scope`` columns and two different nodes, ``one`` and ``other``. Nodes of
-    different scopes are unrelated.
+    ``links`` is a stored frame of the ``scope`` columns and two different nodes, ``one`` and
+    ``other``. Nodes of different scopes are unrelated. Direction does not affect the result, but
+    the first pass lets ``one`` lead, so stars around that end collapse at once.
     """
-    links = materialize(links.distinct())
     passes = [_leaders(links, scope, seed=0)]
     while True:
         links = materialize(_contract(links, passes[-1], scope))
@@ -41,7 +41,8 @@ def connected_components(links: DataFrame, scope: list[str]) -> DataFrame:
 
 def _leaders(links: DataFrame, scope: list[str], seed: int) -> DataFrame:
     """Pick each node's leader by aggregation, so that a hub's links are combined where they lie."""
-    first_end = f"if(xxhash64(one, {seed}) < xxhash64(other, {seed}), one, other)"
+    one_leads = f"xxhash64(one, {seed}) < xxhash64(other, {seed})" if seed else "true"
+    first_end = f"if({one_leads}, one, other)"
     return reusable(
         links.selectExpr(*scope, f"{first_end} AS candidate", "explode(array(one, other)) AS node")
         .groupBy(*scope, "node")

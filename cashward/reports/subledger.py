@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from cashward.functions.documents import IS_BILL, IS_CREDIT, OPEN_BALANCE
 from cashward.functions.expressions import date_literal, named
 from cashward.functions.money import money, total
-from cashward.ledger import ITEM, SIDE
+from cashward.ledger import SIDE
 from cashward.operators.applications import in_effect, with_item
 from cashward.plans.graph import connected_components
 from cashward.plans.running import previous, running_sum, with_running
-from cashward.plans.scratch import reusable
+from cashward.plans.scratch import materialize, reusable
 from cashward.plans.skew import lookup_join
 
 _PARTY = [*SIDE, "party_id"]
@@ -94,22 +94,31 @@ def settlement_clusters(items: DataFrame, applications: DataFrame) -> DataFrame:
     between_items = in_effect(applications).where("source_item_id != target_item_id")
     for role in ("source", "target"):
         between_items = with_item(between_items, items, role, "inner", origin=applications)
-    links = between_items.selectExpr(*SIDE, "source_item_id AS one", "target_item_id AS other")
+    links = materialize(
+        between_items.selectExpr(
+            *SIDE,
+            "source_item_id AS one",
+            "source_item_dist_date AS one_date",
+            "target_item_id AS other",
+            "target_item_dist_date AS other_date",
+        ).distinct()
+    )
+    ends = links.selectExpr(*SIDE, "stack(2, one, one_date, other, other_date) AS (node, day)")
     members = reusable(
         connected_components(links, SIDE)
+        .join(ends.dropDuplicates([*SIDE, "node"]), [*SIDE, "node"])
         .withColumnRenamed("node", "item_id")
-        .join(items.selectExpr(*ITEM, "dist_date"), ITEM)
     )
     cluster = [*SIDE, "component"]
     clusters = members.groupBy(*cluster).agg(
         *named(
             cluster_id="min(item_id)",
             cluster_size="count(*)",
-            first_date="min(dist_date)",
-            last_date="max(dist_date)",
+            first_date="min(day)",
+            last_date="max(day)",
         )
     )
-    return lookup_join(members, clusters, cluster, "item_id").drop("component", "dist_date")
+    return lookup_join(members, clusters, cluster, "item_id").drop("component", "day")
 
 
 def approx_days_to_settle(items: DataFrame, applications: DataFrame) -> DataFrame:

@@ -49,13 +49,13 @@ class RunTable:
         self._schema: StructType | None = None
 
     def parts(self) -> list[Part]:
-        """The complete parts, oldest first."""
-        parts = []
+        """The complete parts, oldest first. Should two attempts of a run complete, one counts."""
+        parts: dict[str, Part] = {}
         for marker in files.matching(self.spark, f"{self.path}/*/_SUCCESS"):
             folder = marker.rpartition("/")[0]
             version, _attempt, run_id = folder.rpartition("/")[2].split("-", 2)
-            parts.append(Part(int(version), run_id, folder))
-        return parts
+            parts.setdefault(run_id, Part(int(version), run_id, folder))
+        return list(parts.values())
 
     def read(self, parts: Sequence[Part] | None = None) -> DataFrame | None:
         """The rows of some parts, by default all that are complete now; None if there is none."""

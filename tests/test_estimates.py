@@ -113,9 +113,9 @@ def test_models_cope_without_any_history(fitted, query):
 def test_planted_entries_rank_first_for_the_right_reason(spark, tmp_path):
     books, random = example_books(1), Random(3)
 
-    def post(sequence, day, debit=AR, credit=REVENUE, amount=None, days_late=0, gap=0):
+    def post(sequence, day, debit=AR, credit=REVENUE, amount=None, days_late=0, hour=9, gap=0):
         amount = amount or random.randint(50, 200)
-        entered = f"{day + timedelta(days=days_late)} 09:00"
+        entered = f"{day + timedelta(days=days_late)} {hour:02d}:00"
         for account_id, signed in ((debit, -amount), (credit, amount + gap)):
             line = {"book_id": 1, "line_id": len(books.tables["gl_lines"]), "sequence": sequence}
             dates = {"dist_date": day, "created_at": entered}
@@ -127,15 +127,17 @@ def test_planted_entries_rank_first_for_the_right_reason(spark, tmp_path):
     post(1002, date(2018, 12, 31), debit=AP, credit=EXPENSE)
     post(1003, date(2018, 12, 29), days_late=200)
     post(1004, date(2019, 1, 2), gap=1)
-    post(1005, date(2018, 6, 1), debit=EXPENSE, credit=AP)
+    post(1005, date(2018, 12, 28), hour=3)
+    post(1006, date(2018, 6, 1), debit=EXPENSE, credit=AP)
 
     ranked = commands()["unusual_journal_entries"](spark, books.write(tmp_path))
-    top = ranked.where(f"year_id = {Y2018} AND position <= 4")
+    top = ranked.where(f"year_id = {Y2018} AND position <= 5")
     assert dict(top.select("sequence", "reason").collect()) == {
         1001: "UNUSUAL_AMOUNT",
         1002: "RARE_ACCOUNTS",
         1003: "ENTERED_LATE",
         1004: "FAULTY",
+        1005: "ENTERED_AT_NIGHT",
     }
 
 

@@ -107,7 +107,7 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     links += [("hub", chain[0], leaf) for leaf in chain[1:1000]] * 2
     links += [("hub", chain[-1], chain[-2])]
     frame = spark.createDataFrame(links, "graph string, one long, other long")
-    labels = connected_components(frame, ["graph"])
+    labels = connected_components(materialize(frame), ["graph"])
     assert sorted(rows_of(labels, "graph", "component").values()) == [2, 1000, 2000]
 
 

@@ -169,6 +169,13 @@ def test_a_part_without_its_marker_is_invisible_and_written_anew(spark, output):
     assert sorted(rows_of(RunTable(spark, output).read())) == [(0, 1), (1, 1), (5, 2)]
 
 
+def test_an_attempt_that_completes_after_its_retry_adds_nothing(spark, output):
+    table = RunTable(spark, output)
+    table.append_once("monday", lambda: spark.range(2))
+    table.read().write.parquet(f"{output}/0000000001-straggler-monday")
+    assert table.read().count() == 2
+
+
 @pytest.mark.parametrize("run_id", ["", "../up", "a/b", "_hidden", "a*"])
 def test_run_ids_must_be_safe_in_a_path(spark, output, run_id):
     with pytest.raises(ValueError, match="run id"):
