@@ -106,7 +106,7 @@ def near_miss_receipt_memos(items: DataFrame, receipts: DataFrame) -> DataFrame:
         loose_name(RECEIPT_NOTE),
     )
     candidates = reusable(sieve(not_void, memos, name).distinct())
-    return memos.join(candidates, name).selectExpr(
+    return lookup_join(candidates, memos, name, "receipt_id").selectExpr(
         *BOOK,
         "item_id",
         "receipt_id",

@@ -24,7 +24,7 @@ def connected_components(links: DataFrame, scope: list[str]) -> DataFrame:
     """
     passes = [_leaders(links, scope, seed=0)]
     while True:
-        links = materialize(_contract(links, passes[-1], scope))
+        links = materialize(_merge_ends(links, passes[-1], scope))
         if links.isEmpty():
             break
         passes.append(_leaders(links, scope, seed=len(passes)))
@@ -50,7 +50,7 @@ def _leaders(links: DataFrame, scope: list[str], seed: int) -> DataFrame:
     )
 
 
-def _contract(links: DataFrame, leaders: DataFrame, scope: list[str]) -> DataFrame:
+def _merge_ends(links: DataFrame, leaders: DataFrame, scope: list[str]) -> DataFrame:
     """Replace both ends by their leaders, and keep the links that still join different nodes."""
     led = links
     for end, far_end in (("one", "other"), ("other", "one")):

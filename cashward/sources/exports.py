@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
+from contextlib import suppress
 from functools import lru_cache
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cashward.functions.documents import SIDES
@@ -17,6 +19,9 @@ from cashward.sources.text import read_text_strictly
 # Bounds the work of one micro-batch. Later batches take the rest of a backlog.
 DEFAULT_BYTES_PER_BATCH = 64 * 1024**3
 
+# By default, Spark ignores a file whose timestamp is a week older than the newest one's.
+_ANY_AGE = "36500d"
+
 
 def open_export(
     spark: SparkSession, folder: str, file_format: str = "parquet", sides: Collection[str] = SIDES
@@ -63,12 +68,14 @@ def stream_export(
 
     def read(layout: Layout) -> DataFrame:
         path = export_path(folder, layout, "parquet")
+        # A folder in which nothing has landed yet has no schema to check.
+        with suppress(AnalysisException):
+            _check_files(spark, path, files.modified_at(spark, path), layout, "parquet")
         if files.is_file(spark, path):
             # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
             path = f"{folder}/{{{layout.name}}}.parquet"
-        return spark.readStream.load(
-            path, "parquet", layout.schema, maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d"
-        )
+        options = {"maxBytesPerTrigger": bytes_per_batch, "maxFileAge": _ANY_AGE}
+        return spark.readStream.load(path, "parquet", layout.schema, **options)
 
     return stack_sides(table, read, sides)
 

@@ -17,6 +17,8 @@ def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # One test loses all shuffle output ten times in a row.
+        "spark.stage.maxConsecutiveAttempts": "20",
         # Tests run many tiny jobs, which the quick compiler serves better than the optimising one.
         "spark.driver.extraJavaOptions": (
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from cashward import import_text, load_ledger, open_export, open_loaded, open_tables
+from cashward import import_text, load_ledger, open_export, open_loaded, open_tables, stream_export
 from cashward.operators.fiscal import cash_years
 from cashward.sources.exports import export_path
 from cashward.sources.run_table import RunTable
@@ -134,6 +134,8 @@ def test_a_missing_or_mistyped_column_stops_the_load(spark, tmp_path, output):
     with pytest.raises(SchemaError, match=faults):
         load_ledger(open_export(spark, folder), output)
     assert not Path(output).exists()
+    with pytest.raises(SchemaError, match=faults):
+        stream_export(spark, folder, "items")
     with pytest.raises(SchemaError, match="metric is missing"):
         open_export(spark, output).table("settings")
 
