@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from cashward.functions.documents import IS_INCOME_ACCOUNT
 from cashward.functions.expressions import named
 from cashward.functions.money import CREDIT_TOTAL, or_zero, total
+from cashward.jobs.focus import focus
 from cashward.jobs.posting import append_lines, require_sound
 from cashward.ledger import SERIES, YEAR, Ledger
 from cashward.operators.accounts import with_accounts
@@ -135,7 +136,7 @@ def carry_out_queue(
     def decide() -> DataFrame:
         done = table.read()
         new = requests if done is None else reusable(requests.join(done, once_per, "left_anti"))
-        return decide_requests(store.ledger().around(new), new)
+        return decide_requests(focus(store.ledger(), new), new)
 
     def build_lines() -> DataFrame:
         from_ledger = _mirrored_lines(store, decisions.where("entry IS NULL"))
@@ -211,7 +212,7 @@ def _decide(
     """Store the run's decisions with their sequences. A resumed run reads them back instead."""
 
     def build() -> DataFrame:
-        current = store.ledger().around(targets)
+        current = focus(store.ledger(), targets)
         return assign_series(decide(current, targets), current.gl_lines, POSTS)
 
     return store.decisions(job).append_once(run, build)
@@ -223,7 +224,7 @@ def _post_entries(store: LedgerStore, run: str, decisions: DataFrame, notes: boo
         if not notes:
             return lines
         years = decisions.where(POSTS).selectExpr(*YEAR, "start_date", "end_date")
-        ledger = store.base.around(years)
+        ledger = focus(store.base, years)
         details = detail_lines(ledger.items, ledger.applications, years)
         return with_details(lines, whole_notes(details))
 
@@ -236,7 +237,7 @@ def _post_reversals(store: LedgerStore, run: str, decisions: DataFrame) -> DataF
 
 def _mirrored_lines(store: LedgerStore, decisions: DataFrame) -> DataFrame:
     reversals = decisions.where("status = 'REVERSED'")
-    return reusable(reversal_lines(reversals, store.ledger().around(reversals).gl_lines))
+    return reusable(reversal_lines(reversals, focus(store.ledger(), reversals).gl_lines))
 
 
 def _store_flags(store: LedgerStore, run: str, decisions: DataFrame) -> None:

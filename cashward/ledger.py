@@ -9,8 +9,6 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cashward.plans.sizing import is_small
-
 # Ids repeat across books, so every key starts with the book.
 BOOK = ["book_id"]
 YEAR = ["book_id", "year_id"]
@@ -22,9 +20,6 @@ ITEM = ["book_id", "side", "item_id"]
 # than the clock so that a rerun over the same export gives the same answer.
 DEFAULT_AS_OF = date(2025, 6, 30)
 
-# A longer list of ids would bloat every plan, and hardly let a scan skip a file.
-_MAX_LISTED_BOOKS = 1000
-
 
 def _table(name: str, description: str) -> property:
     return property(lambda ledger: ledger.table(name), doc=description)
@@ -76,15 +71,3 @@ class Ledger:
             return table.where(wanted) if "book_id" in table.columns else table
 
         return Ledger(self.spark, narrowed, self.stores)
-
-    def around(self, targets: DataFrame | None) -> Ledger:
-        """A ledger that holds at least the books of ``targets``, and only those if they are few.
-
-        Books never affect each other, so a job on a few of them can skip the files of the rest.
-        """
-        if targets is None or is_small(self.gl_lines):
-            return self
-        books = targets.select(*BOOK).distinct().take(_MAX_LISTED_BOOKS + 1)
-        if len(books) > _MAX_LISTED_BOOKS:
-            return self
-        return self.for_books(row.book_id for row in books)

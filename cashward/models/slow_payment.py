@@ -65,14 +65,14 @@ def _with_track_records(invoices: DataFrame) -> DataFrame:
         "coalesce(party_id, item_id) AS payer",
         "stack(2, dist_date, false, known_on, true) AS (day, is_outcome)",
     )
-    order = ["day", "is_outcome", "item_id"]
-    by_party = with_running(timeline, [*SIDE, "is_anonymous", "payer"], order, **_record("party"))
-    by_book = with_running(reusable(by_party), SIDE, order, **_record("book"))
+    party, order = [*SIDE, "is_anonymous", "payer"], ["day", "is_outcome", "item_id"]
+    by_book = with_running(timeline, SIDE, order, **_record("book"))
+    by_party = with_running(reusable(by_book), party, order, **_record("party"))
     means = []
     for habit in _HABITS:
         means.append(_drawn_mean("book", habit, towards="0.5D", weight=_BOOK_PRIOR))
         means.append(_drawn_mean("party", habit, f"book_{habit}_mean", weight=_PARTY_PRIOR))
-    return by_book.where("NOT is_outcome").selectExpr(*invoices.columns, *means)
+    return by_party.where("NOT is_outcome").selectExpr(*invoices.columns, *means)
 
 
 def _record(whose: str) -> dict[str, RunningColumn]:

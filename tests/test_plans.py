@@ -13,6 +13,7 @@ import pytest
 
 from cashward import open_export
 from cashward.cli import commands
+from cashward.jobs.focus import focus
 from cashward.operators.applications import with_item
 from cashward.plans.graph import connected_components
 from cashward.plans.running import group_sum, previous, running_sum, with_running
@@ -21,6 +22,7 @@ from cashward.plans.sieve import sieve
 from cashward.plans.sizing import fits_broadcast
 from cashward.plans.skew import lookup_join
 from tests.support.compare import rows_of
+from tests.support.example import Y2018, example_books
 
 ROWS = 6000
 
@@ -154,8 +156,16 @@ def test_an_open_balance_scans_one_side_with_its_filter_and_without_notes(spark,
     assert "apopen" not in plan
 
 
-def test_a_few_target_books_reach_the_scans_and_many_do_not(spark_at_scale, messy_dir, capsys):
+def test_the_books_and_dates_of_few_targets_reach_the_scans(spark_at_scale, tmp_path, capsys):
+    ledger = open_export(spark_at_scale, example_books(2, 3).write(tmp_path))
+    focused = focus(ledger, ledger.years.where(f"book_id = 3 AND year_id = {Y2018}"))
+    plan = _plan(focused.applications, capsys, "formatted")
+    assert plan.count("EqualTo(book_id,3)") == 2
+    assert "GreaterThanOrEqual(arapply_distdate,2018-01-01)" in plan
+    assert "LessThanOrEqual(apapply_postdate,2018-12-31)" in plan
+
+
+def test_many_target_books_are_not_listed(spark_at_scale, messy_dir):
     ledger = open_export(spark_at_scale, messy_dir)
-    items = ledger.around(ledger.years.where("book_id = 3")).items
-    assert _plan(items, capsys, "formatted").count("EqualTo(book_id,3)") == 2
-    assert ledger.around(spark_at_scale.range(5000).toDF("book_id")) is ledger
+    targets = spark_at_scale.range(5000).selectExpr("id AS book_id", "1 AS year_id")
+    assert focus(ledger, targets).items is ledger.items
