@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from math import log
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
@@ -56,11 +55,21 @@ def fit_probability(examples: DataFrame, features: list[str], label: str) -> str
 
 
 def area_under_roc(scored: DataFrame, outcome: str) -> float | None:
-    """How well ``probability`` ranks the rows whose true-or-false ``outcome`` is known."""
-    known = scored.selectExpr("probability", f"double({outcome}) AS label").dropna()
-    if not known.agg(*named(has_both="min(label) < max(label)")).first().has_both:
-        return None
-    return BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(known)
+    """How often a row whose ``outcome`` is true has a higher ``probability`` than a false one.
+
+    Probabilities are compared to three decimals, so about a thousand counts replace a sort.
+    """
+    levels = (
+        scored.selectExpr("int(probability * 1000) AS level", f"{outcome} AS outcome")
+        .groupBy("level")
+        .agg(*named(trues="count_if(outcome)", falses="count_if(NOT outcome)"))
+    )
+    wins = all_trues = all_falses = 0
+    for _, trues, falses in sorted(levels.collect()):
+        wins += trues * (all_falses + falses / 2)
+        all_trues += trues
+        all_falses += falses
+    return wins / (all_trues * all_falses) if all_trues and all_falses else None
 
 
 def _sigmoid(terms: list[str]) -> str:
