@@ -8,7 +8,7 @@ from cashward.functions import entry_numbers as numbers
 from cashward.functions.documents import IS_INCOME_ACCOUNT, UNSET_ACCOUNT
 from cashward.functions.expressions import first_match, named
 from cashward.functions.money import total
-from cashward.ledger import BOOK, YEAR, Ledger
+from cashward.ledger import BOOK, SERIES, YEAR, Ledger
 from cashward.operators.accounts import with_accounts
 from cashward.operators.components import COMPONENT_TOTALS, year_amounts
 from cashward.operators.fiscal import cash_years, within
@@ -17,7 +17,8 @@ from cashward.operators.numbering import COUNTER, active_adjustment
 from cashward.operators.policy import stored_policy
 from cashward.operators.series import lines_of
 from cashward.plans.frames import stack
-from cashward.plans.scratch import materialize
+from cashward.plans.scratch import materialize, reusable
+from cashward.plans.sieve import sieve
 
 _NUMBER = [*BOOK, "doc_number"]
 
@@ -102,8 +103,18 @@ def late_postings(ledger: Ledger) -> DataFrame:
         .groupBy(*YEAR, "start_date", "end_date", "doc_number")
         .agg(*named(adjusted_at="max(created_at)"))
     )
-    ordinary = ledger.gl_lines.where(f"NOT {numbers.IS_ADJUSTMENT}").drop("doc_number")
-    in_year = within(ordinary, adjusted_years, "dist_date", "line_id")
+    ordinary = ledger.gl_lines.where(f"NOT {numbers.IS_ADJUSTMENT}").selectExpr(
+        *SERIES, "line_id", "account_id", "amount", "dist_date", "created_at"
+    )
+    # Only a backdated line can be late for a year that was adjusted after its end. The other
+    # lines, which are most, need meet only the rare years that were adjusted early.
+    is_backdated = "date(created_at) > dist_date"
+    early = adjusted_years.where("date(adjusted_at) <= end_date")
+    timely = reusable(sieve(ordinary.where(f"NOT {is_backdated}"), early, BOOK))
+    in_year = stack(
+        within(ordinary.where(is_backdated), adjusted_years, "dist_date", "line_id"),
+        within(timely, early, "dist_date", "line_id"),
+    )
     return (
         with_accounts(in_year.where("created_at > adjusted_at"), ledger.accounts, "left")
         .groupBy(*YEAR, "doc_number")

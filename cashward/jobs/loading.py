@@ -22,8 +22,9 @@ from cashward.sources.text import FAULT_COLUMNS, parse_text
 
 _log = logging.getLogger(__name__)
 
-# The tables that adjusting and closing need.
+# What adjusting and closing need; and that with the chart of accounts, which reports also need.
 CLOSING_TABLES = ("settings", "years", "periods", "items", "applications", "receipts", "gl_lines")
+BOOK_TABLES = (*CLOSING_TABLES, "accounts")
 
 _REPEATING_TABLES = ("receipts", "staged_lines", "requests")
 
@@ -44,7 +45,7 @@ class TextImport:
     rejects: DataFrame
 
 
-def load_ledger(ledger: Ledger, folder: str, tables: Sequence[str] = CLOSING_TABLES) -> Ledger:
+def load_ledger(ledger: Ledger, folder: str, tables: Sequence[str] = BOOK_TABLES) -> Ledger:
     """Write a ledger's tables to ``folder`` and open them there.
 
     Rows that were exported twice are stored once; nothing else is dropped or repaired. A folder

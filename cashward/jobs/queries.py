@@ -26,8 +26,8 @@ _POSTED = ("line_count", "credit_total", "closed_after")
 
 def read_ledger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the export into a typed ledger folder, and give control totals of what was stored."""
-    loaded = loading.load_ledger(open_export(spark, data_dir), output_folder(spark, output))
-    return loading.control_totals(loaded)
+    ledger, folder = open_export(spark, data_dir), output_folder(spark, output)
+    return loading.control_totals(loading.load_ledger(ledger, folder, loading.CLOSING_TABLES))
 
 
 def install_settings(

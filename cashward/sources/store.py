@@ -11,6 +11,7 @@ Posting an entry therefore costs as much as the entry, however large the general
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -26,11 +27,11 @@ _SETTING = ["book_id", "name"]
 
 
 class UnfinishedRunError(RuntimeError):
-    """Another run stopped halfway and has to be completed first."""
+    """Another run is under way or stopped halfway, and has to be completed first."""
 
 
 class LedgerStore:
-    """The changes to ``base`` that are kept in ``path``. One job may write to it at a time."""
+    """The changes to ``base`` that are kept in ``path``."""
 
     def __init__(self, base: Ledger, path: str):
         self.path = path.rstrip("/")
@@ -52,7 +53,7 @@ class LedgerStore:
 
     def finished_decisions(self, job: str) -> DataFrame | None:
         """The decisions of a job that have been carried out in full; None if there are none."""
-        table, finished = self.decisions(job), self._runs("finished")
+        table, finished = self.decisions(job), self._marked("finished")
         return table.read([part for part in table.parts() if part.run_id in finished])
 
     def ledger(self) -> Ledger:
@@ -68,15 +69,32 @@ class LedgerStore:
         """
         check_run_id(run_id)
         name = f"{job}.{run_id}"
-        waiting = self._runs("started") - self._runs("finished") - {name}
-        if waiting:
-            raise UnfinishedRunError(f"Submit {min(waiting)} again before starting {name}.")
-        files.touch(self.spark, f"{self.path}/runs/started/{name}")
+        if name not in self._marked("finished"):
+            self._start(name)
         with scratch_scope():
             yield name
-        files.touch(self.spark, f"{self.path}/runs/finished/{name}")
-
-    def _runs(self, state: str) -> set[str]:
+        self._mark("finished", name)
+
+    def _start(self, name: str) -> None:
+        attempt = f"{name}@{uuid.uuid4().hex[:12]}"
+        others = self._unfinished() - {name}
+        if not others:
+            self._mark("started", attempt)
+            # Looking again once the marker is down catches a run that started in the meantime.
+            others = self._unfinished() - {name}
+            if others:
+                self._mark("withdrawn", attempt)
+        if others:
+            raise UnfinishedRunError(f"Wait for {min(others)}, or submit it again if it stopped.")
+
+    def _unfinished(self) -> set[str]:
+        attempts = self._marked("started") - self._marked("withdrawn")
+        return {attempt.partition("@")[0] for attempt in attempts} - self._marked("finished")
+
+    def _mark(self, state: str, name: str) -> None:
+        files.touch(self.spark, f"{self.path}/runs/{state}/{name}")
+
+    def _marked(self, state: str) -> set[str]:
         markers = files.matching(self.spark, f"{self.path}/runs/{state}/*")
         return {marker.rpartition("/")[2] for marker in markers}
 

@@ -12,13 +12,16 @@ from pyspark.errors import PySparkException
 from cashward import (
     LedgerStore,
     close_years,
+    load_ledger,
     open_export,
+    open_loaded,
     reclose_years,
     reopen_years,
     reverse_adjustments,
 )
 from cashward.jobs import closing
 from cashward.jobs.posting import UnsoundSeriesError
+from cashward.sources import files
 from cashward.sources.run_table import RunTable
 from cashward.sources.store import UnfinishedRunError
 from tests.support.compare import rows_of
@@ -80,6 +83,16 @@ def test_a_second_reversal_posts_nothing(spark, tmp_path, output):
     assert [net for _, net in nets.collect()] == [0, 0]
 
 
+def test_a_store_can_be_folded_into_a_new_starting_point(spark, tmp_path, output):
+    books = example_books(1)
+    add_series(books, 1, 7, FIRST)
+    run = reverse_adjustments(open_export(spark, books.write(tmp_path)), None, output, "a")
+    load_ledger(run.ledger, str(tmp_path / "folded"))
+    folded = open_loaded(spark, str(tmp_path / "folded"))
+    assert _series(folded) == {(1, 7, FIRST): 2, (1, 8, FIRST): 2}
+    assert reverse_adjustments(folded, None, str(tmp_path / "next"), "b").lines.isEmpty()
+
+
 def test_a_close_that_crashes_at_every_step_ends_like_one_that_did_not(
     ledger, target, output, monkeypatch
 ):
@@ -112,6 +125,21 @@ def test_a_close_that_crashes_at_every_step_ends_like_one_that_did_not(
     assert rows_of(repeated.outcomes, "status", "line_count") == Counter([("CREATED", 8)])
 
 
+def test_a_run_that_loses_a_race_to_start_steps_aside(spark, ledger, output, monkeypatch):
+    store, touch = LedgerStore(ledger, output), files.touch
+
+    def let_a_rival_in_first(_spark, path):
+        touch(spark, f"{output}/runs/started/close.rival@1")
+        return touch(spark, path)
+
+    with monkeypatch.context() as patch, pytest.raises(UnfinishedRunError, match="close.rival"):
+        patch.setattr(files, "touch", let_a_rival_in_first)
+        with store.run("close", "late"):
+            pytest.fail("both runs started")
+    with store.run("close", "rival") as name:
+        assert name == "close.rival"
+
+
 def test_an_entry_that_does_not_balance_is_never_written(ledger, target, output, monkeypatch):
     entry_lines = closing.entry_lines
     monkeypatch.setattr(closing, "entry_lines", lambda rows: entry_lines(rows).where("line_no > 1"))
