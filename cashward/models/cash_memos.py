@@ -72,9 +72,9 @@ def _memos_with_clues(ledger: Ledger) -> DataFrame:
 
 
 def _with_clue_rows(rows: DataFrame) -> DataFrame:
-    """Repeat each row for every way to agree, with the values to agree on as text."""
+    """Repeat each row for every way to agree, with a hash of the values to agree on."""
     ways = ", ".join(
-        f"struct('{clue}' AS clue, string(struct({fields})) AS agreed)"
+        f"struct('{clue}' AS clue, xxhash64({fields}) AS agreed)"
         for clue, agreements in _CLUES.items()
         for fields in agreements
     )

@@ -17,6 +17,9 @@ _APPLIED_TO = " applied to "
 # A page covers this many consecutive record ids, so it never has more lines than that.
 _PAGE_BITS = 12
 
+# Just under the 2 GiB that one Spark row can hold.
+MAX_NOTE_BYTES = 2_000_000_000
+
 _DETAIL_PATTERN = (
     r"(?s)^(.*?) / ([0-9]{4}-[0-9]{2}-[0-9]{2})"
     r" / (-?[0-9]{1,3}(?:,[0-9]{3}){0,4}\.[0-9]{2})"
@@ -82,12 +85,19 @@ def note_pages(lines: DataFrame) -> DataFrame:
 def whole_notes(lines: DataFrame) -> DataFrame:
     """Each component's complete text as one value, ``details``; null if every line is null.
 
-    Only finished pages are brought together. Spark fails on a value beyond 2 GB, which is tens
-    of millions of documents in one year of one book; use ``note_pages`` for such a book.
+    Only finished pages are brought together. A text that no value could hold, which takes tens of
+    millions of documents in one year, fails the job by name before it exhausts an executor.
     """
+    size = f"sum(octet_length(text)) OVER (PARTITION BY {', '.join(COMPONENT)})"
+    complaint = (
+        "format_string('The %s note of book %d, year %d is too long for one value; use its pages.',"
+        " component, book_id, year_id)"
+    )
     details = f"concat('{_HEADING}', listagg(text) WITHIN GROUP (ORDER BY page))"
     return (
         note_pages(lines)
+        .selectExpr("*", f"{size} AS size")
+        .where(f"if(size > {MAX_NOTE_BYTES}, raise_error({complaint}), true)")
         .groupBy(*COMPONENT)
         .agg(*named(details=details, line_count="sum(line_count)"))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cashward.functions.documents import SIDES
 from cashward.ledger import Ledger
-from cashward.plans.frames import stack
+from cashward.plans.frames import conform, stack
 from cashward.sources import files
 from cashward.sources.schemas import Layout, SchemaError, layouts_of
 from cashward.sources.text import read_text_strictly
@@ -52,7 +52,7 @@ def open_tables(spark: SparkSession, read_table: Callable[[str], DataFrame]) ->
     def read(layout: Layout) -> DataFrame:
         export = read_table(layout.name)
         layout.check(export.schema)
-        return export
+        return conform(export, layout.sql_types)
 
     return Ledger(spark, lambda table: stack_sides(table, read))
 

@@ -10,6 +10,7 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     DecimalType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -25,6 +26,10 @@ FLAG = BooleanType()
 MONEY = DecimalType(18, 2)
 TIME = TimestampNTZType()
 
+# Found types that lose nothing when read as declared. Ids in the names of partition folders look
+# like 32-bit integers, and writers disagree on whether to mark a timestamp as UTC.
+_READS_AS = {IntegerType(): ID, TimestampType(): TIME}
+
 
 class SchemaError(ValueError):
     """An exported table is missing, lacks a column or stores one in another type."""
@@ -49,13 +54,14 @@ class Layout:
         """The export's columns under their exported names."""
         return StructType([StructField(exported, kind) for exported, _, kind in self.columns])
 
+    @property
+    def sql_types(self) -> dict[str, str]:
+        """The SQL type of each column, by exported name."""
+        return {exported: kind.simpleString() for exported, _, kind in self.columns}
+
     def check(self, found: StructType) -> None:
         """Name every declared column that ``found`` lacks or mistypes. Extra columns are fine."""
-        # Writers disagree on whether to mark a timestamp as UTC; either kind holds the same clock.
-        types = {
-            field.name.lower(): TIME if field.dataType == TimestampType() else field.dataType
-            for field in found
-        }
+        types = {f.name.lower(): _READS_AS.get(f.dataType, f.dataType) for f in found}
         faults = []
         for exported, _, kind in self.columns:
             if exported not in types:

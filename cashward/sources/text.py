@@ -63,7 +63,7 @@ def parse_text(spark: SparkSession, path: str, layout: Layout, file_format: str)
             "nullValue": uuid.uuid4().hex,
         }
     schema = StructType([*fields, StructField("unparsed", TEXT)])
-    declared = {field.name: field.dataType.simpleString() for field in layout.schema}
+    declared = layout.sql_types
     return (
         spark.read.load(path, file_format, schema, dateFormat="yyyy-MM-dd", **options)
         .selectExpr("*", f"{_fault(layout)} AS fault", "_metadata.file_path AS file")

@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame
 from cashward.functions.entry_numbers import IS_ADJUSTMENT
 from cashward.functions.expressions import named
 from cashward.functions.money import CREDIT_TOTAL
+from cashward.ledger import ITEM
+from cashward.operators.applications import claims
 from cashward.operators.components import component_totals, open_items, settlements
 from cashward.operators.fiscal import within
+from cashward.plans.sieve import sieve
 from cashward.streaming.job import StreamJob
 from cashward.streaming.upserts import UpsertTable
 
@@ -38,7 +41,9 @@ def track_settlements(
     """Keep each year's settled amounts current as the stream ``applications`` brings payments."""
 
     def summarize(batch: DataFrame) -> DataFrame:
-        return component_totals(settlements(batch, items, years), application_count="count(*)")
+        # A batch names few of the items, so the rest are not shuffled to meet it.
+        settled = settlements(batch, sieve(items, claims(batch), ITEM), years)
+        return component_totals(settled, application_count="count(*)")
 
     values = {"amount": "DECIMAL(38, 2)", "application_count": "BIGINT"}
     return _keep_sums(applications, summarize, f"{output}/settlements", _COMPONENT, values)

@@ -49,7 +49,8 @@ def _closed(ledger):
 
 
 def test_closing_again_reverses_and_replaces_the_entry(ledger, target, output):
-    closed = close_years(ledger, target.union(target), output, "january")
+    closed = close_years(ledger, target.union(target), output, "january", notes=True)
+    assert rows_of(closed.lines, "contains(notes, 'Document Details:')") == {(True,): 8}
     assert _closed(closed.ledger) == {(1, Y2018)}
 
     # Passing the stored ledger back in must not count its lines twice.

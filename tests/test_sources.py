@@ -148,6 +148,17 @@ def test_tables_of_any_source_may_have_extra_columns(spark, messy_dir):
     assert rows_of(open_tables(spark, read).items) == rows_of(open_export(spark, messy_dir).items)
 
 
+def test_an_export_may_be_partitioned_by_book(spark, messy_dir, tmp_path):
+    years = spark.read.parquet(f"{messy_dir}/yearperiod.parquet").where("book_id < 3")
+    years.write.partitionBy("book_id").parquet(str(tmp_path / "yearperiod.parquet"))
+    expected = open_export(spark, messy_dir).for_books(range(3)).years
+    from_files = open_export(spark, str(tmp_path))
+    from_tables = open_tables(spark, lambda name: spark.read.parquet(f"{tmp_path}/{name}.parquet"))
+    for ledger in (from_files, from_tables):
+        assert ledger.years.dtypes == expected.dtypes
+        assert rows_of(ledger.years) == rows_of(expected)
+
+
 def test_a_loaded_ledger_holds_each_row_once_and_can_be_queried(spark, messy_dir, output):
     ledger = open_export(spark, messy_dir)
     load_ledger(ledger, output)
