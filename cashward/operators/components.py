@@ -3,7 +3,7 @@
 ``AR_OPEN`` and ``AP_OPEN`` are revenue and expense booked in the year and still unpaid, which
 come out. ``AR_SETTLED`` and ``AP_SETTLED`` were booked earlier and paid in the year, and go in.
 
-Every function takes ``spans``: fiscal years, or periods for interim figures (see ``within``).
+``spans`` are fiscal years, or periods for interim figures (see ``within``).
 """
 
 from __future__ import annotations

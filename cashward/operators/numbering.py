@@ -81,7 +81,8 @@ def ledger_ends(gl_lines: DataFrame) -> DataFrame:
 def assign_series(years: DataFrame, gl_lines: DataFrame, posts: str = "true") -> DataFrame:
     """Give a new ``sequence`` to each year that meets the condition ``posts``.
 
-    A book's new sequences follow its highest one without gaps, in the order of the year ids.
+    A book's new sequences follow its highest one without gaps, in the order of the year ids. The
+    window holds one row per year, so it stays small for the largest book.
     """
     place = f"count_if({posts}) OVER (PARTITION BY book_id ORDER BY year_id)"
     return years.join(ledger_ends(gl_lines), BOOK, "left").selectExpr(

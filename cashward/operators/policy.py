@@ -122,7 +122,7 @@ def year_policies(years: DataFrame, policy: DataFrame) -> DataFrame:
     Year ids are not in date order, so only start dates are compared.
     """
     first_start = "max(if(year_id = first_year_id, start_date, NULL)) OVER (PARTITION BY book_id)"
-    # The window needs the years by book in any case, so the join shares that one shuffle.
+    # However large a book is, it has few years. The join and the window share one shuffle by book.
     return (
         years.join(policy.hint("merge"), BOOK, "left")
         .selectExpr("*", f"{first_start} AS first_start")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import pytest
 
 from cashward import LedgerStore, open_export
-from cashward.cli import main
+from cashward.cli import commands, main
 from tests.support.compare import rows_of
 from tests.support.example import Y2018, add_series, example_books
 
@@ -31,3 +34,9 @@ def test_a_real_run_needs_a_name(tmp_path, output, capsys):
     with pytest.raises(SystemExit):
         main(["close_year", str(tmp_path), "--output", output])
     assert "--run-id" in capsys.readouterr().err
+
+
+def test_the_list_of_queries_is_up_to_date():
+    text = (Path(__file__).parent.parent / "docs" / "queries.md").read_text(encoding="utf-8")
+    listed = dict(re.findall(r"^\| `(\w+)` \| (.*?) \|", text, re.MULTILINE))
+    assert listed == {name: query.__doc__ for name, query in commands().items()}
