@@ -56,9 +56,11 @@ def _memos_with_clues(ledger: Ledger) -> DataFrame:
     memos = ledger.items.where("side = 'AR' AND doc_type = 'C'").selectExpr(
         *memo, f"{NAMES_A_RECEIPT_LOOSELY} IS TRUE AS names_receipt"
     )
+    # Equal amounts have equal hashes only if they are of the same type.
+    left_over = f"try_cast(received - coalesce(applied, 0) AS {dict(memos.dtypes)['amount']})"
     unapplied = (
         cash_by_payment(ledger.receipts, ledger.applications, ledger.items)
-        .selectExpr(*BOOK, "party_id", "dist_date", "received - coalesce(applied, 0) AS amount")
+        .selectExpr(*BOOK, "party_id", "dist_date", f"{left_over} AS amount")
         .where("amount > 0")
     )
     clue = [*BOOK, "clue", "agreed"]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cashward.functions.bitsets import bit_of, holds, word_of
 from cashward.functions.expressions import named
+from cashward.plans.frames import conform
 from cashward.plans.sizing import is_small
 
 # The sieve has 2^26 bits, so at most 2^20 words are broadcast however many keys there are.
@@ -18,14 +19,18 @@ def sieve(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
 
     This is a Bloom filter with one hash: every wanted row passes, and so do some others, which
     the join that must follow removes. Past tens of millions of keys it lets most rows through.
-    The keys must have the same types on both sides, and ``wanted`` is read once more.
+    It costs one more reading of ``wanted``.
     """
     if is_small(rows):
         return rows
     slot = f"shiftrightunsigned(xxhash64({', '.join(keys)}), {64 - _SIEVE_BITS})"
     placed = (f"{slot} AS _slot", f"{word_of('_slot')} AS _word")
+    # Equal keys have equal hashes only if they are of the same type.
     words = (
-        wanted.selectExpr(*placed).groupBy("_word").agg(*named(_bits=f"bit_or({bit_of('_slot')})"))
+        conform(wanted, {name: kind for name, kind in rows.dtypes if name in keys})
+        .selectExpr(*placed)
+        .groupBy("_word")
+        .agg(*named(_bits=f"bit_or({bit_of('_slot')})"))
     )
     return (
         rows.selectExpr("*", *placed)

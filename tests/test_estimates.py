@@ -105,6 +105,12 @@ def test_cash_memos_are_found_once_their_notes_are_erased(spark, fitted, sample_
     assert tally[True, True] > 5 * tally[True, False]
 
 
+def test_cash_that_matches_a_memo_exactly_shows_every_clue(fitted):
+    exact = fitted["memos"].result().rows.where("same_cash")
+    weaker = "same_customer_and_day", "same_day_and_amount", "same_amount_days_apart"
+    assert set(rows_of(exact, *weaker)) == {(True, True, True)}
+
+
 @pytest.mark.parametrize("query", MODEL_QUERIES)
 def test_models_cope_without_any_history(fitted, query):
     assert fitted[query].result().isEmpty()

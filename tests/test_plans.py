@@ -103,6 +103,12 @@ def test_the_sieve_passes_every_wanted_row_and_few_others(wide):
     assert len(passed) < 1050
 
 
+def test_the_sieve_matches_equal_keys_of_different_types(wide):
+    rows = wide.range(100).selectExpr("id", "CAST(id AS DECIMAL(18, 2)) AS amount")
+    wanted = wide.range(10).selectExpr("int(id) AS id", "CAST(id AS DECIMAL(38, 2)) AS amount")
+    assert sieve(rows, wanted, ["id", "amount"]).count() == 10
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = Random(1).sample(range(-(10**9), 10**9), 2000)
     links = [("chain", one, other) for one, other in zip(chain, chain[1:], strict=False)]
