@@ -78,16 +78,24 @@ def with_running(
     Unless the input is small, this sizes the groups straight away and reads ``rows`` more than
     once, so pass a scan or a stored frame.
     """
-    if not is_small(rows):
-        hot = materialize(hot_keys(rows, group, ", ".join(order)))
-        if not hot.isEmpty():
-            return _run_in_blocks(rows, F.broadcast(hot), group, order, columns)
-    return _run_in_window(rows, group, order, columns)
+    hot = hot_groups(rows, group, order)
+    if hot is None:
+        return in_windows(rows, group, order, **columns)
+    return _run_in_blocks(rows, hot, group, order, columns)
 
 
-def _run_in_window(
-    rows: DataFrame, group: list[str], order: list[str], columns: dict[str, RunningColumn]
+def hot_groups(rows: DataFrame, group: list[str], order: list[str]) -> DataFrame | None:
+    """The groups that are too large for one task, ready to broadcast; None if there is none."""
+    if is_small(rows):
+        return None
+    hot = materialize(hot_keys(rows, group, ", ".join(order)))
+    return None if hot.isEmpty() else F.broadcast(hot)
+
+
+def in_windows(
+    rows: DataFrame, group: list[str], order: list[str], **columns: RunningColumn
 ) -> DataFrame:
+    """``with_running`` for groups that are known to fit a task each."""
     window = _window(group, order)
     added = (f"{column.in_block(window)} AS {name}" for name, column in columns.items())
     return rows.selectExpr("*", *added)
@@ -115,7 +123,7 @@ def _run_in_blocks(
         f"{column.combine(name, f'_carried_{name}')} AS {name}" for name, column in columns.items()
     )
     return (
-        _run_in_window(whole_groups.unionByName(blocks), block_key, order, columns)
+        in_windows(whole_groups.unionByName(blocks), block_key, order, **columns)
         .join(carried, block_key, "left")
         .selectExpr(*rows.columns, *results)
     )

@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from cashward.functions.bitsets import bit_of, holds, word_of
 from cashward.functions.expressions import named
 from cashward.plans.frames import conform
+from cashward.plans.scratch import materialize
 from cashward.plans.sizing import is_small
 
 # The sieve has 2^26 bits, so at most 2^20 words are broadcast however many keys there are.
 _SIEVE_BITS = 26
 
+# With this many keys, about a ninth of the unwanted rows pass.
+MAX_THINNING_KEYS = 1 << (_SIEVE_BITS - 3)
+
 
 def sieve(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
     """Drop, as they are scanned, most of the ``rows`` whose ``keys`` do not occur in ``wanted``.
@@ -38,3 +42,13 @@ def sieve(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
         .where(holds("_bits", "_slot"))
         .drop("_slot", "_word", "_bits")
     )
+
+
+def thinned(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """Store what passes the sieve, or leave ``rows`` alone if too many are ``wanted`` for it to thin.
+
+    ``wanted`` is counted first, so it should be a stored frame.
+    """
+    if is_small(rows) or wanted.count() > MAX_THINNING_KEYS:
+        return rows
+    return materialize(sieve(rows, wanted, keys))

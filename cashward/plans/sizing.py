@@ -6,12 +6,24 @@ counts as huge, so doubt always leads to the plan that scales.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_TASK = "spark.cashward.rowsPerTask"
 SMALL_INPUT_BYTES = "spark.cashward.smallInputBytes"
+LOOKUP_BUCKET_BYTES = "spark.cashward.lookupBucketBytes"
+INLINE_NOTE_BYTES = "spark.cashward.inlineNoteBytes"
+
+_DEFAULTS = {
+    ROWS_PER_TASK: 100_000,
+    SMALL_INPUT_BYTES: 8 << 20,
+    LOOKUP_BUCKET_BYTES: 64 << 20,
+    INLINE_NOTE_BYTES: 256 << 20,
+}
 
-_DEFAULTS = {ROWS_PER_TASK: 100_000, SMALL_INPUT_BYTES: 8 * 1024 * 1024}
+# What Spark gives as the size of a source that it knows nothing about.
+_UNKNOWN_SIZE = 2**63 - 1
 
 # Files are compressed, so they must undercut Spark's broadcast threshold by this factor.
 _BROADCAST_MARGIN = 4
@@ -19,7 +31,7 @@ _BROADCAST_MARGIN = 4
 
 def rows_per_task(spark: SparkSession) -> int:
     """How many rows a key may have before it is split over several tasks."""
-    return _setting(spark, ROWS_PER_TASK)
+    return setting(spark, ROWS_PER_TASK)
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -29,7 +41,7 @@ def shuffle_width(spark: SparkSession) -> int:
 
 def is_small(frame: DataFrame) -> bool:
     """Whether every source of ``frame`` is so small that skew cannot matter."""
-    return _sources_within(frame, _setting(frame.sparkSession, SMALL_INPUT_BYTES))
+    return _sources_within(frame, setting(frame.sparkSession, SMALL_INPUT_BYTES))
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -42,13 +54,21 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return _sources_within(frame, threshold // _BROADCAST_MARGIN)
 
 
-def _setting(spark: SparkSession, key: str) -> int:
+def source_bytes(frame: DataFrame) -> int | None:
+    """The total size of the sources of ``frame``; None if that of any is unknown."""
+    size = sum(_source_sizes(frame))
+    return size if size < _UNKNOWN_SIZE else None
+
+
+def setting(spark: SparkSession, key: str) -> int:
+    """One of the settings named above, or its default."""
     return int(spark.conf.get(key, str(_DEFAULTS[key])))
 
 
 def _sources_within(frame: DataFrame, limit: int) -> bool:
+    return all(size <= limit for size in _source_sizes(frame))
+
+
+def _source_sizes(frame: DataFrame) -> Iterator[int]:
     sources = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return all(
-        sources.apply(index).computeStats().sizeInBytes() <= limit
-        for index in range(sources.size())
-    )
+    return (sources.apply(index).computeStats().sizeInBytes() for index in range(sources.size()))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashward.functions.expressions import named
+from cashward.plans.scratch import reusable
 from cashward.plans.sizing import fits_broadcast, is_small, rows_per_task, shuffle_width
 
 # Bounds the list that is broadcast. A key that misses the list is still processed in full: it
@@ -16,19 +17,26 @@ MAX_HOT_KEYS = 10_000
 _PROBES_PER_TASK = 100
 
 
+def probe(rows: DataFrame, *identity: str) -> DataFrame:
+    """A small stored stand-in for ``rows``, to pass as the ``origin`` of several joins.
+
+    The table is then read once for the hot keys of all of them, whatever they join on.
+    """
+    return reusable(_probed(rows, *identity))
+
+
 def hot_keys(rows: DataFrame, keys: list[str], row_id: str) -> DataFrame:
     """The keys with too many rows for one task, and in ``_tasks`` how many each should get.
 
     The list decides only where rows go, never which rows count, so an estimate will do and the
-    table need not be shuffled for it. Rows are probed by hash, so a retry finds the same list.
+    table need not be shuffled for it. ``rows`` may stem from a ``probe``.
     """
     spark = rows.sparkSession
     limit = rows_per_task(spark)
-    rows_per_probe = max(1, limit // _PROBES_PER_TASK)
     return (
-        rows.where(f"pmod(hash({', '.join(keys)}, {row_id}), {rows_per_probe}) = 0")
+        (rows if "_stands_for" in rows.columns else _probed(rows, *keys, row_id))
         .groupBy(*keys)
-        .agg(*named(_rows=f"count(*) * {rows_per_probe}"))
+        .agg(*named(_rows="sum(_stands_for)"))
         .where(f"_rows > {limit}")
         .orderBy(F.desc("_rows"), *keys)
         .limit(MAX_HOT_KEYS)
@@ -50,21 +58,54 @@ def lookup_join(
     out by a hash of ``row_id``, and only the lookup rows of those keys are copied to match.
 
     Finding the hot keys reads the key columns a second time. If ``rows`` come out of a large
-    join, pass the scan that they stem from as ``origin``, and that is read instead.
+    join, pass the scan that they stem from, or its ``probe``, as ``origin`` to be read instead.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     if is_small(rows):
         return rows.join(lookup, keys, how)
 
-    hot = F.broadcast(hot_keys(rows if origin is None else origin, keys, row_id))
+    hot = hot_keys(rows if origin is None else origin, keys, row_id)
+    dealt, copied = _salted(rows, lookup, hot, keys, row_id, "_salt")
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
-    def salted(frame: DataFrame, salt: str) -> DataFrame:
-        return frame.join(hot, keys, "left").selectExpr("*", f"{salt} AS _salt").drop("_tasks")
+
+def pair_join(
+    left: DataFrame, right: DataFrame, keys: list[str], left_id: str, right_id: str
+) -> DataFrame:
+    """Every pair of rows with equal ``keys``, where either side or both may have many for a key.
+
+    A hot key's pairs are cut into a grid of tasks: each side's rows are dealt out along one axis
+    and copied along the other. Both sides are read twice, so pass scans or stored frames.
+    """
+    if is_small(left) and is_small(right):
+        return left.join(right, keys)
+    hot_left, hot_right = hot_keys(left, keys, left_id), hot_keys(right, keys, right_id)
+    left, right = _salted(left, right, hot_left, keys, left_id, "_row")
+    right, left = _salted(right, left, hot_right, keys, right_id, "_column")
+    return left.join(right, [*keys, "_row", "_column"]).drop("_row", "_column")
+
+
+def _probed(rows: DataFrame, *identity: str) -> DataFrame:
+    """Rows picked by hash, so that a retry picks the same, and how many each stands for."""
+    step = max(1, rows_per_task(rows.sparkSession) // _PROBES_PER_TASK)
+    picked = rows.where(f"pmod(hash({', '.join(identity)}), {step}) = 0")
+    return picked.selectExpr("*", f"{step} AS _stands_for")
+
+
+def _salted(
+    dealt: DataFrame, copied: DataFrame, hot: DataFrame, keys: list[str], row_id: str, salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give each ``dealt`` row one of its key's salts, and each ``copied`` row all of them."""
+
+    def with_salt(frame: DataFrame, value: str) -> DataFrame:
+        sized = frame.join(F.broadcast(hot), keys, "left")
+        return sized.selectExpr("*", f"{value} AS {salt}").drop("_tasks")
 
     # A row with a null key matches nothing, so it is free to go to any task.
     unmatched = " OR ".join(f"{key} IS NULL" for key in keys)
     draw, tasks = f"xxhash64({row_id})", "coalesce(_tasks, 1)"
-    dealt = salted(rows, f"if({unmatched}, {draw}, pmod({draw}, {tasks}))")
-    copied = salted(lookup, f"explode(sequence(0L, {tasks} - 1))")
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return (
+        with_salt(dealt, f"if({unmatched}, {draw}, pmod({draw}, {tasks}))"),
+        with_salt(copied, f"explode(sequence(0L, {tasks} - 1))"),
+    )
