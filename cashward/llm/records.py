@@ -1,4 +1,4 @@
-"""Shuffling one small record per word of a corpus without paying for a Spark row each."""
+"""Matching one small record per word of a corpus without paying for a Spark row each."""
 
 from __future__ import annotations
 
@@ -11,14 +11,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from cashward.llm.arrays import Ragged, run_starts
-from cashward.llm.tasks import map_batches, map_groups
+from cashward.llm.tasks import map_batches, map_numbered_groups
+
+_PACKED = "bucket int, settled boolean, data binary"
 
 
 class Scattered(NamedTuple):
-    """What a batch sends on after combining its own records.
+    """What a batch sends on after matching its own records.
 
     ``open`` records have yet to meet those of other batches with the same ``routes`` value.
-    ``settled`` ones are results already; they are spread by their ``doc_id`` field.
+    ``settled`` ones are matches already.
     """
 
     open: np.ndarray
@@ -26,6 +28,43 @@ class Scattered(NamedTuple):
     settled: np.ndarray
 
 
+class Matching(NamedTuple):
+    """The steps that lead from batches of documents to rows about each document's matches.
+
+    ``meet`` turns the open records of some routes into matches. These have a ``doc_id`` field, and
+    ``report`` is given all the matches of some documents.
+    """
+
+    scatter: Callable[[pa.RecordBatch], Scattered]
+    record: np.dtype
+    meet: Callable[[np.ndarray], np.ndarray]
+    match: np.dtype
+    report: Callable[[np.ndarray], pa.Table]
+
+    def run(self, rows: DataFrame, buckets: int, schema: str) -> DataFrame:
+        """Shuffle by route and then by document, with one row for each sender and bucket."""
+
+        def by_document(matches: np.ndarray) -> pa.RecordBatch:
+            spread = matches["doc_id"].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> 32
+            return _packed(matches, spread, buckets, settled=True)
+
+        def send(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            scattered = self.scatter(batch)
+            yield _packed(scattered.open, scattered.routes, buckets, settled=False)
+            yield by_document(scattered.settled)
+
+        def meet(bucket: pa.Table) -> pa.Table:
+            found = self.meet(_unpacked(bucket, self.record, settled=False))
+            matches = np.concatenate([found, _unpacked(bucket, self.match, settled=True)])
+            return pa.table(by_document(matches))
+
+        def report(bucket: pa.Table) -> pa.Table:
+            return self.report(_unpacked(bucket, self.match, settled=True))
+
+        matched = map_numbered_groups(map_batches(rows, send, _PACKED), "bucket", meet, _PACKED)
+        return map_numbered_groups(matched, "bucket", report, schema)
+
+
 def records_of(layout: np.dtype, **fields: np.ndarray) -> np.ndarray:
     """A structured array from one array for each field."""
     records = np.empty(len(fields[layout.names[0]]), layout)
@@ -34,37 +73,19 @@ def records_of(layout: np.dtype, **fields: np.ndarray) -> np.ndarray:
     return records
 
 
-def pack_by(records: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-    """The distinct keys, and for each of them its records as one binary value."""
-    order = np.argsort(keys, kind="stable")
-    starts = np.flatnonzero(run_starts(keys[order]))
-    packed = Ragged(records.take(order), np.append(starts, len(order))).to_binary()
-    return keys[order[starts]], packed
-
-
-def exchange(
-    rows: DataFrame,
-    scatter: Callable[[pa.RecordBatch], Scattered],
-    gather: Callable[[np.ndarray, np.ndarray], pa.Table],
-    buckets: int,
-    schema: str,
-) -> DataFrame:
-    """Shuffle what ``scatter`` makes of each batch, packed into one row per batch and bucket.
-
-    ``gather`` gets the bytes of a bucket's open records and those of its settled ones.
-    """
-
-    def send(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        unsettled, routes, settled = scatter(batch)
-        spread = settled["doc_id"].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> 32
-        for records, route, done in ((unsettled, routes, False), (settled, spread, True)):
-            used, packed = pack_by(records, (route % buckets).astype(np.min_scalar_type(buckets)))
-            flags = np.full(len(used), done)
-            yield pa.record_batch({"bucket": used.astype(np.int64), "done": flags, "data": packed})
+def _packed(records: np.ndarray, routes: np.ndarray, buckets: int, settled: bool) -> pa.RecordBatch:
+    bucket = (routes % buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    starts = np.flatnonzero(run_starts(bucket[order]))
+    return pa.record_batch(
+        {
+            "bucket": bucket[order[starts]].astype(np.int32),
+            "settled": np.full(len(starts), settled),
+            "data": Ragged(records.take(order), np.append(starts, len(order))).to_binary(),
+        }
+    )
 
-    def receive(bucket: pa.Table) -> pa.Table:
-        parts = (bucket["data"].filter(pc.equal(bucket["done"], done)) for done in (False, True))
-        return gather(*(Ragged.of_bytes(part.combine_chunks()).values for part in parts))
 
-    sent = map_batches(rows, send, "bucket long, done boolean, data binary")
-    return map_groups(sent, ["bucket"], receive, schema)
+def _unpacked(bucket: pa.Table, layout: np.dtype, settled: bool) -> np.ndarray:
+    data = bucket["data"].filter(pc.equal(bucket["settled"], settled))
+    return Ragged.of_bytes(data.combine_chunks()).values.view(layout)

@@ -37,7 +37,7 @@ from cashward.llm.arrays import (
     word_bounds,
 )
 from cashward.llm.frames import Carried, fields_of, store
-from cashward.llm.records import Scattered, exchange, pack_by, records_of
+from cashward.llm.records import Matching, Scattered, records_of
 from cashward.llm.tasks import map_batches, map_column
 from cashward.plans.sizing import shuffle_width
 from cashward.plans.skew import lookup_join
@@ -53,6 +53,7 @@ _TEXT_BYTES_PER_BUCKET = 16 << 20
 _PAGE_WORDS = 256
 
 _PROBE = np.dtype([("anchor", "<u4"), ("doc_id", "<i8"), ("is_block", "?")])
+_HIT = np.dtype([("anchor", "<u4"), ("doc_id", "<i8")])
 _SURROUNDING = np.dtype([("digest", "<u8"), ("position", "<i4"), ("doc_id", "<i8")])
 _PAIRING = np.dtype([("doc_id", "<i8"), ("source_id", "<i8"), ("page", "<i4"), ("shift", "<i4")])
 
@@ -83,7 +84,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
         raise ValueError("A passage has at least one word.")
     carried = Carried(docs, "doc_id", "text")
     texts = carried.rows.selectExpr("CAST(doc_id AS long) AS doc_id", "text").dropna()
-    anchored = store(texts.join(_anchor_hits(texts, min_words), "doc_id"))
+    anchored = store(texts.join(store(_anchor_hits(texts, min_words)), "doc_id"))
     sources = store(_sources(anchored, min_words))
 
     # Rows without an id have no sources, and are spread by their text instead.
@@ -103,24 +104,16 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 def _anchor_hits(texts: DataFrame, min_words: int) -> DataFrame:
     """Per ``doc_id``, the packed hashes of the ``anchors`` that it shares with other documents."""
     scatter = partial(_probes, block=_block_words(min_words))
-    hits = exchange(texts, scatter, _probe_index, _buckets(texts), "doc_id long, anchors binary")
-    return hits.groupBy("doc_id").agg(F.listagg("anchors").alias("anchors"))
+    probing = Matching(scatter, _PROBE, _probe_index, _HIT, _anchors_by_document)
+    return probing.run(texts, _buckets(texts), "doc_id long, anchors binary")
 
 
 def _sources(anchored: DataFrame, min_words: int) -> DataFrame:
     """Per ``doc_id``, pages of earlier documents and the word positions at which to lay each."""
-    pairings = exchange(
-        anchored,
-        partial(_surroundings, min_words=min_words),
-        _pair_bucket,
-        _buckets(anchored),
-        "doc_id long, source_id long, page int, shift int",
-    )
-    wanted = store(
-        pairings.distinct()
-        .groupBy("doc_id", "source_id", "page")
-        .agg(F.collect_list("shift").alias("shifts"))
-    )
+    scatter = partial(_surroundings, min_words=min_words)
+    pairing = Matching(scatter, _SURROUNDING, _pairings, _PAIRING, _shifts_by_page)
+    schema = "doc_id long, source_id long, page int, shifts array<int>"
+    wanted = store(pairing.run(anchored, _buckets(anchored), schema))
     requested = wanted.groupBy("source_id").agg(F.collect_set("page").alias("pages"))
     pages = map_batches(
         anchored.selectExpr("doc_id AS source_id", "text").join(requested, "source_id"),
@@ -141,7 +134,8 @@ def _block_words(min_words: int) -> int:
 
 def _buckets(texts: DataFrame) -> int:
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return max(4 * shuffle_width(texts.sparkSession), size // _TEXT_BYTES_PER_BUCKET)
+    tasks = shuffle_width(texts.sparkSession)
+    return tasks * (size // (tasks * _TEXT_BYTES_PER_BUCKET) + 1)
 
 
 def _rolling_hashes(texts: pa.Array, length: int) -> Ragged:
@@ -168,19 +162,24 @@ def _probes(batch: pa.RecordBatch, block: int) -> Scattered:
 
     meets_next = (hashes[1:] == hashes[:-1]) & (doc_ids[1:] != doc_ids[:-1])
     shared = np.flatnonzero(np.append(meets_next, False) | np.append(False, meets_next))
-    hits = records_of(_PROBE, anchor=hashes[shared], doc_id=doc_ids[shared], is_block=False)
+    hits = records_of(_HIT, anchor=hashes[shared], doc_id=doc_ids[shared])
     return Scattered(probes, hashes[firsts] >> 32, hits)
 
 
-def _probe_index(sent: np.ndarray, settled: np.ndarray) -> pa.Table:
+def _probe_index(probes: np.ndarray) -> np.ndarray:
     """Index a bucket's blocks, and keep those that another window hits, and the hits."""
-    probes = sent.view(_PROBE)
     index = pd.Index(pd.unique(probes["anchor"][probes["is_block"]]))
     entry = index.get_indexer(np.ascontiguousarray(probes["anchor"]))
     probes, entry = probes[entry >= 0], entry[entry >= 0]
-    hits = np.concatenate([probes[np.bincount(entry)[entry] > 1], settled.view(_PROBE)])
-    doc_ids, anchors = pack_by(hits["anchor"], hits["doc_id"])
-    return pa.table({"doc_id": doc_ids, "anchors": anchors})
+    hits = probes[np.bincount(entry)[entry] > 1]
+    return records_of(_HIT, anchor=hits["anchor"], doc_id=hits["doc_id"])
+
+
+def _anchors_by_document(hits: np.ndarray) -> pa.Table:
+    hits = hits.take(np.argsort(hits["doc_id"]))
+    starts = np.flatnonzero(run_starts(hits["doc_id"]))
+    anchors = Ragged(hits["anchor"], np.append(starts, len(hits)))
+    return pa.table({"doc_id": hits["doc_id"][starts], "anchors": anchors.to_binary()})
 
 
 def _surroundings(batch: pa.RecordBatch, min_words: int) -> Scattered:
@@ -209,10 +208,14 @@ def _surroundings(batch: pa.RecordBatch, min_words: int) -> Scattered:
     return Scattered(unpaired, unpaired["digest"] >> 32, pairings)
 
 
-def _pair_bucket(sent: np.ndarray, settled: np.ndarray) -> pa.Table:
-    _, pairings = _pair_with_first(sent.view(_SURROUNDING))
-    pairings = np.concatenate([pairings, settled.view(_PAIRING)])
-    return pa.table({name: np.ascontiguousarray(pairings[name]) for name in _PAIRING.names})
+def _pairings(found: np.ndarray) -> np.ndarray:
+    return _pair_with_first(found)[1]
+
+
+def _shifts_by_page(pairings: np.ndarray) -> pa.Table:
+    table = pa.table({name: np.ascontiguousarray(pairings[name]) for name in _PAIRING.names})
+    pages = table.group_by(["doc_id", "source_id", "page"], use_threads=False)
+    return pages.aggregate([("shift", "distinct")]).rename_columns({"shift_distinct": "shifts"})
 
 
 def _pair_with_first(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

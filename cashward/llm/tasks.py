@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashward.plans.scratch import new_folder
+from cashward.plans.sizing import shuffle_width
 from cashward.sources.files import locate
 
 # Working arrays are some twenty times their input, so this bounds a Python worker's memory.
@@ -62,6 +63,17 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
 
 
+def map_numbered_groups(
+    rows: DataFrame, number: str, function: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """``map_groups`` for large groups with consecutive integer numbers.
+
+    They are dealt to the tasks in turn, where hashing would give some tasks several and some none.
+    """
+    dealt = rows.repartitionById(shuffle_width(rows.sparkSession), number)
+    return map_groups(dealt, [number], function, schema)
+
+
 def share_file(spark: SparkSession, content: bytes, suffix: str) -> str:
     """Give every executor, present or future, a copy; ``SparkFiles.get`` takes the name."""
     path = _write_shared(spark, content, suffix)
