@@ -48,6 +48,9 @@ _ARTICLE_WORDS = {"article", "entry", "post", "story"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Eight significant digits are beyond Unicode already, and thousands would make the decoder raise.
+_OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
+
 # Outside the article, a block with this share of its characters in links is a menu.
 _MENU_LINK_SHARE = 0.6
 
@@ -71,7 +74,7 @@ class Outline(NamedTuple):
 def outline(html: str) -> Outline:
     """Parse a page, however malformed. A subtree's hash covers its tags and text, not attributes."""
     page = _Parser()
-    page.feed(html)
+    page.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
     page.close()
     furniture = page.covered_by(_furniture(page))
     visible = [element for element in page.elements if not element.lies_in(furniture)]
