@@ -3,22 +3,27 @@
 from cashward.jobs.closing import (
     adjust_years,
     close_years,
+    posted_note_pages,
     reclose_years,
     reopen_years,
     replay_requests,
     reverse_adjustments,
 )
 from cashward.jobs.installation import install_defaults
-from cashward.jobs.loading import import_text, load_ledger, open_loaded
+from cashward.jobs.loading import import_text, load_ledger
 from cashward.jobs.posting import post_staged_series
+from cashward.jobs.recovery import abandon_run
+from cashward.jobs.refresh import refresh_loaded
 from cashward.ledger import Ledger
 from cashward.session import build_session
 from cashward.sources.exports import open_export, open_tables, stream_export
+from cashward.sources.loaded import open_ledger, open_loaded
 from cashward.sources.store import LedgerStore
 
 __all__ = [
     "Ledger",
     "LedgerStore",
+    "abandon_run",
     "adjust_years",
     "build_session",
     "close_years",
@@ -26,10 +31,13 @@ __all__ = [
     "install_defaults",
     "load_ledger",
     "open_export",
+    "open_ledger",
     "open_loaded",
     "open_tables",
     "post_staged_series",
+    "posted_note_pages",
     "reclose_years",
+    "refresh_loaded",
     "reopen_years",
     "replay_requests",
     "reverse_adjustments",

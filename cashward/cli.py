@@ -5,19 +5,22 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from cashward.controls import queries as controls
 from cashward.jobs import queries as jobs
+from cashward.jobs.recovery import abandon_run
 from cashward.models import queries as models
 from cashward.operators import queries as operators
 from cashward.reports import queries as reports
 from cashward.session import build_session
 from cashward.streaming import queries as streaming
 
+_ABANDON = "abandon_run"
+
 
 def _book_and_year(text: str) -> tuple[int, int]:
     book_id, year_id = text.split(":")
@@ -27,12 +30,13 @@ def _book_and_year(text: str) -> tuple[int, int]:
 # A command offers those of these options that its function has as parameters.
 _OPTIONS = {
     "output": {"help": "the folder that keeps the job's changes; without it, a trial run"},
+    "store": {"help": "an output folder of the jobs, whose lines and flags are read as well"},
     "run_id": {"help": "the name of this run; submit a stopped run again under the same name"},
     "as_of": {
         "type": date.fromisoformat,
-        "default": date.today(),
+        "required": True,
         "metavar": "YYYY-MM-DD",
-        "help": "the day of the export; by default, today",
+        "help": "the day of the export",
     },
     "years": {
         "type": _book_and_year,
@@ -58,6 +62,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one query, and save its result or show its first rows."""
     parser = _parser()
     options = vars(parser.parse_args(argv))
+    if options["query"] == _ABANDON:
+        abandon_run(build_session(), options["output"], options["run"])
+        return
     query, save_to = commands()[options.pop("query")], options.pop("save", None)
     if "output" in options and "run_id" in _parameters(query) and "run_id" not in options:
         parser.error("--output needs --run-id, which tells a new run from the retry of an old one")
@@ -81,13 +88,17 @@ def _parser() -> argparse.ArgumentParser:
             description=function.__doc__,
             argument_default=argparse.SUPPRESS,
         )
-        command.add_argument("data_dir", help="the folder of exported Parquet tables")
+        command.add_argument("data_dir", help="exported Parquet tables, or a loaded ledger")
         command.add_argument("--save", help="a new folder for the whole result, as Parquet")
         for option, settings in _OPTIONS.items():
-            if option in _parameters(function):
-                command.add_argument(f"--{option.replace('_', '-')}", **settings)
+            if parameter := _parameters(function).get(option):
+                needed = {"required": parameter.default is parameter.empty}
+                command.add_argument(f"--{option.replace('_', '-')}", **needed | settings)
+    abandon = queries.add_parser(_ABANDON, help="Give up a stopped run, so that none of it counts.")
+    abandon.add_argument("output", help="the folder that keeps the job's changes")
+    abandon.add_argument("run", help="the job and run id, such as close.2025-07")
     return parser
 
 
-def _parameters(function: Callable[..., DataFrame]) -> set[str]:
-    return set(inspect.signature(function).parameters)
+def _parameters(function: Callable[..., DataFrame]) -> Mapping[str, inspect.Parameter]:
+    return inspect.signature(function).parameters

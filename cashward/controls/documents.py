@@ -19,7 +19,7 @@ from cashward.operators.receipts import MATCH_KEY, open_customer_memos, unapplie
 from cashward.plans.frames import stack
 from cashward.plans.scratch import reusable
 from cashward.plans.sieve import sieve
-from cashward.plans.skew import lookup_join
+from cashward.plans.skew import lookup_join, pair_join
 from cashward.sources.schemas import export_name
 
 _APPLICATION_PROBLEMS = {
@@ -106,7 +106,7 @@ def near_miss_receipt_memos(items: DataFrame, receipts: DataFrame) -> DataFrame:
         loose_name(RECEIPT_NOTE),
     )
     candidates = reusable(sieve(not_void, memos, name).distinct())
-    return lookup_join(candidates, memos, name, "receipt_id").selectExpr(
+    return pair_join(candidates, memos, name, "receipt_id", "item_id").selectExpr(
         *BOOK,
         "item_id",
         "receipt_id",

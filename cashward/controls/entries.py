@@ -17,7 +17,7 @@ from cashward.operators.numbering import COUNTER, active_adjustment
 from cashward.operators.policy import stored_policy
 from cashward.operators.series import lines_of
 from cashward.plans.frames import stack
-from cashward.plans.scratch import materialize, reusable
+from cashward.plans.scratch import materialize
 from cashward.plans.sieve import sieve
 
 _NUMBER = [*BOOK, "doc_number"]
@@ -110,7 +110,7 @@ def late_postings(ledger: Ledger) -> DataFrame:
     # lines, which are most, need meet only the rare years that were adjusted early.
     is_backdated = "date(created_at) > dist_date"
     early = adjusted_years.where("date(adjusted_at) <= end_date")
-    timely = reusable(sieve(ordinary.where(f"NOT {is_backdated}"), early, BOOK))
+    timely = sieve(ordinary.where(f"NOT {is_backdated}"), early, BOOK)
     in_year = stack(
         within(ordinary.where(is_backdated), adjusted_years, "dist_date", "line_id"),
         within(timely, early, "dist_date", "line_id"),

@@ -1,4 +1,7 @@
-"""The checks as queries over a folder of exported tables."""
+"""The checks as queries over an export or a loaded ledger.
+
+With ``store``, an output folder of the jobs, each also sees the lines and flags kept there.
+"""
 
 from __future__ import annotations
 
@@ -9,96 +12,114 @@ from pyspark.sql import DataFrame, SparkSession
 from cashward.controls import documents, entries, general_ledger, readiness, reconciliations
 from cashward.ledger import DEFAULT_AS_OF
 from cashward.operators.fiscal import cash_years
-from cashward.sources.exports import open_export
+from cashward.sources.loaded import open_ledger
 
 
-def close_readiness(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def close_readiness(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, store: str | None = None
+) -> DataFrame:
     """One line per book on whether it can be closed, and what is in the way."""
-    return readiness.close_readiness(open_export(spark, data_dir, sides=["AR"]), as_of)
+    return readiness.close_readiness(open_ledger(spark, data_dir, store, sides=["AR"]), as_of)
 
 
-def calendar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_audit(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Fiscal years that overlap, leave gaps, share a number or lack their periods."""
-    ledger = open_export(spark, data_dir)
+    ledger = open_ledger(spark, data_dir, store)
     return readiness.calendar_audit(ledger.years, ledger.periods)
 
 
-def adjustment_register(spark: SparkSession, data_dir: str) -> DataFrame:
+def adjustment_register(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Every adjustment ever posted: standing, reversed or incompletely reversed."""
-    return entries.adjustment_register(open_export(spark, data_dir).gl_lines)
+    return entries.adjustment_register(open_ledger(spark, data_dir, store).gl_lines)
 
 
-def year_entry_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+def year_entry_consistency(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Whether each year has the one entry, or none, that its closed flag calls for."""
-    return entries.year_entry_consistency(open_export(spark, data_dir))
+    return entries.year_entry_consistency(open_ledger(spark, data_dir, store))
 
 
-def adjustment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def adjustment_drift(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Posted entries against what the documents give now, account by account."""
-    return entries.adjustment_drift(open_export(spark, data_dir))
+    return entries.adjustment_drift(open_ledger(spark, data_dir, store))
 
 
-def late_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_postings(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Years that were posted to after they had been adjusted."""
-    return entries.late_postings(open_export(spark, data_dir))
+    return entries.late_postings(open_ledger(spark, data_dir, store))
 
 
-def unbalanced_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def unbalanced_series(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Posted series that do not balance or that have missing amounts or unknown accounts."""
-    ledger = open_export(spark, data_dir)
+    ledger = open_ledger(spark, data_dir, store)
     return general_ledger.unbalanced_series(ledger.gl_lines, ledger.accounts)
 
 
-def sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def sequence_gaps(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Ledger sequences that were taken and never posted."""
-    ledger = open_export(spark, data_dir)
+    ledger = open_ledger(spark, data_dir, store)
     return general_ledger.sequence_gaps(ledger.gl_lines, ledger.staged_lines)
 
 
-def application_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+def application_exceptions(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Applications whose data is missing or contradicts their items."""
-    ledger = open_export(spark, data_dir)
+    ledger = open_ledger(spark, data_dir, store)
     return documents.application_exceptions(ledger.applications, ledger.items)
 
 
-def cutoff_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+def cutoff_exceptions(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Documents and receipts whose two dates straddle a year's boundary."""
-    ledger, receivables = open_export(spark, data_dir), open_export(spark, data_dir, sides=["AR"])
-    return documents.cutoff_exceptions(ledger.items, receivables.applications, cash_years(ledger))
+    ledger = open_ledger(spark, data_dir, store)
+    return documents.cutoff_exceptions(ledger.items, ledger.applications, cash_years(ledger))
 
 
-def near_miss_receipt_memos(spark: SparkSession, data_dir: str) -> DataFrame:
+def near_miss_receipt_memos(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Credit memos that look like unapplied cash but do not block their book."""
-    ledger = open_export(spark, data_dir, sides=["AR"])
+    ledger = open_ledger(spark, data_dir, store, sides=["AR"])
     return documents.near_miss_receipt_memos(ledger.items, ledger.receipts)
 
 
-def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_documents(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Invoices and vouchers that seem to have been keyed in twice."""
-    return documents.duplicate_documents(open_export(spark, data_dir).items)
+    return documents.duplicate_documents(open_ledger(spark, data_dir, store).items)
 
 
-def item_paid_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_paid_reconciliation(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Items whose paid amount or open flag disagrees with their applications."""
-    ledger = open_export(spark, data_dir)
+    ledger = open_ledger(spark, data_dir, store)
     return reconciliations.item_paid_reconciliation(ledger.items, ledger.applications)
 
 
-def receipt_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def receipt_reconciliation(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Cash that was received and not applied, or applied and not received."""
-    return reconciliations.receipt_reconciliation(open_export(spark, data_dir, sides=["AR"]))
+    return reconciliations.receipt_reconciliation(open_ledger(spark, data_dir, store, sides=["AR"]))
 
 
-def subledger_gl_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def subledger_gl_reconciliation(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Open receivables and payables against their control accounts."""
-    return reconciliations.subledger_gl_reconciliation(open_export(spark, data_dir))
+    return reconciliations.subledger_gl_reconciliation(open_ledger(spark, data_dir, store))
 
 
-def year_end_open_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+def year_end_open_balances(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """True year-end balances, rebuilt from applications, against the export-day balances."""
-    return reconciliations.year_end_open_balances(open_export(spark, data_dir))
+    return reconciliations.year_end_open_balances(open_ledger(spark, data_dir, store))
 
 
-def direct_cash_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
+def direct_cash_crosscheck(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Adjusted billings against the cash applied in the same year."""
-    return reconciliations.direct_cash_crosscheck(open_export(spark, data_dir))
+    return reconciliations.direct_cash_crosscheck(open_ledger(spark, data_dir, store))

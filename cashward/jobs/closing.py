@@ -4,11 +4,13 @@ A run stores its decisions, then appends its lines, and only then changes year f
 is ever closed without its entry. Period flags are never written: a closed last period takes the
 entry and stays closed.
 
-``targets`` holds ``book_id`` and ``year_id``; None stands for every year of the ledger.
+``targets`` holds ``book_id`` and ``year_id``; None stands for every year of the ledger. A run id
+that was used for other targets or options raises ``ReuseError`` instead of passing for a retry.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -29,14 +31,18 @@ from cashward.operators.decisions import (
     decide_reversals,
 )
 from cashward.operators.journal import entry_lines, reversal_lines, with_details
-from cashward.operators.notes import detail_lines, whole_notes
-from cashward.operators.numbering import assign_line_ids, assign_series
-from cashward.operators.replay import QUEUE_PLACE, decide_requests
+from cashward.operators.notes import detail_lines, note_pages, oversized_notes, whole_notes
+from cashward.operators.numbering import assign_line_ids, assign_series, taken_places
+from cashward.operators.replay import IS_KNOWN_ACTION, QUEUE_PLACE, decide_requests
 from cashward.plans.frames import stack
 from cashward.plans.scratch import reusable
 from cashward.plans.skew import lookup_join
+from cashward.sources.claims import ReuseError
+from cashward.sources.run_table import STEP_MARK
 from cashward.sources.store import LedgerStore
 
+_log = logging.getLogger(__name__)
+
 Decide = Callable[[Ledger, DataFrame | None], DataFrame]
 
 _CHANGES_FLAG = "closed_after != (is_closed IS TRUE)"
@@ -53,7 +59,8 @@ class YearRun:
     @property
     def outcomes(self) -> DataFrame:
         """Each decision with the ``line_count`` and ``credit_total`` that it really posted."""
-        return with_posted_totals(self.decisions, self.lines)
+        row_id = "request_id" if "request_id" in self.decisions.columns else "year_id"
+        return with_posted_totals(self.decisions, self.lines, row_id)
 
 
 def adjust_years(
@@ -61,10 +68,12 @@ def adjust_years(
 ) -> YearRun:
     """Post the entries that restate the target years on a cash basis, and leave the years open.
 
-    With ``notes``, every line also lists the documents behind its amount.
+    With ``notes``, every line also lists the documents behind its amount. The lists are stored
+    as pages too, and a line whose list is too long for one value refers to those: see
+    ``posted_note_pages``.
     """
     store = LedgerStore(ledger, output)
-    with store.run("adjust", run_id) as run:
+    with store.run("adjust", run_id, notes=notes) as run:
         decisions = _decide(store, run, "adjust", decide_adjustments, targets)
         lines = _post_entries(store, run, decisions, notes)
     return YearRun(decisions, lines, store.ledger())
@@ -92,10 +101,10 @@ def close_years(
     """Adjust the target years and mark them closed.
 
     ``before_closing`` is shown the posted lines while all years are still open. If it raises, the
-    run stops there until it is submitted again.
+    run stops there until it is submitted again or abandoned.
     """
     store = LedgerStore(ledger, output)
-    with store.run("close", run_id) as run:
+    with store.run("close", run_id, notes=notes) as run:
         return _close(store, run, targets, notes, before_closing)
 
 
@@ -109,53 +118,83 @@ def reopen_years(ledger: Ledger, targets: DataFrame | None, output: str, run_id:
 def reclose_years(
     ledger: Ledger, targets: DataFrame | None, output: str, run_id: str, notes: bool = False
 ) -> tuple[YearRun, YearRun]:
-    """Reopen the target years and close them on today's documents. Returns both halves."""
+    """Reopen the target years and close them on today's documents. Returns both halves.
+
+    Here None stands for the years that were closed when the run first started.
+    """
     store = LedgerStore(ledger, output)
-    with store.run("reclose", run_id) as run:
-        reopened = _reopen(store, f"{run}.reopen", targets)
-        return reopened, _close(store, f"{run}.close", reopened.decisions, notes)
+    with store.run("reclose", run_id, notes=notes, all_closed=targets is None) as run:
+        if targets is None:
+            targets = store.decisions("reclose").append_once(
+                run, lambda: store.ledger().years.where("is_closed").select(*YEAR)
+            )
+        reopened = _reopen(store, f"{run}{STEP_MARK}reopen", targets)
+        return reopened, _close(store, f"{run}{STEP_MARK}close", reopened.decisions, notes)
 
 
 def replay_requests(ledger: Ledger, requests: DataFrame, output: str, run_id: str) -> YearRun:
     """Carry out close and reopen requests, in each book's order of time and id.
 
     Requests that an earlier run on this store carried out are passed over, so the job can be
-    pointed at a queue that keeps growing.
+    pointed at a queue that keeps growing, under a new run id each time.
     """
     store = LedgerStore(ledger, output)
+
+    def decide(new: DataFrame) -> DataFrame:
+        return decide_requests(focus(store.ledger(), new), new)
+
     with store.run("replay", run_id) as run:
-        return carry_out_queue(store, run, "replay", requests, once_per=["request_id"])
+        if store.runs.ending(run):
+            done = store.decisions("replay").read()
+            if not requests.where(IS_KNOWN_ACTION).join(done, "request_id", "left_anti").isEmpty():
+                raise ReuseError(f"Run {run} ended before these requests came; use a new run id.")
+        return carry_out_queue(store, run, "replay", requests, ["request_id"], decide)
 
 
 def carry_out_queue(
-    store: LedgerStore, run: str, job: str, requests: DataFrame, once_per: list[str]
+    store: LedgerStore,
+    run: str,
+    job: str,
+    requests: DataFrame,
+    once_per: list[str],
+    decide: Callable[[DataFrame], DataFrame],
 ) -> YearRun:
     """Carry out the requests whose ``once_per`` columns ``job`` has not met before."""
     table = store.decisions(job)
 
-    def decide() -> DataFrame:
+    def decide_new() -> DataFrame:
         done = table.read()
         new = requests if done is None else reusable(requests.join(done, once_per, "left_anti"))
-        return decide_requests(focus(store.ledger(), new), new)
+        return decide(new)
 
     def build_lines() -> DataFrame:
-        from_ledger = _mirrored_lines(store, decisions.where("entry IS NULL"))
-        return assign_line_ids(stack(require_sound(entry_lines(decisions)), from_ledger))
+        lines = require_sound(entry_lines(decisions))
+        of_posted_entries = decisions.where("entry IS NULL AND status = 'REVERSED'")
+        if not of_posted_entries.isEmpty():
+            lines = stack(lines, _mirrored_lines(store, of_posted_entries))
+        return assign_line_ids(lines)
 
     def final_flags() -> DataFrame:
         last_flag = f"max_by(closed_after, {QUEUE_PLACE})"
         return decisions.where(_CHANGES_FLAG).groupBy(*YEAR).agg(*named(is_closed=last_flag))
 
-    decisions = table.append_once(run, decide)
+    decisions = table.append_once(run, decide_new)
     lines = append_lines(store, run, build_lines)
     store.table("year_flags").append_once(run, final_flags)
     return YearRun(decisions, lines, store.ledger())
 
 
-def with_posted_totals(decisions: DataFrame, lines: DataFrame) -> DataFrame:
+def posted_note_pages(store: LedgerStore) -> DataFrame | None:
+    """The full audit text of all entries posted with notes; None if there is no such entry.
+
+    The pages of a ``sequence`` and ``component`` give its list of documents in order of ``page``.
+    """
+    return store.table("note_pages").read()
+
+
+def with_posted_totals(decisions: DataFrame, lines: DataFrame, row_id: str) -> DataFrame:
     """Add to each decision how many ``lines`` it posted and what their credits come to."""
     totals = lines.groupBy(*SERIES).agg(*named(line_count="count(*)", credit_total=CREDIT_TOTAL))
-    row_id = "request_id" if "request_id" in decisions.columns else "year_id"
     return lookup_join(decisions, totals, SERIES, row_id, "left").selectExpr(
         "* EXCEPT (line_count, credit_total)",
         "coalesce(line_count, 0) AS line_count",
@@ -213,20 +252,34 @@ def _decide(
 
     def build() -> DataFrame:
         current = focus(store.ledger(), targets)
-        return assign_series(decide(current, targets), current.gl_lines, POSTS)
+        return assign_series(decide(current, targets), taken_places(current), POSTS)
 
-    return store.decisions(job).append_once(run, build)
+    table = store.decisions(job)
+    is_resumed = any(part.run_id == run for part in table.parts())
+    decisions = table.append_once(run, build)
+    if is_resumed:
+        asked = (store.base.years if targets is None else targets).select(*YEAR)
+        decided = decisions.select(*YEAR)
+        if not asked.subtract(decided).union(decided.subtract(asked)).isEmpty():
+            raise ReuseError(f"Run {run} was started for other years; use a new run id.")
+    return decisions
 
 
 def _post_entries(store: LedgerStore, run: str, decisions: DataFrame, notes: bool) -> DataFrame:
+    def build_pages() -> DataFrame:
+        years = decisions.where(POSTS).selectExpr(*YEAR, "start_date", "end_date")
+        ledger = focus(store.base, years)
+        pages = note_pages(detail_lines(ledger.items, ledger.applications, years))
+        return lookup_join(pages, decisions.select(*YEAR, "sequence"), YEAR, "page")
+
     def build() -> DataFrame:
         lines = assign_line_ids(require_sound(entry_lines(decisions)))
         if not notes:
             return lines
-        years = decisions.where(POSTS).selectExpr(*YEAR, "start_date", "end_date")
-        ledger = focus(store.base, years)
-        details = detail_lines(ledger.items, ledger.applications, years)
-        return with_details(lines, whole_notes(details))
+        pages = store.table("note_pages").append_once(run, build_pages)
+        if count := oversized_notes(pages).count():
+            _log.warning("%d notes of %s are too long, and refer to their pages.", count, run)
+        return with_details(lines, whole_notes(pages))
 
     return append_lines(store, run, build)
 

@@ -27,7 +27,7 @@ def install_defaults(ledger: Ledger, as_of: date, output: str, run_id: str) -> I
     A stored value is never replaced, and a refused book is not touched at all.
     """
     store = LedgerStore(ledger, output)
-    with store.run("install", run_id) as run:
+    with store.run("install", run_id, as_of=as_of) as run:
         current = store.ledger()
         plan = store.decisions("install").append_once(
             run, lambda: plan_installation(current.settings, current.years, as_of)

@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cashward.functions.documents import APPLIED_DATE
 from cashward.functions.expressions import named
 from cashward.functions.money import total
 from cashward.ledger import BOOK, Ledger
 from cashward.plans.frames import stack
+from cashward.plans.sizing import is_small
+from cashward.sources.claims import claim_table
 from cashward.sources.exports import export_path
+from cashward.sources.loaded import LoadedTable, open_loaded
 from cashward.sources.run_table import RunTable
-from cashward.sources.schemas import SchemaError, export_name, layouts_of
+from cashward.sources.schemas import TABLES, export_name, key_of, layouts_of, without_repeats
 from cashward.sources.text import FAULT_COLUMNS, parse_text
 
 _log = logging.getLogger(__name__)
@@ -26,8 +30,6 @@ _log = logging.getLogger(__name__)
 CLOSING_TABLES = ("settings", "years", "periods", "items", "applications", "receipts", "gl_lines")
 BOOK_TABLES = (*CLOSING_TABLES, "accounts")
 
-_REPEATING_TABLES = ("receipts", "staged_lines", "requests")
-
 # The amount and the date by which each table is controlled.
 _CONTROLS = {
     "items": ("amount", "dist_date"),
@@ -35,6 +37,7 @@ _CONTROLS = {
     "receipts": ("amount", "dist_date"),
     "gl_lines": ("amount", "dist_date"),
 }
+CONTROLLED_TABLES = tuple(_CONTROLS)
 
 
 @dataclass(frozen=True)
@@ -46,37 +49,42 @@ class TextImport:
 
 
 def load_ledger(ledger: Ledger, folder: str, tables: Sequence[str] = BOOK_TABLES) -> Ledger:
-    """Write a ledger's tables to ``folder`` and open them there.
+    """Write a ledger's tables to ``folder``, in order of book and date, and open them there.
 
     Rows that were exported twice are stored once; nothing else is dropped or repaired. A folder
-    holds one export: tables that are there already are left alone, so loading again only
-    completes a load that stopped.
+    holds one export: loading it again only completes a load that stopped, and loading another
+    raises. ``refresh_loaded`` takes in a newer one.
     """
     spark = ledger.spark
     # Opening a table checks its layout, so a faulty export fails before anything is written.
     frames = {name: ledger.table(name) for name in tables}
+    for record in (False, True):
+        for name, frame in frames.items():
+            claim_table(f"{folder}/tables", name, frame, record)
 
     def store(name: str) -> DataFrame:
-        rows = frames[name].distinct() if name in _REPEATING_TABLES else frames[name]
-        return _loaded_table(spark, folder, name).append_once("load", lambda: rows)
+        table = LoadedTable(spark, folder, name)
+        rows = _clustered(name, without_repeats(name, frames[name]))
+        table.first.append_once("load", lambda: rows)
+        return table.read()
 
-    # Side by side, the small tables fill the cores that the large ones leave idle.
-    with ThreadPoolExecutor(len(frames)) as pool:
-        writes = [pool.submit(inheritable_thread_target(spark)(store), name) for name in frames]
-    stored = {name: write.result() for name, write in zip(frames, writes, strict=True)}
-    return open_loaded(spark, folder).replace(**stored)
+    return open_loaded(spark, folder).replace(**for_each_table(spark, store, tables))
 
 
-def open_loaded(spark: SparkSession, folder: str) -> Ledger:
-    """Open a folder that ``load_ledger`` wrote."""
+def tables_to_load(export: Ledger) -> list[str]:
+    """What closing needs, and whichever other tables the export has."""
+    return [name for name in TABLES if name in CLOSING_TABLES or export.has(name)]
 
-    def read(name: str) -> DataFrame:
-        rows = _loaded_table(spark, folder, name).read()
-        if rows is None:
-            raise SchemaError(f"Table {name} was not loaded into {folder}.")
-        return rows.drop("version")
 
-    return Ledger(spark, read)
+def for_each_table(
+    spark: SparkSession, work: Callable[[str], DataFrame], tables: Sequence[str]
+) -> dict[str, DataFrame]:
+    """Work on tables side by side, so that the small fill the cores that the large leave idle."""
+    with ThreadPoolExecutor(len(tables)) as pool:
+        started = {
+            name: pool.submit(inheritable_thread_target(spark)(work), name) for name in tables
+        }
+    return {name: future.result() for name, future in started.items()}
 
 
 def control_totals(ledger: Ledger) -> DataFrame:
@@ -111,22 +119,27 @@ def import_text(
     instead of passing as a row of nulls or stopping the import.
     """
 
-    def parse() -> DataFrame:
-        parts = (
-            layout.to_ledger(
-                parse_text(spark, export_path(folder, layout, file_format), layout, file_format),
-                *FAULT_COLUMNS,
-            )
-            for layout in layouts_of(table)
+    parts = (
+        layout.to_ledger(
+            parse_text(spark, export_path(folder, layout, file_format), layout, file_format),
+            *FAULT_COLUMNS,
         )
-        return stack(*parts)
-
-    records = RunTable(spark, f"{output}/imports/{table}").append_once("import", parse)
+        for layout in layouts_of(table)
+    )
+    parsed = stack(*parts)
+    claim_table(f"{output}/imports", table, parsed)
+    records = RunTable(spark, f"{output}/imports/{table}").append_once("import", lambda: parsed)
     rejects = records.where("fault IS NOT NULL").select(*FAULT_COLUMNS)
     if reject_count := rejects.count():
         _log.warning("%d records of %s in %s do not fit their layout.", reject_count, table, folder)
     return TextImport(records.where("fault IS NULL").drop(*FAULT_COLUMNS), rejects)
 
 
-def _loaded_table(spark: SparkSession, folder: str, name: str) -> RunTable:
-    return RunTable(spark, f"{folder}/tables/{name}")
+def _clustered(name: str, rows: DataFrame) -> DataFrame:
+    """Order rows so that a filter on a few books or dates skips the other files and row groups."""
+    if "book_id" not in rows.columns:
+        return rows
+    day = [F.expr(_CONTROLS[name][1])] if name in _CONTROLS else []
+    order = [*BOOK, *day, *key_of(name)]
+    ranged = rows if is_small(rows) else rows.repartitionByRange(*order)
+    return ranged.sortWithinPartitions(*order)

@@ -11,9 +11,16 @@ from pyspark.sql import DataFrame
 from cashward.functions.expressions import first_match
 from cashward.ledger import BOOK, SERIES, Ledger
 from cashward.operators.numbering import assign_line_ids, ledger_ends
-from cashward.operators.series import SERIES_FAULTS, distinct_postings, judge_series, measure_series
+from cashward.operators.series import (
+    SERIES_FAULTS,
+    distinct_postings,
+    judge_series,
+    measure_series,
+    packed_sequences,
+)
 from cashward.plans.frames import conform
 from cashward.plans.scratch import reusable
+from cashward.plans.sizing import source_bytes
 from cashward.plans.skew import lookup_join
 from cashward.sources.store import LedgerStore
 
@@ -76,7 +83,7 @@ def post_staged_series(ledger: Ledger, output: str, run_id: str) -> JournalRun:
     account, or if it does not sum to zero. A refused series holds up no other.
     """
     store = LedgerStore(ledger, output)
-    with store.run("post", run_id) as run:
+    with store.run("post", run_id, staged=source_bytes(ledger.staged_lines)) as run:
         current = store.ledger()
         verdicts = store.decisions("post").append_once(run, lambda: _verdicts(current))
         judged = cache(lambda: _judged_lines(current, verdicts))
@@ -91,7 +98,8 @@ def _verdicts(ledger: Ledger) -> DataFrame:
     series = reusable(measure_series(distinct_postings(ledger.staged_lines)))
     ends = ledger_ends(ledger.gl_lines)
     placed = lookup_join(series, ends, BOOK, "sequence", "left")
-    return judge_series(placed, ledger.gl_lines, sound="POSTED").selectExpr(
+    posted = packed_sequences(posted=ledger.gl_lines)
+    return judge_series(placed, posted, sound="POSTED").selectExpr(
         *SERIES, "status", "line_count", "imbalance", "credit_total", "last_line_id"
     )
 

@@ -1,8 +1,9 @@
-"""The jobs, run over a folder of exported tables.
+"""The jobs, run over an export or a loaded ledger.
 
-Each stores its changes in ``output`` and returns a report read back from there. Without an
-``output`` it is a trial run into a new folder under ``spark.checkpoint.dir``. ``years`` names
-(book id, year id) pairs to handle in place of the job's usual targets.
+Each stores its changes in ``output`` and returns a report read back from there. An ``output`` needs
+a ``run_id``, which tells a new run from a retry. Without an ``output`` it is a trial run into a new
+folder under ``spark.checkpoint.dir``. ``years`` names (book id, year id) pairs to handle in place
+of the job's usual targets.
 """
 
 from __future__ import annotations
@@ -12,54 +13,60 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cashward.jobs import closing, installation, loading, posting, recovery
+from cashward.jobs import closing, installation, loading, posting, recovery, refresh, year_end
 from cashward.ledger import DEFAULT_AS_OF, YEAR, Ledger
 from cashward.plans.scratch import output_folder
-from cashward.sources.exports import open_export
-from cashward.sources.store import LedgerStore
+from cashward.sources.loaded import open_ledger
 
 Years = Sequence[tuple[int, int]]
 
-_FIRST_RUN = "1"
 _POSTED = ("line_count", "credit_total", "closed_after")
 
 
 def read_ledger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the export into a typed ledger folder, and give control totals of what was stored."""
-    ledger, folder = open_export(spark, data_dir), output_folder(spark, output)
-    return loading.control_totals(loading.load_ledger(ledger, folder, loading.CLOSING_TABLES))
+    ledger, folder = open_ledger(spark, data_dir), output_folder(spark, output)
+    loaded = loading.load_ledger(ledger, folder, loading.tables_to_load(ledger))
+    return loading.control_totals(loaded)
+
+
+def refresh_ledger(spark: SparkSession, data_dir: str, output: str, run_id: str) -> DataFrame:
+    """Merge a newer export into a ledger that was loaded earlier, and say what changed."""
+    return refresh.refresh_loaded(open_ledger(spark, data_dir), output, run_id).summary
 
 
 def install_settings(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    run_id: str = _FIRST_RUN,
-    as_of: date = DEFAULT_AS_OF,
+    run_id: str | None = None,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Add the default cash-basis settings to every book that meets the prerequisites."""
-    ledger, folder = open_export(spark, data_dir), output_folder(spark, output)
-    return installation.install_defaults(ledger, as_of, folder, run_id).outcomes
+    if output and as_of is None:
+        raise ValueError("An output needs as_of, which decides the first cash year that is stored.")
+    ledger, day = open_ledger(spark, data_dir), as_of or DEFAULT_AS_OF
+    return installation.install_defaults(ledger, day, *_run_in(spark, output, run_id)).outcomes
 
 
 def post_journal(
-    spark: SparkSession, data_dir: str, output: str | None = None, run_id: str = _FIRST_RUN
+    spark: SparkSession, data_dir: str, output: str | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Post the sound staged series exactly once, and say what became of each series."""
-    ledger = open_export(spark, data_dir)
-    return posting.post_staged_series(ledger, output_folder(spark, output), run_id).outcomes
+    ledger = open_ledger(spark, data_dir)
+    return posting.post_staged_series(ledger, *_run_in(spark, output, run_id)).outcomes
 
 
 def cash_adjustment(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    run_id: str = _FIRST_RUN,
+    run_id: str | None = None,
     years: Years | None = None,
 ) -> DataFrame:
     """Post the cash-basis entry of every year that can take one, and list the posted lines."""
     ledger, targets = _ledger_and_targets(spark, data_dir, years)
-    run = closing.adjust_years(ledger, targets, output_folder(spark, output), run_id)
+    run = closing.adjust_years(ledger, targets, *_run_in(spark, output, run_id))
     header = ("sequence", "doc_number", "source", "doc_type")
     return run.lines.selectExpr(
         *YEAR, "line_no", "component", *header, "account_id", "amount", "dist_date"
@@ -70,12 +77,12 @@ def cash_adjustment_with_notes(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    run_id: str = _FIRST_RUN,
+    run_id: str | None = None,
     years: Years | None = None,
 ) -> DataFrame:
     """Post the cash-basis entries with notes that list every document behind each line."""
     ledger, targets = _ledger_and_targets(spark, data_dir, years)
-    run = closing.adjust_years(ledger, targets, output_folder(spark, output), run_id, notes=True)
+    run = closing.adjust_years(ledger, targets, *_run_in(spark, output, run_id), notes=True)
     return run.lines.selectExpr(*YEAR, "line_no", "doc_number", "account_id", "amount", "notes")
 
 
@@ -83,12 +90,12 @@ def reverse_adjustment(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    run_id: str = _FIRST_RUN,
+    run_id: str | None = None,
     years: Years | None = None,
 ) -> DataFrame:
     """Back out the standing entry of every open year, and list the posted lines."""
     ledger, targets = _ledger_and_targets(spark, data_dir, years)
-    run = closing.reverse_adjustments(ledger, targets, output_folder(spark, output), run_id)
+    run = closing.reverse_adjustments(ledger, targets, *_run_in(spark, output, run_id))
     header = ("sequence", "doc_number")
     return run.lines.selectExpr(
         *YEAR, "reversed_line_id", *header, "account_id", "amount", "dist_date", "notes"
@@ -99,13 +106,13 @@ def close_year(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    run_id: str = _FIRST_RUN,
+    run_id: str | None = None,
     years: Years | None = None,
     notes: bool = False,
 ) -> DataFrame:
     """Adjust and close every year for which a close was requested."""
     ledger, targets = _ledger_and_targets(spark, data_dir, years, requested="close")
-    run = closing.close_years(ledger, targets, output_folder(spark, output), run_id, notes)
+    run = closing.close_years(ledger, targets, *_run_in(spark, output, run_id), notes)
     return run.outcomes.selectExpr(*YEAR, "status", "doc_number", "sequence", *_POSTED)
 
 
@@ -113,12 +120,12 @@ def reopen_year(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    run_id: str = _FIRST_RUN,
+    run_id: str | None = None,
     years: Years | None = None,
 ) -> DataFrame:
     """Reopen every year for which that was requested, and reverse its entry."""
     ledger, targets = _ledger_and_targets(spark, data_dir, years, requested="reopen")
-    run = closing.reopen_years(ledger, targets, output_folder(spark, output), run_id)
+    run = closing.reopen_years(ledger, targets, *_run_in(spark, output, run_id))
     return run.outcomes.selectExpr(*YEAR, "status", "doc_number", "reversed_sequence", *_POSTED)
 
 
@@ -126,43 +133,80 @@ def reclose_years(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    run_id: str = _FIRST_RUN,
+    run_id: str | None = None,
     years: Years | None = None,
     notes: bool = False,
 ) -> DataFrame:
     """Replace the entry of every closed year by one that reflects today's documents."""
     ledger, targets = _ledger_and_targets(spark, data_dir, years)
-    folder = output_folder(spark, output)
-    if targets is None:
-        targets = LedgerStore(ledger, folder).ledger().years.where("is_closed")
-    return closing.reclose_summary(*closing.reclose_years(ledger, targets, folder, run_id, notes))
+    halves = closing.reclose_years(ledger, targets, *_run_in(spark, output, run_id), notes)
+    return closing.reclose_summary(*halves)
+
+
+def close_and_report(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_id: str | None = None,
+    years: Years | None = None,
+) -> DataFrame:
+    """Load the export, close the requested years, and give every year's balances and income."""
+    ledger, targets = _ledger_and_targets(spark, data_dir, years, requested="close")
+    return year_end.close_and_report(ledger, targets, *_run_in(spark, output, run_id)).summary
+
+
+def close_and_post_staged(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_id: str | None = None,
+    years: Years | None = None,
+) -> DataFrame:
+    """Close the requested years, then post the staged series, and list all new series."""
+    ledger, targets = _ledger_and_targets(spark, data_dir, years, requested="close")
+    return year_end.close_and_post_staged(ledger, targets, *_run_in(spark, output, run_id))
 
 
 def replay_year_requests(
-    spark: SparkSession, data_dir: str, output: str | None = None, run_id: str = _FIRST_RUN
+    spark: SparkSession, data_dir: str, output: str | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Carry out each book's close and reopen requests one after another."""
-    ledger = open_export(spark, data_dir)
-    run = closing.replay_requests(ledger, ledger.requests, output_folder(spark, output), run_id)
+    ledger = open_ledger(spark, data_dir)
+    run = closing.replay_requests(ledger, ledger.requests, *_run_in(spark, output, run_id))
     return run.outcomes.selectExpr(
         "request_id", *YEAR, "action", "status", "doc_number", "line_count", "closed_after"
     )
 
 
 def resume_interrupted_close(
-    spark: SparkSession, data_dir: str, output: str | None = None, run_id: str = _FIRST_RUN
+    spark: SparkSession, data_dir: str, output: str | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Stop the requested close halfway, finish it from the store, and show that nothing doubled."""
     ledger, targets = _ledger_and_targets(spark, data_dir, None, requested="close")
-    folder = output_folder(spark, output)
-    return recovery.rehearse_interrupted_close(ledger, targets, folder, run_id)
+    return recovery.rehearse_interrupted_close(ledger, targets, *_run_in(spark, output, run_id))
+
+
+def abandon_failed_close(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Stop the requested close halfway, give it up, reopen as requested, and show what is left."""
+    ledger, to_close = _ledger_and_targets(spark, data_dir, None, requested="close")
+    to_reopen, run = ledger.requests.where("action = 'reopen'"), _run_in(spark, output, run_id)
+    return recovery.rehearse_abandoned_close(ledger, to_close, to_reopen, *run)
+
+
+def _run_in(spark: SparkSession, output: str | None, run_id: str | None) -> tuple[str, str]:
+    """The folder and the id of a run."""
+    if output and run_id is None:
+        raise ValueError("An output needs a run_id, which tells a new run from a retry.")
+    return output_folder(spark, output), run_id or "trial"
 
 
 def _ledger_and_targets(
     spark: SparkSession, data_dir: str, years: Years | None, requested: str | None = None
 ) -> tuple[Ledger, DataFrame | None]:
     """The named ``years``; failing that, those ``requested`` for an action; failing that, all."""
-    ledger = open_export(spark, data_dir)
+    ledger = open_ledger(spark, data_dir)
     if years is not None:
         return ledger, spark.createDataFrame(years, "book_id BIGINT, year_id BIGINT")
     return ledger, ledger.requests.where(f"action = '{requested}'") if requested else None

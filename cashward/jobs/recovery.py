@@ -1,15 +1,22 @@
-"""A rehearsal of the worst moment for a close to stop: entries posted, no year closed yet."""
+"""Giving up a failed run, and rehearsing both ways out of a close that stops at the worst moment.
+
+That moment is when its entries are posted and no year is closed yet.
+"""
 
 from __future__ import annotations
 
 from contextlib import suppress
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cashward.functions.expressions import named
 from cashward.functions.money import CREDIT_TOTAL, or_zero
-from cashward.jobs.closing import close_years
-from cashward.ledger import YEAR, Ledger
+from cashward.jobs.closing import close_years, reopen_years
+from cashward.ledger import BOOK, YEAR, Ledger
+from cashward.operators.fiscal import cash_years, within
+from cashward.operators.numbering import next_doc_number
+from cashward.sources.run_table import check_run_id
+from cashward.sources.runs import RunLog
 from cashward.sources.store import LedgerStore
 
 
@@ -17,6 +24,28 @@ class _RehearsedStop(Exception):
     """Ends the first attempt."""
 
 
+def abandon_run(spark: SparkSession, output: str, run: str) -> None:
+    """Give up a stopped run, named as in the error that it causes others, such as ``close.july``.
+
+    Its lines, flags and decisions stop counting all at once, its numbers are free again, and the
+    store accepts other runs. Doing so twice is harmless, and a finished run is refused.
+    """
+    check_run_id(run)
+    RunLog(spark, output.rstrip("/")).abandon(run)
+
+
+def rehearse_abandoned_close(
+    ledger: Ledger, to_close: DataFrame, to_reopen: DataFrame, output: str, run_id: str
+) -> DataFrame:
+    """Stop a close after posting, abandon it, reopen some years, and report each year's state.
+
+    The state must be what the reopening alone would have left.
+    """
+    _close_halfway(ledger, to_close, output, run_id)
+    abandon_run(ledger.spark, output, f"close.{run_id}")
+    return _year_states(reopen_years(ledger, to_reopen, output, run_id).ledger)
+
+
 def rehearse_interrupted_close(
     ledger: Ledger, targets: DataFrame | None, output: str, run_id: str
 ) -> DataFrame:
@@ -25,15 +54,39 @@ def rehearse_interrupted_close(
     Use it to confirm that a storage system keeps the exactly-once guarantee. The attempts share
     nothing but the output folder, so each year must end up with at most one new entry.
     """
+    _close_halfway(ledger, targets, output, run_id)
+    close_years(ledger, targets, output, run_id)
+    close_years(ledger, targets, output, run_id)
+    return _stored_years(LedgerStore(ledger, output))
+
 
+def _close_halfway(ledger: Ledger, targets: DataFrame | None, output: str, run_id: str) -> None:
     def stop(_posted: DataFrame) -> None:
         raise _RehearsedStop
 
     with suppress(_RehearsedStop):
         close_years(ledger, targets, output, run_id, before_closing=stop)
-    close_years(ledger, targets, output, run_id)
-    close_years(ledger, targets, output, run_id)
-    return _stored_years(LedgerStore(ledger, output))
+
+
+def _year_states(ledger: Ledger) -> DataFrame:
+    """Every year's flag, the lines dated in it, and the number that its next entry would get."""
+    lines = ledger.gl_lines.select(*BOOK, "line_id", "dist_date", "amount")
+    totals = (
+        within(lines, ledger.years, "dist_date", "line_id")
+        .groupBy(*YEAR)
+        .agg(*named(line_count="count(*)", credit_total=CREDIT_TOTAL))
+    )
+    return (
+        ledger.years.join(totals, YEAR, "left")
+        .join(next_doc_number(ledger.gl_lines, cash_years(ledger)), YEAR, "left")
+        .selectExpr(
+            *YEAR,
+            "is_closed IS TRUE AS is_closed",
+            "coalesce(line_count, 0) AS line_count",
+            f"{or_zero('credit_total')} AS credit_total",
+            "doc_number AS next_number",
+        )
+    )
 
 
 def _stored_years(store: LedgerStore) -> DataFrame:

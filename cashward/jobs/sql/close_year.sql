@@ -1,4 +1,4 @@
--- uses: lone_closes, last_sequences
+-- uses: lone_closes, taken_sequences
 WITH judged AS (
     SELECT *, if(alone = 'CREATED' AND count(*) OVER (PARTITION BY book_id, end_year, alone) > 1,
                  'NUMBER_CONFLICT', alone) AS status
@@ -12,4 +12,4 @@ SELECT book_id, year_id, status, if(status = 'CREATED', doc_number, NULL) AS doc
        if(status = 'CREATED', credit_total, 0) AS credit_total,
        nullif(status, 'UNKNOWN_YEAR')
            IN ('CREATED', 'NOT_ELIGIBLE', 'NO_ADJUSTMENT', 'ALREADY_CLOSED') AS closed_after
-FROM judged LEFT JOIN last_sequences USING (book_id)
+FROM judged LEFT JOIN taken_sequences USING (book_id)

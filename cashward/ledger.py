@@ -9,6 +9,8 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cashward.sources.schemas import MissingTableError
+
 # Ids repeat across books, so every key starts with the book.
 BOOK = ["book_id"]
 YEAR = ["book_id", "year_id"]
@@ -54,6 +56,14 @@ class Ledger:
         self.table = cache(open_table)
         self.stores = stores
 
+    def has(self, name: str) -> bool:
+        """Whether the table is there. One that is there but faulty still raises."""
+        try:
+            self.table(name)
+        except MissingTableError:
+            return False
+        return True
+
     def replace(self, **tables: DataFrame) -> Ledger:
         """The same ledger with some of its tables swapped for others."""
 

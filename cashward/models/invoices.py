@@ -16,6 +16,8 @@ from cashward.functions.money import total
 from cashward.ledger import ITEM
 from cashward.operators.applications import in_effect
 
+INVOICE = [*ITEM, "party_id", "dist_date", "amount"]
+
 
 def years_before(day: date, years: int) -> date:
     """The same day some years earlier; 29 February becomes the 28th."""
@@ -28,24 +30,27 @@ def share_of(part: str, whole: str) -> str:
     return f"least(greatest(double({part}) / double({whole}), 0), 1)"
 
 
-def invoices_with_payments(items: DataFrame, applications: DataFrame, **paid_by: str) -> DataFrame:
-    """Each dated invoice or voucher with a positive amount, and what had been applied to it.
+def daily_payments(items: DataFrame, applications: DataFrame) -> DataFrame:
+    """Each dated invoice or voucher with a positive amount, and what was ``applied`` to it by day.
 
-    ``paid_by`` maps the name of each new column to the last day that it includes, which may
-    depend on the invoice's ``dist_date``. Payments are summed per invoice and day before the
-    join, which bounds the rows of an invoice however often it was paid.
+    Payments are summed per invoice and ``applied_date`` before the join, which bounds the rows of
+    an invoice however often it was paid. One that was never paid has a row with nulls.
     """
-    invoice = [*ITEM, "party_id", "dist_date", "amount"]
     daily = (
         in_effect(applications)
         .withColumnRenamed("target_item_id", "item_id")
         .groupBy(*ITEM, "applied_date")
         .agg(*named(applied="sum(target_paid)"))
     )
+    invoices = items.where(f"{IS_INVOICE} AND amount > 0 AND dist_date IS NOT NULL")
+    return invoices.select(*INVOICE).join(daily, ITEM, "left")
+
+
+def invoices_with_payments(items: DataFrame, applications: DataFrame, **paid_by: str) -> DataFrame:
+    """Each invoice of ``daily_payments``, and what had been applied to it.
+
+    ``paid_by`` maps the name of each new column to the last day that it includes, which may
+    depend on the invoice's ``dist_date``.
+    """
     sums = {name: total("applied", f"applied_date <= {day}") for name, day in paid_by.items()}
-    return (
-        items.where(f"{IS_INVOICE} AND amount > 0 AND dist_date IS NOT NULL")
-        .join(daily, ITEM, "left")
-        .groupBy(*invoice)
-        .agg(*named(**sums))
-    )
+    return daily_payments(items, applications).groupBy(*INVOICE).agg(*named(**sums))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from math import log
 
@@ -25,6 +26,16 @@ class Scored:
     rows: DataFrame
     quality: dict[str, float | None]
 
+    @property
+    def rows_with_quality(self) -> DataFrame:
+        """The rows, with the measures as metadata of their last column, which Parquet keeps."""
+        return self.rows.withMetadata(self.rows.columns[-1], {"quality": json.dumps(self.quality)})
+
+
+def quality_of(rows: DataFrame) -> dict[str, float | None]:
+    """The held-out measures that came with a model's result."""
+    return json.loads(rows.schema[-1].metadata["quality"])
+
 
 def fit_probability(examples: DataFrame, features: list[str], label: str) -> str:
     """Learn ``label``, a share from 0 to 1, and return its probability as a SQL expression.

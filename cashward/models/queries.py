@@ -1,6 +1,7 @@
-"""The models as queries over a folder of exported tables.
+"""The models as queries over an export or a loaded ledger.
 
-Each learns from history up to a year before ``as_of``, and logs how it did on the year since.
+Each learns from history up to a year before ``as_of``, and measures how it did on the year since.
+``cashward.models.logistic.quality_of`` reads those measures from a result, also from a saved one.
 """
 
 from __future__ import annotations
@@ -14,45 +15,47 @@ from cashward.ledger import DEFAULT_AS_OF
 from cashward.models import cash_memos, settlement_forecast, slow_payment, unusual_entries
 from cashward.models.invoices import years_before
 from cashward.models.logistic import Scored
-from cashward.sources.exports import open_export
+from cashward.sources.loaded import open_ledger
 
 _log = logging.getLogger(__name__)
 
 
 def predict_slow_payment(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, store: str | None = None
 ) -> DataFrame:
     """The chance that each invoice of the last year is still unpaid after 90 days."""
-    ledger = open_export(spark, data_dir)
+    ledger = open_ledger(spark, data_dir, store)
     cutoff = years_before(as_of, 1)
     scored = slow_payment.predict_slow_payment(ledger.items, ledger.applications, cutoff, as_of)
     return _reported("slow payment model", scored)
 
 
 def forecast_next_year_settlement(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, store: str | None = None
 ) -> DataFrame:
     """How much of what was unpaid a year ago was expected to be settled since, and how much was."""
-    ledger = open_export(spark, data_dir)
+    ledger = open_ledger(spark, data_dir, store)
     cutoff = years_before(as_of, 1)
     scored = settlement_forecast.forecast_settlement(ledger.items, ledger.applications, cutoff)
     return _reported("settlement forecast", scored)
 
 
 def classify_cash_memos(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, store: str | None = None
 ) -> DataFrame:
     """The chance that each open credit memo without a receipt note really holds cash."""
-    ledger = open_export(spark, data_dir, sides=["AR"])
+    ledger = open_ledger(spark, data_dir, store, sides=["AR"])
     scored = cash_memos.classify_cash_memos(ledger, cutoff=years_before(as_of, 1))
     return _reported("cash memo model", scored)
 
 
-def unusual_journal_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def unusual_journal_entries(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """The ten entries around each year end that are most out of character for their book."""
-    return unusual_entries.unusual_journal_entries(open_export(spark, data_dir))
+    return unusual_entries.unusual_journal_entries(open_ledger(spark, data_dir, store))
 
 
 def _reported(model: str, scored: Scored) -> DataFrame:
     _log.info("Held-out quality of the %s: %s", model, scored.quality)
-    return scored.rows
+    return scored.rows_with_quality

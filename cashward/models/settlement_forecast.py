@@ -7,15 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from cashward.functions.expressions import date_literal, named
-from cashward.functions.money import total
+from cashward.functions.money import money, total
 from cashward.ledger import SIDE
-from cashward.models.invoices import invoices_with_payments, share_of, years_before
+from cashward.models.invoices import INVOICE, daily_payments, share_of, years_before
 from cashward.models.logistic import Scored, fit_probability
 from cashward.plans.scratch import materialize
 
-# How many anniversaries of the cut-off the model looks back to for its examples.
-_TRAINING_YEARS = 3
-
 _AGE = "ln((age + 30) / 180)"
 _PARTLY_PAID = "int(remainder < amount)"
 _FEATURES = [_AGE, f"pow({_AGE}, 2)", _PARTLY_PAID, f"{_PARTLY_PAID} * {_AGE}", "int(side = 'AR')"]
@@ -27,10 +24,10 @@ _HIGHEST_SHARE = 0.999999
 def forecast_settlement(items: DataFrame, applications: DataFrame, cutoff: date) -> Scored:
     """Per book and side, what was ``outstanding`` at ``cutoff``: its ``forecast`` and ``actual``.
 
-    The model replays earlier anniversaries of the cut-off, whose following years are history, to
+    The model replays every earlier anniversary of the cut-off, back to the oldest invoice, to
     learn an invoice's chance of settlement from its age and whether it was paid in part.
     """
-    unpaid = materialize(_unpaid_at_anniversaries(items, applications, cutoff))
+    unpaid = materialize(unpaid_at_anniversaries(items, applications, cutoff))
     history = unpaid.where("years_back > 0")
     chance = fit_probability(history, _FEATURES, label=share_of("settled", "remainder"))
 
@@ -60,20 +57,42 @@ def forecast_settlement(items: DataFrame, applications: DataFrame, cutoff: date)
     return Scored(rows, _errors(rows))
 
 
-def _unpaid_at_anniversaries(items: DataFrame, applications: DataFrame, cutoff: date) -> DataFrame:
-    """Each invoice at each anniversary with a ``remainder``, and what was ``settled`` next."""
-    # Day 0 is a year after the cut-off, day 1 the cut-off, and so on into the past.
-    days = [date_literal(years_before(cutoff, back)) for back in range(-1, _TRAINING_YEARS + 1)]
-    invoices = invoices_with_payments(
-        items, applications, **{f"paid_{index}": day for index, day in enumerate(days)}
-    )
-    snapshots = ", ".join(
-        f"struct({index - 1} AS years_back, datediff({day}, dist_date) AS age,"
-        f" amount - paid_{index} AS remainder, paid_{index - 1} - paid_{index} AS settled)"
-        for index, day in enumerate(days[1:], start=1)
-    )
-    return invoices.selectExpr(*SIDE, "amount", f"inline(array({snapshots}))").where(
-        "age >= 0 AND remainder > 0"
+def unpaid_at_anniversaries(items: DataFrame, applications: DataFrame, cutoff: date) -> DataFrame:
+    """Each invoice at each anniversary with a ``remainder``, and what was ``settled`` next.
+
+    An invoice has a row for each year of its own age, so one mistyped date slows nothing else.
+    """
+    first_day = date_literal(years_before(cutoff, 0))
+
+    def anniversary(years_back: str) -> str:
+        return f"add_months({first_day}, -12 * ({years_back}))"
+
+    def years_back_to(day: str) -> str:
+        """The earliest anniversary on or after a day, counted backwards from the cut-off."""
+        same_year = f"{cutoff.year} - year({day})"
+        return f"({same_year} - int({day} > {anniversary(same_year)}))"
+
+    def paid(condition: str) -> str:
+        step = money(f"so_far + if(payment.by_year {condition}, payment.applied, 0)")
+        return f"aggregate(payments, {money('0')}, (so_far, payment) -> {step})"
+
+    return (
+        daily_payments(items, applications)
+        .where(f"dist_date <= {first_day}")
+        .groupBy(*INVOICE, *named(by_year=years_back_to("applied_date")))
+        .agg(*named(applied=total("applied")))
+        .groupBy(*INVOICE)
+        .agg(*named(payments="collect_list(struct(by_year, applied))"))
+        .selectExpr("*", f"explode(sequence(0, {years_back_to('dist_date')})) AS years_back")
+        .selectExpr(
+            *SIDE,
+            "amount",
+            "years_back",
+            f"datediff({anniversary('years_back')}, dist_date) AS age",
+            f"amount - {paid('>= years_back')} AS remainder",
+            f"{paid('= years_back - 1')} AS settled",
+        )
+        .where("remainder > 0")
     )
 
 

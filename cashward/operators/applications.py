@@ -39,7 +39,7 @@ def with_item(
     )
     # One list of hot items for both roles lets two lookups share one shuffle of the items.
     named_items = (applications if origin is None else origin).selectExpr(
-        *SIDE, "application_id", f"explode(array(source_item_id, target_item_id)) AS {item_id}"
+        f"* EXCEPT ({item_id})", f"explode(array(source_item_id, target_item_id)) AS {item_id}"
     )
     return lookup_join(applications, details, [*SIDE, item_id], "application_id", how, named_items)
 

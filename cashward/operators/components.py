@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 from cashward.functions.documents import IS_CASH_SOURCE, OPEN_BALANCE, signed
 from cashward.functions.expressions import named
 from cashward.functions.money import money, total
-from cashward.ledger import ITEM, YEAR
+from cashward.ledger import ITEM, SIDE, YEAR
 from cashward.operators.applications import claims, in_effect, with_item
 from cashward.operators.fiscal import within
 from cashward.plans.frames import stack
-from cashward.plans.skew import lookup_join
+from cashward.plans.skew import lookup_join, probe
 
 COMPONENTS = ("AR_OPEN", "AR_SETTLED", "AP_OPEN", "AP_SETTLED")
 COMPONENT = [*YEAR, "component"]
@@ -34,6 +34,8 @@ SETTLED_TOTAL = total("amount", f"NOT {IS_OPEN_COMPONENT}")
 # bill moves no cash, so counting it as settled cancels the memo out again.
 IS_CURRENT_MEMO = "(source_doc_type = 'C' AND source_in_span AND source_item_id > 0)"
 
+_ENDS = ("source_item_id", "target_item_id")
+
 
 def open_items(items: DataFrame, spans: DataFrame) -> DataFrame:
     """The open items distributed in each span, with the ``value`` they add to a ``component``.
@@ -52,10 +54,10 @@ def settlements(applications: DataFrame, items: DataFrame, spans: DataFrame) ->
     whether the source item exists and was distributed in the same span.
     """
     dated_items = items.where("dist_date IS NOT NULL")
-    in_span = within(in_effect(applications), spans, "applied_date", "application_id")
-    targeted = with_item(in_span, dated_items, "target", "inner", origin=applications)
+    in_span, probed = _applied_within(applications, spans)
+    targeted = with_item(in_span, dated_items, "target", "inner", origin=probed)
     to_older_items = targeted.where("target_item_dist_date < start_date")
-    return with_item(to_older_items, dated_items, "source", "left", origin=applications).selectExpr(
+    return with_item(to_older_items, dated_items, "source", "left", origin=probed).selectExpr(
         "*",
         "(source_item_dist_date BETWEEN start_date AND end_date) IS TRUE AS source_in_span",
         "concat(side, '_SETTLED') AS component",
@@ -93,7 +95,46 @@ def open_balances(items: DataFrame, years: DataFrame) -> DataFrame:
 
 def prior_year_settled(applications: DataFrame, items: DataFrame, years: DataFrame) -> DataFrame:
     """``AR_SETTLED`` and ``AP_SETTLED`` for every year that has settlements on that side."""
-    return component_totals(settlements(applications, items, years))
+    return settled_totals(applications, items, years).drop("application_count")
+
+
+def settled_totals(applications: DataFrame, items: DataFrame, years: DataFrame) -> DataFrame:
+    """The ``amount`` and ``application_count`` of each year's ``settlements``, in a single join.
+
+    Only a credit memo's value depends on its source item. So memos meet the items twice, once for
+    either end, and are paired up again; all other applications are summed straight after the join.
+    """
+    in_year, probed = _applied_within(applications, years)
+    is_memo = "(source_doc_type = 'C' AND source_item_id > 0)"
+    ends = f"if({is_memo}, array(target_item_id, source_item_id), array(target_item_id))"
+    each_end = f"posexplode({ends}) AS (end, item_id)"
+    met = lookup_join(
+        in_year.selectExpr("*", each_end),
+        items.selectExpr(*ITEM, "dist_date AS booked"),
+        ITEM,
+        "application_id",
+        origin=probed.selectExpr("*", each_end),
+    )
+    return (
+        met.where("if(end = 0, booked < start_date, booked BETWEEN start_date AND end_date)")
+        .selectExpr(
+            *YEAR,
+            "concat(side, '_SETTLED') AS component",
+            f"if({is_memo}, application_id, NULL) AS memo_id",
+            "end = 0 AS is_target",
+            f"if(end = 0 AND ({IS_CASH_SOURCE} OR {is_memo}), target_paid, NULL) AS value",
+        )
+        .groupBy(*COMPONENT, "memo_id")
+        .agg(*named(value="sum(value)", targets="count_if(is_target)", ends="count(*)"))
+        .where("targets > 0")
+        .groupBy(*COMPONENT)
+        .agg(
+            *named(
+                amount=total("value", "memo_id IS NULL OR ends > targets"),
+                application_count="sum(targets)",
+            )
+        )
+    )
 
 
 def year_end_movements(items: DataFrame, applications: DataFrame, years: DataFrame) -> DataFrame:
@@ -154,4 +195,14 @@ def audit_trail_rows(items: DataFrame, applications: DataFrame, years: DataFrame
 
 def year_amounts(items: DataFrame, applications: DataFrame, years: DataFrame) -> DataFrame:
     """The four amounts side by side, for each year to which any record adds something."""
-    return audit_trail(items, applications, years).groupBy(*YEAR).agg(*named(**COMPONENT_TOTALS))
+    unpaid = open_items(items, years).selectExpr(*COMPONENT, "value AS amount")
+    amounts = stack(unpaid, prior_year_settled(applications, items, years)).where("amount != 0")
+    return amounts.groupBy(*YEAR).agg(*named(**COMPONENT_TOTALS))
+
+
+def _applied_within(applications: DataFrame, spans: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The applications in effect by span, and one probe that serves this join and later ones."""
+    counted = in_effect(applications)
+    keys = counted.select(*SIDE, "application_id", "applied_date", "source_doc_type", *_ENDS)
+    probed = probe(keys, *SIDE, "application_id")
+    return within(counted, spans, "applied_date", "application_id", origin=probed), probed

@@ -20,6 +20,7 @@ from cashward.operators.journal import ENTRY, LINE_COUNT, LINES_WITHOUT_ACCOUNT
 from cashward.operators.numbering import IS_ACTIVE, NEXT_NUMBER, TOP_NUMBER, with_counters
 from cashward.operators.policy import stored_policy, year_policies
 from cashward.operators.receipts import blocked_books
+from cashward.plans.scratch import reusable
 
 POSTS = "(status IN ('CREATED', 'REVERSED'))"
 
@@ -95,24 +96,29 @@ def target_years(ledger: Ledger, targets: DataFrame | None) -> DataFrame:
     return wanted.join(years, YEAR, "left")
 
 
-def with_entries(years: DataFrame, ledger: Ledger, needed: str = "true") -> DataFrame:
-    """Add all that adjusting depends on: the ``entry``, period, counter and blocking memos.
+def with_documents(years: DataFrame, ledger: Ledger, needed: str = "is_eligible") -> DataFrame:
+    """Add what no job changes: the four amounts, ``has_period`` and ``blocking_memos``.
 
-    Documents are summed only for the eligible years that meet the condition ``needed``.
+    Documents are summed only for the years that meet the condition ``needed``.
     """
-    spans = years.where(f"is_eligible AND {needed}").selectExpr(*YEAR, "start_date", "end_date")
-    with_amounts = (
+    spans = years.where(needed).selectExpr(*YEAR, "start_date", "end_date")
+    return (
         with_period_flag(years, ledger.periods)
         .join(year_amounts(ledger.items, ledger.applications, spans), YEAR, "left")
         .join(blocked_books(ledger.items, ledger.receipts), BOOK, "left")
     )
-    return with_counters(with_amounts, ledger.gl_lines).selectExpr("*", f"{ENTRY} AS entry")
+
+
+def with_entries(documented_years: DataFrame, gl_lines: DataFrame) -> DataFrame:
+    """Add the rest of what adjusting depends on: each year's counter and its ``entry``."""
+    return with_counters(documented_years, gl_lines).selectExpr("*", f"{ENTRY} AS entry")
 
 
 def _decide_entries(
     ledger: Ledger, years: DataFrame, needed: str, status: str, closed_after: str
 ) -> DataFrame:
-    prepared = with_entries(years, ledger, needed)
+    documented = with_documents(reusable(years), ledger, f"is_eligible AND {needed}")
+    prepared = with_entries(documented, ledger.gl_lines)
     return _settle(prepared, status, closed_after, doc_number=NEXT_NUMBER, entry="entry")
 
 

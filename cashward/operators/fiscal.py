@@ -17,12 +17,15 @@ from cashward.sources.schemas import export_name
 _YEAR_SLOTS = 8
 
 
-def within(rows: DataFrame, spans: DataFrame, day: str, row_id: str) -> DataFrame:
+def within(
+    rows: DataFrame, spans: DataFrame, day: str, row_id: str, origin: DataFrame | None = None
+) -> DataFrame:
     """Join each row to every span of its book that contains the date ``day``, ends included.
 
     ``spans`` are years or periods: ``book_id``, ``start_date``, ``end_date`` and any further
     columns, all of which the rows take on. Rows with no date or no span drop out. ``row_id`` is
-    any column that tells rows apart, by which a very large book is spread over tasks.
+    any column that tells rows apart, by which a very large book is spread over tasks; see
+    ``lookup_join``, also for ``origin``.
     """
     last_year = f"least(year(end_date), year(start_date) + {_YEAR_SLOTS - 1})"
     slotted_spans = (
@@ -30,9 +33,11 @@ def within(rows: DataFrame, spans: DataFrame, day: str, row_id: str) -> DataFram
         .selectExpr("*", f"explode(sequence(year(start_date), {last_year})) AS _year")
         .selectExpr("* EXCEPT (_year)", f"pmod(_year, {_YEAR_SLOTS}) AS _slot")
     )
-    slotted_rows = rows.selectExpr("*", f"pmod(year({day}), {_YEAR_SLOTS}) AS _slot")
+    slot = f"pmod(year({day}), {_YEAR_SLOTS}) AS _slot"
+    slotted_rows = rows.selectExpr("*", slot)
+    origin = None if origin is None else origin.selectExpr("*", slot)
     return (
-        lookup_join(slotted_rows, slotted_spans, [*BOOK, "_slot"], row_id)
+        lookup_join(slotted_rows, slotted_spans, [*BOOK, "_slot"], row_id, origin=origin)
         .where(f"{day} >= start_date AND {day} <= end_date")
         .drop("_slot")
     )

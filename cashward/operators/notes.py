@@ -8,18 +8,19 @@ from cashward.functions.entry_numbers import HAS_EXACT_PREFIX
 from cashward.functions.expressions import named
 from cashward.functions.money import formatted
 from cashward.operators.components import COMPONENT, IS_CURRENT_MEMO, open_items, settlements
+from cashward.plans.scratch import reusable
+from cashward.plans.sizing import INLINE_NOTE_BYTES, setting
+from cashward.plans.skew import lookup_join
 
 # The wording of the text, which readers of posted entries rely on.
 _HEADING = r"\n\nDocument Details:\n---------------------------------------------\n"
 _TITLE = "Document Details:"
 _APPLIED_TO = " applied to "
+_SEE_PAGES = r"%d lines of %d bytes in all are too long to stand here; read the note pages.\n"
 
 # A page covers this many consecutive record ids, so it never has more lines than that.
 _PAGE_BITS = 12
 
-# Just under the 2 GiB that one Spark row can hold.
-MAX_NOTE_BYTES = 2_000_000_000
-
 _DETAIL_PATTERN = (
     r"(?s)^(.*?) / ([0-9]{4}-[0-9]{2}-[0-9]{2})"
     r" / (-?[0-9]{1,3}(?:,[0-9]{3}){0,4}\.[0-9]{2})"
@@ -82,25 +83,26 @@ def note_pages(lines: DataFrame) -> DataFrame:
     )
 
 
-def whole_notes(lines: DataFrame) -> DataFrame:
+def oversized_notes(pages: DataFrame) -> DataFrame:
+    """The components whose text is too long for one value, with its ``note_bytes``.
+
+    Pages are measured where they lie, so no text moves.
+    """
+    sizes = pages.groupBy(*COMPONENT).agg(*named(note_bytes="sum(octet_length(text))"))
+    return sizes.where(f"note_bytes > {setting(pages.sparkSession, INLINE_NOTE_BYTES)}")
+
+
+def whole_notes(pages: DataFrame) -> DataFrame:
     """Each component's complete text as one value, ``details``; null if every line is null.
 
-    Only finished pages are brought together. A text that no value could hold, which takes tens of
-    millions of documents in one year, fails the job by name before it exhausts an executor.
+    ``pages`` is read twice, so it should be stored. The pages of an oversized note are never
+    brought together: its ``details`` say how long it is and refer the reader to them.
     """
-    size = f"sum(octet_length(text)) OVER (PARTITION BY {', '.join(COMPONENT)})"
-    complaint = (
-        "format_string('The %s note of book %d, year %d is too long for one value; use its pages.',"
-        " component, book_id, year_id)"
-    )
-    details = f"concat('{_HEADING}', listagg(text) WITHIN GROUP (ORDER BY page))"
-    return (
-        note_pages(lines)
-        .selectExpr("*", f"{size} AS size")
-        .where(f"if(size > {MAX_NOTE_BYTES}, raise_error({complaint}), true)")
-        .groupBy(*COMPONENT)
-        .agg(*named(details=details, line_count="sum(line_count)"))
-    )
+    measured = lookup_join(pages, reusable(oversized_notes(pages)), COMPONENT, "page", "left")
+    joined = "listagg(if(note_bytes IS NULL, text, NULL)) WITHIN GROUP (ORDER BY page)"
+    referral = f"format_string('{_SEE_PAGES}', sum(line_count), max(note_bytes))"
+    details = f"concat('{_HEADING}', if(max(note_bytes) IS NULL, {joined}, {referral}))"
+    return measured.groupBy(*COMPONENT).agg(*named(details=details, line_count="sum(line_count)"))
 
 
 def posted_note_details(gl_lines: DataFrame) -> DataFrame:

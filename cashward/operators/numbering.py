@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 
 from cashward.functions import entry_numbers as numbers
 from cashward.functions.expressions import named
-from cashward.ledger import BOOK, YEAR
+from cashward.ledger import BOOK, SERIES, YEAR, Ledger
+from cashward.plans.frames import stack
 from cashward.plans.running import running_sum, with_running
 
 # Fiscal years of one book that end in the same calendar year share a counter.
@@ -71,6 +72,24 @@ def active_adjustment(gl_lines: DataFrame, years: DataFrame) -> DataFrame:
     )
 
 
+def taken_places(ledger: Ledger) -> DataFrame:
+    """The sequences and line ids that new entries must stay above, in place of the posted lines.
+
+    A staged series keeps its sequence when it is posted, so no entry may take that meanwhile.
+    """
+    posted = ledger.gl_lines.select(*SERIES, "line_id")
+    if not ledger.has("staged_lines"):
+        return posted
+    return stack(posted, ledger.staged_lines.select(*SERIES))
+
+
+def numbering_digest(ledger: Ledger) -> DataFrame:
+    """A few rows per book that give the same counters and ends as its whole general ledger."""
+    entries = ledger.gl_lines.where(numbers.HAS_PREFIX_IN_ANY_CASE).select(*SERIES, "doc_number")
+    ends = ledger_ends(taken_places(ledger)).toDF(*SERIES, "line_id")
+    return stack(entries.distinct(), ends)
+
+
 def ledger_ends(gl_lines: DataFrame) -> DataFrame:
     """Each book's highest sequence and line id, after which new postings are numbered."""
     return gl_lines.groupBy(*BOOK).agg(

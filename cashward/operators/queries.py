@@ -1,4 +1,7 @@
-"""Each step of the adjustment as a query over a folder of exported tables."""
+"""Each step of the adjustment as a query over an export or a loaded ledger.
+
+With ``store``, an output folder of the jobs, each also sees the lines and flags kept there.
+"""
 
 from __future__ import annotations
 
@@ -18,144 +21,162 @@ from cashward.operators import (
     receipts,
 )
 from cashward.operators.fiscal import cash_years
-from cashward.sources.exports import open_export
+from cashward.plans.scratch import reusable
+from cashward.sources.loaded import open_ledger
 
 
-def resolve_policy(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def resolve_policy(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, store: str | None = None
+) -> DataFrame:
     """One typed policy row per book, with defaults for missing settings."""
-    ledger = open_export(spark, data_dir)
+    ledger = open_ledger(spark, data_dir, store)
     return policy.resolve_policy(ledger.settings, ledger.years, as_of)
 
 
-def audit_books(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_books(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Whether each book meets the three prerequisites of cash-basis reporting."""
-    ledger = open_export(spark, data_dir)
+    ledger = open_ledger(spark, data_dir, store)
     return policy.audit_books(ledger.settings, ledger.years)
 
 
-def eligible_years(spark: SparkSession, data_dir: str) -> DataFrame:
+def eligible_years(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The fiscal years that get a cash-basis adjustment."""
-    return cash_years(open_export(spark, data_dir))
+    return cash_years(open_ledger(spark, data_dir, store))
 
 
-def assign_fiscal_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_fiscal_year(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The fiscal year in which each item and application counts."""
-    ledger = open_export(spark, data_dir)
+    ledger = open_ledger(spark, data_dir, store)
     return fiscal.assign_fiscal_year(ledger.items, ledger.applications, ledger.years)
 
 
-def last_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def last_period(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The accounting period that receives each year's entry."""
-    return fiscal.last_period(open_export(spark, data_dir).periods)
+    return fiscal.last_period(open_ledger(spark, data_dir, store).periods)
 
 
-def period_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_transitions(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Whether each year's last period is open, has to be reopened, or cannot take an entry."""
-    ledger = open_export(spark, data_dir)
+    ledger = open_ledger(spark, data_dir, store)
     return fiscal.period_transitions(ledger.periods, ledger.years)
 
 
-def unapplied_receipt_memos(spark: SparkSession, data_dir: str) -> DataFrame:
+def unapplied_receipt_memos(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Open credit memos that hold unapplied cash, and so block their book."""
-    ledger = open_export(spark, data_dir, sides=["AR"])
+    ledger = open_ledger(spark, data_dir, store, sides=["AR"])
     return receipts.unapplied_receipt_memos(ledger.items, ledger.receipts)
 
 
-def prior_year_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+def prior_year_applications(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Each year's payments and credits towards documents of earlier years."""
-    ledger = open_export(spark, data_dir)
+    ledger = open_ledger(spark, data_dir, store)
     return components.prior_year_applications(ledger.applications, ledger.items, cash_years(ledger))
 
 
-def ar_open_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def ar_open_balance(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Revenue booked in each year and not collected yet."""
-    ledger = open_export(spark, data_dir, sides=["AR"])
+    ledger = open_ledger(spark, data_dir, store, sides=["AR"])
     return components.open_balances(ledger.items, cash_years(ledger))
 
 
-def ap_open_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def ap_open_balance(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Expense booked in each year and not paid yet."""
-    ledger = open_export(spark, data_dir, sides=["AP"])
+    ledger = open_ledger(spark, data_dir, store, sides=["AP"])
     return components.open_balances(ledger.items, cash_years(ledger))
 
 
-def ar_prior_year_settled(spark: SparkSession, data_dir: str) -> DataFrame:
+def ar_prior_year_settled(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """What each year collected on earlier years' receivables."""
-    ledger = open_export(spark, data_dir, sides=["AR"])
+    ledger = open_ledger(spark, data_dir, store, sides=["AR"])
     return components.prior_year_settled(ledger.applications, ledger.items, cash_years(ledger))
 
 
-def ap_prior_year_settled(spark: SparkSession, data_dir: str) -> DataFrame:
+def ap_prior_year_settled(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """What each year paid on earlier years' payables."""
-    ledger = open_export(spark, data_dir, sides=["AP"])
+    ledger = open_ledger(spark, data_dir, store, sides=["AP"])
     return components.prior_year_settled(ledger.applications, ledger.items, cash_years(ledger))
 
 
-def adjustment_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+def adjustment_audit_trail(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Every document and payment behind each amount, one row each."""
-    ledger = open_export(spark, data_dir)
+    ledger = open_ledger(spark, data_dir, store)
     return components.audit_trail_rows(ledger.items, ledger.applications, cash_years(ledger))
 
 
-def open_item_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_item_notes(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The audit text for each year's unpaid receivables and payables."""
-    ledger = open_export(spark, data_dir)
-    return notes.whole_notes(notes.open_item_lines(ledger.items, cash_years(ledger)))
+    ledger = open_ledger(spark, data_dir, store)
+    lines = notes.open_item_lines(ledger.items, cash_years(ledger))
+    return notes.whole_notes(reusable(notes.note_pages(lines)))
 
 
-def settlement_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+def settlement_notes(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The audit text for each year's settlements of earlier documents."""
-    ledger = open_export(spark, data_dir)
+    ledger = open_ledger(spark, data_dir, store)
     lines = notes.settlement_lines(ledger.applications, ledger.items, cash_years(ledger))
-    return notes.whole_notes(lines)
+    return notes.whole_notes(reusable(notes.note_pages(lines)))
 
 
-def audit_note_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_note_pages(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The audit text in pages of bounded size, for books whose notes outgrow a single value."""
-    ledger = open_export(spark, data_dir)
+    ledger = open_ledger(spark, data_dir, store)
     lines = notes.detail_lines(ledger.items, ledger.applications, cash_years(ledger))
     return notes.note_pages(lines.where("line != ''"))
 
 
-def posted_note_details(spark: SparkSession, data_dir: str) -> DataFrame:
+def posted_note_details(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The documents listed in the notes of posted adjustments, parsed back into rows."""
-    return notes.posted_note_details(open_export(spark, data_dir).gl_lines)
+    return notes.posted_note_details(open_ledger(spark, data_dir, store).gl_lines)
 
 
-def next_doc_number(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_doc_number(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The document number that each year's next entry would get."""
-    ledger = open_export(spark, data_dir)
+    ledger = open_ledger(spark, data_dir, store)
     return numbering.next_doc_number(ledger.gl_lines, cash_years(ledger))
 
 
-def assign_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_series(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """An unused ledger sequence for each year's entry."""
-    ledger = open_export(spark, data_dir)
+    ledger = open_ledger(spark, data_dir, store)
     return numbering.assign_series(cash_years(ledger), ledger.gl_lines).select(*YEAR, "sequence")
 
 
-def active_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_adjustment(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Each year's latest entry, unless it was reversed."""
-    ledger = open_export(spark, data_dir)
+    ledger = open_ledger(spark, data_dir, store)
     active = numbering.active_adjustment(ledger.gl_lines, cash_years(ledger))
     return active.select(*YEAR, "doc_number", "sequence")
 
 
-def journal_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def journal_lines(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The balanced lines of each year's entry, before any check on whether it can be posted."""
-    ledger = open_export(spark, data_dir)
+    ledger = open_ledger(spark, data_dir, store)
     amounts = components.year_amounts(ledger.items, ledger.applications, cash_years(ledger))
     return journal.journal_lines(amounts, ledger.years, policy.stored_policy(ledger.settings))
 
 
-def cash_adjustment_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def cash_adjustment_outcomes(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """A dry run of the adjustment: what each year would post, or why it would not."""
-    return decisions.decide_adjustments(open_export(spark, data_dir)).selectExpr(
+    return decisions.decide_adjustments(open_ledger(spark, data_dir, store)).selectExpr(
         *YEAR, "status", "doc_number", f"bigint({journal.LINE_COUNT}) AS line_count"
     )
 
 
-def reverse_adjustment_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def reverse_adjustment_outcomes(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """A dry run of the reversal: which entry each year would back out, or why none."""
-    reversals = decisions.decide_reversals(open_export(spark, data_dir))
+    reversals = decisions.decide_reversals(open_ledger(spark, data_dir, store))
     return reversals.select(*YEAR, "status", "doc_number", "reversed_sequence")

@@ -13,6 +13,7 @@ from cashward.functions.expressions import named
 from cashward.ledger import BOOK
 from cashward.operators.applications import in_effect, with_item
 from cashward.plans.frames import stack
+from cashward.plans.scratch import reusable
 from cashward.plans.sieve import sieve
 from cashward.plans.skew import lookup_join
 
@@ -92,5 +93,5 @@ def cash_by_payment(receipts: DataFrame, applications: DataFrame, items: DataFra
 
 def _memos_and_candidates(items: DataFrame, receipts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Few receipts share day and amount with an open memo, so most need not be shuffled."""
-    candidates = sieve(receipts, open_customer_memos(items), [*BOOK, "dist_date", "amount"])
-    return memos_naming_a_receipt(items), valid_receipts(candidates)
+    memos = reusable(memos_naming_a_receipt(items))
+    return memos, valid_receipts(sieve(receipts, memos, [*BOOK, "dist_date", "amount"]))

@@ -12,14 +12,29 @@ Each of these is a running column, which holds up for a queue of any length.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from cashward.functions.entry_numbers import COUNTER_SIZE, counter_suffix, entry_number
 from cashward.ledger import BOOK, YEAR, Ledger
 from cashward.operators import decisions
-from cashward.operators.numbering import COUNTER, NEXT_COUNTER, NEXT_NUMBER, ledger_ends
-from cashward.plans.running import previous, running_sum, with_running
-from cashward.plans.scratch import materialize
+from cashward.operators.numbering import (
+    COUNTER,
+    NEXT_COUNTER,
+    NEXT_NUMBER,
+    ledger_ends,
+    taken_places,
+)
+from cashward.plans.running import (
+    RunningColumn,
+    hot_groups,
+    in_windows,
+    previous,
+    running_sum,
+    with_running,
+)
+from cashward.plans.scratch import materialize, reusable
 from cashward.plans.skew import lookup_join
 
 IS_KNOWN_ACTION = "(action IN ('close', 'reopen'))"
@@ -29,6 +44,9 @@ QUEUE_PLACE = f"struct({', '.join(QUEUE_ORDER)})"
 # A year's requests lie within those of its counter, so the two groupings share one shuffle.
 _YEAR_OF_COUNTER = [*COUNTER, "year_id"]
 
+# ``with_running``, or a stand-in for it.
+Running = Callable[..., DataFrame]
+
 
 def decide_requests(ledger: Ledger, requests: DataFrame) -> DataFrame:
     """Decide every distinct close or reopen request, in each book's order of time and id.
@@ -36,16 +54,41 @@ def decide_requests(ledger: Ledger, requests: DataFrame) -> DataFrame:
     The result has the columns of the ``decide_*`` functions, the request's own, and the
     ``sequence`` of whatever it posts.
     """
-    queue = _queue(ledger, requests.where(IS_KNOWN_ACTION))
-    queue = _with_standing_entry(_with_numbers(queue))
-    return _with_postings(_with_status(queue))
+    known = requests.where(IS_KNOWN_ACTION)
+    years = decisions.with_documents(reusable(decisions.target_years(ledger, known)), ledger)
+    return decide_queue(known, decisions.with_entries(years, ledger.gl_lines), taken_places(ledger))
+
+
+def decide_queue(requests: DataFrame, years: DataFrame, taken: DataFrame) -> DataFrame:
+    """``decide_requests``, given the years ``with_entries`` and the ledger's ``taken_places``.
+
+    The books with too many requests for one task are found once. All others go through plain
+    windows in one plan, and only those few through steps that are stored and split in turn.
+    """
+    queue = _queue(requests, years, taken)
+    busy_books = hot_groups(queue, BOOK, QUEUE_ORDER)
+    if busy_books is None:
+        return _decided(queue, in_windows)
+    quiet, busy = (queue.join(busy_books, BOOK, how) for how in ("left_anti", "left_semi"))
+    return _decided(quiet, in_windows).unionByName(_decided(busy, _stored_and_split))
+
+
+def _decided(queue: DataFrame, running: Running) -> DataFrame:
+    for step in (_with_numbers, _with_standing_entry, _with_status, _with_postings):
+        queue = step(queue, running)
+    return queue
+
+
+def _stored_and_split(
+    rows: DataFrame, group: list[str], order: list[str], **columns: RunningColumn
+) -> DataFrame:
+    return with_running(materialize(rows), group, order, **columns)
 
 
-def _queue(ledger: Ledger, requests: DataFrame) -> DataFrame:
+def _queue(requests: DataFrame, years: DataFrame, taken: DataFrame) -> DataFrame:
     """Store the requests beside everything about their year that the replay cannot change."""
-    years = decisions.with_entries(decisions.target_years(ledger, requests), ledger)
     facts = (
-        years.join(ledger_ends(ledger.gl_lines), BOOK, "left")
+        years.join(ledger_ends(taken), BOOK, "left")
         .selectExpr("* EXCEPT (is_closed)", "is_closed IS TRUE AS was_closed", "false AS is_closed")
         .selectExpr(
             *YEAR,
@@ -71,29 +114,29 @@ def _queue(ledger: Ledger, requests: DataFrame) -> DataFrame:
     return materialize(lookup_join(distinct, facts, YEAR, "request_id"))
 
 
-def _with_flag(queue: DataFrame, reopening_fails: str) -> DataFrame:
+def _with_flag(queue: DataFrame, running: Running, reopening_fails: str) -> DataFrame:
     """Add ``is_closed``: the year's flag as the request finds it."""
     closes = decisions.closed_after_close("status_if_open")
     new_flag = (
         f"CASE WHEN action = 'close' AND {closes} THEN true"
         f" WHEN action = 'reopen' AND NOT ({reopening_fails}) THEN false END"
     )
-    flagged = with_running(queue, _YEAR_OF_COUNTER, QUEUE_ORDER, set_flag=previous(new_flag))
+    flagged = running(queue, _YEAR_OF_COUNTER, QUEUE_ORDER, set_flag=previous(new_flag))
     return flagged.selectExpr("* EXCEPT (set_flag)", "coalesce(set_flag, was_closed) AS is_closed")
 
 
-def _with_numbers(queue: DataFrame) -> DataFrame:
+def _with_numbers(queue: DataFrame, running: Running) -> DataFrame:
     """Find the requests that post an entry or look for one to reverse, and number the entries.
 
     Only a year without periods can fail to reopen, and such a year posts nothing. The ledger's
     history can therefore be worked out as if every reopening succeeded.
     """
-    events = _with_flag(queue, reopening_fails="false").selectExpr(
+    events = _with_flag(queue, running, reopening_fails="false").selectExpr(
         "* EXCEPT (is_closed)",
         "action = 'close' AND NOT is_closed AND status_if_open = 'CREATED' AS creates",
         "action = 'reopen' AND is_closed AND is_eligible AND has_period AS seeks_entry",
     )
-    counted = with_running(events, COUNTER, QUEUE_ORDER, entries=running_sum("int(creates)"))
+    counted = running(events, COUNTER, QUEUE_ORDER, entries=running_sum("int(creates)"))
     # Past 999 the counter gives 000 for good, because 999 remains the greatest number.
     counter = "first_counter + if(counter_moves, entries - 1, 0)"
     latest = counter_suffix(f"if({counter} < {COUNTER_SIZE}, {counter}, 0)")
@@ -105,7 +148,7 @@ def _with_numbers(queue: DataFrame) -> DataFrame:
     )
 
 
-def _with_standing_entry(queue: DataFrame) -> DataFrame:
+def _with_standing_entry(queue: DataFrame, running: Running) -> DataFrame:
     """Add the highest ``suffix`` so far, and whether its entry ``is_active`` at the request."""
     old_series = "if(suffix = top_suffix, top_series, 0)"
     new_series = "if(suffix = highest_new_suffix, if(counter_moves, 1, entries), 0)"
@@ -113,14 +156,15 @@ def _with_standing_entry(queue: DataFrame) -> DataFrame:
         "*", f"{old_series} + {new_series} = 1 AS posted_once"
     )
     reversed_suffix = previous("if(seeks_entry AND posted_once, suffix, NULL)")
-    return with_running(topped, COUNTER, QUEUE_ORDER, reversed_suffix=reversed_suffix).selectExpr(
+    return running(topped, COUNTER, QUEUE_ORDER, reversed_suffix=reversed_suffix).selectExpr(
         "*", "posted_once AND NOT suffix <=> reversed_suffix AS is_active"
     )
 
 
-def _with_status(queue: DataFrame) -> DataFrame:
+def _with_status(queue: DataFrame, running: Running) -> DataFrame:
     """Add each request's ``status`` and the flag that it leaves, ``closed_after``."""
-    flagged = _with_flag(queue, reopening_fails="is_eligible AND is_active AND has_period IS NULL")
+    lacks_period = "is_eligible AND is_active AND has_period IS NULL"
+    flagged = _with_flag(queue, running, reopening_fails=lacks_period)
     close_status = "if(is_closed, 'ALREADY_CLOSED', status_if_open)"
     after_close = decisions.closed_after_close("status")
     after_reopen = decisions.closed_after_reopen("status")
@@ -129,20 +173,20 @@ def _with_status(queue: DataFrame) -> DataFrame:
     ).selectExpr("*", f"if(action = 'close', {after_close}, {after_reopen}) AS closed_after")
 
 
-def _with_postings(queue: DataFrame) -> DataFrame:
+def _with_postings(queue: DataFrame, running: Running) -> DataFrame:
     """Give postings their sequence, and point each reversal at the entry that it undoes.
 
     An entry made earlier in the same queue is not in the ledger yet, so its reversal carries a
     copy of the ``entry``.
     """
     posts = decisions.POSTS
-    counted = with_running(queue, BOOK, QUEUE_ORDER, postings=running_sum(f"int({posts})"))
+    counted = running(queue, BOOK, QUEUE_ORDER, postings=running_sum(f"int({posts})"))
     numbered = counted.selectExpr(
         "*", f"if({posts}, coalesce(last_sequence, 0) + postings, NULL) AS sequence"
     )
     new_top = previous("if(new_suffix = suffix, struct(sequence, entry), NULL)")
     number = entry_number("end_year", "coalesce(new_suffix, suffix)")
-    return with_running(numbered, COUNTER, QUEUE_ORDER, new_top=new_top).selectExpr(
+    return running(numbered, COUNTER, QUEUE_ORDER, new_top=new_top).selectExpr(
         *QUEUE_ORDER,
         "action",
         *YEAR,

@@ -10,8 +10,7 @@ from cashward.functions.expressions import first_match, named
 from cashward.functions.money import CREDIT_TOTAL, total
 from cashward.ledger import BOOK, SERIES
 from cashward.plans.frames import stack
-from cashward.plans.scratch import reusable
-from cashward.plans.sieve import sieve
+from cashward.plans.sieve import thinned
 from cashward.plans.skew import lookup_join
 
 SERIES_MEASURES = {
@@ -28,13 +27,13 @@ SERIES_FAULTS = {
     "UNBALANCED": "null_amounts > 0 OR imbalance != 0",
 }
 
-_WORD = f"{word_of('sequence')} AS word"
+SEQUENCE_WORD = f"{word_of('sequence')} AS word"
 
 
 def lines_of(series: DataFrame, gl_lines: DataFrame, *columns: str) -> DataFrame:
     """Join a few stored ``series`` to all of their ledger lines: ``line_id`` and ``columns``."""
     lines = gl_lines.selectExpr(*SERIES, "line_id", *columns)
-    return lookup_join(reusable(sieve(lines, series, SERIES)), series, SERIES, "line_id")
+    return lookup_join(thinned(lines, series, SERIES), series, SERIES, "line_id")
 
 
 def packed_sequences(**tables: DataFrame) -> DataFrame:
@@ -43,7 +42,7 @@ def packed_sequences(**tables: DataFrame) -> DataFrame:
     A book's sequences are nearly consecutive, so this shuffles far less than ``distinct`` would.
     """
     bits = (
-        lines.selectExpr(*BOOK, _WORD, f"{bit_of('sequence')} AS {name}")
+        lines.selectExpr(*BOOK, SEQUENCE_WORD, f"{bit_of('sequence')} AS {name}")
         for name, lines in tables.items()
     )
     sets = {name: f"coalesce(bit_or({name}), 0)" for name in tables}
@@ -60,11 +59,14 @@ def measure_series(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*SERIES).agg(*named(**SERIES_MEASURES))
 
 
-def judge_series(series: DataFrame, gl_lines: DataFrame, sound: str) -> DataFrame:
-    """Give measured series a ``status``: ALREADY_POSTED, their first fault, or ``sound``."""
+def judge_series(series: DataFrame, posted: DataFrame, sound: str) -> DataFrame:
+    """Give measured series a ``status``: ALREADY_POSTED, their first fault, or ``sound``.
+
+    ``posted`` is the general ledger's ``packed_sequences`` under that name.
+    """
     rules = {"ALREADY_POSTED": holds("posted", "sequence"), **SERIES_FAULTS}
     return (
-        series.selectExpr("*", _WORD)
-        .join(packed_sequences(posted=gl_lines), [*BOOK, "word"], "left")
+        series.selectExpr("*", SEQUENCE_WORD)
+        .join(posted, [*BOOK, "word"], "left")
         .selectExpr(*series.columns, f"{first_match(rules, otherwise=sound)} AS status")
     )

@@ -45,7 +45,7 @@ def sieve(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def thinned(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
-    """Store what passes the sieve, or leave ``rows`` alone if too many are ``wanted`` for it to thin.
+    """Store what passes the sieve, or leave ``rows`` alone if so many are wanted that most would.
 
     ``wanted`` is counted first, so it should be a stored frame.
     """

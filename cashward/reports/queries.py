@@ -1,4 +1,7 @@
-"""The reports as queries over a folder of exported tables."""
+"""The reports as queries over an export or a loaded ledger.
+
+With ``store``, an output folder of the jobs, each also sees the lines and flags kept there.
+"""
 
 from __future__ import annotations
 
@@ -8,96 +11,124 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cashward.ledger import DEFAULT_AS_OF
 from cashward.reports import alternatives, breakdowns, statements, subledger
-from cashward.sources.exports import open_export
+from cashward.sources.loaded import open_ledger
 
 
-def adjustment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def adjustment_rollup(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The adjustments' effect on income, subtotalled by book, year, component and type."""
-    return breakdowns.adjustment_rollup(open_export(spark, data_dir))
+    return breakdowns.adjustment_rollup(open_ledger(spark, data_dir, store))
 
 
-def adjustment_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
+def adjustment_by_account(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Each adjustment split over the revenue and expense accounts of its documents."""
-    return breakdowns.adjustment_by_account(open_export(spark, data_dir))
+    return breakdowns.adjustment_by_account(open_ledger(spark, data_dir, store))
 
 
-def top_parties_by_component(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_parties_by_component(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """The five parties that weigh most in each amount."""
-    return breakdowns.top_parties_by_component(open_export(spark, data_dir))
+    return breakdowns.top_parties_by_component(open_ledger(spark, data_dir, store))
 
 
-def settlement_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+def settlement_vintages(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Each year's settlements by the year in which their documents were booked."""
-    return breakdowns.settlement_vintages(open_export(spark, data_dir))
+    return breakdowns.settlement_vintages(open_ledger(spark, data_dir, store))
 
 
-def uncounted_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
+def uncounted_settlements(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """The settlements that the adjustment leaves out, by reason."""
-    return breakdowns.uncounted_settlements(open_export(spark, data_dir))
+    return breakdowns.uncounted_settlements(open_ledger(spark, data_dir, store))
 
 
-def adjustment_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def adjustment_audit_sample(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Ten monetary-unit draws from the documents behind each year's adjustment."""
-    return breakdowns.adjustment_audit_sample(open_export(spark, data_dir))
+    return breakdowns.adjustment_audit_sample(open_ledger(spark, data_dir, store))
 
 
-def approx_affected_parties(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_affected_parties(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """An estimate of how many customers and vendors the adjustments touch."""
-    return breakdowns.approx_affected_parties(open_export(spark, data_dir))
+    return breakdowns.approx_affected_parties(open_ledger(spark, data_dir, store))
 
 
-def accrual_to_cash_income(spark: SparkSession, data_dir: str) -> DataFrame:
+def accrual_to_cash_income(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Each year's revenue, expense and income, bridged from accrual to cash basis."""
-    return statements.accrual_to_cash_income(open_export(spark, data_dir))
+    return statements.accrual_to_cash_income(open_ledger(spark, data_dir, store))
 
 
-def period_cash_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_cash_adjustment(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """The four amounts for every month or quarter."""
-    return statements.period_cash_adjustment(open_export(spark, data_dir))
+    return statements.period_cash_adjustment(open_ledger(spark, data_dir, store))
 
 
-def contra_account_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
+def contra_account_rollforward(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """The contra balances carried from year to year."""
-    return statements.contra_account_rollforward(open_export(spark, data_dir))
+    return statements.contra_account_rollforward(open_ledger(spark, data_dir, store))
 
 
-def cash_basis_trial_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def cash_basis_trial_balance(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Every year's trial balance, with the adjustments in a column of their own."""
-    return statements.cash_basis_trial_balance(open_export(spark, data_dir))
+    return statements.cash_basis_trial_balance(open_ledger(spark, data_dir, store))
 
 
-def account_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_running_balance(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """The general ledger with running account balances on both bases."""
-    return statements.account_running_balance(open_export(spark, data_dir).gl_lines)
+    return statements.account_running_balance(open_ledger(spark, data_dir, store).gl_lines)
 
 
-def year_end_journal_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def year_end_journal_lines(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Each year's entry computed from the balances of its last day, not those of the export."""
-    return alternatives.year_end_journal_lines(open_export(spark, data_dir))
+    return alternatives.year_end_journal_lines(open_ledger(spark, data_dir, store))
 
 
-def unblocking_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+def unblocking_effect(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """How income moves, year by year, if the memos that block a book are rebooked as deposits."""
-    return alternatives.unblocking_effect(open_export(spark, data_dir, sides=["AR"]))
+    return alternatives.unblocking_effect(open_ledger(spark, data_dir, store, sides=["AR"]))
 
 
-def open_item_aging(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def open_item_aging(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, store: str | None = None
+) -> DataFrame:
     """Each party's unpaid balance by age."""
-    return subledger.open_item_aging(open_export(spark, data_dir).items, as_of)
+    return subledger.open_item_aging(open_ledger(spark, data_dir, store).items, as_of)
 
 
-def credit_application_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def credit_application_plan(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """A proposal for applying open credits to the oldest open bills."""
-    return subledger.credit_application_plan(open_export(spark, data_dir).items)
+    return subledger.credit_application_plan(open_ledger(spark, data_dir, store).items)
 
 
-def settlement_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def settlement_clusters(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Groups of documents that applications tie together, and that must be unwound together."""
-    ledger = open_export(spark, data_dir)
+    ledger = open_ledger(spark, data_dir, store)
     return subledger.settlement_clusters(ledger.items, ledger.applications)
 
 
-def approx_days_to_settle(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_days_to_settle(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Estimated percentiles of how many days each book's documents take to be paid."""
-    ledger = open_export(spark, data_dir)
+    ledger = open_ledger(spark, data_dir, store)
     return subledger.approx_days_to_settle(ledger.items, ledger.applications)

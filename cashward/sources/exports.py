@@ -13,7 +13,7 @@ from cashward.functions.documents import SIDES
 from cashward.ledger import Ledger
 from cashward.plans.frames import conform, stack
 from cashward.sources import files
-from cashward.sources.schemas import Layout, SchemaError, layouts_of
+from cashward.sources.schemas import Layout, MissingTableError, layouts_of
 from cashward.sources.text import read_text_strictly
 
 # Bounds the work of one micro-batch. Later batches take the rest of a backlog.
@@ -50,7 +50,12 @@ def open_tables(spark: SparkSession, read_table: Callable[[str], DataFrame]) ->
     """
 
     def read(layout: Layout) -> DataFrame:
-        export = read_table(layout.name)
+        try:
+            export = read_table(layout.name)
+        except AnalysisException as error:
+            if error.getCondition() in ("TABLE_OR_VIEW_NOT_FOUND", "PATH_NOT_FOUND"):
+                raise MissingTableError(f"Table {layout.name} is missing.") from error
+            raise
         layout.check(export.schema)
         return conform(export, layout.sql_types)
 
@@ -110,5 +115,5 @@ def _check_files(
     as nulls, and every amount that depends on it as zero.
     """
     if modified_at is None:
-        raise SchemaError(f"Table {layout.name} is missing: there is no {path}.")
+        raise MissingTableError(f"Table {layout.name} is missing: there is no {path}.")
     layout.check(spark.read.load(path, file_format).schema)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -12,6 +14,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file rather than a folder or nothing."""
     file_system, location = locate(spark, path)
@@ -32,6 +40,21 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or [])
 
 
+def names_in(spark: SparkSession, folder: str) -> set[str]:
+    """The names of what a folder holds; none if it does not exist."""
+    return {path.rpartition("/")[2] for path in matching(spark, f"{folder}/*")}
+
+
+def last_number(is_taken: Callable[[int], object], known: int = 0) -> int:
+    """The last of the folders numbered 1, 2, 3 and on, found by doubling instead of by listing."""
+    step = 1
+    while is_taken(known + step):
+        known, step = known + step, 2 * step
+    while step := step // 2:
+        known += step if is_taken(known + step) else 0
+    return known
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file unless it is already there."""
     file_system, location = locate(spark, path)

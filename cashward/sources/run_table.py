@@ -1,8 +1,8 @@
 """Parquet tables that grow by one folder per run, so that a retried run adds nothing twice.
 
-Every attempt writes a folder of its own, and a folder counts only once Spark has put its
-``_SUCCESS`` marker there. Nothing is overwritten, renamed or deleted, which keeps the scheme
-safe on object stores. A table must have one writer at a time.
+Every attempt writes a folder of its own, ``<version>/<attempt>-<run>``, which counts only once
+Spark has put its ``_SUCCESS`` marker there. Nothing is overwritten, renamed or deleted, which keeps
+the scheme safe on object stores. A table must have one writer at a time.
 """
 
 from __future__ import annotations
@@ -19,6 +19,12 @@ from cashward.sources import files
 
 _RUN_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
 
+# Joins a run's name to that of one of its steps, and so cannot be part of a run id.
+STEP_MARK = "~"
+
+# In place of a run's name, this and a version mark a copy of all parts from that version on.
+_FOLD = f"{STEP_MARK}from."
+
 
 class Part(NamedTuple):
     """What one run added. Later parts have higher versions."""
@@ -41,41 +47,106 @@ def latest(rows: DataFrame, key: list[str]) -> DataFrame:
 
 
 class RunTable:
-    """An append-only table. Its rows carry the ``version`` of the part that holds them."""
+    """An append-only table. Its rows carry the ``version`` of the part that holds them.
+
+    The parts of runs for which ``is_void`` holds are passed over as if never written.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(
+        self, spark: SparkSession, path: str, is_void: Callable[[str], bool] = lambda run: False
+    ):
         self.spark = spark
         self.path = path
+        self._is_void = is_void
         self._schema: StructType | None = None
+        self._listed: dict[int, list[Part]] = {}
+        self._last_version = 0
 
-    def parts(self) -> list[Part]:
-        """The complete parts, oldest first. Should two attempts of a run complete, one counts."""
-        parts: dict[str, Part] = {}
-        for marker in files.matching(self.spark, f"{self.path}/*/_SUCCESS"):
-            folder = marker.rpartition("/")[0]
-            version, _attempt, run_id = folder.rpartition("/")[2].split("-", 2)
-            parts.setdefault(run_id, Part(int(version), run_id, folder))
-        return list(parts.values())
+    def last_version(self) -> int:
+        """The highest version that is complete now; 0 if there is none."""
+        self._last_version = files.last_number(self._at, self._last_version)
+        return self._last_version
+
+    def parts(self, since: int = 1) -> list[Part]:
+        """The runs' complete parts from a version on, oldest first."""
+        versions = range(max(since, 1), self.last_version() + 1)
+        return [part for version in versions for part in self._runs_at(version)]
 
     def read(self, parts: Sequence[Part] | None = None) -> DataFrame | None:
         """The rows of some parts, by default all that are complete now; None if there is none."""
-        parts = self.parts() if parts is None else parts
+        parts = self._covering(1, self.last_version()) if parts is None else parts
         if not parts:
             return None
         rows = self.spark.read.load([part.path for part in parts], "parquet", self._schema)
         self._schema = self._schema or rows.schema
         return rows
 
-    def append_once(self, run_id: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def append_once(
+        self,
+        run_id: str,
+        build: Callable[[], DataFrame],
+        since: int = 1,
+        partition_by: Sequence[str] = (),
+    ) -> DataFrame:
         """Add the rows that ``build`` gives, unless the run has a part already, and read them."""
-        check_run_id(run_id)
-        parts = self.parts()
-        part = next((part for part in parts if part.run_id == run_id), None)
+        check_run_id(run_id.replace(STEP_MARK, "."))
+        part = next((part for part in self.parts(since) if part.run_id == run_id), None)
         if part is None:
-            version = parts[-1].version + 1 if parts else 1
-            folder = f"{self.path}/{version:010d}-{uuid.uuid4().hex[:12]}-{run_id}"
+            version = self._last_version + 1
             rows = build().selectExpr("*", f"{version}L AS version")
-            marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            marked.parquet(folder)
-            part, self._schema = Part(version, run_id, folder), rows.schema
+            part = self._write(rows, version, run_id, partition_by)
         return self.read([part]).drop("version")
+
+    def append_batch(self, batch_id: int, build: Callable[[], DataFrame]) -> DataFrame:
+        """``append_once`` for a stream, which can only repeat the batch that it stored last."""
+        return self.append_once(f"batch.{batch_id}", build, since=self.last_version())
+
+    def fold(
+        self, version: int, every: int = 16, tidy: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """If ``version`` ends a round number of parts, copy them into one for readers to use.
+
+        Folding ``every`` parts, then every so many folds and so on, leaves a stream's table with a
+        logarithmic number of folders to read, and rewrites each row as few times.
+        """
+        span = 1
+        while version and version % (span * every) == 0:
+            span *= every
+        parts = self._covering(version - span + 1, version)
+        if len(parts) > 1:
+            rows = self.read(parts)
+            self._write(tidy(rows) if tidy else rows, version, f"{_FOLD}{version - span + 1}")
+
+    def _covering(self, first: int, last: int) -> list[Part]:
+        """The fewest folders that hold these versions."""
+        parts = []
+        while last >= first:
+            fold = next((part for part in self._at(last) if part.run_id.startswith(_FOLD)), None)
+            parts += [fold] if fold else self._runs_at(last)
+            last = (int(fold.run_id.removeprefix(_FOLD)) if fold else last) - 1
+        return parts
+
+    def _runs_at(self, version: int) -> list[Part]:
+        named = ((part, part.run_id.partition(STEP_MARK)[0]) for part in self._at(version))
+        return [part for part, run in named if run and not self._is_void(run)]
+
+    def _at(self, version: int) -> list[Part]:
+        """A version's complete folders. Should two attempts of a run complete, one counts."""
+        if not self._listed.get(version):
+            parts: dict[str, Part] = {}
+            for marker in files.matching(self.spark, f"{self.path}/{version:010d}/*/_SUCCESS"):
+                folder = marker.rpartition("/")[0]
+                run_id = folder.rpartition("/")[2].partition("-")[2]
+                parts.setdefault(run_id, Part(version, run_id, folder))
+            self._listed[version] = list(parts.values())
+        return self._listed[version]
+
+    def _write(
+        self, rows: DataFrame, version: int, name: str, partition_by: Sequence[str] = ()
+    ) -> Part:
+        part = Part(version, name, f"{self.path}/{version:010d}/{uuid.uuid4().hex[:12]}-{name}")
+        marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        marked.parquet(part.path, partitionBy=list(partition_by) or None)
+        self._listed.setdefault(version, []).append(part)
+        self._schema = rows.schema
+        return part

@@ -35,6 +35,10 @@ class SchemaError(ValueError):
     """An exported table is missing, lacks a column or stores one in another type."""
 
 
+class MissingTableError(SchemaError):
+    """The table is not there at all."""
+
+
 @dataclass(frozen=True)
 class Layout:
     """One exported table and the ledger table that it feeds.
@@ -211,6 +215,18 @@ def layouts_of(table: str) -> list[Layout]:
     return [layout for layout in LAYOUTS.values() if layout.table == table]
 
 
+def key_of(table: str) -> list[str]:
+    """The columns that identify a row of a ledger table."""
+    layout = layouts_of(table)[0]
+    key = [name for _, name, _ in layout.columns[: layout.key_size]]
+    return [*key, "side"] if layout.side else key
+
+
+def without_repeats(table: str, rows: DataFrame) -> DataFrame:
+    """Each row once. Only three tables are ever exported with identical rows."""
+    return rows.distinct() if table in ("receipts", "staged_lines", "requests") else rows
+
+
 def export_name(table: str) -> str:
     """SQL for the name of the export that a row of a ledger table came from."""
     first, *others = layouts_of(table)

@@ -3,15 +3,16 @@
 Posting an entry therefore costs as much as the entry, however large the general ledger is::
 
     gl_lines/     lines appended to the general ledger
+    note_pages/   the full audit text of the lines that were posted with notes
     year_flags/   changed closed flags; the latest wins
     settings/     changed settings; the latest wins
     decisions/    per job, the outcome that each run decided for each of its targets
-    runs/         which runs have started, and which have finished
+    runs/         which runs have started, and which have finished or were abandoned
+    sources/      which export the store belongs to
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -20,16 +21,13 @@ from pyspark.sql import functions as F
 
 from cashward.ledger import YEAR, Ledger
 from cashward.plans.scratch import scratch_scope
-from cashward.sources import files
+from cashward.sources.claims import claim_table
 from cashward.sources.run_table import RunTable, check_run_id, latest
+from cashward.sources.runs import ABANDONED, FINISHED, RunLog
 
 _SETTING = ["book_id", "name"]
 
 
-class UnfinishedRunError(RuntimeError):
-    """Another run is under way or stopped halfway, and has to be completed first."""
-
-
 class LedgerStore:
     """The changes to ``base`` that are kept in ``path``."""
 
@@ -41,11 +39,14 @@ class LedgerStore:
         if self.path in self.base.stores:
             raise ValueError(f"This ledger includes {self.path} already; pass the export instead.")
         self.spark = base.spark
+        self.runs = RunLog(self.spark, self.path)
         self._tables: dict[str, RunTable] = {}
 
     def table(self, name: str) -> RunTable:
-        """One of the store's append-only tables."""
-        return self._tables.setdefault(name, RunTable(self.spark, f"{self.path}/{name}"))
+        """One of the store's append-only tables, without what abandoned runs left in it."""
+        path = f"{self.path}/{name}"
+        table = RunTable(self.spark, path, lambda run: self.runs.ending(run) == ABANDONED)
+        return self._tables.setdefault(name, table)
 
     def decisions(self, job: str) -> RunTable:
         """What the runs of a job decided, stored before they changed anything."""
@@ -53,50 +54,35 @@ class LedgerStore:
 
     def finished_decisions(self, job: str) -> DataFrame | None:
         """The decisions of a job that have been carried out in full; None if there are none."""
-        table, finished = self.decisions(job), self._marked("finished")
-        return table.read([part for part in table.parts() if part.run_id in finished])
+        table = self.decisions(job)
+        return table.read([p for p in table.parts() if self.runs.ending(p.run_id) == FINISHED])
 
     def ledger(self) -> Ledger:
         """The ledger with all stored changes applied, as of each table's first use."""
         return _StoredLedger(self)
 
+    def with_changes(self, name: str, exported: DataFrame) -> DataFrame:
+        """Apply the stored changes of a ledger table to some or all of its ``exported`` rows."""
+        table, apply = _CHANGES[name]
+        changes = self.table(table).read()
+        return exported if changes is None else apply(exported, changes)
+
     @contextmanager
-    def run(self, job: str, run_id: str) -> Iterator[str]:
+    def run(self, job: str, run_id: str, **request: object) -> Iterator[str]:
         """Start or resume a run, and yield the name under which it stores its parts.
 
         A stopped run has reserved sequences and numbers that are not in the ledger yet. No other
-        run may start until it is finished, or both would use them.
+        run may start until it is finished or abandoned, or both would use them. Resuming it on
+        another export or with another ``request`` raises.
         """
         check_run_id(run_id)
         name = f"{job}.{run_id}"
-        if name not in self._marked("finished"):
-            self._start(name)
+        for table in filter(self.base.has, _CHANGES):
+            claim_table(self.path, table, self.base.table(table))
+        self.runs.start(name, request)
         with scratch_scope():
             yield name
-        self._mark("finished", name)
-
-    def _start(self, name: str) -> None:
-        attempt = f"{name}@{uuid.uuid4().hex[:12]}"
-        others = self._unfinished() - {name}
-        if not others:
-            self._mark("started", attempt)
-            # Looking again once the marker is down catches a run that started in the meantime.
-            others = self._unfinished() - {name}
-            if others:
-                self._mark("withdrawn", attempt)
-        if others:
-            raise UnfinishedRunError(f"Wait for {min(others)}, or submit it again if it stopped.")
-
-    def _unfinished(self) -> set[str]:
-        attempts = self._marked("started") - self._marked("withdrawn")
-        return {attempt.partition("@")[0] for attempt in attempts} - self._marked("finished")
-
-    def _mark(self, state: str, name: str) -> None:
-        files.touch(self.spark, f"{self.path}/runs/{state}/{name}")
-
-    def _marked(self, state: str) -> set[str]:
-        markers = files.matching(self.spark, f"{self.path}/runs/{state}/*")
-        return {marker.rpartition("/")[2] for marker in markers}
+        self.runs.finish(name)
 
 
 class _StoredLedger(Ledger):
@@ -108,9 +94,8 @@ class _StoredLedger(Ledger):
         exported = self.store.base.table(name)
         if name not in _CHANGES:
             return exported
-        table, apply = _CHANGES[name]
-        changes = self.store.table(table).read()
-        return exported if changes is None else apply(exported, changes)
+        claim_table(self.store.path, name, exported, record=False)
+        return self.store.with_changes(name, exported)
 
 
 def _with_lines(gl_lines: DataFrame, posted: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 CSV follows RFC 4180 with a header and line feeds. An empty field is null and a quoted empty
 field is the empty string, as in PostgreSQL's ``COPY``, so no text is reserved to mean null.
+
+A JSON record names every declared field, null ones included. Otherwise a misspelt name could not
+be told from a missing value.
 """
 
 from __future__ import annotations
@@ -9,10 +12,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField, StructType
 
 from cashward.functions.expressions import first_match
-from cashward.sources.schemas import MONEY, TEXT, Layout
+from cashward.sources.schemas import MONEY, TEXT, Layout, SchemaError
 
 FAULT_COLUMNS = ("file", "fault", "record")
 
@@ -24,6 +28,12 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_PARSING = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "unparsed",
+    "dateFormat": "yyyy-MM-dd",
+}
+
 # A CSV file with line breaks inside its values cannot be split, so a reader's parallelism
 # comes from the number of files.
 _RECORDS_PER_FILE = 1_000_000
@@ -39,7 +49,7 @@ def write_text(export: DataFrame, path: str, file_format: str) -> None:
         file_format,
         maxRecordsPerFile=_RECORDS_PER_FILE,
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
-        **(_CSV_DIALECT if file_format == "csv" else {}),
+        **(_CSV_DIALECT if file_format == "csv" else {"ignoreNullFields": False}),
     )
 
 
@@ -54,24 +64,16 @@ def parse_text(spark: SparkSession, path: str, layout: Layout, file_format: str)
         StructField(field.name, _UNROUNDED_MONEY if field.dataType == MONEY else field.dataType)
         for field in layout.schema
     ]
-    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "unparsed"}
-    if file_format == "csv":
-        # The parser marks empty fields with ``nullValue``, so that must be text found nowhere.
-        options |= _CSV_DIALECT | {
-            "multiLine": True,
-            "enforceSchema": False,
-            "nullValue": uuid.uuid4().hex,
-        }
     schema = StructType([*fields, StructField("unparsed", TEXT)])
     declared = layout.sql_types
+    read = _read_csv if file_format == "csv" else _read_json
     return (
-        spark.read.load(path, file_format, schema, dateFormat="yyyy-MM-dd", **options)
-        .selectExpr("*", f"{_fault(layout)} AS fault", "_metadata.file_path AS file")
+        read(spark, path, schema)
+        .selectExpr("*", f"{_fault(layout, file_format)} AS fault")
         .selectExpr(
             *(f"try_cast({name} AS {kind}) AS {name}" for name, kind in declared.items()),
             "fault",
-            f"if(fault IS NULL, NULL, coalesce(unparsed, to_json(struct({', '.join(declared)}))))"
-            " AS record",
+            "if(fault IS NULL, NULL, record) AS record",
             "if(fault IS NULL, NULL, file) AS file",
         )
     )
@@ -87,9 +89,39 @@ def read_text_strictly(
     )
 
 
-def _fault(layout: Layout) -> str:
+def _read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    header = spark.read.text(path, lineSep="\n").first()
+    if header and header.value.endswith("\r"):
+        raise SchemaError(
+            f"{path} ends its lines with CR LF. Export it with line feeds alone, since the parser"
+            " would otherwise change the line breaks inside values too."
+        )
+    # The parser marks empty fields with ``nullValue``, so that must be text found nowhere.
+    options = {"multiLine": True, "enforceSchema": False, "nullValue": uuid.uuid4().hex}
+    return spark.read.load(path, "csv", schema, **_PARSING, **_CSV_DIALECT, **options).selectExpr(
+        "*", "coalesce(unparsed, to_json(struct(*))) AS record", "_metadata.file_path AS file"
+    )
+
+
+def _read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Each line parsed twice: into the declared types, and ``untyped``, as it was written."""
+    return (
+        spark.read.text(path)
+        .where("trim(value) != ''")
+        .selectExpr("value AS record", "_metadata.file_path AS file")
+        .select("*", F.inline(F.array(F.from_json("record", schema, _PARSING))))
+        .selectExpr("*", "try_parse_json(record) AS untyped", "json_object_keys(record) AS names")
+    )
+
+
+def _fault(layout: Layout, file_format: str) -> str:
     rules = {"it does not parse as the declared columns": "unparsed IS NOT NULL"}
     for position, (name, _, kind) in enumerate(layout.columns):
+        if file_format == "json":
+            rules[f"{name} is missing"] = f"array_contains(names, '{name}') IS NOT TRUE"
+        if file_format == "json" and kind == TEXT:
+            written = f"schema_of_variant(variant_get(untyped, '$.{name}'))"
+            rules[f"{name} is not text"] = f"({written} IN ('STRING', 'VOID')) IS NOT TRUE"
         if position < layout.key_size:
             rules[f"{name} is empty"] = f"{name} IS NULL"
         if kind == MONEY:

@@ -1,6 +1,7 @@
 """Stateful watches on arriving rows: blocking memos, staged series and standing entries.
 
-Their state holds a small row per key and never expires; ``build_session`` keeps it in RocksDB.
+What they remember is a small row per key and never expires. Where that is stream state,
+``build_session`` keeps it in RocksDB.
 """
 
 from __future__ import annotations
@@ -12,25 +13,60 @@ from cashward.functions.expressions import named
 from cashward.ledger import BOOK
 from cashward.operators.numbering import COUNTER
 from cashward.operators.receipts import MATCH_KEY, memos_naming_a_receipt, valid_receipts
-from cashward.operators.series import distinct_postings, judge_series, measure_series
+from cashward.operators.series import (
+    SEQUENCE_WORD,
+    distinct_postings,
+    judge_series,
+    measure_series,
+    packed_sequences,
+)
+from cashward.plans.frames import conform, no_rows, stack
+from cashward.plans.scratch import scratch_scope
+from cashward.plans.sieve import sieve
+from cashward.plans.skew import pair_join
+from cashward.sources.run_table import RunTable
 from cashward.streaming.job import StreamJob, for_each_stateful_batch
+from cashward.streaming.lookups import FixedTable
 from cashward.streaming.upserts import UpsertTable
 
+_ALERT = {
+    "book_id": "BIGINT",
+    "item_id": "BIGINT",
+    "receipt_id": "BIGINT",
+    "party_id": "BIGINT",
+    "dist_date": "DATE",
+    "amount": "DECIMAL(18, 2)",
+}
+
+# A batch that touches more days than this is a backlog, and reads all that has arrived.
+_MAX_LISTED_DAYS = 500
+
+# Staged series are mostly a book's newest, so this many words of sequences are kept together.
+_NEIGHBOURING_WORDS = 1024
+
 
 def guard_receipts(items: DataFrame, receipts: DataFrame, output: str) -> StreamJob:
-    """Store an alert for each open memo and receipt that match, whichever of them arrives first."""
-    folder = f"{output}/receipt_alerts"
-    alerts = (
-        memos_naming_a_receipt(items)
-        .join(valid_receipts(receipts).distinct(), MATCH_KEY)
-        .select(*BOOK, "item_id", "receipt_id", "party_id", "dist_date", "amount")
-    )
+    """Store an alert for each open memo and receipt that match, whichever of them arrives first.
+
+    Arrivals are kept in a table rather than in a stream's join state, whose tasks are fixed by key.
+    A batch reads back the days that it touches, and its join is split wherever a key is crowded.
+    """
+    spark, folder = items.sparkSession, f"{output}/receipt_alerts"
+    arrivals, alerts = RunTable(spark, f"{folder}/arrivals"), RunTable(spark, f"{folder}/table")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        new = arrivals.append_batch(batch_id, lambda: _by_day(batch))
+        with scratch_scope():
+            alerts.append_batch(batch_id, lambda: _new_alerts(new, arrivals.read(), alerts.read()))
+        for table in (arrivals, alerts):
+            table.fold(table.last_version(), tidy=_by_day)
 
     def stored() -> DataFrame:
-        return alerts.sparkSession.read.load(f"{folder}/table", "parquet", alerts.schema)
+        rows = alerts.read()
+        return no_rows(spark, _ALERT) if rows is None else rows.drop("version")
 
-    writer = alerts.writeStream.format("parquet").option("path", f"{folder}/table")
-    return StreamJob(writer, f"{folder}/checkpoint", stored)
+    both = stack(memos_naming_a_receipt(items).drop("doc_number"), valid_receipts(receipts))
+    return StreamJob(both.writeStream.foreachBatch(store), f"{folder}/checkpoint", stored)
 
 
 def validate_series(staged_lines: DataFrame, gl_lines: DataFrame, output: str) -> StreamJob:
@@ -42,9 +78,12 @@ def validate_series(staged_lines: DataFrame, gl_lines: DataFrame, output: str) -
         key={"book_id": "BIGINT", "sequence": "BIGINT"},
         values={"status": "STRING", "line_count": "BIGINT", "imbalance": "DECIMAL(38, 2)"},
     )
+    locality = (*BOOK, f"word DIV {_NEIGHBOURING_WORDS}")
+    posted = FixedTable(packed_sequences(posted=gl_lines), f"{folder}/posted", *locality)
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(batch_id, judge_series(changed, gl_lines, sound="READY"))
+        nearby = posted.near(changed.selectExpr(*BOOK, SEQUENCE_WORD))
+        table.upsert(batch_id, judge_series(changed, nearby, sound="READY"))
 
     series = measure_series(distinct_postings(staged_lines))
     writer = for_each_stateful_batch(series, store).outputMode("update")
@@ -82,3 +121,27 @@ def follow_adjustments(gl_lines: DataFrame, output: str) -> StreamJob:
     )
     writer = for_each_stateful_batch(entries, store).outputMode("update")
     return StreamJob(writer, f"{folder}/checkpoint", table.read)
+
+
+def _by_day(rows: DataFrame) -> DataFrame:
+    """Order rows so that a reader of a few days skips the other row groups."""
+    return rows.sortWithinPartitions("dist_date")
+
+
+def _new_alerts(new: DataFrame, arrivals: DataFrame, alerts: DataFrame | None) -> DataFrame:
+    """The matches among ``arrivals`` that involve a ``new`` row and are not in ``alerts`` yet."""
+    days = new.selectExpr("unix_date(dist_date)").distinct().take(_MAX_LISTED_DAYS + 1)
+    listed = ", ".join(f"date_from_unix_date({day})" for (day,) in days) or "NULL"
+    is_touched = f"dist_date IN ({listed})" if len(days) <= _MAX_LISTED_DAYS else "true"
+
+    def matches(with_memos: DataFrame, with_receipts: DataFrame) -> DataFrame:
+        memos = with_memos.select(*MATCH_KEY, "item_id").where("item_id IS NOT NULL")
+        receipts = with_receipts.select(*MATCH_KEY, "receipt_id").where("receipt_id IS NOT NULL")
+        candidates = sieve(receipts, memos, MATCH_KEY)
+        return conform(pair_join(memos, candidates, MATCH_KEY, "item_id", "receipt_id"), _ALERT)
+
+    nearby = arrivals.where(is_touched)
+    found = matches(new, nearby).union(matches(nearby, new))
+    if alerts is None:
+        return found.distinct()
+    return found.subtract(conform(alerts.where(is_touched), _ALERT))

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cashward.functions.expressions import first_match, named
 from cashward.jobs.closing import carry_out_queue, with_posted_totals
-from cashward.ledger import YEAR, Ledger
-from cashward.operators.replay import IS_KNOWN_ACTION, QUEUE_PLACE
+from cashward.ledger import BOOK, YEAR, Ledger
+from cashward.operators.decisions import target_years, with_documents, with_entries
+from cashward.operators.numbering import numbering_digest
+from cashward.operators.replay import IS_KNOWN_ACTION, QUEUE_PLACE, decide_queue
 from cashward.plans.frames import conform, no_rows
 from cashward.plans.skew import lookup_join
 from cashward.sources.run_table import RunTable
 from cashward.sources.store import LedgerStore
 from cashward.streaming.job import StreamJob, for_each_stateful_batch
+from cashward.streaming.lookups import FixedTable
 from cashward.streaming.upserts import UpsertTable
 
 _YEAR = {"book_id": "BIGINT", "year_id": "BIGINT"}
@@ -30,6 +35,7 @@ _CLOSE_OUTCOME = _YEAR | {
     "closed_after": "BOOLEAN",
 }
 _CLOSING_JOB = "close_on_request"
+_WRITTEN_TABLES = (f"decisions/{_CLOSING_JOB}", "gl_lines", "year_flags")
 
 
 def track_year_requests(requests: DataFrame, years: DataFrame, output: str) -> StreamJob:
@@ -40,6 +46,7 @@ def track_year_requests(requests: DataFrame, years: DataFrame, output: str) -> S
     spark, folder = requests.sparkSession, f"{output}/work_list"
     values = {"request_count": "BIGINT"} | _LATEST_REQUEST
     work_list = UpsertTable(spark, f"{folder}/table", _YEAR, values)
+    rejected = rejected_requests(spark, output)
     latest = {name: f"max_by({name}, {QUEUE_PLACE})" for name in _LATEST_REQUEST}
     flags = years.selectExpr(*YEAR, "is_closed IS TRUE AS is_closed")
     work = first_match(
@@ -52,8 +59,8 @@ def track_year_requests(requests: DataFrame, years: DataFrame, output: str) -> S
     )
 
     def store(new: DataFrame, batch_id: int) -> None:
-        unknown = new.where(f"{IS_KNOWN_ACTION} IS NOT TRUE")
-        rejected_requests(spark, output).append_once(f"batch.{batch_id}", lambda: unknown)
+        rejected.append_batch(batch_id, lambda: new.where(f"{IS_KNOWN_ACTION} IS NOT TRUE"))
+        rejected.fold(rejected.last_version())
         known = lookup_join(new.where(IS_KNOWN_ACTION), flags, YEAR, "request_id", "left")
         counted = known.selectExpr("*", f"{work} AS work", "1 AS request_count")
         work_list.merge(batch_id, counted, request_count="sum(request_count)", **latest)
@@ -74,6 +81,7 @@ def close_on_request(requests: DataFrame, ledger: Ledger, output: str) -> Stream
     that Spark repeats after a crash thus resumes its run instead of posting again.
     """
     store = LedgerStore(ledger, output)
+    decide = _decider(store)
 
     def close(batch: DataFrame, batch_id: int) -> None:
         first_requests = (
@@ -82,14 +90,44 @@ def close_on_request(requests: DataFrame, ledger: Ledger, output: str) -> Stream
             .selectExpr(*YEAR, "action", "earliest.*")
         )
         with store.run(_CLOSING_JOB, str(batch_id)) as run:
-            carry_out_queue(store, run, _CLOSING_JOB, first_requests, once_per=YEAR)
+            carry_out_queue(store, run, _CLOSING_JOB, first_requests, YEAR, decide)
+            written = {table: table.last_version() for table in map(store.table, _WRITTEN_TABLES)}
+        # Only now can the run no longer be abandoned, which a fold would not notice.
+        for table, version in written.items():
+            table.fold(version)
 
     def outcomes() -> DataFrame:
         decisions = store.finished_decisions(_CLOSING_JOB)
         if decisions is None:
             return no_rows(store.spark, _CLOSE_OUTCOME)
         posted = store.table("gl_lines").read()
-        return conform(with_posted_totals(decisions, posted), _CLOSE_OUTCOME)
+        return conform(with_posted_totals(decisions, posted, "year_id"), _CLOSE_OUTCOME)
 
     writer = requests.where("action = 'close'").writeStream.foreachBatch(close)
     return StreamJob(writer, f"{store.path}/checkpoints/{_CLOSING_JOB}", outcomes)
+
+
+def _decider(store: LedgerStore) -> Callable[[DataFrame], DataFrame]:
+    """Sum up the export once, so that a batch needs only its books' sums and the stored changes."""
+    export = store.base
+
+    def by_book(name: str, rows: DataFrame) -> FixedTable:
+        return FixedTable(rows, f"{store.path}/lookups/{name}", *BOOK)
+
+    # Eligibility follows the settings, which a job may change, so every year is summed.
+    years = by_book("years", with_documents(export.years, export, needed="true"))
+    settings = by_book("settings", export.settings)
+    numbering = by_book("numbering", numbering_digest(export))
+
+    def decide(requests: DataFrame) -> DataFrame:
+        documented = years.near(requests)
+        current = export.replace(
+            years=store.with_changes("years", documented.select(*export.years.columns)),
+            settings=store.with_changes("settings", settings.near(requests)),
+        )
+        sums = documented.drop("start_date", "end_date", "is_closed")
+        targets = target_years(current, requests).join(sums, YEAR, "left")
+        lines = store.with_changes("gl_lines", numbering.near(requests))
+        return decide_queue(requests, with_entries(targets, lines), lines)
+
+    return decide

@@ -13,17 +13,20 @@ from pyspark.sql import DataFrame
 from cashward.functions.entry_numbers import IS_ADJUSTMENT
 from cashward.functions.expressions import named
 from cashward.functions.money import CREDIT_TOTAL
-from cashward.ledger import ITEM
+from cashward.ledger import ITEM, SIDE
 from cashward.operators.applications import claims
-from cashward.operators.components import component_totals, open_items, settlements
+from cashward.operators.components import component_totals, open_items, settled_totals
 from cashward.operators.fiscal import within
 from cashward.plans.sieve import sieve
 from cashward.streaming.job import StreamJob
+from cashward.streaming.lookups import FixedTable
 from cashward.streaming.upserts import UpsertTable
 
 _YEAR = {"book_id": "BIGINT", "year_id": "BIGINT"}
 _COMPONENT = _YEAR | {"component": "STRING"}
 
+_NEIGHBOURING_IDS = 65_536
+
 
 def track_open_balances(items: DataFrame, years: DataFrame, output: str) -> StreamJob:
     """Keep each year's unpaid amounts current as the stream ``items`` brings new documents."""
@@ -39,11 +42,13 @@ def track_settlements(
     applications: DataFrame, items: DataFrame, years: DataFrame, output: str
 ) -> StreamJob:
     """Keep each year's settled amounts current as the stream ``applications`` brings payments."""
+    # Payments mostly name recent items, whose ids lie close together.
+    locality = (*SIDE, f"item_id DIV {_NEIGHBOURING_IDS}")
+    dates = FixedTable(items.select(*ITEM, "dist_date"), f"{output}/settlements/items", *locality)
 
     def summarize(batch: DataFrame) -> DataFrame:
-        # A batch names few of the items, so the rest are not shuffled to meet it.
-        settled = settlements(batch, sieve(items, claims(batch), ITEM), years)
-        return component_totals(settled, application_count="count(*)")
+        named_items = claims(batch)
+        return settled_totals(batch, sieve(dates.near(named_items), named_items, ITEM), years)
 
     values = {"amount": "DECIMAL(38, 2)", "application_count": "BIGINT"}
     return _keep_sums(applications, summarize, f"{output}/settlements", _COMPONENT, values)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cashward.functions.expressions import named
 from cashward.plans.frames import conform, no_rows
-from cashward.sources.run_table import Part, RunTable, latest
+from cashward.sources.run_table import RunTable, latest
 
 
 @contextmanager
@@ -24,8 +24,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 class UpsertTable:
     """Rows by key, stored as the rows that each micro-batch changed; the latest row wins.
 
-    Every ``snapshot_every``-th batch stores the whole table instead. Readers start from the
-    newest snapshot, so their work stays bounded and older folders may be expired.
+    Every ``snapshot_every`` batches are folded into one folder without their outdated rows, so
+    neither listing nor reading keeps pace with the number of batches.
     """
 
     def __init__(
@@ -44,41 +44,30 @@ class UpsertTable:
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current row of every key, or only of those in ``keys``."""
-        parts = self._live_parts()
-        if not parts:
+        rows = self._table.read()
+        if rows is None:
             return no_rows(self._table.spark, self._types)
-        rows = self._table.read(parts)
         if keys is not None:
             rows = rows.join(keys, self._key, "left_semi")
-        return (latest(rows, self._key) if len(parts) > 1 else rows).drop("version")
+        return (self._current(rows) if self._table.last_version() > 1 else rows).drop("version")
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Store ``rows``, one per key, in place of the old ones. A repeated batch is ignored."""
-        changed = conform(rows, self._types)
-        parts = self._table.parts()
-        if parts and self._is_snapshot(parts[-1].version + 1):
-            old = self.read().selectExpr("*", "0 AS version")
-            new = changed.selectExpr("*", "1 AS version")
-            changed = latest(new.unionByName(old), self._key).drop("version")
-        self._table.append_once(f"batch.{batch_id}", lambda: changed)
+        self._table.append_batch(batch_id, lambda: conform(rows, self._types))
+        self._table.fold(self._table.last_version(), self._snapshot_every, self._current)
 
     def merge(self, batch_id: int, rows: DataFrame, **aggregates: str) -> None:
-        """Fold ``rows`` into the stored rows of the same keys, by one aggregate for each value."""
+        """Merge ``rows`` into the stored rows of the same keys, by one aggregate for each value."""
 
-        def fold(parts: DataFrame) -> None:
+        def combine(parts: DataFrame) -> None:
             self.upsert(batch_id, parts.groupBy(*self._key).agg(*named(**aggregates)))
 
         new = conform(rows, self._types)
-        if self._table.parts():
+        if self._table.last_version():
             with cached(new):
-                fold(new.unionByName(self.read(keys=new)))
+                combine(new.unionByName(self.read(keys=new)))
         else:
-            fold(new)
+            combine(new)
 
-    def _live_parts(self) -> list[Part]:
-        parts = self._table.parts()
-        newest = max((part.version for part in parts if self._is_snapshot(part.version)), default=0)
-        return [part for part in parts if part.version >= newest]
-
-    def _is_snapshot(self, version: int) -> bool:
-        return version % self._snapshot_every == 0
+    def _current(self, rows: DataFrame) -> DataFrame:
+        return latest(rows, self._key)

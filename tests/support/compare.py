@@ -20,10 +20,15 @@ def rows_of(frame: DataFrame, *columns: str) -> Counter:
 
 def defined(name: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that a SQL definition gives over a folder of exported tables."""
+    return answer(sql_definition(name), data_dir)
+
+
+def answer(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+    """The same for any statement."""
     with duckdb.connect() as database:
         for table in LAYOUTS:
             database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-        result = database.execute(sql_definition(name))
+        result = database.execute(statement)
         return [column[0] for column in result.description], result.fetchall()
 
 

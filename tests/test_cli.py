@@ -10,7 +10,7 @@ import pytest
 from cashward import LedgerStore, open_export
 from cashward.cli import commands, main
 from tests.support.compare import rows_of
-from tests.support.example import Y2018, add_series, example_books
+from tests.support.example import AP, AR, EXPENSE, REVENUE, Y2018, add_series, example_books
 
 
 def test_a_job_on_one_year_keeps_its_changes_and_saves_its_report(spark, tmp_path, output):
@@ -24,6 +24,25 @@ def test_a_job_on_one_year_keeps_its_changes_and_saves_its_report(spark, tmp_pat
     assert LedgerStore(open_export(spark, data_dir), output).ledger().gl_lines.count() == 6
 
 
+def test_reports_see_a_close_of_a_loaded_ledger(spark, tmp_path, output):
+    loaded = str(tmp_path / "loaded")
+    main(["read_ledger", example_books(1).write(tmp_path), "--output", loaded])
+    main(["close_year", loaded, "--years", f"1:{Y2018}", "--output", output, "--run-id", "a"])
+
+    def report(query: str, *options: str):
+        folder = str(tmp_path / f"{query}{len(options)}")
+        main([query, loaded, "--save", folder, *options])
+        return spark.read.parquet(folder)
+
+    balances = report("cash_basis_trial_balance", "--store", output)
+    adjusted = dict(balances.select("account_id", "adjustment_activity").collect())
+    assert adjusted == {AR: 644.5, REVENUE: -644.5, AP: -200, EXPENSE: 200}
+    before = rows_of(report("accrual_to_cash_income"))
+    assert before and rows_of(report("accrual_to_cash_income", "--store", output)) == before
+    assert set(rows_of(report("year_entry_consistency", "--store", output), "finding")) == {("OK",)}
+    assert set(rows_of(report("ap_prior_year_settled"), "amount")) == {(670,)}
+
+
 @pytest.mark.usefixtures("spark")
 def test_a_report_is_shown_as_of_the_given_day(tmp_path, capsys):
     main(["open_item_aging", example_books(1).write(tmp_path), "--as-of", "2019-01-15"])

@@ -23,7 +23,7 @@ from cashward.jobs import closing
 from cashward.jobs.posting import UnsoundSeriesError
 from cashward.sources import files
 from cashward.sources.run_table import RunTable
-from cashward.sources.store import UnfinishedRunError
+from cashward.sources.runs import UnfinishedRunError
 from tests.support.compare import rows_of
 from tests.support.example import Y2018, add_series, example_books
 
@@ -130,7 +130,7 @@ def test_a_run_that_loses_a_race_to_start_steps_aside(spark, ledger, output, mon
     store, touch = LedgerStore(ledger, output), files.touch
 
     def let_a_rival_in_first(_spark, path):
-        touch(spark, f"{output}/runs/started/close.rival@1")
+        touch(spark, f"{output}/runs/turns/1/close.rival@1")
         return touch(spark, path)
 
     with monkeypatch.context() as patch, pytest.raises(UnfinishedRunError, match="close.rival"):

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from cashward import open_export
 from cashward.cli import commands
 from cashward.models.cash_memos import classify_cash_memos
-from cashward.models.settlement_forecast import forecast_settlement
+from cashward.models.logistic import quality_of
+from cashward.models.settlement_forecast import forecast_settlement, unpaid_at_anniversaries
 from cashward.models.slow_payment import predict_slow_payment
 from tests.support.books import Books
 from tests.support.compare import defined, rows_of, side_by_side
@@ -96,6 +97,28 @@ def test_the_forecast_does_not_look_ahead(fitted):
     assert earlier == pytest.approx(_last_column_by_key(fitted["forecast"].result(), *columns))
 
 
+def test_outcomes_of_any_age_become_examples(spark, tmp_path):
+    books = example_books(1)
+    voucher = {"item_id": 9, "doc_type": "V", "amount": 7}
+    books.add("items", book_id=1, side="AP", **voucher, dist_date="1999-06-30")
+    payment = {"application_id": 9, "target_item_id": 9, "target_paid": 7, "is_reversed": False}
+    books.add("applications", book_id=1, side="AP", **payment, post_date="2000-07-01")
+    ledger = open_export(spark, books.write(tmp_path))
+    oldest = ledger.items.where("item_id = 9")
+    examples = unpaid_at_anniversaries(oldest, ledger.applications, CUTOFF)
+    assert sorted(rows_of(examples, "years_back", "age", "remainder", "settled")) == [
+        (24, 366, 7, 7),
+        (25, 0, 7, 0),
+    ]
+
+
+@pytest.mark.parametrize("model", ["slow", "forecast"])
+def test_quality_travels_with_the_saved_result(spark, fitted, output, model):
+    scored = fitted[model].result()
+    scored.rows_with_quality.write.parquet(output)
+    assert quality_of(spark.read.parquet(output)) == scored.quality
+
+
 def test_cash_memos_are_found_once_their_notes_are_erased(spark, fitted, sample_dir):
     receivables = open_export(spark, sample_dir, sides=["AR"]).items
     noted = rows_of(receivables.where("notes ILIKE '%unapplied from _%'"), "book_id", "item_id")
@@ -114,6 +137,7 @@ def test_cash_that_matches_a_memo_exactly_shows_every_clue(fitted):
 @pytest.mark.parametrize("query", MODEL_QUERIES)
 def test_models_cope_without_any_history(fitted, query):
     assert fitted[query].result().isEmpty()
+    assert set(quality_of(fitted[query].result()).values()) == {None}
 
 
 def test_planted_entries_rank_first_for_the_right_reason(spark, tmp_path):

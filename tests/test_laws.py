@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from cashward import Ledger, open_export
 from cashward.operators import queries
 from cashward.operators.decisions import decide_adjustments
+from cashward.reports import queries as reports
 from tests.support.compare import rows_of, side_by_side
+from tests.support.messy import messy_books
 
 SOME_BOOKS = range(5, 25)
 
@@ -57,3 +59,23 @@ def test_each_component_is_two_opposite_lines_that_the_trail_explains(found):
     assert {component: sorted(amounts) for component, amounts in lines.items()} == {
         component: [-abs(amount), abs(amount)] for component, amount in trail.items() if amount
     }
+
+
+def test_rebooking_the_blocking_memos_moves_income_as_foretold(spark, tmp_path):
+    books = messy_books(seed=7)
+    before = books.write(tmp_path / "before")
+    for memo in queries.unapplied_receipt_memos(spark, before).collect():
+        side = {"book_id": memo.book_id, "side": "AR"}
+        books.find("items", **side, item_id=memo.item_id)[0].doc_type = "R"
+        uses = books.find("applications", **side, source_item_id=memo.item_id, source_doc_type="C")
+        for application in uses:
+            application.source_doc_type = "R"
+    after = books.write(tmp_path / "after")
+
+    moved = Counter()
+    for folder, sign in ((after, 1), (before, -1)):
+        for year in reports.accrual_to_cash_income(spark, folder).collect():
+            moved[year.book_id, year.year_id] += sign * year.cash_income
+    foretold = reports.unblocking_effect(spark, before).collect()
+    assert any(moved.values())
+    assert moved == Counter({(year.book_id, year.year_id): year.income_change for year in foretold})

@@ -5,18 +5,21 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
-from pyspark.errors import PySparkException
 
+from cashward import LedgerStore, close_years, open_export, posted_note_pages
 from cashward.operators import notes, queries
+from cashward.plans.sizing import INLINE_NOTE_BYTES
+from tests.support.compare import rows_of
 from tests.support.example import Y2018, example_books
 
 ITEM_IDS = range(-3000, 9000)
+IS_AR_2018 = f"year_id = {Y2018} AND component = 'AR_OPEN'"
 
 
 @pytest.fixture(scope="module")
 def long_year(tmp_path_factory):
-    books = example_books(1)
-    books.remove("items")
+    books = example_books(1, 2)
+    books.remove("items", book_id=1)
     for item_id in reversed(ITEM_IDS):
         invoice = {"item_id": item_id, "doc_type": "I", "doc_number": str(item_id), "is_open": True}
         dates = {"doc_date": "2018-05-01", "dist_date": "2018-05-01"}
@@ -25,21 +28,37 @@ def long_year(tmp_path_factory):
 
 
 def test_bounded_pages_add_up_to_the_whole_text(spark, long_year):
-    [whole] = queries.open_item_notes(spark, long_year).collect()
-    pages = queries.audit_note_pages(spark, long_year).orderBy("page").collect()
+    [whole] = queries.open_item_notes(spark, long_year).where("book_id = 1").collect()
+    pages = queries.audit_note_pages(spark, long_year).where("book_id = 1").sort("page").collect()
     assert [page.line_count for page in pages] == [3000, 4096, 4096, 808]
     assert whole.details.endswith("-\n" + "".join(page.text for page in pages))
 
 
 def test_parsing_a_note_gives_back_its_documents_in_order(spark, long_year):
-    posted = queries.open_item_notes(spark, long_year).selectExpr(
+    note = queries.open_item_notes(spark, long_year).where("book_id = 1")
+    posted = note.selectExpr(
         "book_id", "1 AS line_id", "'CSHACC-2018-001' AS doc_number", "details AS notes"
     )
     parsed = notes.posted_note_details(posted).orderBy("position").select("document", "amount")
     assert parsed.collect() == [(f"I-{item_id}", item_id - Decimal("0.25")) for item_id in ITEM_IDS]
 
 
-def test_a_text_too_long_for_one_value_is_refused_not_cut(spark, long_year, monkeypatch):
-    monkeypatch.setattr(notes, "MAX_NOTE_BYTES", 100_000)
-    with pytest.raises(PySparkException, match=f"AR_OPEN note of book 1, year {Y2018}"):
-        queries.open_item_notes(spark, long_year).collect()
+def test_one_oversized_note_holds_up_no_book_and_stays_whole_in_its_pages(spark, long_year, output):
+    tight = spark.newSession()
+    tight.conf.set(INLINE_NOTE_BYTES, "100000")
+    ledger = open_export(tight, long_year)
+    run = close_years(ledger, ledger.years.where(f"year_id = {Y2018}"), output, "a", notes=True)
+    assert rows_of(run.outcomes, "status", "closed_after") == {("CREATED", True): 2}
+
+    whole = queries.open_item_notes(spark, long_year)
+    texts = dict(whole.where(IS_AR_2018).select("book_id", "details").collect())
+    posted = dict(run.lines.where("line_no = 1").select("book_id", "notes").collect())
+    assert posted[2].endswith(texts[2])
+    assert "12000 lines" in posted[1] and "read the note pages" in posted[1]
+    pages = posted_note_pages(LedgerStore(ledger, output)).where(f"book_id = 1 AND {IS_AR_2018}")
+    assert texts[1].endswith("-\n" + "".join(page.text for page in pages.orderBy("page").collect()))
+
+    referred = queries.open_item_notes(tight, long_year)
+    assert rows_of(referred.where("book_id = 2")) == rows_of(whole.where("book_id = 2"))
+    assert rows_of(referred.drop("details")) == rows_of(whole.drop("details"))
+    assert close_years(ledger, None, output, "b").outcomes.where("status = 'CREATED'").count() == 1

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from itertools import product
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
@@ -13,14 +14,18 @@ import pytest
 
 from cashward import open_export
 from cashward.cli import commands
+from cashward.controls import documents
 from cashward.jobs.focus import focus
 from cashward.operators.applications import with_item
+from cashward.operators.replay import decide_requests
 from cashward.plans.graph import connected_components
 from cashward.plans.running import group_sum, previous, running_sum, with_running
 from cashward.plans.scratch import materialize, new_folder, scratch_scope
-from cashward.plans.sieve import sieve
+from cashward.plans.sieve import sieve, thinned
 from cashward.plans.sizing import fits_broadcast
-from cashward.plans.skew import lookup_join
+from cashward.plans.skew import hot_keys, lookup_join, pair_join
+from cashward.streaming import monitors
+from tests.support.books import Books
 from tests.support.compare import rows_of
 from tests.support.example import Y2018, example_books
 
@@ -69,6 +74,36 @@ def test_lookup_join_spreads_a_hot_key(wide, how, hot_key):
     assert _largest_task_share(joined) < 0.15
 
 
+def _crowded_receipt(folder: Path, memos: int, receipts: int) -> str:
+    books, shared = Books(), {"book_id": 1, "party_id": 1, "dist_date": "2018-01-01"}
+    for item_id in range(memos):
+        for offset, amount in ((0, 5), (memos, 6)):
+            memo = {"item_id": offset + item_id, "amount": amount, "notes": "Unapplied from C-1"}
+            books.add("items", **shared, **memo, side="AR", doc_type="C", is_open=True)
+    for receipt_id in range(receipts):
+        receipt = {"receipt_id": receipt_id, "funds_type": "C", "doc_number": "1"}
+        books.add("receipts", **shared, **receipt, amount=5, is_void=False)
+    return books.write(folder)
+
+
+@pytest.mark.parametrize(("memos", "receipts"), [(600, 2), (2, 600)])
+def test_both_receipt_joins_spread_a_crowded_side(wide, tmp_path, monkeypatch, memos, receipts):
+    data_dir, shares = _crowded_receipt(tmp_path, memos, receipts), []
+
+    def measured(*arguments):
+        pairs = pair_join(*arguments)
+        shares.append(_largest_task_share(pairs))
+        return pairs
+
+    for module in (documents, monitors):
+        monkeypatch.setattr(module, "pair_join", measured)
+    for query, first_id in (("stream_receipt_guard", 0), ("near_miss_receipt_memos", memos)):
+        every_pair = product(range(first_id, first_id + memos), range(receipts))
+        pairs = commands()[query](wide, data_dir)
+        assert rows_of(pairs, "item_id", "receipt_id") == Counter(every_pair)
+    assert len(shares) >= 2 and max(shares) < 0.25
+
+
 def test_running_columns_spread_a_hot_group(spark, wide):
     columns = {
         "so_far": running_sum("value"),
@@ -103,6 +138,13 @@ def test_the_sieve_passes_every_wanted_row_and_few_others(wide):
     assert len(passed) < 1050
 
 
+def test_nothing_is_copied_when_the_sieve_would_not_thin(wide, monkeypatch):
+    rows = wide.range(1000)
+    monkeypatch.setattr("cashward.plans.sieve.MAX_THINNING_KEYS", 10)
+    assert thinned(rows, wide.range(10), ["id"]).count() == 10
+    assert thinned(rows, wide.range(11), ["id"]) is rows
+
+
 def test_the_sieve_matches_equal_keys_of_different_types(wide):
     rows = wide.range(100).selectExpr("id", "CAST(id AS DECIMAL(18, 2)) AS amount")
     wanted = wide.range(10).selectExpr("int(id) AS id", "CAST(id AS DECIMAL(38, 2)) AS amount")
@@ -155,6 +197,30 @@ def test_joins_have_keys_and_rows_stay_in_the_jvm(spark_at_scale, messy_dir, cap
     assert not re.search("NestedLoop|Cartesian|Python|SinglePartition", plan)
 
 
+def test_deciding_scans_each_large_table_few_times(spark_at_scale, messy_dir, capsys):
+    decisions = commands()["cash_adjustment_outcomes"](spark_at_scale, messy_dir)
+    plan = _plan(decisions, capsys, "formatted")
+    scans = Counter(re.findall(r"Location: .*/(\w+)\.parquet", plan))
+    # Applications and open memos are each read once more beforehand, into small stored tables.
+    assert [scans[name] for name in ("arapply", "apapply", "cashrcpt", "gltrans")] == [1, 1, 1, 1]
+    assert scans["aropen"] == scans["apopen"] <= 4
+
+
+def test_a_replay_looks_for_busy_books_once(spark_at_scale, tmp_path, monkeypatch):
+    books, searches = example_books(1), []
+    request = {"request_id": 1, "action": "close", "requested_at": "2019-01-01"}
+    books.add("requests", book_id=1, year_id=Y2018, **request)
+    ledger = open_export(spark_at_scale, books.write(tmp_path))
+
+    def counted(rows, keys, row_id):
+        searches.append(keys)
+        return hot_keys(rows, keys, row_id)
+
+    monkeypatch.setattr("cashward.plans.running.hot_keys", counted)
+    assert decide_requests(ledger, ledger.requests).first().status == "CREATED"
+    assert searches == [["book_id"]]
+
+
 def test_an_open_balance_scans_one_side_with_its_filter_and_without_notes(spark, messy_dir, capsys):
     plan = _plan(commands()["ar_open_balance"](spark, messy_dir), capsys, "formatted")
     assert "EqualTo(aropen_open,true)" in plan

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from cashward import install_defaults, open_export, post_staged_series
+from cashward import adjust_years, install_defaults, open_export, post_staged_series
+from cashward.jobs.year_end import close_and_post_staged
 from tests.support.books import Books
 from tests.support.compare import rows_of
+from tests.support.example import AR, REVENUE, Y2018, add_series, example_books
 
 LINE = ("book_id", "sequence", "doc_number", "account_id", "amount", "dist_date", "notes")
 SETTING = ("book_id", "name", "value", "flag", "number")
@@ -28,6 +30,26 @@ def test_the_ledger_gains_exactly_the_sound_series_once(spark, messy_dir, output
     assert next_run.lines.isEmpty()
 
 
+def test_a_close_leaves_the_next_sequence_to_the_series_staged_under_it(spark, tmp_path, output):
+    books = example_books(1)
+    add_series(books, 1, 7, "posted")
+    for line_id, (account_id, amount) in enumerate([(AR, 5), (REVENUE, -5)]):
+        line = {"line_id": line_id, "account_id": account_id, "amount": amount}
+        books.add("staged_lines", book_id=1, sequence=8, **line)
+    ledger = open_export(spark, books.write(tmp_path))
+    gained = close_and_post_staged(ledger, ledger.years.where(f"year_id = {Y2018}"), output, "a")
+    assert sorted(rows_of(gained, "origin", "sequence", "line_count")) == [
+        ("CLOSE", 9, 8),
+        ("STAGED", 8, 2),
+    ]
+
+
+def test_an_export_without_staged_lines_can_be_adjusted(spark, tmp_path, output):
+    ledger = open_export(spark, example_books(1).write(tmp_path))
+    (tmp_path / "glseries.parquet").unlink()
+    assert set(rows_of(adjust_years(ledger, None, output, "a").lines, "sequence")) == {(1,), (2,)}
+
+
 def _book(books, book_id, open_years, use_journals="f"):
     prerequisites = {
         "EnableCustomerDeposits": "t",

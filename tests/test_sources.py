@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from pathlib import Path
 
@@ -77,6 +78,10 @@ def test_every_value_survives_the_format(spark, awkward_dir, file_format, table)
     assert rows_of(converted) == rows_of(original)
 
 
+def _json_receipt(**values) -> str:
+    return json.dumps(dict.fromkeys(LAYOUTS["cashrcpt"].schema.names) | {"book_id": 1} | values)
+
+
 def _write_faulty(folder: Path, file_format: str) -> None:
     # One sound receipt, then five that were corrupted for this test.
     header = ",".join(LAYOUTS["cashrcpt"].schema.fieldNames())
@@ -91,11 +96,11 @@ def _write_faulty(folder: Path, file_format: str) -> None:
             "1,6",
         ],
         "json": [
-            '{"book_id": 1, "cashrcpt_id": 1, "cashrcpt_amount": 5.00, "extra": []}',
-            '{"book_id": 1, "cashrcpt_id": 2, "cashrcpt_distdate": "2020-02-31"}',
-            '{"book_id": 1, "cashrcpt_id": 3, "cashrcpt_amount": 5.001}',
-            '{"book_id": 1}',
-            '{"book_id": 1, "cashrcpt_id": 5, "cashrcpt_amount": "five"}',
+            _json_receipt(cashrcpt_id=1, cashrcpt_amount=5.00, extra=[]),
+            _json_receipt(cashrcpt_id=2, cashrcpt_distdate="2020-02-31"),
+            _json_receipt(cashrcpt_id=3, cashrcpt_amount=5.001),
+            _json_receipt(),
+            _json_receipt(cashrcpt_id=5, cashrcpt_amount="five"),
             '{"book_id": 1, "cashr',
         ],
     }
@@ -124,6 +129,39 @@ def test_reading_in_place_fails_on_a_faulty_record(spark, tmp_path, file_format)
         open_export(spark, str(tmp_path), file_format).receipts.collect()
 
 
+def test_misnamed_and_mistyped_json_fields_are_rejected(spark, tmp_path, output):
+    # Corrupted for this test, but for the last.
+    records = [
+        _json_receipt(cashrcpt_id=1, cashrcpt_amount=5).replace("_amount", "amount"),
+        _json_receipt(cashrcpt_id=2, cashrcpt_docnumber={"number": "7"}),
+        _json_receipt(cashrcpt_id=3, cashrcpt_docnumber=["7"]),
+        _json_receipt(cashrcpt_id=4, cashrcpt_docnumber=7.10),
+        _json_receipt(cashrcpt_id=5, cashrcpt_docnumber='{"number":"7"}'),
+    ]
+    (tmp_path / "cashrcpt.json").write_text("\n".join(records))
+    imported = import_text(spark, str(tmp_path), "receipts", "json", output)
+    assert rows_of(imported.rows, "receipt_id") == {(5,): 1}
+    assert rows_of(imported.rejects, "fault") == {
+        ("cashrcpt_amount is missing",): 1,
+        ("cashrcpt_docnumber is not text",): 3,
+    }
+
+
+def test_a_csv_with_carriage_returns_is_refused_with_the_reason(spark, tmp_path, output):
+    header = ",".join(LAYOUTS["cashrcpt"].schema.names)
+    (tmp_path / "cashrcpt.csv").write_bytes(f"{header}\r\n1,1,,2020-01-31,,,5.00,\r\n".encode())
+    with pytest.raises(SchemaError, match="CR LF"):
+        import_text(spark, str(tmp_path), "receipts", "csv", output)
+
+
+@pytest.mark.parametrize(("table", "file_format"), [("items", "csv"), ("applications", "json")])
+def test_a_messy_table_is_imported_whole(spark, messy, tmp_path, output, table, file_format):
+    folder = messy.write(tmp_path)
+    _convert(spark, folder, table, file_format)
+    imported = import_text(spark, folder, table, file_format, output)
+    assert rows_of(imported.rows) == rows_of(open_export(spark, folder).table(table))
+
+
 def test_a_missing_or_mistyped_column_stops_the_load(spark, tmp_path, output):
     books = example_books(1)
     folder = books.write(tmp_path)
@@ -169,11 +207,17 @@ def test_a_loaded_ledger_holds_each_row_once_and_can_be_queried(spark, messy_dir
     assert rows_of(cash_years(loaded)) == rows_of(cash_years(ledger))
 
 
+def test_loaded_files_cover_separate_ranges_of_books(spark_at_scale, messy_dir, output):
+    items = load_ledger(open_export(spark_at_scale, messy_dir), output, ["items"]).items
+    books = [pq.read_table(file)["book_id"].to_pylist() for file in sorted(items.inputFiles())]
+    assert sum(books, []) == sorted(sum(books, []))
+
+
 def test_a_part_without_its_marker_is_invisible_and_written_anew(spark, output):
     table = RunTable(spark, output)
     table.append_once("monday", lambda: spark.range(2))
-    unfinished = Path(output, "0000000002-aborted-tuesday")
-    unfinished.mkdir()
+    unfinished = Path(output, "0000000002", "aborted-tuesday")
+    unfinished.mkdir(parents=True)
     pq.write_table(pa.table({"id": [99], "version": [2]}), unfinished / "part-0.parquet")
     assert table.read().count() == 2
 
@@ -185,7 +229,7 @@ def test_a_part_without_its_marker_is_invisible_and_written_anew(spark, output):
 def test_an_attempt_that_completes_after_its_retry_adds_nothing(spark, output):
     table = RunTable(spark, output)
     table.append_once("monday", lambda: spark.range(2))
-    table.read().write.parquet(f"{output}/0000000001-straggler-monday")
+    table.read().write.parquet(f"{output}/0000000001/straggler-monday")
     assert table.read().count() == 2
 
 

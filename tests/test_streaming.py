@@ -144,4 +144,4 @@ def test_readers_start_from_the_newest_snapshot(spark, output):
         table.merge(batch_id, rows, hits="sum(hits)")
     assert dict(table.read().collect()) == {0: 1, 1: 2, 2: 2, 3: 2, 4: 1}
     folders = {Path(file).parent.name.rpartition("-")[2] for file in table.read().inputFiles()}
-    assert folders == {"batch.2", "batch.3"}
+    assert folders == {"~from.1", "batch.3"}
