@@ -8,16 +8,23 @@ empty table stays empty.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cashward.llm.frames import Carried, store
+from cashward.llm.frames import Carried
 from cashward.llm.language import LanguageModel, identify_languages
 from cashward.llm.line_chunks import remove_repeated_chunks
 from cashward.llm.packing import pack_documents
 from cashward.llm.queries import END_OF_DOCUMENT, PACKING, read_table, word_tokenizer
 from cashward.llm.simhash import drop_near_duplicates
 from cashward.llm.substrings import remove_repeated_passages
+from cashward.plans.scratch import output_folder, scratch_scope
+from cashward.sources import files
+from cashward.sources.claims import claim_table
 
 # A document stays if one known language accounts for at least this share of its letters.
 MIN_LANGUAGE_SCORE = 0.4
@@ -68,14 +75,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, writing each result and reading it back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``, writing each result and reading it back.
+
+    Each stage has a subfolder of ``output``, by default a new folder under the session's
+    ``spark.checkpoint.dir``. Run again on the same ``output``, it goes on after the last stage that
+    finished, and refuses other documents.
+    """
+    docs, folder = read_table(spark, sf_dir, "documents"), output_folder(spark, output)
+    claim_table(folder, "documents", docs)
+    for name, stage in STAGES:
+        docs = _written_once(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
 
 
+def _written_once(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Read the attempt in ``folder`` that finished, making a new one first if none has."""
+    if finished := files.matching(spark, f"{folder}/*/_SUCCESS"):
+        return spark.read.parquet(finished[0].rpartition("/")[0])
+    attempt = f"{folder}/{uuid4().hex}"
+    with scratch_scope():
+        build().write.parquet(attempt)
+    return spark.read.parquet(attempt)
+
+
 def _what_remains(cleaned: DataFrame) -> DataFrame:
     has_content = (F.col("n_removed") == 0) | F.col("text").rlike(r"\S")
     return cleaned.where(has_content).withColumn("n_chars", F.length("text").cast("long"))

@@ -68,10 +68,18 @@ def test_each_stage_drops_its_own_cases_only(results, stage, left):
     assert kept_their_clashing_columns(rows)
 
 
-def test_a_whole_run_packs_what_the_stages_left(spark, tmp_path, library):
+def test_a_run_that_stops_goes_on_and_packs_what_is_left(spark, tmp_path, library, monkeypatch):
     corpus(spark).write.parquet(str(tmp_path / "documents.parquet"))
+    stages = corpus_pipeline.STAGES
+    failing = [(name, lambda *_: 1 / 0) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + failing[2:])
+    with pytest.raises(ZeroDivisionError):
+        corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "output"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", failing[:2] + stages[2:])
+    pieces = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "output"))
+
     packed = defaultdict(list)
-    for piece in corpus_pipeline.run(spark, str(tmp_path)).orderBy("sequence_id", "offset").collect():
+    for piece in pieces.orderBy("sequence_id", "offset").collect():
         packed[piece.doc_id] += piece.ids
     left = CLEAN | {43: prose(90, 43)}
     assert packed == {doc_id: [*library.encode(text).ids, 2] for doc_id, text in left.items()}
