@@ -36,6 +36,11 @@ def true_runs(mask: np.ndarray) -> np.ndarray:
     return np.flatnonzero(fenced[1:] != fenced[:-1]).reshape(-1, 2)
 
 
+def as_one_list(values: np.ndarray) -> pa.Array:
+    """A column of one row, which holds all the values."""
+    return pa.ListArray.from_arrays([0, len(values)], values)
+
+
 def utf8(texts: pa.Array) -> list[bytes | None]:
     """The bytes of each text, without decoding them."""
     return texts.cast(pa.large_binary()).to_pylist()
@@ -98,6 +103,10 @@ class Ragged:
         lengths = self.lengths[rows]
         return Ragged.of_lengths(self.values[ranges(self.offsets[rows], lengths)], lengths)
 
+    def ended_by(self, value: int) -> Ragged:
+        """Every row with one more value at its end."""
+        return Ragged.of_lengths(np.insert(self.values, self.offsets[1:], value), self.lengths + 1)
+
     def joined(self, groups: np.ndarray) -> Ragged:
         """Rows ``groups[i]`` up to ``groups[i + 1]`` joined into row ``i``."""
         return Ragged(self.values, self.offsets[groups])

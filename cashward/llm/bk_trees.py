@@ -62,7 +62,14 @@ class Forest(NamedTuple):
                 distance = hamming(probes, self.fingerprints[nodes])
                 near = distance <= radius
                 yield probes[near], self.fingerprints[nodes[near]]
-                base = nodes * _EDGES_PER_NODE
-                low = np.searchsorted(self.edges, base + np.maximum(distance - radius, 0))
-                high = np.searchsorted(self.edges, base + np.minimum(distance + radius, 64), "right")
-                probes, nodes = np.repeat(probes, high - low), self.children[ranges(low, high - low)]
+                first, count = self._edges_within(nodes, distance, radius)
+                probes, nodes = np.repeat(probes, count), self.children[ranges(first, count)]
+
+    def _edges_within(
+        self, nodes: np.ndarray, distance: np.ndarray, radius: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For each node, the first edge and the number of edges worth following from it."""
+        base = nodes * _EDGES_PER_NODE
+        first = np.searchsorted(self.edges, base + np.maximum(distance - radius, 0))
+        end = np.searchsorted(self.edges, base + np.minimum(distance + radius, 64), "right")
+        return first, end - first

@@ -66,7 +66,7 @@ def build_block_index(
 def top_inner_products(
     index: ShardedIndex, queries: DataFrame, k: int = 10, queries_per_batch: int = QUERIES_PER_BATCH
 ) -> DataFrame:
-    """For each of ``quantize``'s rows, the ``k`` highest scores among all other ids, or all if fewer.
+    """For each of ``quantize``'s rows, the ``k`` highest scores of other ids, or all if fewer.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller id. A
     shorter vector counts as filled up with zeros. An empty index or query table gives no rows.

@@ -72,7 +72,7 @@ class Outline(NamedTuple):
 
 
 def outline(html: str) -> Outline:
-    """Parse a page, however malformed. A subtree's hash covers its tags and text, not attributes."""
+    """Parse a page, however malformed. A subtree's hash covers tags and text, not attributes."""
     page = _Parser()
     page.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
     page.close()
@@ -112,7 +112,7 @@ class _Element:
 
 
 class _Parser(HTMLParser):
-    """Collects ``blocks`` of text, and the block-level ``elements`` that hold any, innermost first."""
+    """Collects ``blocks`` of text, and the ``elements`` around them in the order that they end."""
 
     def __init__(self) -> None:
         super().__init__()
@@ -236,15 +236,17 @@ def _furniture(page: _Parser) -> Iterable[_Element]:
     page's text and a main heading or a marked article.
     """
     chars_before = [0, *accumulate(map(len, page.blocks))]
-    latest: dict[str | None, _Element] = {}
+    last_start = dict.fromkeys(("h1", "main", "article"), -1)
     for element in page.elements:
         if element.role in ("furniture", "comments"):
-            landmarks = ("h1", "main") if element.role == "comments" else ("h1", "main", "article")
-            holds_one = any(latest[name].start >= element.start for name in landmarks if name in latest)
+            # Comments are often marked up as articles themselves.
+            landmarks = ("h1", "main") if element.role == "comments" else last_start
+            holds_one = any(last_start[name] >= element.start for name in landmarks)
             chars = chars_before[element.end] - chars_before[element.start]
             if not (holds_one and 2 * chars > chars_before[-1]):
                 yield element
-        latest["h1" if element.tag == "h1" else element.role] = element
+        for name in last_start.keys() & {element.tag, element.role}:
+            last_start[name] = element.start
 
 
 def _likely_article(elements: list[_Element]) -> list[_Element]:

@@ -151,7 +151,8 @@ def _predict(batch: pa.Array, model: LanguageModel, switch_penalty: float) -> pa
 
     firsts = np.flatnonzero(run_starts(owners, labels))
     lasts = np.append(firsts, len(labels))[1:] - 1
-    certainty = _probability(np.add.reduceat(scores, firsts, axis=1).T, owners[firsts], labels[firsts], winner)
+    span_scores = np.add.reduceat(scores, firsts, axis=1).T
+    certainty = _probability(span_scores, owners[firsts], labels[firsts], winner)
     starts, ends = _code_point_bounds(texts, judged[firsts], judged[lasts], owners[firsts])
     spans = pa.StructArray.from_arrays(
         [starts, ends, names.take(labels[firsts])], ["start", "end", "lang"]

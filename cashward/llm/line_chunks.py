@@ -49,11 +49,11 @@ def remove_repeated_chunks(docs: DataFrame, horizon: int = 1, digest_bits: int =
         raise ValueError("The horizon must be at least one line.")
     carried = Carried(docs, "doc_id", "text")
     keyed = carried.rows.withColumn("key", document_key())
-    repeats = _spans_by_document(_repeated_chunks(keyed.select("key", "text"), horizon, digest_bits))
+    repeats = _repeated_chunks(keyed.select("key", "text"), horizon, digest_bits)
     cleaned = map_column(
         F.struct("text", "spans"), _cut, "struct<kept: string, n_lines: long, n_removed: long>"
     )
-    result = keyed.join(repeats, "key", "left").select("*", fields_of(cleaned))
+    result = keyed.join(_spans_by_document(repeats), "key", "left").select("*", fields_of(cleaned))
     return carried.restore(result.withColumn("text", F.col("kept")), "n_lines", "n_removed")
 
 
@@ -80,11 +80,8 @@ def _repeated_chunks(texts: DataFrame, horizon: int, digest_bits: int) -> DataFr
     chunks = store(map_batches(texts, partial(_chunks, horizon=horizon, bits=digest_bits), _CHUNK))
     recurring = chunks.groupBy("digest").count().where("count > 1").select("digest")
     suspects = _spans_by_document(lookup_join(chunks, recurring, ["digest"], "key"))
-    bodies = store(
-        map_batches(
-            texts.join(suspects, "key"), partial(_bodies, bits=digest_bits), f"{_CHUNK}, body binary"
-        )
-    )
+    fetch = partial(_bodies, bits=digest_bits)
+    bodies = store(map_batches(texts.join(suspects, "key"), fetch, f"{_CHUNK}, body binary"))
     originals = bodies.groupBy("digest", F.col("body").alias("original")).agg(
         F.min(F.struct("key", "span")).alias("origin")
     )

@@ -131,14 +131,13 @@ def _encode(
     bounds = np.union1d(_sentence_ends(texts.values), texts.offsets)
     sentences = tokenizer.encode_batch(Ragged(texts.values, bounds))
     first_sentences = np.searchsorted(bounds, texts.offsets)
-    body = sentences.joined(first_sentences)
-    ended = np.insert(body.values, body.offsets[1:], end_id).astype(id_type)
+    ids = sentences.joined(first_sentences).ended_by(end_id)
     yield pa.record_batch(
         {
             "key": batch["key"],
-            "doc_tokens": body.lengths + 1,
+            "doc_tokens": ids.lengths,
             "sentences": Ragged(sentences.lengths.astype(np.int32), first_sentences).to_lists(),
-            "ids": Ragged.of_lengths(ended, body.lengths + 1).to_binary(),
+            "ids": Ragged(ids.values.astype(id_type), ids.offsets).to_binary(),
         }
     )
 

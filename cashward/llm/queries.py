@@ -132,7 +132,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page, without its site's template."""
-    return extract_main_text(read_table(spark, data_dir, "pages")).selectExpr(
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages).selectExpr(
         "page_id", "url", "text", "CAST(length(text) AS long) AS n_chars", "n_template"
     )
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from cashward.llm.arrays import utf8
+from cashward.llm.arrays import as_one_list, utf8
 from cashward.llm.bk_trees import Forest
 from cashward.llm.frames import Carried, document_key, store
 from cashward.llm.tasks import map_batches, map_column, map_groups
@@ -103,7 +103,8 @@ def link_fingerprints(distinct: DataFrame, max_distance: int, forest_size: int)
         "fingerprint",
     )
     tables = ", ".join(f"{name} array<long>" for name in Forest._fields)
-    forests = store(map_groups(dealt, ["bucket", "part"], _grow, f"bucket long, part long, {tables}"))
+    schema = f"bucket long, part long, {tables}"
+    forests = store(map_groups(dealt, ["bucket", "part"], _grow, schema))
 
     probes = forests.selectExpr(
         "bucket",
@@ -161,7 +162,7 @@ def _leaders(prints: DataFrame, max_distance: int, forest_size: int) -> DataFram
 
 def _grow(members: pa.Table) -> pa.Table:
     forest = Forest.grow(members["shard"].to_numpy(), members["fingerprint"].to_numpy())
-    tables = {name: pa.ListArray.from_arrays([0, len(t)], t) for name, t in forest._asdict().items()}
+    tables = {name: as_one_list(table) for name, table in forest._asdict().items()}
     return pa.table({"bucket": members["bucket"][:1], "part": members["part"][:1], **tables})
 
 

@@ -13,7 +13,13 @@ from cashward.llm.arrays import Ragged
 
 # The Unicode blocks that hold each script's letters. All other letters count as one more script.
 SCRIPT_RANGES = {
-    "Latin": [(0x41, 0x2AF), (0x1E00, 0x1EFF), (0x2C60, 0x2C7F), (0xA720, 0xA7FF), (0xFF21, 0xFF5A)],
+    "Latin": [
+        (0x41, 0x2AF),
+        (0x1E00, 0x1EFF),
+        (0x2C60, 0x2C7F),
+        (0xA720, 0xA7FF),
+        (0xFF21, 0xFF5A),
+    ],
     "Greek": [(0x370, 0x3FF), (0x1F00, 0x1FFF)],
     "Cyrillic": [(0x400, 0x52F), (0xA640, 0xA69F)],
     "Armenian": [(0x530, 0x58F)],

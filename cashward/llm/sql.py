@@ -38,7 +38,7 @@ WITH vectors AS (
     WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 ),
 scored AS (
-    SELECT q.vec_id AS query_id, c.vec_id, CAST(list_inner_product(q.steps, c.steps) AS BIGINT) AS score
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.steps, c.steps)::BIGINT AS score
     FROM vectors q JOIN vectors c ON q.vec_id % 100 = 0 AND q.vec_id <> c.vec_id
 )
 SELECT

@@ -15,7 +15,7 @@ from os.path import commonprefix
 import numpy as np
 import pyarrow as pa
 
-from cashward.llm.arrays import Ragged, offsets_of
+from cashward.llm.arrays import Ragged, as_one_list, offsets_of
 
 # No UTF-8 text holds this byte, so it can label the arc that ends a word.
 _END = 0xFF
@@ -66,9 +66,7 @@ class Transducer:
 
     def to_bytes(self) -> bytes:
         """An Arrow file of one row, with a column for each table."""
-        tables = pa.record_batch(
-            {name: pa.ListArray.from_arrays([0, len(t)], t) for name, t in vars(self).items()}
-        )
+        tables = pa.record_batch({name: as_one_list(table) for name, table in vars(self).items()})
         sink = pa.BufferOutputStream()
         with pa.ipc.new_file(sink, tables.schema) as writer:
             writer.write_batch(tables)
@@ -80,7 +78,7 @@ class Transducer:
 
     def look_up(self, words: Ragged) -> tuple[np.ndarray, Ragged]:
         """Walk all words at once. Returns which are known, and the ids of those that are."""
-        ended = Ragged.of_lengths(np.insert(words.values, words.offsets[1:], _END), words.lengths + 1)
+        ended = words.ended_by(_END)
         path = Ragged(np.full(len(ended.values), -1, np.int32), ended.offsets)
         at = ended.offsets[:-1]
         state = np.full(len(words), self.state_count - 1)

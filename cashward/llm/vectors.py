@@ -70,7 +70,7 @@ def usable_vectors(rows: DataFrame, requirement: str) -> DataFrame:
     stands for one item, so of several usable vectors under one id the smallest is taken.
     """
     return (
-        rows.selectExpr("CAST(vec_id AS long) AS vec_id", "CAST(embedding AS array<double>) AS vector")
+        rows.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS vector")
         .where("vec_id IS NOT NULL AND forall(vector, x -> abs(x) < double('inf'))")
         .where(requirement)
         .groupBy("vec_id")

@@ -11,7 +11,7 @@ def best_labels(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> np.n
     """A label for each item that maximises its sequence's total score less the penalties.
 
     ``scores`` has a row for each label and a column for each item, and sequence ``i`` is the items
-    from ``offsets[i]`` to before ``offsets[i + 1]``. Ties avoid a change, then take the first label.
+    from ``offsets[i]`` to before ``offsets[i + 1]``. Ties avoid a change, then go to the first row.
     """
     if len(scores) == 1 or not scores.shape[1]:
         return np.zeros(scores.shape[1], np.int64)

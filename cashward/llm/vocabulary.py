@@ -37,8 +37,8 @@ _WORD_SPLIT = {
 # Latin, Cyrillic, punctuation, kana, Han and Hangul characters that never compose, keep their
 # length in lower case, and are classed alike by every Unicode version in use.
 PLAIN_CHARACTERS = (
-    "!-~¡-įı-ſЀ-џ‐-‧"
-    "、。ぁ-ゔァ-ー一-龥가-힣"
+    "!-~\u00a1-\u012f\u0131-\u017f\u0400-\u045f\u2010-\u2027"
+    "\u3001-\u3002\u3041-\u3094\u30a1-\u30fc\u4e00-\u9fa5\uac00-\ud7a3"
 )
 
 
@@ -120,7 +120,7 @@ class Vocabulary:
     def _split_plain(chunks: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The words of chunks of plain characters, and the index of each chunk's first word."""
         source = Ragged.of_bytes(chunks)
-        spaced = np.insert(source.values, source.offsets[1:], ord(" ")).tobytes().decode()
+        spaced = source.ended_by(ord(" ")).values.tobytes().decode()
         words = pa.array(_WORD.findall(spaced.lower(), concurrent=False), pa.binary())
         return words, np.searchsorted(Ragged.of_bytes(words).offsets, source.offsets)
 
@@ -173,6 +173,7 @@ def _require_supported(spec: dict) -> None:
         options[name] = model.get(name)
     for name in ("single_word", "lstrip", "rstrip"):
         options[name] = any(token[name] for token in spec["added_tokens"])
-    options["normalized"] = spec["normalizer"] and any(t["normalized"] for t in spec["added_tokens"])
+    if spec["normalizer"]:
+        options["normalized"] = any(token["normalized"] for token in spec["added_tokens"])
     if used := [name for name, value in options.items() if value]:
         raise ValueError(f"Unsupported tokenizer options: {', '.join(used)}.")

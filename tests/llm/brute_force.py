@@ -47,7 +47,8 @@ def words_kept(docs: list[Doc], length: int) -> list[list[str]]:
             first[window] = min(first[window], doc_id)
     kept = []
     for doc_id, text in docs:
-        starts = [at for at, w in enumerate(windows(text)) if doc_id is not None and first[w] < doc_id]
+        own = windows(text) if doc_id is not None else []
+        starts = [at for at, window in enumerate(own) if first[window] < doc_id]
         covered = {place for at in starts for place in range(at, at + length)}
         kept.append([word for at, word in enumerate(words_of(text)) if at not in covered])
     return kept

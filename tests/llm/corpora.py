@@ -43,7 +43,8 @@ def kept_their_clashing_columns(rows: list) -> bool:
 def prose(words: int, seed: object, language: str = "plain") -> str:
     random = Random(f"{seed}")
     syllables = _SYLLABLES[language]
-    return " ".join("".join(random.choices(syllables, k=random.randint(2, 4))) for _ in range(words))
+    spelled = (random.choices(syllables, k=random.randint(2, 4)) for _ in range(words))
+    return " ".join(map("".join, spelled))
 
 
 def lines(count: int, seed: object) -> list[str]:

@@ -71,7 +71,8 @@ def test_the_transducer_accepts_exactly_its_words(lexicon, others):
 def test_the_transducer_has_one_state_for_each_different_future(lexicon):
     futures = set()
     for prefix in {word[:end] for word in lexicon for end in range(len(word) + 1)}:
-        rest = {word[len(prefix) :]: ids for word, ids in lexicon.items() if word.startswith(prefix)}
+        below = [word for word in lexicon if word.startswith(prefix)]
+        rest = {word[len(prefix) :]: lexicon[word] for word in below}
         certain = len(commonprefix(list(rest.values())))
         futures.add(frozenset((ending, tuple(ids[certain:])) for ending, ids in rest.items()))
     assert Transducer.compile(lexicon).state_count == len(futures) + 1

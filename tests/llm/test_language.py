@@ -38,13 +38,15 @@ def identify(spark, model, texts, **options):
 def test_no_labelling_scores_higher(sequences, penalty):
     def total(items, labels) -> int:
         changes = sum(one != other for one, other in pairwise(labels))
-        return sum(item[label] for item, label in zip(items, labels, strict=True)) - penalty * changes
+        gained = sum(item[label] for item, label in zip(items, labels, strict=True))
+        return gained - penalty * changes
 
     scores = np.array([item for items in sequences for item in items], np.float32).reshape(-1, 3)
     offsets = offsets_of([len(items) for items in sequences])
     found = np.split(best_labels(scores.T, offsets, penalty), offsets[1:-1])
     for items, labels in zip(sequences, found):
-        assert total(items, labels) == max(total(items, p) for p in product(range(3), repeat=len(items)))
+        every_labelling = product(range(3), repeat=len(items))
+        assert total(items, labels) == max(total(items, other) for other in every_labelling)
 
 
 def test_only_labelled_letters_are_learned(model):

@@ -40,7 +40,9 @@ def test_sequences_read_back_as_the_documents_in_order(spark, tokenizer, library
     sequences = assemble_sequences(pieces, 64, PAD).orderBy("sequence_id").collect()
 
     assert [row.sequence_id for row in sequences] == list(range(len(sequences)))
-    assert all(len(row.ids) == 64 and set(row.ids[sum(row.lengths) :]) <= {PAD} for row in sequences)
+    for row in sequences:
+        assert row.ids[sum(row.lengths) :] == [PAD] * (64 - sum(row.lengths))
+        assert len(row.ids) == 64
     expected = [token for _, text in docs for token in (*library.encode(text or "").ids, END)]
     assert [token for row in sequences for token in row.ids[: sum(row.lengths)]] == expected
 

@@ -65,7 +65,8 @@ def test_token_digests_are_those_of_the_library(spark, sample_dir, token_ids, li
         )
         for doc_id, ids in token_ids.items()
     }
-    assert sorted(map(tuple, queries.token_digests(spark, sample_dir).collect())) == sorted(expected)
+    rows = queries.token_digests(spark, sample_dir).collect()
+    assert sorted(map(tuple, rows)) == sorted(expected)
 
 
 def test_shards_are_even_and_keep_equal_texts_together(spark, sample_dir, texts):
@@ -79,7 +80,8 @@ def test_shards_are_even_and_keep_equal_texts_together(spark, sample_dir, texts)
         slots[row.shard].append(row.slot)
         homes[content].add(row.shard)
     assert sorted(sizes) == list(range(8))
-    assert all(abs(size - sizes.total() / 8) <= max(r.size for r in rows) for size in sizes.values())
+    largest = max(row.size for row in rows)
+    assert all(abs(size - sizes.total() / 8) <= largest for size in sizes.values())
     assert all(sorted(own) == list(range(len(own))) for own in slots.values())
     assert all(len(shards) == 1 for shards in homes.values())
 
@@ -148,7 +150,8 @@ def test_page_texts_are_the_articles(spark, sample_dir):
         blocks = (" ".join(html.unescape(part).split()) for part in re.split(r"<[^>]*>", inner))
         return "\n".join(filter(None, blocks))
 
-    expected = {row["page_id"]: (row["url"], article(row["html"])) for row in table(sample_dir, "pages")}
+    pages = table(sample_dir, "pages")
+    expected = {page["page_id"]: (page["url"], article(page["html"])) for page in pages}
     rows = queries.page_texts(spark, sample_dir).collect()
     assert {row.page_id: (row.url, row.text) for row in rows} == expected
     assert len(rows) == len(expected) and all(row.n_chars == len(row.text) for row in rows)
@@ -160,5 +163,6 @@ def test_languages_are_right_on_held_out_documents(spark, sample_dir):
     assert sorted(row.doc_id for row in rows) == sorted(labels)
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in rows)
     assert all(0 <= row.score <= 1 for row in rows)
-    right = [row.lang_pred == labels[row.doc_id] for row in rows if row.held_out and labels[row.doc_id]]
+    judged = [row for row in rows if row.held_out and labels[row.doc_id]]
+    right = [row.lang_pred == labels[row.doc_id] for row in judged]
     assert sum(right) >= 0.97 * len(right)

@@ -26,13 +26,13 @@ def blocks_of(html: str) -> list[str]:
         ("<p> a\n <b>b</b>c&nbsp;&amp;&#233;&lt;p&gt; <p>d<br>e", ["a bc &é<p>", "d", "e"]),
         ("<ul><li>a<li>b<ul><li>c</ul></ul><table><tr><td>d<td>e<tr><td>f", list("abcdef")),
         ('<title>t</title><style>p{}</style><script>"</p><p>x"</script><!-- <p>y -->a', ["a"]),
-        ("<p>a<span hidden>x</span><svg><text>x</text></svg>b</p><p style='display: none'>x", ["ab"]),
+        ("<p>a<i hidden>x</i><svg><text>x</text></svg>b</p><p style='display: none'>x", ["ab"]),
         ("<header><h1>Site</h1></header><article><header><h1>a</h1></header><p>b", ["a", "b"]),
-        ("<div>x</div><main><h1>a</h1><article>b<aside>x</aside><form>x</form></article>", ["a", "b"]),
+        ("<div>x</div><main><h1>a</h1><article>b<aside>x</aside><form>x</form>", ["a", "b"]),
         ("<article>a</article><div id='comments'><article>a longer remark</article></div>", ["a"]),
         (f"<div class='cookieNotice'>x</div><div class='download'><p>{BODY}</div>", [BODY]),
         (f"<form><div class='has-sidebar'><h1>a</h1><p>{BODY}</p><nav>x</nav>", ["a", BODY]),
-        (f"<div><a href='/'>Home</a> | <a>About</a></div><div><p>{BODY}<p><a>a</a></div>", [BODY, "a"]),
+        (f"<div><a>Home</a> | <a>About</a></div><div><p>{BODY}<p><a>a</a></div>", [BODY, "a"]),
         ("<article><h2 id='related-work'>a</h2><p>b <a class='social'>c</a>", ["a", "b"]),
         ("a < b <![odd[ x ]]> c</div></p><p>d <a href='cut off", ["a < b c", "d"]),
         ("<div>" * 5000 + "deep", ["deep"]),

@@ -47,7 +47,7 @@ def test_fifty_words_go_at_every_alignment_and_forty_nine_stay(spark):
     assert Counter(row.n_removed for row in rows) == {0: 78, 50: 26}
 
 
-def test_a_common_phrase_is_extended_against_the_source_that_shares_its_surroundings(spark_at_scale):
+def test_a_common_phrase_is_extended_against_the_source_with_its_surroundings(spark_at_scale):
     phrase = prose(40, "common")
     docs = [(n, f"{prose(20 + n % 9, n)} {phrase} {prose(15, n % 100)} end{n}") for n in range(120)]
     docs += [(n, prose(80, "copied")) for n in range(120, 180)]

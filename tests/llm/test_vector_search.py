@@ -38,7 +38,8 @@ def test_block_search_equals_brute_force_with_many_ties(spark):
 
 def test_blocks_on_other_topics_are_never_scored(spark):
     topics = np.eye(20).repeat(64, axis=0)
-    vectors = quantize(table_of(spark, topics + np.random.default_rng(2).random((1280, 20)) / 50), 1024)
+    noise = np.random.default_rng(2).random(topics.shape) / 50
+    vectors = quantize(table_of(spark, topics + noise), 1024)
     shard = BlockShard(build_block_index(vectors).rows.toArrow())
     found = shard.top(vectors.where("vec_id % 100 = 0").toArrow(), 10).to_pylist()
     assert all(row["query_id"] // 64 == row["vec_id"] // 64 for row in found)
@@ -79,7 +80,11 @@ def test_graph_search_recalls_the_true_neighbours(spark, spread, output):
     found = nearest_neighbours(index, table.where("vec_id % 100 = 0"), queries_per_batch=15)
 
     vectors = dict(enumerate((matrix + 1e6).tolist()))
-    true = {(q, other) for q in range(0, 2400, 100) for _, other in brute_force.nearest(vectors, q, 10)}
+    true = {
+        (query_id, other)
+        for query_id in range(0, 2400, 100)
+        for _, other in brute_force.nearest(vectors, query_id, 10)
+    }
     assert index.rows.selectExpr("explode(ids)").distinct().count() == 2400
     assert len(true & set(found.select("query_id", "vec_id").collect())) >= 0.95 * len(true)
 
