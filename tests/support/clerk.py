@@ -31,6 +31,7 @@ class Clerk:
         def own(table: str) -> list:
             return books.find(table, book_id=book_id)
 
+        self.staged = own("staged_lines")
         self.settings = {row.name: row for row in own("settings")}
         self.years = {row.year_id: row for row in own("years")}
         self.years_with_periods = {row.year_id for row in own("periods")}
@@ -81,7 +82,7 @@ class Clerk:
     def _finish(self, year, status: str, closed: bool, number=None, postings=()) -> Outcome:
         if closed != bool(self.closed[year.year_id]):
             self.closed[year.year_id] = closed
-        sequence = max((line.sequence for line in self.lines), default=0) + 1
+        sequence = max((line.sequence for line in self.lines + self.staged), default=0) + 1
         self.lines += [Line(sequence, number, account, amount) for account, amount in postings]
         return Outcome(status, number, len(postings), closed)
 

@@ -3,45 +3,23 @@
 from __future__ import annotations
 
 from collections import Counter
-from contextlib import contextmanager
 from functools import partial
-from threading import Event, Thread
 
 import pytest
 
 from cashward.cli import commands
 from tests.support.compare import defined, rows_of, side_by_side
+from tests.support.faults import losing_shuffle_output
 
 QUERIES = ["cash_adjustment", "post_journal", "account_running_balance", "credit_application_plan"]
 
 
-@contextmanager
-def _losing_shuffle_output(spark, times: int, every_seconds: float):
-    """Make Spark forget all shuffle output several times, as it does for a lost executor."""
-    environment = spark.sparkContext._jsc.sc().env()
-    done = Event()
-
-    def lose() -> None:
-        for _ in range(times):
-            if done.wait(every_seconds):
-                return
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    saboteur = Thread(target=lose)
-    saboteur.start()
-    try:
-        yield
-    finally:
-        done.set()
-        saboteur.join()
-
-
 @pytest.fixture(scope="module")
 def results(spark_at_scale, messy_dir):
     def run(query):
         return rows_of(commands()[query](spark_at_scale, messy_dir))
 
-    with _losing_shuffle_output(spark_at_scale, times=10, every_seconds=1.5):
+    with losing_shuffle_output(spark_at_scale, times=10, every_seconds=1.5):
         return side_by_side({query: partial(run, query) for query in QUERIES})
 
 
