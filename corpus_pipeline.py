@@ -8,6 +8,7 @@ empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Callable
 from functools import partial
 from uuid import uuid4
@@ -23,6 +24,7 @@ from cashward.llm.queries import END_OF_DOCUMENT, PACKING, read_table, word_toke
 from cashward.llm.simhash import drop_near_duplicates
 from cashward.llm.substrings import remove_repeated_passages
 from cashward.plans.scratch import output_folder, scratch_scope
+from cashward.session import build_session
 from cashward.sources import files
 from cashward.sources.claims import claim_table
 
@@ -89,6 +91,15 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the folder that keeps each stage's result")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir, options.output)
+
+
 def _written_once(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
     """Read the attempt in ``folder`` that finished, making a new one first if none has."""
     if finished := files.matching(spark, f"{folder}/*/_SUCCESS"):
@@ -102,3 +113,7 @@ def _written_once(spark: SparkSession, folder: str, build: Callable[[], DataFram
 def _what_remains(cleaned: DataFrame) -> DataFrame:
     has_content = (F.col("n_removed") == 0) | F.col("text").rlike(r"\S")
     return cleaned.where(has_content).withColumn("n_chars", F.length("text").cast("long"))
+
+
+if __name__ == "__main__":
+    main()
