@@ -55,6 +55,8 @@ class LedgerStore:
     def finished_decisions(self, job: str) -> DataFrame | None:
         """The decisions of a job that have been carried out in full; None if there are none."""
         table = self.decisions(job)
+        if not self.runs.unfinished():
+            return table.read()
         return table.read([p for p in table.parts() if self.runs.ending(p.run_id) == FINISHED])
 
     def ledger(self) -> Ledger:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,21 +15,29 @@ _MAX_BUCKETS = 65_536
 
 
 class FixedTable:
-    """``rows`` dealt once into folders by a hash of the ``locality`` expressions.
+    """What ``build`` makes of ``sources``, dealt once into folders by a hash of ``locality``.
 
-    The copy in ``folder`` outlives restarts, and is made anew if the files behind ``rows`` change.
-    A table that would fill only one folder is not copied at all, nor is one of unknown size.
+    The copy in ``folder`` outlives restarts, and is made anew if the sources' files change. Sources
+    that would fill only one folder are not copied at all, nor are those of unknown size.
     """
 
-    def __init__(self, rows: DataFrame, folder: str, *locality: str):
-        spark, size = rows.sparkSession, source_bytes(rows) or 0
+    def __init__(
+        self,
+        folder: str,
+        locality: Sequence[str],
+        sources: Sequence[DataFrame],
+        build: Callable[[], DataFrame],
+    ):
+        spark, sizes = sources[0].sparkSession, [source_bytes(source) for source in sources]
+        size = 0 if None in sizes else sum(sizes)
         self._buckets = min(size // setting(spark, LOOKUP_BUCKET_BYTES) + 1, _MAX_BUCKETS)
         self._bucket = f"int(pmod(xxhash64({', '.join(locality)}), {self._buckets})) AS bucket"
-        self._rows = rows
-        if self._buckets > 1:
+        if self._buckets == 1:
+            self._rows = build()
+        else:
             self._rows = RunTable(spark, folder).append_once(
                 f"{size}.{self._buckets}",
-                lambda: rows.selectExpr("*", self._bucket).hint("rebalance", "bucket"),
+                lambda: build().selectExpr("*", self._bucket).hint("rebalance", "bucket"),
                 partition_by=["bucket"],
             )
 

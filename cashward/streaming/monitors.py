@@ -79,7 +79,9 @@ def validate_series(staged_lines: DataFrame, gl_lines: DataFrame, output: str) -
         values={"status": "STRING", "line_count": "BIGINT", "imbalance": "DECIMAL(38, 2)"},
     )
     locality = (*BOOK, f"word DIV {_NEIGHBOURING_WORDS}")
-    posted = FixedTable(packed_sequences(posted=gl_lines), f"{folder}/posted", *locality)
+    posted = FixedTable(
+        f"{folder}/posted", locality, [gl_lines], lambda: packed_sequences(posted=gl_lines)
+    )
 
     def store(changed: DataFrame, batch_id: int) -> None:
         nearby = posted.near(changed.selectExpr(*BOOK, SEQUENCE_WORD))

@@ -111,13 +111,16 @@ def _decider(store: LedgerStore) -> Callable[[DataFrame], DataFrame]:
     """Sum up the export once, so that a batch needs only its books' sums and the stored changes."""
     export = store.base
 
-    def by_book(name: str, rows: DataFrame) -> FixedTable:
-        return FixedTable(rows, f"{store.path}/lookups/{name}", *BOOK)
+    def by_book(name: str, tables: list[str], build: Callable[[], DataFrame]) -> FixedTable:
+        sources = [export.table(table) for table in tables]
+        return FixedTable(f"{store.path}/lookups/{name}", BOOK, sources, build)
 
     # Eligibility follows the settings, which a job may change, so every year is summed.
-    years = by_book("years", with_documents(export.years, export, needed="true"))
-    settings = by_book("settings", export.settings)
-    numbering = by_book("numbering", numbering_digest(export))
+    documents = ["years", "periods", "items", "applications", "receipts"]
+    years = by_book("years", documents, lambda: with_documents(export.years, export, "true"))
+    settings = by_book("settings", ["settings"], lambda: export.settings)
+    journals = ["gl_lines", *filter(export.has, ["staged_lines"])]
+    numbering = by_book("numbering", journals, lambda: numbering_digest(export))
 
     def decide(requests: DataFrame) -> DataFrame:
         documented = years.near(requests)

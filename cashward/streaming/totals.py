@@ -17,6 +17,7 @@ from cashward.ledger import ITEM, SIDE
 from cashward.operators.applications import claims
 from cashward.operators.components import component_totals, open_items, settled_totals
 from cashward.operators.fiscal import within
+from cashward.plans.scratch import scratch_scope
 from cashward.plans.sieve import sieve
 from cashward.streaming.job import StreamJob
 from cashward.streaming.lookups import FixedTable
@@ -44,7 +45,9 @@ def track_settlements(
     """Keep each year's settled amounts current as the stream ``applications`` brings payments."""
     # Payments mostly name recent items, whose ids lie close together.
     locality = (*SIDE, f"item_id DIV {_NEIGHBOURING_IDS}")
-    dates = FixedTable(items.select(*ITEM, "dist_date"), f"{output}/settlements/items", *locality)
+    dates = FixedTable(
+        f"{output}/settlements/items", locality, [items], lambda: items.select(*ITEM, "dist_date")
+    )
 
     def summarize(batch: DataFrame) -> DataFrame:
         named_items = claims(batch)
@@ -87,7 +90,8 @@ def _keep_sums(
     sums = {name: f"sum({name})" for name in values}
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch_id, summarize(batch), **sums)
+        with scratch_scope():
+            table.merge(batch_id, summarize(batch), **sums)
 
     # Column pruning stops at the batch handler, so the long notes are dropped ahead of it.
     writer = stream.drop("notes").writeStream.foreachBatch(add)

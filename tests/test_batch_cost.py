@@ -94,8 +94,10 @@ def test_years_are_closed_without_any_exported_table(bucketed, tmp_path):
 
 
 def test_a_lookup_reads_only_the_folders_of_its_keys(bucketed, output, capsys):
-    table = FixedTable(bucketed.range(3000), output, "id DIV 10")
-    near = table.near(bucketed.range(42, 44))
+    rows = bucketed.range(3000)
+    FixedTable(output, ["id DIV 10"], [rows], lambda: rows)
+    restarted = FixedTable(output, ["id DIV 10"], [rows], lambda: pytest.fail("built again"))
+    near = restarted.near(bucketed.range(42, 44))
     assert {(42,), (43,)} <= set(rows_of(near)) and near.count() < 300
     near.explain()
     assert "PartitionFilters: [isnotnull(bucket" in capsys.readouterr().out
