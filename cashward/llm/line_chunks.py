@@ -78,7 +78,8 @@ def chunk_lines(lines: list[bytes], horizon: int) -> list[tuple[int, int]]:
 def _repeated_chunks(texts: DataFrame, horizon: int, digest_bits: int) -> DataFrame:
     """The ``key`` and ``span`` of every chunk whose bytes equal an earlier chunk's."""
     chunks = store(map_batches(texts, partial(_chunks, horizon=horizon, bits=digest_bits), _CHUNK))
-    recurring = chunks.groupBy("digest").count().where("count > 1").select("digest")
+    # Joined straight from its aggregation, a lookup would fix the tasks and none could be split.
+    recurring = store(chunks.groupBy("digest").count().where("count > 1").select("digest"))
     suspects = _spans_by_document(lookup_join(chunks, recurring, ["digest"], "key"))
     fetch = partial(_bodies, bits=digest_bits)
     bodies = store(map_batches(texts.join(suspects, "key"), fetch, f"{_CHUNK}, body binary"))
