@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from cashward.llm.arrays import as_one_list, utf8
+from cashward.llm.arrays import Ragged, as_one_list, utf8
 from cashward.llm.bk_trees import Forest
 from cashward.llm.frames import Carried, document_key, store
 from cashward.llm.tasks import map_batches, map_column, map_groups
@@ -32,6 +32,11 @@ _SEED = 42
 # Shards are keyed by enough bits to hold no more than this many unrelated fingerprints.
 _TYPICAL_TREE = 64
 
+# How often crowded shards are sharded again. Each time copies their members once per block.
+_REFINEMENTS = 2
+
+_BITS = [*(1 << place for place in range(63)), -(1 << 63)]
+
 
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:
     """The SimHash of a text as a long: the bits set in over half of its shingles' XXH64 hashes.
@@ -86,22 +91,13 @@ def drop_near_duplicates(
 def link_fingerprints(distinct: DataFrame, max_distance: int, forest_size: int) -> DataFrame:
     """Links (``one``, ``other``) that connect what the pairs within ``max_distance`` connect.
 
-    ``distinct`` is a stored frame with a unique ``fingerprint``. Small shards share a forest. The
-    shards of a crowded bucket are split over several, each probed by itself and the later ones.
+    ``distinct`` is a stored frame with a unique ``fingerprint``. A forest is probed by its own
+    members, and by those of the later parts of its bucket if there are any.
     """
     count = distinct.count()
     masks = shard_masks(count, max_distance)
-    buckets = max(1, 2 * count * len(masks) // forest_size)
-    shards = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
-    members = distinct.select("fingerprint", F.explode(F.array(*shards)).alias("shard"))
-    members = members.withColumn("bucket", F.pmod("shard", F.lit(buckets)))
-    crowded = store(members.groupBy("bucket").count().where(F.col("count") > forest_size))
-    dealt = lookup_join(members, crowded, ["bucket"], "fingerprint", "left").selectExpr(
-        "bucket",
-        f"pmod(xxhash64(fingerprint), coalesce(ceil(count / {forest_size}), 1)) AS part",
-        "shard",
-        "fingerprint",
-    )
+    members = distinct.select("fingerprint", F.explode(_longs(masks)).alias("mask"))
+    dealt = deal_to_forests(members, count * len(masks), masks, max_distance, forest_size)
     tables = ", ".join(f"{name} array<long>" for name in Forest._fields)
     schema = f"bucket long, part long, {tables}"
     forests = store(map_groups(dealt, ["bucket", "part"], _grow, schema))
@@ -118,6 +114,49 @@ def link_fingerprints(distinct: DataFrame, max_distance: int, forest_size: int)
     return map_batches(meetings, search, "one long, other long").distinct()
 
 
+def deal_to_forests(
+    members: DataFrame,
+    count: int,
+    masks: list[int],
+    max_distance: int,
+    forest_size: int,
+    refinements: int = _REFINEMENTS,
+) -> DataFrame:
+    """Give ``count`` rows of ``fingerprint`` and ``mask`` their ``shard``, ``bucket`` and ``part``.
+
+    Small shards share a bucket. Those of a crowded one are sharded again by more of their bits, as
+    pages with the same boilerplate need. What is crowded even then is split into parts.
+    """
+    buckets = max(1, 2 * count // forest_size)
+    bucketed = members.selectExpr(
+        "*",
+        "xxhash64(mask, fingerprint & mask) AS shard",
+        f"xxhash64({refinements}, pmod(shard, {buckets})) AS bucket",
+    )
+    crowded = store(bucketed.groupBy("bucket").count().where(F.col("count") > forest_size))
+    parts = f"coalesce(ceil(count / {forest_size}), 1)"
+    sized = lookup_join(bucketed, crowded, ["bucket"], "fingerprint", "left")
+    dealt = sized.selectExpr("*", f"pmod(xxhash64(fingerprint), {parts}) AS part")
+    overflow = refinements and crowded.agg(F.sum("count")).first()[0]
+    if not overflow:
+        return dealt
+
+    longer = {mask: _longer_masks(mask, max_distance) for mask in masks}
+    by_mask = F.map_from_arrays(_longs(list(longer)), F.array(*map(_longs, longer.values())))
+    resharded = dealt.where("count IS NOT NULL").select(
+        "fingerprint", F.explode(by_mask[F.col("mask")]).alias("mask")
+    )
+    refined = deal_to_forests(
+        store(resharded),
+        overflow * (max_distance + 1),
+        [mask for own in longer.values() for mask in own],
+        max_distance,
+        forest_size,
+        refinements - 1,
+    )
+    return dealt.where("count IS NULL").unionByName(refined)
+
+
 def shard_masks(count: int, max_distance: int) -> list[int]:
     """Bit masks, as signed longs, under at least one of which two near fingerprints agree.
 
@@ -128,10 +167,23 @@ def shard_masks(count: int, max_distance: int) -> list[int]:
         raise ValueError("The distance must be between 0 and 31 bits.")
     wanted_bits = math.log2(max(count, 1) / _TYPICAL_TREE)
     agreeing = next((n for n in (1, 2, 3) if 64 * n / (n + max_distance) >= wanted_bits), 4)
-    total = agreeing + max_distance
-    blocks = [sum(1 << bit for bit in range(block, 64, total)) for block in range(total)]
-    masks = [sum(chosen) for chosen in combinations(blocks, agreeing)]
-    return np.array(masks, np.uint64).view(np.int64).tolist()
+    blocks = _blocks(-1, agreeing + max_distance)
+    return [sum(chosen) for chosen in combinations(blocks, agreeing)]
+
+
+def _longer_masks(mask: int, max_distance: int) -> list[int]:
+    """Masks that add bits to one, such that near fingerprints still agree under at least one."""
+    return [mask | block for block in _blocks(~mask, max_distance + 1)]
+
+
+def _blocks(mask: int, count: int) -> list[int]:
+    """The bits of a signed long, dealt in turn to ``count`` masks."""
+    bits = [bit for bit in _BITS if mask & bit]
+    return [sum(bits[first::count]) for first in range(count)]
+
+
+def _longs(values: list[int]) -> Column:
+    return F.expr(f"array({', '.join(f'{value}L' for value in values)})")
 
 
 def _majority_bits(text: bytes, shingle_words: int) -> np.ndarray:
@@ -167,19 +219,17 @@ def _grow(members: pa.Table) -> pa.Table:
 
 
 def _spanning_links(meetings: pa.RecordBatch, radius: int) -> Iterator[pa.RecordBatch]:
-    """Search each forest, and link every fingerprint only to the smallest that it reaches there."""
+    """Search a batch of forests, and link each fingerprint only to the smallest that it reaches."""
+    tables = [Ragged.of_lists(meetings[name]) for name in Forest._fields]
+    shards, probes = (Ragged.of_lists(meetings[name]) for name in ("probe_shards", "probes"))
+    nodes = np.union1d(meetings["fingerprints"].flatten(), probes.values)
+    roots = np.arange(len(nodes))
     for row in range(len(meetings)):
-        *tables, shards, probes = (
-            meetings[name][row].values.to_numpy()
-            for name in (*Forest._fields, "probe_shards", "probes")
-        )
-        forest = Forest(*tables)
-        nodes = np.union1d(forest.fingerprints, probes)
-        roots = np.arange(len(nodes))
-        for probe, found in forest.search(shards, probes, radius):
+        forest = Forest(*(table[row] for table in tables))
+        for probe, found in forest.search(shards[row], probes[row], radius):
             _unite(roots, np.searchsorted(nodes, probe), np.searchsorted(nodes, found))
-        linked = nodes[roots] != nodes
-        yield pa.record_batch({"one": nodes[roots[linked]], "other": nodes[linked]})
+    linked = nodes[roots] != nodes
+    yield pa.record_batch({"one": nodes[roots[linked]], "other": nodes[linked]})
 
 
 def _unite(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:

@@ -12,6 +12,7 @@ from cashward.llm import bk_trees
 from cashward.llm.bk_trees import Forest
 from cashward.llm.frames import store
 from cashward.llm.simhash import (
+    deal_to_forests,
     drop_near_duplicates,
     link_fingerprints,
     near_duplicate_groups,
@@ -81,6 +82,16 @@ def test_split_shards_lose_no_link_and_give_few(spark_at_scale, crowd):
     assert links.count() < 3 * len(crowd)
 
 
+def test_unrelated_fingerprints_that_agree_on_a_block_are_not_all_compared(spark):
+    masks = shard_masks(4000, 3)
+    members = spark.range(4000).selectExpr(
+        f"xxhash64(id) | {masks[0]} AS fingerprint", f"{masks[0]} AS mask"
+    )
+    dealt = deal_to_forests(members, 4000, masks, 3, forest_size=128).collect()
+    assert {row.part for row in dealt} == {0}
+    assert max(Counter(row.bucket for row in dealt).values()) <= 128
+
+
 @pytest.fixture(scope="module")
 def odd_docs() -> list[brute_force.Doc]:
     long_text = prose(70_000, "long")
