@@ -29,7 +29,8 @@ from cashward.llm.vectors import (
     usable_vectors,
 )
 
-_NO_SCORE = -np.iinfo(np.int64).max
+_HIGHEST_SCORE = 2**63 - 1
+_NO_SCORE = -_HIGHEST_SCORE
 
 # Bounds are sums of non-negative doubles; this factor more than makes up for their rounding.
 _ROUND_UP = 1 + 1e-9
@@ -39,11 +40,10 @@ def quantize(rows: DataFrame, scale: int) -> DataFrame:
     """``vec_id`` and an integer ``vector`` of ``floor(scale * x)`` over ``embedding``.
 
     Rows with a null id, or a null vector or one with a null or non-finite component, take no part.
-    Nor does a vector that is 2**31 or more long once scaled, since its scores might not fit a long.
-    Of several vectors under one id the smallest counts. Other columns are ignored.
+    A component beyond the range of a long is clamped to it. Of several vectors under one id the
+    smallest counts. Other columns are ignored.
     """
-    fits = f"aggregate(vector, 0D, (sum, x) -> sum + pow({scale} * x, 2)) < pow(2, 62)"
-    return usable_vectors(rows, fits).selectExpr(
+    return usable_vectors(rows).selectExpr(
         "vec_id", f"transform(vector, x -> floor({scale} * x)) AS vector"
     )
 
@@ -58,7 +58,7 @@ def build_block_index(
     vectors = store(vectors)
     shards = parts_for(vectors, shard_size)
     dealt = vectors.selectExpr("*", f"pmod(xxhash64(vec_id DIV {block_size}), {shards}) AS shard")
-    schema = "shard long, ids array<long>, forward array<long>, maxima array<long>"
+    schema = "shard long, ids array<long>, forward array<long>, maxima array<double>"
     blocks = map_groups(dealt, ["shard"], partial(_blocks, block_size=block_size), schema)
     return ShardedIndex(store(blocks), shards)
 
@@ -69,7 +69,8 @@ def top_inner_products(
     """For each of ``quantize``'s rows, the ``k`` highest scores of other ids, or all if fewer.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller id. A
-    shorter vector counts as filled up with zeros. An empty index or query table gives no rows.
+    score beyond the range of a long is clamped, and a shorter vector counts as filled up with
+    zeros. An empty index or query table gives no rows.
     """
     found = index.search(
         queries, lambda blocks: partial(BlockShard(blocks).top, k=k), "long", queries_per_batch
@@ -85,7 +86,7 @@ class BlockShard:
         sizes = Ragged.of_lists(blocks["ids"].combine_chunks()).lengths
         self._filled = np.arange(self._ids.shape[1]) < sizes[:, None]
         self._forward = matrix_of(blocks["forward"]).reshape(*self._ids.shape, -1)
-        self._maxima = matrix_of(blocks["maxima"]).astype(np.float64)
+        self._maxima = matrix_of(blocks["maxima"])
         self.blocks_scored = 0
 
     def top(self, queries: pa.Table, k: int) -> pa.Table:
@@ -93,6 +94,7 @@ class BlockShard:
         asked, width = queries["vec_id"].to_numpy(), self._forward.shape[2]
         weights = matrix_of(queries["vector"], width)[:, :width]
         bounds = _terms(weights) @ self._maxima.T * _ROUND_UP
+        may_overflow = np.tile(np.abs(weights, dtype=float), 2) @ self._maxima.T > 2.0**62
         best_scores = np.full((len(asked), k), _NO_SCORE)
         best_ids = np.zeros((len(asked), k), np.int64)
 
@@ -105,7 +107,7 @@ class BlockShard:
             blocks = next_blocks[active]
             self.blocks_scored += len(blocks)
             ids = self._ids[blocks]
-            scores = np.einsum("qbd,qd->qb", self._forward[blocks], weights[active])
+            scores = _scores(self._forward[blocks], weights[active], may_overflow[active, blocks])
             scores[~self._filled[blocks] | (ids == asked[active, None])] = _NO_SCORE
 
             enters = scores.max(axis=1) >= best_scores[active, -1]
@@ -120,7 +122,16 @@ class BlockShard:
 
 def _terms(vectors: np.ndarray) -> np.ndarray:
     """Non-negative term weights: the positive parts of all dimensions, then the negative parts."""
-    return np.maximum(np.hstack([vectors, -vectors]), 0)
+    return np.maximum(np.hstack([vectors, -vectors.astype(float)]), 0)
+
+
+def _scores(blocks: np.ndarray, weights: np.ndarray, may_overflow: np.ndarray) -> np.ndarray:
+    """Each query's products with the vectors of its block, in Python integers where need be."""
+    scores = np.einsum("qbd,qd->qb", blocks, weights)
+    for query in np.flatnonzero(may_overflow):
+        exact = blocks[query].astype(object) @ weights[query].astype(object)
+        scores[query] = exact.clip(_NO_SCORE + 1, _HIGHEST_SCORE)
+    return scores
 
 
 def _blocks(shard: pa.Table, block_size: int) -> pa.Table:

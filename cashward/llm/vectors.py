@@ -63,7 +63,7 @@ class ShardedIndex:
         return tiles.applyInArrow(search_tile, f"query_id long, vec_id long, score {score_type}")
 
 
-def usable_vectors(rows: DataFrame, requirement: str) -> DataFrame:
+def usable_vectors(rows: DataFrame, requirement: str = "true") -> DataFrame:
     """``vec_id`` and its ``embedding`` as a ``vector`` of doubles that meets ``requirement``.
 
     Rows with a null id, a null vector or a null or non-finite component are left out. An id

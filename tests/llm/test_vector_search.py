@@ -48,13 +48,21 @@ def test_blocks_on_other_topics_are_never_scored(spark):
 
 def test_block_search_on_odd_rows(spark):
     rows = [(1, [-0.001, 1]), (1, [-0.001, 1]), (2, [1]), (2, [5]), (3, []), (4, [2e6, 0, 7])]
-    table = frame(spark, [*rows, *UNUSABLE, (94, [1e30, 1])], VECTORS)
+    table = frame(spark, [*rows, *UNUSABLE], VECTORS)
     vectors = quantize(with_clashing_columns(table, "vector", "shard", "score"), 1024)
     found = top_inner_products(build_block_index(vectors), vectors.where("vec_id = 1"))
     expected = [(1, 1, 3, 0), (1, 2, 2, -2 * 1024), (1, 3, 4, -2 * 2_048_000_000)]
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_huge_scores_are_exact_while_they_fit_and_clamped_beyond(spark):
+    rows = [(0, [2**40, 1]), (1, [2**22, 1]), (2, [1e30, 0]), (3, [-1e30, 0]), (4, [0, 5])]
+    vectors = quantize(frame(spark, rows, VECTORS), 1)
+    found = top_inner_products(build_block_index(vectors), vectors.where("vec_id = 0"))
+    expected = [(2, 2**63 - 1), (1, 2**62 + 1), (4, 5), (3, 2 - 2**63)]
+    assert found.sort("rank").select("vec_id", "score").collect() == expected
+
+
 def test_pruning_drops_an_edge_that_a_nearer_one_shadows_unless_relaxed():
     points = np.array([[0, 0], [1, 0], [2, 0], [0, 3], [10, 0]], np.float32)
     node, candidates = np.array([0]), np.array([[4, 3, 2, 1, -1]])
