@@ -83,9 +83,8 @@ def _repeated_chunks(texts: DataFrame, horizon: int, digest_bits: int) -> DataFr
     suspects = _spans_by_document(lookup_join(chunks, recurring, ["digest"], "key"))
     fetch = partial(_bodies, bits=digest_bits)
     bodies = store(map_batches(texts.join(suspects, "key"), fetch, f"{_CHUNK}, body binary"))
-    originals = bodies.groupBy("digest", F.col("body").alias("original")).agg(
-        F.min(F.struct("key", "span")).alias("origin")
-    )
+    origin = F.min(F.struct("key", "span")).alias("origin")
+    originals = store(bodies.groupBy("digest", F.col("body").alias("original")).agg(origin))
     return (
         lookup_join(bodies, originals, ["digest"], "key")
         .where("body = original AND struct(key, span) > origin")
