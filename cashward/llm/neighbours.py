@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import partial
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -67,6 +69,24 @@ def nearest_neighbours(
     return best_per_query(found, k, F.asc("score"))
 
 
+def measure_recall(
+    index: ShardedIndex, queries: DataFrame, k: int = 10, beam: int = 64
+) -> float | None:
+    """The share of the true ``k`` nearest that a search finds; None if there is nothing to find.
+
+    Every query is compared with every vector, so choose a ``beam`` on a modest set of queries.
+    """
+    compared = index.search(
+        usable_vectors(queries, _NOT_ZERO),
+        lambda nodes: partial(_GraphShard(nodes).truly_nearest, k=k),
+        "double",
+        QUERIES_PER_BATCH,
+    )
+    true = best_per_query(compared, k, F.asc("score")).select("query_id", "vec_id")
+    met = true.join(nearest_neighbours(index, queries, k, beam), true.columns, "left")
+    return met.selectExpr("try_divide(count(rank), count(*))").first()[0]
+
+
 class _Frame:
     """Single-precision coordinates that keep a shard's differences, whatever its place and size."""
 
@@ -93,12 +113,19 @@ class _GraphShard:
 
     def nearest(self, queries: pa.Table, k: int, beam: int) -> pa.Table:
         """Search in single precision, then rank what each beam holds by its exact distance."""
+        targets = self._frame.of(matrix_of(queries["vector"], self._vectors.shape[1]))
+        beams, _ = beam_search(self._points, self._graph, targets, beam)
+        return self._best_of(queries, (nodes[nodes >= 0] for nodes in beams), k)
+
+    def truly_nearest(self, queries: pa.Table, k: int) -> pa.Table:
+        """Rank all nodes for every query."""
+        return self._best_of(queries, repeat(np.arange(len(self._vectors))), k)
+
+    def _best_of(self, queries: pa.Table, candidates: Iterable[np.ndarray], k: int) -> pa.Table:
         width = self._vectors.shape[1]
         targets = matrix_of(queries["vector"], width)
-        beams, _ = beam_search(self._points, self._graph, self._frame.of(targets), beam)
         found = []
-        for query_id, target, nodes in zip(queries["vec_id"].to_numpy(), targets, beams):
-            nodes = nodes[nodes >= 0]
+        for query_id, target, nodes in zip(queries["vec_id"].to_numpy(), targets, candidates):
             squares = np.square(self._vectors[nodes] - target[:width]).sum(axis=1)
             ids = self._ids.take(nodes)
             scores = np.sqrt(squares + np.square(target[width:]).sum()).repeat(ids.lengths)

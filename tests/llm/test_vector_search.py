@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from cashward.llm.block_search import BlockShard, build_block_index, quantize, top_inner_products
-from cashward.llm.neighbours import build_graph_index, nearest_neighbours
+from cashward.llm.neighbours import build_graph_index, measure_recall, nearest_neighbours
 from cashward.llm.pruned_graph import GraphShape, beam_search, build_graph, robust_prune
 from cashward.llm.vectors import ShardedIndex
 from tests.llm import brute_force
@@ -97,6 +97,15 @@ def test_graph_search_recalls_the_true_neighbours(spark, spread, output):
     assert len(true & set(found.select("query_id", "vec_id").collect())) >= 0.95 * len(true)
 
 
+def test_measured_recall_shows_what_a_poor_graph_misses(spark):
+    matrix = np.random.default_rng(5).normal(size=(600, 32))
+    table, vectors = table_of(spark, matrix), dict(enumerate(matrix.tolist()))
+    index, queries = build_graph_index(table, GraphShape(degree=3)), table.where("vec_id < 10")
+    found = nearest_neighbours(index, queries, beam=12).select("query_id", "vec_id").collect()
+    true = {(q, other) for q in range(10) for _, other in brute_force.nearest(vectors, q, 10)}
+    assert measure_recall(index, queries, beam=12) == len(true & set(found)) / 100 < 0.9
+
+
 def test_graph_search_on_odd_rows(spark):
     rows = [(1, [3, 0]), (1, [3, 0]), (5, [3, 4]), (4, [3, -4]), (2, [3]), (3, [3e30, 0, 0])]
     table = with_clashing_columns(frame(spark, [*rows, *UNUSABLE, (6, [0, 0]), (7, [])], VECTORS))
