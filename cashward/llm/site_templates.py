@@ -77,7 +77,7 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules())
             flatten(transform(deleted, s -> sequence(s.start, s.end - 1)))
         )"""
     result = (
-        lookup_join(outlines, store(by_host), ["host"], "struct(url, size(subtrees))", "left")
+        lookup_join(outlines, store(by_host), ["host"], "struct(url, subtrees.digest)", "left")
         .withColumn("deleted", F.expr(deleted))
         .withColumn("text", F.expr(f"array_join(transform({kept}, at -> blocks[at]), '\\n')"))
         .withColumn("n_template", F.size("deleted"))

@@ -87,7 +87,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     anchored = store(texts.join(store(_anchor_hits(texts, min_words)), "doc_id"))
     sources = store(_sources(anchored, min_words))
 
-    # Rows without an id have no sources, and are spread by their text instead.
+    # Rows without an id have no sources, and are spread by their text instead. The other side's
+    # zero is computed, because Spark would turn a constant one from a join key into a filter.
     spread = F.when(F.isnull("doc_id"), F.xxhash64("text")).otherwise(0)
     paired = carried.rows.withColumn("spread", spread).join(
         sources.withColumn("spread", F.col("doc_id") * 0), ["doc_id", "spread"], "left"
