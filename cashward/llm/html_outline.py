@@ -151,7 +151,7 @@ class _Parser(HTMLParser):
             self._end_block()
 
     def handle_data(self, data: str) -> None:
-        if not self._roles["unseen"]:
+        if self._is_shown():
             self._text.append(data)
             self._link_chars += len(data) if self._tags["a"] else 0
 
@@ -177,8 +177,11 @@ class _Parser(HTMLParser):
             changes[element.end] -= 1
         return [depth > 0 for depth in accumulate(changes[:-1])]
 
+    def _is_shown(self) -> bool:
+        return not (self._roles["unseen"] or self._roles["hidden"])
+
     def _end_block(self) -> None:
-        if not self._text or self._roles["unseen"]:
+        if not self._text or not self._is_shown():
             return
         if text := " ".join("".join(self._text).split()):
             self.blocks.append(text)
@@ -205,19 +208,19 @@ class _Parser(HTMLParser):
 
 
 def _role(tag: str, attrs: dict[str, str | None], in_article: bool) -> str | None:
-    """What the markup calls an element: unseen, comments, furniture, article, main or nothing."""
+    """What the markup makes of an element: unseen, hidden, comments, furniture, article or main."""
+    if tag in _UNSEEN:
+        return "unseen"
     words: set[str] = set()
     if attrs and tag not in ("html", "body"):
         if "hidden" in attrs or _HIDING_STYLE.search(attrs.get("style") or ""):
-            return "unseen"
+            return "hidden"
         # A heading's id is usually made from its text, and says nothing about its purpose.
         naming = ("role", "class") if tag in _HEADINGS else ("role", "class", "id")
         names = " ".join(attrs.get(name) or "" for name in naming)
         words = {word.lower() for word in _NAME_WORD.findall(names)}
-    if tag in _UNSEEN:
-        return "unseen"
     if tag not in _BLOCKS:
-        return "unseen" if words & _FURNITURE_WORDS else None
+        return "hidden" if words & _FURNITURE_WORDS else None
     if words & _COMMENT_WORDS:
         return "comments"
     if tag == "article" or attrs.get("role") == "article" or attrs.get("itemprop") == "articleBody":

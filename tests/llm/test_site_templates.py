@@ -35,6 +35,7 @@ def blocks_of(html: str) -> list[str]:
         (f"<div><a>Home</a> | <a>About</a></div><div><p>{BODY}<p><a>a</a></div>", [BODY, "a"]),
         ("<article><h2 id='related-work'>a</h2><p>b <a class='social'>c</a>", ["a", "b"]),
         ("a < b <![odd[ x ]]> c</div></p><p>d <a href='cut off", ["a < b c", "d"]),
+        ("<p hidden>x<p>a<span class='ad'>x<p>b<button><p>x</button>c", ["a", "bc"]),
         ("<div>" * 5000 + "deep", ["deep"]),
     ],
     ids=lambda value: value[:30] if isinstance(value, str) else "",
