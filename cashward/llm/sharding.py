@@ -62,7 +62,8 @@ def assign_shards(
 def group_links(docs: DataFrame, group: Column) -> DataFrame:
     """Link each document to the smallest ``doc_id`` with the same non-null ``group`` value."""
     members = docs.select("doc_id", group.alias("label"))
-    hubs = (
+    # Joined straight from their aggregation, the hubs would fix the tasks and none could be split.
+    hubs = store(
         members.groupBy("label")
         .agg(F.min("doc_id").alias("one"), F.max("doc_id").alias("last"))
         .where("one < last")
