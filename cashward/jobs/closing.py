@@ -160,10 +160,9 @@ def carry_out_queue(
     decide: Callable[[DataFrame], DataFrame],
 ) -> YearRun:
     """Carry out the requests whose ``once_per`` columns ``job`` has not met before."""
-    table = store.decisions(job)
 
     def decide_new() -> DataFrame:
-        done = table.read()
+        done = store.decisions(job).read()
         new = requests if done is None else reusable(requests.join(done, once_per, "left_anti"))
         return decide(new)
 
@@ -178,9 +177,9 @@ def carry_out_queue(
         last_flag = f"max_by(closed_after, {QUEUE_PLACE})"
         return decisions.where(_CHANGES_FLAG).groupBy(*YEAR).agg(*named(is_closed=last_flag))
 
-    decisions = table.append_once(run, decide_new)
+    decisions = store.append(f"decisions/{job}", run, decide_new)
     lines = append_lines(store, run, build_lines)
-    store.table("year_flags").append_once(run, final_flags)
+    store.append("year_flags", run, final_flags)
     return YearRun(decisions, lines, store.ledger())
 
 
@@ -276,7 +275,7 @@ def _post_entries(store: LedgerStore, run: str, decisions: DataFrame, notes: boo
         lines = assign_line_ids(require_sound(entry_lines(decisions)))
         if not notes:
             return lines
-        pages = store.table("note_pages").append_once(run, build_pages)
+        pages = store.append("note_pages", run, build_pages)
         if count := oversized_notes(pages).count():
             _log.warning("%d notes of %s are too long, and refer to their pages.", count, run)
         return with_details(lines, whole_notes(pages))
@@ -295,4 +294,4 @@ def _mirrored_lines(store: LedgerStore, decisions: DataFrame) -> DataFrame:
 
 def _store_flags(store: LedgerStore, run: str, decisions: DataFrame) -> None:
     flags = decisions.where(_CHANGES_FLAG).selectExpr(*YEAR, "closed_after AS is_closed")
-    store.table("year_flags").append_once(run, lambda: flags)
+    store.append("year_flags", run, lambda: flags)

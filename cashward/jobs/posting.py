@@ -73,7 +73,7 @@ def append_lines(store: LedgerStore, run: str, build: Callable[[], DataFrame]) -
     def stamped() -> DataFrame:
         return conform(build(), _POSTED_COLUMNS).selectExpr("*", "localtimestamp() AS created_at")
 
-    return store.table("gl_lines").append_once(run, stamped)
+    return store.append("gl_lines", run, stamped)
 
 
 def post_staged_series(ledger: Ledger, output: str, run_id: str) -> JournalRun:

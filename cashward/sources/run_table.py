@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,10 +67,10 @@ class RunTable:
         self._last_version = files.last_number(self._at, self._last_version)
         return self._last_version
 
-    def parts(self, since: int = 1) -> list[Part]:
-        """The runs' complete parts from a version on, oldest first."""
-        versions = range(max(since, 1), self.last_version() + 1)
-        return [part for version in versions for part in self._runs_at(version)]
+    def parts(self, since: int = 1) -> Iterator[Part]:
+        """The runs' complete parts from a version on, newest first, listed as they are needed."""
+        for version in range(self.last_version(), max(since, 1) - 1, -1):
+            yield from self._runs_at(version)
 
     def read(self, parts: Sequence[Part] | None = None) -> DataFrame | None:
         """The rows of some parts, by default all that are complete now; None if there is none."""
@@ -104,7 +104,7 @@ class RunTable:
     def fold(
         self, version: int, every: int = 16, tidy: Callable[[DataFrame], DataFrame] | None = None
     ) -> None:
-        """If ``version`` ends a round number of parts, copy them into one for readers to use.
+        """At ``every``-th ``version``, copy the parts up to it into one for readers to use.
 
         Folding ``every`` parts, then every so many folds and so on, leaves a stream's table with a
         logarithmic number of folders to read, and rewrites each row as few times.

@@ -13,7 +13,7 @@ Posting an entry therefore costs as much as the entry, however large the general
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from cashward.ledger import YEAR, Ledger
 from cashward.plans.scratch import scratch_scope
 from cashward.sources.claims import claim_table
-from cashward.sources.run_table import RunTable, check_run_id, latest
+from cashward.sources.run_table import STEP_MARK, RunTable, check_run_id, latest
 from cashward.sources.runs import ABANDONED, FINISHED, RunLog
 
 _SETTING = ["book_id", "name"]
@@ -48,6 +48,13 @@ class LedgerStore:
         table = RunTable(self.spark, path, lambda run: self.runs.ending(run) == ABANDONED)
         return self._tables.setdefault(name, table)
 
+    def append(self, name: str, run: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Add a run's rows to a table once, without listing what all earlier runs have added."""
+        table = self.table(name)
+        # Nothing is written after an unfinished run, and none has more than two parts in a table.
+        is_over = self.runs.ending(run.partition(STEP_MARK)[0])
+        return table.append_once(run, build, since=1 if is_over else table.last_version() - 1)
+
     def decisions(self, job: str) -> RunTable:
         """What the runs of a job decided, stored before they changed anything."""
         return self.table(f"decisions/{job}")

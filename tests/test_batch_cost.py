@@ -119,10 +119,16 @@ def test_listing_and_reading_do_not_keep_pace_with_old_batches(spark, output, li
     assert listed[27] < 2 * listed[3]
 
 
-def test_starting_a_run_does_not_list_the_earlier_ones(spark, messy_dir, output, listings):
-    store, listed = LedgerStore(open_export(spark, messy_dir), output), []
-    for number in range(20):
-        listings.clear()
-        with store.run("close", str(number)):
-            listed.append(len(listings))
-    assert len(set(listed[2:])) == 1
+def test_a_run_after_a_thousand_others_lists_few_of_them(spark, messy_dir, output, listings):
+    for number in range(1, 1001):
+        run = f"close.{number}"
+        markers = [f"runs/turns/{number}/{run}@a", f"runs/finished/{run}"]
+        for marker in (*markers, f"anything/{number:010d}/a-{run}/_SUCCESS"):
+            Path(output, marker).parent.mkdir(parents=True, exist_ok=True)
+            Path(output, marker).touch()
+
+    store = LedgerStore(open_export(spark, messy_dir), output)
+    with store.run("close", "next") as run:
+        store.append("anything", run, lambda: spark.range(1))
+    assert len(listings) < 100
+    assert store.table("anything").last_version() == 1001

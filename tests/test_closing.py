@@ -100,10 +100,9 @@ def test_a_close_that_crashes_at_every_step_ends_like_one_that_did_not(
     append_once = RunTable.append_once
 
     def crash_while_writing(doomed):
-        def append(table, run_id, build):
-            if table.path.endswith(doomed):
-                return append_once(table, run_id, lambda: build().where("raise_error('lost')"))
-            return append_once(table, run_id, build)
+        def append(table, run_id, build, **options):
+            condition = "raise_error('lost')" if table.path.endswith(doomed) else "true"
+            return append_once(table, run_id, lambda: build().where(condition), **options)
 
         with monkeypatch.context() as patch, pytest.raises((PySparkException, Py4JJavaError)):
             patch.setattr(RunTable, "append_once", append)

@@ -13,6 +13,7 @@ import pytest
 from cashward import LedgerStore, open_export, stream_export
 from cashward.cli import commands
 from cashward.operators.fiscal import cash_years
+from cashward.sources.run_table import RunTable
 from cashward.sources.schemas import LAYOUTS
 from cashward.streaming.requests import rejected_requests
 from cashward.streaming.totals import track_open_balances
@@ -70,12 +71,18 @@ def _run_with_restarts(spark, books, query: str, folder: Path):
 
 @pytest.fixture(scope="module")
 def runs(spark, messy, tmp_path_factory):
-    return side_by_side(
-        {
-            query: partial(_run_with_restarts, spark, messy, query, tmp_path_factory.mktemp(query))
-            for query in STREAMED_TABLES
-        }
-    )
+    tasks = {
+        query: partial(_run_with_restarts, spark, messy, query, tmp_path_factory.mktemp(query))
+        for query in STREAMED_TABLES
+    }
+    fold = RunTable.fold
+
+    def fold_every_second(table, version, every=None, tidy=None):
+        fold(table, version, 2, tidy)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(RunTable, "fold", fold_every_second)
+        return side_by_side(tasks)
 
 
 @pytest.mark.parametrize("query", sorted(STREAMED_TABLES.keys() - {"stream_close_years"}))
