@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashward.llm.arrays import Ragged
+from cashward.llm.frames import store
 from cashward.llm.tasks import map_batches, map_column, share_file
 from cashward.llm.transducer import Transducer
 from cashward.llm.vocabulary import Vocabulary
@@ -70,12 +71,9 @@ class BpeTokenizer:
 
     def with_lexicon(self, docs: DataFrame, size: int = 65_536) -> BpeTokenizer:
         """Compile the ``size`` most frequent words of ``docs``; ties go to the smaller bytes."""
-        frequent = (
-            self.count_words(docs)
-            .where(F.length("word") <= LONGEST_LEXICON_WORD)
-            .orderBy(F.desc("occurrences"), "word")
-            .limit(size)
-        )
+        counts = store(self.count_words(docs).where(F.length("word") <= LONGEST_LEXICON_WORD))
+        contenders = counts.where(F.col("occurrences") >= _entry_bar(counts, size))
+        frequent = contenders.orderBy(F.desc("occurrences"), "word").limit(size)
         words = frequent.toArrow()["word"].combine_chunks()
         ids = self.vocabulary.merge(Ragged.of_bytes(words)).to_lists()
         lexicon = Transducer.compile(dict(zip(words.to_pylist(), ids.to_pylist())))
@@ -112,6 +110,20 @@ class BpeTokenizer:
         return self.encode_batch(Ragged.of_bytes(texts)).to_lists()
 
 
+def _entry_bar(counts: DataFrame, size: int) -> int:
+    """The highest power of two that ``size`` words reach, or 1.
+
+    Without it, every partition would send its own top words to the one task that ranks them.
+    """
+    by_bits = counts.groupBy(F.length(F.bin("occurrences"))).count().collect()
+    reached = 0
+    for bits, words in sorted(by_bits, reverse=True):
+        reached += words
+        if reached >= size:
+            return 1 << (bits - 1)
+    return 1
+
+
 @lru_cache(maxsize=1)
 def _vocabulary(shared_file: str) -> Vocabulary:
     """Parsed once per Python worker, not once per task."""
