@@ -21,7 +21,7 @@ from xxhash import xxh64_intdigest
 
 from cashward.llm.arrays import Ragged, as_one_list, utf8
 from cashward.llm.bk_trees import Forest
-from cashward.llm.frames import Carried, document_key, store
+from cashward.llm.frames import DOCUMENT_KEY, Carried, document_key, store
 from cashward.llm.tasks import map_batches, map_column, map_groups
 from cashward.plans.graph import connected_components
 from cashward.plans.sizing import fits_broadcast
@@ -84,7 +84,9 @@ def drop_near_duplicates(
     kept = leaders.where("first = leader").selectExpr("leader AS key")
     others = [F.col(name).cast("string") for name in carried.rows.columns if name != "text"]
     copy = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(*others)))
-    once = carried.rows.withColumn("key", document_key()).withColumn("copy", copy).where("copy = 1")
+    # With the nullable fields of a stored key, the window and the join share one shuffle.
+    keyed = carried.rows.withColumn("key", document_key().cast(DOCUMENT_KEY))
+    once = keyed.withColumn("copy", copy).where("copy = 1")
     return carried.restore(once.join(kept, "key", "left_semi"))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from random import Random
 
@@ -128,5 +129,11 @@ def test_exactly_one_row_of_each_group_stays(spark, odd_docs):
     assert kept_their_clashing_columns(kept)
 
 
+def test_dropping_shuffles_the_texts_once(spark_at_scale, odd_docs, capsys):
+    drop_near_duplicates(store(frame(spark_at_scale, odd_docs[:9]))).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert sum("text#" in columns for columns in shuffled) == 1
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(frame(spark, [])).collect() == []
