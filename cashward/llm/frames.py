@@ -30,13 +30,21 @@ def store(frame: DataFrame) -> DataFrame:
 
 
 class Carried:
-    """A caller's rows, with the columns that an operator does not read renamed out of its way."""
+    """A caller's rows, with the columns that an operator does not read renamed out of its way.
+
+    Of several columns whose names differ at most in case, it reads the first that is spelt as in
+    ``used``, or else the first of all.
+    """
 
     def __init__(self, rows: DataFrame, *used: str) -> None:
-        self._names = {
-            name.lower() if name.lower() in used else f"_carried{place}": name
-            for place, name in enumerate(rows.columns)
+        names = rows.columns
+        lowered = [name.lower() for name in names]
+        read = {
+            (names if name in names else lowered).index(name): name
+            for name in used
+            if name in lowered
         }
+        self._names = {read.get(at, f"_carried{at}"): name for at, name in enumerate(names)}
         self.rows = rows.toDF(*self._names)
 
     def restore(self, result: DataFrame, *added: str) -> DataFrame:

@@ -32,6 +32,13 @@ def test_columns_of_any_name_are_carried(spark):
     assert (result.columns, result.first()) == (rows.columns, (1, 2, 3, 4, 9))
 
 
+def test_a_second_column_of_a_used_name_is_carried_too(spark):
+    rows = spark.sql("SELECT 1 AS TEXT, 2 AS text, 3 AS text")
+    carried = Carried(rows, "text")
+    result = carried.restore(carried.rows.withColumn("text", F.col("text") * 10))
+    assert (result.columns, result.first()) == (rows.columns, (1, 20, 3))
+
+
 def test_python_sees_bounded_slices_but_whole_rows(spark):
     docs = frame(spark, [(0, "x" * 5000)] + [(number, "x" * 96) for number in range(1, 200)])
 
