@@ -39,9 +39,9 @@ def build_graph_index(
     """
     vectors = store(usable_vectors(rows, _NOT_ZERO))
     shards = parts_for(vectors, shard_size)
-    dealt = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
-    # A shard is little data and much work, so Spark must not merge the tasks by their size.
-    dealt = dealt.repartition(4 * shards, "shard")
+    dealt = vectors.selectExpr("*", f"int(pmod(xxhash64(vec_id), {shards})) AS shard")
+    # A shard is little data and much work, so each gets a task that Spark does not merge by size.
+    dealt = dealt.repartitionById(shards, "shard")
     schema = "shard long, node long, vector array<double>, ids array<long>, neighbours array<int>"
     nodes = map_groups(dealt, ["shard"], partial(_nodes, shape=shape), schema)
     return ShardedIndex(store(nodes), shards)
@@ -145,7 +145,7 @@ def _nodes(shard: pa.Table, shape: GraphShape) -> pa.Table:
     vectors = vectors[order]
     return pa.table(
         {
-            "shard": shard["shard"][: len(order)],
+            "shard": shard["shard"][: len(order)].cast(pa.int64()),
             "node": np.arange(len(order)),
             "vector": pa.array(list(vectors)),
             "ids": ids.take(order).to_lists(),

@@ -18,6 +18,17 @@ _ENTRY_POINTS = 8
 
 _LARGEST_BATCH = 256
 
+# How many products between candidates are held at once, unless a single node has more.
+_PRODUCTS_AT_ONCE = 1 << 22
+
+# While the graph grows, a node may have this many times its final edges before it prunes them.
+_SLACK = 1.5
+
+# A place in a beam is one integer, so that a plain sort orders it: the bits of the squared distance
+# in single precision, then the node, then a last bit that is set until the node is expanded.
+_PLACE = np.dtype([("node_and_flag", "<i4"), ("distance", "<f4")])
+_VACANT = np.array((-1 << 1, np.inf), _PLACE).view("<i8")
+
 
 @dataclass(frozen=True)
 class GraphShape:
@@ -36,14 +47,17 @@ def build_graph(points: np.ndarray, shape: GraphShape) -> np.ndarray:
 
     A last edge leads from each node to the next, so that every node can be reached from any other.
     """
-    graph = np.full((len(points), shape.degree), -1, np.int32)
+    graph = np.full((len(points), int(_SLACK * shape.degree)), -1, np.int32)
     inserted = 1
     while inserted < len(points):
         nodes = np.arange(inserted, min(2 * inserted, inserted + _LARGEST_BATCH, len(points)))
         _, visited = beam_search(points[:inserted], graph, points[nodes], shape.build_beam)
-        graph[nodes] = robust_prune(points, nodes, visited, shape)
+        graph[nodes, : shape.degree] = robust_prune(points, nodes, visited, shape)
         _link_back(points, graph, nodes, shape)
         inserted += len(nodes)
+    for nodes in _batches(np.flatnonzero((graph[:, shape.degree :] >= 0).any(axis=1))):
+        graph[nodes, : shape.degree] = robust_prune(points, nodes, graph[nodes], shape)
+    graph = graph[:, : shape.degree]
     following = np.roll(np.arange(len(points), dtype=np.int32), -1)[:, None]
     return np.hstack([graph, np.where((graph == following).any(axis=1)[:, None], -1, following)])
 
@@ -55,36 +69,35 @@ def beam_search(
 
     Returns those best nodes, nearest first, and all the nodes expanded on the way.
     """
-    beam = np.full((len(queries), width), -1, np.int32)
-    distances = np.full(beam.shape, np.inf, points.dtype)
-    waiting = np.zeros(beam.shape, bool)
-    # The extra column is where -1 points, so a missing neighbour always counts as seen.
-    seen = np.zeros((len(queries), len(points) + 1), bool)
-    seen[:, -1] = True
+    beams = np.full((len(queries), width), _VACANT)
+    # A query's first cell is where -1 points, so a missing neighbour always counts as seen.
+    origins = np.arange(len(queries)) * (len(points) + 1) + 1
+    unseen = np.ones(len(queries) * (len(points) + 1), bool)
+    unseen[origins - 1] = False
     expanded = []
 
     active = np.arange(len(queries))
     reached = np.tile(np.arange(min(_ENTRY_POINTS, len(points))), (len(queries), 1))
     while len(active):
-        fresh = ~seen[active[:, None], reached]
-        seen[active[:, None], reached] = True
-        gaps = points[reached[fresh]] - queries[np.repeat(active, fresh.sum(axis=1))]
-        measured = np.full(reached.shape, np.inf, points.dtype)
-        measured[fresh] = np.einsum("nd,nd->n", gaps, gaps).clip(max=np.finfo(points.dtype).max)
-
-        merged = np.hstack([distances[active], measured])
-        best = np.arange(len(active))[:, None], np.argsort(merged, kind="stable")[:, :width]
-        distances[active] = merged[best]
-        beam[active] = np.hstack([beam[active], reached])[best]
-        waiting[active] = np.hstack([waiting[active], fresh])[best]
-
-        active = active[waiting[active].any(axis=1)]
-        nearest = waiting[active].argmax(axis=1)
-        waiting[active, nearest] = False
+        cells = (origins[active, None] + reached).ravel()
+        fresh = np.flatnonzero(unseen.take(cells))
+        unseen[cells[fresh]] = False
+        nodes = reached.take(fresh)
+        gaps = points.take(nodes, axis=0)
+        gaps -= queries.take(active[fresh // reached.shape[1]], axis=0)
+        newcomers = np.full(reached.size, _VACANT)
+        newcomers[fresh] = _places(nodes, np.einsum("nd,nd->n", gaps, gaps))
+        best = np.sort(np.hstack([beams[active], newcomers.reshape(reached.shape)]))[:, :width]
+        beams[active] = best
+
+        waiting = (best & 1).astype(bool)
+        goes_on = waiting.any(axis=1)
+        active, nearest = active[goes_on], waiting.argmax(axis=1)[goes_on]
+        beams[active, nearest] -= 1
         expanded.append(np.full(len(queries), -1, np.int32))
-        expanded[-1][active] = beam[active, nearest]
-        reached = graph[beam[active, nearest]]
-    return beam, np.stack(expanded, axis=1)
+        expanded[-1][active] = _nodes_at(beams[active, nearest])
+        reached = graph[expanded[-1][active]]
+    return _nodes_at(beams), np.stack(expanded, axis=1)
 
 
 def robust_prune(
@@ -95,18 +108,22 @@ def robust_prune(
     Candidates that nothing shadows at all come first, which saves room for long edges. The room
     that is left goes to those that are shadowed by less than the factor ``alpha``.
     """
+    if len(nodes) > 1 and candidates.size * candidates.shape[1] > _PRODUCTS_AT_ONCE:
+        halves = zip(np.array_split(nodes, 2), np.array_split(candidates, 2))
+        return np.vstack([robust_prune(points, *half, shape) for half in halves])
     each = np.arange(len(nodes))
-    spokes = points[candidates] - points[nodes, None]
-    lengths = np.einsum("ncd,ncd->nc", spokes, spokes)
+    spokes = points.take(candidates, axis=0)
+    spokes -= points[nodes, None]
+    products = spokes @ spokes.transpose(0, 2, 1)
+    lengths = products.diagonal(axis1=1, axis2=2).copy()
     allowed = candidates >= 0
     unshadowed = allowed.copy()
     chosen = np.full((len(nodes), shape.degree), -1, np.int32)
     for slot in range(shape.degree):
-        pool = np.where(unshadowed.any(axis=1)[:, None], unshadowed, allowed)
+        pool = unshadowed | allowed & ~unshadowed.any(axis=1, keepdims=True)
         pick = np.where(pool, lengths, np.inf).argmin(axis=1)
         chosen[:, slot] = np.where(pool[each, pick], candidates[each, pick], -1)
-        products = (spokes @ spokes[each, pick, :, None])[..., 0]
-        from_pick = lengths + lengths[each, pick, None] - 2 * products
+        from_pick = lengths + lengths[each, pick, None] - 2 * products[each, pick]
         allowed &= shape.alpha**2 * from_pick > lengths
         allowed[each, pick] = False
         unshadowed &= allowed & (from_pick > lengths)
@@ -114,7 +131,7 @@ def robust_prune(
 
 
 def _link_back(points: np.ndarray, graph: np.ndarray, nodes: np.ndarray, shape: GraphShape) -> None:
-    """Offer each new node to its neighbours, which prune their old and offered edges together."""
+    """Offer each new node to its neighbours. One without room prunes its edges and the offers."""
     sources, slots = np.nonzero(graph[nodes] >= 0)
     targets = graph[nodes[sources], slots]
     order = np.argsort(targets, kind="stable")
@@ -122,11 +139,34 @@ def _link_back(points: np.ndarray, graph: np.ndarray, nodes: np.ndarray, shape:
     offers = Ragged(nodes[sources[order]], np.append(firsts, len(order)))
     receivers = targets[order[firsts]]
 
+    used = np.count_nonzero(graph[receivers] >= 0, axis=1)
+    has_room = used + offers.lengths <= graph.shape[1]
+    roomy, full = np.flatnonzero(has_room), np.flatnonzero(~has_room)
+    accepted = offers.take(roomy)
+    rows = roomy[accepted.owners()]
+    graph[receivers[rows], used[rows] + accepted.positions()] = accepted.values
+
     # Receivers with about as many offers go together, so that a hub does not widen every row.
-    by_count = np.argsort(offers.lengths)
-    for rows in np.array_split(by_count, len(by_count) // _LARGEST_BATCH + 1):
+    for rows in _batches(full[np.argsort(offers.lengths[full], kind="stable")]):
         own = offers.take(rows)
         offered = np.full((len(rows), own.lengths.max()), -1, np.int32)
         offered[own.owners(), own.positions()] = own.values
-        candidates = np.hstack([graph[receivers[rows]], offered])
-        graph[receivers[rows]] = robust_prune(points, receivers[rows], candidates, shape)
+        pruning = receivers[rows]
+        candidates = np.hstack([graph[pruning], offered])
+        graph[pruning, : shape.degree] = robust_prune(points, pruning, candidates, shape)
+        graph[pruning, shape.degree :] = -1
+
+
+def _places(nodes: np.ndarray, distances: np.ndarray) -> np.ndarray:
+    places = np.empty(len(nodes), _PLACE)
+    places["node_and_flag"] = nodes << 1 | 1
+    places["distance"] = np.fmin(distances, np.finfo(np.float32).max)
+    return places.view("<i8")
+
+
+def _nodes_at(places: np.ndarray) -> np.ndarray:
+    return places.view(_PLACE)["node_and_flag"] >> 1
+
+
+def _batches(rows: np.ndarray) -> list[np.ndarray]:
+    return [rows[at : at + _LARGEST_BATCH] for at in range(0, len(rows), _LARGEST_BATCH)]
