@@ -1,10 +1,11 @@
 """Exact top-k search by inner product, a block of documents at a time.
 
 Follows Mallia, Suel and Tonellotto, "Faster learned sparse retrieval with block-max pruning"
-(SIGIR 2024). Each dimension is two terms, its positive and its negative part. A block of
-neighbouring ids stores every term's maximum and a forward index of its vectors. A query sums its
-weights times those maxima, scores the blocks in falling order of that bound, and stops at the first
-bound below its k-th score. Sparse or clustered vectors prune well; dense unrelated ones hardly do.
+(SIGIR 2024). Each dimension is two terms, itself and its negation. A shard renumbers its vectors so
+that similar ones are adjacent, and a block, a range of those numbers, stores every term's maximum
+and a forward index. A query sums its weights times those maxima, scores the blocks in falling order
+of that bound, and stops at the first bound below its k-th score. Sparse or clustered vectors prune
+well, whatever their ids; dense unrelated ones hardly do.
 """
 
 from __future__ import annotations
@@ -32,8 +33,14 @@ from cashward.llm.vectors import (
 _HIGHEST_SCORE = 2**63 - 1
 _NO_SCORE = -_HIGHEST_SCORE
 
-# Bounds are sums of non-negative doubles; this factor more than makes up for their rounding.
-_ROUND_UP = 1 + 1e-9
+# Bounds are sums of doubles; this share of the summands' sizes more than makes up for rounding.
+_ROUNDING = 1e-9
+
+# Steps of two-means that settle each split of a shard's vectors.
+_SPLIT_STEPS = 3
+
+# Neither side of a split is smaller than this share, which keeps the recursion shallow.
+_SMALLEST_SIDE = 1 / 32
 
 
 def quantize(rows: DataFrame, scale: int) -> DataFrame:
@@ -53,7 +60,7 @@ def build_block_index(
 ) -> ShardedIndex:
     """Index ``quantize``'s rows: per block its ``ids``, ``forward`` index and term ``maxima``.
 
-    Ranges of ids are dealt to the shards whole, so that similar neighbours keep their bounds low.
+    Short ranges of ids are dealt to the shards by hash, so a crowd of similar vectors is spread.
     """
     vectors = store(vectors)
     shards = parts_for(vectors, shard_size)
@@ -93,8 +100,10 @@ class BlockShard:
         """Each query's best ``k`` here. All queries advance through their own order together."""
         asked, width = queries["vec_id"].to_numpy(), self._forward.shape[2]
         weights = matrix_of(queries["vector"], width)[:, :width]
-        bounds = _terms(weights) @ self._maxima.T * _ROUND_UP
-        may_overflow = np.tile(np.abs(weights, dtype=float), 2) @ self._maxima.T > 2.0**62
+        terms = _terms(weights)
+        magnitudes = np.abs(terms) @ np.abs(self._maxima).T
+        bounds = np.maximum(terms, 0) @ self._maxima.T + _ROUNDING * magnitudes
+        bounds, may_overflow = bounds.clip(min=_NO_SCORE), magnitudes > 2.0**62
         best_scores = np.full((len(asked), k), _NO_SCORE)
         best_ids = np.zeros((len(asked), k), np.int64)
 
@@ -121,8 +130,8 @@ class BlockShard:
 
 
 def _terms(vectors: np.ndarray) -> np.ndarray:
-    """Non-negative term weights: the positive parts of all dimensions, then the negative parts."""
-    return np.maximum(np.hstack([vectors, -vectors.astype(float)]), 0)
+    """All dimensions, then their negations, so that a query needs no negative weight."""
+    return np.hstack([vectors, -vectors.astype(float)])
 
 
 def _scores(blocks: np.ndarray, weights: np.ndarray, may_overflow: np.ndarray) -> np.ndarray:
@@ -137,6 +146,8 @@ def _scores(blocks: np.ndarray, weights: np.ndarray, may_overflow: np.ndarray) -
 def _blocks(shard: pa.Table, block_size: int) -> pa.Table:
     shard = shard.sort_by("vec_id")
     vectors = matrix_of(shard["vector"])
+    order = _similar_together(vectors.astype(float), np.arange(len(vectors)), block_size)
+    shard, vectors = shard.take(order), vectors[order]
     starts = np.arange(0, len(vectors), block_size)
     bounds = np.append(starts, len(vectors))
     maxima = np.maximum.reduceat(_terms(vectors), starts)
@@ -148,3 +159,19 @@ def _blocks(shard: pa.Table, block_size: int) -> pa.Table:
             "maxima": pa.array(list(maxima)),
         }
     )
+
+
+def _similar_together(points: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    """Order ``rows`` by splitting them around two centres until no part exceeds ``size``."""
+    if len(rows) <= size:
+        return rows
+    centred = points[rows] - points[rows].mean(axis=0)
+    leaning = centred @ centred[np.square(centred).sum(axis=1).argmax()]
+    for _ in range(_SPLIT_STEPS):
+        if 0 < np.count_nonzero(leaning > 0) < len(rows):
+            one, other = centred[leaning > 0].mean(axis=0), centred[leaning <= 0].mean(axis=0)
+            leaning = centred @ (one - other) - (one @ one - other @ other) / 2
+    least = max(int(_SMALLEST_SIDE * len(rows)), (size + 1) // 2)
+    cut = np.clip(np.count_nonzero(leaning <= 0), least, len(rows) - least)
+    sides = np.split(rows[np.argsort(leaning, kind="stable")], [cut])
+    return np.concatenate([_similar_together(points, side, size) for side in sides])

@@ -46,6 +46,29 @@ def test_blocks_on_other_topics_are_never_scored(spark):
     assert (len(found), shard.blocks_scored) == (130, 13 * 2)
 
 
+def test_clusters_are_pruned_even_if_their_ids_are_mixed(spark):
+    random = np.random.default_rng(5)
+    centres = random.normal(size=(20, 32))
+    matrix = np.floor(100 * centres[np.arange(2000) % 20] + 10 * random.normal(size=(2000, 32)))
+    vectors = quantize(table_of(spark, matrix), 1)
+    blocks = build_block_index(vectors).rows.toArrow()
+    shard = BlockShard(blocks)
+    found = shard.top(vectors.where("vec_id < 20").sort("vec_id").toArrow(), 10)
+    scores = matrix[:20] @ matrix.T
+    np.fill_diagonal(scores, -np.inf)
+    expected = np.argsort(-scores, kind="stable")[:, :10]
+    assert found["vec_id"].to_pylist() == expected.ravel().tolist()
+    assert shard.blocks_scored < 20 * len(blocks) / 8
+
+
+def test_block_search_is_exact_when_every_score_is_negative(spark):
+    matrix = np.random.default_rng(6).integers(1, 50, (300, 3))
+    index = build_block_index(quantize(table_of(spark, matrix), 1), block_size=4)
+    found = top_inner_products(index, quantize(frame(spark, [(-1, [-1, -2, -3])], VECTORS), 1))
+    expected = np.argsort(matrix @ [1, 2, 3], kind="stable")[:10]
+    assert [row.vec_id for row in found.sort("rank").collect()] == expected.tolist()
+
+
 def test_block_search_on_odd_rows(spark):
     rows = [(1, [-0.001, 1]), (1, [-0.001, 1]), (2, [1]), (2, [5]), (3, []), (4, [2e6, 0, 7])]
     table = frame(spark, [*rows, *UNUSABLE], VECTORS)
