@@ -17,7 +17,7 @@ from cashward.functions.money import total
 from cashward.ledger import BOOK, Ledger
 from cashward.plans.frames import stack
 from cashward.plans.sizing import is_small
-from cashward.sources.claims import claim_table
+from cashward.sources.claims import claim_table, claim_text_files
 from cashward.sources.exports import export_path
 from cashward.sources.loaded import LoadedTable, open_loaded
 from cashward.sources.run_table import RunTable
@@ -116,18 +116,17 @@ def import_text(
     """Parse the CSV or JSON exports of a ledger table once, into Parquet under ``output``.
 
     A record that does not fit its declared layout is kept apart and counted in a warning,
-    instead of passing as a row of nulls or stopping the import.
+    instead of passing as a row of nulls or stopping the import. Files that were corrected since
+    need a new ``output``; the old one raises rather than give back their earlier rows.
     """
-
+    layouts = layouts_of(table)
+    paths = [export_path(folder, layout, file_format) for layout in layouts]
     parts = (
-        layout.to_ledger(
-            parse_text(spark, export_path(folder, layout, file_format), layout, file_format),
-            *FAULT_COLUMNS,
-        )
-        for layout in layouts_of(table)
+        layout.to_ledger(parse_text(spark, path, layout, file_format), *FAULT_COLUMNS)
+        for layout, path in zip(layouts, paths)
     )
     parsed = stack(*parts)
-    claim_table(f"{output}/imports", table, parsed)
+    claim_text_files(spark, f"{output}/imports", table, paths)
     records = RunTable(spark, f"{output}/imports/{table}").append_once("import", lambda: parsed)
     rejects = records.where("fault IS NOT NULL").select(*FAULT_COLUMNS)
     if reject_count := rejects.count():

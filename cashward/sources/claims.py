@@ -31,5 +31,19 @@ def claim_table(folder: str, name: str, table: DataFrame, record: bool = True) -
 
     An export is known by the exact size of its files, which costs no job and survives a move.
     """
+    _claim_export(table.sparkSession, folder, name, source_bytes(table), record)
+
+
+def claim_text_files(spark: SparkSession, folder: str, name: str, paths: list[str]) -> None:
+    """Tie ``folder`` to one state of a table's text files, which are listed but not read.
+
+    Correcting a digit leaves a text file's size as it was, so the time of its last edit counts too.
+    """
+    listing = spark.read.format("binaryFile").load(paths)
+    state = listing.selectExpr("sum(length)", "max(unix_millis(modificationTime))").first()
+    _claim_export(spark, folder, name, tuple(state), record=True)
+
+
+def _claim_export(spark: SparkSession, folder: str, name: str, state: object, record: bool) -> None:
     complaint = f"{folder} was started on another export of {name}; use a new folder."
-    claim(table.sparkSession, f"{folder}/sources/{name}", source_bytes(table), complaint, record)
+    claim(spark, f"{folder}/sources/{name}", state, complaint, record)

@@ -13,6 +13,7 @@ from pyspark.errors import PySparkException
 
 from cashward import import_text, load_ledger, open_export, open_loaded, open_tables, stream_export
 from cashward.operators.fiscal import cash_years
+from cashward.sources.claims import ReuseError
 from cashward.sources.exports import export_path
 from cashward.sources.run_table import RunTable
 from cashward.sources.schemas import LAYOUTS, TABLES, SchemaError, layouts_of
@@ -122,6 +123,17 @@ def test_importing_sets_faulty_records_aside(spark, tmp_path, output, file_forma
     assert "5 records" in caplog.text
 
 
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_a_corrected_file_of_the_same_size_is_no_retry(spark, tmp_path, output, file_format):
+    _write_faulty(tmp_path, file_format)
+    first = rows_of(import_text(spark, str(tmp_path), "receipts", file_format, output).rows)
+    assert rows_of(import_text(spark, str(tmp_path), "receipts", file_format, output).rows) == first
+    export = tmp_path / f"cashrcpt.{file_format}"
+    export.write_bytes(export.read_bytes().replace(b"5", b"6"))
+    with pytest.raises(ReuseError, match="another export of receipts"):
+        import_text(spark, str(tmp_path), "receipts", file_format, output)
+
+
 @pytest.mark.parametrize("file_format", ["csv", "json"])
 def test_reading_in_place_fails_on_a_faulty_record(spark, tmp_path, file_format):
     _write_faulty(tmp_path, file_format)
