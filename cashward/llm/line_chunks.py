@@ -58,7 +58,11 @@ def remove_repeated_chunks(docs: DataFrame, horizon: int = 1, digest_bits: int =
 
 
 def chunk_lines(lines: list[bytes], horizon: int) -> list[tuple[int, int]]:
-    """The start and exclusive end of each chunk. Blank lines play no part in the boundaries."""
+    """The start and exclusive end of each chunk. Blank lines play no part in the boundaries.
+
+    A tie for the minimum ends a chunk too, once that has more than ``horizon`` lines. A run of
+    equal lines, in which all hashes tie, thus falls into equal chunks whatever its length.
+    """
     filled = [number for number, line in enumerate(lines) if line and not line.isspace()]
     if len(filled) <= horizon:
         return []
@@ -67,12 +71,12 @@ def chunk_lines(lines: list[bytes], horizon: int) -> list[tuple[int, int]]:
     for newest, oldest in zip(hashes, [0] * _ROLLING_LINES + hashes):
         value = (value * _BASE + newest - oldest * _OLDEST_WEIGHT) % _MODULUS
         rolling.append(value)
-    cuts = [
-        at + 1
-        for at in range(horizon, len(filled) - horizon - 1)
-        if rolling[at] < min(rolling[at - horizon : at] + rolling[at + 1 : at + 1 + horizon])
-    ]
-    return [(filled[a], filled[b - 1] + 1) for a, b in pairwise([0, *cuts, len(filled)])]
+    cuts = [0]
+    for at in range(horizon, len(filled) - horizon - 1):
+        is_lowest = rolling[at] == min(rolling[at - horizon : at + 1 + horizon])
+        if is_lowest and at + 1 - cuts[-1] > horizon:
+            cuts.append(at + 1)
+    return [(filled[a], filled[b - 1] + 1) for a, b in pairwise([*cuts, len(filled)])]
 
 
 def _repeated_chunks(texts: DataFrame, horizon: int, digest_bits: int) -> DataFrame:

@@ -53,6 +53,25 @@ def test_the_result_is_that_of_one_sequential_pass(spark_at_scale, digest_bits):
     assert dict(cleaned.select("doc_id", "text").collect()) == one_pass(docs) != dict(docs)
 
 
+@pytest.mark.parametrize(
+    ("count", "horizon", "sizes"),
+    [(3, 1, [3]), (6, 1, [2, 2, 2]), (7, 1, [2, 2, 3]), (13, 3, [4, 4, 5])],
+)
+def test_a_run_of_equal_lines_is_cut_into_the_shortest_chunks(count, horizon, sizes):
+    assert [len(chunk) for *_, chunk in chunks_of(["echo"] * count, horizon)] == sizes
+
+
+def test_runs_of_equal_lines_go_whatever_their_length(spark):
+    docs = [(count, "\n".join(["echo"] * count)) for count in (6, 7, 40, 181)]
+    cleaned = remove_repeated_chunks(frame(spark, docs))
+    assert sorted(cleaned.select("doc_id", "text", "n_removed").collect()) == [
+        (6, "echo\necho", 4),
+        (7, "echo\necho\necho", 4),
+        (40, "", 40),
+        (181, "", 181),
+    ]
+
+
 def test_odd_rows(spark):
     pair, long_text = "é one\r\n\ntwo", "\n".join(lines(40_000, "long"))
     cases = [
