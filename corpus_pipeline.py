@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cashward.llm.frames import Carried
 from cashward.llm.language import LanguageModel, identify_languages
-from cashward.llm.line_chunks import remove_repeated_chunks
+from cashward.llm.line_chunks import remove_repeated_runs
 from cashward.llm.packing import pack_documents
 from cashward.llm.queries import END_OF_DOCUMENT, PACKING, read_table, word_tokenizer
 from cashward.llm.simhash import drop_near_duplicates
@@ -49,7 +49,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the runs of lines that occur earlier, and drop documents that were nothing else."""
     carried = Carried(docs, "doc_id", "text", "n_chars")
-    return carried.restore(_what_remains(remove_repeated_chunks(carried.rows)))
+    return carried.restore(_what_remains(remove_repeated_runs(carried.rows)))
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
