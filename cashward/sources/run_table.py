@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,8 @@ from cashward.sources import files
 
 _RUN_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 # Joins a run's name to that of one of its steps, and so cannot be part of a run id.
 STEP_MARK = "~"
 
@@ -49,15 +51,21 @@ def latest(rows: DataFrame, key: list[str]) -> DataFrame:
 class RunTable:
     """An append-only table. Its rows carry the ``version`` of the part that holds them.
 
-    The parts of runs for which ``is_void`` holds are passed over as if never written.
+    The parts of runs for which ``is_void`` holds are passed over as if never written. ``options``
+    go to the Parquet writer.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, is_void: Callable[[str], bool] = lambda run: False
+        self,
+        spark: SparkSession,
+        path: str,
+        is_void: Callable[[str], bool] = lambda run: False,
+        options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.path = path
         self._is_void = is_void
+        self._options = {_MARK_SUCCESS: "true", **(options or {})}
         self._schema: StructType | None = None
         self._listed: dict[int, list[Part]] = {}
         self._last_version = 0
@@ -145,8 +153,8 @@ class RunTable:
         self, rows: DataFrame, version: int, name: str, partition_by: Sequence[str] = ()
     ) -> Part:
         part = Part(version, name, f"{self.path}/{version:010d}/{uuid.uuid4().hex[:12]}-{name}")
-        marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        marked.parquet(part.path, partitionBy=list(partition_by) or None)
+        writer = rows.write.options(**self._options)
+        writer.parquet(part.path, partitionBy=list(partition_by) or None)
         self._listed.setdefault(version, []).append(part)
         self._schema = rows.schema
         return part
