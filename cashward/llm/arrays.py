@@ -36,6 +36,14 @@ def true_runs(mask: np.ndarray) -> np.ndarray:
     return np.flatnonzero(fenced[1:] != fenced[:-1]).reshape(-1, 2)
 
 
+def runs_within(mask: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and exclusive ends of the runs of true values, cut wherever a row begins."""
+    continues = np.zeros(len(mask) + 1, bool)
+    continues[1:-1] = mask[:-1] & mask[1:]
+    continues[offsets] = False
+    return np.flatnonzero(mask & ~continues[:-1]), np.flatnonzero(mask & ~continues[1:]) + 1
+
+
 def as_one_list(values: np.ndarray) -> pa.Array:
     """A column of one row, which holds all the values."""
     return pa.ListArray.from_arrays([0, len(values)], values)
@@ -144,11 +152,7 @@ def is_space(data: np.ndarray) -> np.ndarray:
 
 def word_bounds(texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
     """The byte at which each word starts, and the one after its end."""
-    solid = ~is_space(texts.values)
-    continues = np.zeros(len(solid) + 1, bool)
-    continues[1:-1] = solid[:-1] & solid[1:]
-    continues[texts.offsets] = False
-    return np.flatnonzero(solid & ~continues[:-1]), np.flatnonzero(solid & ~continues[1:]) + 1
+    return runs_within(~is_space(texts.values), texts.offsets)
 
 
 def split_words(texts: Ragged) -> Words:

@@ -2,31 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cashward.plans.scratch import materialize
 
-# A stored step never needs its shuffles again, and theirs are the largest files of a job.
-_STORE_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
-}
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def store(frame: DataFrame) -> DataFrame:
     """Write a step to the cluster's shared folder, and free the shuffle files that made it."""
-    settings = frame.sparkSession.conf
-    before = {key: settings.get(key) for key in _STORE_SETTINGS}
+    with freeing_shuffles(frame.sparkSession):
+        return materialize(frame, compression="zstd")
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let the writes of a block drop their shuffle files, the largest of a job, as they end.
+
+    Spark offers this only as a setting of the session, which is left alone if the caller chose it.
+    """
+    if spark.conf.get(_FREE_SHUFFLES, None) is not None:
+        yield
+        return
+    spark.conf.set(_FREE_SHUFFLES, "true")
     try:
-        for key, value in _STORE_SETTINGS.items():
-            settings.set(key, value)
-        return materialize(frame)
+        yield
     finally:
-        for key, value in before.items():
-            settings.set(key, value)
+        spark.conf.unset(_FREE_SHUFFLES)
 
 
 class Carried:

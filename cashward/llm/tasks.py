@@ -55,6 +55,16 @@ def map_batches(
     return rows.mapInArrow(apply, schema)
 
 
+def map_partitions(
+    rows: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """``map_batches`` for a ``function`` that carries state from one slice to the next."""
+    ship_library(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: function(_slices(batches, SLICE_BYTES)), schema)
+
+
 def map_groups(
     rows: DataFrame, keys: list[str], function: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:

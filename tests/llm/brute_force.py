@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
-from collections import defaultdict
-from itertools import combinations
+from collections import Counter, defaultdict
+from functools import cache
+from itertools import combinations, compress, pairwise, product
 
 import xxhash
 
@@ -57,3 +59,94 @@ def words_kept(docs: list[Doc], length: int) -> list[list[str]]:
 def nearest(vectors: dict[int, list[float]], query_id: int, k: int) -> list[tuple[float, int]]:
     others = (other for other in vectors if other != query_id)
     return sorted((math.dist(vectors[query_id], vectors[other]), other) for other in others)[:k]
+
+
+def bytes_kept(texts: list[str | None], length: int) -> list[tuple[bytes, list[tuple[int, int]]]]:
+    """For each text, the bytes outside all windows that occur twice, and the spans of the rest."""
+
+    def windows(data: bytes) -> list[bytes]:
+        return [data[at : at + length] for at in range(len(data) - length + 1)]
+
+    encoded = [(text or "").encode() for text in texts]
+    counts = Counter(window for data in encoded for window in windows(data))
+    results = []
+    for data in encoded:
+        stays = bytearray(b"\1" * len(data))
+        for at, window in enumerate(windows(data)):
+            if counts[window] > 1:
+                stays[at : at + length] = bytes(length)
+        spans = [match.span() for match in re.finditer(b"\0+", stays)]
+        results.append((bytes(compress(data, stays)), spans))
+    return results
+
+
+def turn_faults(turns: list[tuple[str | None, str | None]]) -> list[str | None]:
+    faults = []
+    for at, (role, text) in enumerate(turns):
+        visible = "".join(words_of(text))
+        if not visible:
+            faults.append("blank")
+        elif (role, text) in turns[:at]:
+            faults.append("duplicate")
+        else:
+            faults.append(None if visible[-1] in ".!?" else "truncated")
+    return faults
+
+
+def every_repair(initials: str, faults: list[str | None]) -> list[tuple[int, str]]:
+    """The cost and audit of every way to a sound conversation, for a handful of turns."""
+    insertions = [("I" * len(roles), roles) for roles in ("", "u", "a", "ua", "au")]
+    choices = [insertions]
+    for initial, fault in zip(initials, faults):
+        usable = [] if fault in ("blank", "duplicate") else [("K", initial), ("R", "u"), ("R", "a")]
+        choices += [[("D", ""), *usable], insertions]
+    repairs = []
+    for chosen in product(*choices):
+        audit, roles = map("".join, zip(*chosen))
+        if re.fullmatch("(s?(ua)+)?", roles):
+            cut = sum(f == "truncated" and e != "D" for f, e in zip(faults, audit.replace("I", "")))
+            changes = audit.count("R") + audit.count("I")
+            repairs.append((3 * changes + 4 * audit.count("D") + 3 * cut, audit))
+    return repairs
+
+
+def conversation_report(rows: list[tuple[int | None, str | None, str | None]]) -> tuple:
+    """Gaps, faults, illegal pairs, cost, audit and digest of (turn, role, text) rows."""
+    rows = sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+    turns = [row[1:] for row in rows]
+    faults, initials = turn_faults(turns), [(role or "?")[0] for role, _ in turns]
+    legal = {"^s", "^u", "su", "ua", "au"}
+
+    @cache
+    def best(at: int, last: str, inserted: int = 0) -> tuple:
+        options = [(0, "", ())] if at == len(turns) and last in "^a" else [(math.inf, "", ())]
+
+        def option(cost: int, edit: str, role: str | None, text: str) -> None:
+            if role and last + role[0] in legal:
+                rest = best(at, role[0], inserted + 1) if edit == "I" else best(at + 1, role[0])
+                options.append((cost + rest[0], edit + rest[1], (f"{role}:{text}", *rest[2])))
+
+        for role in ("user", "assistant") if inserted < 3 else ():
+            option(3, "I", role, "")
+        if at < len(turns):
+            cost, audit, lines = best(at + 1, last)
+            options.append((cost + 4, f"D{audit}", lines))
+            if faults[at] in (None, "truncated"):
+                extra = 3 * bool(faults[at])
+                option(extra, "K", *turns[at])
+                for role in ("user", "assistant"):
+                    option(extra + 3, "R", role, turns[at][1])
+        return min(options)
+
+    for at, last in product(reversed(range(len(turns))), "^sua"):
+        best(at, last)
+    cost, audit, lines = best(0, "^")
+    numbers = {row[0] for row in rows} - {None}
+    return (
+        max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0,
+        *map(faults.count, ("blank", "duplicate", "truncated")),
+        sum(a + b not in legal for a, b in pairwise(initials)),
+        cost,
+        audit,
+        hashlib.sha256("\n".join(lines).encode()).hexdigest(),
+    )
