@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cashward.llm.arrays import Ragged
 from cashward.llm.block_search import build_block_index, quantize, top_inner_products
 from cashward.llm.bpe import BpeTokenizer
+from cashward.llm.conversations import COUNTS, repair_conversations, summarise_repairs
 from cashward.llm.frames import fields_of, store
 from cashward.llm.language import LanguageModel, identify_languages
 from cashward.llm.line_chunks import remove_repeated_runs
@@ -26,7 +27,9 @@ from cashward.llm.sharding import assign_shards, group_links
 from cashward.llm.simhash import near_duplicate_groups
 from cashward.llm.site_templates import extract_main_text
 from cashward.llm.substrings import remove_repeated_passages
+from cashward.llm.suffix_dedup import remove_repeated_bytes
 from cashward.llm.tasks import map_column
+from cashward.llm.whitening import IS_FINITE_VECTOR, Whitening, identity_error
 
 END_OF_DOCUMENT = 2
 PACKING = PackingRules(sequence_length=4096)
@@ -148,6 +151,61 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def whitened_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector, in steps of 1/1024 above a large offset, whitened on its eight leading axes.
+
+    ``deviation`` is n squared times the squared distance from the mean. Where that outgrows a long
+    it is null, and only ``wide_deviation`` has it. An entry beyond 2**52 is clamped there.
+    """
+    steps = f"floor(1024 * greatest(least(double(c), {2.0**52}D), {-(2.0**52)}D)) + 100000"
+    vectors = store(
+        read_table(spark, data_dir, "embeddings")
+        .where(IS_FINITE_VECTOR)
+        .selectExpr("vec_id", f"transform(embedding, c -> {steps}) AS embedding")
+    )
+    model = Whitening.fit(vectors, components=8)
+    deviation = model.centre.deviation(F.col("embedding")).alias("wide_deviation")
+    whitened = store(model.apply(vectors).select("vec_id", "whitened", deviation))
+    shares = F.lit(model.explained.tolist()).cast("array<double>")
+    return whitened.select("*", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.centre.count).cast("long").alias("n"),
+        F.col("wide_deviation").try_cast("long").alias("deviation"),
+        F.col("col").alias("whitened"),
+        shares[F.col("pos")].alias("explained"),
+        F.lit(identity_error(whitened)).alias("identity_error"),
+        "wide_deviation",
+    )
+
+
+def repeated_byte_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the bytes lost to 200-byte strings that recur, and SHA-256 of those kept."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_bytes(docs, min_bytes=200).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        "bigint(size(removed_spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def repair_digests(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The faults and cheapest repair of each ``conv_id`` in ``conversations``, given its ``turns``.
+
+    A conversation that has no turns needs no repair, and has the digest of the empty text.
+    """
+    listed = conversations.select("conv_id").distinct()
+    repairs = summarise_repairs(repair_conversations(turns)).withColumnRenamed("conv_id", "found")
+    return listed.join(repairs, F.expr("conv_id <=> found"), "left").selectExpr(
+        "conv_id",
+        *(f"if(audit IS NULL, 0, {name}) AS {name}" for name in COUNTS),
+        "coalesce(audit, '') AS audit",
+        "coalesce(repaired_sha256, sha2('', 256)) AS repaired_sha256",
+    )
+
+
 def _round_trip_digests(trips: pa.StructArray) -> pa.Array:
     ids, decoded = Ragged.of_lists(trips.field("ids")), Ragged.of_bytes(trips.field("decoded"))
     rows = range(len(trips))

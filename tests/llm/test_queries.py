@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 from itertools import groupby
 
 import duckdb
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -166,3 +167,32 @@ def test_languages_are_right_on_held_out_documents(spark, sample_dir):
     judged = [row for row in rows if row.held_out and labels[row.doc_id]]
     right = [row.lang_pred == labels[row.doc_id] for row in judged]
     assert sum(right) >= 0.97 * len(right)
+
+
+def test_whitened_components_are_those_of_the_covariance(spark, sample_dir):
+    given = sorted((row["vec_id"], row["embedding"]) for row in table(sample_dir, "embeddings"))
+    ids, vectors = zip(*(row for row in given if row[1]))
+    x = np.floor(1024 * np.array(vectors)).astype(np.int64) + 100_000
+    variances, axes = np.linalg.eigh(np.cov(x.T, bias=True))
+    leading = variances[:-9:-1]
+    expected = (x - x.mean(axis=0)) @ axes[:, :-9:-1] / np.sqrt(leading)
+
+    result = queries.whitened_components(spark, sample_dir).sort("vec_id", "component").toPandas()
+    found = {name: column.to_numpy().reshape(-1, 8) for name, column in result.items()}
+    assert (found["vec_id"].T == ids).all() and (found["component"] == range(1, 9)).all()
+    assert (found["n"] == len(x)).all()
+    assert (found["deviation"].T == np.square(len(x) * x - x.sum(axis=0)).sum(axis=1)).all()
+    signs = np.sign((found["whitened"] * expected).sum(axis=0))
+    np.testing.assert_allclose(found["whitened"] * signs, expected, atol=1e-10)
+    np.testing.assert_allclose(found["explained"][-1], leading / variances.sum(), rtol=1e-12)
+    assert result["identity_error"].nunique() == 1 and found["identity_error"][0, 0] < 1e-12
+
+
+def test_repeated_bytes_are_those_of_counting_every_window(spark, sample_dir, texts):
+    expected = []
+    for doc_id, (kept, spans) in zip(texts, brute_force.bytes_kept(list(texts.values()), 200)):
+        size = len(texts[doc_id].encode())
+        digest = hashlib.sha256(kept).hexdigest()
+        expected.append((doc_id, size, size - len(kept), len(spans), digest))
+    rows = queries.repeated_byte_digests(spark, sample_dir).collect()
+    assert sorted(map(tuple, rows)) == sorted(expected)
