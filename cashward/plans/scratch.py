@@ -27,24 +27,32 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
     return chosen or new_folder(spark, "trial")
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder, to be removed when its ``scratch_scope`` ends or else the application."""
+def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
+    """Compute ``frame`` once into a new Parquet folder, and read it from there.
+
+    The folder made here is removed when its ``scratch_scope`` ends, or else with the application.
+    """
+    spark = frame.sparkSession
     folder = new_folder(spark, "scratch")
+    frame.write.parquet(folder, compression=compression)
     file_system, made = locate(spark, folder)
-    file_system.mkdirs(made)
     if scope := _scope.get():
         scope.callback(file_system.delete, made, True)
     else:
         file_system.deleteOnExit(made)
-    return folder
+    return spark.read.schema(frame.schema).parquet(folder)
 
 
-def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
-    """Compute ``frame`` once into a ``scratch_folder`` as Parquet, and read it from there."""
-    spark = frame.sparkSession
-    folder = scratch_folder(spark)
-    frame.write.parquet(folder, mode="append", compression=compression)
-    return spark.read.schema(frame.schema).parquet(folder)
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new shared folder for a block, and remove it when the block ends."""
+    folder = new_folder(spark, "scratch")
+    file_system, made = locate(spark, folder)
+    file_system.mkdirs(made)
+    try:
+        yield folder
+    finally:
+        file_system.delete(made, True)
 
 
 def reusable(frame: DataFrame) -> DataFrame:
