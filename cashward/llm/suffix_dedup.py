@@ -47,35 +47,41 @@ _CLEANED = (
 
 
 def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, batches: int = 4) -> DataFrame:
-    """Index all of ``docs`` in that many ``batches``, and ``remove_indexed_repeats`` from them.
+    """Cut out each byte of a string of ``min_bytes`` that also starts anywhere else.
 
-    The result does not depend on the batches. To keep the index for documents that come later,
-    fill a ``SuffixIndex`` in a folder of your own instead.
+    Every occurrence goes, the first too, even if they overlap in one text. Texts are compared as
+    UTF-8, on the input and not on what is left. Adds the ``kept`` bytes, which may end inside a
+    character, ``n_bytes``, ``n_removed``, and the maximal ``removed_spans`` with exclusive ends.
+    The documents enter a passing index in that many ``batches``, which changes no result.
+
+    A null text counts as empty, and long texts are taken whole. Every row is a document whatever
+    its id, null included, so repeated rows remove each other. Other columns pass through, unless
+    named like an added one. An empty table gives an empty result.
     """
     if batches < 1:
         raise ValueError("There is at least one batch.")
     spark, rows = docs.sparkSession, Carried(docs, "doc_id", "text").rows
-    index = SuffixIndex(spark, scratch_folder(spark), min_bytes)
     batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches))
-    for number in range(batches):
-        index.add(rows.where(batch == number), f"batch.{number}")
-    return remove_indexed_repeats(docs, index)
+    with scratch_folder(spark) as folder:
+        index = SuffixIndex(spark, folder, min_bytes)
+        for number in range(batches):
+            index.add(rows.where(batch == number), f"batch.{number}")
+        suspects = _suspects(index)
+    return _remove(docs, suspects, index.sampling)
 
 
 def remove_indexed_repeats(docs: DataFrame, index: SuffixIndex) -> DataFrame:
-    """Cut out each byte of a window that also starts elsewhere, given all documents of ``index``.
+    """``remove_repeated_bytes`` for all the documents that were added to a lasting ``index``."""
+    return _remove(docs, _suspects(index), index.sampling)
 
-    Every occurrence goes, the first too, even if they overlap in one text. Texts are compared as
-    UTF-8, on the input and not on what is left. Adds the ``kept`` bytes, which may end inside a
-    character, ``n_bytes``, ``n_removed``, and the maximal ``removed_spans`` with exclusive ends.
 
-    A null text counts as empty, and long texts are taken whole. Every row is a document whatever
-    its id, null included, so repeated rows remove each other. Other columns pass through, unless
-    named like an added one. An empty table gives an empty result.
-    """
-    carried, sampling = Carried(docs, "doc_id", "text"), index.sampling
+def _suspects(index: SuffixIndex) -> DataFrame:
+    return store(_by_document(index.matches(), "suspect"))
+
+
+def _remove(docs: DataFrame, suspects: DataFrame, sampling: Sampling) -> DataFrame:
+    carried = Carried(docs, "doc_id", "text")
     rows = identified(carried.rows)
-    suspects = store(_by_document(index.matches(), "suspect"))
     pieces = map_batches(
         rows.select(*DOCUMENT, "text").join(suspects, DOCUMENT),
         partial(_pieces, sampling=sampling),
