@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -34,6 +37,21 @@ def modified_at(spark: SparkSession, path: str) -> int | None:
     return file_system.getFileStatus(location).getModificationTime()
 
 
+def describe(spark: SparkSession, uris: Iterable[str]) -> Iterator[tuple[str, int, int]]:
+    """The name, length and time of last change of each file, from one listing of each folder."""
+    by_folder = defaultdict(set)
+    for uri in uris:
+        folder, _, name = unquote(uri).rpartition("/")
+        by_folder[folder].add(name)
+    for folder, names in by_folder.items():
+        # A lone file usually shares its folder with those of other tables.
+        path = folder if len(names) > 1 else f"{folder}/{min(names)}"
+        file_system, location = locate(spark, path)
+        for status in file_system.listStatus(location):
+            if (name := status.getPath().getName()) in names:
+                yield name, status.getLen(), status.getModificationTime()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     file_system, location = locate(spark, pattern)
@@ -59,3 +77,10 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file unless it is already there."""
     file_system, location = locate(spark, path)
     file_system.createNewFile(location)
+
+
+def lasting_name(spark: SparkSession, folder: str) -> str:
+    """The unique name that ``folder`` keeps as a marker file, made up if it has none yet."""
+    if not names_in(spark, folder):
+        touch(spark, f"{folder}/{uuid.uuid4().hex}")
+    return min(names_in(spark, folder))
