@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from cashward.functions.documents import APPLIED_DATE
 from cashward.ledger import SIDE
-from cashward.plans.skew import lookup_join
+from cashward.plans.skew import bucketed_join
 
 _ITEM_DETAILS = ("party_id", "doc_type", "doc_number", "doc_date", "dist_date")
 
@@ -41,7 +41,8 @@ def with_item(
     named_items = (applications if origin is None else origin).selectExpr(
         f"* EXCEPT ({item_id})", f"explode(array(source_item_id, target_item_id)) AS {item_id}"
     )
-    return lookup_join(applications, details, [*SIDE, item_id], "application_id", how, named_items)
+    key = [*SIDE, item_id]
+    return bucketed_join(applications, details, key, "application_id", how, named_items)
 
 
 def claims(applications: DataFrame) -> DataFrame:

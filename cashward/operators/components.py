@@ -17,7 +17,7 @@ from cashward.ledger import ITEM, SIDE, YEAR
 from cashward.operators.applications import claims, in_effect, with_item
 from cashward.operators.fiscal import within
 from cashward.plans.frames import stack
-from cashward.plans.skew import lookup_join, probe
+from cashward.plans.skew import bucketed_join, lookup_join, probe
 
 COMPONENTS = ("AR_OPEN", "AR_SETTLED", "AP_OPEN", "AP_SETTLED")
 COMPONENT = [*YEAR, "component"]
@@ -108,7 +108,7 @@ def settled_totals(applications: DataFrame, items: DataFrame, years: DataFrame)
     is_memo = "(source_doc_type = 'C' AND source_item_id > 0)"
     ends = f"if({is_memo}, array(target_item_id, source_item_id), array(target_item_id))"
     each_end = f"posexplode({ends}) AS (end, item_id)"
-    met = lookup_join(
+    met = bucketed_join(
         in_year.selectExpr("*", each_end),
         items.selectExpr(*ITEM, "dist_date AS booked"),
         ITEM,

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_TASK = "spark.cashward.rowsPerTask"
@@ -19,7 +20,7 @@ _DEFAULTS = {
     ROWS_PER_TASK: 100_000,
     SMALL_INPUT_BYTES: 8 << 20,
     LOOKUP_BUCKET_BYTES: 64 << 20,
-    INLINE_NOTE_BYTES: 256 << 20,
+    INLINE_NOTE_BYTES: 1_800_000_000,
 }
 
 # What Spark gives as the size of a source that it knows nothing about.
@@ -54,6 +55,14 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return _sources_within(frame, threshold // _BROADCAST_MARGIN)
 
 
+def is_bucketed(frame: DataFrame) -> bool:
+    """Whether ``frame`` reads nothing but one bucketed table."""
+    [source, *others] = _sources(frame)
+    if others or source.nodeName() != "LogicalRelation" or source.catalogTable().isEmpty():
+        return False
+    return source.catalogTable().get().bucketSpec().isDefined()
+
+
 def source_bytes(frame: DataFrame) -> int | None:
     """The total size of the sources of ``frame``; None if that of any is unknown."""
     size = sum(_source_sizes(frame))
@@ -70,5 +79,9 @@ def _sources_within(frame: DataFrame, limit: int) -> bool:
 
 
 def _source_sizes(frame: DataFrame) -> Iterator[int]:
-    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return (sources.apply(index).computeStats().sizeInBytes() for index in range(sources.size()))
+    return (source.computeStats().sizeInBytes() for source in _sources(frame))
+
+
+def _sources(frame: DataFrame) -> Iterator[JavaObject]:
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return (leaves.apply(index) for index in range(leaves.size()))

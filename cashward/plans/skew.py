@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from cashward.functions.expressions import named
 from cashward.plans.scratch import reusable
-from cashward.plans.sizing import fits_broadcast, is_small, rows_per_task, shuffle_width
+from cashward.plans.sizing import (
+    fits_broadcast,
+    is_bucketed,
+    is_small,
+    rows_per_task,
+    shuffle_width,
+)
 
 # Bounds the list that is broadcast. A key that misses the list is still processed in full: it
 # has fewer rows than 10,000 other keys, so less than a 10,000th of the table lands in its task.
@@ -70,6 +76,42 @@ def lookup_join(
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def bucketed_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    row_id: str,
+    how: str = "inner",
+    origin: DataFrame | None = None,
+) -> DataFrame:
+    """``lookup_join`` for a lookup with one row per key, which is not moved if it is bucketed.
+
+    Salting would shuffle it after all. Instead the lookup rows of the hot keys, at most
+    ``MAX_HOT_KEYS``, are broadcast, and the rows that they serve pass through any bucket at all.
+    The last of the ``keys`` must be a long.
+    """
+    if not is_bucketed(lookup) or fits_broadcast(lookup) or is_small(rows):
+        return lookup_join(rows, lookup, keys, row_id, how, origin)
+
+    def prefixed(prefix: str) -> list[str]:
+        return [f"{name} AS {prefix}{name}" for name in lookup.columns]
+
+    *shared, last = keys
+    hot = F.broadcast(hot_keys(rows if origin is None else origin, keys, row_id))
+    served = lookup.join(hot, keys, "left_semi").selectExpr(*keys, *prefixed("_hot_"))
+    in_bucket = [*(f"{key} = _own_{key}" for key in shared), f"_route = _own_{last}", "_is_asking"]
+    details = [name for name in lookup.columns if name not in keys]
+    return (
+        rows.join(hot, keys, "left")
+        .join(F.broadcast(served), keys, "left")
+        .selectExpr("*", f"_tasks IS NULL AND {last} IS NOT NULL AS _is_asking")
+        .selectExpr("*", f"if(_is_asking, {last}, xxhash64({row_id})) AS _route")
+        .join(lookup.selectExpr(*prefixed("_own_")), F.expr(" AND ".join(in_bucket)), "left")
+        .where("true" if how == "left" else f"coalesce(_hot_{last}, _own_{last}) IS NOT NULL")
+        .selectExpr(*rows.columns, *(f"coalesce(_hot_{n}, _own_{n}) AS {n}" for n in details))
+    )
+
+
 def pair_join(
     left: DataFrame, right: DataFrame, keys: list[str], left_id: str, right_id: str
 ) -> DataFrame:
