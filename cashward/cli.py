@@ -29,9 +29,11 @@ def _book_and_year(text: str) -> tuple[int, int]:
 
 # A command offers those of these options that its function has as parameters.
 _OPTIONS = {
-    "output": {"help": "the folder that keeps the job's changes; without it, a trial run"},
+    "output": {"help": "the folder that keeps what is stored; without it, a trial run"},
     "store": {"help": "an output folder of the jobs, whose lines and flags are read as well"},
     "run_id": {"help": "the name of this run; submit a stopped run again under the same name"},
+    "newer": {"help": "a later export of the same books"},
+    "destination": {"help": "the folder from which the accounting system imports"},
     "as_of": {
         "type": date.fromisoformat,
         "required": True,

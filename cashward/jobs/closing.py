@@ -5,7 +5,8 @@ is ever closed without its entry. Period flags are never written: a closed last
 entry and stays closed.
 
 ``targets`` holds ``book_id`` and ``year_id``; None stands for every year of the ledger. A run id
-that was used for other targets or options raises ``ReuseError`` instead of passing for a retry.
+that was used for other targets, options or exported files raises ``ReuseError`` instead of passing
+for a retry.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from cashward.jobs.focus import focus
 from cashward.jobs.posting import append_lines, require_sound
 from cashward.ledger import SERIES, YEAR, Ledger
 from cashward.operators.accounts import with_accounts
+from cashward.operators.components import COMPONENT
 from cashward.operators.decisions import (
     POSTS,
     decide_adjustments,
@@ -45,22 +47,40 @@ _log = logging.getLogger(__name__)
 
 Decide = Callable[[Ledger, DataFrame | None], DataFrame]
 
+# What an entry is computed from, besides the tables to which the whole store is tied.
+_DOCUMENTS = ("periods", "items", "applications", "receipts")
+
 _CHANGES_FLAG = "closed_after != (is_closed IS TRUE)"
 
 
 @dataclass(frozen=True)
 class YearRun:
-    """What a run decided and posted, as read back from the store, and the ledger after it."""
+    """What a run decided and posted, as read back from the store, and the ledger after it.
+
+    A run with notes also has its ``oversized_notes``, with their ``sequence`` and size. Their lines
+    refer to ``posted_note_pages``.
+    """
 
     decisions: DataFrame
     lines: DataFrame
     ledger: Ledger
+    oversized_notes: DataFrame | None = None
 
     @property
     def outcomes(self) -> DataFrame:
-        """Each decision with the ``line_count`` and ``credit_total`` that it really posted."""
+        """Each decision with the ``line_count`` and ``credit_total`` that it really posted.
+
+        ``oversized_notes`` lists the components whose lines do not hold their whole note.
+        """
         row_id = "request_id" if "request_id" in self.decisions.columns else "year_id"
-        return with_posted_totals(self.decisions, self.lines, row_id)
+        outcomes = with_posted_totals(self.decisions, self.lines, row_id)
+        if self.oversized_notes is None:
+            return outcomes.selectExpr("*", "CAST(array() AS ARRAY<STRING>) AS oversized_notes")
+        components = named(components="sort_array(collect_list(component))")
+        listed = self.oversized_notes.groupBy(*YEAR).agg(*components)
+        return outcomes.join(listed, YEAR, "left").selectExpr(
+            *outcomes.columns, "coalesce(components, array()) AS oversized_notes"
+        )
 
 
 def adjust_years(
@@ -70,13 +90,12 @@ def adjust_years(
 
     With ``notes``, every line also lists the documents behind its amount. The lists are stored
     as pages too, and a line whose list is too long for one value refers to those: see
-    ``posted_note_pages``.
+    ``YearRun``.
     """
     store = LedgerStore(ledger, output)
-    with store.run("adjust", run_id, notes=notes) as run:
+    with store.run("adjust", run_id, store.listings(_DOCUMENTS), notes=notes) as run:
         decisions = _decide(store, run, "adjust", decide_adjustments, targets)
-        lines = _post_entries(store, run, decisions, notes)
-    return YearRun(decisions, lines, store.ledger())
+        return _post_entries(store, run, decisions, notes)
 
 
 def reverse_adjustments(
@@ -104,7 +123,7 @@ def close_years(
     run stops there until it is submitted again or abandoned.
     """
     store = LedgerStore(ledger, output)
-    with store.run("close", run_id, notes=notes) as run:
+    with store.run("close", run_id, store.listings(_DOCUMENTS), notes=notes) as run:
         return _close(store, run, targets, notes, before_closing)
 
 
@@ -123,7 +142,8 @@ def reclose_years(
     Here None stands for the years that were closed when the run first started.
     """
     store = LedgerStore(ledger, output)
-    with store.run("reclose", run_id, notes=notes, all_closed=targets is None) as run:
+    documents = store.listings(_DOCUMENTS)
+    with store.run("reclose", run_id, documents, notes=notes, all_closed=targets is None) as run:
         if targets is None:
             targets = store.decisions("reclose").append_once(
                 run, lambda: store.ledger().years.where("is_closed").select(*YEAR)
@@ -143,7 +163,7 @@ def replay_requests(ledger: Ledger, requests: DataFrame, output: str, run_id: st
     def decide(new: DataFrame) -> DataFrame:
         return decide_requests(focus(store.ledger(), new), new)
 
-    with store.run("replay", run_id) as run:
+    with store.run("replay", run_id, store.listings(_DOCUMENTS)) as run:
         if store.runs.ending(run):
             done = store.decisions("replay").read()
             if not requests.where(IS_KNOWN_ACTION).join(done, "request_id", "left_anti").isEmpty():
@@ -188,7 +208,12 @@ def posted_note_pages(store: LedgerStore) -> DataFrame | None:
 
     The pages of a ``sequence`` and ``component`` give its list of documents in order of ``page``.
     """
-    return store.table("note_pages").read()
+    return store.standing("note_pages")
+
+
+def posted_oversized_notes(store: LedgerStore) -> DataFrame | None:
+    """The notes of all runs that are whole only in their pages; None if no run had notes."""
+    return store.standing("oversized_notes")
 
 
 def with_posted_totals(decisions: DataFrame, lines: DataFrame, row_id: str) -> DataFrame:
@@ -230,11 +255,11 @@ def _close(
     before_closing: Callable[[DataFrame], None] | None = None,
 ) -> YearRun:
     decisions = _decide(store, run, "close", decide_closes, targets)
-    lines = _post_entries(store, run, decisions, notes)
+    posted = _post_entries(store, run, decisions, notes)
     if before_closing:
-        before_closing(lines)
+        before_closing(posted.lines)
     _store_flags(store, run, decisions)
-    return YearRun(decisions, lines, store.ledger())
+    return posted
 
 
 def _reopen(store: LedgerStore, run: str, targets: DataFrame | None) -> YearRun:
@@ -264,23 +289,31 @@ def _decide(
     return decisions
 
 
-def _post_entries(store: LedgerStore, run: str, decisions: DataFrame, notes: bool) -> DataFrame:
+def _post_entries(store: LedgerStore, run: str, decisions: DataFrame, notes: bool) -> YearRun:
+    sequences = decisions.select(*YEAR, "sequence")
+
     def build_pages() -> DataFrame:
         years = decisions.where(POSTS).selectExpr(*YEAR, "start_date", "end_date")
         ledger = focus(store.base, years)
         pages = note_pages(detail_lines(ledger.items, ledger.applications, years))
-        return lookup_join(pages, decisions.select(*YEAR, "sequence"), YEAR, "page")
+        posted = entry_lines(decisions).select(*COMPONENT, "sequence").distinct()
+        return lookup_join(pages, posted, COMPONENT, "page")
 
-    def build() -> DataFrame:
+    def build_lines() -> DataFrame:
         lines = assign_line_ids(require_sound(entry_lines(decisions)))
         if not notes:
             return lines
-        pages = store.append("note_pages", run, build_pages)
-        if count := oversized_notes(pages).count():
+        if count := oversized.count():
             _log.warning("%d notes of %s are too long, and refer to their pages.", count, run)
-        return with_details(lines, whole_notes(pages))
+        return with_details(lines, whole_notes(pages, oversized if count else None))
 
-    return append_lines(store, run, build)
+    pages = oversized = None
+    if notes:
+        pages = store.append("note_pages", run, build_pages)
+        oversized = store.append(
+            "oversized_notes", run, lambda: oversized_notes(pages).join(sequences, YEAR)
+        )
+    return YearRun(decisions, append_lines(store, run, build_lines), store.ledger(), oversized)
 
 
 def _post_reversals(store: LedgerStore, run: str, decisions: DataFrame) -> DataFrame:

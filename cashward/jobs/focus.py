@@ -25,22 +25,23 @@ def focus(ledger: Ledger, targets: DataFrame | None) -> Ledger:
 
 
 def _around_books(ledger: Ledger, targets: DataFrame) -> Ledger:
-    """Books never affect each other, so the others can go."""
+    """Books never affect each other, so the others can go: by folder, and by id if few stay."""
+    nearby = ledger.near(targets)
     books = targets.select(*BOOK).distinct().take(_MAX_LISTED_BOOKS + 1)
     if len(books) > _MAX_LISTED_BOOKS:
-        return ledger
-    return ledger.for_books(row.book_id for row in books)
+        return nearby
+    return nearby.for_books(row.book_id for row in books)
 
 
 def _around_dates(ledger: Ledger, targets: DataFrame) -> Ledger:
     """Applications count only in a target year. Items stay, as they may be settled at any age."""
 
-    def open_table(name: str) -> DataFrame:
+    def open_table(whole: Ledger, name: str) -> DataFrame:
         if name != "applications":
-            return ledger.table(name)
-        years = ledger.years.join(targets.select(*YEAR).distinct(), YEAR)
+            return whole.table(name)
+        years = whole.years.join(targets.select(*YEAR).distinct(), YEAR)
         bounds = years.selectExpr("unix_date(min(start_date))", "unix_date(max(end_date))").first()
         first, last = (F.date_from_unix_date(F.lit(day)) for day in bounds)
-        return ledger.applications.where(F.expr(APPLIED_DATE).between(first, last))
+        return whole.applications.where(F.expr(APPLIED_DATE).between(first, last))
 
-    return Ledger(ledger.spark, open_table, ledger.stores)
+    return ledger.derived(open_table)

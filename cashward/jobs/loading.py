@@ -6,22 +6,22 @@ import logging
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cashward.functions.documents import APPLIED_DATE
 from cashward.functions.expressions import named
 from cashward.functions.money import total
 from cashward.ledger import BOOK, Ledger
 from cashward.plans.frames import stack
-from cashward.plans.sizing import is_small
-from cashward.sources.claims import claim_table, claim_text_files
+from cashward.sources.claims import ChangedInputError, claim_tables
 from cashward.sources.exports import export_path
-from cashward.sources.loaded import LoadedTable, open_loaded
+from cashward.sources.fingerprints import content_fingerprints, listing_fingerprint
+from cashward.sources.loaded import FIRST_LOAD, LoadedLedger, open_loaded
+from cashward.sources.placement import DATES
 from cashward.sources.run_table import RunTable
-from cashward.sources.schemas import TABLES, export_name, key_of, layouts_of, without_repeats
+from cashward.sources.schemas import TABLES, export_name, layouts_of, without_repeats
 from cashward.sources.text import FAULT_COLUMNS, parse_text
 
 _log = logging.getLogger(__name__)
@@ -30,15 +30,17 @@ _log = logging.getLogger(__name__)
 CLOSING_TABLES = ("settings", "years", "periods", "items", "applications", "receipts", "gl_lines")
 BOOK_TABLES = (*CLOSING_TABLES, "accounts")
 
-# The amount and the date by which each table is controlled.
+# The amount by which each table is controlled.
 _CONTROLS = {
-    "items": ("amount", "dist_date"),
-    "applications": ("target_paid", APPLIED_DATE),
-    "receipts": ("amount", "dist_date"),
-    "gl_lines": ("amount", "dist_date"),
+    "items": "amount",
+    "applications": "target_paid",
+    "receipts": "amount",
+    "gl_lines": "amount",
 }
 CONTROLLED_TABLES = tuple(_CONTROLS)
 
+Result = TypeVar("Result")
+
 
 @dataclass(frozen=True)
 class TextImport:
@@ -49,26 +51,24 @@ class TextImport:
 
 
 def load_ledger(ledger: Ledger, folder: str, tables: Sequence[str] = BOOK_TABLES) -> Ledger:
-    """Write a ledger's tables to ``folder``, in order of book and date, and open them there.
+    """Write a ledger's tables to ``folder``, placed for the jobs to come, and open them there.
 
     Rows that were exported twice are stored once; nothing else is dropped or repaired. A folder
-    holds one export: loading it again only completes a load that stopped, and loading another
-    raises. ``refresh_loaded`` takes in a newer one.
+    is loaded from one export. Loading the same rows again, from whatever files, only completes a
+    load that stopped. If any value differs, ``ChangedInputError`` names the tables and nothing is
+    written; ``refresh_loaded`` takes in a newer or corrected export.
     """
-    spark = ledger.spark
+    spark, loaded = ledger.spark, LoadedLedger(ledger.spark, folder, refreshes=[])
     # Opening a table checks its layout, so a faulty export fails before anything is written.
-    frames = {name: ledger.table(name) for name in tables}
-    for record in (False, True):
-        for name, frame in frames.items():
-            claim_table(f"{folder}/tables", name, frame, record)
-
-    def store(name: str) -> DataFrame:
-        table = LoadedTable(spark, folder, name)
-        rows = _clustered(name, without_repeats(name, frames[name]))
-        table.first.append_once("load", lambda: rows)
-        return table.read()
-
-    return open_loaded(spark, folder).replace(**for_each_table(spark, store, tables))
+    frames = {name: without_repeats(name, ledger.table(name)) for name in tables}
+    done = list(filter(loaded.has, tables))
+    stored = content_fingerprints({name: loaded.table(name) for name in done})
+    offered = content_fingerprints({name: frames[name] for name in done})
+    if changed := [name for name in stored if stored[name] != offered[name]]:
+        raise ChangedInputError(folder, changed, "refresh it, or use a new folder")
+    loaded.identify()
+    for_each_table(spark, lambda name: loaded.stored(name).write(FIRST_LOAD, frames[name]), tables)
+    return open_loaded(spark, folder)
 
 
 def tables_to_load(export: Ledger) -> list[str]:
@@ -77,8 +77,8 @@ def tables_to_load(export: Ledger) -> list[str]:
 
 
 def for_each_table(
-    spark: SparkSession, work: Callable[[str], DataFrame], tables: Sequence[str]
-) -> dict[str, DataFrame]:
+    spark: SparkSession, work: Callable[[str], Result], tables: Sequence[str]
+) -> dict[str, Result]:
     """Work on tables side by side, so that the small fill the cores that the large leave idle."""
     with ThreadPoolExecutor(len(tables)) as pool:
         started = {
@@ -91,9 +91,12 @@ def control_totals(ledger: Ledger) -> DataFrame:
     """Row counts, amounts and date ranges per book and exported table, to tie out a load."""
     rows = (
         ledger.table(name).selectExpr(
-            *BOOK, f"{export_name(name)} AS table_name", f"{amount} AS amount", f"{day} AS day"
+            *BOOK,
+            f"{export_name(name)} AS table_name",
+            f"{amount} AS amount",
+            f"{DATES[name]} AS day",
         )
-        for name, (amount, day) in _CONTROLS.items()
+        for name, amount in _CONTROLS.items()
     )
     return (
         stack(*rows)
@@ -126,19 +129,9 @@ def import_text(
         for layout, path in zip(layouts, paths)
     )
     parsed = stack(*parts)
-    claim_text_files(spark, f"{output}/imports", table, paths)
+    claim_tables(spark, f"{output}/imports", {table: listing_fingerprint(parsed)})
     records = RunTable(spark, f"{output}/imports/{table}").append_once("import", lambda: parsed)
     rejects = records.where("fault IS NOT NULL").select(*FAULT_COLUMNS)
     if reject_count := rejects.count():
         _log.warning("%d records of %s in %s do not fit their layout.", reject_count, table, folder)
     return TextImport(records.where("fault IS NULL").drop(*FAULT_COLUMNS), rejects)
-
-
-def _clustered(name: str, rows: DataFrame) -> DataFrame:
-    """Order rows so that a filter on a few books or dates skips the other files and row groups."""
-    if "book_id" not in rows.columns:
-        return rows
-    day = [F.expr(_CONTROLS[name][1])] if name in _CONTROLS else []
-    order = [*BOOK, *day, *key_of(name)]
-    ranged = rows if is_small(rows) else rows.repartitionByRange(*order)
-    return ranged.sortWithinPartitions(*order)

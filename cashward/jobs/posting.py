@@ -18,10 +18,10 @@ from cashward.operators.series import (
     measure_series,
     packed_sequences,
 )
-from cashward.plans.frames import conform
+from cashward.plans.frames import conform, no_rows
 from cashward.plans.scratch import reusable
-from cashward.plans.sizing import source_bytes
 from cashward.plans.skew import lookup_join
+from cashward.sources.fingerprints import content_fingerprints
 from cashward.sources.store import LedgerStore
 
 # A stored line has the general ledger's columns, then those that say where it came from.
@@ -76,14 +76,26 @@ def append_lines(store: LedgerStore, run: str, build: Callable[[], DataFrame]) -
     return store.append("gl_lines", run, stamped)
 
 
+def own_lines(store: LedgerStore) -> DataFrame:
+    """All lines that jobs have posted and the export lacks, with where each came from."""
+    lines = store.standing("gl_lines")
+    if lines is None:
+        return no_rows(store.spark, _POSTED_COLUMNS | {"created_at": "TIMESTAMP_NTZ"})
+    return lines.drop("version")
+
+
 def post_staged_series(ledger: Ledger, output: str, run_id: str) -> JournalRun:
     """Post the ledger's sound staged series, and set the others aside with the reason.
 
     A series is refused if its sequence is in the general ledger already, if a line has no
     account, or if it does not sum to zero. A refused series holds up no other.
+
+    A run knows its staged lines by their content. Under its id, any change to them raises
+    ``ChangedInputError``; under a new id, corrected series are judged again.
     """
     store = LedgerStore(ledger, output)
-    with store.run("post", run_id, staged=source_bytes(ledger.staged_lines)) as run:
+    staged = content_fingerprints({"staged_lines": ledger.staged_lines})
+    with store.run("post", run_id, fingerprints=staged) as run:
         current = store.ledger()
         verdicts = store.decisions("post").append_once(run, lambda: _verdicts(current))
         judged = cache(lambda: _judged_lines(current, verdicts))

@@ -13,7 +13,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cashward.jobs import closing, installation, loading, posting, recovery, refresh, year_end
+from cashward.jobs import (
+    closing,
+    handback,
+    installation,
+    loading,
+    posting,
+    recovery,
+    refresh,
+    year_end,
+)
 from cashward.ledger import DEFAULT_AS_OF, YEAR, Ledger
 from cashward.plans.scratch import output_folder
 from cashward.sources.loaded import open_ledger
@@ -35,6 +44,40 @@ def refresh_ledger(spark: SparkSession, data_dir: str, output: str, run_id: str)
     return refresh.refresh_loaded(open_ledger(spark, data_dir), output, run_id).summary
 
 
+def apply_corrected_export(
+    spark: SparkSession, data_dir: str, output: str, run_id: str
+) -> DataFrame:
+    """Merge a corrected export into a loaded ledger, and give each amount before and after."""
+    return refresh.apply_correction(open_ledger(spark, data_dir), output, run_id)
+
+
+def carried_entries(spark: SparkSession, data_dir: str, output: str, run_id: str) -> DataFrame:
+    """Merge a newer export like refresh_ledger, and say what became of each stored entry."""
+    return refresh.refresh_loaded(open_ledger(spark, data_dir), output, run_id).entries
+
+
+def carry_ledger_forward(
+    spark: SparkSession,
+    data_dir: str,
+    newer: str,
+    output: str | None = None,
+    run_id: str | None = None,
+    years: Years | None = None,
+    notes: bool = False,
+) -> DataFrame:
+    """Load and close, merge a newer export, and close the same years again on its documents."""
+    older, targets = _ledger_and_targets(spark, data_dir, years, requested="close")
+    run = _run_in(spark, output, run_id)
+    return year_end.carry_forward(older, open_ledger(spark, newer), targets, *run, notes).summary
+
+
+def hand_back_entries(
+    spark: SparkSession, data_dir: str, output: str, run_id: str, destination: str
+) -> DataFrame:
+    """Write the stored entries and year flags that the accounting system lacks as import files."""
+    return handback.hand_back(open_ledger(spark, data_dir), output, run_id, destination).summary
+
+
 def install_settings(
     spark: SparkSession,
     data_dir: str,

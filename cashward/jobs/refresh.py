@@ -1,31 +1,61 @@
-"""Bringing a loaded ledger up to date from a newer export, by storing only what differs."""
+"""Bringing a loaded ledger up to date from a newer or corrected export."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from cashward.functions.expressions import named
+from cashward.functions.money import money, total
 from cashward.jobs.loading import CONTROLLED_TABLES, control_totals, for_each_table
-from cashward.ledger import BOOK, Ledger
-from cashward.plans.frames import stack
-from cashward.plans.sizing import source_bytes
-from cashward.sources.claims import claim
-from cashward.sources.loaded import LoadedTable, open_loaded
+from cashward.ledger import BOOK, SERIES, YEAR, Ledger
+from cashward.operators.components import COMPONENT, COMPONENTS, open_balances, prior_year_settled
+from cashward.operators.fiscal import cash_years
+from cashward.plans.frames import no_rows, stack
+from cashward.sources.fingerprints import content_fingerprints
+from cashward.sources.loaded import LoadedLedger
 from cashward.sources.run_table import check_run_id
+from cashward.sources.runs import RunLog
 from cashward.sources.schemas import TABLES, export_name, key_of, without_repeats
+from cashward.sources.store import LedgerStore
 
+_log = logging.getLogger(__name__)
+
+_FATE = dict.fromkeys(SERIES, "BIGINT") | {
+    "doc_number": "STRING",
+    "fate": "STRING",
+    "new_sequence": "BIGINT",
+    "is_contested": "BOOLEAN",
+}
 _EXPORT = [*BOOK, "table_name"]
 
 
 @dataclass(frozen=True)
 class Refresh:
-    """Per table, the rows that were stored with their ``change``; and the ledger after it."""
+    """What a refresh did, as read back from the folder.
+
+    ``changes`` has, per table, the rows that differed, with their ``change``. ``before`` and
+    ``after`` are the loaded tables on either side of it, without what jobs have added in ``store``.
+    """
 
     changes: Mapping[str, DataFrame]
-    ledger: Ledger
+    before: LoadedLedger
+    after: LoadedLedger
+    store: LedgerStore
+
+    @property
+    def ledger(self) -> Ledger:
+        """The ledger as it is now, with the entries and flags that jobs stored in its folder."""
+        return self.store.ledger()
+
+    @property
+    def entries(self) -> DataFrame:
+        """The ``fate`` and ``new_sequence`` of every series that jobs had stored by then."""
+        fates = self.store.fates_at(self.after.revision)
+        return no_rows(self.store.spark, _FATE) if fates is None else fates.select(*_FATE)
 
     @property
     def summary(self) -> DataFrame:
@@ -37,7 +67,7 @@ class Refresh:
         kinds = {kind: f"count_if(change = '{kind}')" for kind in ("inserted", "updated")}
         counts = stack(*changed).groupBy(*_EXPORT).agg(*named(**kinds))
         return (
-            control_totals(self.ledger)
+            control_totals(self.after)
             .join(counts, _EXPORT, "left")
             .fillna(0, list(kinds))
             .selectExpr(
@@ -53,24 +83,63 @@ class Refresh:
 def refresh_loaded(newer: Ledger, folder: str, run_id: str) -> Refresh:
     """Make every table that was loaded into ``folder`` equal to that of the ``newer`` export.
 
-    Each table changes in one step. Submit a stopped refresh again under the same ``run_id``.
+    All tables change at once, when the run finishes. Until then readers see the old ones and no
+    job can start in the folder; submit a stopped refresh again, or abandon it. The entries and
+    flags that jobs stored there are carried over, and so are those of a store in another folder
+    when that is next used.
     """
     check_run_id(run_id)
-    spark, stored = newer.spark, open_loaded(newer.spark, folder)
-    frames = {name: newer.table(name) for name in TABLES if stored.has(name)}
-    if not frames:
+    spark, run, log = newer.spark, f"refresh.{run_id}", RunLog(newer.spark, folder.rstrip("/"))
+    names = list(filter(LoadedLedger(spark, folder).has, TABLES))
+    if not names:
         raise ValueError(f"No ledger was loaded into {folder}.")
-    sizes = [source_bytes(frame) for frame in frames.values()]
-    complaint = f"Refresh {run_id} was started on another export; use a new run id."
-    claim(spark, f"{folder}/refreshes/{run_id}", sizes, complaint)
-
-    def merge(name: str) -> DataFrame:
-        wanted = without_repeats(name, frames[name])
-        return LoadedTable(spark, folder, name).changes.append_once(
-            run_id, lambda: differences(stored.table(name), wanted, key_of(name))
+    log.start(run, None, content_fingerprints({name: newer.table(name) for name in names}))
+    if not log.ending(run):
+        loaded = LoadedLedger(spark, folder)
+        for_each_table(spark, lambda name: _merge(loaded, name, newer.table(name), run), names)
+        loaded.enlist(run)
+        log.finish(run)
+
+    current = LoadedLedger(spark, folder)
+    store, revision = LedgerStore(current, folder), current.refreshes.index(run)
+    store.carry_over()
+    after = current.at(revision + 1)
+    changes = {name: after.changes_since(revision, name) for name in names}
+    refresh = Refresh(changes, current.at(revision), after, store)
+    counts = refresh.entries.selectExpr("count_if(fate = 'MOVED')", "count_if(is_contested)")
+    moved, contested = counts.first()
+    if moved:
+        _log.info("%d stored entries moved to sequences that the export does not use.", moved)
+    if contested:
+        _log.warning("%d stored entries share their number with another series.", contested)
+    return refresh
+
+
+def apply_correction(corrected: Ledger, folder: str, run_id: str) -> DataFrame:
+    """Merge a corrected export, and store and return what that does to the cash-basis amounts.
+
+    There is a row for each component of each year that is on a cash basis before or after.
+    """
+    refresh = refresh_loaded(corrected, folder, run_id)
+
+    def amounts(loaded: Ledger, name: str) -> DataFrame:
+        settings = refresh.store.with_changes("settings", loaded.settings)
+        years = cash_years(loaded.replace(settings=settings))
+        return stack(
+            years.selectExpr(*YEAR, f"explode(array{COMPONENTS}) AS component"),
+            open_balances(loaded.items, years),
+            prior_year_settled(loaded.applications, loaded.items, years),
+        ).withColumnRenamed("amount", name)
+
+    def compare() -> DataFrame:
+        return (
+            stack(amounts(refresh.before, "before"), amounts(refresh.after, "after"))
+            .groupBy(*COMPONENT)
+            .agg(*named(amount_before=total("before"), amount_after=total("after")))
+            .selectExpr("*", f"{money('amount_after - amount_before')} AS difference")
         )
 
-    return Refresh(for_each_table(spark, merge, list(frames)), open_loaded(spark, folder))
+    return refresh.store.table("reports/corrections").append_once(run_id, compare)
 
 
 def differences(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
@@ -87,3 +156,14 @@ def differences(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
             " ELSE 'updated' END AS change",
         )
     )
+
+
+def _merge(loaded: LoadedLedger, name: str, exported: DataFrame, run: str) -> None:
+    """Record how a table changed. Add its new rows, or write it anew if old ones changed too."""
+    table, rows = loaded.stored(name), without_repeats(name, exported)
+    changes = table.changes.append_once(
+        run, lambda: differences(loaded.table(name), rows, key_of(name))
+    )
+    kinds = {row.change for row in changes.select("change").distinct().collect()}
+    if kinds:
+        table.write(run, rows, changes.select(*rows.columns) if kinds == {"inserted"} else None)

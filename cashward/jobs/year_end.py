@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame
 from cashward.functions.documents import IS_INCOME_ACCOUNT
 from cashward.functions.expressions import named
 from cashward.functions.money import total
-from cashward.jobs.closing import YearRun, close_years, with_posted_totals
+from cashward.jobs.closing import YearRun, close_years, reclose_years, with_posted_totals
 from cashward.jobs.loading import load_ledger, tables_to_load
 from cashward.jobs.posting import post_staged_series
+from cashward.jobs.refresh import Refresh, refresh_loaded
 from cashward.ledger import BOOK, SERIES, YEAR, Ledger
 from cashward.operators.accounts import with_accounts
 from cashward.operators.fiscal import within
 from cashward.plans.frames import stack
 from cashward.reports.statements import accrual_to_cash_income, cash_basis_trial_balance
+from cashward.sources.loaded import open_loaded
 from cashward.sources.store import LedgerStore
 
 
@@ -55,6 +57,50 @@ class ReportedClose:
         return rows.groupBy(*YEAR).agg(*figures)
 
 
+@dataclass(frozen=True)
+class CarriedClose:
+    """A close, the merge of a newer export, and the reopening and second close on top of that."""
+
+    first: YearRun
+    refresh: Refresh
+    reopening: YearRun
+    final: YearRun
+
+    @property
+    def moved_entries(self) -> DataFrame:
+        """The entries whose ``sequence`` the newer export took, with their ``new_sequence``."""
+        return self.refresh.entries.where("fate = 'MOVED'").drop("fate")
+
+    @property
+    def summary(self) -> DataFrame:
+        """Per target, the status, number and credit total of each of the three runs."""
+
+        def outcomes(run: YearRun, *names: str) -> DataFrame:
+            figures = run.outcomes.select(*YEAR, "status", "doc_number", "credit_total")
+            return figures.toDF(*YEAR, *names)
+
+        first = outcomes(self.first, "first_status", "first_number", "first_credit")
+        reopening = outcomes(self.reopening, "reopen_status", "reversed_number", "reversed_credit")
+        final = outcomes(self.final, "final_status", "final_number", "final_credit")
+        flags = self.final.decisions.select(*YEAR, "closed_after")
+        return first.join(reopening, YEAR).join(final, YEAR).join(flags, YEAR)
+
+
+def carry_forward(
+    older: Ledger, newer: Ledger, targets: DataFrame, output: str, run_id: str, notes: bool = False
+) -> CarriedClose:
+    """Close the targets on an ``older`` export, and once more after merging a ``newer`` one.
+
+    Each stage opens the ledger in ``output`` afresh, so it can as well be a job of its own.
+    """
+    spark = older.spark
+    load_ledger(older, output, tables_to_load(older))
+    first = close_years(open_loaded(spark, output), targets, output, run_id, notes)
+    refresh = refresh_loaded(newer, output, run_id)
+    halves = reclose_years(open_loaded(spark, output), first.decisions, output, run_id, notes)
+    return CarriedClose(first, refresh, *halves)
+
+
 def close_and_report(
     export: Ledger, targets: DataFrame | None, output: str, run_id: str
 ) -> ReportedClose:

@@ -4,19 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from datetime import date
-from functools import cache
+from functools import cache, partial
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashward.sources.schemas import MissingTableError
 
+if TYPE_CHECKING:
+    from cashward.sources.loaded import LoadedLedger
+
 # Ids repeat across books, so every key starts with the book.
 BOOK = ["book_id"]
 YEAR = ["book_id", "year_id"]
 SERIES = ["book_id", "sequence"]
 SIDE = ["book_id", "side"]
 ITEM = ["book_id", "side", "item_id"]
+SETTING = ["book_id", "name"]
 
 # The day that stands for "today" unless the caller names another. It is a fixed date rather
 # than the clock so that a rerun over the same export gives the same answer.
@@ -32,7 +37,7 @@ class Ledger:
 
     ``open_table`` maps a table name to a DataFrame with the columns that
     ``cashward.sources.schemas`` declares for it. ``stores`` names the output folders whose
-    changes the tables include.
+    changes the tables include, and ``origin`` is the loaded ledger that they stem from, if any.
     """
 
     accounts = _table("accounts", "The chart of accounts, shared by all books.")
@@ -46,15 +51,11 @@ class Ledger:
     staged_lines = _table("staged_lines", "Lines waiting to be posted. A row may be repeated.")
     requests = _table("requests", "Calls to close or reopen a year. A row may be repeated.")
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        open_table: Callable[[str], DataFrame],
-        stores: frozenset[str] = frozenset(),
-    ):
+    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
         self.spark = spark
         self.table = cache(open_table)
-        self.stores = stores
+        self.stores: frozenset[str] = frozenset()
+        self.origin: LoadedLedger | None = None
 
     def has(self, name: str) -> bool:
         """Whether the table is there. One that is there but faulty still raises."""
@@ -64,20 +65,45 @@ class Ledger:
             return False
         return True
 
+    def derived(self, open_table: Callable[[Ledger, str], DataFrame]) -> Ledger:
+        """A ledger whose tables ``open_table`` makes from this one's, given their name."""
+        return DerivedLedger(self, open_table)
+
     def replace(self, **tables: DataFrame) -> Ledger:
         """The same ledger with some of its tables swapped for others."""
 
-        def swapped(name: str) -> DataFrame:
-            return tables[name] if name in tables else self.table(name)
+        def swapped(ledger: Ledger, name: str) -> DataFrame:
+            return tables[name] if name in tables else ledger.table(name)
 
-        return Ledger(self.spark, swapped, self.stores)
+        return self.derived(swapped)
 
     def for_books(self, book_ids: Iterable[int]) -> Ledger:
         """Narrow the ledger to some books, with a filter that reaches the file scans."""
         wanted = F.col("book_id").isin(list(book_ids))
 
-        def narrowed(name: str) -> DataFrame:
-            table = self.table(name)
+        def narrowed(ledger: Ledger, name: str) -> DataFrame:
+            table = ledger.table(name)
             return table.where(wanted) if "book_id" in table.columns else table
 
-        return Ledger(self.spark, narrowed, self.stores)
+        return self.derived(narrowed)
+
+    def near(self, books: DataFrame) -> Ledger:
+        """All rows of any number of ``books``, and of the others only those stored among them."""
+        return self
+
+
+class DerivedLedger(Ledger):
+    """The result of ``Ledger.derived``."""
+
+    def __init__(self, parent: Ledger, open_table: Callable[[Ledger, str], DataFrame]):
+        super().__init__(parent.spark, partial(open_table, parent))
+        self.stores, self.origin = parent.stores, parent.origin
+        self._parent, self._open_table = parent, open_table
+
+    def near(self, books: DataFrame) -> Ledger:
+        pruned = self._parent.near(books)
+        if pruned is self._parent:
+            return self
+        ledger = pruned.derived(self._open_table)
+        ledger.stores, ledger.origin = self.stores, self.origin
+        return ledger

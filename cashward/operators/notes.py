@@ -8,12 +8,11 @@ from cashward.functions.entry_numbers import HAS_EXACT_PREFIX
 from cashward.functions.expressions import named
 from cashward.functions.money import formatted
 from cashward.operators.components import COMPONENT, IS_CURRENT_MEMO, open_items, settlements
-from cashward.plans.scratch import reusable
 from cashward.plans.sizing import INLINE_NOTE_BYTES, setting
 from cashward.plans.skew import lookup_join
 
 # The wording of the text, which readers of posted entries rely on.
-_HEADING = r"\n\nDocument Details:\n---------------------------------------------\n"
+HEADING = "\n\nDocument Details:\n---------------------------------------------\n"
 _TITLE = "Document Details:"
 _APPLIED_TO = " applied to "
 _SEE_PAGES = r"%d lines of %d bytes in all are too long to stand here; read the note pages.\n"
@@ -83,26 +82,42 @@ def note_pages(lines: DataFrame) -> DataFrame:
     )
 
 
-def oversized_notes(pages: DataFrame) -> DataFrame:
-    """The components whose text is too long for one value, with its ``note_bytes``.
+def note_sizes(pages: DataFrame) -> DataFrame:
+    """Per component, the ``note_bytes`` of its text with the heading, and ``is_oversized``.
 
-    Pages are measured where they lie, so no text moves.
+    Pages are measured where they lie, so no text moves. A null text has no bytes.
     """
-    sizes = pages.groupBy(*COMPONENT).agg(*named(note_bytes="sum(octet_length(text))"))
-    return sizes.where(f"note_bytes > {setting(pages.sparkSession, INLINE_NOTE_BYTES)}")
+    limit = setting(pages.sparkSession, INLINE_NOTE_BYTES)
+    measures = named(
+        note_bytes=f"coalesce({len(HEADING)} + sum(octet_length(text)), 0)",
+        line_count="sum(line_count)",
+        page_count="count_if(line_count > 0)",
+    )
+    sizes = pages.groupBy(*COMPONENT).agg(*measures)
+    return sizes.selectExpr("*", f"note_bytes > {limit} AS is_oversized")
+
+
+def oversized_notes(pages: DataFrame) -> DataFrame:
+    """The ``note_sizes`` of the components whose text is too long for one value."""
+    return note_sizes(pages).where("is_oversized").drop("is_oversized")
 
 
-def whole_notes(pages: DataFrame) -> DataFrame:
+def whole_notes(pages: DataFrame, oversized: DataFrame | None = None) -> DataFrame:
     """Each component's complete text as one value, ``details``; null if every line is null.
 
-    ``pages`` is read twice, so it should be stored. The pages of an oversized note are never
-    brought together: its ``details`` say how long it is and refer the reader to them.
+    The pages of the stored ``oversized`` notes are never brought together. Their ``details`` say
+    how long they are and refer the reader to the pages.
     """
-    measured = lookup_join(pages, reusable(oversized_notes(pages)), COMPONENT, "page", "left")
-    joined = "listagg(if(note_bytes IS NULL, text, NULL)) WITHIN GROUP (ORDER BY page)"
-    referral = f"format_string('{_SEE_PAGES}', sum(line_count), max(note_bytes))"
-    details = f"concat('{_HEADING}', if(max(note_bytes) IS NULL, {joined}, {referral}))"
-    return measured.groupBy(*COMPONENT).agg(*named(details=details, line_count="sum(line_count)"))
+    text = "listagg(text) WITHIN GROUP (ORDER BY page)"
+    if oversized is not None:
+        sizes = oversized.select(*COMPONENT, "note_bytes")
+        pages = lookup_join(pages, sizes, COMPONENT, "page", "left").selectExpr(
+            "* EXCEPT (text)", "if(note_bytes IS NULL, text, NULL) AS text"
+        )
+        referral = f"format_string('{_SEE_PAGES}', sum(line_count), max(note_bytes))"
+        text = f"if(max(note_bytes) IS NULL, {text}, {referral})"
+    details = f"concat('{HEADING}', {text})"
+    return pages.groupBy(*COMPONENT).agg(*named(details=details, line_count="sum(line_count)"))
 
 
 def posted_note_details(gl_lines: DataFrame) -> DataFrame:

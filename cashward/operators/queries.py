@@ -9,6 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cashward.jobs.long_notes import assemble_notes
 from cashward.ledger import DEFAULT_AS_OF, YEAR
 from cashward.operators import (
     components,
@@ -21,7 +22,6 @@ from cashward.operators import (
     receipts,
 )
 from cashward.operators.fiscal import cash_years
-from cashward.plans.scratch import reusable
 from cashward.sources.loaded import open_ledger
 
 
@@ -113,18 +113,28 @@ def adjustment_audit_trail(
     return components.audit_trail_rows(ledger.items, ledger.applications, cash_years(ledger))
 
 
-def open_item_notes(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def open_item_notes(
+    spark: SparkSession, data_dir: str, store: str | None = None, output: str | None = None
+) -> DataFrame:
     """The audit text for each year's unpaid receivables and payables."""
     ledger = open_ledger(spark, data_dir, store)
-    lines = notes.open_item_lines(ledger.items, cash_years(ledger))
-    return notes.whole_notes(reusable(notes.note_pages(lines)))
+    return assemble_notes(notes.open_item_lines(ledger.items, cash_years(ledger)), output)
 
 
-def settlement_notes(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def settlement_notes(
+    spark: SparkSession, data_dir: str, store: str | None = None, output: str | None = None
+) -> DataFrame:
     """The audit text for each year's settlements of earlier documents."""
     ledger = open_ledger(spark, data_dir, store)
     lines = notes.settlement_lines(ledger.applications, ledger.items, cash_years(ledger))
-    return notes.whole_notes(reusable(notes.note_pages(lines)))
+    return assemble_notes(lines, output)
+
+
+def audit_note_sizes(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """How long each audit text would be, and whether it is too long for a ledger line."""
+    ledger = open_ledger(spark, data_dir, store)
+    lines = notes.detail_lines(ledger.items, ledger.applications, cash_years(ledger))
+    return notes.note_sizes(notes.note_pages(lines))
 
 
 def audit_note_pages(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

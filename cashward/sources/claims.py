@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from cashward.plans.sizing import source_bytes
 from cashward.sources import files
 
 
@@ -14,36 +14,50 @@ class ReuseError(ValueError):
     """A folder or run id was used before for other input, whose result it would give back."""
 
 
+class ChangedInputError(ReuseError):
+    """What was offered as a retry differs from the first time, in the ``tables`` that are named."""
+
+    def __init__(self, subject: str, tables: list[str], remedy: str):
+        self.tables = sorted(tables)
+        names = ", ".join(self.tables)
+        super().__init__(f"{subject} was started on another export of {names}; {remedy}.")
+
+
 def claim(
     spark: SparkSession, folder: str, use: object, complaint: str, record: bool = True
 ) -> None:
     """Raise if ``folder`` remembers another use than this one, and otherwise ``record`` it."""
-    mark = hashlib.sha256(repr(use).encode()).hexdigest()[:16]
-    earlier = files.names_in(spark, folder)
-    if earlier - {mark}:
+    if _remembers_another(spark, folder, use):
         raise ReuseError(complaint)
-    if record and not earlier:
-        files.touch(spark, f"{folder}/{mark}")
-
-
-def claim_table(folder: str, name: str, table: DataFrame, record: bool = True) -> None:
-    """Tie ``folder`` to one export of a table.
+    if record:
+        files.touch(spark, f"{folder}/{mark_of(use)}")
 
-    An export is known by the exact size of its files, which costs no job and survives a move.
-    """
-    _claim_export(table.sparkSession, folder, name, source_bytes(table), record)
 
-
-def claim_text_files(spark: SparkSession, folder: str, name: str, paths: list[str]) -> None:
-    """Tie ``folder`` to one state of a table's text files, which are listed but not read.
-
-    Correcting a digit leaves a text file's size as it was, so the time of its last edit counts too.
-    """
-    listing = spark.read.format("binaryFile").load(paths)
-    state = listing.selectExpr("sum(length)", "max(unix_millis(modificationTime))").first()
-    _claim_export(spark, folder, name, tuple(state), record=True)
-
-
-def _claim_export(spark: SparkSession, folder: str, name: str, state: object, record: bool) -> None:
-    complaint = f"{folder} was started on another export of {name}; use a new folder."
-    claim(spark, f"{folder}/sources/{name}", state, complaint, record)
+def claim_tables(
+    spark: SparkSession,
+    folder: str,
+    fingerprints: Mapping[str, str],
+    subject: str | None = None,
+    remedy: str = "use a new folder",
+    record: bool = True,
+) -> None:
+    """Tie ``folder`` to one state of some tables. A refusal names all that differ."""
+    changed = [
+        name
+        for name, fingerprint in fingerprints.items()
+        if _remembers_another(spark, f"{folder}/sources/{name}", fingerprint)
+    ]
+    if changed:
+        raise ChangedInputError(subject or folder, changed, remedy)
+    if record:
+        for name, fingerprint in fingerprints.items():
+            files.touch(spark, f"{folder}/sources/{name}/{mark_of(fingerprint)}")
+
+
+def mark_of(use: object) -> str:
+    """A short name for any value that has a stable ``repr``."""
+    return hashlib.sha256(repr(use).encode()).hexdigest()[:16]
+
+
+def _remembers_another(spark: SparkSession, folder: str, use: object) -> bool:
+    return bool(files.names_in(spark, folder) - {mark_of(use)})

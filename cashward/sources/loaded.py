@@ -1,50 +1,152 @@
-"""The typed tables of a loaded ledger, and opening any folder of books for reading."""
+"""The typed tables of a loaded ledger, and opening any folder of books for reading.
+
+A loaded ledger keeps its *identity* for life, and each finished refresh gives it a new *revision*::
+
+    identity/     a name that no other ledger has
+    tables/       per table, its rows as loaded, and what refreshes added or wrote in their place
+    changes/      per table and refresh, the rows that were inserted, updated or deleted
+    revisions/    the order of the refreshes
+"""
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
+from functools import cache, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from cashward.functions.documents import SIDES
-from cashward.ledger import Ledger
-from cashward.sources import files
+from cashward.ledger import ITEM, Ledger
+from cashward.plans.scratch import materialize
+from cashward.sources import files, placement
 from cashward.sources.exports import open_export
-from cashward.sources.run_table import RunTable, latest
-from cashward.sources.schemas import MissingTableError, key_of
+from cashward.sources.placement import BOOK_BUCKET
+from cashward.sources.run_table import STEP_MARK, Part, RunTable
+from cashward.sources.runs import FINISHED, RunLog
+from cashward.sources.schemas import MissingTableError
 from cashward.sources.store import LedgerStore
 
+FIRST_LOAD = "load"
+
+# The step of a part that holds further rows. Any other part holds the whole table, and its step
+# is its number of buckets, if it has any.
+_ADDED = "added"
+
 
 class LoadedTable:
-    """A table as first loaded, and the rows that later exports inserted, updated or deleted."""
+    """A table's latest complete copy and the rows added since. Reading it never takes a join."""
 
     def __init__(self, spark: SparkSession, folder: str, name: str):
-        self.first = RunTable(spark, f"{folder}/tables/{name}")
         self.changes = RunTable(spark, f"{folder}/changes/{name}")
-        self._name = name
-
-    def read(self) -> DataFrame:
-        """The current rows. A table that has only ever gained rows is read without a join."""
-        rows, changes, key = self.first.read(), self.changes.read(), key_of(self._name)
-        if rows is None:
-            raise MissingTableError(f"Table {self._name} was not loaded into {self.first.path}.")
-        if changes is not None:
-            replaced = changes.where("change != 'inserted'")
-            if not replaced.isEmpty():
-                rows = rows.join(replaced, key, "left_anti").select(*rows.columns)
-                changes = latest(changes, key).where("change != 'deleted'")
-            rows = rows.unionByName(changes.drop("change"))
-        return rows.drop("version")
+        self._copies = RunTable(spark, f"{folder}/tables/{name}")
+        self._spark, self._name = spark, name
+
+    def has_part_of(self, run: str) -> bool:
+        """Whether a run has stored its rows in this table."""
+        return any(part.run == run for part in self._copies.parts())
+
+    def write(self, run: str, rows: DataFrame, added: DataFrame | None = None) -> None:
+        """Store a run's ``rows`` once. If they differ only by some ``added`` ones, just those.
+
+        Bucketed items are always written whole, since a bucket has to stay one sorted file.
+        """
+        if self.has_part_of(run):
+            return
+        if self._name == "items" and (buckets := placement.item_bucket_count(rows)):
+            step, placed = buckets, rows.repartition(buckets, *ITEM)
+            save = partial(placement.save_bucketed, self._spark, buckets)
+        else:
+            step = "" if added is None else _ADDED
+            placed = placement.in_book_order(self._name, rows if added is None else added)
+            folders = BOOK_BUCKET if BOOK_BUCKET in placed.columns else None
+            save = partial(DataFrameWriter.parquet, partitionBy=folders)
+        part = f"{run}{STEP_MARK}{step}" if step else run
+        self._copies.append_once(part, lambda: placed, save=save)
+
+    def read(
+        self, runs: Collection[str], buckets: Callable[[], DataFrame] | None = None
+    ) -> DataFrame:
+        """The rows after these ``runs``. Folders of other book ``buckets`` may be left out."""
+        rows = None
+        for part in (part for part in self._copies.parts() if part.run in runs):
+            scan = self._scan(part, buckets)
+            rows = scan if rows is None else scan.unionByName(rows)
+            if part.step != _ADDED:
+                return rows
+        raise MissingTableError(f"Table {self._name} was not loaded into {self._copies.path}.")
+
+    def _scan(self, part: Part, buckets: Callable[[], DataFrame] | None) -> DataFrame:
+        if part.step.isdigit():
+            return placement.read_bucketed(self._spark, int(part.step), part.path).drop("version")
+        rows = self._spark.read.parquet(part.path)
+        if buckets and BOOK_BUCKET in rows.columns:
+            rows = placement.within_buckets(rows, buckets())
+        return rows.drop("version", BOOK_BUCKET)
+
+
+class LoadedLedger(Ledger):
+    """The tables in ``folder`` after some ``refreshes``, by default all that have finished.
+
+    It stays as it was opened: a refresh that is under way, or that comes later, does not show.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        refreshes: Sequence[str] | None = None,
+        buckets: Callable[[], DataFrame] | None = None,
+    ):
+        self.folder = folder.rstrip("/")
+        self.refreshes = _finished_refreshes(spark, self.folder) if refreshes is None else refreshes
+        runs = {FIRST_LOAD, *self.refreshes}
+        super().__init__(spark, lambda name: self.stored(name).read(runs, buckets))
+        self.origin = self
+
+    @property
+    def revision(self) -> int:
+        """How many refreshes the tables include."""
+        return len(self.refreshes)
+
+    def identify(self) -> str:
+        """The name by which stores know this ledger wherever it is moved, given on first use."""
+        return files.lasting_name(self.spark, f"{self.folder}/identity")
+
+    def enlist(self, run: str) -> None:
+        """Make a refresh the next revision, as of the moment at which its run finishes."""
+        files.touch(self.spark, f"{self.folder}/revisions/{self.revision + 1:06d}-{run}")
+
+    def stored(self, name: str) -> LoadedTable:
+        """The files of one table."""
+        return LoadedTable(self.spark, self.folder, name)
+
+    def has(self, name: str) -> bool:
+        return self.stored(name).has_part_of(FIRST_LOAD)
+
+    def at(self, revision: int) -> LoadedLedger:
+        """The ledger as it was at an earlier revision."""
+        return LoadedLedger(self.spark, self.folder, self.refreshes[:revision])
+
+    def changes_since(self, revision: int, name: str) -> DataFrame | None:
+        """The rows of a table, with their ``change``, that the later refreshes brought."""
+        changes, later = self.stored(name).changes, self.refreshes[revision:]
+        return changes.read([part for part in changes.parts() if part.run in later])
+
+    def near(self, books: DataFrame) -> Ledger:
+        buckets = cache(lambda: materialize(placement.book_buckets(books)))
+        pruned = LoadedLedger(self.spark, self.folder, self.refreshes, buckets)
+        pruned.origin = self.origin
+        return pruned
 
 
 def open_loaded(spark: SparkSession, folder: str, sides: Collection[str] = SIDES) -> Ledger:
     """Open a folder that ``load_ledger`` wrote."""
 
-    def read(name: str) -> DataFrame:
-        rows = LoadedTable(spark, folder, name).read()
+    def of_sides(ledger: Ledger, name: str) -> DataFrame:
+        rows = ledger.table(name)
         return rows.where(rows.side.isin(*sides)) if "side" in rows.columns else rows
 
-    return Ledger(spark, read)
+    return LoadedLedger(spark, folder).derived(of_sides)
 
 
 def open_ledger(
@@ -57,6 +159,12 @@ def open_ledger(
         ledger = open_export(spark, folder, sides=sides)
     if store is None:
         return ledger
-    if not files.exists(spark, f"{store}/runs"):
+    if not files.exists(spark, f"{store}/runs") and not files.exists(spark, f"{store}/tables"):
         raise ValueError(f"No job has stored anything in {store}.")
     return LedgerStore(ledger, store).ledger()
+
+
+def _finished_refreshes(spark: SparkSession, folder: str) -> list[str]:
+    log, markers = RunLog(spark, folder), sorted(files.names_in(spark, f"{folder}/revisions"))
+    runs = (marker.partition("-")[2] for marker in markers)
+    return [run for run in runs if log.ending(run) == FINISHED]

@@ -12,20 +12,34 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from cashward.sources import files
 
 _RUN_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
 
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# Writer options that ask for the marker even where a cluster has turned it off.
+MARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+# Writer options for values of any length. Parquet otherwise gathers a hundred rows before it looks
+# at their size, and neither a page nor a reader's batch of rows can exceed 2 GB.
+LONG_VALUES = {
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+    "parquet.block.size": str(32 << 20),
+}
+
+Save = Callable[[DataFrameWriter, str], None]
 
 # Joins a run's name to that of one of its steps, and so cannot be part of a run id.
 STEP_MARK = "~"
 
-# In place of a run's name, this and a version mark a copy of all parts from that version on.
-_FOLD = f"{STEP_MARK}from."
+# In place of a run's name, this marks a copy of the whole table.
+_SNAPSHOT = f"{STEP_MARK}snapshot"
+
+# A stream's table is read from at most this many folders.
+SNAPSHOT_EVERY = 32
 
 
 class Part(NamedTuple):
@@ -35,6 +49,16 @@ class Part(NamedTuple):
     run_id: str
     path: str
 
+    @property
+    def run(self) -> str:
+        """The name of the run, without that of its step."""
+        return self.run_id.partition(STEP_MARK)[0]
+
+    @property
+    def step(self) -> str:
+        """The step of the run that wrote this part; empty if it has only one."""
+        return self.run_id.partition(STEP_MARK)[2]
+
 
 def check_run_id(run_id: str) -> None:
     """Refuse an id that cannot be part of a folder name."""
@@ -65,7 +89,7 @@ class RunTable:
         self.spark = spark
         self.path = path
         self._is_void = is_void
-        self._options = {_MARK_SUCCESS: "true", **(options or {})}
+        self._options = {**MARKED, **(options or {})}
         self._schema: StructType | None = None
         self._listed: dict[int, list[Part]] = {}
         self._last_version = 0
@@ -82,7 +106,7 @@ class RunTable:
 
     def read(self, parts: Sequence[Part] | None = None) -> DataFrame | None:
         """The rows of some parts, by default all that are complete now; None if there is none."""
-        parts = self._covering(1, self.last_version()) if parts is None else parts
+        parts = self._since_snapshot(self.last_version()) if parts is None else parts
         if not parts:
             return None
         rows = self.spark.read.load([part.path for part in parts], "parquet", self._schema)
@@ -94,7 +118,7 @@ class RunTable:
         run_id: str,
         build: Callable[[], DataFrame],
         since: int = 1,
-        partition_by: Sequence[str] = (),
+        save: Save = DataFrameWriter.parquet,
     ) -> DataFrame:
         """Add the rows that ``build`` gives, unless the run has a part already, and read them."""
         check_run_id(run_id.replace(STEP_MARK, "."))
@@ -102,41 +126,29 @@ class RunTable:
         if part is None:
             version = self._last_version + 1
             rows = build().selectExpr("*", f"{version}L AS version")
-            part = self._write(rows, version, run_id, partition_by)
+            part = self._write(rows, version, run_id, save)
         return self.read([part]).drop("version")
 
     def append_batch(self, batch_id: int, build: Callable[[], DataFrame]) -> DataFrame:
         """``append_once`` for a stream, which can only repeat the batch that it stored last."""
         return self.append_once(f"batch.{batch_id}", build, since=self.last_version())
 
-    def fold(
-        self, version: int, every: int = 16, tidy: Callable[[DataFrame], DataFrame] | None = None
-    ) -> None:
-        """At ``every``-th ``version``, copy the parts up to it into one for readers to use.
-
-        Folding ``every`` parts, then every so many folds and so on, leaves a stream's table with a
-        logarithmic number of folders to read, and rewrites each row as few times.
-        """
-        span = 1
-        while version and version % (span * every) == 0:
-            span *= every
-        parts = self._covering(version - span + 1, version)
-        if len(parts) > 1:
+    def snapshot(self, version: int, tidy: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Now and then, copy a stream's table up to ``version`` into one folder for its readers."""
+        if version % SNAPSHOT_EVERY == 0 and len(parts := self._since_snapshot(version)) > 1:
             rows = self.read(parts)
-            self._write(tidy(rows) if tidy else rows, version, f"{_FOLD}{version - span + 1}")
+            self._write(tidy(rows) if tidy else rows, version, _SNAPSHOT)
 
-    def _covering(self, first: int, last: int) -> list[Part]:
-        """The fewest folders that hold these versions."""
+    def _since_snapshot(self, last: int) -> list[Part]:
         parts = []
-        while last >= first:
-            fold = next((part for part in self._at(last) if part.run_id.startswith(_FOLD)), None)
-            parts += [fold] if fold else self._runs_at(last)
-            last = (int(fold.run_id.removeprefix(_FOLD)) if fold else last) - 1
+        for version in range(last, 0, -1):
+            if copies := [part for part in self._at(version) if part.run_id == _SNAPSHOT]:
+                return parts + copies
+            parts += self._runs_at(version)
         return parts
 
     def _runs_at(self, version: int) -> list[Part]:
-        named = ((part, part.run_id.partition(STEP_MARK)[0]) for part in self._at(version))
-        return [part for part, run in named if run and not self._is_void(run)]
+        return [part for part in self._at(version) if part.run and not self._is_void(part.run)]
 
     def _at(self, version: int) -> list[Part]:
         """A version's complete folders. Should two attempts of a run complete, one counts."""
@@ -150,11 +162,10 @@ class RunTable:
         return self._listed[version]
 
     def _write(
-        self, rows: DataFrame, version: int, name: str, partition_by: Sequence[str] = ()
+        self, rows: DataFrame, version: int, name: str, save: Save = DataFrameWriter.parquet
     ) -> Part:
         part = Part(version, name, f"{self.path}/{version:010d}/{uuid.uuid4().hex[:12]}-{name}")
-        writer = rows.write.options(**self._options)
-        writer.parquet(part.path, partitionBy=list(partition_by) or None)
+        save(rows.write.options(**self._options), part.path)
         self._listed.setdefault(version, []).append(part)
         self._schema = rows.schema
         return part

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
 from cashward.sources import files
-from cashward.sources.claims import ReuseError, claim
+from cashward.sources.claims import ReuseError, claim, claim_tables
 
 FINISHED, ABANDONED = "finished", "abandoned"
 
@@ -32,20 +33,27 @@ class RunLog:
                 self._endings[name] = state
         return self._endings.get(name)
 
+    def finished(self, job: str) -> set[str]:
+        """The names of all finished runs of a job."""
+        markers = files.matching(self._spark, self._marker(FINISHED, f"{job}.*"))
+        return {marker.rpartition("/")[2] for marker in markers}
+
     def unfinished(self) -> set[str]:
         """The runs that hold the latest turn and have not ended; one, except during a race."""
         self._turn = files.last_number(self._attempts, self._turn)
         return self._holders(self._turn)
 
-    def start(self, name: str, request: object) -> None:
-        """Begin a run, or go on with one that was begun for the same ``request``."""
+    def start(self, name: str, request: object, tables: Mapping[str, str] | None = None) -> None:
+        """Begin a run, or resume one with the same ``request`` and fingerprints of ``tables``."""
         if self.ending(name) == ABANDONED:
             raise ReuseError(f"Run {name} was abandoned; use a new run id.")
         is_over = self.ending(name) == FINISHED
         holders = set() if is_over else self.unfinished()
         _require_none(holders - {name})
-        complaint = f"Run {name} was started with other options or input; use a new run id."
+        complaint = f"Run {name} was started with other options; use a new run id."
         claim(self._spark, self._marker("requests", name), request, complaint)
+        inputs = self._marker("inputs", name)
+        claim_tables(self._spark, inputs, tables or {}, f"Run {name}", "use a new run id")
         if not is_over and not holders:
             self._take_turn(name)
 

@@ -83,6 +83,10 @@ class Layout:
             columns.insert(1, f"'{self.side}' AS side")
         return export.selectExpr(*columns, *kept)
 
+    def to_export(self, rows: DataFrame) -> DataFrame:
+        """Give ledger rows the column names of this export, and drop all other columns."""
+        return rows.selectExpr(*(f"{name} AS {exported}" for exported, name, _ in self.columns))
+
 
 _BOOK = ("book_id", "book_id", ID)
 

@@ -1,31 +1,52 @@
-"""The stored ledger: an export that never changes, plus a folder of what jobs added to it.
+"""The stored ledger: an export or a loaded ledger, plus a folder of what jobs added to it.
 
 Posting an entry therefore costs as much as the entry, however large the general ledger is::
 
-    gl_lines/     lines appended to the general ledger
-    note_pages/   the full audit text of the lines that were posted with notes
-    year_flags/   changed closed flags; the latest wins
-    settings/     changed settings; the latest wins
-    decisions/    per job, the outcome that each run decided for each of its targets
-    runs/         which runs have started, and which have finished or were abandoned
-    sources/      which export the store belongs to
+    gl_lines/         lines appended to the general ledger
+    note_pages/       the full audit text of the lines that were posted with notes
+    oversized_notes/  which of those texts are too long for a line, and whole only in their pages
+    year_flags/       changed closed flags; the latest wins
+    settings/         changed settings; the latest wins
+    sent_series/      the series that were handed back to the accounting system
+    sent_flags/       the same for closed flags
+    carried/          what was left of each of these after a refresh of the loaded ledger
+    decisions/        per job, the outcome that each run decided for each of its targets
+    runs/             which runs have started, and which have finished or were abandoned
+    sources/          which export or loaded ledger the store belongs to
+
+A store on an export belongs to those very files. One on a loaded ledger belongs to its identity
+and outlives its refreshes: see ``cashward.operators.carryover``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import cache, cached_property, partial
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cashward.ledger import YEAR, Ledger
-from cashward.plans.scratch import scratch_scope
-from cashward.sources.claims import claim_table
-from cashward.sources.run_table import STEP_MARK, RunTable, check_run_id, latest
+from cashward.ledger import SETTING, YEAR, DerivedLedger, Ledger
+from cashward.operators import carryover
+from cashward.plans.frames import stack
+from cashward.plans.scratch import materialize, scratch_scope
+from cashward.sources.claims import ReuseError, claim, claim_tables
+from cashward.sources.fingerprints import listing_fingerprint
+from cashward.sources.run_table import LONG_VALUES, STEP_MARK, RunTable, check_run_id, latest
 from cashward.sources.runs import ABANDONED, FINISHED, RunLog
 
-_SETTING = ["book_id", "name"]
+_CARRY = "carry"
+_CARRIED_TABLES = (
+    "gl_lines",
+    "note_pages",
+    "oversized_notes",
+    "year_flags",
+    "settings",
+    "sent_series",
+    "sent_flags",
+)
 
 
 class LedgerStore:
@@ -41,13 +62,29 @@ class LedgerStore:
         self.spark = base.spark
         self.runs = RunLog(self.spark, self.path)
         self._tables: dict[str, RunTable] = {}
+        self._revision = self._carried_revision()
+        self._listing = cache(lambda name: listing_fingerprint(self.base.table(name)))
 
     def table(self, name: str) -> RunTable:
-        """One of the store's append-only tables, without what abandoned runs left in it."""
-        path = f"{self.path}/{name}"
-        table = RunTable(self.spark, path, lambda run: self.runs.ending(run) == ABANDONED)
+        """All that runs ever added to one of the store's tables, but for the abandoned ones."""
+        table = RunTable(
+            self.spark,
+            f"{self.path}/{name}",
+            lambda run: self.runs.ending(run) == ABANDONED,
+            LONG_VALUES if name.endswith("gl_lines") else None,
+        )
         return self._tables.setdefault(name, table)
 
+    def standing(self, name: str) -> DataFrame | None:
+        """What a table adds to the base as that is now; None if nothing was ever stored in it.
+
+        Until a job has carried the store over to a refreshed base, readers work that out anew.
+        """
+        rows = self._held(name)
+        if rows is None or not self._is_behind:
+            return rows
+        return self._carried(name, rows, lambda: self._pending_fates).selectExpr("*", "0L version")
+
     def append(self, name: str, run: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Add a run's rows to a table once, without listing what all earlier runs have added."""
         table = self.table(name)
@@ -72,46 +109,151 @@ class LedgerStore:
 
     def with_changes(self, name: str, exported: DataFrame) -> DataFrame:
         """Apply the stored changes of a ledger table to some or all of its ``exported`` rows."""
+        if name not in _CHANGES:
+            return exported
+        self._claim_base([name], record=False)
         table, apply = _CHANGES[name]
-        changes = self.table(table).read()
+        changes = self.standing(table)
         return exported if changes is None else apply(exported, changes)
 
     @contextmanager
-    def run(self, job: str, run_id: str, **request: object) -> Iterator[str]:
+    def run(
+        self,
+        job: str,
+        run_id: str,
+        fingerprints: Mapping[str, str] | None = None,
+        **request: object,
+    ) -> Iterator[str]:
         """Start or resume a run, and yield the name under which it stores its parts.
 
         A stopped run has reserved sequences and numbers that are not in the ledger yet. No other
-        run may start until it is finished or abandoned, or both would use them. Resuming it on
-        another export or with another ``request`` raises.
+        run may start until it is finished or abandoned, or both would use them. Resuming it raises
+        if the ``request`` differs, or the ``fingerprints`` of the tables that it works from.
         """
         check_run_id(run_id)
         name = f"{job}.{run_id}"
-        for table in filter(self.base.has, _CHANGES):
-            claim_table(self.path, table, self.base.table(table))
-        self.runs.start(name, request)
+        self._claim_base(list(_CHANGES))
+        self._revision = self._carried_revision()
+        if self._is_behind and not self.runs.ending(name):
+            if name in self.runs.unfinished():
+                raise ReuseError(f"The ledger was refreshed after run {name} stopped; abandon it.")
+            self.carry_over()
+        self.runs.start(name, request, fingerprints)
         with scratch_scope():
             yield name
         self.runs.finish(name)
 
+    def listings(self, tables: Sequence[str]) -> dict[str, str]:
+        """The fingerprints of some exported tables' files. A loaded ledger needs none."""
+        present = [] if self.base.origin else filter(self.base.has, tables)
+        return {name: self._listing(name) for name in present}
+
+    def carry_over(self) -> None:
+        """Store what still stands now that the base was refreshed. Every job does so first."""
+        if not self._is_behind:
+            return
+        self._claim_base([])
+        attempts = (f"{_CARRY}.{self.base.origin.revision}.{number}" for number in count())
+        run = next(name for name in attempts if self.runs.ending(name) != ABANDONED)
+        self.runs.start(run, None)
+        fates = cache(lambda: self.decisions(_CARRY).append_once(run, self._fates))
+        with scratch_scope():
+            for name in _CARRIED_TABLES:
+                if (rows := self._held(name)) is not None:
+                    # The part is named after the last version of the table that it accounts for.
+                    part = f"{run}{STEP_MARK}{self.table(name).last_version()}"
+                    build = partial(self._carried, name, rows, fates)
+                    self.table(f"carried/{name}").append_once(part, build)
+        self.runs.finish(run)
+        self._revision = self.base.origin.revision
+
+    def fates_at(self, revision: int) -> DataFrame | None:
+        """What became of each stored series at a revision of the base; None if there was none."""
+        table, runs = self.decisions(_CARRY), self.runs.finished(f"{_CARRY}.{revision}")
+        return table.read([part for part in table.parts() if part.run in runs])
+
+    def _carried_revision(self) -> int:
+        """The revision of the loaded ledger that the store was last carried over to."""
+        runs = self.runs.finished(_CARRY) if self.base.origin else ()
+        return max((int(run.split(".")[1]) for run in runs), default=0)
+
+    @property
+    def _is_behind(self) -> bool:
+        if not self.base.origin:
+            return False
+        if self.base.origin.revision < self._revision:
+            raise ReuseError(f"{self.base.origin.folder} was refreshed since; open it again.")
+        return self.base.origin.revision > self._revision
 
-class _StoredLedger(Ledger):
+    def _claim_base(self, tables: Sequence[str], record: bool = True) -> None:
+        identity = self.base.origin and self.base.origin.identify()
+        complaint = f"{self.path} was started on another export or loaded ledger; use a new folder."
+        claim(self.spark, f"{self.path}/sources/ledger", identity, complaint, record)
+        remedy = "use a new folder, or work on a loaded ledger, which can be refreshed"
+        claim_tables(self.spark, self.path, self.listings(tables), self.path, remedy, record)
+
+    def _held(self, name: str) -> DataFrame | None:
+        """What was last carried over of a table, and all that was added to it afterwards."""
+        table, carried = self.table(name), self.table(f"carried/{name}")
+        runs = self.runs.finished(f"{_CARRY}.{self._revision}") if self._revision else ()
+        part = next((part for part in carried.parts() if part.run in runs), None) if runs else None
+        if part is None:
+            return table.read()
+        old, new = carried.read([part]), table.read(list(table.parts(int(part.step) + 1)))
+        old = old.withColumn("version", F.lit(0).cast("long"))
+        return old if new is None else stack(old, new)
+
+    def _fates(self) -> DataFrame:
+        export = self.base.origin
+        arrived = export.changes_since(self._revision, "gl_lines").where("change != 'deleted'")
+        return carryover.series_fates(self._held("gl_lines"), export, arrived)
+
+    @cached_property
+    def _pending_fates(self) -> DataFrame:
+        return materialize(self._fates())
+
+    def _carried(self, name: str, rows: DataFrame, fates: Callable[[], DataFrame]) -> DataFrame:
+        """What is left of a table's ``rows`` beside the refreshed base."""
+        export, plain = self.base.origin, rows.drop("version")
+        match name:
+            case "sent_series" | "oversized_notes" | "note_pages" if self._held("gl_lines") is None:
+                return plain
+            case "gl_lines":
+                return carryover.carried_lines(plain, fates())
+            case "sent_series":
+                followed = carryover.following_series(plain, fates(), "sequence")
+                return followed.where("fate != 'EXPORTED'").drop("fate")
+            case "oversized_notes":
+                return carryover.following_series(plain, fates(), "component").drop("fate")
+            case "note_pages":
+                return carryover.carried_pages(plain, fates(), self._held("oversized_notes"))
+            case "settings":
+                current = latest(rows, SETTING).drop("version")
+                return carryover.missing_settings(current, export.settings)
+            case "sent_flags":
+                return carryover.differing_flags(latest(rows, YEAR).drop("version"), export.years)
+            case _:
+                sent = self._held("sent_flags")
+                awaited = None if sent is None else self._carried("sent_flags", sent, fates)
+                current = latest(rows, YEAR).drop("version")
+                return carryover.carried_flags(current, export.years, awaited)
+
+
+class _StoredLedger(DerivedLedger):
     def __init__(self, store: LedgerStore):
-        super().__init__(store.spark, self._open, store.base.stores | {store.path})
+        super().__init__(store.base, lambda base, name: store.with_changes(name, base.table(name)))
+        self.stores |= {store.path}
+        # A store on top of this view cannot follow a refresh, and goes by the files instead.
+        self.origin = None
         self.store = store
 
-    def _open(self, name: str) -> DataFrame:
-        exported = self.store.base.table(name)
-        if name not in _CHANGES:
-            return exported
-        claim_table(self.store.path, name, exported, record=False)
-        return self.store.with_changes(name, exported)
-
 
 def _with_lines(gl_lines: DataFrame, posted: DataFrame) -> DataFrame:
     return gl_lines.unionByName(posted.selectExpr(*gl_lines.columns))
 
 
-def _with_flags(years: DataFrame, flags: DataFrame) -> DataFrame:
+def with_flags(years: DataFrame, flags: DataFrame) -> DataFrame:
+    """The years, each closed or open as its latest stored flag says, if it has one."""
     current = latest(flags, YEAR).selectExpr(*YEAR, "is_closed AS new_flag")
     return (
         years.join(current, YEAR, "left")
@@ -121,13 +263,13 @@ def _with_flags(years: DataFrame, flags: DataFrame) -> DataFrame:
 
 
 def _with_settings(settings: DataFrame, changes: DataFrame) -> DataFrame:
-    current = latest(changes, _SETTING).drop("version")
-    return settings.join(changes, _SETTING, "left_anti").unionByName(current)
+    current = latest(changes, SETTING).drop("version")
+    return settings.join(changes, SETTING, "left_anti").unionByName(current)
 
 
 # For each ledger table that jobs change: where its changes are kept, and how they apply.
 _CHANGES = {
     "gl_lines": ("gl_lines", _with_lines),
-    "years": ("year_flags", _with_flags),
+    "years": ("year_flags", with_flags),
     "settings": ("settings", _with_settings),
 }

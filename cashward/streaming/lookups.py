@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from cashward.plans.sizing import LOOKUP_BUCKET_BYTES, setting, source_bytes
+from cashward.sources.claims import mark_of
+from cashward.sources.fingerprints import listing_fingerprint
 from cashward.sources.run_table import RunTable
 
 # Bounds the folders of a table, and the list of them that a batch collects.
@@ -35,10 +38,11 @@ class FixedTable:
         if self._buckets == 1:
             self._rows = build()
         else:
+            state = mark_of([listing_fingerprint(source) for source in sources])
             self._rows = RunTable(spark, folder).append_once(
-                f"{size}.{self._buckets}",
+                f"{state}.{self._buckets}",
                 lambda: build().selectExpr("*", self._bucket).hint("rebalance", "bucket"),
-                partition_by=["bucket"],
+                save=partial(DataFrameWriter.parquet, partitionBy="bucket"),
             )
 
     def near(self, keys: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Stateful watches on arriving rows: blocking memos, staged series and standing entries.
 
-What they remember is a small row per key and never expires. Where that is stream state,
+What they remember is Spark's stream state: a small row per key, which never expires.
 ``build_session`` keeps it in RocksDB.
 """
 
@@ -20,11 +20,9 @@ from cashward.operators.series import (
     measure_series,
     packed_sequences,
 )
-from cashward.plans.frames import conform, no_rows, stack
-from cashward.plans.scratch import scratch_scope
-from cashward.plans.sieve import sieve
-from cashward.plans.skew import pair_join
-from cashward.sources.run_table import RunTable
+from cashward.plans.frames import conform, no_rows
+from cashward.sources import files
+from cashward.sources.claims import claim
 from cashward.streaming.job import StreamJob, for_each_stateful_batch
 from cashward.streaming.lookups import FixedTable
 from cashward.streaming.upserts import UpsertTable
@@ -38,35 +36,43 @@ _ALERT = {
     "amount": "DECIMAL(18, 2)",
 }
 
-# A batch that touches more days than this is a backlog, and reads all that has arrived.
-_MAX_LISTED_DAYS = 500
-
 # Staged series are mostly a book's newest, so this many words of sequences are kept together.
 _NEIGHBOURING_WORDS = 1024
 
 
-def guard_receipts(items: DataFrame, receipts: DataFrame, output: str) -> StreamJob:
+def guard_receipts(items: DataFrame, receipts: DataFrame, output: str, ways: int = 8) -> StreamJob:
     """Store an alert for each open memo and receipt that match, whichever of them arrives first.
 
-    Arrivals are kept in a table rather than in a stream's join state, whose tasks are fixed by key.
-    A batch reads back the days that it touches, and its join is split wherever a key is crowded.
+    See ``receipt_matches`` for ``ways``, which must stay the same for the life of the ``output``.
     """
     spark, folder = items.sparkSession, f"{output}/receipt_alerts"
-    arrivals, alerts = RunTable(spark, f"{folder}/arrivals"), RunTable(spark, f"{folder}/table")
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        new = arrivals.append_batch(batch_id, lambda: _by_day(batch))
-        with scratch_scope():
-            alerts.append_batch(batch_id, lambda: _new_alerts(new, arrivals.read(), alerts.read()))
-        for table in (arrivals, alerts):
-            table.fold(table.last_version(), tidy=_by_day)
+    claim(spark, f"{folder}/ways", ways, f"The state in {folder} is spread in other ways.")
+    alerts, path = conform(receipt_matches(items, receipts, ways), _ALERT), f"{folder}/alerts"
 
     def stored() -> DataFrame:
-        rows = alerts.read()
-        return no_rows(spark, _ALERT) if rows is None else rows.drop("version")
+        if not files.exists(spark, path):
+            return no_rows(spark, _ALERT)
+        return spark.read.schema(alerts.schema).parquet(path)
+
+    writer = alerts.dropDuplicates().writeStream.format("parquet").option("path", path)
+    return StreamJob(writer, f"{folder}/checkpoint", stored)
+
+
+def receipt_matches(items: DataFrame, receipts: DataFrame, ways: int = 8) -> DataFrame:
+    """Every open memo with every receipt that it names, as a join of two streams.
+
+    A stream cannot know which key will be crowded, so each key's pairs are cut into a grid of
+    ``ways`` by ``ways`` cells. Every row is kept in the join's state that many times.
+    """
 
-    both = stack(memos_naming_a_receipt(items).drop("doc_number"), valid_receipts(receipts))
-    return StreamJob(both.writeStream.foreachBatch(store), f"{folder}/checkpoint", stored)
+    def dealt(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
+        cell = f"pmod(xxhash64({row_id}), {ways}) AS {own}"
+        every = f"explode(sequence(0L, {ways - 1}L)) AS {other}"
+        return rows.selectExpr(*MATCH_KEY, row_id, cell, every)
+
+    memos = dealt(memos_naming_a_receipt(items), "item_id", "_row", "_column")
+    cash = dealt(valid_receipts(receipts), "receipt_id", "_column", "_row")
+    return memos.join(cash, [*MATCH_KEY, "_row", "_column"]).drop("_row", "_column")
 
 
 def validate_series(staged_lines: DataFrame, gl_lines: DataFrame, output: str) -> StreamJob:
@@ -123,27 +129,3 @@ def follow_adjustments(gl_lines: DataFrame, output: str) -> StreamJob:
     )
     writer = for_each_stateful_batch(entries, store).outputMode("update")
     return StreamJob(writer, f"{folder}/checkpoint", table.read)
-
-
-def _by_day(rows: DataFrame) -> DataFrame:
-    """Order rows so that a reader of a few days skips the other row groups."""
-    return rows.sortWithinPartitions("dist_date")
-
-
-def _new_alerts(new: DataFrame, arrivals: DataFrame, alerts: DataFrame | None) -> DataFrame:
-    """The matches among ``arrivals`` that involve a ``new`` row and are not in ``alerts`` yet."""
-    days = new.selectExpr("unix_date(dist_date)").distinct().take(_MAX_LISTED_DAYS + 1)
-    listed = ", ".join(f"date_from_unix_date({day})" for (day,) in days) or "NULL"
-    is_touched = f"dist_date IN ({listed})" if len(days) <= _MAX_LISTED_DAYS else "true"
-
-    def matches(with_memos: DataFrame, with_receipts: DataFrame) -> DataFrame:
-        memos = with_memos.select(*MATCH_KEY, "item_id").where("item_id IS NOT NULL")
-        receipts = with_receipts.select(*MATCH_KEY, "receipt_id").where("receipt_id IS NOT NULL")
-        candidates = sieve(receipts, memos, MATCH_KEY)
-        return conform(pair_join(memos, candidates, MATCH_KEY, "item_id", "receipt_id"), _ALERT)
-
-    nearby = arrivals.where(is_touched)
-    found = matches(new, nearby).union(matches(nearby, new))
-    if alerts is None:
-        return found.distinct()
-    return found.subtract(conform(alerts.where(is_touched), _ALERT))

@@ -60,7 +60,7 @@ def track_year_requests(requests: DataFrame, years: DataFrame, output: str) -> S
 
     def store(new: DataFrame, batch_id: int) -> None:
         rejected.append_batch(batch_id, lambda: new.where(f"{IS_KNOWN_ACTION} IS NOT TRUE"))
-        rejected.fold(rejected.last_version())
+        rejected.snapshot(rejected.last_version())
         known = lookup_join(new.where(IS_KNOWN_ACTION), flags, YEAR, "request_id", "left")
         counted = known.selectExpr("*", f"{work} AS work", "1 AS request_count")
         work_list.merge(batch_id, counted, request_count="sum(request_count)", **latest)
@@ -92,9 +92,9 @@ def close_on_request(requests: DataFrame, ledger: Ledger, output: str) -> Stream
         with store.run(_CLOSING_JOB, str(batch_id)) as run:
             carry_out_queue(store, run, _CLOSING_JOB, first_requests, YEAR, decide)
             written = {table: table.last_version() for table in map(store.table, _WRITTEN_TABLES)}
-        # Only now can the run no longer be abandoned, which a fold would not notice.
+        # Only now can the run no longer be abandoned, which a snapshot would not notice.
         for table, version in written.items():
-            table.fold(version)
+            table.snapshot(version)
 
     def outcomes() -> DataFrame:
         decisions = store.finished_decisions(_CLOSING_JOB)

@@ -24,23 +24,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 class UpsertTable:
     """Rows by key, stored as the rows that each micro-batch changed; the latest row wins.
 
-    Every ``snapshot_every`` batches are folded into one folder without their outdated rows, so
-    neither listing nor reading keeps pace with the number of batches.
+    A snapshot leaves out the outdated rows, so neither listing nor reading keeps pace with the
+    number of batches.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: dict[str, str],
-        values: dict[str, str],
-        snapshot_every: int = 20,
-    ):
+    def __init__(self, spark: SparkSession, path: str, key: dict[str, str], values: dict[str, str]):
         """``key`` and ``values`` map column names to their SQL types."""
         self._table = RunTable(spark, path)
         self._key = list(key)
         self._types = key | values
-        self._snapshot_every = snapshot_every
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current row of every key, or only of those in ``keys``."""
@@ -54,7 +46,7 @@ class UpsertTable:
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Store ``rows``, one per key, in place of the old ones. A repeated batch is ignored."""
         self._table.append_batch(batch_id, lambda: conform(rows, self._types))
-        self._table.fold(self._table.last_version(), self._snapshot_every, self._current)
+        self._table.snapshot(self._table.last_version(), self._current)
 
     def merge(self, batch_id: int, rows: DataFrame, **aggregates: str) -> None:
         """Merge ``rows`` into the stored rows of the same keys, by one aggregate for each value."""

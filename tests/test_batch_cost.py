@@ -10,7 +10,7 @@ import pytest
 from cashward import LedgerStore, open_export, stream_export
 from cashward.operators.fiscal import cash_years
 from cashward.plans.sizing import LOOKUP_BUCKET_BYTES
-from cashward.sources import files
+from cashward.sources import files, run_table
 from cashward.sources.run_table import RunTable
 from cashward.sources.schemas import LAYOUTS
 from cashward.streaming.lookups import FixedTable
@@ -103,13 +103,15 @@ def test_a_lookup_reads_only_the_folders_of_its_keys(bucketed, output, capsys):
     assert "PartitionFilters: [isnotnull(bucket" in capsys.readouterr().out
 
 
-def test_listing_and_reading_do_not_keep_pace_with_old_batches(spark, output, listings):
+def test_listing_and_reading_do_not_follow_old_batches(spark, output, listings, monkeypatch):
+    monkeypatch.setattr(run_table, "SNAPSHOT_EVERY", 3)
+
     def store_batch(batch_id: int) -> int:
         """As after a restart, when nothing about the table is remembered."""
         listings.clear()
         table = RunTable(spark, output)
         table.append_batch(batch_id, lambda: spark.range(batch_id, batch_id + 1, 1, 1))
-        table.fold(table.last_version(), every=3)
+        table.snapshot(table.last_version())
         return len(listings)
 
     listed = [store_batch(batch_id) for batch_id in [*range(28), 27]]

@@ -3,10 +3,20 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
-from cashward import LedgerStore, close_years, open_export, posted_note_pages
+from cashward import (
+    LedgerStore,
+    close_years,
+    hand_back,
+    open_export,
+    posted_note_pages,
+    posted_oversized_notes,
+    set_aside_notes,
+)
+from cashward.jobs.long_notes import OversizedNoteWarning
 from cashward.operators import notes, queries
 from cashward.plans.sizing import INLINE_NOTE_BYTES
 from tests.support.compare import rows_of
@@ -43,22 +53,65 @@ def test_parsing_a_note_gives_back_its_documents_in_order(spark, long_year):
     assert parsed.collect() == [(f"I-{item_id}", item_id - Decimal("0.25")) for item_id in ITEM_IDS]
 
 
-def test_one_oversized_note_holds_up_no_book_and_stays_whole_in_its_pages(spark, long_year, output):
-    tight = spark.newSession()
-    tight.conf.set(INLINE_NOTE_BYTES, "100000")
-    ledger = open_export(tight, long_year)
-    run = close_years(ledger, ledger.years.where(f"year_id = {Y2018}"), output, "a", notes=True)
-    assert rows_of(run.outcomes, "status", "closed_after") == {("CREATED", True): 2}
+def _limited(spark, note_bytes: int):
+    session = spark.newSession()
+    session.conf.set(INLINE_NOTE_BYTES, str(note_bytes))
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
 
+
+def _text_of_files(folder: str) -> str:
+    parts = sorted(Path(folder.removeprefix("file:")).rglob("part-*.txt"))
+    assert len(parts) > 1
+    return b"".join(part.read_bytes() for part in parts).decode()
+
+
+def test_a_note_is_whole_up_to_the_limit_and_set_aside_beyond_it(spark, long_year, output):
     whole = queries.open_item_notes(spark, long_year)
+    text = whole.where("book_id = 1").first().details
+    at_the_limit = queries.open_item_notes(_limited(spark, len(text)), long_year)
+    assert rows_of(at_the_limit) == rows_of(whole) and set_aside_notes(at_the_limit) is None
+
+    tight = _limited(spark, len(text) - 1)
+    with pytest.warns(OversizedNoteWarning, match=output):
+        referred = queries.open_item_notes(tight, long_year, output=output)
+    assert rows_of(referred.where("book_id = 2")) == rows_of(whole.where("book_id = 2"))
+    assert rows_of(referred.drop("details")) == rows_of(whole.drop("details"))
+    aside, expected = set_aside_notes(referred), {(1, Y2018, "AR_OPEN", len(text), 12000, 4): 1}
+    assert rows_of(aside.notes) == expected and aside.pages.count() == 4
+    assert _text_of_files(aside.texts) == text
+    foreseen = queries.audit_note_sizes(tight, long_year).where("is_oversized")
+    assert rows_of(foreseen.drop("is_oversized")) == expected
+
+
+def test_settlement_notes_are_set_aside_alike(spark, messy_dir):
+    whole = queries.settlement_notes(spark, messy_dir).collect()
+    longest = max(whole, key=lambda note: len((note.details or "").encode()))
+    with pytest.warns(OversizedNoteWarning):
+        tight = _limited(spark, len(longest.details.encode()) - 1)
+        referred = queries.settlement_notes(tight, messy_dir)
+    assert set(whole) - set(referred.collect()) == {longest}
+    assert _text_of_files(set_aside_notes(referred).texts) == longest.details
+
+
+def test_one_oversized_note_holds_up_no_book_and_is_on_record(spark, long_year, tmp_path, output):
+    ledger = open_export(_limited(spark, 100_000), long_year)
+    targets = ledger.years.where(f"year_id = {Y2018}")
+    for _ in range(2):
+        run = close_years(ledger, targets, output, "a", notes=True)
+        outcomes = run.outcomes.select("book_id", "status", "closed_after", "oversized_notes")
+        assert sorted(outcomes.collect()) == [(1, "CREATED", 1, ["AR_OPEN"]), (2, "CREATED", 1, [])]
+
+    whole, store = queries.open_item_notes(spark, long_year), LedgerStore(ledger, output)
     texts = dict(whole.where(IS_AR_2018).select("book_id", "details").collect())
+    recorded = rows_of(posted_oversized_notes(store), "book_id", "sequence", "note_bytes")
+    assert recorded == {(1, 1, len(texts[1])): 1}
     posted = dict(run.lines.where("line_no = 1").select("book_id", "notes").collect())
     assert posted[2].endswith(texts[2])
     assert "12000 lines" in posted[1] and "read the note pages" in posted[1]
-    pages = posted_note_pages(LedgerStore(ledger, output)).where(f"book_id = 1 AND {IS_AR_2018}")
+    pages = posted_note_pages(store).where(f"book_id = 1 AND {IS_AR_2018}")
     assert texts[1].endswith("-\n" + "".join(page.text for page in pages.orderBy("page").collect()))
 
-    referred = queries.open_item_notes(tight, long_year)
-    assert rows_of(referred.where("book_id = 2")) == rows_of(whole.where("book_id = 2"))
-    assert rows_of(referred.drop("details")) == rows_of(whole.drop("details"))
+    delivery = hand_back(ledger, output, "a", str(tmp_path / "inbox"))
+    assert _text_of_files(f"{delivery.folder}/notes/book_id=1/sequence=1") == texts[1]
     assert close_years(ledger, None, output, "b").outcomes.where("status = 'CREATED'").count() == 1

@@ -95,8 +95,9 @@ def test_both_receipt_joins_spread_a_crowded_side(wide, tmp_path, monkeypatch, m
         shares.append(_largest_task_share(pairs))
         return pairs
 
-    for module in (documents, monitors):
-        monkeypatch.setattr(module, "pair_join", measured)
+    monkeypatch.setattr(documents, "pair_join", measured)
+    ledger = open_export(wide, data_dir)
+    shares.append(_largest_task_share(monitors.receipt_matches(ledger.items, ledger.receipts)))
     for query, first_id in (("stream_receipt_guard", 0), ("near_miss_receipt_memos", memos)):
         every_pair = product(range(first_id, first_id + memos), range(receipts))
         pairs = commands()[query](wide, data_dir)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from cashward import (
@@ -20,6 +21,7 @@ from cashward.cli import main
 from cashward.jobs import queries
 from cashward.sources.claims import ReuseError
 from cashward.sources.runs import UnfinishedRunError
+from cashward.sources.schemas import LAYOUTS
 from tests.support.compare import rows_of
 from tests.support.example import Y2017, Y2018, add_series, example_books
 
@@ -59,8 +61,9 @@ def test_a_finished_replay_does_not_swallow_new_requests(spark, tmp_path, output
     queries.replay_year_requests(spark, books.write(tmp_path), output, "a")
     request = {"request_id": 1, "action": "close", "requested_at": "2019-01-01"}
     books.add("requests", book_id=1, year_id=Y2018, **request)
-    with pytest.raises(ReuseError, match="new run id"):
-        queries.replay_year_requests(spark, books.write(tmp_path), output, "a")
+    pq.write_table(books.exported(LAYOUTS["yearrequest"]), tmp_path / "yearrequest.parquet")
+    with pytest.raises(ReuseError, match="ended before these requests came"):
+        queries.replay_year_requests(spark, str(tmp_path), output, "a")
 
 
 def test_a_real_run_needs_an_id_and_an_installation_its_day(spark, data_dir, output):

@@ -220,8 +220,9 @@ def test_a_loaded_ledger_holds_each_row_once_and_can_be_queried(spark, messy_dir
 
 
 def test_loaded_files_cover_separate_ranges_of_books(spark_at_scale, messy_dir, output):
-    items = load_ledger(open_export(spark_at_scale, messy_dir), output, ["items"]).items
-    books = [pq.read_table(file)["book_id"].to_pylist() for file in sorted(items.inputFiles())]
+    lines = load_ledger(open_export(spark_at_scale, messy_dir), output, ["gl_lines"]).gl_lines
+    books = sorted(pq.read_table(file)["book_id"].to_pylist() for file in lines.inputFiles())
+    assert len(books) > 1
     assert sum(books, []) == sorted(sum(books, []))
 
 

@@ -13,7 +13,7 @@ import pytest
 from cashward import LedgerStore, open_export, stream_export
 from cashward.cli import commands
 from cashward.operators.fiscal import cash_years
-from cashward.sources.run_table import RunTable
+from cashward.sources import run_table
 from cashward.sources.schemas import LAYOUTS
 from cashward.streaming.requests import rejected_requests
 from cashward.streaming.totals import track_open_balances
@@ -75,13 +75,8 @@ def runs(spark, messy, tmp_path_factory):
         query: partial(_run_with_restarts, spark, messy, query, tmp_path_factory.mktemp(query))
         for query in STREAMED_TABLES
     }
-    fold = RunTable.fold
-
-    def fold_every_second(table, version, every=None, tidy=None):
-        fold(table, version, 2, tidy)
-
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(RunTable, "fold", fold_every_second)
+        patch.setattr(run_table, "SNAPSHOT_EVERY", 2)
         return side_by_side(tasks)
 
 
@@ -144,11 +139,12 @@ def test_a_running_job_picks_up_files_as_they_land(spark, messy, messy_dir, tmp_
     assert rows_of(job.result()) == Counter(defined("stream_open_balances", messy_dir)[1])
 
 
-def test_readers_start_from_the_newest_snapshot(spark, output):
-    table = UpsertTable(spark, output, {"id": "BIGINT"}, {"hits": "BIGINT"}, snapshot_every=3)
+def test_readers_start_from_the_newest_snapshot(spark, output, monkeypatch):
+    monkeypatch.setattr(run_table, "SNAPSHOT_EVERY", 3)
+    table = UpsertTable(spark, output, {"id": "BIGINT"}, {"hits": "BIGINT"})
     for batch_id in (0, 1, 2, 2, 3):
         rows = spark.range(batch_id, batch_id + 2).selectExpr("id", "1 AS hits")
         table.merge(batch_id, rows, hits="sum(hits)")
     assert dict(table.read().collect()) == {0: 1, 1: 2, 2: 2, 3: 2, 4: 1}
     folders = {Path(file).parent.name.rpartition("-")[2] for file in table.read().inputFiles()}
-    assert folders == {"~from.1", "batch.3"}
+    assert folders == {"~snapshot", "batch.3"}
