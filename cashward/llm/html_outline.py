@@ -7,7 +7,7 @@ from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
-from itertools import accumulate
+from itertools import accumulate, compress
 from typing import NamedTuple
 
 from xxhash import xxh3_64_digest
@@ -34,16 +34,27 @@ _ENDS = {
     "tr": {"td", "th", "tr"},
 } | dict.fromkeys(_HEADINGS, _HEADINGS)
 
-# Tags, and words in a role, class or id, by which a page declares a part not to be its article.
+# Tags and ARIA roles by which a page declares a part not to be its article.
 _FURNITURE_TAGS = set("aside dialog footer form menu nav".split())
+_FURNITURE_ROLES = set(
+    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
+    "search".split()
+)
+
+# A class or id declares the same only if it is made of these words alone, with or without the
+# fillers: "share-buttons" does, and "share-price" does not.
 _FURNITURE_WORDS = set(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs complementary "
-    "consent contentinfo cookie cookies dialog footer menu modal nav navbar navigation newsletter "
-    "notice pagination popup promo related share sidebar social sponsor sponsored subscribe".split()
+    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs consent cookie "
+    "cookies dialog footer menu modal nav navbar navigation newsletter notice pagination popup "
+    "promo related share sidebar social sponsor sponsored subscribe".split()
 )
 _COMMENT_WORDS = {"comment", "comments", "replies", "reply"}
 _HEADER_WORDS = {"header", "masthead"}
-_ARTICLE_WORDS = {"article", "entry", "post", "story"}
+_FILLER_WORDS = set(
+    "area articles bar block bottom box button buttons container form global icons item left links "
+    "list main page posts primary reader right section site slot top user widget wrapper".split()
+)
+_TELLING_WORDS = _FURNITURE_WORDS | _COMMENT_WORDS | _HEADER_WORDS
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -56,7 +67,11 @@ _MENU_LINK_SHARE = 0.6
 
 
 class Subtree(NamedTuple):
-    """An element's hash, its blocks from ``start`` to before ``end``, and where it stands."""
+    """An element's hash, its blocks from ``start`` to before ``end``, and where it stands.
+
+    A part whose class or id hints at furniture does not count as ``in_article``. It thus stays
+    unless it also recurs on its host.
+    """
 
     digest: int
     start: int
@@ -76,9 +91,10 @@ def outline(html: str) -> Outline:
     page = _Parser()
     page.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
     page.close()
-    furniture = page.covered_by(_furniture(page))
-    visible = [element for element in page.elements if not element.lies_in(furniture)]
-    marked = [e for e in visible if e.role == "article"] or [e for e in visible if e.role == "main"]
+    ruled_out = list(_furniture(page))
+    ruled_out += _teasers(page, page.outside(ruled_out))
+    furniture, visible = page.covered_by(ruled_out), page.outside(ruled_out)
+    marked = _marked_article(page, visible)
     body = marked or _likely_article(visible)
     inside = page.covered_by(body)
     titles = [element for element in visible if element.tag == "h1"]
@@ -90,10 +106,13 @@ def outline(html: str) -> Outline:
         for at, text in enumerate(page.blocks)
     ]
     inside_before = [0, *accumulate(inside)]
-    subtrees = [
-        Subtree(e.digest, e.start, e.end, inside_before[e.end] > inside_before[e.start])
-        for e in page.elements
-    ]
+    hinted = page.covered_by(e for e in visible if e.role == "hinted" and not page.is_most(e))
+
+    def in_article(element: _Element) -> bool:
+        touches_it = inside_before[element.end] > inside_before[element.start]
+        return touches_it and not element.lies_in(hinted)
+
+    subtrees = [Subtree(e.digest, e.start, e.end, in_article(e)) for e in page.elements]
     return Outline(blocks, subtrees)
 
 
@@ -125,6 +144,7 @@ class _Parser(HTMLParser):
         self._roles: Counter[str | None] = Counter()
         self._text: list[str] = []
         self._link_chars = 0
+        self._prose_before = [0]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _VOID:
@@ -177,6 +197,16 @@ class _Parser(HTMLParser):
             changes[element.end] -= 1
         return [depth > 0 for depth in accumulate(changes[:-1])]
 
+    def outside(self, elements: list[_Element]) -> list[_Element]:
+        """The elements that have a block in none of these."""
+        covered = self.covered_by(elements)
+        return [element for element in self.elements if not element.lies_in(covered)]
+
+    def is_most(self, element: _Element) -> bool:
+        """Whether an element holds most of the page's text, menus of links aside."""
+        before = self._prose_before
+        return 2 * (before[element.end] - before[element.start]) > before[-1]
+
     def _is_shown(self) -> bool:
         return not (self._roles["unseen"] or self._roles["hidden"])
 
@@ -186,6 +216,7 @@ class _Parser(HTMLParser):
         if text := " ".join("".join(self._text).split()):
             self.blocks.append(text)
             self.is_links.append(self._link_chars >= _MENU_LINK_SHARE * len(text))
+            self._prose_before.append(self._prose_before[-1] + len(text) * (not self.is_links[-1]))
             self._open_blocks[-1].parts.append(xxh3_64_digest(text.encode()))
             holder = -2 if self._open_blocks[-1].tag == "p" else -1
             self._open_blocks[holder].paragraph_chars += len(text) - self._link_chars
@@ -208,51 +239,84 @@ class _Parser(HTMLParser):
 
 
 def _role(tag: str, attrs: dict[str, str | None], in_article: bool) -> str | None:
-    """What the markup makes of an element: unseen, hidden, comments, furniture, article or main."""
+    """What the markup makes of an element, if anything.
+
+    It is unseen, hidden, comments, article or main; furniture, by its tag or ARIA role; named, if a
+    class or id calls it furniture; or hinted, if one merely has such a word in it.
+    """
     if tag in _UNSEEN:
         return "unseen"
-    words: set[str] = set()
+    names: list[set[str]] = []
     if attrs and tag not in ("html", "body"):
         if "hidden" in attrs or _HIDING_STYLE.search(attrs.get("style") or ""):
             return "hidden"
         # A heading's id is usually made from its text, and says nothing about its purpose.
-        naming = ("role", "class") if tag in _HEADINGS else ("role", "class", "id")
-        names = " ".join(attrs.get(name) or "" for name in naming)
-        words = {word.lower() for word in _NAME_WORD.findall(names)}
+        naming = ("class",) if tag in _HEADINGS else ("class", "id")
+        given = " ".join(attrs.get(name) or "" for name in naming).split()
+        names = [{word.lower() for word in _NAME_WORD.findall(name)} for name in given]
+    declared = set().union(*(name for name in names if name - _FILLER_WORDS <= _TELLING_WORDS))
+    aria = (attrs.get("role") or "").lower()
     if tag not in _BLOCKS:
-        return "hidden" if words & _FURNITURE_WORDS else None
-    if words & _COMMENT_WORDS:
+        return "hidden" if aria in _FURNITURE_ROLES or declared & _FURNITURE_WORDS else None
+    if declared & _COMMENT_WORDS:
         return "comments"
-    if tag == "article" or attrs.get("role") == "article" or attrs.get("itemprop") == "articleBody":
+    if "article" in (tag, aria) or attrs.get("itemprop") == "articleBody":
         return "article"
-    if tag == "main" or attrs.get("role") == "main":
+    if "main" in (tag, aria):
         return "main"
-    is_header = tag == "header" or words & _HEADER_WORDS
-    heads_site = is_header and not in_article and not words & _ARTICLE_WORDS
-    return "furniture" if heads_site or tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS else None
+    if tag in _FURNITURE_TAGS or aria in _FURNITURE_ROLES or tag == "header" and not in_article:
+        return "furniture"
+    if declared & _FURNITURE_WORDS or declared & _HEADER_WORDS and not in_article:
+        return "named"
+    return "hinted" if any(name & _TELLING_WORDS for name in names) else None
 
 
 def _furniture(page: _Parser) -> Iterable[_Element]:
     """The elements declared not to be the article, unless they merely wrap it.
 
-    A wrapper, such as a form around everything or ``<div class="has-sidebar">``, holds most of the
-    page's text and a main heading or a marked article.
+    A wrapper, such as a form around everything, holds most of the page's text. It also holds a main
+    heading or a marked article, or else the page marks none and only a name speaks against it.
     """
-    chars_before = [0, *accumulate(map(len, page.blocks))]
+    marks_one = any(element.role in ("article", "main") for element in page.elements)
     last_start = dict.fromkeys(("h1", "main", "article"), -1)
     for element in page.elements:
-        if element.role in ("furniture", "comments"):
+        if element.role in ("furniture", "named", "comments"):
             # Comments are often marked up as articles themselves.
             landmarks = ("h1", "main") if element.role == "comments" else last_start
             holds_one = any(last_start[name] >= element.start for name in landmarks)
-            chars = chars_before[element.end] - chars_before[element.start]
-            if not (holds_one and 2 * chars > chars_before[-1]):
+            is_doubtful = not marks_one and (element.role == "named" or element.tag == "form")
+            if not ((holds_one or is_doubtful) and page.is_most(element)):
                 yield element
         for name in last_start.keys() & {element.tag, element.role}:
             last_start[name] = element.start
 
 
+def _teasers(page: _Parser, visible: list[_Element]) -> list[_Element]:
+    """The marked articles, if they only stand beside a longer story in the page's main part."""
+    articles = [element for element in visible if element.role == "article"]
+    in_main = page.covered_by(element for element in visible if element.role == "main")
+    candidates = [element for element in visible if element.lies_in(in_main)]
+    return articles if _longer_story(page, articles, candidates) else []
+
+
+def _marked_article(page: _Parser, visible: list[_Element]) -> list[_Element]:
+    """The marked articles and any longer story beside them; failing those, the main part."""
+    if articles := [element for element in visible if element.role == "article"]:
+        return articles + _longer_story(page, articles, visible)
+    return [element for element in visible if element.role == "main"]
+
+
+def _longer_story(page: _Parser, articles: list[_Element], among: list[_Element]) -> list[_Element]:
+    """An element with more paragraph text than all ``articles``, unless one has the title."""
+    in_articles = page.covered_by(articles)
+    if any(element.tag == "h1" and element.lies_in(in_articles) for element in among):
+        return []
+    story = _likely_article([element for element in among if not element.lies_in(in_articles)])
+    marked_chars = sum(map(len, compress(page.blocks, in_articles)))
+    return [element for element in story if element.paragraph_chars > marked_chars]
+
+
 def _likely_article(elements: list[_Element]) -> list[_Element]:
-    """On a page that marks no article, the element with the most text in its own paragraphs."""
+    """The element with the most text in its own paragraphs; in a tie, the one that ends first."""
     best = max(elements, key=lambda element: element.paragraph_chars, default=None)
     return [best] if best and best.paragraph_chars > 0 else []

@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 from collections import Counter
+from random import Random
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cashward.llm.html_outline import outline
-from cashward.llm.site_templates import extract_main_text
+from cashward.llm.site_templates import (
+    TemplateRules,
+    extract_main_text,
+    outline_pages,
+    site_templates,
+)
 from tests.llm.corpora import frame, kept_their_clashing_columns, prose, with_clashing_columns
 
 PAGES = "page_id long, url string, html string"
@@ -36,6 +42,14 @@ def blocks_of(html: str) -> list[str]:
         ("<article><h2 id='related-work'>a</h2><p>b <a class='social'>c</a>", ["a", "b"]),
         ("a < b <![odd[ x ]]> c</div></p><p>d <a href='cut off", ["a < b c", "d"]),
         ("<p hidden>x<p>a<span class='ad'>x<p>b<button><p>x</button>c", ["a", "bc"]),
+        (f"<div class='post tag-social-media'><p>{BODY}</div>", [BODY]),
+        (f"<div class='social'><p>{BODY}</div><div class='share-buttons'>x</div>", [BODY]),
+        (f"<header>x</header><article class='post has-comments'><h2>a</h2><p>{BODY}", ["a", BODY]),
+        ("<article><section id='social-history'>a</section><table class='market-share'>b", [*"ab"]),
+        ("<p>The <span class='share-price'>42 dollars</span> price", ["The 42 dollars price"]),
+        (f"<main><h1>a</h1><p>{BODY}</p><article><h2>x</h2>Read on</article></main>", ["a", BODY]),
+        (f"<div><p>{BODY}</div><article><h2>a</h2>b</article><div>x</div>", [BODY, "a", "b"]),
+        ("<div role='navigation'>x</div><div id='siteHeader'>x</div><article>a", ["a"]),
         ("<div>" * 5000 + "deep", ["deep"]),
     ],
     ids=lambda value: value[:30] if isinstance(value, str) else "",
@@ -91,6 +105,38 @@ def test_only_counting_can_tell_these_templates_from_text(spark_at_scale):
         assert texts[page_id] == [slogan, *article(number), "Tell a friend.", offers[0]]
 
 
+def test_of_two_equally_long_parts_the_first_is_the_article():
+    subtrees = outline("<div>one</div><div>two</div>").subtrees
+    assert [subtree.in_article for subtree in subtrees] == [True, False]
+
+
+def test_a_word_in_a_class_counts_only_if_the_part_recurs(spark):
+    def page(number: int) -> str:
+        part = "Pass it on." if number < 4 else f"Up {number} points."
+        return f"<article><p>{prose(30, number)}</p><div class='share-news'>{part}</div></article>"
+
+    rows = extract_main_text(frame(spark, [(n, "a.example", page(n)) for n in range(9)], PAGES))
+    assert {row.page_id for row in rows.collect() if "\n" in row.text} == {4, 5, 6, 7, 8}
+
+
+def test_templates_are_those_of_counting_every_box_of_every_host(spark):
+    random = Random(1)
+    boxes = [(f"h{n % 3}", random.sample(range(12 + 60 * (n % 3)), 3)) for n in range(150)]
+    counts = Counter((host, box) for host, own in boxes for box in own)
+    recurring = {key: pages for key, pages in counts.items() if pages / 50 >= 0.05}
+    rows, expected = [], {}
+    for number, (host, own) in enumerate(boxes):
+        around = "".join(f"<div>Box {box}</div>" for box in own)
+        rows.append((number, f"http://{host}/", f"<div><p>{prose(30, number)}</div>{around}"))
+        kept = (f"Box {box}" for box in own if (host, box) not in recurring)
+        expected[number] = "\n".join([prose(30, number), *kept])
+
+    pages = frame(spark, rows, PAGES)
+    counted = site_templates(outline_pages(pages), TemplateRules()).select("host", "pages")
+    assert sorted(counted.collect()) == sorted((host, n) for (host, _), n in recurring.items())
+    assert dict(extract_main_text(pages).select("page_id", "text").collect()) == expected
+
+
 def test_odd_rows(spark):
     long_page = "".join(f"<p>{number}</p>" for number in range(30_000))
     cases = [
