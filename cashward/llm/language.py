@@ -1,8 +1,8 @@
 """Language identification that labels the spans of mixed-language text.
 
-A word can only belong to a language that is written in its script. Among those it is scored by
-naive Bayes over its letter n-grams, and a Viterbi pass over the words, in which every change of
-language costs a penalty, turns the scores into spans.
+Words end at white space and where the script changes, and can only belong to a language that is
+written in their script. Among those they are scored by naive Bayes over letter n-grams, and a
+Viterbi pass, in which every change of language costs a penalty, turns the scores into spans.
 """
 
 from __future__ import annotations
@@ -17,16 +17,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cashward.llm.arrays import Ragged, run_starts, split_words, word_bounds
+from cashward.llm.arrays import Ragged, run_starts
 from cashward.llm.frames import Carried, fields_of
-from cashward.llm.spelling import FEATURES, LONGEST_GRAM, SCRIPTS, Spelling, spell
+from cashward.llm.spelling import FEATURES, LONGEST_GRAM, SCRIPTS, Spelling, spell, split_at_scripts
 from cashward.llm.tasks import SLICE_BYTES, map_batches, map_column
 from cashward.llm.viterbi import best_labels
 
 UNDETERMINED = "und"
 
-# A language takes half a megabyte, so this bounds the model that is collected and broadcast.
-MAX_LANGUAGES = 256
+_BYTES_PER_LANGUAGE = FEATURES * np.dtype(np.float32).itemsize
 
 # A language is written in the scripts that make up at least this share of its letters.
 _SCRIPT_SHARE = 0.02
@@ -52,32 +51,34 @@ class LanguageModel:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame) -> LanguageModel:
-        """Count over the whole ``text`` of every row that has both a text and a ``lang``."""
+    def fit(cls, docs: DataFrame, max_bytes: int = 1 << 30) -> LanguageModel:
+        """Count over the whole ``text`` of every row that has letters and a ``lang``.
+
+        Rows labelled ``und`` teach nothing. The model is held by the driver and by every Python
+        worker, at half a megabyte a language. If that comes to more than ``max_bytes``, which
+        allows 2,048 languages by default, this raises and says how much is needed.
+        """
         labelled = docs.select("lang", "text").where(F.col("lang") != UNDETERMINED)
         by_size = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-        languages = [row.lang for row in by_size.limit(MAX_LANGUAGES + 1).collect()]
-        if len(languages) > MAX_LANGUAGES:
-            raise ValueError(f"A model holds at most {MAX_LANGUAGES} languages.")
+        most = max_bytes // _BYTES_PER_LANGUAGE
+        languages = [row.lang for row in by_size.limit(most + 1).collect()]
+        if len(languages) > most:
+            needed = by_size.count() * _BYTES_PER_LANGUAGE
+            raise ValueError(f"A model of these languages needs max_bytes={needed}.")
 
         by_batch = map_batches(
             labelled, partial(_count, languages=languages), "cell long, occurrences double"
         )
         cells = by_batch.groupBy("cell").agg(F.sum("occurrences").alias("total")).toArrow()
-        counts = np.zeros((len(languages), SCRIPTS + FEATURES))
-        counts.flat[cells["cell"].to_numpy()] = cells["total"].to_numpy()
-        learned = np.flatnonzero(counts.any(axis=1))
-        letters, grams = counts[learned, :SCRIPTS], counts[learned, SCRIPTS:]
-
-        frequencies = grams / grams.sum(axis=1, keepdims=True)
-        mean = frequencies.sum(axis=0) / max(len(learned), 1)
-        odds = np.divide(frequencies, mean, out=np.ones_like(frequencies), where=mean > 0)
-        # Each letter is counted once for every n-gram length, which the division undoes.
-        weights = np.log(odds + _SMOOTHING * (1 - odds)) / LONGEST_GRAM
+        language, column = np.divmod(cells["cell"].to_numpy(), SCRIPTS + FEATURES)
+        learned, row = np.unique(language, return_inverse=True)
+        totals, is_gram = cells["total"].to_numpy(), column >= SCRIPTS
+        letters = np.zeros((len(learned), SCRIPTS))
+        letters[row[~is_gram], column[~is_gram]] = totals[~is_gram]
         return cls(
             languages=tuple(languages[number] for number in learned),
             scripts=letters >= _SCRIPT_SHARE * letters.sum(axis=1, keepdims=True),
-            weights=weights.astype(np.float32),
+            weights=_weights(row[is_gram], column[is_gram] - SCRIPTS, totals[is_gram]),
         )
 
     def score(self, words: Spelling) -> np.ndarray:
@@ -116,11 +117,26 @@ def identify_languages(
     return carried.restore(result, "lang_pred", "score", "spans")
 
 
+def _weights(rows: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Each language's log odds of each n-gram against their mean, from the non-zero counts."""
+
+    def smoothed(odds: np.ndarray) -> np.ndarray:
+        # Each letter is counted once for every n-gram length, which the division undoes.
+        return (np.log(odds + _SMOOTHING * (1 - odds)) / LONGEST_GRAM).astype(np.float32)
+
+    totals = np.bincount(rows, counts)
+    frequencies = counts / totals[rows]
+    mean = np.bincount(grams, frequencies, FEATURES) / max(len(totals), 1)
+    weights = np.tile(smoothed(1.0 * (mean == 0)), (len(totals), 1))
+    weights[rows, grams] = smoothed(frequencies / mean[grams])
+    return weights
+
+
 def _count(batch: pa.RecordBatch, languages: list[str]) -> Iterator[pa.RecordBatch]:
     """The non-zero cells of a matrix with, for each language, letters by script and n-grams."""
     for language in pc.unique(batch["lang"]).to_pylist():
         texts = batch["text"].filter(pc.equal(batch["lang"], language))
-        distinct, codes = split_words(Ragged.of_bytes(texts))
+        (distinct, codes), _, _ = split_at_scripts(Ragged.of_bytes(texts))
         words, uses = spell(distinct), np.bincount(codes.values)
         letters = np.bincount(words.script, words.letters * uses, SCRIPTS)
         uses_by_column = uses.repeat(np.diff(words.starts, append=words.grams.shape[1]))
@@ -134,7 +150,7 @@ def _count(batch: pa.RecordBatch, languages: list[str]) -> Iterator[pa.RecordBat
 
 def _predict(batch: pa.Array, model: LanguageModel, switch_penalty: float) -> pa.Array:
     texts = Ragged.of_bytes(batch)
-    distinct, codes = split_words(texts)
+    (distinct, codes), word_starts, word_ends = split_at_scripts(texts)
     spelling = spell(distinct)
     judged = np.flatnonzero((spelling.letters[codes.values] > 0) & bool(model.languages))
     words = Ragged(codes.values[judged], np.searchsorted(judged, codes.offsets))
@@ -153,7 +169,8 @@ def _predict(batch: pa.Array, model: LanguageModel, switch_penalty: float) -> pa
     lasts = np.append(firsts, len(labels))[1:] - 1
     span_scores = np.add.reduceat(scores, firsts, axis=1).T
     certainty = _probability(span_scores, owners[firsts], labels[firsts], winner)
-    starts, ends = _code_point_bounds(texts, judged[firsts], judged[lasts], owners[firsts])
+    byte_bounds = word_starts[judged[firsts]], word_ends[judged[lasts]]
+    starts, ends = _code_point_bounds(texts, *byte_bounds, owners[firsts])
     spans = pa.StructArray.from_arrays(
         [starts, ends, names.take(labels[firsts])], ["start", "end", "lang"]
     )
@@ -178,11 +195,10 @@ def _probability(
 
 
 def _code_point_bounds(
-    texts: Ragged, first_words: np.ndarray, last_words: np.ndarray, owners: np.ndarray
+    texts: Ragged, starts: np.ndarray, ends: np.ndarray, owners: np.ndarray
 ) -> np.ndarray:
     """Where runs of words start and end within their texts, in code points rather than bytes."""
-    starts, ends = word_bounds(texts)
     continuations = np.flatnonzero(texts.values >> 6 == 0b10)
-    places = np.stack([starts[first_words], ends[last_words], texts.offsets[owners]])
+    places = np.stack([starts, ends, texts.offsets[owners]])
     places -= np.searchsorted(continuations, places)
     return places[:2] - places[2]

@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from cashward.llm.arrays import Ragged
+from cashward.llm.arrays import Ragged, Words, is_space, run_starts, runs_within
 
 # The Unicode blocks that hold each script's letters. All other letters count as one more script.
 SCRIPT_RANGES = {
@@ -47,6 +47,10 @@ SCRIPT_RANGES = {
     "Han": [(0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x323AF)],
 }
 SCRIPTS = len(SCRIPT_RANGES) + 1
+_LATIN = list(SCRIPT_RANGES).index("Latin")
+
+# The first code points that take two, three and four bytes in UTF-8.
+_FIRST_OF_SIZE = (0x80, 0x800, 0x10000)
 
 LONGEST_GRAM = 4
 _FEATURE_BITS = 17
@@ -56,7 +60,7 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
 class Spelling(NamedTuple):
-    """Per word, its number of ``letters`` and the ``script`` of its highest letter.
+    """Per word, its number of ``letters`` and their ``script``.
 
     ``grams`` has a row for each n-gram length and a column for each character; a word's columns
     begin at its ``starts`` value. A cell is the hashed n-gram from there on, or 0 if there is none.
@@ -68,6 +72,14 @@ class Spelling(NamedTuple):
     starts: np.ndarray
 
 
+def split_at_scripts(texts: Ragged) -> tuple[Words, np.ndarray, np.ndarray]:
+    """Split at white space and wherever the script changes. Also gives each word's byte bounds."""
+    solid = ~is_space(texts.values)
+    starts, ends = runs_within(solid, np.append(texts.offsets, _script_changes(texts.values)))
+    words = Ragged.of_lengths(texts.values[solid], ends - starts).to_binary()
+    return Words.of(words, np.searchsorted(starts, texts.offsets)), starts, ends
+
+
 def spell(words: pa.Array) -> Spelling:
     """Describe words in lower case. Anything but a letter is a boundary, as are their ends."""
     source = Ragged.of_bytes(words)
@@ -96,6 +108,24 @@ def spell(words: pa.Array) -> Spelling:
     )
 
 
+def _script_changes(data: np.ndarray) -> np.ndarray:
+    """The first byte of each letter whose script is not that of the letter before it."""
+    wide = _code_points(data[data >= 0x80])
+    if (_script_table()[wide[_letter_table()[wide]]] == _LATIN).all():
+        return np.empty(0, np.int64)
+    points = _code_points(data)
+    sizes = 1 + np.searchsorted(_FIRST_OF_SIZE, points, "right").astype(np.int8)
+    letters = np.flatnonzero(_letter_table()[points])
+    changes = letters[run_starts(_script_table()[points[letters]])][1:]
+    return sizes.cumsum()[changes - 1]
+
+
+def _code_points(data: np.ndarray) -> np.ndarray:
+    """Decode UTF-8, with a question mark for each byte that is not valid."""
+    text = data.tobytes().decode(errors="surrogateescape")
+    return np.frombuffer(text.encode("utf-32-le", errors="replace"), "<u4")
+
+
 @cache
 def _letter_table() -> np.ndarray:
     return np.strings.isalpha(np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1"))

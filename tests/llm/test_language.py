@@ -22,6 +22,7 @@ def model(spark) -> LanguageModel:
     sizes = {"plain": 6, "harsh": 3, "cyrillic": 2}
     rows = [(name, prose(200, n, name)) for name, count in sizes.items() for n in range(count)]
     rows += [(None, prose(200, 0, "greek")), ("empty", None), ("digits", "123"), rows[0]]
+    rows += [("und", prose(200, 1, "greek"))]
     return LanguageModel.fit(with_clashing_columns(frame(spark, rows, LABELLED)))
 
 
@@ -49,10 +50,32 @@ def test_no_labelling_scores_higher(sequences, penalty):
         assert total(items, labels) == max(total(items, other) for other in every_labelling)
 
 
+def test_a_tie_avoids_a_change_and_then_goes_to_the_first_label():
+    scores = np.array([[0, -3, 0], [-2, 0, 0]], np.float32)
+    assert best_labels(scores, np.array([0, 2, 3]), penalty=2).tolist() == [1, 1, 0]
+
+
 def test_only_labelled_letters_are_learned(model):
     assert model.languages == ("plain", "harsh", "cyrillic")
 
 
+def test_three_hundred_languages_need_only_the_memory_for_them(spark):
+    texts = [f"{''.join(letters)} " * 3 for letters in product("abcdefg", repeat=3)][:300]
+    labelled = frame(spark, [(text[:3], text) for text in texts], LABELLED)
+    with pytest.raises(ValueError, match=f"max_bytes={300 << 19}"):
+        LanguageModel.fit(labelled, max_bytes=1 << 20)
+    rows = identify(spark, LanguageModel.fit(labelled), texts)
+    assert [row.lang_pred for row in rows] == [text[:3] for text in texts]
+
+
+def test_a_change_of_script_ends_a_word(spark):
+    han = "山水天地人日月"
+    model = LanguageModel.fit(frame(spark, [("han", han * 9), ("plain", prose(99, 1))], LABELLED))
+    mixed, mostly_latin = identify(spark, model, [f"{han}kalominu{han}", "kalo" * 6 + han[0]])
+    assert mixed.spans == [(0, 7, "han"), (7, 15, "plain"), (15, 22, "han")]
+    assert (mostly_latin.lang_pred, mostly_latin.score) == ("plain", pytest.approx(24 / 25))
+
+
 def test_spans_follow_the_languages_of_a_mixed_text(spark, model):
     parts = [("harsh", prose(15, 7, "harsh")), ("plain", prose(60, 7)), ("cyrillic", "Дане")]
     text = "😀 12 " + "\n".join(part for _, part in parts)
