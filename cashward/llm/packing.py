@@ -103,7 +103,7 @@ def cheapest_cuts(places: Sequence[int], penalties: Sequence[int], length: int)
 
     Padding is ``length`` for each sequence less the fixed number of tokens, so a cut's cost is
     ``length``, its penalty, and the least cost of a cut at most ``length`` before it. A queue of
-    rising costs keeps that minimum at its front. Among equal costs the fuller sequence wins.
+    rising costs keeps that minimum at its front. A tie goes to the fuller last sequence.
     """
     costs, previous = [0] * len(places), [0] * len(places)
     queue = deque([0])

@@ -31,6 +31,30 @@ def test_no_choice_of_cuts_is_cheaper(steps):
     assert cost(found) == min(cost([0, *chosen, places[-1]]) for chosen in inner)
 
 
+def test_among_equally_cheap_cuts_the_last_sequence_is_the_fullest():
+    assert cheapest_cuts([0, 4, 6, 12], [0, 0, 0, 0], 10) == [0, 4, 12]
+
+
+def test_no_way_to_cut_a_small_corpus_is_cheaper(spark, tokenizer, library):
+    stories = [[f"{prose(1 + (n + at) % 4, (n, at))}." for at in range(3)] for n in range(5)]
+    penalty, place = {}, 0
+    for sentences in stories:
+        for sentence in sentences:
+            ends_story = sentence is sentences[-1]
+            place += len(library.encode(sentence).ids) + ends_story
+            penalty[place] = 0 if ends_story else SMALL.sentence_cut_penalty
+
+    def cost(ends) -> float:
+        fits = all(end - start <= 64 for start, end in pairwise([0, *ends]))
+        return sum(64 + penalty[end] for end in ends) if fits else float("inf")
+
+    docs = frame(spark, list(enumerate(map(" ".join, stories))))
+    fills = pack_documents(docs, tokenizer, END, SMALL).groupBy("sequence_id").sum("length")
+    found = list(accumulate(fill for _, fill in sorted(fills.collect())))
+    inner = (chosen for size in range(15) for chosen in combinations(list(penalty)[:-1], size))
+    assert cost(found) == min(cost([*chosen, place]) for chosen in inner)
+
+
 def test_sequences_read_back_as_the_documents_in_order(spark, tokenizer, library):
     story = " ".join(f"{prose(5, number)}." for number in range(400))
     docs = [(-5, story), (1, None), (2, ""), (3, "Twice."), (3, "Twice."), (4, prose(30_000, 4))]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -44,6 +45,27 @@ def test_propagation_gathers_communities_and_keeps_sizes_even(spark):
     assert cut_after(4) < 0.7 * cut_after(0)
 
 
+def test_two_cliques_get_the_least_cut_of_all_even_splits(spark):
+    cliques = [(0, 3, 5, 6, 9), (1, 2, 4, 7, 8)]
+    links = [link for clique in cliques for link in combinations(clique, 2)] + [(0, 2), (0, 4)]
+    docs = frame(spark, [(doc_id, 1) for doc_id in range(10)], SIZES)
+
+    def cut(half) -> int:
+        return sum((one in half) != (other in half) for one, other in links)
+
+    rows = assign_shards(docs, frame(spark, links, LINKS), 2, slack=0.2).collect()
+    found = {row.doc_id for row in rows if row.shard}
+    assert (len(found), cut(found)) == (5, min(map(cut, combinations(range(10), 5))))
+
+
+def test_a_tie_leaves_a_document_where_it_is(spark):
+    docs = frame(spark, [(doc_id, 1) for doc_id in range(8)], SIZES)
+    cliques = [*combinations(range(3), 2), *combinations(range(3, 7), 2)]
+    links = frame(spark, [*cliques, (7, 0), (7, 3)], LINKS)
+    seeded, settled = (assign_shards(docs, links, 2, passes, slack=1) for passes in (0, 2))
+    assert sorted(seeded.collect()) == sorted(settled.collect())
+
+
 def test_a_third_of_all_rows_in_one_group_is_split_and_small_groups_are_not(spark_at_scale):
     rows = [(doc_id, 5, -1 if doc_id % 3 == 0 else doc_id // 3) for doc_id in range(300)]
     rows += [(doc_id, 5, -1 if doc_id % 3 == 0 else None) for doc_id in range(300, 1200)]
