@@ -148,11 +148,12 @@ def _narrowed(pieces: DataFrame, window: int, width: int) -> DataFrame:
 
 def _pieces(batch: pa.RecordBatch, sampling: Sampling) -> Iterator[pa.RecordBatch]:
     texts = Ragged.of_bytes(batch["text"])
+    # Arrow never releases a memory view that it was given, so pieces are cut from a copy.
+    data = texts.values.tobytes()
     for start, end, position in sampling.samples(texts.values, _mask(texts, batch["suspect"])):
         lengths = end - start + sampling.window - 1
         row = np.searchsorted(texts.offsets, start, "right") - 1
-        view = memoryview(texts.values)
-        content = [view[at : at + size] for at, size in zip(start.tolist(), lengths.tolist())]
+        content = [data[at : at + size] for at, size in zip(start.tolist(), lengths.tolist())]
         yield pa.record_batch(
             {
                 "bytes": pa.array(content, pa.binary()),
