@@ -1,17 +1,17 @@
-"""Removing runs of lines that the corpus already holds, found by content-defined chunking.
+"""Removing chunks of lines that the corpus already holds, found by content-defined chunking.
 
 A hash rolls over the hashes of a document's lines, and a chunk ends wherever it is a local minimum
 (Bjørner, Blass and Gurevich, "Content-dependent chunking for differential compression", 2010). A
 boundary depends only on the lines around it, so a shared passage is cut alike wherever it stands.
 Chunks are counted by hash; only those whose hash recurs are fetched and compared byte for byte.
 
-The boundaries near a passage's ends depend on the lines beyond them, so chunks miss short passages
-and the edges of long ones. A window that slides line by line finds those, and is matched likewise.
+The boundaries near a passage's ends depend on the lines beyond them. A line or two may therefore
+stay at either end of a repeated passage, and one of a few lines often stays altogether.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from itertools import compress, pairwise
 
@@ -36,16 +36,6 @@ _CHUNK = f"key {DOCUMENT_KEY}, span struct<start: int, end: int>, digest long"
 _CLEANED = pa.struct([("kept", pa.string()), ("n_lines", pa.int64()), ("n_removed", pa.int64())])
 
 
-def remove_repeated_runs(docs: DataFrame, horizon: int = 1, digest_bits: int = 63) -> DataFrame:
-    """Drop from ``text`` every run of more than ``horizon`` non-blank lines that occurs earlier.
-
-    This is ``remove_repeated_chunks``, with the same columns and handling of odd rows, but a run
-    goes whole whatever stands around it. Its earlier copy may overlap it, so of a longer run of
-    equal lines only the first stays. The first occurrence of a non-blank line is never dropped.
-    """
-    return _remove(docs, _repeated_runs, horizon, digest_bits)
-
-
 def remove_repeated_chunks(docs: DataFrame, horizon: int = 1, digest_bits: int = 63) -> DataFrame:
     """Drop from ``text`` each chunk that occurs earlier, and add ``n_lines`` and ``n_removed``.
 
@@ -58,7 +48,16 @@ def remove_repeated_chunks(docs: DataFrame, horizon: int = 1, digest_bits: int =
     document and get the same result. Other columns pass through, unless named like an added one.
     An empty table gives an empty result.
     """
-    return _remove(docs, _repeated_chunks, horizon, digest_bits)
+    if horizon < 1:
+        raise ValueError("The horizon must be at least one line.")
+    carried = Carried(docs, "doc_id", "text")
+    keyed = carried.rows.withColumn("key", document_key())
+    repeats = _repeated_chunks(keyed.select("key", "text"), horizon, digest_bits)
+    cleaned = map_column(
+        F.struct("text", "spans"), _cut, "struct<kept: string, n_lines: long, n_removed: long>"
+    )
+    result = keyed.join(_spans_by_document(repeats), "key", "left").select("*", fields_of(cleaned))
+    return carried.restore(result.withColumn("text", F.col("kept")), "n_lines", "n_removed")
 
 
 def chunk_lines(lines: list[bytes], horizon: int) -> list[tuple[int, int]]:
@@ -83,41 +82,9 @@ def chunk_lines(lines: list[bytes], horizon: int) -> list[tuple[int, int]]:
     return [(filled[a], filled[b - 1] + 1) for a, b in pairwise([*cuts, len(filled)])]
 
 
-def _remove(
-    docs: DataFrame, find: Callable[[DataFrame, int, int], DataFrame], horizon: int, bits: int
-) -> DataFrame:
-    if horizon < 1:
-        raise ValueError("The horizon must be at least one line.")
-    carried = Carried(docs, "doc_id", "text")
-    keyed = carried.rows.withColumn("key", document_key())
-    repeats = find(keyed.select("key", "text"), horizon, bits)
-    cleaned = map_column(
-        F.struct("text", "spans"), _cut, "struct<kept: string, n_lines: long, n_removed: long>"
-    )
-    result = keyed.join(_spans_by_document(repeats), "key", "left").select("*", fields_of(cleaned))
-    return carried.restore(result.withColumn("text", F.col("kept")), "n_lines", "n_removed")
-
-
-def _repeated_runs(texts: DataFrame, horizon: int, digest_bits: int) -> DataFrame:
-    """The repeated chunks, and the repeated windows that do not lie inside one of them."""
-    chunks = store(_repeated_chunks(texts, horizon, digest_bits))
-    covered = chunks.selectExpr(
-        "key AS owner", "span AS chunk", "explode(sequence(span.start, span.end - 1)) AS line"
-    )
-    windows = map_batches(texts, partial(_windows, horizon=horizon, bits=digest_bits), _CHUNK)
-    # Such a window is never the first of its kind, since the chunk's original holds it too.
-    is_inside = F.expr("key = owner AND span.start = line AND span.end <= chunk.end")
-    others = store(windows.join(covered, is_inside, "left_anti"))
-    return chunks.union(_repeats(texts, others, digest_bits))
-
-
 def _repeated_chunks(texts: DataFrame, horizon: int, digest_bits: int) -> DataFrame:
+    """The ``key`` and ``span`` of every chunk whose bytes equal an earlier one's."""
     chunks = store(map_batches(texts, partial(_chunks, horizon=horizon, bits=digest_bits), _CHUNK))
-    return _repeats(texts, chunks, digest_bits)
-
-
-def _repeats(texts: DataFrame, chunks: DataFrame, digest_bits: int) -> DataFrame:
-    """The ``key`` and ``span`` of every chunk or window whose bytes equal an earlier one's."""
     # Joined straight from its aggregation, a lookup would fix the tasks and none could be split.
     recurring = store(chunks.groupBy("digest").count().where("count > 1").select("digest"))
     suspects = _spans_by_document(lookup_join(chunks, recurring, ["digest"], "key"))
@@ -142,15 +109,6 @@ def _chunks(batch: pa.RecordBatch, horizon: int, bits: int) -> Iterator[pa.Recor
     yield _describe(batch["key"], documents, spans, bits).drop_columns("body")
 
 
-def _windows(batch: pa.RecordBatch, horizon: int, bits: int) -> Iterator[pa.RecordBatch]:
-    documents = [_lines(text) for text in utf8(batch["text"])]
-    spans = [
-        [(first, last + 1) for first, last in zip(filled, filled[horizon:])]
-        for filled in map(_filled, documents)
-    ]
-    yield _describe(batch["key"], documents, spans, bits).drop_columns("body")
-
-
 def _bodies(batch: pa.RecordBatch, bits: int) -> Iterator[pa.RecordBatch]:
     documents = [_lines(text) for text in utf8(batch["text"])]
     yield _describe(batch["key"], documents, _span_lists(batch["spans"]), bits)

@@ -20,7 +20,7 @@ from cashward.llm.bpe import BpeTokenizer
 from cashward.llm.conversations import COUNTS, repair_conversations, summarise_repairs
 from cashward.llm.frames import fields_of, store
 from cashward.llm.language import LanguageModel, identify_languages
-from cashward.llm.line_chunks import remove_repeated_runs
+from cashward.llm.line_chunks import remove_repeated_chunks
 from cashward.llm.neighbours import build_graph_index, nearest_neighbours
 from cashward.llm.packing import PackingRules, pack_documents
 from cashward.llm.sharding import assign_shards, group_links
@@ -86,8 +86,8 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of lines that occur earlier in the corpus."""
-    return remove_repeated_runs(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    """Every document without the chunks of lines that occur earlier in the corpus."""
+    return remove_repeated_chunks(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -150,3 +150,25 @@ def conversation_report(rows: list[tuple[int | None, str | None, str | None]]) -
         audit,
         hashlib.sha256("\n".join(lines).encode()).hexdigest(),
     )
+
+
+def without_repeated_chunks(docs: list[tuple[int, str]]) -> dict[int, str]:
+    """Read the corpus in order, cut where a two-line hash is lowest, and remember every chunk."""
+    seen, cleaned = set(), {}
+    for doc_id, text in sorted(docs):
+        lines, dropped, chunk = text.encode().split(b"\n"), set(), []
+        filled = [at for at, line in enumerate(lines) if line.strip()]
+        hashes = [0, *(xxhash.xxh3_64_intdigest(lines[at]) for at in filled)]
+        pairs = [(one * 0x9E3779B97F4A7C15 + other) % 2**64 for one, other in pairwise(hashes)]
+        for number, at in enumerate(filled):
+            chunk.append(at)
+            left = len(filled) - number - 1
+            is_lowest = pairs[number] == min(pairs[max(number - 1, 0) : number + 2])
+            if len(chunk) > 1 and (left == 0 or left > 1 and is_lowest):
+                body = tuple(lines[chunk[0] : at + 1])
+                dropped.update(range(chunk[0], at + 1) if body in seen else ())
+                seen.add(body)
+                chunk = []
+        kept = (line for at, line in enumerate(lines) if at not in dropped)
+        cleaned[doc_id] = b"\n".join(kept).decode()
+    return cleaned

@@ -1,4 +1,4 @@
-"""Chunk boundaries resist shifts, and only chunks or runs that occur earlier are removed."""
+"""Chunk boundaries resist shifts, and only chunks that occur earlier are removed."""
 
 from __future__ import annotations
 
@@ -7,9 +7,8 @@ from random import Random
 
 import pytest
 
-from cashward.llm.line_chunks import chunk_lines, remove_repeated_chunks, remove_repeated_runs
-from cashward.llm.queries import line_deduplicated
-from corpus_pipeline import remove_repeated_lines
+from cashward.llm.line_chunks import chunk_lines, remove_repeated_chunks
+from tests.llm import brute_force
 from tests.llm.corpora import frame, kept_their_clashing_columns, lines, with_clashing_columns
 
 
@@ -18,18 +17,6 @@ def chunks_of(text_lines: list[str], horizon: int = 1) -> list[tuple[int, int, t
     return [(start, end, tuple(text_lines[start:end])) for start, end in spans]
 
 
-def one_pass(docs: list[tuple[int, str]]) -> dict[int, str]:
-    """Read the corpus in order, remembering every chunk in full."""
-    seen, cleaned = set(), {}
-    for doc_id, text in sorted(docs):
-        own, dropped = text.split("\n"), set()
-        for start, end, chunk in chunks_of(own):
-            dropped.update(range(start, end) if chunk in seen else ())
-            seen.add(chunk)
-        cleaned[doc_id] = "\n".join(line for at, line in enumerate(own) if at not in dropped)
-    return cleaned
-
-
 @pytest.mark.parametrize("horizon", [1, 3])
 def test_an_insertion_changes_only_the_chunks_beside_it(horizon):
     original = lines(600, "original")
@@ -52,7 +39,8 @@ def test_the_result_is_that_of_one_sequential_pass(spark_at_scale, digest_bits):
             own[at:at] = notice * random.randint(1, 2)
         docs.append((doc_id, "\n".join(own)))
     cleaned = remove_repeated_chunks(frame(spark_at_scale, docs), digest_bits=digest_bits)
-    assert dict(cleaned.select("doc_id", "text").collect()) == one_pass(docs) != dict(docs)
+    expected = brute_force.without_repeated_chunks(docs)
+    assert dict(cleaned.select("doc_id", "text").collect()) == expected != dict(docs)
 
 
 @pytest.mark.parametrize(
@@ -74,44 +62,7 @@ def test_runs_of_equal_lines_go_whatever_their_length(spark):
     ]
 
 
-def test_short_passages_and_edges_go_whatever_stands_around_them(spark, tmp_path):
-    # Each letter stands for a line.
-    cases = [
-        ("abcde", "abcde"),
-        ("abfg", "fg"),
-        ("hide", "hi"),
-        ("jbcdk", "jk"),
-        ("labcdem", "lm"),
-        ("ncoa", "ncoa"),
-        ("pxxxxxxxq", "pxq"),
-        ("rxxxxs", "rs"),
-    ]
-    docs = frame(spark, [(doc_id, "\n".join(text)) for doc_id, (text, _) in enumerate(cases)])
-    docs.write.parquet(str(tmp_path / "documents.parquet"))
-    expected = {doc_id: "\n".join(kept) for doc_id, (_, kept) in enumerate(cases)}
-    folder = str(tmp_path)
-    for cleaned in (line_deduplicated(spark, folder), remove_repeated_lines(spark, docs, folder)):
-        assert dict(cleaned.select("doc_id", "text").collect()) == expected
-
-
-@pytest.mark.parametrize(("horizon", "digest_bits"), [(1, 4), (3, 63)])
-def test_every_run_that_occurs_earlier_goes(spark_at_scale, horizon, digest_bits):
-    random, seen, docs, expected = Random(5), set(), [], {}
-    for doc_id in range(60):
-        own, dropped = random.choices(["", *"abcdefghijkl"[::horizon]], k=doc_id % 20), set()
-        filled = [at for at, line in enumerate(own) if line]
-        for first, last in zip(filled, filled[horizon:]):
-            run = tuple(own[first : last + 1])
-            dropped.update(range(first, last + 1) if run in seen else ())
-            seen.add(run)
-        docs.append((doc_id, "\n".join(own)))
-        expected[doc_id] = "\n".join(line for at, line in enumerate(own) if at not in dropped)
-    cleaned = remove_repeated_runs(frame(spark_at_scale, docs), horizon, digest_bits)
-    assert dict(cleaned.select("doc_id", "text").collect()) == expected != dict(docs)
-
-
-@pytest.mark.parametrize("remove", [remove_repeated_chunks, remove_repeated_runs])
-def test_odd_rows(spark, remove):
+def test_odd_rows(spark):
     pair, long_text = "é one\r\n\ntwo", "\n".join(lines(40_000, "long"))
     cases = [
         ((1, pair), (pair, 3, 0)),
@@ -127,12 +78,11 @@ def test_odd_rows(spark, remove):
         ((8, long_text), ("", 40_000, 40_000)),
     ]
     docs = with_clashing_columns(frame(spark, [row for row, _ in cases]), "n_removed")
-    rows = remove(docs).collect()
+    rows = remove_repeated_chunks(docs).collect()
     expected = Counter((doc_id, *result) for (doc_id, _), result in cases)
     assert Counter((row.doc_id, row.text, row.n_lines, row.n_removed) for row in rows) == expected
     assert kept_their_clashing_columns(rows)
 
 
-@pytest.mark.parametrize("remove", [remove_repeated_chunks, remove_repeated_runs])
-def test_an_empty_table(spark, remove):
-    assert remove(frame(spark, [])).collect() == []
+def test_an_empty_table(spark):
+    assert remove_repeated_chunks(frame(spark, [])).collect() == []

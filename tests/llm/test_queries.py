@@ -87,8 +87,10 @@ def test_shards_are_even_and_keep_equal_texts_together(spark, sample_dir, texts)
     assert all(len(shards) == 1 for shards in homes.values())
 
 
-def test_line_dedup_removes_only_lines_that_occur_earlier(spark, sample_dir, texts):
+def test_line_dedup_equals_a_sequential_pass_and_keeps_every_first_line(spark, sample_dir, texts):
     rows = sorted(queries.line_deduplicated(spark, sample_dir).collect())
+    expected = brute_force.without_repeated_chunks(list(texts.items()))
+    assert {row.doc_id: row.text or "" for row in rows} == expected
     assert [row.doc_id for row in rows] == sorted(texts)
     surviving, whole_texts = set(), set()
     for row in rows:
