@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cashward.llm.frames import Carried
 from cashward.llm.language import LanguageModel, identify_languages
-from cashward.llm.line_chunks import remove_repeated_runs
+from cashward.llm.line_chunks import remove_repeated_chunks
 from cashward.llm.packing import pack_documents
 from cashward.llm.queries import END_OF_DOCUMENT, PACKING, read_table, word_tokenizer
 from cashward.llm.simhash import drop_near_duplicates
@@ -26,7 +26,8 @@ from cashward.llm.substrings import remove_repeated_passages
 from cashward.plans.scratch import output_folder, scratch_scope
 from cashward.session import build_session
 from cashward.sources import files
-from cashward.sources.claims import claim_table
+from cashward.sources.claims import claim_tables
+from cashward.sources.fingerprints import content_fingerprints
 
 # A document stays if one known language accounts for at least this share of its letters.
 MIN_LANGUAGE_SCORE = 0.4
@@ -47,9 +48,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the runs of lines that occur earlier, and drop documents that were nothing else."""
+    """Cut the chunks of lines that occur earlier, and drop documents that were nothing else."""
     carried = Carried(docs, "doc_id", "text", "n_chars")
-    return carried.restore(_what_remains(remove_repeated_runs(carried.rows)))
+    return carried.restore(_what_remains(remove_repeated_chunks(carried.rows)))
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -82,10 +83,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
     Each stage has a subfolder of ``output``, by default a new folder under the session's
     ``spark.checkpoint.dir``. Run again on the same ``output``, it goes on after the last stage that
-    finished, and refuses other documents.
+    finished, and refuses documents that differ in any value.
     """
     docs, folder = read_table(spark, sf_dir, "documents"), output_folder(spark, output)
-    claim_table(folder, "documents", docs)
+    if output:
+        claim_tables(spark, output, content_fingerprints({"documents": docs}))
     for name, stage in STAGES:
         docs = _written_once(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
