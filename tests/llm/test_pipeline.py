@@ -8,6 +8,7 @@ import pytest
 
 import corpus_pipeline
 from cashward.llm.frames import store
+from cashward.sources.claims import ChangedInputError
 from tests.llm.corpora import (
     frame,
     kept_their_clashing_columns,
@@ -47,7 +48,7 @@ def results(spark) -> dict[str, list]:
         docs = store(stage(spark, docs, "unused"))
         assert docs.dtypes == columns
         results[name] = docs.collect()
-    return results
+    return results | {"packing": corpus_pipeline.pack_sequences(spark, docs, "unused").collect()}
 
 
 @pytest.mark.parametrize(
@@ -68,6 +69,10 @@ def test_each_stage_drops_its_own_cases_only(results, stage, left):
     assert kept_their_clashing_columns(rows)
 
 
+def test_packing_takes_all_that_is_left_whatever_its_other_columns(results):
+    assert {piece.doc_id for piece in results["packing"]} == {*CLEAN, 43}
+
+
 def test_a_run_that_stops_goes_on_and_packs_what_is_left(spark, tmp_path, library, monkeypatch):
     corpus(spark).write.parquet(str(tmp_path / "documents.parquet"))
     stages = corpus_pipeline.STAGES
@@ -84,6 +89,11 @@ def test_a_run_that_stops_goes_on_and_packs_what_is_left(spark, tmp_path, librar
     left = CLEAN | {43: prose(90, 43)}
     assert packed == {doc_id: [*library.encode(text).ids, 2] for doc_id, text in left.items()}
 
+    corrected = corpus(spark).replace("404 404", "403 403")
+    corrected.write.parquet(str(tmp_path / "corrected" / "documents.parquet"))
+    with pytest.raises(ChangedInputError, match="documents"):
+        corpus_pipeline.run(spark, str(tmp_path / "corrected"), str(tmp_path / "output"))
+
 
 def test_without_any_label_every_text_with_a_letter_stays(spark):
     docs = frame(spark, [(1, "word", None, None, 4), (2, "42", None, None, 2)], DOCUMENTS)
