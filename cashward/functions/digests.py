@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+
+from pyspark.sql import DataFrame
+
+from cashward.functions.money import money
 
 _SEEDS = (1, 2)
+_MONEY = re.compile(r"decimal\(\d+,2\)")
 
 
-def row_hashes(columns: Iterable[str]) -> list[str]:
-    """Two independent hashes of a row, as columns for ``ROWS_DIGEST``.
+def row_hashes(rows: DataFrame) -> list[str]:
+    """Two independent hashes over all columns, for ``ROWS_DIGEST``. Money may be of any width.
 
     Spark's hashes pass over a null, so they would not notice a value that moved to an empty
     neighbouring column. Each value is therefore hashed together with whether it is null.
     """
+    columns = (money(name) if _MONEY.fullmatch(kind) else name for name, kind in rows.dtypes)
     values = ", ".join(f"isnull({column}), {column}" for column in columns)
     return [f"xxhash64({seed}, {values}) AS _hash{seed}" for seed in _SEEDS]
 

@@ -8,13 +8,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from cashward.functions.expressions import named
+from cashward.functions.digests import row_hashes
+from cashward.functions.expressions import first_match, named
 from cashward.functions.money import money, total
 from cashward.jobs.loading import CONTROLLED_TABLES, control_totals, for_each_table
 from cashward.ledger import BOOK, SERIES, YEAR, Ledger
 from cashward.operators.components import COMPONENT, COMPONENTS, open_balances, prior_year_settled
 from cashward.operators.fiscal import cash_years
 from cashward.plans.frames import no_rows, stack
+from cashward.plans.scratch import reusable, scratch_scope
+from cashward.plans.sieve import sieve
 from cashward.sources.fingerprints import content_fingerprints
 from cashward.sources.loaded import LoadedLedger
 from cashward.sources.run_table import check_run_id
@@ -143,27 +146,32 @@ def apply_correction(corrected: Ledger, folder: str, run_id: str) -> DataFrame:
 
 
 def differences(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
-    """The rows of ``new`` that are inserted or updated, and the keys that ``old`` alone has."""
-    values = f"struct({', '.join(name for name in new.columns if name not in key)})"
-    return (
-        new.selectExpr(*key, f"{values} AS after")
-        .join(old.selectExpr(*key, f"{values} AS before"), key, "full")
+    """The rows of ``new`` that are inserted or updated, and the keys that ``old`` alone has.
+
+    Only keys and hashes meet in the comparison. The rows that differ are fetched afterwards.
+    """
+
+    def hashed(rows: DataFrame, name: str) -> DataFrame:
+        hashes = row_hashes(rows.select(*new.columns))
+        return rows.selectExpr(*key, f"struct({', '.join(hashes)}) AS {name}")
+
+    change = first_match({"inserted": "before IS NULL", "deleted": "after IS NULL"}, "updated")
+    changed = reusable(
+        hashed(new, "after")
+        .join(hashed(old, "before"), key, "full")
         .where("NOT after <=> before")
-        .selectExpr(
-            *key,
-            "after.*",
-            "CASE WHEN before IS NULL THEN 'inserted' WHEN after IS NULL THEN 'deleted'"
-            " ELSE 'updated' END AS change",
-        )
+        .selectExpr(*key, f"{change} AS change")
     )
+    return changed.join(sieve(new, changed, key), key, "left").select(*new.columns, "change")
 
 
 def _merge(loaded: LoadedLedger, name: str, exported: DataFrame, run: str) -> None:
     """Record how a table changed. Add its new rows, or write it anew if old ones changed too."""
     table, rows = loaded.stored(name), without_repeats(name, exported)
-    changes = table.changes.append_once(
-        run, lambda: differences(loaded.table(name), rows, key_of(name))
-    )
+    with scratch_scope():
+        changes = table.changes.append_once(
+            run, lambda: differences(loaded.table(name), rows, key_of(name))
+        )
     kinds = {row.change for row in changes.select("change").distinct().collect()}
     if kinds:
         table.write(run, rows, changes.select(*rows.columns) if kinds == {"inserted"} else None)

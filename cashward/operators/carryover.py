@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from cashward.functions.bitsets import holds
 from cashward.functions.digests import ROWS_DIGEST, row_hashes
 from cashward.functions.expressions import first_match, named
-from cashward.functions.money import money
 from cashward.ledger import BOOK, SERIES, SETTING, YEAR, Ledger
 from cashward.operators.policy import ENABLED_SETTING
 from cashward.operators.series import SEQUENCE_WORD, lines_of, packed_sequences
@@ -132,19 +131,16 @@ def missing_settings(settings: DataFrame, exported: DataFrame) -> DataFrame:
 
 def _by_content(lines: DataFrame, **more: str) -> DataFrame:
     """One row per series, with a digest of its ``content`` and any ``more`` aggregates."""
-    return (
-        lines.withColumn("amount", F.expr(money("amount")))
-        .selectExpr("*", *row_hashes(_CONTENT))
-        .groupBy(*SERIES)
-        .agg(*named(content=ROWS_DIGEST, doc_number="max(doc_number)", **more))
-    )
+    hashed = lines.selectExpr("*", *row_hashes(lines.select(*_CONTENT)))
+    facts = named(content=ROWS_DIGEST, doc_number="max(doc_number)", **more)
+    return hashed.groupBy(*SERIES).agg(*facts)
 
 
 def _with_twins(own: DataFrame, gl_lines: DataFrame, arrived_lines: DataFrame) -> DataFrame:
     """Add ``twin``, the sequence of a new exported series with the same content, or null.
 
-    Equal series are paired off in order, so that one exported series stands for one stored. One that
-    is left over gives ``has_rival`` to the stored series with its number.
+    Equal series are paired off in order, so that one exported series stands for one stored. One
+    that is left over gives ``has_rival`` to the stored series with its number.
     """
     numbered_alike = sieve(arrived_lines, own, _NUMBER)
     candidates = reusable(numbered_alike.select(*SERIES).distinct())

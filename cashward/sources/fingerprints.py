@@ -32,7 +32,7 @@ def content_fingerprints(tables: Mapping[str, DataFrame]) -> dict[str, str]:
         # Positions stand in for the names, which may repeat or need quoting.
         values = [f"value{position}" for position in range(len(rows.columns))]
         labelled = rows.selectExpr(label, "*").toDF("name", *values)
-        hashed.append(labelled.selectExpr("name", *row_hashes(values)))
+        hashed.append(labelled.selectExpr("name", *row_hashes(labelled.drop("name"))))
     return prints | dict(stack(*hashed).groupBy("name").agg(*named(digest=ROWS_DIGEST)).collect())
 
 
