@@ -32,8 +32,8 @@ from cashward.operators.decisions import (
     decide_reopenings,
     decide_reversals,
 )
-from cashward.operators.journal import entry_lines, reversal_lines, with_details
-from cashward.operators.notes import detail_lines, note_pages, oversized_notes, whole_notes
+from cashward.operators.journal import entry_lines, reversal_lines
+from cashward.operators.notes import detail_lines, note_pages, oversized_notes, with_details
 from cashward.operators.numbering import assign_line_ids, assign_series, taken_places
 from cashward.operators.replay import IS_KNOWN_ACTION, QUEUE_PLACE, decide_requests
 from cashward.plans.frames import stack
@@ -305,7 +305,7 @@ def _post_entries(store: LedgerStore, run: str, decisions: DataFrame, notes: boo
             return lines
         if count := oversized.count():
             _log.warning("%d notes of %s are too long, and refer to their pages.", count, run)
-        return with_details(lines, whole_notes(pages, oversized if count else None))
+        return with_details(lines, pages, oversized if count else None)
 
     pages = oversized = None
     if notes:

@@ -25,7 +25,7 @@ from cashward.plans.skew import lookup_join
 from cashward.sources import files
 from cashward.sources.claims import ReuseError, claim
 from cashward.sources.exports import export_path
-from cashward.sources.run_table import LONG_VALUES, MARKED, latest
+from cashward.sources.run_table import LONG_NOTES, MARKED, latest
 from cashward.sources.runs import FINISHED
 from cashward.sources.schemas import LAYOUTS, MONEY, Layout
 from cashward.sources.store import LedgerStore, with_flags
@@ -146,7 +146,7 @@ def _write_files(store: LedgerStore, series: DataFrame, flags: DataFrame, folder
 
 
 def _write_as(layout: Layout, rows: DataFrame, folder: str) -> None:
-    writer = layout.to_export(rows).write.options(**MARKED, **LONG_VALUES)
+    writer = layout.to_export(rows).write.options(**MARKED, **LONG_NOTES)
     writer.parquet(export_path(folder, layout, "parquet"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from cashward.functions.documents import is_unset
 from cashward.functions.money import money
 from cashward.ledger import BOOK, YEAR
-from cashward.operators.components import COMPONENT, COMPONENT_TOTALS
+from cashward.operators.components import COMPONENT_TOTALS
 from cashward.operators.policy import ACCOUNT_SETTINGS
 from cashward.operators.series import lines_of
 
@@ -127,10 +127,3 @@ def reversal_lines(decisions: DataFrame, gl_lines: DataFrame) -> DataFrame:
         f"{money('-amount')} AS amount",
         f"{_REVERSAL_NOTE} AS notes",
     )
-
-
-def with_details(lines: DataFrame, notes: DataFrame) -> DataFrame:
-    """Append each component's audit text to the notes of its two lines."""
-    return lines.join(notes.selectExpr(*COMPONENT, "details"), COMPONENT, "left").selectExpr(
-        "* EXCEPT (notes, details)", "concat(notes, details) AS notes"
-    )

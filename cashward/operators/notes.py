@@ -8,6 +8,7 @@ from cashward.functions.entry_numbers import HAS_EXACT_PREFIX
 from cashward.functions.expressions import named
 from cashward.functions.money import formatted
 from cashward.operators.components import COMPONENT, IS_CURRENT_MEMO, open_items, settlements
+from cashward.plans.frames import stack
 from cashward.plans.sizing import INLINE_NOTE_BYTES, setting
 from cashward.plans.skew import lookup_join
 
@@ -108,16 +109,23 @@ def whole_notes(pages: DataFrame, oversized: DataFrame | None = None) -> DataFra
     The pages of the stored ``oversized`` notes are never brought together. Their ``details`` say
     how long they are and refer the reader to the pages.
     """
-    text = "listagg(text) WITHIN GROUP (ORDER BY page)"
-    if oversized is not None:
-        sizes = oversized.select(*COMPONENT, "note_bytes")
-        pages = lookup_join(pages, sizes, COMPONENT, "page", "left").selectExpr(
-            "* EXCEPT (text)", "if(note_bytes IS NULL, text, NULL) AS text"
-        )
-        referral = f"format_string('{_SEE_PAGES}', sum(line_count), max(note_bytes))"
-        text = f"if(max(note_bytes) IS NULL, {text}, {referral})"
-    details = f"concat('{HEADING}', {text})"
-    return pages.groupBy(*COMPONENT).agg(*named(details=details, line_count="sum(line_count)"))
+    parts, details = _joinable(pages, oversized)
+    return parts.groupBy(*COMPONENT).agg(*named(details=details, line_count="sum(line_count)"))
+
+
+def with_details(lines: DataFrame, pages: DataFrame, oversized: DataFrame | None) -> DataFrame:
+    """Append the ``details`` of each component to the ``notes`` of its two lines.
+
+    The lines travel with the pages, since a join afterwards would copy a long text several times.
+    """
+    parts, details = _joinable(pages, oversized)
+    return (
+        stack(parts, lines.selectExpr(*COMPONENT, "struct(*) AS line"))
+        .groupBy(*COMPONENT)
+        .agg(*named(details=details, lines="collect_list(line)"))
+        .selectExpr("details", "inline(lines)")
+        .selectExpr("* EXCEPT (notes, details)", "concat(notes, details) AS notes")
+    )
 
 
 def posted_note_details(gl_lines: DataFrame) -> DataFrame:
@@ -142,6 +150,19 @@ def posted_note_details(gl_lines: DataFrame) -> DataFrame:
     )
 
 
+def _joinable(pages: DataFrame, oversized: DataFrame | None) -> tuple[DataFrame, str]:
+    """The pages without the text of oversized notes, and the aggregate that gives ``details``."""
+    text = "listagg(text) WITHIN GROUP (ORDER BY page)"
+    if oversized is not None:
+        sizes = oversized.select(*COMPONENT, "note_bytes")
+        pages = lookup_join(pages, sizes, COMPONENT, "page", "left").selectExpr(
+            "* EXCEPT (text)", "if(note_bytes IS NULL, text, NULL) AS text"
+        )
+        referral = f"format_string('{_SEE_PAGES}', sum(line_count), max(note_bytes))"
+        text = f"if(max(note_bytes) IS NULL, {text}, {referral})"
+    return pages, f"concat('{HEADING}', {text})"
+
+
 def _document(doc_type: str, doc_number: str, day: str, amount: str | None = None) -> str:
     """``<type>-<number> / <date>``, then `` / <amount>`` if given; null if any part is null."""
     tail = f", ' / ', {amount}" if amount else ""

@@ -20,7 +20,8 @@ _DEFAULTS = {
     ROWS_PER_TASK: 100_000,
     SMALL_INPUT_BYTES: 8 << 20,
     LOOKUP_BUCKET_BYTES: 64 << 20,
-    INLINE_NOTE_BYTES: 1_800_000_000,
+    # One value ends at 2**31 bytes. The rest is for the other notes in a reader's batch of rows.
+    INLINE_NOTE_BYTES: 2_100_000_000,
 }
 
 # What Spark gives as the size of a source that it knows nothing about.

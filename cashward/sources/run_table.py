@@ -22,12 +22,16 @@ _RUN_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
 # Writer options that ask for the marker even where a cluster has turned it off.
 MARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
-# Writer options for values of any length. Parquet otherwise gathers a hundred rows before it looks
-# at their size, and neither a page nor a reader's batch of rows can exceed 2 GB.
-LONG_VALUES = {
+# Writer options for ``notes`` of any length. Parquet otherwise gathers a hundred rows before it
+# looks at their size, though neither a page nor a reader's batch of rows can exceed 2 GB. It would
+# also copy each value for a dictionary and for statistics, and Snappy would take it in one piece.
+LONG_NOTES = {
     "parquet.page.size.row.check.min": "1",
     "parquet.page.size.row.check.max": "1",
-    "parquet.block.size": str(32 << 20),
+    "parquet.block.size": str(2 << 20),
+    "parquet.enable.dictionary#notes": "false",
+    "parquet.column.statistics.enabled#notes": "false",
+    "compression": "zstd",
 }
 
 Save = Callable[[DataFrameWriter, str], None]

@@ -34,7 +34,7 @@ from cashward.plans.frames import stack
 from cashward.plans.scratch import materialize, scratch_scope
 from cashward.sources.claims import ReuseError, claim, claim_tables
 from cashward.sources.fingerprints import listing_fingerprint
-from cashward.sources.run_table import LONG_VALUES, STEP_MARK, RunTable, check_run_id, latest
+from cashward.sources.run_table import LONG_NOTES, STEP_MARK, RunTable, check_run_id, latest
 from cashward.sources.runs import ABANDONED, FINISHED, RunLog
 
 _CARRY = "carry"
@@ -71,7 +71,7 @@ class LedgerStore:
             self.spark,
             f"{self.path}/{name}",
             lambda run: self.runs.ending(run) == ABANDONED,
-            LONG_VALUES if name.endswith("gl_lines") else None,
+            LONG_NOTES if name.endswith("gl_lines") else None,
         )
         return self._tables.setdefault(name, table)
 

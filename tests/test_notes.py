@@ -6,6 +6,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from cashward import (
     LedgerStore,
@@ -53,6 +54,16 @@ def test_parsing_a_note_gives_back_its_documents_in_order(spark, long_year):
     assert parsed.collect() == [(f"I-{item_id}", item_id - Decimal("0.25")) for item_id in ITEM_IDS]
 
 
+def test_a_note_of_hundreds_of_megabytes_is_posted_whole(spark, long_year, output):
+    export = open_export(spark, long_year)
+    padded = F.expr("if(book_id = 1, rpad(doc_number, 24000, sha(doc_number)), doc_number)")
+    ledger = export.replace(items=export.items.withColumn("doc_number", padded))
+    run = close_years(ledger, ledger.years.where(f"year_id = {Y2018}"), output, "a", notes=True)
+    assert run.oversized_notes.isEmpty()
+    lines = run.lines.where("book_id = 1 AND octet_length(notes) > 12000 * 24000")
+    assert rows_of(lines, "endswith(notes, ' / 8,998.75\\n')") == {(True,): 2}
+
+
 def _limited(spark, note_bytes: int):
     session = spark.newSession()
     session.conf.set(INLINE_NOTE_BYTES, str(note_bytes))
