@@ -15,23 +15,24 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cashward.llm.arrays import Ragged
 from cashward.llm.frames import store
 from cashward.llm.tasks import map_groups
 from cashward.llm.vectors import (
     QUERIES_PER_BATCH,
+    Ranking,
     ShardedIndex,
-    best_per_query,
-    findings,
     matrix_of,
     parts_for,
     usable_vectors,
 )
 
 _HIGHEST_SCORE = 2**63 - 1
-_NO_SCORE = -_HIGHEST_SCORE
+
+# No sum of products of longs comes near half the range of this many bytes.
+_EXACT_BYTES = 24
+_EXACT_LIMIT = 1 << 8 * _EXACT_BYTES - 1
 
 # Bounds are sums of doubles; this share of the summands' sizes more than makes up for rounding.
 _ROUNDING = 1e-9
@@ -76,13 +77,13 @@ def top_inner_products(
     """For each of ``quantize``'s rows, the ``k`` highest scores of other ids, or all if fewer.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller id. A
-    score beyond the range of a long is clamped, and a shorter vector counts as filled up with
-    zeros. An empty index or query table gives no rows.
+    score beyond the range of a long is ranked by its exact value and shown clamped. A shorter
+    vector counts as filled up with zeros. An empty index or query table gives no rows.
     """
-    found = index.search(
-        queries, lambda blocks: partial(BlockShard(blocks).top, k=k), "long", queries_per_batch
+    ranking = Ranking(k, {"score": "long", "exact": "binary"}, highest_first=True)
+    return index.search(
+        queries, lambda blocks: partial(BlockShard(blocks).top, k=k), ranking, queries_per_batch
     )
-    return best_per_query(found, k, F.desc("score"))
 
 
 class BlockShard:
@@ -103,8 +104,9 @@ class BlockShard:
         terms = _terms(weights)
         magnitudes = np.abs(terms) @ np.abs(self._maxima).T
         bounds = np.maximum(terms, 0) @ self._maxima.T + _ROUNDING * magnitudes
-        bounds, may_overflow = bounds.clip(min=_NO_SCORE), magnitudes > 2.0**62
-        best_scores = np.full((len(asked), k), _NO_SCORE)
+        may_overflow = magnitudes > 2.0**62
+        kind, no_score = (object, -_EXACT_LIMIT) if may_overflow.any() else (int, -_HIGHEST_SCORE)
+        best_scores = np.full((len(asked), k), no_score, kind)
         best_ids = np.zeros((len(asked), k), np.int64)
 
         active = np.arange(len(asked))
@@ -117,7 +119,8 @@ class BlockShard:
             self.blocks_scored += len(blocks)
             ids = self._ids[blocks]
             scores = _scores(self._forward[blocks], weights[active], may_overflow[active, blocks])
-            scores[~self._filled[blocks] | (ids == asked[active, None])] = _NO_SCORE
+            scores = scores.astype(kind, copy=False)
+            scores[~self._filled[blocks] | (ids == asked[active, None])] = no_score
 
             enters = scores.max(axis=1) >= best_scores[active, -1]
             rows = active[enters]
@@ -126,7 +129,18 @@ class BlockShard:
             order = np.lexsort((ids, -scores))[:, :k]
             best_scores[rows] = np.take_along_axis(scores, order, axis=1)
             best_ids[rows] = np.take_along_axis(ids, order, axis=1)
-        return findings(asked, best_ids, best_scores, best_scores != _NO_SCORE)
+        real = best_scores != no_score
+        return _findings(asked[real.nonzero()[0]], best_ids[real], best_scores[real])
+
+
+def _findings(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> pa.Table:
+    """Result rows. A clamped score comes with bytes that sort like its ``exact`` value."""
+    exact = np.full(len(scores), None)
+    for at in np.flatnonzero(np.abs(scores) >= _HIGHEST_SCORE):
+        exact[at] = (scores[at] + _EXACT_LIMIT).to_bytes(_EXACT_BYTES, "big")
+    clamped = scores.clip(-_HIGHEST_SCORE, _HIGHEST_SCORE).astype(np.int64)
+    columns = [query_ids, ids, clamped, pa.array(exact, pa.binary())]
+    return pa.table(columns, ["query_id", "vec_id", "score", "exact"])
 
 
 def _terms(vectors: np.ndarray) -> np.ndarray:
@@ -138,8 +152,8 @@ def _scores(blocks: np.ndarray, weights: np.ndarray, may_overflow: np.ndarray) -
     """Each query's products with the vectors of its block, in Python integers where need be."""
     scores = np.einsum("qbd,qd->qb", blocks, weights)
     for query in np.flatnonzero(may_overflow):
-        exact = blocks[query].astype(object) @ weights[query].astype(object)
-        scores[query] = exact.clip(_NO_SCORE + 1, _HIGHEST_SCORE)
+        scores = scores.astype(object, copy=False)
+        scores[query] = blocks[query].astype(object) @ weights[query].astype(object)
     return scores
 
 

@@ -9,7 +9,6 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cashward.llm.arrays import Ragged
 from cashward.llm.frames import store
@@ -17,8 +16,8 @@ from cashward.llm.pruned_graph import GraphShape, beam_search, build_graph
 from cashward.llm.tasks import map_groups
 from cashward.llm.vectors import (
     QUERIES_PER_BATCH,
+    Ranking,
     ShardedIndex,
-    best_per_query,
     matrix_of,
     parts_for,
     usable_vectors,
@@ -60,13 +59,12 @@ def nearest_neighbours(
     double precision; ties go to the smaller id. Queries are cleaned like the indexed rows, and an
     empty index or query table gives no rows. A wider ``beam`` finds more and costs more.
     """
-    found = index.search(
+    return index.search(
         usable_vectors(queries, _NOT_ZERO),
         lambda nodes: partial(_GraphShard(nodes).nearest, k=k, beam=max(beam, k + 1)),
-        "double",
+        _nearest_first(k),
         queries_per_batch,
     )
-    return best_per_query(found, k, F.asc("score"))
 
 
 def measure_recall(
@@ -79,14 +77,17 @@ def measure_recall(
     compared = index.search(
         usable_vectors(queries, _NOT_ZERO),
         lambda nodes: partial(_GraphShard(nodes).truly_nearest, k=k),
-        "double",
-        QUERIES_PER_BATCH,
+        _nearest_first(k),
     )
-    true = best_per_query(compared, k, F.asc("score")).select("query_id", "vec_id")
+    true = compared.select("query_id", "vec_id")
     met = true.join(nearest_neighbours(index, queries, k, beam), true.columns, "left")
     return met.selectExpr("try_divide(count(rank), count(*))").first()[0]
 
 
+def _nearest_first(k: int) -> Ranking:
+    return Ranking(k, {"score": "double"}, highest_first=False)
+
+
 class _Frame:
     """Single-precision coordinates that keep a shard's differences, whatever its place and size."""
 

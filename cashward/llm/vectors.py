@@ -1,27 +1,61 @@
-"""What both vector searches share: clean input, and sending batches of queries to index shards."""
+"""What both vector searches share: clean input, and passing batches of queries by index shards."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cashward.llm.arrays import Ragged
+from cashward.llm.arrays import Ragged, run_starts
 from cashward.llm.frames import store
-from cashward.llm.tasks import ship_library
+from cashward.llm.tasks import map_groups, map_partitions
+from cashward.plans.frames import stack
 
-# A shard is shuffled once for each batch of this many queries, and searched a portion at a time.
-QUERIES_PER_BATCH = 16_384
+# Queries are broadcast one batch at a time: about this many, and fewer if they are so wide that
+# their components would pass the second bound. They are searched a portion at a time.
+QUERIES_PER_BATCH = 65_536
+_COMPONENTS_PER_BATCH = 4 << 20
 _QUERIES_AT_ONCE = 512
 
 ShardSearch = Callable[[pa.Table], pa.Table]
 
 
+@dataclass(frozen=True)
+class Ranking:
+    """Each query keeps its best ``k`` by the ``measures``, with ties going to the smaller id."""
+
+    k: int
+    measures: dict[str, str]
+    highest_first: bool
+
+    @property
+    def schema(self) -> str:
+        return ", ".join(["query_id long, vec_id long", *map(" ".join, self.measures.items())])
+
+    def best_of(self, found: pa.Table) -> pa.Table:
+        """The rows in memory that are still in the running."""
+        direction = "descending" if self.highest_first else "ascending"
+        measures = [(name, direction) for name in self.measures]
+        found = found.sort_by([("query_id", "ascending"), *measures, ("vec_id", "ascending")])
+        asked = found["query_id"].to_numpy()
+        by_query = Ragged(asked, np.append(np.flatnonzero(run_starts(asked)), len(asked)))
+        return found.filter(by_query.positions() < self.k)
+
+    def ranked(self, found: DataFrame) -> DataFrame:
+        """Merge what all tasks found into each query's ``rank`` 1 to ``k``."""
+        measures = map(F.desc if self.highest_first else F.asc, self.measures)
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(*measures, "vec_id"))
+        numbered = found.select("query_id", rank.alias("rank"), "vec_id", "score")
+        return numbered.where(F.col("rank") <= self.k)
+
+
 @dataclass(frozen=True)
 class ShardedIndex:
     """A stored table whose ``shard`` column runs from 0 to ``shards - 1``; a shard fits a task."""
@@ -38,29 +72,34 @@ class ShardedIndex:
         self,
         queries: DataFrame,
         open_shard: Callable[[pa.Table], ShardSearch],
-        score_type: str,
-        queries_per_batch: int,
+        ranking: Ranking,
+        queries_per_batch: int = QUERIES_PER_BATCH,
     ) -> DataFrame:
-        """The (``query_id``, ``vec_id``, ``score``) rows that each shard finds for each query.
+        """The ``query_id``, ``rank``, ``vec_id`` and ``score`` of the best that any shard finds.
 
-        Neither side is broadcast, as both grow with the data: a task gets one shard and one batch.
+        Shards are read where they lie. A task takes many of them in turn and keeps only the best so
+        far, so what is shuffled grows with the queries and the cores, and not with the index.
         """
-        ship_library(queries.sparkSession)
-        queries = store(queries)
-        batches = parts_for(queries, queries_per_batch)
-        shards = self.rows.withColumn("batch", _each_below(batches))
-        asked = queries.withColumn("batch", F.pmod(F.xxhash64("vec_id"), F.lit(batches)))
-        asked = asked.withColumn("shard", _each_below(self.shards))
+        context, queries = queries.sparkSession.sparkContext, store(queries)
+        count, components = queries.selectExpr("count(*)", "nvl(sum(size(vector)), 0)").first()
+        batches = math.ceil(max(1, count / queries_per_batch, components / _COMPONENTS_PER_BATCH))
+        shards = self._packed.coalesce(2 * context.defaultParallelism)
+
+        def answers(batch: int) -> DataFrame:
+            wanted = queries.where(f"pmod(xxhash64(vec_id), {batches}) = {batch}")
+            asked = context.broadcast(wanted.toArrow())
+            visit = partial(_visit, asked=asked, open_shard=open_shard, ranking=ranking)
+            best = store(ranking.ranked(map_partitions(shards, visit, ranking.schema)))
+            asked.destroy()
+            return best
 
-        def search_tile(shard: pa.Table, batch: pa.Table) -> pa.Table:
-            if not len(shard) or not len(batch):
-                return pa.table({})
-            find = open_shard(shard)
-            starts = range(0, len(batch), _QUERIES_AT_ONCE)
-            return pa.concat_tables(find(batch.slice(at, _QUERIES_AT_ONCE)) for at in starts)
+        return stack(*map(answers, range(batches)))
 
-        tiles = shards.groupBy("shard", "batch").cogroup(asked.groupBy("shard", "batch"))
-        return tiles.applyInArrow(search_tile, f"query_id long, vec_id long, score {score_type}")
+    @cached_property
+    def _packed(self) -> DataFrame:
+        """Each shard as one value in a file of its own, which no split can tear apart."""
+        dealt = self.rows.selectExpr("*", "int(shard) AS task").repartitionById(self.shards, "task")
+        return store(map_groups(dealt, ["task"], _pack, "data binary"))
 
 
 def usable_vectors(rows: DataFrame, requirement: str = "true") -> DataFrame:
@@ -82,12 +121,6 @@ def parts_for(rows: DataFrame, rows_per_part: int) -> int:
     return max(1, math.ceil(rows.count() / rows_per_part))
 
 
-def best_per_query(found: DataFrame, k: int, best_first: Column) -> DataFrame:
-    """Merge the shards' findings into each query's ``rank`` 1 to ``k``, ties to the smaller id."""
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(best_first, "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-
 def matrix_of(lists: pa.ChunkedArray, width: int = 1) -> np.ndarray:
     """Lists as the rows of a matrix that is at least ``width`` wide, filled up with zeros."""
     rows = Ragged.of_lists(lists.combine_chunks())
@@ -96,11 +129,24 @@ def matrix_of(lists: pa.ChunkedArray, width: int = 1) -> np.ndarray:
     return matrix
 
 
-def findings(asked: np.ndarray, ids: np.ndarray, scores: np.ndarray, real: np.ndarray) -> pa.Table:
-    """The ``real`` cells of matrices with one row per query, as result rows."""
-    query_ids = np.broadcast_to(asked[:, None], ids.shape)
-    return pa.table({"query_id": query_ids[real], "vec_id": ids[real], "score": scores[real]})
-
-
-def _each_below(count: int) -> Column:
-    return F.expr(f"explode(sequence(0L, {count - 1}L))")
+def _pack(shard: pa.Table) -> pa.Table:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, shard.schema) as writer:
+        writer.write_table(shard)
+    return pa.table({"data": [sink.getvalue().to_pybytes()]})
+
+
+def _visit(
+    shards: Iterator[pa.RecordBatch],
+    asked: Broadcast,
+    open_shard: Callable[[pa.Table], ShardSearch],
+    ranking: Ranking,
+) -> Iterator[pa.RecordBatch]:
+    queries, best = asked.value, {}
+    for data in (data for batch in shards for data in batch["data"]):
+        find = open_shard(pa.ipc.open_stream(data.as_py()).read_all())
+        for at in range(0, len(queries), _QUERIES_AT_ONCE):
+            found = find(queries.slice(at, _QUERIES_AT_ONCE))
+            best[at] = ranking.best_of(pa.concat_tables([best[at], found])) if at in best else found
+    for found in best.values():
+        yield from found.to_batches()

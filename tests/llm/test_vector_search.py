@@ -78,11 +78,14 @@ def test_block_search_on_odd_rows(spark):
     assert sorted(map(tuple, found.collect())) == expected
 
 
-def test_huge_scores_are_exact_while_they_fit_and_clamped_beyond(spark):
+@pytest.mark.parametrize("shard_size", [1, 100])
+def test_huge_scores_are_ranked_exactly_and_shown_clamped(spark, shard_size):
     rows = [(0, [2**40, 1]), (1, [2**22, 1]), (2, [1e30, 0]), (3, [-1e30, 0]), (4, [0, 5])]
+    rows += [(5, [1e30, 1]), (6, [-1e30, 1])]
     vectors = quantize(frame(spark, rows, VECTORS), 1)
-    found = top_inner_products(build_block_index(vectors), vectors.where("vec_id = 0"))
-    expected = [(2, 2**63 - 1), (1, 2**62 + 1), (4, 5), (3, 2 - 2**63)]
+    index = build_block_index(vectors, block_size=1, shard_size=shard_size)
+    found, most = top_inner_products(index, vectors.where("vec_id = 0")), 2**63 - 1
+    expected = [(5, most), (2, most), (1, 2**62 + 1), (4, 5), (6, -most), (3, -most)]
     assert found.sort("rank").select("vec_id", "score").collect() == expected
 
 
