@@ -290,16 +290,9 @@ def _decide(
 
 
 def _post_entries(store: LedgerStore, run: str, decisions: DataFrame, notes: bool) -> YearRun:
-    sequences = decisions.select(*YEAR, "sequence")
+    pages, oversized = _store_notes(store, run, decisions) if notes else (None, None)
 
-    def build_pages() -> DataFrame:
-        years = decisions.where(POSTS).selectExpr(*YEAR, "start_date", "end_date")
-        ledger = focus(store.base, years)
-        pages = note_pages(detail_lines(ledger.items, ledger.applications, years))
-        posted = entry_lines(decisions).select(*COMPONENT, "sequence").distinct()
-        return lookup_join(pages, posted, COMPONENT, "page")
-
-    def build_lines() -> DataFrame:
+    def build() -> DataFrame:
         lines = assign_line_ids(require_sound(entry_lines(decisions)))
         if not notes:
             return lines
@@ -307,13 +300,24 @@ def _post_entries(store: LedgerStore, run: str, decisions: DataFrame, notes: boo
             _log.warning("%d notes of %s are too long, and refer to their pages.", count, run)
         return with_details(lines, pages, oversized if count else None)
 
-    pages = oversized = None
-    if notes:
-        pages = store.append("note_pages", run, build_pages)
-        oversized = store.append(
-            "oversized_notes", run, lambda: oversized_notes(pages).join(sequences, YEAR)
-        )
-    return YearRun(decisions, append_lines(store, run, build_lines), store.ledger(), oversized)
+    return YearRun(decisions, append_lines(store, run, build), store.ledger(), oversized)
+
+
+def _store_notes(store: LedgerStore, run: str, decisions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pages of every component that gets lines, and which of these notes are oversized."""
+    posted = entry_lines(decisions).select(*COMPONENT, "sequence").distinct()
+
+    def build_pages() -> DataFrame:
+        years = decisions.where(POSTS).selectExpr(*YEAR, "start_date", "end_date")
+        ledger = focus(store.base, years)
+        lines = detail_lines(ledger.items, ledger.applications, years)
+        return lookup_join(note_pages(lines), posted, COMPONENT, "page")
+
+    def measure() -> DataFrame:
+        return oversized_notes(pages).join(posted, COMPONENT)
+
+    pages = store.append("note_pages", run, build_pages)
+    return pages, store.append("oversized_notes", run, measure)
 
 
 def _post_reversals(store: LedgerStore, run: str, decisions: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ from cashward.sources.runs import FINISHED
 from cashward.sources.schemas import LAYOUTS, MONEY, Layout
 from cashward.sources.store import LedgerStore, with_flags
 
+_JOB = "hand_back"
 _READY = "_READY"
 _LINES, _YEARS = LAYOUTS["gltrans"], LAYOUTS["yearperiod"]
 
@@ -65,7 +66,7 @@ def hand_back(ledger: Ledger, output: str, run_id: str, destination: str) -> Del
     store, spark, destination = LedgerStore(ledger, output), ledger.spark, destination.rstrip("/")
     sender = files.lasting_name(spark, f"{store.path}/sender")
     claim(spark, f"{destination}/_sender", sender, f"{destination} serves another store.")
-    with store.run("hand_back", run_id, destination=destination) as run:
+    with store.run(_JOB, run_id, destination=destination) as run:
         series = store.append("sent_series", run, lambda: _unsent_series(store))
         flags = store.append("sent_flags", run, lambda: _unsent_flags(store))
         if run not in _written(spark, destination):
@@ -153,6 +154,6 @@ def _write_as(layout: Layout, rows: DataFrame, folder: str) -> None:
 def _written(spark: SparkSession, destination: str) -> dict[str, str]:
     """The complete folder of each run. Should two attempts complete, one of them counts."""
     ending = export_path("", _YEARS, "parquet") + "/_SUCCESS"
-    markers = files.matching(spark, f"{destination}/*{ending}")
+    markers = files.matching(spark, f"{destination}/*-*-{_JOB}.*{ending}")
     folders = [path.removesuffix(ending) for path in markers] + ready_deliveries(spark, destination)
     return {folder.rpartition("/")[2].split("-", 2)[2]: folder for folder in folders}

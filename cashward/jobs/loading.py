@@ -26,9 +26,8 @@ from cashward.sources.text import FAULT_COLUMNS, parse_text
 
 _log = logging.getLogger(__name__)
 
-# What adjusting and closing need; and that with the chart of accounts, which reports also need.
+# What adjusting and closing need.
 CLOSING_TABLES = ("settings", "years", "periods", "items", "applications", "receipts", "gl_lines")
-BOOK_TABLES = (*CLOSING_TABLES, "accounts")
 
 # The amount by which each table is controlled.
 _CONTROLS = {
@@ -50,15 +49,18 @@ class TextImport:
     rejects: DataFrame
 
 
-def load_ledger(ledger: Ledger, folder: str, tables: Sequence[str] = BOOK_TABLES) -> Ledger:
+def load_ledger(ledger: Ledger, folder: str, tables: Sequence[str] | None = None) -> Ledger:
     """Write a ledger's tables to ``folder``, placed for the jobs to come, and open them there.
 
-    Rows that were exported twice are stored once; nothing else is dropped or repaired. A folder
-    is loaded from one export. Loading the same rows again, from whatever files, only completes a
-    load that stopped. If any value differs, ``ChangedInputError`` names the tables and nothing is
-    written; ``refresh_loaded`` takes in a newer or corrected export.
+    By default these are the tables that closing needs, and whichever others the export has. Rows
+    that were exported twice are stored once; nothing else is dropped or repaired.
+
+    A folder is loaded from one export. Loading the same rows again, from whatever files, only
+    completes a load that stopped. If any value differs, ``ChangedInputError`` names the tables and
+    nothing is written; ``refresh_loaded`` takes in a newer or corrected export.
     """
     spark, loaded = ledger.spark, LoadedLedger(ledger.spark, folder, refreshes=[])
+    tables = tables or [name for name in TABLES if name in CLOSING_TABLES or ledger.has(name)]
     # Opening a table checks its layout, so a faulty export fails before anything is written.
     frames = {name: without_repeats(name, ledger.table(name)) for name in tables}
     done = list(filter(loaded.has, tables))
@@ -71,11 +73,6 @@ def load_ledger(ledger: Ledger, folder: str, tables: Sequence[str] = BOOK_TABLES
     return open_loaded(spark, folder)
 
 
-def tables_to_load(export: Ledger) -> list[str]:
-    """What closing needs, and whichever other tables the export has."""
-    return [name for name in TABLES if name in CLOSING_TABLES or export.has(name)]
-
-
 def for_each_table(
     spark: SparkSession, work: Callable[[str], Result], tables: Sequence[str]
 ) -> dict[str, Result]:

@@ -35,8 +35,7 @@ _POSTED = ("line_count", "credit_total", "closed_after")
 def read_ledger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the export into a typed ledger folder, and give control totals of what was stored."""
     ledger, folder = open_ledger(spark, data_dir), output_folder(spark, output)
-    loaded = loading.load_ledger(ledger, folder, loading.tables_to_load(ledger))
-    return loading.control_totals(loaded)
+    return loading.control_totals(loading.load_ledger(ledger, folder))
 
 
 def refresh_ledger(spark: SparkSession, data_dir: str, output: str, run_id: str) -> DataFrame:

@@ -41,24 +41,23 @@ class Refresh:
     """What a refresh did, as read back from the folder.
 
     ``changes`` has, per table, the rows that differed, with their ``change``. ``before`` and
-    ``after`` are the loaded tables on either side of it, without what jobs have added in ``store``.
+    ``after`` are the folder's store on either side of the refresh.
     """
 
     changes: Mapping[str, DataFrame]
-    before: LoadedLedger
-    after: LoadedLedger
-    store: LedgerStore
+    before: LedgerStore
+    after: LedgerStore
 
     @property
     def ledger(self) -> Ledger:
-        """The ledger as it is now, with the entries and flags that jobs stored in its folder."""
-        return self.store.ledger()
+        """The refreshed ledger, with the entries and flags that jobs stored in its folder."""
+        return self.after.ledger()
 
     @property
     def entries(self) -> DataFrame:
         """The ``fate`` and ``new_sequence`` of every series that jobs had stored by then."""
-        fates = self.store.fates_at(self.after.revision)
-        return no_rows(self.store.spark, _FATE) if fates is None else fates.select(*_FATE)
+        fates = self.after.revision().fates()
+        return no_rows(self.after.spark, _FATE) if fates is None else fates.select(*_FATE)
 
     @property
     def summary(self) -> DataFrame:
@@ -70,7 +69,7 @@ class Refresh:
         kinds = {kind: f"count_if(change = '{kind}')" for kind in ("inserted", "updated")}
         counts = stack(*changed).groupBy(*_EXPORT).agg(*named(**kinds))
         return (
-            control_totals(self.after)
+            control_totals(self.after.base)
             .join(counts, _EXPORT, "left")
             .fillna(0, list(kinds))
             .selectExpr(
@@ -96,6 +95,9 @@ def refresh_loaded(newer: Ledger, folder: str, run_id: str) -> Refresh:
     names = list(filter(LoadedLedger(spark, folder).has, TABLES))
     if not names:
         raise ValueError(f"No ledger was loaded into {folder}.")
+    # Entries must stay clear of staged sequences, even if the first export came without any.
+    if "gl_lines" in names and "staged_lines" not in names and newer.has("staged_lines"):
+        names.append("staged_lines")
     log.start(run, None, content_fingerprints({name: newer.table(name) for name in names}))
     if not log.ending(run):
         loaded = LoadedLedger(spark, folder)
@@ -104,11 +106,11 @@ def refresh_loaded(newer: Ledger, folder: str, run_id: str) -> Refresh:
         log.finish(run)
 
     current = LoadedLedger(spark, folder)
-    store, revision = LedgerStore(current, folder), current.refreshes.index(run)
-    store.carry_over()
-    after = current.at(revision + 1)
+    LedgerStore(current, folder).revision().carry_over()
+    revision = current.refreshes.index(run)
+    before, after = current.at(revision), current.at(revision + 1)
     changes = {name: after.changes_since(revision, name) for name in names}
-    refresh = Refresh(changes, current.at(revision), after, store)
+    refresh = Refresh(changes, LedgerStore(before, folder), LedgerStore(after, folder))
     counts = refresh.entries.selectExpr("count_if(fate = 'MOVED')", "count_if(is_contested)")
     moved, contested = counts.first()
     if moved:
@@ -125,13 +127,13 @@ def apply_correction(corrected: Ledger, folder: str, run_id: str) -> DataFrame:
     """
     refresh = refresh_loaded(corrected, folder, run_id)
 
-    def amounts(loaded: Ledger, name: str) -> DataFrame:
-        settings = refresh.store.with_changes("settings", loaded.settings)
-        years = cash_years(loaded.replace(settings=settings))
+    def amounts(store: LedgerStore, name: str) -> DataFrame:
+        ledger = store.ledger()
+        years = cash_years(ledger)
         return stack(
             years.selectExpr(*YEAR, f"explode(array{COMPONENTS}) AS component"),
-            open_balances(loaded.items, years),
-            prior_year_settled(loaded.applications, loaded.items, years),
+            open_balances(ledger.items, years),
+            prior_year_settled(ledger.applications, ledger.items, years),
         ).withColumnRenamed("amount", name)
 
     def compare() -> DataFrame:
@@ -142,7 +144,7 @@ def apply_correction(corrected: Ledger, folder: str, run_id: str) -> DataFrame:
             .selectExpr("*", f"{money('amount_after - amount_before')} AS difference")
         )
 
-    return refresh.store.table("reports/corrections").append_once(run_id, compare)
+    return refresh.after.table("reports/corrections").append_once(run_id, compare)
 
 
 def differences(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
@@ -168,10 +170,11 @@ def differences(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
 def _merge(loaded: LoadedLedger, name: str, exported: DataFrame, run: str) -> None:
     """Record how a table changed. Add its new rows, or write it anew if old ones changed too."""
     table, rows = loaded.stored(name), without_repeats(name, exported)
+    old = loaded.table(name) if loaded.has(name) else rows.where("false")
     with scratch_scope():
-        changes = table.changes.append_once(
-            run, lambda: differences(loaded.table(name), rows, key_of(name))
-        )
+        changes = table.changes.append_once(run, lambda: differences(old, rows, key_of(name)))
     kinds = {row.change for row in changes.select("change").distinct().collect()}
-    if kinds:
-        table.write(run, rows, changes.select(*rows.columns) if kinds == {"inserted"} else None)
+    if kinds - {"inserted"} or not loaded.has(name):
+        table.write(run, rows)
+    elif kinds:
+        table.write(run, rows, added=changes.select(*rows.columns))

@@ -10,7 +10,7 @@ from cashward.functions.documents import IS_INCOME_ACCOUNT
 from cashward.functions.expressions import named
 from cashward.functions.money import total
 from cashward.jobs.closing import YearRun, close_years, reclose_years, with_posted_totals
-from cashward.jobs.loading import load_ledger, tables_to_load
+from cashward.jobs.loading import load_ledger
 from cashward.jobs.posting import post_staged_series
 from cashward.jobs.refresh import Refresh, refresh_loaded
 from cashward.ledger import BOOK, SERIES, YEAR, Ledger
@@ -94,7 +94,7 @@ def carry_forward(
     Each stage opens the ledger in ``output`` afresh, so it can as well be a job of its own.
     """
     spark = older.spark
-    load_ledger(older, output, tables_to_load(older))
+    load_ledger(older, output)
     first = close_years(open_loaded(spark, output), targets, output, run_id, notes)
     refresh = refresh_loaded(newer, output, run_id)
     halves = reclose_years(open_loaded(spark, output), first.decisions, output, run_id, notes)
@@ -105,7 +105,7 @@ def close_and_report(
     export: Ledger, targets: DataFrame | None, output: str, run_id: str
 ) -> ReportedClose:
     """Load an export into ``output``, close the targets there, and store the statements."""
-    loaded = load_ledger(export, output, tables_to_load(export))
+    loaded = load_ledger(export, output)
     run = close_years(loaded, targets, output, run_id)
     store = LedgerStore(loaded, output)
     trial_balance = store.table("reports/cash_basis_trial_balance").append_once(

@@ -41,9 +41,9 @@ class LoadedTable:
         self._copies = RunTable(spark, f"{folder}/tables/{name}")
         self._spark, self._name = spark, name
 
-    def has_part_of(self, run: str) -> bool:
-        """Whether a run has stored its rows in this table."""
-        return any(part.run == run for part in self._copies.parts())
+    def has_part_of(self, *runs: str) -> bool:
+        """Whether any of the runs has stored rows in this table."""
+        return any(part.run in runs for part in self._copies.parts())
 
     def write(self, run: str, rows: DataFrame, added: DataFrame | None = None) -> None:
         """Store a run's ``rows`` once. If they differ only by some ``added`` ones, just those.
@@ -121,7 +121,7 @@ class LoadedLedger(Ledger):
         return LoadedTable(self.spark, self.folder, name)
 
     def has(self, name: str) -> bool:
-        return self.stored(name).has_part_of(FIRST_LOAD)
+        return self.stored(name).has_part_of(FIRST_LOAD, *self.refreshes)
 
     def at(self, revision: int) -> LoadedLedger:
         """The ledger as it was at an earlier revision."""

@@ -15,39 +15,26 @@ Posting an entry therefore costs as much as the entry, however large the general
     sources/          which export or loaded ledger the store belongs to
 
 A store on an export belongs to those very files. One on a loaded ledger belongs to its identity
-and outlives its refreshes: see ``cashward.operators.carryover``.
+and outlives its refreshes: see ``cashward.sources.revisions``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import cache, cached_property, partial
-from itertools import count
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashward.ledger import SETTING, YEAR, DerivedLedger, Ledger
-from cashward.operators import carryover
-from cashward.plans.frames import stack
-from cashward.plans.scratch import materialize, scratch_scope
-from cashward.sources.claims import ReuseError, claim, claim_tables
+from cashward.plans.scratch import scratch_scope
+from cashward.sources.claims import claim, claim_tables
 from cashward.sources.fingerprints import listing_fingerprint
+from cashward.sources.revisions import StoreRevision
 from cashward.sources.run_table import LONG_NOTES, STEP_MARK, RunTable, check_run_id, latest
 from cashward.sources.runs import ABANDONED, FINISHED, RunLog
 
-_CARRY = "carry"
-_CARRIED_TABLES = (
-    "gl_lines",
-    "note_pages",
-    "oversized_notes",
-    "year_flags",
-    "settings",
-    "sent_series",
-    "sent_flags",
-)
-
 
 class LedgerStore:
     """The changes to ``base`` that are kept in ``path``."""
@@ -62,7 +49,6 @@ class LedgerStore:
         self.spark = base.spark
         self.runs = RunLog(self.spark, self.path)
         self._tables: dict[str, RunTable] = {}
-        self._revision = self._carried_revision()
         self._listing = cache(lambda name: listing_fingerprint(self.base.table(name)))
 
     def table(self, name: str) -> RunTable:
@@ -76,14 +62,12 @@ class LedgerStore:
         return self._tables.setdefault(name, table)
 
     def standing(self, name: str) -> DataFrame | None:
-        """What a table adds to the base as that is now; None if nothing was ever stored in it.
+        """What a table adds to the base, leaving out what that has taken over; None if nothing."""
+        return self.revision().standing(name) if self.base.origin else self.table(name).read()
 
-        Until a job has carried the store over to a refreshed base, readers work that out anew.
-        """
-        rows = self._held(name)
-        if rows is None or not self._is_behind:
-            return rows
-        return self._carried(name, rows, lambda: self._pending_fates).selectExpr("*", "0L version")
+    def revision(self) -> StoreRevision:
+        """The store as of now, beside the revision of the loaded ledger that is its base."""
+        return StoreRevision(self.base.origin, self.runs, self.table)
 
     def append(self, name: str, run: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Add a run's rows to a table once, without listing what all earlier runs have added."""
@@ -133,11 +117,8 @@ class LedgerStore:
         check_run_id(run_id)
         name = f"{job}.{run_id}"
         self._claim_base(list(_CHANGES))
-        self._revision = self._carried_revision()
-        if self._is_behind and not self.runs.ending(name):
-            if name in self.runs.unfinished():
-                raise ReuseError(f"The ledger was refreshed after run {name} stopped; abandon it.")
-            self.carry_over()
+        if self.base.origin and not self.runs.ending(name):
+            self.revision().prepare_for(name)
         self.runs.start(name, request, fingerprints)
         with scratch_scope():
             yield name
@@ -148,43 +129,6 @@ class LedgerStore:
         present = [] if self.base.origin else filter(self.base.has, tables)
         return {name: self._listing(name) for name in present}
 
-    def carry_over(self) -> None:
-        """Store what still stands now that the base was refreshed. Every job does so first."""
-        if not self._is_behind:
-            return
-        self._claim_base([])
-        attempts = (f"{_CARRY}.{self.base.origin.revision}.{number}" for number in count())
-        run = next(name for name in attempts if self.runs.ending(name) != ABANDONED)
-        self.runs.start(run, None)
-        fates = cache(lambda: self.decisions(_CARRY).append_once(run, self._fates))
-        with scratch_scope():
-            for name in _CARRIED_TABLES:
-                if (rows := self._held(name)) is not None:
-                    # The part is named after the last version of the table that it accounts for.
-                    part = f"{run}{STEP_MARK}{self.table(name).last_version()}"
-                    build = partial(self._carried, name, rows, fates)
-                    self.table(f"carried/{name}").append_once(part, build)
-        self.runs.finish(run)
-        self._revision = self.base.origin.revision
-
-    def fates_at(self, revision: int) -> DataFrame | None:
-        """What became of each stored series at a revision of the base; None if there was none."""
-        table, runs = self.decisions(_CARRY), self.runs.finished(f"{_CARRY}.{revision}")
-        return table.read([part for part in table.parts() if part.run in runs])
-
-    def _carried_revision(self) -> int:
-        """The revision of the loaded ledger that the store was last carried over to."""
-        runs = self.runs.finished(_CARRY) if self.base.origin else ()
-        return max((int(run.split(".")[1]) for run in runs), default=0)
-
-    @property
-    def _is_behind(self) -> bool:
-        if not self.base.origin:
-            return False
-        if self.base.origin.revision < self._revision:
-            raise ReuseError(f"{self.base.origin.folder} was refreshed since; open it again.")
-        return self.base.origin.revision > self._revision
-
     def _claim_base(self, tables: Sequence[str], record: bool = True) -> None:
         identity = self.base.origin and self.base.origin.identify()
         complaint = f"{self.path} was started on another export or loaded ledger; use a new folder."
@@ -192,52 +136,6 @@ class LedgerStore:
         remedy = "use a new folder, or work on a loaded ledger, which can be refreshed"
         claim_tables(self.spark, self.path, self.listings(tables), self.path, remedy, record)
 
-    def _held(self, name: str) -> DataFrame | None:
-        """What was last carried over of a table, and all that was added to it afterwards."""
-        table, carried = self.table(name), self.table(f"carried/{name}")
-        runs = self.runs.finished(f"{_CARRY}.{self._revision}") if self._revision else ()
-        part = next((part for part in carried.parts() if part.run in runs), None) if runs else None
-        if part is None:
-            return table.read()
-        old, new = carried.read([part]), table.read(list(table.parts(int(part.step) + 1)))
-        old = old.withColumn("version", F.lit(0).cast("long"))
-        return old if new is None else stack(old, new)
-
-    def _fates(self) -> DataFrame:
-        export = self.base.origin
-        arrived = export.changes_since(self._revision, "gl_lines").where("change != 'deleted'")
-        return carryover.series_fates(self._held("gl_lines"), export, arrived)
-
-    @cached_property
-    def _pending_fates(self) -> DataFrame:
-        return materialize(self._fates())
-
-    def _carried(self, name: str, rows: DataFrame, fates: Callable[[], DataFrame]) -> DataFrame:
-        """What is left of a table's ``rows`` beside the refreshed base."""
-        export, plain = self.base.origin, rows.drop("version")
-        match name:
-            case "sent_series" | "oversized_notes" | "note_pages" if self._held("gl_lines") is None:
-                return plain
-            case "gl_lines":
-                return carryover.carried_lines(plain, fates())
-            case "sent_series":
-                followed = carryover.following_series(plain, fates(), "sequence")
-                return followed.where("fate != 'EXPORTED'").drop("fate")
-            case "oversized_notes":
-                return carryover.following_series(plain, fates(), "component").drop("fate")
-            case "note_pages":
-                return carryover.carried_pages(plain, fates(), self._held("oversized_notes"))
-            case "settings":
-                current = latest(rows, SETTING).drop("version")
-                return carryover.missing_settings(current, export.settings)
-            case "sent_flags":
-                return carryover.differing_flags(latest(rows, YEAR).drop("version"), export.years)
-            case _:
-                sent = self._held("sent_flags")
-                awaited = None if sent is None else self._carried("sent_flags", sent, fates)
-                current = latest(rows, YEAR).drop("version")
-                return carryover.carried_flags(current, export.years, awaited)
-
 
 class _StoredLedger(DerivedLedger):
     def __init__(self, store: LedgerStore):

@@ -27,13 +27,14 @@ from cashward import (
 )
 from cashward.cli import main
 from cashward.jobs import handback
+from cashward.jobs.loading import CLOSING_TABLES
 from cashward.jobs.year_end import carry_forward
 from cashward.ledger import DEFAULT_AS_OF
 from cashward.reports.queries import cash_basis_trial_balance
 from cashward.sources.claims import ReuseError
 from cashward.sources.run_table import RunTable
 from cashward.sources.runs import UnfinishedRunError
-from cashward.sources.schemas import LAYOUTS, TABLES
+from cashward.sources.schemas import LAYOUTS
 from tests.support.books import Books
 from tests.support.compare import rows_of
 from tests.support.example import AR, REVENUE, Y2018, add_series, example_books
@@ -109,12 +110,13 @@ def test_close_refresh_reopen_and_close_despite_stops(spark, export, target, out
         assert (_series(stored), _closed(stored)) == (seen, {(1, Y2018), (2, Y2018)})
 
     run = carry_forward(older, newer, target, output, "a", notes=True)
-    assert rows_of(run.moved_entries) == Counter([(1, 1, FIRST, 3)])
+    assert rows_of(run.moved_entries) == Counter([(1, 1, FIRST, 3, False)])
     old, corrected = Decimal("3224.50"), Decimal("3204.50")
     assert sorted(rows_of(run.summary)) == [
         (book, Y2018, "CREATED", FIRST, old, "REVERSED", FIRST, old, "CREATED", SECOND, new, True)
         for book, new in ((1, corrected), (2, old))
     ]
+    assert _series(run.refresh.before.ledger()) == closed_once
     ledger = open_ledger(spark, output, store=output)
     assert _series(ledger) == moved | {(4, FIRST): 8, (5, SECOND): 8}
     assert _series(ledger, 2) == {(1, FIRST): 8, (2, FIRST): 8, (3, SECOND): 8}
@@ -131,12 +133,12 @@ def test_close_refresh_reopen_and_close_despite_stops(spark, export, target, out
 
 def test_a_store_in_another_folder_follows_a_refresh(spark, export, target, tmp_path, output):
     books, folder = example_books(1), str(tmp_path / "loaded")
-    stale = load_ledger(export(books), folder, TABLES)
+    stale = load_ledger(export(books), folder, CLOSING_TABLES)
     close_years(stale, target, output, "a")
     reopen_years(stale, target, output, "a")
     with pytest.raises(ZeroDivisionError):
         close_years(stale, target, output, "b", before_closing=lambda lines: 1 / 0)
-    add_series(books, 1, 1, "took the sequence")
+    _stage(books, 1, 1)
     refresh_loaded(export(books), folder, "july")
 
     loaded = open_loaded(spark, folder)
@@ -144,7 +146,7 @@ def test_a_store_in_another_folder_follows_a_refresh(spark, export, target, tmp_
         close_years(loaded, target, output, "b")
     abandon_run(spark, output, "close.b")
     # The reversal's own sequence is still free, but it stays behind its entry.
-    carried = {(1, "took the sequence"): 2, (3, FIRST): 8, (4, FIRST): 8}
+    carried = {(3, FIRST): 8, (4, FIRST): 8}
     assert _series(open_ledger(spark, folder, store=output)) == carried
     assert _series(close_years(loaded, target, output, "c").ledger) == carried | {(5, SECOND): 8}
     own = LedgerStore(loaded, output).standing("gl_lines")
@@ -186,7 +188,7 @@ def test_posted_series_and_defaults_give_way_to_the_export(export, output):
         books.remove("settings", name=name)
     for sequence in (7, 8):
         _stage(books, 1, sequence)
-    loaded = load_ledger(export(books), output, TABLES)
+    loaded = load_ledger(export(books), output)
     post_staged_series(loaded, output, "a")
     install_defaults(loaded, DEFAULT_AS_OF, output, "a")
 
@@ -216,7 +218,7 @@ def test_another_entry_under_the_same_number_is_pointed_out(spark, export, targe
 
 def test_delivered_entries_come_back_once(spark, export, target, tmp_path, output, monkeypatch):
     books, inbox = example_books(1, 2), str(tmp_path / "inbox")
-    loaded = load_ledger(export(books), output, TABLES)
+    loaded = load_ledger(export(books), output)
     posted = close_years(loaded, target, output, "a", notes=True).lines
     write_as = handback._write_as
 
@@ -248,7 +250,7 @@ def test_delivered_entries_come_back_once(spark, export, target, tmp_path, outpu
     assert rows_of(refresh.entries, "fate", "new_sequence") == {("EXPORTED", 101): 2}
     for table in ("gl_lines", "years"):
         assert rows_of(refresh.ledger.table(table)) == rows_of(following.table(table))
-    assert posted_note_pages(refresh.store).isEmpty()
+    assert posted_note_pages(refresh.after).isEmpty()
 
     reclose_years(open_loaded(spark, output), target.where("book_id = 2"), output, "c")
     third = hand_back(open_loaded(spark, output), output, "c", inbox)

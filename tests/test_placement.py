@@ -13,7 +13,6 @@ from cashward.cli import commands
 from cashward.jobs.focus import focus
 from cashward.operators.applications import with_item
 from cashward.plans.scratch import materialize
-from cashward.sources.schemas import TABLES
 from tests.support.books import Books
 from tests.support.compare import defined, rows_of
 from tests.support.example import Y2018, add_series, example_books
@@ -44,7 +43,7 @@ def loaded_dir(spark_at_scale, messy_dir, tmp_path_factory) -> str:
         applications=export.applications.where("application_id % 3 != 0"),
         gl_lines=export.gl_lines.where("line_id % 3 != 0"),
     )
-    load_ledger(older, folder, TABLES)
+    load_ledger(older, folder)
     refresh_loaded(export, folder, "rest")
     return folder
 

@@ -13,6 +13,7 @@ from pyspark.errors import PySparkException
 
 from cashward import import_text, load_ledger, open_export, open_loaded, open_tables, stream_export
 from cashward.operators.fiscal import cash_years
+from cashward.plans.sizing import SMALL_INPUT_BYTES
 from cashward.sources.claims import ReuseError
 from cashward.sources.exports import export_path
 from cashward.sources.run_table import RunTable
@@ -211,16 +212,19 @@ def test_an_export_may_be_partitioned_by_book(spark, messy_dir, tmp_path):
 
 def test_a_loaded_ledger_holds_each_row_once_and_can_be_queried(spark, messy_dir, output):
     ledger = open_export(spark, messy_dir)
+    load_ledger(ledger, output, ["items", "receipts", "gl_lines"])
     load_ledger(ledger, output)
-    load_ledger(ledger, output, TABLES)
     loaded = open_loaded(spark, output)
     for table in TABLES:
         assert rows_of(loaded.table(table)) == Counter(set(rows_of(ledger.table(table))))
     assert rows_of(cash_years(loaded)) == rows_of(cash_years(ledger))
 
 
-def test_loaded_files_cover_separate_ranges_of_books(spark_at_scale, messy_dir, output):
-    lines = load_ledger(open_export(spark_at_scale, messy_dir), output, ["gl_lines"]).gl_lines
+def test_loaded_files_cover_separate_ranges_of_books(spark, messy_dir, output):
+    session = spark.newSession()
+    session.conf.set(SMALL_INPUT_BYTES, "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    lines = load_ledger(open_export(session, messy_dir), output, ["gl_lines"]).gl_lines
     books = sorted(pq.read_table(file)["book_id"].to_pylist() for file in lines.inputFiles())
     assert len(books) > 1
     assert sum(books, []) == sorted(sum(books, []))

@@ -86,7 +86,7 @@ def test_shuffled_deliveries_and_a_repeated_batch(runs, messy_dir, query):
     assert rows_of(result) == Counter(defined(query, messy_dir)[1])
 
 
-def test_each_requested_year_is_closed_once(spark, runs, messy, messy_dir):
+def test_each_requested_year_is_closed_once(spark, runs, messy):
     result, output = runs["stream_close_years"].result()
     years = sorted({(r.book_id, r.year_id) for r in messy.find("requests", action="close")})
     clerks = {book_id: Clerk(messy, book_id) for book_id in {book_id for book_id, _ in years}}
@@ -100,7 +100,8 @@ def test_each_requested_year_is_closed_once(spark, runs, messy, messy_dir):
     numbers = Counter((book_id, outcome.doc_number) for book_id, _, outcome in done)
     assert rows_of(result, "book_id", "doc_number") == numbers
 
-    stored = LedgerStore(open_export(spark, messy_dir), output).ledger().for_books(clerks)
+    export = open_export(spark, str(Path(output).parent))
+    stored = LedgerStore(export, output).ledger().for_books(clerks)
     assert rows_of(stored.gl_lines, "book_id", "account_id", "amount") == Counter(
         (book_id, line.account_id, line.amount)
         for book_id, clerk in clerks.items()
