@@ -82,17 +82,14 @@ def diagnose_turns(turns: DataFrame) -> DataFrame:
         "string(role) AS role",
         "string(text) AS text",
     )
-    said = "struct(role, sha2(text, 256)) AS said"
-    same_words, seen = (["conversation", "said"], ["turn"]), running_sum("1")
-    if hot_groups(rows, ["conversation"], ["turn", "text"]) is None:
-        # No conversation is too long for a task, so all windows can share one shuffle.
-        run, rows = in_windows, rows.repartition("conversation")
-        counted = run(rows.selectExpr("*", said), *same_words, seen=seen)
-    else:
-        run = with_running
-        counted = store(run(rows.selectExpr("*", said), *same_words, seen=seen))
+    # Unless a conversation is too long for a task, all windows can share one shuffle.
+    is_any_long = hot_groups(rows, ["conversation"], ["turn", "text"]) is not None
+    run = with_running if is_any_long else in_windows
+    rows = rows if is_any_long else rows.repartition("conversation")
+    said = rows.selectExpr("*", "struct(role, sha2(text, 256)) AS said")
+    counted = run(said, ["conversation", "said"], ["turn"], seen=running_sum("1"))
     placed = run(
-        counted,
+        store(counted) if is_any_long else counted,
         ["conversation"],
         ["turn", "role", "text", "seen"],
         number=running_sum("1"),

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from itertools import pairwise, product
+from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cashward.llm.arrays import offsets_of
 from cashward.llm.language import LanguageModel, identify_languages
+from cashward.llm.spelling import spell
 from cashward.llm.viterbi import best_labels
 from tests.llm.corpora import frame, kept_their_clashing_columns, prose, with_clashing_columns
 
 LABELLED = "lang string, text string"
+MIX = ("plain", "plain", "harsh", "harsh", "cyrillic")
 
 
 @pytest.fixture(scope="module")
@@ -85,6 +89,25 @@ def test_spans_follow_the_languages_of_a_mixed_text(spark, model):
     assert (row.lang_pred, row.score) == ("plain", pytest.approx(letters[1] / sum(letters)))
 
 
+def test_short_texts_get_the_best_of_all_labellings(spark, model):
+    random = Random(1)
+    texts = [
+        [prose(1, (n, at), language) for at, language in enumerate(random.choices(MIX, k=7))]
+        for n in range(30)
+    ]
+    rows = identify(spark, model, list(map(" ".join, texts)), switch_penalty=12)
+    for words, row in zip(texts, rows):
+        scores = model.score(spell(pa.array(words)))
+
+        def total(labels) -> float:
+            changes = sum(one != other for one, other in pairwise(labels))
+            return scores[labels, range(7)].sum() - 12 * changes
+
+        best = max(product(range(3), repeat=7), key=total)
+        found = [span.lang for span in row.spans for _ in row.text[span.start : span.end].split()]
+        assert found == [model.languages[label] for label in best]
+
+
 def test_the_penalty_decides_whether_a_loan_word_is_a_span(spark, model):
     texts = [f"{prose(20, 1)} zchgrx {prose(20, 2)}"]
     [[smooth], [jumpy]] = (identify(spark, model, texts, switch_penalty=cost) for cost in (50, 1))
