@@ -19,13 +19,17 @@ from cashward.jobs.recovery import abandon_run
 from cashward.jobs.refresh import apply_correction, refresh_loaded
 from cashward.ledger import Ledger
 from cashward.session import build_session
+from cashward.sources.claims import ChangedInputError, ReuseError
 from cashward.sources.exports import open_export, open_tables, stream_export
-from cashward.sources.loaded import open_ledger, open_loaded
+from cashward.sources.loaded import LoadedLedger, open_ledger, open_loaded
 from cashward.sources.store import LedgerStore
 
 __all__ = [
+    "ChangedInputError",
     "Ledger",
     "LedgerStore",
+    "LoadedLedger",
+    "ReuseError",
     "abandon_run",
     "adjust_years",
     "apply_correction",

@@ -41,9 +41,8 @@ def assemble_notes(lines: DataFrame, output: str | None = None) -> DataFrame:
     folder = output_folder(spark, output)
     oversized_notes(pages).write.parquet(f"{folder}/notes")
     oversized = spark.read.parquet(f"{folder}/notes")
-    lookup_join(pages, oversized.select(*COMPONENT), COMPONENT, "page").write.parquet(
-        f"{folder}/pages"
-    )
+    their_pages = lookup_join(pages, oversized.select(*COMPONENT), COMPONENT, "page")
+    their_pages.write.parquet(f"{folder}/pages")
     write_note_texts(spark.read.parquet(f"{folder}/pages"), COMPONENT, f"{folder}/texts")
     complaint = f"{oversized.count()} notes are too long for one value, and are whole in {folder}."
     warnings.warn(complaint, OversizedNoteWarning, stacklevel=2)
