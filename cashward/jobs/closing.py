@@ -22,7 +22,7 @@ from cashward.functions.expressions import named
 from cashward.functions.money import CREDIT_TOTAL, or_zero, total
 from cashward.jobs.focus import focus
 from cashward.jobs.posting import append_lines, require_sound
-from cashward.ledger import SERIES, YEAR, Ledger
+from cashward.ledger import BOOK, SERIES, YEAR, Ledger
 from cashward.operators.accounts import with_accounts
 from cashward.operators.components import COMPONENT
 from cashward.operators.decisions import (
@@ -39,6 +39,7 @@ from cashward.operators.replay import IS_KNOWN_ACTION, QUEUE_PLACE, decide_reque
 from cashward.plans.frames import stack
 from cashward.plans.scratch import reusable
 from cashward.plans.skew import lookup_join
+from cashward.plans.skipping import narrowing
 from cashward.sources.claims import ReuseError
 from cashward.sources.run_table import STEP_MARK
 from cashward.sources.store import LedgerStore
@@ -179,19 +180,28 @@ def carry_out_queue(
     once_per: list[str],
     decide: Callable[[DataFrame], DataFrame],
 ) -> YearRun:
-    """Carry out the requests whose ``once_per`` columns ``job`` has not met before."""
+    """Carry out the requests whose ``once_per`` columns ``job`` has not met before.
 
-    def decide_new() -> DataFrame:
+    Decisions, lines and flags are stored in order of book, so that later runs can skip most.
+    """
+
+    def new_requests() -> DataFrame:
         done = store.decisions(job).read()
-        new = requests if done is None else reusable(requests.join(done, once_per, "left_anti"))
-        return decide(new)
+        if done is None:
+            return requests
+        if "book_id" in once_per:
+            done = narrowing(requests, "book_id")(done)
+        return reusable(requests.join(done, once_per, "left_anti"))
+
+    def decide_new() -> DataFrame:
+        return decide(new_requests()).sortWithinPartitions(*BOOK)
 
     def build_lines() -> DataFrame:
         lines = require_sound(entry_lines(decisions))
         of_posted_entries = decisions.where("entry IS NULL AND status = 'REVERSED'")
         if not of_posted_entries.isEmpty():
             lines = stack(lines, _mirrored_lines(store, of_posted_entries))
-        return assign_line_ids(lines)
+        return assign_line_ids(lines).sortWithinPartitions(*BOOK)
 
     def final_flags() -> DataFrame:
         last_flag = f"max_by(closed_after, {QUEUE_PLACE})"
@@ -199,7 +209,7 @@ def carry_out_queue(
 
     decisions = store.append(f"decisions/{job}", run, decide_new)
     lines = append_lines(store, run, build_lines)
-    store.append("year_flags", run, final_flags)
+    store.append("year_flags", run, lambda: final_flags().sortWithinPartitions(*BOOK))
     return YearRun(decisions, lines, store.ledger())
 
 

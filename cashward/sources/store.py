@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from cashward.ledger import SETTING, YEAR, DerivedLedger, Ledger
 from cashward.plans.scratch import scratch_scope
+from cashward.plans.skipping import Narrow
 from cashward.sources.claims import claim, claim_tables
 from cashward.sources.fingerprints import listing_fingerprint
 from cashward.sources.revisions import StoreRevision
@@ -91,14 +92,20 @@ class LedgerStore:
         """The ledger with all stored changes applied, as of each table's first use."""
         return _StoredLedger(self)
 
-    def with_changes(self, name: str, exported: DataFrame) -> DataFrame:
-        """Apply the stored changes of a ledger table to some or all of its ``exported`` rows."""
+    def with_changes(
+        self, name: str, exported: DataFrame, narrow: Narrow = lambda rows: rows
+    ) -> DataFrame:
+        """Apply the stored changes of a ledger table to some or all of its ``exported`` rows.
+
+        ``narrow`` cuts both down to some books, and the result is then right for those alone.
+        """
+        exported = narrow(exported)
         if name not in _CHANGES:
             return exported
         self._claim_base([name], record=False)
         table, apply = _CHANGES[name]
         changes = self.standing(table)
-        return exported if changes is None else apply(exported, changes)
+        return exported if changes is None else apply(exported, narrow(changes))
 
     @contextmanager
     def run(

@@ -14,6 +14,7 @@ from cashward.operators.numbering import numbering_digest
 from cashward.operators.replay import IS_KNOWN_ACTION, QUEUE_PLACE, decide_queue
 from cashward.plans.frames import conform, no_rows
 from cashward.plans.skew import lookup_join
+from cashward.plans.skipping import clustered, narrowing
 from cashward.sources.run_table import RunTable
 from cashward.sources.store import LedgerStore
 from cashward.streaming.job import StreamJob, for_each_stateful_batch
@@ -61,7 +62,8 @@ def track_year_requests(requests: DataFrame, years: DataFrame, output: str) -> S
     def store(new: DataFrame, batch_id: int) -> None:
         rejected.append_batch(batch_id, lambda: new.where(f"{IS_KNOWN_ACTION} IS NOT TRUE"))
         rejected.snapshot(rejected.last_version())
-        known = lookup_join(new.where(IS_KNOWN_ACTION), flags, YEAR, "request_id", "left")
+        own_flags = narrowing(new, "book_id")(flags)
+        known = lookup_join(new.where(IS_KNOWN_ACTION), own_flags, YEAR, "request_id", "left")
         counted = known.selectExpr("*", f"{work} AS work", "1 AS request_count")
         work_list.merge(batch_id, counted, request_count="sum(request_count)", **latest)
 
@@ -78,7 +80,8 @@ def close_on_request(requests: DataFrame, ledger: Ledger, output: str) -> Stream
     """Adjust and close each year when its first close request arrives.
 
     Every micro-batch is a run on the ledger stored in ``output``, named after the batch. A batch
-    that Spark repeats after a crash thus resumes its run instead of posting again.
+    that Spark repeats after a crash thus resumes its run instead of posting again. Of what earlier
+    batches decided and posted, it reads only the pages that hold its own books.
     """
     store = LedgerStore(ledger, output)
     decide = _decider(store)
@@ -94,7 +97,7 @@ def close_on_request(requests: DataFrame, ledger: Ledger, output: str) -> Stream
             written = {table: table.last_version() for table in map(store.table, _WRITTEN_TABLES)}
         # Only now can the run no longer be abandoned, which a snapshot would not notice.
         for table, version in written.items():
-            table.snapshot(version)
+            table.snapshot(version, lambda rows: clustered(rows, BOOK))
 
     def outcomes() -> DataFrame:
         decisions = store.finished_decisions(_CLOSING_JOB)
@@ -123,14 +126,15 @@ def _decider(store: LedgerStore) -> Callable[[DataFrame], DataFrame]:
     numbering = by_book("numbering", journals, lambda: numbering_digest(export))
 
     def decide(requests: DataFrame) -> DataFrame:
-        documented = years.near(requests)
+        own = narrowing(requests, "book_id")
+        documented = own(years.near(requests))
         current = export.replace(
-            years=store.with_changes("years", documented.select(*export.years.columns)),
-            settings=store.with_changes("settings", settings.near(requests)),
+            years=store.with_changes("years", documented.select(*export.years.columns), own),
+            settings=store.with_changes("settings", settings.near(requests), own),
         )
         sums = documented.drop("start_date", "end_date", "is_closed")
         targets = target_years(current, requests).join(sums, YEAR, "left")
-        lines = store.with_changes("gl_lines", numbering.near(requests))
+        lines = store.with_changes("gl_lines", numbering.near(requests), own)
         return decide_queue(requests, with_entries(targets, lines), lines)
 
     return decide

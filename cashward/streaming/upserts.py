@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cashward.functions.expressions import named
 from cashward.plans.frames import conform, no_rows
+from cashward.plans.skipping import clustered, narrowing
 from cashward.sources.run_table import RunTable, latest
 
 
@@ -25,7 +26,8 @@ class UpsertTable:
     """Rows by key, stored as the rows that each micro-batch changed; the latest row wins.
 
     A snapshot leaves out the outdated rows, so neither listing nor reading keeps pace with the
-    number of batches.
+    number of batches. Rows are stored in order of their key, whose first column is an integer, and
+    a batch reads only the pages that hold its own values of that column.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: dict[str, str], values: dict[str, str]):
@@ -40,13 +42,18 @@ class UpsertTable:
         if rows is None:
             return no_rows(self._table.spark, self._types)
         if keys is not None:
-            rows = rows.join(keys, self._key, "left_semi")
+            nearby = narrowing(keys, self._key[0])
+            rows = nearby(rows).join(keys, self._key, "left_semi")
         return (self._current(rows) if self._table.last_version() > 1 else rows).drop("version")
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Store ``rows``, one per key, in place of the old ones. A repeated batch is ignored."""
-        self._table.append_batch(batch_id, lambda: conform(rows, self._types))
-        self._table.snapshot(self._table.last_version(), self._current)
+        self._table.append_batch(
+            batch_id, lambda: conform(rows, self._types).sortWithinPartitions(*self._key)
+        )
+        self._table.snapshot(
+            self._table.last_version(), lambda stored: clustered(self._current(stored), self._key)
+        )
 
     def merge(self, batch_id: int, rows: DataFrame, **aggregates: str) -> None:
         """Merge ``rows`` into the stored rows of the same keys, by one aggregate for each value."""
