@@ -15,6 +15,7 @@ ROWS_PER_TASK = "spark.cashward.rowsPerTask"
 SMALL_INPUT_BYTES = "spark.cashward.smallInputBytes"
 LOOKUP_BUCKET_BYTES = "spark.cashward.lookupBucketBytes"
 INLINE_NOTE_BYTES = "spark.cashward.inlineNoteBytes"
+KEY_FILTER_BYTES = "spark.cashward.keyFilterBytes"
 
 _DEFAULTS = {
     ROWS_PER_TASK: 100_000,
@@ -22,6 +23,7 @@ _DEFAULTS = {
     LOOKUP_BUCKET_BYTES: 64 << 20,
     # One value ends at 2**31 bytes. The rest is for the other notes in a reader's batch of rows.
     INLINE_NOTE_BYTES: 2_100_000_000,
+    KEY_FILTER_BYTES: 48 << 20,
 }
 
 # What Spark gives as the size of a source that it knows nothing about.
