@@ -25,12 +25,13 @@ def sparse_join(
 ) -> DataFrame:
     """An ``inner`` or ``left`` join that moves few of the ``rows`` that have no match.
 
-    ``extras`` is read several times, so it should be a stored frame.
+    ``extras`` is read several times, so it should be a stored frame. It is never broadcast: Spark
+    would judge it by its compressed files, which put no bound on its lists and texts in memory.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A sparse join is 'inner' or 'left', not {how!r}.")
     suspects, clear = split_by_keys(rows, extras, keys)
-    joined = suspects.join(extras, keys, how)
+    joined = suspects.join(extras.hint("merge"), keys, how)
     return stack(joined, clear) if how == "left" else joined
 
 
