@@ -23,6 +23,7 @@ from xxhash import xxh3_64_intdigest
 from cashward.llm.arrays import utf8
 from cashward.llm.frames import DOCUMENT_KEY, Carried, document_key, fields_of, store
 from cashward.llm.tasks import map_batches, map_column
+from cashward.plans.bypass import sparse_join
 from cashward.plans.skew import lookup_join
 
 # The rolling hash is a polynomial in an odd base over the last few lines.
@@ -56,7 +57,8 @@ def remove_repeated_chunks(docs: DataFrame, horizon: int = 1, digest_bits: int =
     cleaned = map_column(
         F.struct("text", "spans"), _cut, "struct<kept: string, n_lines: long, n_removed: long>"
     )
-    result = keyed.join(_spans_by_document(repeats), "key", "left").select("*", fields_of(cleaned))
+    marked = sparse_join(keyed, _spans_by_document(repeats), ["key"], "left")
+    result = marked.select("*", fields_of(cleaned))
     return carried.restore(result.withColumn("text", F.col("kept")), "n_lines", "n_removed")
 
 
@@ -88,8 +90,8 @@ def _repeated_chunks(texts: DataFrame, horizon: int, digest_bits: int) -> DataFr
     # Joined straight from its aggregation, a lookup would fix the tasks and none could be split.
     recurring = store(chunks.groupBy("digest").count().where("count > 1").select("digest"))
     suspects = _spans_by_document(lookup_join(chunks, recurring, ["digest"], "key"))
-    fetch = partial(_bodies, bits=digest_bits)
-    bodies = store(map_batches(texts.join(suspects, "key"), fetch, f"{_CHUNK}, body binary"))
+    suspected, fetch = sparse_join(texts, suspects, ["key"]), partial(_bodies, bits=digest_bits)
+    bodies = store(map_batches(suspected, fetch, f"{_CHUNK}, body binary"))
     origin = F.min(F.struct("key", "span")).alias("origin")
     originals = store(bodies.groupBy("digest", F.col("body").alias("original")).agg(origin))
     return (
@@ -100,7 +102,7 @@ def _repeated_chunks(texts: DataFrame, horizon: int, digest_bits: int) -> DataFr
 
 
 def _spans_by_document(chunks: DataFrame) -> DataFrame:
-    return chunks.groupBy("key").agg(F.collect_set("span").alias("spans"))
+    return store(chunks.groupBy("key").agg(F.collect_set("span").alias("spans")))
 
 
 def _chunks(batch: pa.RecordBatch, horizon: int, bits: int) -> Iterator[pa.RecordBatch]:

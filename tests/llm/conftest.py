@@ -15,6 +15,12 @@ def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+@pytest.fixture(params=["spark", "spark_at_scale"])
+def either_plan(request):
+    """A session that takes the direct plans, and then one that takes those for large tables."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def library() -> Tokenizer:
     """The implementation whose ids ours must equal."""

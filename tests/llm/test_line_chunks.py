@@ -62,7 +62,7 @@ def test_runs_of_equal_lines_go_whatever_their_length(spark):
     ]
 
 
-def test_odd_rows(spark):
+def test_odd_rows(either_plan):
     pair, long_text = "é one\r\n\ntwo", "\n".join(lines(40_000, "long"))
     cases = [
         ((1, pair), (pair, 3, 0)),
@@ -77,7 +77,7 @@ def test_odd_rows(spark):
         ((7, long_text), (long_text, 40_000, 0)),
         ((8, long_text), ("", 40_000, 40_000)),
     ]
-    docs = with_clashing_columns(frame(spark, [row for row, _ in cases]), "n_removed")
+    docs = with_clashing_columns(frame(either_plan, [row for row, _ in cases]), "n_removed")
     rows = remove_repeated_chunks(docs).collect()
     expected = Counter((doc_id, *result) for (doc_id, _), result in cases)
     assert Counter((row.doc_id, row.text, row.n_lines, row.n_removed) for row in rows) == expected
