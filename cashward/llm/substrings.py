@@ -39,6 +39,7 @@ from cashward.llm.arrays import (
 from cashward.llm.frames import Carried, fields_of, store
 from cashward.llm.records import Matching, Scattered, records_of
 from cashward.llm.tasks import map_batches, map_column
+from cashward.plans.bypass import sparse_join
 from cashward.plans.sizing import shuffle_width
 from cashward.plans.skew import lookup_join
 
@@ -84,14 +85,17 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
         raise ValueError("A passage has at least one word.")
     carried = Carried(docs, "doc_id", "text")
     texts = carried.rows.selectExpr("CAST(doc_id AS long) AS doc_id", "text").dropna()
-    anchored = store(texts.join(store(_anchor_hits(texts, min_words)), "doc_id"))
+    anchored = store(sparse_join(texts, store(_anchor_hits(texts, min_words)), ["doc_id"]))
     sources = store(_sources(anchored, min_words))
 
     # Rows without an id have no sources, and are spread by their text instead. The other side's
     # zero is computed, because Spark would turn a constant one from a join key into a filter.
     spread = F.when(F.isnull("doc_id"), F.xxhash64("text")).otherwise(0)
-    paired = carried.rows.withColumn("spread", spread).join(
-        sources.withColumn("spread", F.col("doc_id") * 0), ["doc_id", "spread"], "left"
+    paired = sparse_join(
+        carried.rows.withColumn("spread", spread),
+        sources.withColumn("spread", F.col("doc_id") * 0),
+        ["doc_id", "spread"],
+        "left",
     )
     cleaned = map_column(
         F.struct("text", "sources"),
@@ -115,9 +119,9 @@ def _sources(anchored: DataFrame, min_words: int) -> DataFrame:
     pairing = Matching(scatter, _SURROUNDING, _pairings, _PAIRING, _shifts_by_page)
     schema = "doc_id long, source_id long, page int, shifts array<int>"
     wanted = store(pairing.run(anchored, _buckets(anchored), schema))
-    requested = wanted.groupBy("source_id").agg(F.collect_set("page").alias("pages"))
+    requested = store(wanted.groupBy("source_id").agg(F.collect_set("page").alias("pages")))
     pages = map_batches(
-        anchored.selectExpr("doc_id AS source_id", "text").join(requested, "source_id"),
+        sparse_join(anchored.selectExpr("doc_id AS source_id", "text"), requested, ["source_id"]),
         partial(_pages, min_words=min_words),
         "source_id long, page int, words binary",
     ).distinct()

@@ -61,13 +61,13 @@ def test_what_remains_keeps_its_spacing_and_the_spans_say_what_went(spark):
     assert (row.text, row.removed_spans) == (" x\ty\nz\n\nw", [(2, 5), (7, 10)])
 
 
-def test_odd_rows(spark):
+def test_odd_rows(either_plan):
     passage, other, long_text = prose(60, "passage"), prose(60, "other"), prose(60_000, "long")
     docs = [(None, passage), (None, other), (1, None), (2, ""), (3, " \n"), (4, passage)]
     docs += [(4, passage), (5, other), (5, f"é é {passage}"), (5, "short"), (6, other.upper())]
     docs += [(7, other), (8, long_text), (9, f"new {long_text}")]
     docs += [(10, "ha " * 3000), (2**63 - 1, "ha " * 2000)]
-    table = with_clashing_columns(frame(spark, docs), "n_words")
+    table = with_clashing_columns(frame(either_plan, docs), "n_words")
     rows = assert_as_brute_force(table, docs, 50)
     assert kept_their_clashing_columns(rows)
     assert {row[:2] for row in rows} >= set(docs[:6])
