@@ -1,9 +1,10 @@
 """Shards of even size that keep linked documents together, by balanced label propagation.
 
 Follows Ugander and Backstrom, "Balanced label propagation for partitioning massive graphs"
-(WSDM 2013). In each pass a join counts every document's neighbours by shard, documents ask to move
-to the shard that holds most of them, and quotas between each pair of shards admit the moves that
-gain most. Documents without links cut nothing, so they are placed last to level the sizes.
+(WSDM 2013). A join counts every document's neighbours by shard. In each pass documents ask to move
+to the shard that holds most of them, quotas between each pair of shards admit the moves that gain
+most, and the join counts again for the documents that moved and their neighbours. Documents
+without links cut nothing, so they are placed last to level the sizes.
 """
 
 from __future__ import annotations
@@ -13,7 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cashward.functions.expressions import named
 from cashward.llm.frames import Carried, store, with_offsets
+from cashward.plans.scratch import reusable
 from cashward.plans.skew import lookup_join
 
 # Quotas are a matrix over pairs of shards, which is collected and broadcast.
@@ -110,10 +113,9 @@ def _propagate(
     labels: DataFrame, edges: DataFrame, shards: int, capacity: float, max_passes: int
 ) -> tuple[DataFrame, np.ndarray]:
     """Move documents until a pass of either direction moves none. Returns labels and loads."""
-    loads, idle = _loads(labels, shards), 0
+    wishes, loads, idle = store(_wishes(labels, edges)), _loads(labels, shards), 0
     for number in range(max_passes):
-        requests = store(_requests(labels, edges, follow_smaller=number % 2 == 0))
-        moves = _admitted(requests, capacity - loads)
+        moves = _admitted(_requests(wishes, follow_smaller=number % 2 == 0), capacity - loads)
         if moves.isEmpty():
             idle += 1
             if idle == 2:
@@ -121,29 +123,53 @@ def _propagate(
             continue
         moved = labels.join(moves, "doc_id", "left")
         labels = store(moved.selectExpr("doc_id", "weight", "coalesce(target, shard) AS shard"))
+        wishes = store(_revised(wishes, labels, edges, moves))
         loads, idle = _loads(labels, shards), 0
     return labels, loads
 
 
-def _requests(labels: DataFrame, edges: DataFrame, follow_smaller: bool) -> DataFrame:
-    """The documents that have more neighbours in a ``target`` shard, and the ``gain`` in links.
+def _wishes(labels: DataFrame, edges: DataFrame) -> DataFrame:
+    """The documents that have more neighbours in another shard than ``at_home``.
 
-    A pass lets documents follow only smaller ids, or only larger, so two never trade places.
+    Each has its best shard among those with a ``smaller`` neighbour, and with a ``larger`` one.
     """
     targets = labels.selectExpr("doc_id AS neighbour", "shard AS target")
-    leads = (F.col("neighbour") < F.col("doc_id")) == follow_smaller
     votes = (
         lookup_join(edges, targets, ["neighbour"], "doc_id")
         .groupBy("doc_id", "target")
-        .agg(F.count("*").alias("votes"), F.bool_or(leads).alias("allowed"))
+        .agg(*named(votes="count(*)", first="min(neighbour)", last="max(neighbour)"))
     )
     return (
         votes.join(labels, "doc_id")
         .groupBy("doc_id", "weight", "shard")
         .agg(
             F.expr("max(if(target = shard, votes, 0))").alias("at_home"),
-            F.expr("max(struct(votes, target)) FILTER (WHERE allowed)").alias("best"),
+            F.expr("max(struct(votes, target)) FILTER (WHERE first < doc_id)").alias("smaller"),
+            F.expr("max(struct(votes, target)) FILTER (WHERE last > doc_id)").alias("larger"),
         )
+        .where("greatest(smaller.votes, larger.votes) > at_home")
+    )
+
+
+def _revised(wishes: DataFrame, labels: DataFrame, edges: DataFrame, moves: DataFrame) -> DataFrame:
+    """The wishes after some ``moves``, which change only the movers' and their neighbours'."""
+
+    def edges_of(documents: DataFrame) -> DataFrame:
+        return lookup_join(edges, documents.select("doc_id"), ["doc_id"], "neighbour")
+
+    ends = edges_of(moves).selectExpr("explode(array(doc_id, neighbour)) AS doc_id")
+    stirred = store(ends.distinct())
+    recounted = _wishes(labels, reusable(edges_of(stirred)))
+    return wishes.join(stirred, "doc_id", "left_anti").unionByName(recounted)
+
+
+def _requests(wishes: DataFrame, follow_smaller: bool) -> DataFrame:
+    """The documents that ask for a ``target`` shard in a pass, and their ``gain`` in links.
+
+    A pass lets documents follow only smaller ids, or only larger, so two never trade places.
+    """
+    return (
+        wishes.withColumn("best", F.col("smaller" if follow_smaller else "larger"))
         .where("best.votes > at_home")
         .selectExpr("doc_id", "weight", "shard", "best.target", "best.votes - at_home AS gain")
     )

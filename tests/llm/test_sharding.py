@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cashward.llm import sharding
 from cashward.llm.sharding import assign_shards, group_links, move_quotas, write_shards
 from tests.llm.corpora import frame, kept_their_clashing_columns, with_clashing_columns
 
@@ -58,6 +59,30 @@ def test_two_cliques_get_the_least_cut_of_all_even_splits(spark):
     assert (len(found), cut(found)) == (5, min(map(cut, combinations(range(10), 5))))
 
 
+def test_counting_again_around_the_moves_equals_counting_every_link(spark, monkeypatch):
+    random = Random(2)
+    links = [tuple(random.sample(range(120), 2)) for _ in range(150)]
+    neighbours = {doc_id: set() for doc_id in range(120)}
+    for one, other in links:
+        neighbours[one].add(other)
+        neighbours[other].add(one)
+    revised, passes = sharding._revised, []
+
+    def checked(wishes, labels, *more):
+        result = revised(wishes, labels, *more)
+        shard = {row.doc_id: row.shard for row in labels.collect()}
+        votes = {doc_id: Counter(map(shard.get, neighbours[doc_id])) for doc_id in shard}
+        gains = {doc_id: max(own.values()) - own[shard[doc_id]] for doc_id, own in votes.items()}
+        found = result.selectExpr("doc_id", "greatest(smaller.votes, larger.votes) - at_home")
+        passes.append(sorted(found.collect()) == sorted(item for item in gains.items() if item[1]))
+        return result
+
+    monkeypatch.setattr(sharding, "_revised", checked)
+    docs = frame(spark, [(doc_id, 1) for doc_id in neighbours], SIZES)
+    assign_shards(docs, frame(spark, links, LINKS), 4, max_passes=3)
+    assert passes == [True] * 3
+
+
 def test_a_tie_leaves_a_document_where_it_is(spark):
     docs = frame(spark, [(doc_id, 1) for doc_id in range(8)], SIZES)
     cliques = [*combinations(range(3), 2), *combinations(range(3, 7), 2)]
