@@ -23,6 +23,8 @@ from cashward.llm.arrays import Ragged, as_one_list, utf8
 from cashward.llm.bk_trees import Forest
 from cashward.llm.frames import DOCUMENT_KEY, Carried, document_key, store
 from cashward.llm.tasks import map_batches, map_column, map_groups
+from cashward.plans.bypass import split_by_keys
+from cashward.plans.frames import stack
 from cashward.plans.graph import connected_components
 from cashward.plans.sizing import fits_broadcast
 from cashward.plans.skew import lookup_join
@@ -77,17 +79,19 @@ def drop_near_duplicates(
     """Keep exactly one row, with all its columns, of each of the ``near_duplicate_groups``.
 
     It is the one with the smallest id. Null ids come last, and ties go by a hash of the text and
-    then of the other columns.
+    then of the other columns. Most rows that stay are never shuffled.
     """
     carried = Carried(docs, "doc_id", "text")
-    leaders = _leaders(_fingerprints(carried.rows, shingle_words), max_distance, forest_size)
-    kept = leaders.where("first = leader").selectExpr("leader AS key")
+    prints = _fingerprints(carried.rows, shingle_words)
+    contested = _contested(prints, _leaders(prints, max_distance, forest_size))
     others = [F.col(name).cast("string") for name in carried.rows.columns if name != "text"]
     copy = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(*others)))
     # With the nullable fields of a stored key, the window and the join share one shuffle.
     keyed = carried.rows.withColumn("key", document_key().cast(DOCUMENT_KEY))
-    once = keyed.withColumn("copy", copy).where("copy = 1")
-    return carried.restore(once.join(kept, "key", "left_semi"))
+    suspects, clear = split_by_keys(keyed, contested, ["key"])
+    once = suspects.withColumn("copy", copy).where("copy = 1")
+    winners = once.join(contested.where("NOT leads"), "key", "left_anti")
+    return carried.restore(stack(winners, clear))
 
 
 def link_fingerprints(distinct: DataFrame, max_distance: int, forest_size: int) -> DataFrame:
@@ -214,6 +218,19 @@ def _leaders(prints: DataFrame, max_distance: int, forest_size: int) -> DataFram
     )
 
 
+def _contested(prints: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Each ``key`` that loses rows: all of them, or all but one if it ``leads`` its group."""
+    return store(
+        stack(
+            prints.selectExpr("key", "1 AS copies", "false AS leads"),
+            leaders.where("first = leader").selectExpr("leader AS key", "true AS leads"),
+        )
+        .groupBy("key")
+        .agg(F.sum("copies").alias("copies"), F.bool_or("leads").alias("leads"))
+        .where("copies > 1 OR NOT leads")
+    )
+
+
 def _grow(members: pa.Table) -> pa.Table:
     forest = Forest.grow(members["shard"].to_numpy(), members["fingerprint"].to_numpy())
     tables = {name: as_one_list(table) for name, table in forest._asdict().items()}

@@ -122,8 +122,8 @@ def test_odd_rows_are_grouped(spark, odd_docs):
     )
 
 
-def test_exactly_one_row_of_each_group_stays(spark, odd_docs):
-    kept = drop_near_duplicates(with_clashing_columns(frame(spark, odd_docs))).collect()
+def test_exactly_one_row_of_each_group_stays(either_plan, odd_docs):
+    kept = drop_near_duplicates(with_clashing_columns(frame(either_plan, odd_docs))).collect()
     expected = [odd_docs[at] for at in (1, 3, 5, 6, 7, 10, 12)]
     assert Counter(row[:2] for row in kept) == Counter(expected)
     assert kept_their_clashing_columns(kept)
