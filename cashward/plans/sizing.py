@@ -1,7 +1,7 @@
 """Size checks that choose between a direct plan and one that spreads hot keys.
 
-The checks read file sizes that Spark already knows and start no job. A source of unknown size
-counts as huge, so doubt always leads to the plan that scales.
+The checks read file sizes that Spark already knows, and only ``has_few_rows`` may start a job. A
+source of unknown size counts as huge, so doubt always leads to the plan that scales.
 """
 
 from __future__ import annotations
@@ -32,6 +32,9 @@ _UNKNOWN_SIZE = 2**63 - 1
 # Files are compressed, so they must undercut Spark's broadcast threshold by this factor.
 _BROADCAST_MARGIN = 4
 
+# A broadcast row takes over a hundred bytes of memory, however little it took in its file.
+_MAX_BROADCAST_ROWS = 1 << 20
+
 
 def rows_per_task(spark: SparkSession) -> int:
     """How many rows a key may have before it is split over several tasks."""
@@ -58,6 +61,21 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return _sources_within(frame, threshold // _BROADCAST_MARGIN)
 
 
+def has_few_rows(frame: DataFrame) -> bool:
+    """Whether the sources of a frame that ``fits_broadcast`` are short as well as small.
+
+    A calendar compresses to about a byte a row. Sources that could be too long at that rate are
+    counted, for which Parquet reads only its footers.
+    """
+    spark = frame.sparkSession
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return all(
+        datasets.ofRows(spark._jsparkSession, source).count() <= _MAX_BROADCAST_ROWS
+        for source in _sources(frame)
+        if source.computeStats().sizeInBytes() > _MAX_BROADCAST_ROWS
+    )
+
+
 def is_bucketed(frame: DataFrame) -> bool:
     """Whether ``frame`` reads nothing but one bucketed table."""
     [source, *others] = _sources(frame)

@@ -9,6 +9,7 @@ from cashward.functions.expressions import named
 from cashward.plans.scratch import reusable
 from cashward.plans.sizing import (
     fits_broadcast,
+    has_few_rows,
     is_bucketed,
     is_small,
     rows_per_task,
@@ -67,13 +68,15 @@ def lookup_join(
     join, pass the scan that they stem from, or its ``probe``, as ``origin`` to be read instead.
     """
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
-    if is_small(rows):
+        if has_few_rows(lookup):
+            return rows.join(F.broadcast(lookup), keys, how)
+    elif is_small(rows):
         return rows.join(lookup, keys, how)
 
     hot = hot_keys(rows if origin is None else origin, keys, row_id)
     dealt, copied = _salted(rows, lookup, hot, keys, row_id, "_salt")
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    # Left to itself, Spark would still broadcast a lookup by the compressed size of its files.
+    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def bucketed_join(

@@ -17,7 +17,9 @@ from cashward.cli import commands
 from cashward.controls import documents
 from cashward.jobs.focus import focus
 from cashward.operators.applications import with_item
+from cashward.operators.fiscal import within
 from cashward.operators.replay import decide_requests
+from cashward.plans import sizing
 from cashward.plans.graph import connected_components
 from cashward.plans.running import group_sum, previous, running_sum, with_running
 from cashward.plans.scratch import materialize, new_folder, scratch_scope
@@ -169,6 +171,25 @@ def test_only_frames_of_known_small_size_are_broadcast(spark, spark_at_scale, me
     assert not fits_broadcast(spark.createDataFrame(spark.sparkContext.emptyRDD(), "id long"))
 
 
+@pytest.mark.parametrize(("threshold_in_files", "most_rows"), [(3, 1 << 20), (100, 1000)])
+def test_a_well_compressed_calendar_is_not_broadcast(
+    spark, monkeypatch, capsys, threshold_in_files, most_rows
+):
+    session = spark.newSession()
+    day = "date_add(DATE '2018-01-01', int(id % 12) * 30)"
+    rows = session.range(600_000).selectExpr("id DIV 12 AS book_id", "xxhash64(id) AS id", day)
+    rows = materialize(rows.toDF("book_id", "id", "day"))
+    months = session.range(0, 120_000, 1, 1).selectExpr("id DIV 12", day, f"{day} + 29")
+    periods = materialize(months.toDF("book_id", "start_date", "end_date"))
+    threshold = threshold_in_files * sizing.source_bytes(periods)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    session.conf.set(sizing.SMALL_INPUT_BYTES, "-1")
+    monkeypatch.setattr(sizing, "_MAX_BROADCAST_ROWS", most_rows, raising=False)
+    placed = within(rows, periods, "day", "id")
+    assert not re.search("BroadcastHashJoin.*Inner", _plan(placed, capsys))
+    assert placed.count() == 120_000
+
+
 def test_scratch_tables_go_to_the_shared_folder_and_never_to_a_local_one_on_a_cluster():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
