@@ -1,7 +1,8 @@
 """Stateful watches on arriving rows: blocking memos, staged series and standing entries.
 
-What they remember is Spark's stream state: a small row per key, which never expires.
-``build_session`` keeps it in RocksDB.
+Nothing that they remember expires. For series and entries it is Spark's stream state, a small row
+per key, which ``build_session`` keeps in RocksDB. The receipt guard has to remember every receipt,
+so it keeps them in a Parquet table, which takes no memory in any session.
 """
 
 from __future__ import annotations
@@ -12,7 +13,12 @@ from cashward.functions import entry_numbers as numbers
 from cashward.functions.expressions import named
 from cashward.ledger import BOOK
 from cashward.operators.numbering import COUNTER
-from cashward.operators.receipts import MATCH_KEY, memos_naming_a_receipt, valid_receipts
+from cashward.operators.receipts import (
+    MATCH_KEY,
+    memos_naming_a_receipt,
+    open_customer_memos,
+    valid_receipts,
+)
 from cashward.operators.series import (
     SEQUENCE_WORD,
     distinct_postings,
@@ -20,9 +26,14 @@ from cashward.operators.series import (
     measure_series,
     packed_sequences,
 )
-from cashward.plans.frames import conform, no_rows
+from cashward.plans.frames import conform, no_rows, stack
+from cashward.plans.scratch import reusable, scratch_scope
+from cashward.plans.sieve import sieve
+from cashward.plans.skew import pair_join
+from cashward.plans.skipping import clustered, narrowing
 from cashward.sources import files
-from cashward.sources.claims import claim
+from cashward.sources.claims import ReuseError
+from cashward.sources.run_table import RunTable
 from cashward.streaming.job import StreamJob, for_each_stateful_batch
 from cashward.streaming.lookups import FixedTable
 from cashward.streaming.upserts import UpsertTable
@@ -40,39 +51,53 @@ _ALERT = {
 _NEIGHBOURING_WORDS = 1024
 
 
-def guard_receipts(items: DataFrame, receipts: DataFrame, output: str, ways: int = 8) -> StreamJob:
+def guard_receipts(items: DataFrame, receipts: DataFrame, output: str) -> StreamJob:
     """Store an alert for each open memo and receipt that match, whichever of them arrives first.
 
-    See ``receipt_matches`` for ``ways``, which must stay the same for the life of the ``output``.
+    A batch stores its memos and receipts in order of book, and joins them to one another and to
+    the earlier ones of its own books.
     """
     spark, folder = items.sparkSession, f"{output}/receipt_alerts"
-    claim(spark, f"{folder}/ways", ways, f"The state in {folder} is spread in other ways.")
-    alerts, path = conform(receipt_matches(items, receipts, ways), _ALERT), f"{folder}/alerts"
+    if files.exists(spark, f"{folder}/ways"):
+        raise ReuseError(f"{folder} holds its receipts as stream state; use a new folder.")
+    seen, alerts = RunTable(spark, f"{folder}/seen"), RunTable(spark, f"{folder}/alerts")
+
+    def matches(memos: DataFrame, cash: DataFrame) -> DataFrame:
+        return conform(receipt_matches(memos, cash.select(*receipts.columns)), _ALERT)
+
+    def new_alerts(arrived: DataFrame) -> DataFrame:
+        if (raised := alerts.read()) is None:
+            return matches(arrived, arrived).distinct()
+        nearby = narrowing(arrived, "book_id")
+        known = nearby(seen.read())
+        earlier = known.where(f"version < {seen.last_version()}")
+        pairs = stack(matches(arrived, known), matches(earlier, arrived))
+        return pairs.subtract(nearby(raised).drop("version"))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        arrived = seen.append_batch(batch_id, lambda: batch.sortWithinPartitions(*BOOK))
+        with scratch_scope():
+            alerts.append_batch(batch_id, lambda: new_alerts(arrived).sortWithinPartitions(*BOOK))
+        for table in (seen, alerts):
+            table.snapshot(table.last_version(), lambda rows: clustered(rows, BOOK))
 
     def stored() -> DataFrame:
-        if not files.exists(spark, path):
-            return no_rows(spark, _ALERT)
-        return spark.read.schema(alerts.schema).parquet(path)
+        rows = alerts.read()
+        return no_rows(spark, _ALERT) if rows is None else rows.drop("version")
 
-    writer = alerts.dropDuplicates().writeStream.format("parquet").option("path", path)
-    return StreamJob(writer, f"{folder}/checkpoint", stored)
+    watched = stack(open_customer_memos(items), receipts.where("NOT is_void"))
+    return StreamJob(watched.writeStream.foreachBatch(store), f"{folder}/checkpoint", stored)
 
 
-def receipt_matches(items: DataFrame, receipts: DataFrame, ways: int = 8) -> DataFrame:
-    """Every open memo with every receipt that it names, as a join of two streams.
+def receipt_matches(items: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Every open memo with every receipt that it names.
 
-    A stream cannot know which key will be crowded, so each key's pairs are cut into a grid of
-    ``ways`` by ``ways`` cells. Every row is kept in the join's state that many times.
+    Few receipts are named at all, so most are dropped as they are scanned. Only the rows of a
+    crowded key are copied, to spread its pairs over tasks.
     """
-
-    def dealt(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
-        cell = f"pmod(xxhash64({row_id}), {ways}) AS {own}"
-        every = f"explode(sequence(0L, {ways - 1}L)) AS {other}"
-        return rows.selectExpr(*MATCH_KEY, row_id, cell, every)
-
-    memos = dealt(memos_naming_a_receipt(items), "item_id", "_row", "_column")
-    cash = dealt(valid_receipts(receipts), "receipt_id", "_column", "_row")
-    return memos.join(cash, [*MATCH_KEY, "_row", "_column"]).drop("_row", "_column")
+    memos = reusable(memos_naming_a_receipt(items).select(*MATCH_KEY, "item_id"))
+    cash = reusable(sieve(valid_receipts(receipts), memos, MATCH_KEY).distinct())
+    return pair_join(memos, cash, MATCH_KEY, "item_id", "receipt_id")
 
 
 def validate_series(staged_lines: DataFrame, gl_lines: DataFrame, output: str) -> StreamJob:
