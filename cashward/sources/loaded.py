@@ -20,7 +20,6 @@ from cashward.ledger import ITEM, Ledger
 from cashward.plans.scratch import materialize
 from cashward.sources import files, placement
 from cashward.sources.exports import open_export
-from cashward.sources.placement import BOOK_BUCKET
 from cashward.sources.run_table import STEP_MARK, Part, RunTable
 from cashward.sources.runs import FINISHED, RunLog
 from cashward.sources.schemas import MissingTableError
@@ -58,8 +57,7 @@ class LoadedTable:
         else:
             step = "" if added is None else _ADDED
             placed = placement.in_book_order(self._name, rows if added is None else added)
-            folders = BOOK_BUCKET if BOOK_BUCKET in placed.columns else None
-            save = partial(DataFrameWriter.parquet, partitionBy=folders)
+            save = partial(DataFrameWriter.parquet, partitionBy=placement.folder_column(placed))
         part = f"{run}{STEP_MARK}{step}" if step else run
         self._copies.append_once(part, lambda: placed, save=save)
 
@@ -78,10 +76,10 @@ class LoadedTable:
     def _scan(self, part: Part, buckets: Callable[[], DataFrame] | None) -> DataFrame:
         if part.step.isdigit():
             return placement.read_bucketed(self._spark, int(part.step), part.path).drop("version")
-        rows = self._spark.read.parquet(part.path)
-        if buckets and BOOK_BUCKET in rows.columns:
-            rows = placement.within_buckets(rows, buckets())
-        return rows.drop("version", BOOK_BUCKET)
+        rows = self._spark.read.parquet(part.path).drop("version")
+        if not (folder := placement.folder_column(rows)):
+            return rows
+        return (placement.within_buckets(rows, buckets()) if buckets else rows).drop(folder)
 
 
 class LoadedLedger(Ledger):

@@ -1,8 +1,9 @@
 """Where the rows of a loaded ledger's large tables lie, so that jobs skip or need not move them.
 
 Items are a Spark bucketed table on their key. Applications are then shuffled to meet them, while
-the items, of all years, stay where they are. Ledger lines, applications and receipts have a folder
-per *book bucket*, and a job on some books reads only the folders that hold one of them.
+the items, of all years, stay where they are. Ledger lines, applications and receipts lie in folders
+by *book bucket*, and a job on some books reads only the folders that hold one of them. Neighbouring
+buckets share a folder, so that the number of files follows a table's rows rather than its books.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from cashward.ledger import BOOK, ITEM
 from cashward.plans.sizing import (
     LOOKUP_BUCKET_BYTES,
     is_small,
+    rows_per_task,
     setting,
     shuffle_width,
     source_bytes,
@@ -35,7 +37,16 @@ DATES = {
 
 # Runs of 64 consecutive books share 4,096 buckets in rotation. Stored ledgers depend on both.
 BOOK_BUCKET = "book_bucket"
-_BUCKET_OF_BOOK = f"int(pmod(shiftright(bigint(book_id), 6), 4096)) AS {BOOK_BUCKET}"
+_BOOK_BUCKETS = 4096
+_BUCKET_OF_BOOK = f"int(pmod(shiftright(bigint(book_id), 6), {_BOOK_BUCKETS}))"
+
+# A table's partition column tells by its name how many buckets share a folder.
+_FOLDER_WIDTHS = {BOOK_BUCKET: 1} | {
+    f"{BOOK_BUCKET}s_{1 << bits}": 1 << bits for bits in range(1, _BOOK_BUCKETS.bit_length())
+}
+
+# A folder holds about this many times ``rows_per_task``, by default ten megabytes or so.
+_TASKS_PER_FOLDER = 4
 
 # The most buckets that Spark accepts by default.
 _MAX_ITEM_BUCKETS = 100_000
@@ -44,7 +55,7 @@ _MAX_ITEM_BUCKETS = 100_000
 def in_book_order(name: str, rows: DataFrame) -> DataFrame:
     """Order rows so that a filter on a few books or dates skips the other files and row groups.
 
-    A large table gains ``BOOK_BUCKET``, by which it is to be partitioned.
+    A large table gains a ``folder_column``, by which it is to be partitioned.
     """
     if "book_id" not in rows.columns:
         return rows
@@ -52,21 +63,28 @@ def in_book_order(name: str, rows: DataFrame) -> DataFrame:
     if is_small(rows):
         return rows.sortWithinPartitions(*order)
     # Without rows, a partitioned table would have no file to tell its columns.
-    if name in DATES and not rows.isEmpty():
-        rows, order = rows.selectExpr("*", _BUCKET_OF_BOOK), [BOOK_BUCKET, *order]
+    if name in DATES and (folder := _suitable_folder_column(rows)):
+        placed = rows.selectExpr("*", _folder_of(_BUCKET_OF_BOOK, folder))
+        return placed.hint("rebalance", folder).sortWithinPartitions(folder, *order)
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
+def folder_column(rows: DataFrame) -> str | None:
+    """The column by which a placed table is partitioned; None if it has no folders."""
+    return next((name for name in rows.columns if name in _FOLDER_WIDTHS), None)
+
+
 def book_buckets(books: DataFrame) -> DataFrame:
     """The buckets that hold any of the ``book_id`` values: a few thousand rows at most."""
-    return books.selectExpr(_BUCKET_OF_BOOK).distinct()
+    return books.selectExpr(f"{_BUCKET_OF_BOOK} AS {BOOK_BUCKET}").distinct()
 
 
 def within_buckets(partitioned: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Keep the rows in ``book_buckets``, by a join from which Spark prunes the other folders."""
+    """Keep the folders with ``book_buckets``, by a join from which Spark prunes the others."""
+    folder = folder_column(partitioned)
     # Spark prunes dynamically only by the side of a join that has a filter.
-    wanted = buckets.where(f"{BOOK_BUCKET} >= 0")
-    return partitioned.join(F.broadcast(wanted), BOOK_BUCKET, "left_semi")
+    wanted = buckets.where(f"{BOOK_BUCKET} >= 0").selectExpr(_folder_of(BOOK_BUCKET, folder))
+    return partitioned.join(F.broadcast(wanted), folder, "left_semi")
 
 
 def item_bucket_count(items: DataFrame) -> int | None:
@@ -96,6 +114,20 @@ def read_bucketed(spark: SparkSession, buckets: int, path: str) -> DataFrame:
         return spark.table(name)
 
 
+def _suitable_folder_column(rows: DataFrame) -> str | None:
+    """That of the narrowest folders which average buckets would fill; None without rows."""
+    sizes = rows.groupBy(F.expr(_BUCKET_OF_BOOK)).count()
+    [average] = sizes.agg(F.avg("count")).first()
+    if average is None:
+        return None
+    wanted = min(_TASKS_PER_FOLDER * rows_per_task(rows.sparkSession) / average, _BOOK_BUCKETS)
+    return next(name for name, width in _FOLDER_WIDTHS.items() if width >= wanted)
+
+
+def _folder_of(bucket: str, column: str) -> str:
+    return f"int({bucket} DIV {_FOLDER_WIDTHS[column]}) AS {column}"
+
+
 @contextmanager
 def _table_name(spark: SparkSession) -> Iterator[str]:
     """Spark knows buckets only through its catalog. An external table's files outlast its entry."""

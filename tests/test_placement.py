@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 
@@ -13,6 +14,9 @@ from cashward.cli import commands
 from cashward.jobs.focus import focus
 from cashward.operators.applications import with_item
 from cashward.plans.scratch import materialize
+from cashward.plans.sizing import ROWS_PER_TASK, SMALL_INPUT_BYTES
+from cashward.sources import placement
+from cashward.sources.loaded import FIRST_LOAD, LoadedTable
 from tests.support.books import Books
 from tests.support.compare import defined, rows_of
 from tests.support.example import Y2018, add_series, example_books
@@ -113,3 +117,24 @@ def test_empty_tables_can_be_loaded_and_filled(spark_at_scale, tmp_path, output)
     newer = open_export(spark_at_scale, example_books(1).write(tmp_path / "some"))
     after = refresh_loaded(newer, output, "a").ledger
     assert all(rows_of(after.table(name)) == rows_of(newer.table(name)) for name in tables)
+
+
+@pytest.fixture
+def lines_of_small_books(spark):
+    """Two lines for each of 16,384 books, which fill 256 buckets."""
+    session = spark.newSession()
+    session.conf.set(SMALL_INPUT_BYTES, "-1")
+    session.conf.set(ROWS_PER_TASK, "1000")
+    columns = ("id DIV 2 AS book_id", "id AS line_id", "DATE '2018-01-01' AS dist_date")
+    return session.range(0, 32_768, 1, 8).selectExpr(*columns)
+
+
+def test_small_books_share_folders_that_are_still_skipped(lines_of_small_books, output):
+    session = lines_of_small_books.sparkSession
+    table = LoadedTable(session, output, "gl_lines")
+    table.write(FIRST_LOAD, lines_of_small_books)
+    assert len({file.parent for file in Path(output).rglob("*.parquet")}) == 8
+    assert rows_of(table.read([FIRST_LOAD])) == rows_of(lines_of_small_books)
+    buckets = placement.book_buckets(session.sql("SELECT 5000 AS book_id"))
+    nearby = table.read([FIRST_LOAD], lambda: buckets)
+    assert rows_of(nearby, "book_id") == {(book_id,): 2 for book_id in range(4096, 6144)}
