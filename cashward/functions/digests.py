@@ -11,6 +11,9 @@ from cashward.functions.money import money
 _SEEDS = (1, 2)
 _MONEY = re.compile(r"decimal\(\d+,2\)")
 
+# Spark holds a decimal of this type in a long. A wider one costs several objects for each value.
+_COMPACT_MONEY = "decimal(18,2)"
+
 
 def row_hashes(rows: DataFrame) -> list[str]:
     """Two independent hashes over all columns, for ``ROWS_DIGEST``. Money may be of any width.
@@ -18,11 +21,23 @@ def row_hashes(rows: DataFrame) -> list[str]:
     Spark's hashes pass over a null, so they would not notice a value that moved to an empty
     neighbouring column. Each value is therefore hashed together with whether it is null.
     """
-    columns = (money(name) if _MONEY.fullmatch(kind) else name for name, kind in rows.dtypes)
-    values = ", ".join(f"isnull({column}), {column}" for column in columns)
+    values = ", ".join(f"isnull({name}), {_hashed(name, kind)}" for name, kind in rows.dtypes)
     return [f"xxhash64({seed}, {values}) AS _hash{seed}" for seed in _SEEDS]
 
 
-# Sums rather than exclusive ors, in which a repeated row would cancel itself out.
-_SUMS = ", ".join(f"sum(CAST(_hash{seed} AS DECIMAL(28, 0)))" for seed in _SEEDS)
-ROWS_DIGEST = f"concat_ws('/', count(*), {_SUMS})"
+def _hashed(name: str, kind: str) -> str:
+    """Money counts as compact wherever its value allows, whatever the type of its column."""
+    if kind == _COMPACT_MONEY or not _MONEY.fullmatch(kind):
+        return name
+    compact = f"try_cast({name} AS {_COMPACT_MONEY})"
+    return f"{compact}, if({compact} IS NULL, {money(name)}, NULL)"
+
+
+# Sums rather than exclusive ors, in which a repeated row would cancel itself out. A hash is summed
+# in two signed halves, which a long holds for over four billion copies of one row.
+DIGEST_SUMS = {
+    "_rows": "count(*)",
+    **{f"_high{seed}": f"sum(shiftright(_hash{seed}, 32))" for seed in _SEEDS},
+    **{f"_low{seed}": f"sum(shiftright(shiftleft(_hash{seed}, 32), 32))" for seed in _SEEDS},
+}
+ROWS_DIGEST = f"concat_ws('/', {', '.join(DIGEST_SUMS.values())})"

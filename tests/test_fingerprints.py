@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import shutil
 from decimal import Decimal
 from pathlib import Path
@@ -11,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cashward import open_export, open_tables
+from cashward.functions.digests import ROWS_DIGEST, row_hashes
 from cashward.jobs import queries
 from cashward.sources.claims import ChangedInputError
 from cashward.sources.fingerprints import content_fingerprints, listing_fingerprint
@@ -54,6 +56,24 @@ def test_only_the_rows_decide_a_content_fingerprint(spark):
     assert len(set(prints.values())) == 6
 
 
+def test_exported_money_is_digested_without_wide_decimals(spark, capsys):
+    rows = spark.range(10).selectExpr("CAST(id AS DECIMAL(18, 2)) AS amount")
+    rows.selectExpr(*row_hashes(rows)).selectExpr(ROWS_DIGEST).explain("extended")
+    assert set(re.findall(r"decimal\((\d+)", capsys.readouterr().out)) == {"18"}
+
+
+def test_money_of_any_width_is_known_by_its_value(spark):
+    def amounts(last: str, digits: int):
+        values = f"explode(array('-1.25', NULL, {last})) AS amount"
+        return spark.sql(f"SELECT {values}").selectExpr(f"CAST(amount AS DECIMAL({digits}, 2))")
+
+    tables = {f"digits_{digits}": amounts("'7'", digits) for digits in (10, 18, 38)}
+    tables |= {"huge": amounts("'1e20'", 38), "huger": amounts("'2e20'", 38)}
+    prints = content_fingerprints(tables | {"missing": amounts("NULL", 38)})
+    assert prints["digits_10"] == prints["digits_18"] == prints["digits_38"]
+    assert len(set(prints.values())) == 4
+
+
 def test_a_listing_survives_a_move_and_a_table_without_files_has_its_content(spark, tmp_path):
     books = example_books(1)
     before = listing_fingerprint(open_export(spark, books.write(tmp_path / "here")).items)
