@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cashward.functions.documents import APPLIED_DATE
 from cashward.ledger import BOOK, ITEM
+from cashward.plans.scratch import materialize, scratch_scope
 from cashward.plans.sizing import (
     LOOKUP_BUCKET_BYTES,
     is_small,
@@ -48,6 +49,9 @@ _FOLDER_WIDTHS = {BOOK_BUCKET: 1} | {
 # A folder holds about this many times ``rows_per_task``, by default ten megabytes or so.
 _TASKS_PER_FOLDER = 4
 
+# Rows in book order make one file per task and folder boundary. A shuffle pays beyond this factor.
+_FILE_MARGIN = 2
+
 # The most buckets that Spark accepts by default.
 _MAX_ITEM_BUCKETS = 100_000
 
@@ -63,9 +67,8 @@ def in_book_order(name: str, rows: DataFrame) -> DataFrame:
     if is_small(rows):
         return rows.sortWithinPartitions(*order)
     # Without rows, a partitioned table would have no file to tell its columns.
-    if name in DATES and (folder := _suitable_folder_column(rows)):
-        placed = rows.selectExpr("*", _folder_of(_BUCKET_OF_BOOK, folder))
-        return placed.hint("rebalance", folder).sortWithinPartitions(folder, *order)
+    if name in DATES and (placed := _in_folders(rows)) is not None:
+        return placed.sortWithinPartitions(folder_column(placed), *order)
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
@@ -114,14 +117,25 @@ def read_bucketed(spark: SparkSession, buckets: int, path: str) -> DataFrame:
         return spark.table(name)
 
 
-def _suitable_folder_column(rows: DataFrame) -> str | None:
-    """That of the narrowest folders which average buckets would fill; None without rows."""
-    sizes = rows.groupBy(F.expr(_BUCKET_OF_BOOK)).count()
-    [average] = sizes.agg(F.avg("count")).first()
-    if average is None:
-        return None
-    wanted = min(_TASKS_PER_FOLDER * rows_per_task(rows.sparkSession) / average, _BOOK_BUCKETS)
-    return next(name for name, width in _FOLDER_WIDTHS.items() if width >= wanted)
+def _in_folders(rows: DataFrame) -> DataFrame | None:
+    """Give rows the narrowest folders that average buckets would fill; None without rows.
+
+    Rows that come book by book stay in their tasks. Others are gathered by folder, or else every
+    task would write a file into every folder.
+    """
+    places = rows.selectExpr("spark_partition_id() AS task", f"{_BUCKET_OF_BOOK} AS bucket")
+    with scratch_scope():
+        pieces = materialize(places.groupBy("task", "bucket").count())
+        [average] = pieces.selectExpr("try_divide(sum(count), count(DISTINCT bucket))").first()
+        if average is None:
+            return None
+        wanted = min(_TASKS_PER_FOLDER * rows_per_task(rows.sparkSession) / average, _BOOK_BUCKETS)
+        folder = next(name for name, width in _FOLDER_WIDTHS.items() if width >= wanted)
+        files = pieces.selectExpr("task", _folder_of("bucket", folder)).distinct()
+        few = f"{_FILE_MARGIN} * (count(DISTINCT task) + count(DISTINCT {folder}))"
+        [is_gathered] = files.selectExpr(f"count(*) <= {few}").first()
+    placed = rows.selectExpr("*", _folder_of(_BUCKET_OF_BOOK, folder))
+    return placed if is_gathered else placed.hint("rebalance", folder)
 
 
 def _folder_of(bucket: str, column: str) -> str:

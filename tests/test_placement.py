@@ -138,3 +138,12 @@ def test_small_books_share_folders_that_are_still_skipped(lines_of_small_books,
     buckets = placement.book_buckets(session.sql("SELECT 5000 AS book_id"))
     nearby = table.read([FIRST_LOAD], lambda: buckets)
     assert rows_of(nearby, "book_id") == {(book_id,): 2 for book_id in range(4096, 6144)}
+
+
+def test_only_scattered_books_are_shuffled_into_their_folders(lines_of_small_books):
+    scattered = lines_of_small_books.selectExpr("line_id * 7 % 16384 book_id", "* EXCEPT (book_id)")
+    for lines, shuffles in ((lines_of_small_books, 0), (scattered, 1)):
+        placed = placement.in_book_order("gl_lines", lines)
+        assert [node.nodeName() for node in _executed(placed)].count("Exchange") == shuffles
+        assert len(rows_of(placed, "spark_partition_id()", placement.folder_column(placed))) == 8
+        assert rows_of(placed, *lines.columns) == rows_of(lines)
