@@ -16,9 +16,8 @@ from cashward.ledger import BOOK, SERIES, YEAR, Ledger
 from cashward.operators.components import COMPONENT, COMPONENTS, open_balances, prior_year_settled
 from cashward.operators.fiscal import cash_years
 from cashward.plans.frames import no_rows, stack
-from cashward.plans.scratch import reusable, scratch_scope
-from cashward.plans.sieve import sieve
-from cashward.sources.fingerprints import content_fingerprints
+from cashward.plans.scratch import materialize, scratch_scope
+from cashward.sources import blocks
 from cashward.sources.loaded import LoadedLedger
 from cashward.sources.run_table import check_run_id
 from cashward.sources.runs import RunLog
@@ -98,12 +97,15 @@ def refresh_loaded(newer: Ledger, folder: str, run_id: str) -> Refresh:
     # Entries must stay clear of staged sequences, even if the first export came without any.
     if "gl_lines" in names and "staged_lines" not in names and newer.has("staged_lines"):
         names.append("staged_lines")
-    log.start(run, None, content_fingerprints({name: newer.table(name) for name in names}))
-    if not log.ending(run):
-        loaded = LoadedLedger(spark, folder)
-        for_each_table(spark, lambda name: _merge(loaded, name, newer.table(name), run), names)
-        loaded.enlist(run)
-        log.finish(run)
+    tables = {name: without_repeats(name, newer.table(name)) for name in names}
+    with scratch_scope():
+        digests = materialize(blocks.block_digests(tables))
+        log.start(run, None, blocks.summed_fingerprints(digests, names))
+        if not log.ending(run):
+            loaded = LoadedLedger(spark, folder)
+            _merge_tables(loaded, tables, digests, run)
+            loaded.enlist(run)
+            log.finish(run)
 
     current = LoadedLedger(spark, folder)
     LedgerStore(current, folder).revision().carry_over()
@@ -150,29 +152,51 @@ def apply_correction(corrected: Ledger, folder: str, run_id: str) -> DataFrame:
 def differences(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
     """The rows of ``new`` that are inserted or updated, and the keys that ``old`` alone has.
 
-    Only keys and hashes meet in the comparison. The rows that differ are fetched afterwards.
+    Of ``old``, only keys and hashes are shuffled.
     """
 
-    def hashed(rows: DataFrame, name: str) -> DataFrame:
-        hashes = row_hashes(rows.select(*new.columns))
-        return rows.selectExpr(*key, f"struct({', '.join(hashes)}) AS {name}")
+    def digest(rows: DataFrame) -> str:
+        return f"struct({', '.join(row_hashes(rows.select(*new.columns)))})"
 
-    change = first_match({"inserted": "before IS NULL", "deleted": "after IS NULL"}, "updated")
-    changed = reusable(
-        hashed(new, "after")
-        .join(hashed(old, "before"), key, "full")
-        .where("NOT after <=> before")
-        .selectExpr(*key, f"{change} AS change")
+    change = first_match({"inserted": "before IS NULL", "deleted": "is_offered IS NULL"}, "updated")
+    return (
+        new.selectExpr("*", "true AS is_offered")
+        .join(old.selectExpr(*key, f"{digest(old)} AS before"), key, "full")
+        .where(f"is_offered IS NULL OR NOT {digest(new)} <=> before")
+        .selectExpr(*new.columns, f"{change} AS change")
     )
-    return changed.join(sieve(new, changed, key), key, "left").select(*new.columns, "change")
 
 
-def _merge(loaded: LoadedLedger, name: str, exported: DataFrame, run: str) -> None:
-    """Record how a table changed. Add its new rows, or write it anew if old ones changed too."""
-    table, rows = loaded.stored(name), without_repeats(name, exported)
-    old = loaded.table(name) if loaded.has(name) else rows.where("false")
-    with scratch_scope():
-        changes = table.changes.append_once(run, lambda: differences(old, rows, key_of(name)))
+def _merge_tables(
+    loaded: LoadedLedger, tables: Mapping[str, DataFrame], digests: DataFrame, run: str
+) -> None:
+    """Merge the ``tables`` that have these ``digests``, comparing rows only in changed blocks."""
+    stored = {
+        name: loaded.table(name).select(*rows.columns) if loaded.has(name) else rows.where("false")
+        for name, rows in tables.items()
+    }
+    changed = materialize(blocks.changed_blocks(blocks.block_digests(stored), digests))
+    touched = {row.table_name for row in changed.select("table_name").distinct().collect()}
+
+    def compare(name: str) -> DataFrame:
+        if name not in touched:
+            return tables[name].where("false").selectExpr("*", "string(NULL) AS change")
+        own = changed.where(changed.table_name == name)
+        old, new = blocks.around_blocks(name, own, stored[name], tables[name])
+        return differences(old, new, key_of(name))
+
+    def merge(name: str) -> None:
+        changes = loaded.stored(name).changes.append_once(run, lambda: compare(name))
+        _store_changed(loaded, name, tables[name], changes, run)
+
+    for_each_table(loaded.spark, merge, list(tables))
+
+
+def _store_changed(
+    loaded: LoadedLedger, name: str, rows: DataFrame, changes: DataFrame, run: str
+) -> None:
+    """Add a table's new rows, or write it anew if old ones changed too."""
+    table = loaded.stored(name)
     kinds = {row.change for row in changes.select("change").distinct().collect()}
     if kinds - {"inserted"} or not loaded.has(name):
         table.write(run, rows)

@@ -17,7 +17,7 @@ from cashward.plans.frames import stack
 from cashward.sources import files
 from cashward.sources.schemas import TABLES, export_name, layouts_of
 
-_NO_ROWS = "0"
+NO_ROWS = "0"
 
 
 def content_fingerprints(tables: Mapping[str, DataFrame]) -> dict[str, str]:
@@ -27,7 +27,7 @@ def content_fingerprints(tables: Mapping[str, DataFrame]) -> dict[str, str]:
     prints, hashed = {}, []
     for name, rows in tables.items():
         exports = [layout.name for layout in layouts_of(name)] if name in TABLES else [name]
-        prints |= dict.fromkeys(exports, _NO_ROWS)
+        prints |= dict.fromkeys(exports, NO_ROWS)
         label = export_name(name) if name in TABLES else f"'{name}'"
         # Positions stand in for the names, which may repeat or need quoting.
         values = [f"value{position}" for position in range(len(rows.columns))]
