@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from cashward.functions.documents import APPLIED_DATE
@@ -67,7 +67,7 @@ def in_book_order(name: str, rows: DataFrame) -> DataFrame:
     if is_small(rows):
         return rows.sortWithinPartitions(*order)
     # Without rows, a partitioned table would have no file to tell its columns.
-    if name in DATES and (placed := _in_folders(rows)) is not None:
+    if name in DATES and (placed := _in_folders(rows, order)) is not None:
         return placed.sortWithinPartitions(folder_column(placed), *order)
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
@@ -117,11 +117,11 @@ def read_bucketed(spark: SparkSession, buckets: int, path: str) -> DataFrame:
         return spark.table(name)
 
 
-def _in_folders(rows: DataFrame) -> DataFrame | None:
+def _in_folders(rows: DataFrame, order: list[Column | str]) -> DataFrame | None:
     """Give rows the narrowest folders that average buckets would fill; None without rows.
 
-    Rows that come book by book stay in their tasks. Others are gathered by folder, or else every
-    task would write a file into every folder.
+    Rows that come book by book in several tasks stay there. Others are cut into ranges, or else
+    one task would write them all, or every task a file into every folder.
     """
     places = rows.selectExpr("spark_partition_id() AS task", f"{_BUCKET_OF_BOOK} AS bucket")
     with scratch_scope():
@@ -133,9 +133,9 @@ def _in_folders(rows: DataFrame) -> DataFrame | None:
         folder = next(name for name, width in _FOLDER_WIDTHS.items() if width >= wanted)
         files = pieces.selectExpr("task", _folder_of("bucket", folder)).distinct()
         few = f"{_FILE_MARGIN} * (count(DISTINCT task) + count(DISTINCT {folder}))"
-        [is_gathered] = files.selectExpr(f"count(*) <= {few}").first()
+        [is_gathered] = files.selectExpr(f"count(DISTINCT task) > 1 AND count(*) <= {few}").first()
     placed = rows.selectExpr("*", _folder_of(_BUCKET_OF_BOOK, folder))
-    return placed if is_gathered else placed.hint("rebalance", folder)
+    return placed if is_gathered else placed.repartitionByRange(folder, *order)
 
 
 def _folder_of(bucket: str, column: str) -> str:
