@@ -54,3 +54,11 @@ def test_only_the_rows_of_changed_blocks_are_joined(export, compared, output):
     assert rows_of(done.changes["gl_lines"], "line_id", "change") == changes
     assert done.changes["years"].isEmpty()
     assert rows_of(done.ledger.gl_lines) == rows_of(newer)
+
+
+def test_a_correction_of_items_joins_no_other_table(export, compared, output):
+    faulty = export.items.withColumn("doc_date", F.expr("doc_date + 1"))
+    load_ledger(export.replace(items=faulty), output)
+    effect = refresh.apply_correction(export, output, "fix")
+    assert list(compared) == ["item_id"]
+    assert rows_of(effect, "difference") == {(0,): 8}
