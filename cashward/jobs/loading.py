@@ -21,7 +21,7 @@ from cashward.sources.fingerprints import content_fingerprints, listing_fingerpr
 from cashward.sources.loaded import FIRST_LOAD, LoadedLedger, open_loaded
 from cashward.sources.placement import DATES
 from cashward.sources.run_table import RunTable
-from cashward.sources.schemas import TABLES, export_name, layouts_of, without_repeats
+from cashward.sources.schemas import TABLES, export_name, layouts_of
 from cashward.sources.text import FAULT_COLUMNS, parse_text
 
 _log = logging.getLogger(__name__)
@@ -62,10 +62,10 @@ def load_ledger(ledger: Ledger, folder: str, tables: Sequence[str] | None = None
     spark, loaded = ledger.spark, LoadedLedger(ledger.spark, folder, refreshes=[])
     tables = tables or [name for name in TABLES if name in CLOSING_TABLES or ledger.has(name)]
     # Opening a table checks its layout, so a faulty export fails before anything is written.
-    frames = {name: without_repeats(name, ledger.table(name)) for name in tables}
+    frames = {name: ledger.table(name) for name in tables}
     done = list(filter(loaded.has, tables))
     stored = content_fingerprints({name: loaded.table(name) for name in done})
-    offered = content_fingerprints({name: frames[name] for name in done})
+    offered = content_fingerprints({name: frames[name] for name in done}, as_loaded=True)
     if changed := [name for name in stored if stored[name] != offered[name]]:
         raise ChangedInputError(folder, changed, "refresh it, or use a new folder")
     loaded.identify()

@@ -18,7 +18,8 @@ from cashward.operators.fiscal import cash_years
 from cashward.plans.frames import no_rows, stack
 from cashward.plans.scratch import materialize, scratch_scope
 from cashward.sources import blocks
-from cashward.sources.loaded import LoadedLedger
+from cashward.sources.loaded import LoadedLedger, LoadedTable
+from cashward.sources.placement import needs_buckets
 from cashward.sources.run_table import check_run_id
 from cashward.sources.runs import RunLog
 from cashward.sources.schemas import TABLES, export_name, key_of, without_repeats
@@ -97,9 +98,9 @@ def refresh_loaded(newer: Ledger, folder: str, run_id: str) -> Refresh:
     # Entries must stay clear of staged sequences, even if the first export came without any.
     if "gl_lines" in names and "staged_lines" not in names and newer.has("staged_lines"):
         names.append("staged_lines")
-    tables = {name: without_repeats(name, newer.table(name)) for name in names}
+    tables = {name: newer.table(name) for name in names}
     with scratch_scope():
-        digests = materialize(blocks.block_digests(tables))
+        digests = materialize(blocks.block_digests(tables, as_loaded=True))
         log.start(run, None, blocks.summed_fingerprints(digests, names))
         if not log.ending(run):
             loaded = LoadedLedger(spark, folder)
@@ -178,27 +179,32 @@ def _merge_tables(
     changed = materialize(blocks.changed_blocks(blocks.block_digests(stored), digests))
     touched = {row.table_name for row in changed.select("table_name").distinct().collect()}
 
-    def compare(name: str) -> DataFrame:
+    def compare(name: str, rows: DataFrame) -> DataFrame:
         if name not in touched:
-            return tables[name].where("false").selectExpr("*", "string(NULL) AS change")
+            return rows.where("false").selectExpr("*", "string(NULL) AS change")
         own = changed.where(changed.table_name == name)
-        old, new = blocks.around_blocks(name, own, stored[name], tables[name])
+        old, new = blocks.around_blocks(name, own, stored[name], rows)
         return differences(old, new, key_of(name))
 
     def merge(name: str) -> None:
-        changes = loaded.stored(name).changes.append_once(run, lambda: compare(name))
-        _store_changed(loaded, name, tables[name], changes, run)
+        table, rows = loaded.stored(name), tables[name]
+        if not loaded.has(name) or (name in touched and needs_buckets(name, rows)):
+            # It is written whole whatever changed. The new copy is then the cheaper one to
+            # compare: it has no repeats, and its buckets meet the old ones without a shuffle.
+            table.write(run, rows)
+            table.changes.append_once(run, lambda: compare(name, table.read([run])))
+        else:
+            offered = without_repeats(name, rows)
+            changes = table.changes.append_once(run, lambda: compare(name, offered))
+            _store_changed(table, rows, changes, run)
 
     for_each_table(loaded.spark, merge, list(tables))
 
 
-def _store_changed(
-    loaded: LoadedLedger, name: str, rows: DataFrame, changes: DataFrame, run: str
-) -> None:
+def _store_changed(table: LoadedTable, rows: DataFrame, changes: DataFrame, run: str) -> None:
     """Add a table's new rows, or write it anew if old ones changed too."""
-    table = loaded.stored(name)
     kinds = {row.change for row in changes.select("change").distinct().collect()}
-    if kinds - {"inserted"} or not loaded.has(name):
+    if kinds - {"inserted"}:
         table.write(run, rows)
     elif kinds:
         table.write(run, rows, added=changes.select(*rows.columns))

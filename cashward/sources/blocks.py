@@ -2,6 +2,9 @@
 
 A *block* is the rows of one book and exported table whose ids lie in the same run of 64. Its digest
 is summed where the rows are read, so only digests are shuffled to find the blocks that changed.
+
+Items are stored in hash buckets, which would scatter such a run into nearly a digest for each row.
+All the items of an exported table are therefore one block, and are compared bucket by bucket.
 """
 
 from __future__ import annotations
@@ -16,17 +19,22 @@ from cashward.plans.frames import stack
 from cashward.plans.sieve import sieve
 from cashward.plans.sizing import is_small
 from cashward.sources.fingerprints import NO_ROWS
-from cashward.sources.schemas import export_name, key_of, layouts_of
+from cashward.sources.schemas import export_name, key_of, layouts_of, may_repeat
 
 _BLOCK_BITS = 6
 
 
-def block_digests(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row for each block of some ledger tables, with its ``table_name`` and digest."""
+def block_digests(tables: Mapping[str, DataFrame], as_loaded: bool = False) -> DataFrame:
+    """One row for each block of some ledger tables, with its ``table_name`` and digest.
+
+    With ``as_loaded``, a row that was exported twice counts once. Only hashes are shuffled for it.
+    """
 
     def digests(name: str, rows: DataFrame) -> DataFrame:
         side = ["side"] if "side" in rows.columns else []
         hashed = rows.selectExpr(*side, _block_of(name), *row_hashes(rows))
+        if as_loaded and may_repeat(name):
+            hashed = hashed.repartition("_block").distinct()
         summed = hashed.groupBy(*side, "_block").agg(*named(**DIGEST_SUMS))
         labels = (f"'{name}' AS table_name", f"{export_name(name)} AS export")
         return summed.selectExpr(*labels, "_block", *DIGEST_SUMS)
@@ -59,6 +67,8 @@ def around_blocks(name: str, blocks: DataFrame, *copies: DataFrame) -> list[Data
 
 def _block_of(table: str) -> str:
     """Settings have no id, so those of a book are one block. Blocks that hash alike just merge."""
+    if table == "items":
+        return f"xxhash64({export_name(table)}) AS _block"
     ids = [name for name in key_of(table) if name.endswith("_id") and name != "book_id"]
     book = ["bigint(book_id)"] if "book_id" in key_of(table) else []
     runs = [f"shiftright(bigint({name}), {_BLOCK_BITS})" for name in ids]

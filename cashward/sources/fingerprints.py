@@ -15,13 +15,18 @@ from cashward.functions.digests import ROWS_DIGEST, row_hashes
 from cashward.functions.expressions import named
 from cashward.plans.frames import stack
 from cashward.sources import files
-from cashward.sources.schemas import TABLES, export_name, layouts_of
+from cashward.sources.schemas import TABLES, export_name, layouts_of, without_repeats
 
 NO_ROWS = "0"
 
 
-def content_fingerprints(tables: Mapping[str, DataFrame]) -> dict[str, str]:
-    """Digest the rows of several tables in one job. A ledger table gives one for each export."""
+def content_fingerprints(
+    tables: Mapping[str, DataFrame], as_loaded: bool = False
+) -> dict[str, str]:
+    """Digest the rows of several tables in one job. A ledger table gives one for each export.
+
+    With ``as_loaded``, a row that was exported twice counts once. Only hashes are shuffled for it.
+    """
     if not tables:
         return {}
     prints, hashed = {}, []
@@ -32,7 +37,8 @@ def content_fingerprints(tables: Mapping[str, DataFrame]) -> dict[str, str]:
         # Positions stand in for the names, which may repeat or need quoting.
         values = [f"value{position}" for position in range(len(rows.columns))]
         labelled = rows.selectExpr(label, "*").toDF("name", *values)
-        hashed.append(labelled.selectExpr("name", *row_hashes(labelled.drop("name"))))
+        hashes = labelled.selectExpr("name", *row_hashes(labelled.drop("name")))
+        hashed.append(without_repeats(name, hashes) if as_loaded else hashes)
     return prints | dict(stack(*hashed).groupBy("name").agg(*named(digest=ROWS_DIGEST)).collect())
 
 

@@ -47,11 +47,12 @@ class LoadedTable:
     def write(self, run: str, rows: DataFrame, added: DataFrame | None = None) -> None:
         """Store a run's ``rows`` once. If they differ only by some ``added`` ones, just those.
 
-        Bucketed items are always written whole, since a bucket has to stay one sorted file.
+        Bucketed items are always written whole, since a bucket has to stay one sorted file. A row
+        that was exported twice is stored once.
         """
         if self.has_part_of(run):
             return
-        if self._name == "items" and (buckets := placement.item_bucket_count(rows)):
+        if buckets := self._bucket_count(rows):
             step, placed = buckets, rows.repartition(buckets, *ITEM)
             save = partial(placement.save_bucketed, self._spark, buckets)
         else:
@@ -73,6 +74,12 @@ class LoadedTable:
                 return rows
         raise MissingTableError(f"Table {self._name} was not loaded into {self._copies.path}.")
 
+    def _bucket_count(self, rows: DataFrame) -> int | None:
+        if not placement.needs_buckets(self._name, rows):
+            return None
+        earlier = (int(part.step) for part in self._copies.parts() if part.step.isdigit())
+        return placement.item_bucket_count(rows, next(earlier, None))
+
     def _scan(self, part: Part, buckets: Callable[[], DataFrame] | None) -> DataFrame:
         if part.step.isdigit():
             return placement.read_bucketed(self._spark, int(part.step), part.path).drop("version")

@@ -18,15 +18,8 @@ from pyspark.sql import functions as F
 from cashward.functions.documents import APPLIED_DATE
 from cashward.ledger import BOOK, ITEM
 from cashward.plans.scratch import materialize, scratch_scope
-from cashward.plans.sizing import (
-    LOOKUP_BUCKET_BYTES,
-    is_small,
-    rows_per_task,
-    setting,
-    shuffle_width,
-    source_bytes,
-)
-from cashward.sources.schemas import key_of
+from cashward.plans.sizing import LOOKUP_BUCKET_BYTES, is_small, rows_per_task, setting
+from cashward.sources.schemas import export_name, key_of, may_repeat, without_repeats
 
 # The day on which a row of each large table counts.
 DATES = {
@@ -39,7 +32,8 @@ DATES = {
 # Runs of 64 consecutive books share 4,096 buckets in rotation. Stored ledgers depend on both.
 BOOK_BUCKET = "book_bucket"
 _BOOK_BUCKETS = 4096
-_BUCKET_OF_BOOK = f"int(pmod(shiftright(bigint(book_id), 6), {_BOOK_BUCKETS}))"
+_RUN_OF_BOOK = "shiftright(bigint(book_id), 6)"
+_BUCKET_OF_BOOK = f"int(pmod({_RUN_OF_BOOK}, {_BOOK_BUCKETS}))"
 
 # A table's partition column tells by its name how many buckets share a folder.
 _FOLDER_WIDTHS = {BOOK_BUCKET: 1} | {
@@ -52,6 +46,12 @@ _TASKS_PER_FOLDER = 4
 # Rows in book order make one file per task and folder boundary. A shuffle pays beyond this factor.
 _FILE_MARGIN = 2
 
+# A task that reads several stretches of books makes more files: up to this many per task's worth.
+_FILES_PER_TASK = 4
+
+# What an item takes in memory while it is sorted, apart from its texts. In a file it takes a tenth.
+_ITEM_BYTES = 160
+
 # The most buckets that Spark accepts by default.
 _MAX_ITEM_BUCKETS = 100_000
 
@@ -59,17 +59,20 @@ _MAX_ITEM_BUCKETS = 100_000
 def in_book_order(name: str, rows: DataFrame) -> DataFrame:
     """Order rows so that a filter on a few books or dates skips the other files and row groups.
 
-    A large table gains a ``folder_column``, by which it is to be partitioned.
+    A large table gains a ``folder_column``, by which it is to be partitioned. Rows that were
+    exported twice meet in their range, where the repeats are dropped without another shuffle.
     """
     if "book_id" not in rows.columns:
         return rows
     order = [*BOOK, *([F.expr(DATES[name])] if name in DATES else []), *key_of(name)]
     if is_small(rows):
-        return rows.sortWithinPartitions(*order)
+        placed = rows
     # Without rows, a partitioned table would have no file to tell its columns.
-    if name in DATES and (placed := _in_folders(rows, order)) is not None:
-        return placed.sortWithinPartitions(folder_column(placed), *order)
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    elif name in DATES and (placed := _in_folders(name, rows, order)) is not None:
+        order = [folder_column(placed), *order]
+    else:
+        placed = rows.repartitionByRange(*order)
+    return without_repeats(name, placed).sortWithinPartitions(*order)
 
 
 def folder_column(rows: DataFrame) -> str | None:
@@ -90,13 +93,25 @@ def within_buckets(partitioned: DataFrame, buckets: DataFrame) -> DataFrame:
     return partitioned.join(F.broadcast(wanted), folder, "left_semi")
 
 
-def item_bucket_count(items: DataFrame) -> int | None:
-    """How many buckets suit this many items; None if they are too few to need any."""
-    if is_small(items) or items.isEmpty():
+def needs_buckets(name: str, rows: DataFrame) -> bool:
+    """Whether a table's rows, if it has any, are stored in buckets. Those of many items are."""
+    return name == "items" and not is_small(rows)
+
+
+def item_bucket_count(items: DataFrame, earlier: int | None = None) -> int | None:
+    """How many buckets let a task sort each of them in memory; None if there is no item.
+
+    The count of an ``earlier`` copy stays until it must double, so most copies share their buckets.
+    """
+    spark, texts = items.sparkSession, [name for name, kind in items.dtypes if kind == "string"]
+    text_bytes = f"octet_length(concat_ws('', {', '.join(texts)}))"
+    [size] = items.selectExpr(f"sum({_ITEM_BYTES}L + {text_bytes})").first()
+    if size is None:
         return None
-    spark, size = items.sparkSession, source_bytes(items)
-    wanted = shuffle_width(spark) if size is None else size // setting(spark, LOOKUP_BUCKET_BYTES)
-    return min(max(wanted, spark.sparkContext.defaultParallelism), _MAX_ITEM_BUCKETS)
+    buckets = earlier or spark.sparkContext.defaultParallelism
+    while buckets < _MAX_ITEM_BUCKETS and buckets * setting(spark, LOOKUP_BUCKET_BYTES) < size:
+        buckets *= 2
+    return min(buckets, _MAX_ITEM_BUCKETS)
 
 
 def save_bucketed(spark: SparkSession, buckets: int, writer: DataFrameWriter, path: str) -> None:
@@ -117,25 +132,37 @@ def read_bucketed(spark: SparkSession, buckets: int, path: str) -> DataFrame:
         return spark.table(name)
 
 
-def _in_folders(rows: DataFrame, order: list[Column | str]) -> DataFrame | None:
+def _in_folders(name: str, rows: DataFrame, order: list[Column | str]) -> DataFrame | None:
     """Give rows the narrowest folders that average buckets would fill; None without rows.
 
-    Rows that come book by book in several tasks stay there. Others are cut into ranges, or else
-    one task would write them all, or every task a file into every folder.
+    Rows that come book by book in several tasks stay there, unless they may repeat. Others are cut
+    into ranges, or else one task would write them all, or every task a file into every folder.
     """
-    places = rows.selectExpr("spark_partition_id() AS task", f"{_BUCKET_OF_BOOK} AS bucket")
+    run = f"xxhash64({export_name(name)}, {_RUN_OF_BOOK}) AS run"
+    places = rows.selectExpr("spark_partition_id() AS task", run, f"{_BUCKET_OF_BOOK} AS bucket")
     with scratch_scope():
-        pieces = materialize(places.groupBy("task", "bucket").count())
+        pieces = materialize(places.groupBy(*places.columns).count())
         [average] = pieces.selectExpr("try_divide(sum(count), count(DISTINCT bucket))").first()
         if average is None:
             return None
         wanted = min(_TASKS_PER_FOLDER * rows_per_task(rows.sparkSession) / average, _BOOK_BUCKETS)
-        folder = next(name for name, width in _FOLDER_WIDTHS.items() if width >= wanted)
-        files = pieces.selectExpr("task", _folder_of("bucket", folder)).distinct()
-        few = f"{_FILE_MARGIN} * (count(DISTINCT task) + count(DISTINCT {folder}))"
-        [is_gathered] = files.selectExpr(f"count(DISTINCT task) > 1 AND count(*) <= {few}").first()
+        folder = next(column for column, width in _FOLDER_WIDTHS.items() if width >= wanted)
+        stays = not may_repeat(name) and _is_gathered(pieces, folder)
     placed = rows.selectExpr("*", _folder_of(_BUCKET_OF_BOOK, folder))
-    return placed if is_gathered else placed.repartitionByRange(folder, *order)
+    return placed if stays else placed.repartitionByRange(folder, *order)
+
+
+def _is_gathered(pieces: DataFrame, folder: str) -> bool:
+    """Whether tasks that hold these runs of books would write few files, or well-filled ones.
+
+    Spark deals out files by size, so even a sorted export gives a task books that lie far apart.
+    """
+    tasks, files = "count(DISTINCT task)", f"count(DISTINCT task, {folder})"
+    few_files = f"{files} <= {_FILE_MARGIN} * ({tasks} + count(DISTINCT {folder}))"
+    whole_runs = f"count(*) <= {_FILE_MARGIN} * ({tasks} + count(DISTINCT run))"
+    filled = f"{files} * {rows_per_task(pieces.sparkSession)} <= {_FILES_PER_TASK} * sum(count)"
+    is_gathered = f"{tasks} > 1 AND ({few_files} OR ({whole_runs} AND {filled}))"
+    return pieces.selectExpr("*", _folder_of("bucket", folder)).selectExpr(is_gathered).first()[0]
 
 
 def _folder_of(bucket: str, column: str) -> str:

@@ -226,9 +226,14 @@ def key_of(table: str) -> list[str]:
     return [*key, "side"] if layout.side else key
 
 
+def may_repeat(table: str) -> bool:
+    """Whether a table is one of the three that are ever exported with identical rows."""
+    return table in ("receipts", "staged_lines", "requests")
+
+
 def without_repeats(table: str, rows: DataFrame) -> DataFrame:
-    """Each row once. Only three tables are ever exported with identical rows."""
-    return rows.distinct() if table in ("receipts", "staged_lines", "requests") else rows
+    """Each row of a table once."""
+    return rows.distinct() if may_repeat(table) else rows
 
 
 def export_name(table: str) -> str:

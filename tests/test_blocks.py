@@ -62,3 +62,13 @@ def test_a_correction_of_items_joins_no_other_table(export, compared, output):
     effect = refresh.apply_correction(export, output, "fix")
     assert list(compared) == ["item_id"]
     assert rows_of(effect, "difference") == {(0,): 8}
+
+
+def test_a_row_exported_twice_counts_once_as_loaded(spark, messy_dir):
+    ledger = open_export(spark, messy_dir)
+    once = {name: ledger.table(name).distinct() for name in ("receipts", "staged_lines")}
+    twice = {name: rows.union(rows) for name, rows in once.items()}
+    prints = content_fingerprints(once)
+    assert content_fingerprints(twice) != prints
+    assert content_fingerprints(twice, as_loaded=True) == prints
+    assert blocks.summed_fingerprints(blocks.block_digests(twice, as_loaded=True), twice) == prints

@@ -11,10 +11,11 @@ import pytest
 
 from cashward import load_ledger, open_export, open_loaded, refresh_loaded, reverse_adjustments
 from cashward.cli import commands
+from cashward.jobs import refresh
 from cashward.jobs.focus import focus
 from cashward.operators.applications import with_item
 from cashward.plans.scratch import materialize
-from cashward.plans.sizing import ROWS_PER_TASK, SMALL_INPUT_BYTES
+from cashward.plans.sizing import LOOKUP_BUCKET_BYTES, ROWS_PER_TASK, SMALL_INPUT_BYTES
 from cashward.sources import placement
 from cashward.sources.loaded import FIRST_LOAD, LoadedTable
 from tests.support.books import Books
@@ -147,3 +148,76 @@ def test_only_scattered_books_are_shuffled_into_their_folders(lines_of_small_boo
         assert [node.nodeName() for node in _executed(placed)].count("Exchange") == shuffles
         assert len(rows_of(placed, "spark_partition_id()", placement.folder_column(placed))) == 8
         assert rows_of(placed, *lines.columns) == rows_of(lines)
+
+
+@pytest.mark.parametrize("rows_per_task, shuffles", [(1000, 0), (4000, 1)])
+def test_stretches_of_books_stay_in_their_task_if_they_fill_files(spark, rows_per_task, shuffles):
+    session = spark.newSession()
+    session.conf.set(SMALL_INPUT_BYTES, "-1")
+    session.conf.set(ROWS_PER_TASK, str(rows_per_task))
+    # Each of a side's 32 tasks has four stretches of 512 books, which lie 16,384 books apart.
+    applications = session.range(0, 131_072, 1, 64).selectExpr(
+        "id DIV 512 % 4 * 16384 + id DIV 2048 % 32 * 512 + id % 512 AS book_id",
+        "if(id < 65536, 'AR', 'AP') AS side",
+        "id AS application_id",
+        *(f"DATE '2018-01-01' AS {day}" for day in ("dist_date", "post_date")),
+    )
+    placed = placement.in_book_order("applications", applications)
+    assert [node.nodeName() for node in _executed(placed)].count("Exchange") == shuffles
+    assert rows_of(placed, *applications.columns) == rows_of(applications)
+
+
+@pytest.mark.parametrize("table", ["receipts", "staged_lines"])
+def test_one_shuffle_orders_rows_and_drops_their_repeats(spark_at_scale, messy_dir, table):
+    rows = open_export(spark_at_scale, messy_dir).table(table)
+    placed = placement.in_book_order(table, rows.union(rows))
+    assert [node.nodeName() for node in _executed(placed)].count("Exchange") == 1
+    assert rows_of(placed, *rows.columns) == rows_of(rows.distinct())
+
+
+@pytest.fixture
+def many_items(spark, tmp_path):
+    """An export of 20,000 items that differ only in their ids, and so take few bytes in a file."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(SMALL_INPUT_BYTES, "-1")
+    session.conf.set(LOOKUP_BUCKET_BYTES, "160000")
+    export = open_export(session, example_books(1).write(tmp_path))
+    item = export.items.where("side = 'AR' AND item_id = 2").drop("item_id")
+    items = item.selectExpr("*", "explode(sequence(1L, 20000L)) AS item_id")
+    return export.replace(items=materialize(items.select(*export.items.columns)))
+
+
+def test_item_buckets_follow_their_size_in_memory(many_items, output):
+    items = load_ledger(many_items, output, ["items"]).items
+    sizes = rows_of(items, "input_file_name()").values()
+    assert sum(sizes) == 20_000
+    assert max(sizes) < 1100
+
+
+def test_changed_items_are_found_without_a_shuffle_even_after_a_stop(
+    many_items, output, monkeypatch
+):
+    load_ledger(many_items.replace(items=many_items.items.where("item_id != 5")), output, ["items"])
+    items = many_items.items.where("item_id != 7").selectExpr(
+        "* EXCEPT (notes)", "if(item_id = 6, 'corrected', notes) AS notes"
+    )
+    # A session that would choose fewer buckets keeps those of the stored copy.
+    many_items.spark.conf.unset(LOOKUP_BUCKET_BYTES)
+    shuffles, differences = [], refresh.differences
+
+    def stopping(old, new, key):
+        plan = _executed(differences(old, new, key))
+        shuffles.extend(node.simpleString(100) for node in plan if node.nodeName() == "Exchange")
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(refresh, "differences", stopping)
+        refresh_loaded(many_items.replace(items=items), output, "fix")
+    assert not any("item_id" in shuffle for shuffle in shuffles)
+    assert open_loaded(many_items.spark, output).items.where("item_id = 5").isEmpty()
+
+    done = refresh_loaded(many_items.replace(items=items), output, "fix")
+    changes = Counter([(5, "inserted"), (6, "updated"), (7, "deleted")])
+    assert rows_of(done.changes["items"], "item_id", "change") == changes
+    assert rows_of(done.ledger.items) == rows_of(items)
