@@ -14,6 +14,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame
 
@@ -34,10 +35,10 @@ from cashward.operators.decisions import (
 )
 from cashward.operators.journal import entry_lines, reversal_lines
 from cashward.operators.notes import detail_lines, note_pages, oversized_notes, with_details
-from cashward.operators.numbering import assign_line_ids, assign_series, taken_places
+from cashward.operators.numbering import assign_line_ids, assign_series, numbering_digest
 from cashward.operators.replay import IS_KNOWN_ACTION, QUEUE_PLACE, decide_requests
 from cashward.plans.frames import stack
-from cashward.plans.scratch import reusable
+from cashward.plans.scratch import materialize, reusable
 from cashward.plans.skew import lookup_join
 from cashward.plans.skipping import narrowing
 from cashward.sources.claims import ReuseError
@@ -47,6 +48,7 @@ from cashward.sources.store import LedgerStore
 _log = logging.getLogger(__name__)
 
 Decide = Callable[[Ledger, DataFrame | None], DataFrame]
+Numbering = Callable[[], DataFrame]
 
 # What an entry is computed from, besides the tables to which the whole store is tied.
 _DOCUMENTS = ("periods", "items", "applications", "receipts")
@@ -149,8 +151,14 @@ def reclose_years(
             targets = store.decisions("reclose").append_once(
                 run, lambda: store.ledger().years.where("is_closed").select(*YEAR)
             )
-        reopened = _reopen(store, f"{run}{STEP_MARK}reopen", targets)
-        return reopened, _close(store, f"{run}{STEP_MARK}close", reopened.decisions, notes)
+        numbering = cache(lambda: _read_numbering(focus(store.ledger(), targets)))
+        reopened = _reopen(store, f"{run}{STEP_MARK}reopen", targets, numbering)
+
+        def with_reversals() -> DataFrame:
+            return stack(numbering(), reopened.lines.select(*numbering().columns))
+
+        step = f"{run}{STEP_MARK}close"
+        return reopened, _close(store, step, reopened.decisions, notes, numbering=with_reversals)
 
 
 def replay_requests(ledger: Ledger, requests: DataFrame, output: str, run_id: str) -> YearRun:
@@ -263,8 +271,9 @@ def _close(
     targets: DataFrame | None,
     notes: bool,
     before_closing: Callable[[DataFrame], None] | None = None,
+    numbering: Numbering | None = None,
 ) -> YearRun:
-    decisions = _decide(store, run, "close", decide_closes, targets)
+    decisions = _decide(store, run, "close", decide_closes, targets, numbering)
     posted = _post_entries(store, run, decisions, notes)
     if before_closing:
         before_closing(posted.lines)
@@ -272,21 +281,34 @@ def _close(
     return posted
 
 
-def _reopen(store: LedgerStore, run: str, targets: DataFrame | None) -> YearRun:
-    decisions = _decide(store, run, "reopen", decide_reopenings, targets)
+def _reopen(
+    store: LedgerStore, run: str, targets: DataFrame | None, numbering: Numbering | None = None
+) -> YearRun:
+    decisions = _decide(store, run, "reopen", decide_reopenings, targets, numbering)
     lines = _post_reversals(store, run, decisions)
     _store_flags(store, run, decisions)
     return YearRun(decisions, lines, store.ledger())
 
 
 def _decide(
-    store: LedgerStore, run: str, job: str, decide: Decide, targets: DataFrame | None
+    store: LedgerStore,
+    run: str,
+    job: str,
+    decide: Decide,
+    targets: DataFrame | None,
+    numbering: Numbering | None = None,
 ) -> DataFrame:
-    """Store the run's decisions with their sequences. A resumed run reads them back instead."""
+    """Store the run's decisions with their sequences. A resumed run reads them back instead.
+
+    Deciding needs only the ``numbering_digest`` of the general ledger. Steps that share one pass
+    it as ``numbering``.
+    """
 
     def build() -> DataFrame:
         current = focus(store.ledger(), targets)
-        return assign_series(decide(current, targets), taken_places(current), POSTS)
+        # It grows with the books, yet Spark would broadcast it by the compressed size of its files.
+        used = (numbering() if numbering else _read_numbering(current)).hint("merge")
+        return assign_series(decide(current.replace(gl_lines=used), targets), used, POSTS)
 
     table = store.decisions(job)
     is_resumed = any(part.run_id == run for part in table.parts())
@@ -299,6 +321,10 @@ def _decide(
     return decisions
 
 
+def _read_numbering(ledger: Ledger) -> DataFrame:
+    return materialize(numbering_digest(ledger))
+
+
 def _post_entries(store: LedgerStore, run: str, decisions: DataFrame, notes: bool) -> YearRun:
     pages, oversized = _store_notes(store, run, decisions) if notes else (None, None)
 

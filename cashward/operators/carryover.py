@@ -54,9 +54,10 @@ def series_fates(own_lines: DataFrame, export: Ledger, arrived_lines: DataFrame)
     the year was closed on both sides. Both then count, and somebody has to look at them.
     """
     own = materialize(_by_content(own_lines, was_staged="count(staged_line_id) > 0"))
-    checked = _with_clashes(_with_twins(own, export.gl_lines, arrived_lines), export)
-    judged, ends = checked.selectExpr("*", f"{_FATE} AS fate"), _book_ends(own_lines, export)
-    placed = reusable(lookup_join(judged, ends, BOOK, "sequence", origin=own))
+    used = materialize(_used_places(export))
+    checked = _with_clashes(_with_twins(own, export.gl_lines, arrived_lines), used)
+    judged, ends = checked.selectExpr("*", f"{_FATE} AS fate"), _book_ends(own_lines, used)
+    placed = materialize(lookup_join(judged, ends, BOOK, "sequence", origin=own))
     counted = with_running(placed, BOOK, ["sequence"], place=running_sum("int(fate = 'MOVED')"))
     return counted.selectExpr(
         *SERIES,
@@ -155,23 +156,28 @@ def _with_twins(own: DataFrame, gl_lines: DataFrame, arrived_lines: DataFrame) -
     return lookup_join(paired, rivals.distinct(), _NUMBER, "sequence", "left", origin=own)
 
 
-def _with_clashes(series: DataFrame, export: Ledger) -> DataFrame:
+def _used_places(export: Ledger) -> DataFrame:
+    """The export's ``packed_sequences``, with each word's highest sequence and posted line id."""
+    ends = {"sequence": "max(sequence)", "line_id": "max(if(posted IS NULL, NULL, line_id))"}
+    return packed_sequences(ends, posted=export.gl_lines, staged=_staged(export))
+
+
+def _with_clashes(series: DataFrame, used: DataFrame) -> DataFrame:
     """Add whether the export uses each sequence: ``is_posted`` and ``is_staged``."""
-    used = packed_sequences(posted=export.gl_lines, staged=_staged(export))
+    words = used.select(*BOOK, "word", "posted", "staged").hint("merge")
     tests = (f"{holds(kind, 'sequence')} IS TRUE AS is_{kind}" for kind in ("posted", "staged"))
     return (
         series.selectExpr("*", SEQUENCE_WORD)
-        .join(used, [*BOOK, "word"], "left")
+        .join(words, [*BOOK, "word"], "left")
         .selectExpr(*series.columns, *tests)
     )
 
 
-def _book_ends(own_lines: DataFrame, export: Ledger) -> DataFrame:
+def _book_ends(own_lines: DataFrame, used: DataFrame) -> DataFrame:
     """Per book, the ``last_sequence`` that anyone uses, and the ``line_shift`` of its own lines."""
     places = stack(
         own_lines.selectExpr(*SERIES, "line_id AS own_id"),
-        export.gl_lines.select(*SERIES, "line_id"),
-        _staged(export).select(*SERIES),
+        used.select(*SERIES, "line_id"),
     )
     shift = "struct(min(own_id) AS start, greatest(max(line_id) - min(own_id) + 1, 0) AS size)"
     return places.groupBy(*BOOK).agg(*named(last_sequence="max(sequence)", line_shift=shift))

@@ -77,17 +77,26 @@ def taken_places(ledger: Ledger) -> DataFrame:
 
     A staged series keeps its sequence when it is posted, so no entry may take that meanwhile.
     """
-    posted = ledger.gl_lines.select(*SERIES, "line_id")
+    posted = ledger.gl_lines.select(*SERIES, "line_id", "doc_number")
     if not ledger.has("staged_lines"):
         return posted
     return stack(posted, ledger.staged_lines.select(*SERIES))
 
 
 def numbering_digest(ledger: Ledger) -> DataFrame:
-    """A few rows per book that give the same counters and ends as its whole general ledger."""
-    entries = ledger.gl_lines.where(numbers.HAS_PREFIX_IN_ANY_CASE).select(*SERIES, "doc_number")
-    ends = ledger_ends(taken_places(ledger)).toDF(*SERIES, "line_id")
-    return stack(entries.distinct(), ends)
+    """A few rows per book that give the same counters and ends as its whole general ledger.
+
+    It takes one scan: each series of an adjustment number keeps a row, and all others share one.
+    """
+    number = f"if({numbers.HAS_PREFIX_IN_ANY_CASE}, doc_number, NULL) AS doc_number"
+    return (
+        taken_places(ledger)
+        .selectExpr(*SERIES, "line_id", number)
+        .selectExpr("*", "if(doc_number IS NULL, NULL, sequence) AS entry_sequence")
+        .groupBy(*BOOK, "doc_number", "entry_sequence")
+        .agg(*named(sequence="max(sequence)", line_id="max(line_id)"))
+        .select(*SERIES, "doc_number", "line_id")
+    )
 
 
 def ledger_ends(gl_lines: DataFrame) -> DataFrame:

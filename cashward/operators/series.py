@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from cashward.functions.bitsets import bit_of, holds, word_of
@@ -36,17 +38,18 @@ def lines_of(series: DataFrame, gl_lines: DataFrame, *columns: str) -> DataFrame
     return lookup_join(thinned(lines, series, SERIES), series, SERIES, "line_id")
 
 
-def packed_sequences(**tables: DataFrame) -> DataFrame:
+def packed_sequences(more: Mapping[str, str] | None = None, /, **tables: DataFrame) -> DataFrame:
     """The sequences that occur in each named table, as its bits in one row per book and ``word``.
 
     A book's sequences are nearly consecutive, so this shuffles far less than ``distinct`` would.
+    ``more`` names further aggregates over the lines of each word.
     """
     bits = (
-        lines.selectExpr(*BOOK, SEQUENCE_WORD, f"{bit_of('sequence')} AS {name}")
+        lines.selectExpr("*", SEQUENCE_WORD, f"{bit_of('sequence')} AS {name}")
         for name, lines in tables.items()
     )
     sets = {name: f"coalesce(bit_or({name}), 0)" for name in tables}
-    return stack(*bits).groupBy(*BOOK, "word").agg(*named(**sets))
+    return stack(*bits).groupBy(*BOOK, "word").agg(*named(**sets, **(more or {})))
 
 
 def distinct_postings(staged_lines: DataFrame) -> DataFrame:
