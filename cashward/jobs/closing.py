@@ -347,7 +347,8 @@ def _store_notes(store: LedgerStore, run: str, decisions: DataFrame) -> tuple[Da
         years = decisions.where(POSTS).selectExpr(*YEAR, "start_date", "end_date")
         ledger = focus(store.base, years)
         lines = detail_lines(ledger.items, ledger.applications, years)
-        return lookup_join(note_pages(lines), posted, COMPONENT, "page")
+        # The join reads the pages a second time, to find the longest notes.
+        return lookup_join(reusable(note_pages(lines)), posted, COMPONENT, "page")
 
     def measure() -> DataFrame:
         return oversized_notes(pages).join(posted, COMPONENT)

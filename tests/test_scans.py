@@ -87,3 +87,28 @@ def test_the_numbering_digest_stands_for_odd_lines_too(spark, books, tmp_path, k
     digest, years = numbering_digest(ledger), ledger.years
     assert rows_of(with_counters(years, digest)) == rows_of(with_counters(years, ledger.gl_lines))
     assert rows_of(ledger_ends(digest)) == rows_of(ledger_ends(taken_places(ledger)))
+
+
+def test_the_documents_of_a_note_are_joined_once(spark_at_scale, books, target, tmp_path, output):
+    ledger, scans = _watched(open_export(spark_at_scale, books.write(tmp_path)), "applications")
+    close_years(ledger, target, output, "a", notes=True)
+    # The amounts and the notes each take one scan for the hot keys and one for the rows.
+    assert scans() == 4
+
+
+def test_stored_pages_keep_the_notes_of_odd_documents(spark, spark_at_scale, books, tmp_path):
+    # Made-up damage: every receivable comes twice, and no payable has a number to list.
+    books.tables["items"] += books.find("items", side="AR")
+    for item in books.find("items", side="AP"):
+        item.doc_number = None
+    data_dir = books.write(tmp_path / "export")
+
+    def notes(session, year_id: int, name: str) -> Counter:
+        year = session.sql(f"SELECT 1 AS book_id, {year_id} AS year_id")
+        run = close_years(open_export(session, data_dir), year, f"{tmp_path}/{name}", "a", True)
+        return rows_of(run.lines, "component", "notes")
+
+    direct = notes(spark, Y2018, "direct")
+    assert direct[("AP_OPEN", None)] == 2
+    assert notes(spark_at_scale, Y2018, "stored") == direct
+    assert not notes(spark_at_scale, -1, "unknown_year")
