apply_corrected_export: fingerprint tables as they are written

Symptom: Every repeated load and every refresh read and hashed the whole stored ledger again, although its files never change.
Evidence: On 0.11 GB, three such passes took 22.7 million of the 73,854,995 rows read. The query ran 164 stages, shuffled 293 MB and needed 1,361 CPU seconds a GB.
Fix: Take each table's fingerprints during its write and keep them beside its files. A repeated load reads only the export, and a refresh only the stored tables that differ. Tables without noted fingerprints are scanned as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2467 -> 2273 s, shuffle 3.69 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 10.31 -> 6.43 GB, longest task 23 -> 32 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 9056 -> 7663 s, shuffle 22.82 -> 21.58 GB, spill 0.37 -> 0.37 GB, read 63.02 -> 39.17 GB, longest task 37 -> 43 s, peak JVM execution memory of a task 2013 -> 2013 MB; with hot keys, at 1 GB of input CPU 2488 -> 2214 s, shuffle 3.70 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 10.54 -> 6.62 GB, longest task 21 -> 27 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -35,9 +35,15 @@ def _hashed(name: str, kind: str) -> str:
 
 # Sums rather than exclusive ors, in which a repeated row would cancel itself out. A hash is summed
 # in two signed halves, which a long holds for over four billion copies of one row.
-DIGEST_SUMS = {
-    "_rows": "count(*)",
-    **{f"_high{seed}": f"sum(shiftright(_hash{seed}, 32))" for seed in _SEEDS},
-    **{f"_low{seed}": f"sum(shiftright(shiftleft(_hash{seed}, 32), 32))" for seed in _SEEDS},
+_HALVES = {
+    **{f"_high{seed}": f"shiftright(_hash{seed}, 32)" for seed in _SEEDS},
+    **{f"_low{seed}": f"shiftright(shiftleft(_hash{seed}, 32), 32)" for seed in _SEEDS},
 }
+DIGEST_SUMS = {"_rows": "count(*)", **{name: f"sum({half})" for name, half in _HALVES.items()}}
 ROWS_DIGEST = f"concat_ws('/', {', '.join(DIGEST_SUMS.values())})"
+
+
+def rows_digest_where(condition: str) -> str:
+    """``ROWS_DIGEST`` over the rows that meet a condition."""
+    sums = (f"sum(if({condition}, {half}, NULL))" for half in _HALVES.values())
+    return f"concat_ws('/', count_if({condition}), {', '.join(sums)})"

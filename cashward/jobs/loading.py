@@ -64,7 +64,10 @@ def load_ledger(ledger: Ledger, folder: str, tables: Sequence[str] | None = None
     # Opening a table checks its layout, so a faulty export fails before anything is written.
     frames = {name: ledger.table(name) for name in tables}
     done = list(filter(loaded.has, tables))
-    stored = content_fingerprints({name: loaded.table(name) for name in done})
+    noted = {name: loaded.noted_fingerprints(name, frames[name].columns) for name in done}
+    stored = content_fingerprints({name: loaded.table(name) for name in done if not noted[name]})
+    for prints in noted.values():
+        stored |= prints
     offered = content_fingerprints({name: frames[name] for name in done}, as_loaded=True)
     if changed := [name for name in stored if stored[name] != offered[name]]:
         raise ChangedInputError(folder, changed, "refresh it, or use a new folder")

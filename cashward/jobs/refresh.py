@@ -101,10 +101,11 @@ def refresh_loaded(newer: Ledger, folder: str, run_id: str) -> Refresh:
     tables = {name: newer.table(name) for name in names}
     with scratch_scope():
         digests = materialize(blocks.block_digests(tables, as_loaded=True))
-        log.start(run, None, blocks.summed_fingerprints(digests, names))
+        prints = blocks.summed_fingerprints(digests, names)
+        log.start(run, None, prints)
         if not log.ending(run):
             loaded = LoadedLedger(spark, folder)
-            _merge_tables(loaded, tables, digests, run)
+            _merge_tables(loaded, tables, digests, prints, run)
             loaded.enlist(run)
             log.finish(run)
 
@@ -169,14 +170,25 @@ def differences(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
 
 
 def _merge_tables(
-    loaded: LoadedLedger, tables: Mapping[str, DataFrame], digests: DataFrame, run: str
+    loaded: LoadedLedger,
+    tables: Mapping[str, DataFrame],
+    digests: DataFrame,
+    prints: Mapping[str, str],
+    run: str,
 ) -> None:
-    """Merge the ``tables`` that have these ``digests``, comparing rows only in changed blocks."""
+    """Merge the ``tables`` that have these ``digests``, comparing rows only in changed blocks.
+
+    A stored table that was written with the same fingerprints, ``prints``, is not read at all.
+    """
+    noted = {name: loaded.noted_fingerprints(name, rows.columns) for name, rows in tables.items()}
+    equal = [name for name in tables if noted[name] and noted[name].items() <= prints.items()]
+    to_read = [name for name in tables if name not in equal and loaded.has(name)]
     stored = {
-        name: loaded.table(name).select(*rows.columns) if loaded.has(name) else rows.where("false")
+        name: loaded.table(name).select(*rows.columns) if name in to_read else rows.where("false")
         for name, rows in tables.items()
     }
-    changed = materialize(blocks.changed_blocks(blocks.block_digests(stored), digests))
+    unmatched = digests.where(~digests.table_name.isin(equal))
+    changed = materialize(blocks.changed_blocks(blocks.block_digests(stored), unmatched))
     touched = {row.table_name for row in changed.select("table_name").distinct().collect()}
 
     def compare(name: str, rows: DataFrame) -> DataFrame:
@@ -196,7 +208,8 @@ def _merge_tables(
         else:
             offered = without_repeats(name, rows)
             changes = table.changes.append_once(run, lambda: compare(name, offered))
-            _store_changed(table, rows, changes, run)
+            if name in touched:
+                _store_changed(table, rows, changes, run)
 
     for_each_table(loaded.spark, merge, list(tables))
 

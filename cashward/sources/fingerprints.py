@@ -7,11 +7,12 @@ One of the *listing* reads no row, and changes whenever a file is written again.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from itertools import zip_longest
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
-from cashward.functions.digests import ROWS_DIGEST, row_hashes
+from cashward.functions.digests import ROWS_DIGEST, row_hashes, rows_digest_where
 from cashward.functions.expressions import named
 from cashward.plans.frames import stack
 from cashward.sources import files
@@ -42,6 +43,27 @@ def content_fingerprints(
     return prints | dict(stack(*hashed).groupBy("name").agg(*named(digest=ROWS_DIGEST)).collect())
 
 
+def observe_fingerprints(
+    observation: Observation, name: str, columns: list[str], rows: DataFrame
+) -> DataFrame:
+    """Pass on a ledger table's rows, and observe the ``content_fingerprints`` of its ``columns``.
+
+    No shuffle may follow: only in a job's last stage does Spark count a repeated task once.
+    """
+    digests = {
+        layout.name: rows_digest_where(f"{export_name(name)} = '{layout.name}'")
+        for layout in layouts_of(name)
+    }
+    hashed = rows.selectExpr("*", *row_hashes(rows.select(*columns)))
+    return hashed.observe(observation, *named(**digests)).select(*rows.columns)
+
+
+def combined_fingerprint(parts: Iterable[str]) -> str:
+    """The content fingerprint of a table, from those of its parts."""
+    sums = zip_longest(*(map(int, part.split("/")) for part in parts), fillvalue=0)
+    return "/".join(str(sum(terms)) for terms in sums)
+
+
 def listing_fingerprint(table: DataFrame) -> str:
     """Digest the name, length and time of last change of each file behind a table.
 

@@ -6,6 +6,9 @@ A loaded ledger keeps its *identity* for life, and each finished refresh gives i
     tables/       per table, its rows as loaded, and what refreshes added or wrote in their place
     changes/      per table and refresh, the rows that were inserted, updated or deleted
     revisions/    the order of the refreshes
+
+Each part of a table notes the fingerprints of its rows, so that it need not be read to tell whether
+an export equals it.
 """
 
 from __future__ import annotations
@@ -13,16 +16,18 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Sequence
 from functools import cache, partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 
 from cashward.functions.documents import SIDES
 from cashward.ledger import ITEM, Ledger
 from cashward.plans.scratch import materialize
 from cashward.sources import files, placement
+from cashward.sources.claims import mark_of
 from cashward.sources.exports import open_export
+from cashward.sources.fingerprints import combined_fingerprint, observe_fingerprints
 from cashward.sources.run_table import STEP_MARK, Part, RunTable
 from cashward.sources.runs import FINISHED, RunLog
-from cashward.sources.schemas import MissingTableError
+from cashward.sources.schemas import MissingTableError, layouts_of
 from cashward.sources.store import LedgerStore
 
 FIRST_LOAD = "load"
@@ -52,26 +57,55 @@ class LoadedTable:
         """
         if self.has_part_of(run):
             return
+        written = Observation()
+        observe = partial(observe_fingerprints, written, self._name, rows.columns)
         if buckets := self._bucket_count(rows):
-            step, placed = buckets, rows.repartition(buckets, *ITEM)
+            step, placed = buckets, observe(rows.repartition(buckets, *ITEM))
             save = partial(placement.save_bucketed, self._spark, buckets)
         else:
             step = "" if added is None else _ADDED
-            placed = placement.in_book_order(self._name, rows if added is None else added)
+            placed = placement.in_book_order(self._name, rows if added is None else added, observe)
             save = partial(DataFrameWriter.parquet, partitionBy=placement.folder_column(placed))
+
+        def save_with_fingerprints(writer: DataFrameWriter, path: str) -> None:
+            save(writer, path)
+            for export, fingerprint in written.get.items():
+                folder = _fingerprint_folder(path, export, rows.columns)
+                files.touch(self._spark, f"{folder}/{fingerprint.replace('/', '_')}")
+
         part = f"{run}{STEP_MARK}{step}" if step else run
-        self._copies.append_once(part, lambda: placed, save=save)
+        self._copies.append_once(part, lambda: placed, save=save_with_fingerprints)
 
     def read(
         self, runs: Collection[str], buckets: Callable[[], DataFrame] | None = None
     ) -> DataFrame:
         """The rows after these ``runs``. Folders of other book ``buckets`` may be left out."""
         rows = None
-        for part in (part for part in self._copies.parts() if part.run in runs):
+        for part in self._parts_after(runs):
             scan = self._scan(part, buckets)
             rows = scan if rows is None else scan.unionByName(rows)
+        return rows
+
+    def noted_fingerprints(self, runs: Collection[str], columns: list[str]) -> dict[str, str]:
+        """The ``content_fingerprints`` of these ``columns`` after the ``runs``, without a scan.
+
+        There are none if a part has other columns, or if its writer stopped before noting them.
+        """
+        parts, prints = self._parts_after(runs), {}
+        for export in (layout.name for layout in layouts_of(self._name)):
+            folders = (_fingerprint_folder(part.path, export, columns) for part in parts)
+            notes = [files.names_in(self._spark, folder) for folder in folders]
+            if not all(notes):
+                return {}
+            prints[export] = combined_fingerprint(note.replace("_", "/") for [note] in notes)
+        return prints
+
+    def _parts_after(self, runs: Collection[str]) -> list[Part]:
+        parts = []
+        for part in (part for part in self._copies.parts() if part.run in runs):
+            parts.append(part)
             if part.step != _ADDED:
-                return rows
+                return parts
         raise MissingTableError(f"Table {self._name} was not loaded into {self._copies.path}.")
 
     def _bucket_count(self, rows: DataFrame) -> int | None:
@@ -128,6 +162,11 @@ class LoadedLedger(Ledger):
     def has(self, name: str) -> bool:
         return self.stored(name).has_part_of(FIRST_LOAD, *self.refreshes)
 
+    def noted_fingerprints(self, name: str, columns: list[str]) -> dict[str, str]:
+        """A table's fingerprints as noted when it was written; none if only a scan can tell."""
+        runs = {FIRST_LOAD, *self.refreshes}
+        return self.stored(name).noted_fingerprints(runs, columns) if self.has(name) else {}
+
     def at(self, revision: int) -> LoadedLedger:
         """The ledger as it was at an earlier revision."""
         return LoadedLedger(self.spark, self.folder, self.refreshes[:revision])
@@ -169,6 +208,11 @@ def open_ledger(
     return LedgerStore(ledger, store).ledger()
 
 
+def _fingerprint_folder(part: str, export: str, columns: list[str]) -> str:
+    """Spark's readers pass over a folder whose name starts with an underscore."""
+    return f"{part}/_fingerprints/{export}-{mark_of(columns)}"
+
+
 def _finished_refreshes(spark: SparkSession, folder: str) -> list[str]:
     log, markers = RunLog(spark, folder), sorted(files.names_in(spark, f"{folder}/revisions"))
     runs = (marker.partition("-")[2] for marker in markers)

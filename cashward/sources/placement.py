@@ -9,7 +9,7 @@ buckets share a folder, so that the number of files follows a table's rows rathe
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -56,14 +56,17 @@ _ITEM_BYTES = 160
 _MAX_ITEM_BUCKETS = 100_000
 
 
-def in_book_order(name: str, rows: DataFrame) -> DataFrame:
+def in_book_order(
+    name: str, rows: DataFrame, observe: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
     """Order rows so that a filter on a few books or dates skips the other files and row groups.
 
     A large table gains a ``folder_column``, by which it is to be partitioned. Rows that were
     exported twice meet in their range, where the repeats are dropped without another shuffle.
+    The rows that stay pass through ``observe``, after the last shuffle and before they are sorted.
     """
     if "book_id" not in rows.columns:
-        return rows
+        return observe(rows)
     order = [*BOOK, *([F.expr(DATES[name])] if name in DATES else []), *key_of(name)]
     if is_small(rows):
         placed = rows
@@ -72,7 +75,7 @@ def in_book_order(name: str, rows: DataFrame) -> DataFrame:
         order = [folder_column(placed), *order]
     else:
         placed = rows.repartitionByRange(*order)
-    return without_repeats(name, placed).sortWithinPartitions(*order)
+    return observe(without_repeats(name, placed)).sortWithinPartitions(*order)
 
 
 def folder_column(rows: DataFrame) -> str | None:

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from cashward import close_years, open_export, reclose_years
+from cashward import close_years, load_ledger, open_export, reclose_years, refresh_loaded
 from cashward.jobs import closing
 from cashward.operators.carryover import series_fates
 from cashward.operators.numbering import ledger_ends, numbering_digest, taken_places, with_counters
+from cashward.sources.claims import ChangedInputError
+from cashward.sources.fingerprints import content_fingerprints
+from cashward.sources.loaded import LoadedLedger, LoadedTable
 from tests.support.compare import rows_of
 from tests.support.example import Y2018, add_series, example_books
 
@@ -112,3 +116,47 @@ def test_stored_pages_keep_the_notes_of_odd_documents(spark, spark_at_scale, boo
     assert direct[("AP_OPEN", None)] == 2
     assert notes(spark_at_scale, Y2018, "stored") == direct
     assert not notes(spark_at_scale, -1, "unknown_year")
+
+
+@pytest.mark.parametrize("unnoted", [[], ["items"]])
+def test_only_stored_tables_that_may_differ_are_read(
+    spark, books, tmp_path, output, monkeypatch, unnoted
+):
+    export = open_export(spark, books.write(tmp_path))
+    tables = ["years", "items", "gl_lines", "staged_lines"]
+    faulty = export.replace(items=export.items.where("side = 'AR'"))
+    load_ledger(faulty, output, tables)
+    for name in unnoted:
+        [note] = Path(output).glob(f"tables/{name}/*/*/_fingerprints/apopen-*/0")
+        note.unlink()
+    opened, read = set(), LoadedTable.read
+
+    def recording(table, *arguments):
+        opened.add(Path(table.changes.path).name)
+        return read(table, *arguments)
+
+    monkeypatch.setattr(LoadedTable, "read", recording)
+    load_ledger(faulty, output, tables)
+    with pytest.raises(ChangedInputError, match="export of apopen;"):
+        load_ledger(export, output, tables)
+    assert opened == set(unnoted)
+    done = refresh_loaded(export, output, "fix")
+    assert opened == {"items"}
+    assert rows_of(done.ledger.items) == rows_of(export.items)
+
+
+@pytest.mark.parametrize("session", ["spark", "spark_at_scale"])
+def test_noted_fingerprints_equal_those_of_a_scan(request, session, books, tmp_path, output):
+    # Made-up rows that repeat or are all but empty. There is no application at all.
+    for receipt_id in (1, 1, None):
+        books.add("receipts", book_id=1, receipt_id=receipt_id)
+        books.add("items", book_id=2, side="AP", item_id=receipt_id)
+    export = open_export(request.getfixturevalue(session), books.write(tmp_path))
+    tables = ["accounts", "items", "applications", "receipts", "gl_lines"]
+    load_ledger(export.replace(gl_lines=export.gl_lines.where("sequence = 7")), output, tables)
+    refresh_loaded(export, output, "rest")
+    loaded, noted = LoadedLedger(export.spark, output), {}
+    for name in tables:
+        noted |= loaded.noted_fingerprints(name, export.table(name).columns)
+    assert noted == content_fingerprints({name: loaded.table(name) for name in tables})
+    assert not loaded.noted_fingerprints("items", export.items.columns[::-1])
